@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,3 +16,12 @@ def as_column(value: ColumnOrName) -> Column:
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Apply ``use`` to a costly ``value`` that is computed once however often ``use`` reads it."""
     return F.get(F.transform(F.array(value), use), 0)
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Catalyst copies an ordinary column's expression into every filter on it, but it leaves the
+    output of a generator alone.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

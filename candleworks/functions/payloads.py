@@ -1,5 +1,7 @@
 """Strict reading of JSON payloads and of the numbers in them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,33 +17,53 @@ _STANDARD_JSON = {
 _DECIMAL_NUMBER = r"\A\s*+[-+]?[\d.]++(?:[eE][-+]?\d++)?\s*+\z"
 
 
-def parse_json(text: ColumnOrName, data_type: str) -> Column:
-    """Read ``text`` as ``data_type``, or null unless it is one complete JSON value of that kind.
+def _parse(text: ColumnOrName, data_type: str, salvage: Callable[[Column], Column]) -> Column:
+    """Parse with ``from_json``, and let ``salvage`` convert the variant of what that rejects.
 
-    A nested value of the wrong kind becomes null without harming its neighbours. ``from_json``
-    is fast but gives up on the whole array around such a value, so the few payloads that it
-    rejects are read again as a variant. Both parsers stop after the first value; wrapping the
-    text in an envelope whose last field must be reached exposes trailing garbage.
+    ``from_json`` is the faster parser, but one value of the wrong kind costs it the whole array
+    around it. Both parsers stop after the first value, so the text is wrapped in an envelope
+    whose last field is only reached if no garbage follows.
     """
     envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"complete":true}'))
-    shape = f"struct<payload:{data_type},complete:boolean,damaged:string>"
-    tolerant = F.try_variant_get(F.try_parse_json(envelope), "$", shape)
-    parsed = evaluate_once(
+    shape = f"payload {data_type}, complete boolean, damaged string"
+    salvaged = evaluate_once(
+        F.try_parse_json(envelope),
+        lambda variant: F.when(
+            F.try_variant_get(variant, "$.complete", "boolean"),
+            salvage(F.try_variant_get(variant, "$.payload", "variant")),
+        ),
+    )
+    return evaluate_once(
         F.from_json(envelope, shape, _STANDARD_JSON),
-        lambda fast: F.when(F.isnull(fast["damaged"]), fast).otherwise(tolerant),
+        lambda parsed: F.when(F.isnotnull(parsed["damaged"]), salvaged).when(
+            parsed["complete"], parsed["payload"]
+        ),
     )
-    return evaluate_once(parsed, lambda found: F.when(found["complete"], found["payload"]))
 
 
-def finite_number(text: Column) -> Column:
-    """Decimal text, with or without an exponent, as a finite double. Anything else is null."""
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+def parse_json(text: ColumnOrName, data_type: str) -> Column:
+    """Read ``text`` as ``data_type``, or null unless it is one complete JSON value of that kind.
 
+    A nested value of the wrong kind becomes null without harming its neighbours.
+    """
+    return _parse(text, data_type, lambda variant: variant.try_cast(data_type))
 
-def whole_number(text: Column) -> Column:
-    """Text that denotes an integer, such as ``60``, ``60.0`` or ``6e1``, as a bigint, or null."""
-    spelled_as_double = evaluate_once(
-        finite_number(text), lambda number: F.when(F.rint(number) == number, number)
-    )
-    return F.coalesce(text.try_cast("bigint"), spelled_as_double.try_cast("bigint"))
+
+def parse_number_rows(text: ColumnOrName) -> Column:
+    """Like :func:`parse_json` for an array of arrays of numbers, which may be quoted."""
+
+    def salvage(variant: Column) -> Column:
+        rows = variant.try_cast("array<array<string>>")
+        return F.transform(rows, lambda cells: F.transform(cells, decimal_number))
+
+    return _parse(text, "array<array<double>>", salvage)
+
+
+def decimal_number(text: Column) -> Column:
+    """Decimal text, with or without an exponent, as a double. Any other text is null."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
+
+
+def is_finite(number: ColumnOrName) -> Column:
+    """Whether a double is neither infinite, as ``1e999`` becomes, nor NaN. Null stays null."""
+    return F.abs(number) < float("inf")

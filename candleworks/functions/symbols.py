@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.columns import ColumnOrName, as_column
 
 _SURROUNDING_SPACE = r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
-_PAIR = r"\A([^-]*)-([^-]*)\z"
-_ARCHIVE_PATH = r"/([^/]+)/(\d{4})/(\d\d)\.parquet/[^/]+\z"
-
-
-def _group(text: ColumnOrName, pattern: str, group: int) -> Column:
-    """Like ``regexp_extract``, but null instead of empty when the pattern doesn't match."""
-    return F.when(as_column(text).rlike(pattern), F.regexp_extract(text, pattern, group))
+_ARCHIVE_PATH = r"/[^/]++/\d{4}/\d\d\.parquet/[^/]++\z"
 
 
 def symbol_on_line(line: ColumnOrName) -> Column:
@@ -21,22 +15,35 @@ def symbol_on_line(line: ColumnOrName) -> Column:
     return F.when((stripped != "") & ~stripped.startswith("//"), stripped)
 
 
+def _asset(symbol: ColumnOrName, place: int) -> Column:
+    parts = F.split(symbol, "-")
+    return F.when(F.size(parts) == 2, F.get(parts, place))
+
+
 def base_asset(symbol: ColumnOrName) -> Column:
     """``BASE`` of ``BASE-QUOTE``; null unless the symbol has exactly one hyphen."""
-    return _group(symbol, _PAIR, 1)
+    return _asset(symbol, 0)
 
 
 def quote_asset(symbol: ColumnOrName) -> Column:
     """``QUOTE`` of ``BASE-QUOTE``; null unless the symbol has exactly one hyphen."""
-    return _group(symbol, _PAIR, 2)
+    return _asset(symbol, 1)
+
+
+def in_monthly_folder(path: ColumnOrName) -> Column:
+    """Whether a path ends in ``/SYMBOL/YYYY/MM.parquet/FILE``."""
+    return as_column(path).rlike(_ARCHIVE_PATH)
+
+
+def _from_end(path: ColumnOrName, place: int) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -place), "/", 1)
 
 
 def folder_symbol(path: ColumnOrName) -> Column:
-    """``SYMBOL`` of a path that ends in ``/SYMBOL/YYYY/MM.parquet/FILE``, otherwise null."""
-    return _group(path, _ARCHIVE_PATH, 1)
+    """The symbol of a path that is :func:`in_monthly_folder`."""
+    return _from_end(path, 4)
 
 
 def folder_month(path: ColumnOrName) -> Column:
-    """The month, like 202312, of a path that ends in ``/SYMBOL/YYYY/MM.parquet/FILE``."""
-    year, month = (F.regexp_extract(path, _ARCHIVE_PATH, group) for group in (2, 3))
-    return F.concat(year, month).try_cast("int")
+    """The month, like 202312, of a path that is :func:`in_monthly_folder`."""
+    return F.concat(_from_end(path, 3), F.substring(_from_end(path, 2), 1, 2)).try_cast("int")

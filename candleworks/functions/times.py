@@ -10,10 +10,12 @@ from candleworks.market import DAY
 
 Moment = str | date | datetime | int
 
-# Groups: date, hours and minutes, seconds, zone.
-_ISO_FORM = (
-    r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d{1,9})?)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
-)
+_DATE = r"(\d{4}-\d\d-\d\d)"
+_CLOCK = r"(\d\d:\d\d)"
+_SECONDS = r"(:\d\d(?:\.\d{1,9})?)"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_ANY_FORM = rf"\A{_DATE}(?:[T ]{_CLOCK}{_SECONDS}?)?{_ZONE}?\z"
+_FULL_FORM = rf"\A{_DATE}[T ]{_CLOCK}{_SECONDS}{_ZONE}\z"
 
 # A timestamp is a 64-bit count of microseconds, so it can't hold every 64-bit count of seconds.
 _LARGEST_SECONDS = 9_000_000_000_000
@@ -43,12 +45,12 @@ def parse_iso(text: ColumnOrName) -> Column:
     """
 
     def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_FORM, group)
-        return F.coalesce(F.nullif(found, F.lit("")), F.lit(default))
+        return F.regexp_replace(F.regexp_extract(text, _ANY_FORM, group), "^$", default)
 
-    day = F.regexp_extract(text, _ISO_FORM, 1)
-    complete = F.concat(day, F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(day != "", complete.try_cast("timestamp_ltz"))
+    text = as_column(text)
+    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    checked = F.when(text.rlike(_FULL_FORM), text).when(text.rlike(_ANY_FORM), completed)
+    return checked.try_cast("timestamp_ltz")
 
 
 def bucket_start(position: ColumnOrName, width: Column | int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.columns import ColumnOrName
 from candleworks.functions.times import Moment, bucket_start, utc_day, whole_seconds
 from candleworks.market import GRANULARITIES, HOUR, MINUTE
-from candleworks.operators.joins import join_lookup
+from candleworks.operators.joins import join_lookup, with_known_keys
 from candleworks.schemas import CANDLE_COLUMNS, CANDLE_KEY, PRICES, VALUES
 
 _HAS_PRICES = " AND ".join(f"{price} > 0" for price in PRICES)
@@ -21,8 +21,8 @@ def greatest_rows(rows: DataFrame, key: Sequence[str], ranked_by: Sequence[str])
 
     An aggregate rather than a window, so that repeats collapse before the shuffle.
     """
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*ranked_by)).alias("winner"))
-    return winners.select(*key, "winner.*")
+    winner = F.expr(f"max(struct({', '.join(ranked_by)})) AS winner")
+    return with_known_keys(rows, *key).groupBy(*key).agg(winner).selectExpr(*key, "winner.*")
 
 
 def current_candles(candles: DataFrame) -> DataFrame:

@@ -32,6 +32,15 @@ def keep_symbols(rows: DataFrame, symbols: DataFrame, spread_by: str) -> DataFra
     return join_lookup(rows, symbols.select("symbol"), ["symbol"], [spread_by], "left_semi")
 
 
+def with_known_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """State that ``keys``, which identify a row, aren't null.
+
+    Parquet columns all count as nullable, so Spark adds such a filter below each branch of a plan
+    that joins on them. The branches then differ, and can't share one scan and shuffle.
+    """
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def across_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that does much work per input byte.
 

@@ -21,7 +21,7 @@ from candleworks.functions.times import bucket_start
 from candleworks.scratch import materialize
 
 # Rows that one task sorts comfortably.
-BLOCK_ROW_LIMIT = 2_000_000
+BLOCK_ROW_LIMIT = 250_000
 
 
 class Frame(Enum):

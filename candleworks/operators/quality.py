@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.symbols import folder_month, folder_symbol
+from candleworks.functions.symbols import folder_month, folder_symbol, in_monthly_folder
 from candleworks.functions.times import bucket_start, utc_day, year_month
 from candleworks.market import DAY, GRANULARITIES, MINUTE
 from candleworks.operators.candles import (
@@ -42,31 +42,24 @@ def archive_faults(rows: DataFrame) -> DataFrame:
 
     The archive doesn't record granularity, so it is inferred as the coarsest that fits all times.
     """
-    folder = ["symbol", "ym"]
-    filed = rows.withColumns({"symbol": folder_symbol("path"), "ym": folder_month("path")}).where(
-        "ym IS NOT NULL"
-    )
+    filed = rows.where(in_monthly_folder("path"))
+    folder = [folder_symbol("path").alias("symbol"), folder_month("path").alias("ym")]
     values = F.struct(*VALUES)
-    times = filed.groupBy(*folder, "time").agg(
-        F.count("*").alias("n"), (F.min(values) < F.max(values)).alias("in_conflict")
+    times = (
+        filed.groupBy(*folder, "time")
+        .agg(F.count("*").alias("n"), (F.min(values) < F.max(values)).alias("in_conflict"))
+        .withColumn("own_month", year_month("time"))
     )
     fitting = (f"if(every(time % {width} = 0), {width}, NULL)" for width in GRANULARITIES)
-    counts = times.groupBy(*folder).agg(
+    counts = times.groupBy("symbol", "ym").agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("count(*) AS n_times"),
-        F.sum(F.when(year_month("time") != F.col("ym"), F.col("n")).otherwise(0)).alias(
-            "n_misfiled"
-        ),
+        F.expr("sum(if(own_month = ym, 0, n)) AS n_misfiled"),
         F.expr("count_if(in_conflict) AS n_conflicts"),
         F.expr(f"greatest({', '.join(fitting)}) AS granularity"),
     )
-    files = (
-        rows.select("path")
-        .distinct()
-        .groupBy(folder_symbol("path").alias("symbol"), folder_month("path").alias("ym"))
-        .agg(F.count("*").alias("n_files"))
-    )
-    return files.join(counts, folder)
+    files = filed.select("path").distinct().groupBy(*folder).agg(F.count("*").alias("n_files"))
+    return files.join(counts, ["symbol", "ym"])
 
 
 def revision_history(candles: DataFrame) -> DataFrame:
@@ -122,43 +115,38 @@ def compare_granularities(candles: DataFrame, volume_tolerance: float = 1e-6) ->
     )
 
 
-def trades_against_minutes(trades: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Summarize distinct trades per symbol and minute, counting those outside its candle's range.
-
-    Trades are reduced to one row per price before they meet the candles.
-    """
-    minute = bucket_start(F.unix_seconds("ts"), MINUTE).alias("time")
-    levels = trades.groupBy("symbol", minute, "price").agg(
-        F.count("*").alias("n"), F.sum("size").alias("size")
-    )
-    return (
-        levels.join(minutes.select("symbol", "time", "low", "high"), ["symbol", "time"], "left")
-        .groupBy("symbol", "time")
+def compare_trades(trades: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Show what the distinct ``trades`` or the candles missed, per symbol and day with a trade."""
+    day = utc_day("time").alias("day")
+    # Sets of at most 1,440 minutes combine before the shuffle. A distinct count would instead tie
+    # the aggregate to the join's partitioning, which keeps Spark from splitting a crowded minute.
+    traded = (
+        trades.withColumn("time", bucket_start(F.unix_seconds("ts"), MINUTE))
+        .join(minutes, ["symbol", "time"], "left")
+        .groupBy("symbol", day)
         .agg(
-            F.expr("sum(n) AS n_trades"),
-            F.expr("sum(if(price < low OR price > high, n, 0)) AS n_outside"),
-            F.expr("sum(size) AS trade_volume"),
+            F.expr("bigint(size(collect_set(if(low IS NULL, NULL, time)))) AS n_both"),
+            F.expr("bigint(size(collect_set(if(low IS NULL, time, NULL)))) AS n_trades_only"),
+            F.expr("count_if(price < low OR price > high) AS n_outside"),
+            F.expr("sum(size) AS size"),
         )
     )
-
-
-def compare_trades(trades: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Show, for each symbol and day with a trade, what the capture or the download missed."""
-    paired = trades_against_minutes(trades, minutes).join(minutes, ["symbol", "time"], "full")
-    days = paired.groupBy("symbol", utc_day("time").alias("day")).agg(
-        F.expr("count_if(n_trades IS NOT NULL AND close IS NOT NULL) AS n_both"),
-        F.expr("count_if(close IS NULL) AS n_trades_only"),
-        F.expr("count_if(n_trades IS NULL) AS n_candle_only"),
-        F.expr("sum(n_outside) AS n_outside"),
-        F.expr("coalesce(sum(trade_volume), 0) AS trade_volume"),
-        F.expr("coalesce(sum(volume), 0) AS candle_volume"),
+    stored = minutes.groupBy("symbol", day).agg(
+        F.count("*").alias("n_stored"), F.sum("volume").alias("volume")
+    )
+    return traded.join(stored, ["symbol", "day"], "left").selectExpr(
+        "symbol",
+        "day",
+        "n_both",
+        "n_trades_only",
+        "coalesce(n_stored, 0) - n_both AS n_candle_only",
+        "n_outside",
+        "coalesce(size, 0) AS trade_volume",
+        "coalesce(volume, 0) AS candle_volume",
     )
-    return days.where("n_both + n_trades_only > 0")
 
 
-def spikes(
-    minutes: DataFrame, reach: int = 5, lower: float = 0.8, upper: float = 1.2
-) -> DataFrame:
+def spikes(minutes: DataFrame, reach: int = 5, lower: float = 0.8, upper: float = 1.2) -> DataFrame:
     """Find closes below ``lower`` or above ``upper`` times the median of their neighbourhood.
 
     That is the candle itself and ``reach`` candles on either side. A median isn't dragged along

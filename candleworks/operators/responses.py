@@ -5,57 +5,40 @@ should be ``[time, low, high, open, close, volume]``. Bodies are parsed where th
 never enter a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.columns import evaluate_once
-from candleworks.functions.payloads import finite_number, parse_json, whole_number
+from candleworks.functions.columns import with_computed
+from candleworks.functions.payloads import parse_number_rows
 from candleworks.functions.times import year_month
 from candleworks.market import PAGE_SIZE
-from candleworks.schemas import CANDLE_COLUMNS, SERIES, VALUES
+from candleworks.schemas import SERIES, VALUES
 
-_CELLS = ("time", *VALUES)
+_DELIVERED = "error IS NULL AND status = 200"
 
-_FAILURE_BEFORE_BODY = """CASE
+_OUTCOME = """CASE
     WHEN error = 'timeout' THEN 'timeout_error'
-    WHEN error IS NOT NULL OR status IS NULL THEN 'api_failure'
+    WHEN error IS NOT NULL THEN 'api_failure'
     WHEN status = 404 THEN 'not_found'
     WHEN status = 429 THEN 'rate_limited'
     WHEN status >= 500 THEN 'server_error'
-    WHEN status != 200 THEN 'api_failure'
-END"""
+    WHEN elements IS NULL THEN 'api_failure'
+    WHEN size(elements) = 0 THEN 'no_data'
+    ELSE 'ok'
+END AS outcome"""
 
+_TIME = "try_cast(get(element, 0) AS bigint)"
+_VALUES = {name: f"get(element, {place})" for place, name in enumerate(VALUES, start=1)}
+_IS_CANDLE = f"{_TIME} = get(element, 0) AND " + " AND ".join(
+    f"abs({cell}) < double('Infinity')" for cell in _VALUES.values()
+)
+_CANDLES = f"filter(elements, element -> {_IS_CANDLE})"
 
-def _elements() -> Column:
-    """A page's elements as arrays of cell texts; null if the response isn't a page."""
-    delivered = F.expr("CASE WHEN error IS NULL AND status = 200 THEN body END")
-    return parse_json(delivered, "array<array<string>>")
 
-
-def _outcome(elements: Column) -> Column:
-    from_body = evaluate_once(
-        F.array_size(elements),
-        lambda size: F.when(size > 0, "ok").when(size == 0, "no_data").otherwise("api_failure"),
-    )
-    return F.coalesce(F.expr(_FAILURE_BEFORE_BODY), from_body)
-
-
-def _typed_cells(element: Column) -> list[Column]:
-    return [
-        (whole_number if name == "time" else finite_number)(F.get(element, place)).alias(name)
-        for place, name in enumerate(_CELLS)
-    ]
-
-
-def _with_candle_times(responses: DataFrame) -> DataFrame:
-    """Add ``elements``, and ``times``: the times of those that are candles, in page order."""
-    typed = F.transform("elements", lambda element: F.struct(*_typed_cells(element)))
-    is_candle = " AND ".join(f"element.{name} IS NOT NULL" for name in _CELLS)
-    return (
-        responses.withColumn("elements", F.explode(F.array(_elements())))
-        .withColumn("typed", typed)
-        .withColumn("times", F.expr(f"filter(typed, element -> {is_candle}).time"))
-    )
+def _with_elements(responses: DataFrame) -> DataFrame:
+    """Add a page's ``elements`` as arrays of numbers; null if the response isn't a page."""
+    body = F.expr(f"if({_DELIVERED}, body, NULL)")
+    return with_computed(responses, "elements", parse_number_rows(body))
 
 
 def classify(responses: DataFrame, *columns: str) -> DataFrame:
@@ -64,15 +47,13 @@ def classify(responses: DataFrame, *columns: str) -> DataFrame:
     ``outcome`` is ok, no_data, not_found, rate_limited, server_error, timeout_error or
     api_failure. An error outranks a good status and body.
     """
-    outcome = _outcome(_elements()).alias("outcome")
-    return responses.select("response_id", *columns, outcome).distinct()
+    return _with_elements(responses).selectExpr("response_id", *columns, _OUTCOME).distinct()
 
 
 def attempts(responses: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`classify`, with ``answered`` (a page, even an empty one) as the only label."""
-    # Going through a generator keeps later filters from re-parsing the body.
-    answered = F.explode(F.array(F.isnotnull(_elements()))).alias("answered")
-    return responses.select("response_id", *columns, answered).distinct()
+    answered = "elements IS NOT NULL AS answered"
+    return _with_elements(responses).selectExpr("response_id", *columns, answered).distinct()
 
 
 def page_candles(responses: DataFrame) -> DataFrame:
@@ -81,25 +62,28 @@ def page_candles(responses: DataFrame) -> DataFrame:
     ``pos`` is the element's place in its page. An element without an integer time and five
     finite numbers is skipped. A response that landed twice is decoded twice.
     """
-    elements = responses.where("error IS NULL AND status = 200").select(
-        *SERIES,
-        F.col("response_id").alias("version"),
-        F.posexplode(_elements()).alias("pos", "element"),
+    return (
+        _with_elements(responses.where(_DELIVERED))
+        .selectExpr(*SERIES, "response_id", "posexplode(elements) AS (pos, element)")
+        .where(_IS_CANDLE)
+        .selectExpr(
+            *SERIES,
+            f"{_TIME} AS time",
+            *(f"{cell} AS {name}" for name, cell in _VALUES.items()),
+            "response_id AS version",
+            "pos",
+        )
     )
-    # Going through a generator keeps the null check from repeating the conversions.
-    cells = F.inline(F.array(F.struct(*_typed_cells(F.col("element")))))
-    typed = elements.select(*SERIES, "version", "pos", cells)
-    return typed.dropna(subset=list(_CELLS)).select(*CANDLE_COLUMNS, "pos")
 
 
 def outcome_counts(responses: DataFrame) -> DataFrame:
     """Count distinct responses, their candles and their bad rows, per symbol and outcome."""
-    measured = _with_candle_times(responses).select(
+    measured = _with_elements(responses).selectExpr(
         "response_id",
         "symbol",
-        _outcome(F.col("elements")).alias("outcome"),
-        F.expr("coalesce(array_size(elements), 0) AS n_elements"),
-        F.expr("coalesce(array_size(times), 0) AS n_good"),
+        _OUTCOME,
+        "coalesce(array_size(elements), 0) AS n_elements",
+        f"coalesce(array_size({_CANDLES}), 0) AS n_good",
     )
     return (
         measured.distinct()
@@ -115,8 +99,9 @@ def outcome_counts(responses: DataFrame) -> DataFrame:
 def page_faults(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Measure how each distinct non-empty page departs from what the service should deliver."""
     pages = (
-        _with_candle_times(responses)
+        _with_elements(responses.where(_DELIVERED))
         .where("array_size(elements) > 0")
+        .withColumn("times", F.expr(f"transform({_CANDLES}, element -> {_TIME})"))
         .withColumn("months", F.transform("times", year_month))
     )
     return pages.selectExpr(

@@ -7,7 +7,8 @@ greatest ``pos``, is the latest, whatever the timestamps say.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleworks.functions.payloads import finite_number, parse_json
+from candleworks.functions.columns import with_computed
+from candleworks.functions.payloads import decimal_number, is_finite, parse_json
 from candleworks.functions.times import (
     Moment,
     bucket_number,
@@ -31,8 +32,8 @@ _BLOCK_NUMBERS = 1 << 18
 
 
 def _with_frame(messages: DataFrame, data_type: str) -> DataFrame:
-    """Add the parsed ``frame``. Going through a generator keeps filters from parsing it again."""
-    return messages.withColumn("frame", F.explode(F.array(parse_json("value", data_type))))
+    """Add the parsed ``frame``; null unless the message is a JSON object."""
+    return with_computed(messages, "frame", parse_json("value", data_type))
 
 
 def message_ticks(messages: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def message_ticks(messages: DataFrame) -> DataFrame:
     entries = _with_frame(messages, _FRAME).selectExpr(
         "seq", "ts", f"posexplode({_ENTRIES}) AS (pos, entry)"
     )
-    price = finite_number(F.col("entry.price")).alias("price")
-    ticks = entries.select("seq", "pos", F.col("entry.product_id").alias("symbol"), "ts", price)
-    return ticks.dropna(subset=["symbol", "price"])
+    priced = with_computed(entries, "price", decimal_number(F.col("entry.price")))
+    ticks = priced.selectExpr("seq", "pos", "entry.product_id AS symbol", "ts", "price")
+    return ticks.where(F.isnotnull("symbol") & is_finite("price"))
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def hourly_health(messages: DataFrame) -> DataFrame:
     """Count each hour's repeated, malformed and off-channel messages and good and bad entries."""
 
     def is_tick(entry: Column) -> Column:
-        return F.isnotnull(entry["product_id"]) & F.isnotnull(finite_number(entry["price"]))
+        return F.isnotnull(entry["product_id"]) & is_finite(decimal_number(entry["price"]))
 
     entries = F.expr(f"coalesce({_ENTRIES}, array())")
     measured = _with_frame(messages, _FRAME).select(
@@ -140,9 +141,5 @@ def lost_messages(messages: DataFrame) -> DataFrame:
 def message_delays(messages: DataFrame) -> DataFrame:
     """Give each distinct message that carries a send time its seq, ts and ``delay_us``."""
     delay = F.unix_micros("ts") - F.unix_micros(parse_iso("frame.timestamp"))
-    return (
-        _with_frame(messages, "struct<timestamp:string>")
-        .select("seq", "ts", F.explode(F.array(delay)).alias("delay_us"))
-        .where("delay_us IS NOT NULL")
-        .distinct()
-    )
+    timed = with_computed(_with_frame(messages, "struct<timestamp:string>"), "delay_us", delay)
+    return timed.where("delay_us IS NOT NULL").select("seq", "ts", "delay_us").distinct()

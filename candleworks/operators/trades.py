@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.times import bucket_start, utc_day
 from candleworks.market import HOUR, MICROS_PER_SECOND
+from candleworks.operators.joins import with_known_keys
 from candleworks.operators.ordered import (
     BLOCK_ROW_LIMIT,
     Total,
@@ -25,7 +26,8 @@ SESSION_GAP = 1800
 
 def priced_trades(landed: DataFrame) -> DataFrame:
     """The distinct trades with a positive price."""
-    return landed.where("price > 0").select(*TRADE_COLUMNS).distinct()
+    trades = with_known_keys(landed, "symbol", "ts").where("price > 0")
+    return trades.select(*TRADE_COLUMNS).distinct()
 
 
 def sized_trades(landed: DataFrame) -> DataFrame:
@@ -72,11 +74,9 @@ def with_board_price(
         .agg(F.expr("max(struct(seq, pos, price)) AS tick"))
         .selectExpr("symbol", "ts", "tick.*", "false AS is_trade")
     )
-    trades = landed.where("price > 0").selectExpr(
-        "symbol", "ts", "seq", "pos", "price", "true AS is_trade"
-    )
-    events = trades.distinct().unionByName(quotes)
-    if is_crowded(trades.unionByName(quotes), keys, hour, block_rows):
+    events = priced_trades(landed).withColumn("is_trade", F.lit(True)).select(*quotes.columns)
+    events = events.unionByName(quotes)
+    if is_crowded(landed.unionByName(quotes, allowMissingColumns=True), keys, hour, block_rows):
         events = with_even_blocks(events, keys, order)
     else:
         events = events.withColumn("block", hour)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.symbols import folder_symbol
+from candleworks.functions.symbols import folder_symbol, in_monthly_folder
 from candleworks.market import MINUTE
 from candleworks.operators.candles import current_candles
 from candleworks.operators.joins import keep_symbols
@@ -18,14 +18,14 @@ def archive_candles(rows: DataFrame, granularity: int = MINUTE) -> DataFrame:
 
     An archive doesn't record its granularity, so the caller names it.
     """
-    described = rows.withColumns(
+    described = rows.where(in_monthly_folder("path")).withColumns(
         {
             "symbol": folder_symbol("path"),
             "granularity": F.lit(granularity),
             "version": F.lit(0).cast("bigint"),
         }
     )
-    return described.where("symbol IS NOT NULL").select(*CANDLE_COLUMNS)
+    return described.select(*CANDLE_COLUMNS)
 
 
 def import_folders(archive_dir: str, store: CandleStore, granularity: int = MINUTE) -> DataFrame:
@@ -34,7 +34,7 @@ def import_folders(archive_dir: str, store: CandleStore, granularity: int = MINU
     Those are the rows of files outside a monthly folder, whose symbol is unknown. They are
     written, with their path, to a new folder under the store's ``_reports``.
     """
-    is_filed = F.isnotnull(folder_symbol("path"))
+    is_filed = in_monthly_folder("path")
     store.absorb(archive_candles(read_archive(store.spark, archive_dir, is_filed), granularity))
     strays = read_archive(store.spark, archive_dir, ~is_filed)
     return publish(strays, f"{run_folder(store.reports_dir)}/stray_rows")
@@ -46,7 +46,7 @@ def export_folders(
     """Export the current candles of ``symbols``, and return a manifest of the archive's files."""
     current = current_candles(candles.where(f"granularity = {granularity}"))
     write_archive(keep_symbols(current, symbols, spread_by="time"), archive_dir)
-    written = read_archive(candles.sparkSession, archive_dir, F.isnotnull(folder_symbol("path")))
+    written = read_archive(candles.sparkSession, archive_dir, in_monthly_folder("path"))
     folder = F.regexp_extract("path", r"\A/(.*)/[^/]+\z", 1).alias("folder")
     return written.groupBy(folder, folder_symbol("path").alias("symbol")).agg(
         F.expr("count(*) AS n_rows"),
