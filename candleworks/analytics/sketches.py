@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candleworks.analytics.returns import minute_returns
 from candleworks.functions.times import utc_day, year_month
-from candleworks.operators.joins import join_lookup
+from candleworks.operators.joins import join_lookup, with_known_keys
 from candleworks.operators.ticker import message_delays
 from candleworks.operators.trades import sized_trades
 from candleworks.schemas import CANDLE_KEY
@@ -53,7 +53,8 @@ def feed_delays(messages: DataFrame) -> DataFrame:
 
 def large_trades(landed: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Keep the trades whose ``notional`` value reaches an estimated quantile of their symbol's."""
-    trades = sized_trades(landed).selectExpr("seq", "pos", "symbol", "price * size AS notional")
+    valued = sized_trades(landed).selectExpr("seq", "pos", "symbol", "price * size AS notional")
+    trades = with_known_keys(valued, "notional")
     thresholds = _quantiles(trades, "symbol", "notional", {"threshold": quantile})
     return (
         join_lookup(trades, thresholds, ["symbol"], ["seq", "pos"])

@@ -109,7 +109,7 @@ def fit_normal(measures: DataFrame) -> NormalMinutes:
         _standardized(measures, profiles)
         .where("abs(height) < 4 AND abs(log_volume) < 4")
         .selectExpr(
-            "try_divide(covar_pop(height, log_volume), stddev_pop(height) * stddev_pop(log_volume))",
+            "try_divide(covar_samp(height, log_volume), stddev(height) * stddev(log_volume))",
             "(coalesce(sum(try_divide(n_repeats, n_sized - 1)), 0) + 1)"
             " / (count_if(n_sized > 1) + 100)",
         )

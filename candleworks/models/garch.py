@@ -8,6 +8,8 @@ Inside the fit, squared returns are scaled to a mean of 1, and a *point* is (log
 beta, alpha's share of that sum), which turns the constraints into a simple box.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,7 +22,6 @@ _FIT = "omega double, alpha double, beta double, loss double, next_variance doub
 
 _LOWER = np.array([-18.0, 0.0, 0.0])
 _UPPER = np.array([5.0, 1 - 1e-6, 1.0])
-_STARTS = 3
 _MAX_STEPS = 60
 
 
@@ -83,18 +84,29 @@ def _refine(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
     return point
 
 
+def _starting_grids() -> list[list[np.ndarray]]:
+    """Coarse points for short, long and fading memory, each of which can hold a local optimum."""
+
+    def point(long_run_variance: float, persistence: float, share: float) -> np.ndarray:
+        return np.array([np.log(long_run_variance * (1 - persistence)), persistence, share])
+
+    def tenths(sums: range) -> list[np.ndarray]:
+        return [point(1, n / 10, alpha / max(n, 1)) for n in sums for alpha in range(n + 1)]
+
+    def lasting(level: float) -> list[np.ndarray]:
+        return [point(level, p, share) for p in (0.95, 0.98, 0.998) for share in (0, 0.02, 0.1)]
+
+    return [tenths(range(6)), tenths(range(6, 10)), lasting(1), lasting(0.01)]
+
+
 def _fit(returns: np.ndarray) -> tuple[float, ...]:
     scale = np.mean(returns**2)
     squares = returns**2 / scale
-    grid = [
-        np.array([np.log(1 - tenths / 10), tenths / 10, alpha / max(tenths, 1)])
-        for tenths in range(10)
-        for alpha in range(tenths + 1)
-    ]
-    starts = sorted(grid, key=lambda point: _loss(squares, point))[:_STARTS]
-    best = min((_refine(squares, start) for start in starts), key=lambda p: _loss(squares, p))
+    loss_at = partial(_loss, squares)
+    starts = (min(grid, key=loss_at) for grid in _starting_grids())
+    best = min((_refine(squares, start) for start in starts), key=loss_at)
     omega, alpha, beta = _parameters(best)
-    loss = _loss(squares, best) + np.log(scale)
+    loss = loss_at(best) + np.log(scale)
     return omega * scale, alpha, beta, loss, _variances(squares, best)[-1] * scale
 
 

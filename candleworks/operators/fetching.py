@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.times import bucket_number, next_boundary
+from candleworks.functions.times import bucket_number, bucket_start, next_boundary
 from candleworks.market import MICROS_PER_SECOND, MINUTE, RATE_LIMIT
-from candleworks.operators.intervals import covered_length, merge_intervals
+from candleworks.operators.intervals import covered_length, merge_intervals, subtract_intervals
 from candleworks.operators.ordered import Frame, Total, with_even_blocks, with_totals, with_trailing
+from candleworks.operators.requests import as_intervals, tile
 from candleworks.operators.responses import attempts
 from candleworks.schemas import SERIES
 from candleworks.scratch import materialize
@@ -27,6 +28,22 @@ def answered_spans(responses: DataFrame) -> DataFrame:
     return spans.toDF(*SERIES, "span_start", "span_end", "n_responses")
 
 
+def outstanding_windows(ranges: DataFrame, responses: DataFrame) -> DataFrame:
+    """The windows that would satisfy all ``ranges`` together, given what has been answered.
+
+    Time that several requests share is fetched once. Windows begin and end on bucket starts, so
+    a leftover too short to hold a candle costs no call.
+    """
+    answered = _asked_windows(responses).where("answered")
+    width = F.col("granularity")
+    spans = subtract_intervals(as_intervals(ranges), answered, SERIES).select(
+        *SERIES,
+        next_boundary("start", width).alias("start_time"),
+        bucket_start("end", width).alias("end_time"),
+    )
+    return tile(spans.where("start_time <= end_time"), SERIES)
+
+
 def unresolved_failures(responses: DataFrame) -> DataFrame:
     """List failed windows that the answered ones, alone or together, don't fully cover."""
     asked = _asked_windows(responses, "status")
@@ -40,10 +57,10 @@ def unresolved_failures(responses: DataFrame) -> DataFrame:
         )
     )
     measured = covered_length(failed, asked.where("answered"), SERIES)
-    return measured.where("n_covered <= `end` - start").selectExpr(
+    return measured.where("n_covered <= end - start").selectExpr(
         *SERIES,
         "start AS window_start",
-        "`end` AS window_end",
+        "end AS window_end",
         "n_attempts",
         "last_response_id",
         "last_status",
@@ -70,7 +87,7 @@ def gap_causes(gaps: DataFrame, responses: DataFrame) -> DataFrame:
         F.expr("explode(array(false, true)) AS only_answered"),
     )
     counted = (
-        covered_length(missing, asked.where("start <= `end`"), [*SERIES, "only_answered"])
+        covered_length(missing, asked.where("start <= end"), [*SERIES, "only_answered"])
         .groupBy(*SERIES, "gap_start", "gap_end", "n_missing")
         .agg(F.min("n_covered").alias("n_answered"), F.max("n_covered").alias("n_asked"))
     )

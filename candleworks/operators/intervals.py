@@ -94,3 +94,33 @@ def covered_length(targets: DataFrame, cover: DataFrame, keys: Sequence[str]) ->
         .groupBy(*targets.columns)
         .agg(F.expr("sum(sign * covered) AS n_covered"))
     )
+
+
+def subtract_intervals(wanted: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The maximal intervals of points that lie in some ``wanted`` interval and in no ``taken``."""
+
+    def edges(intervals: DataFrame, name: str) -> DataFrame:
+        return intervals.selectExpr(*keys, f"stack(2, start, 1, end + 1, -1) AS (point, {name})")
+
+    changes = materialize(
+        edges(wanted, "wants")
+        .unionByName(edges(taken, "takes"), allowMissingColumns=True)
+        .groupBy(*keys, "point")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("wants", "takes")))
+    )
+    block = bucket_start("point", _BLOCK_POINTS)
+    depths = {"n_wanted": Total("sum", "wants"), "n_taken": Total("sum", "takes")}
+    switches = (
+        with_totals(changes, keys, ["point"], block, **depths)
+        .withColumn("is_open", F.expr("n_wanted > 0 AND n_taken = 0"))
+        .where("is_open != (n_wanted > wants AND n_taken = takes)")
+    )
+    closed = with_neighbours(
+        materialize(switches.select(*keys, "point", "is_open")),
+        keys,
+        "point",
+        block,
+        lambda ordered: {"end": F.lead("point").over(ordered) - 1},
+        after=1,
+    )
+    return closed.where("is_open").selectExpr(*keys, "point AS start", "end")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A power of two.
 _SALTS = 16
 
 
@@ -22,7 +23,7 @@ def join_lookup(
     any piece that is still too large. The salt is a hash, so a retried task repeats it.
     ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), _SALTS))
+    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(_SALTS - 1))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
@@ -33,7 +34,7 @@ def keep_symbols(rows: DataFrame, symbols: DataFrame, spread_by: str) -> DataFra
 
 
 def with_known_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """State that ``keys``, which identify a row, aren't null.
+    """Tell the optimizer that ``keys`` are never null, which the caller must know to be true.
 
     Parquet columns all count as nullable, so Spark adds such a filter below each branch of a plan
     that joins on them. The branches then differ, and can't share one scan and shuffle.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.columns import ColumnOrName, as_column
 from candleworks.functions.times import bucket_start
+from candleworks.operators.joins import with_known_keys
 from candleworks.scratch import materialize
 
 # Rows that one task sorts comfortably.
@@ -72,7 +73,7 @@ def with_totals(
     The join and the window share one shuffle on key and block.
     """
     place = [*keys, "_block"]
-    blocked = rows.withColumn("_block", as_column(block))
+    blocked = with_known_keys(rows.withColumn("_block", as_column(block)), *place)
     summaries = blocked.groupBy(*place).agg(
         *(total.of(total.value).alias(name) for name, total in totals.items())
     )

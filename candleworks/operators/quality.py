@@ -12,7 +12,7 @@ from candleworks.operators.candles import (
     minute_candles,
     resample,
 )
-from candleworks.operators.joins import join_lookup
+from candleworks.operators.joins import join_lookup, with_known_keys
 from candleworks.operators.ordered import (
     Frame,
     Total,
@@ -117,13 +117,13 @@ def compare_granularities(candles: DataFrame, volume_tolerance: float = 1e-6) ->
 
 def compare_trades(trades: DataFrame, minutes: DataFrame) -> DataFrame:
     """Show what the distinct ``trades`` or the candles missed, per symbol and day with a trade."""
-    day = utc_day("time").alias("day")
+    dated = with_known_keys(minutes.withColumn("day", utc_day("time")), "day")
     # Sets of at most 1,440 minutes combine before the shuffle. A distinct count would instead tie
     # the aggregate to the join's partitioning, which keeps Spark from splitting a crowded minute.
     traded = (
         trades.withColumn("time", bucket_start(F.unix_seconds("ts"), MINUTE))
-        .join(minutes, ["symbol", "time"], "left")
-        .groupBy("symbol", day)
+        .join(dated.drop("day"), ["symbol", "time"], "left")
+        .groupBy("symbol", utc_day("time").alias("day"))
         .agg(
             F.expr("bigint(size(collect_set(if(low IS NULL, NULL, time)))) AS n_both"),
             F.expr("bigint(size(collect_set(if(low IS NULL, time, NULL)))) AS n_trades_only"),
@@ -131,7 +131,7 @@ def compare_trades(trades: DataFrame, minutes: DataFrame) -> DataFrame:
             F.expr("sum(size) AS size"),
         )
     )
-    stored = minutes.groupBy("symbol", day).agg(
+    stored = dated.groupBy("symbol", "day").agg(
         F.count("*").alias("n_stored"), F.sum("volume").alias("volume")
     )
     return traded.join(stored, ["symbol", "day"], "left").selectExpr(

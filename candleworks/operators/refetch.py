@@ -101,7 +101,7 @@ def refetch_windows(
         pieces.mapInPandas(lay_out, _PIECES)
         .groupBy(*SERIES, F.expr("start * granularity").alias("window_start"))
         .agg(
-            F.expr("max(`end` * granularity) AS window_end"),
+            F.expr("max(end * granularity) AS window_end"),
             F.expr("sum(n_missing) AS n_missing"),
         )
     )

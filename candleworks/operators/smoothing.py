@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleworks.operators.joins import with_known_keys
 from candleworks.operators.ordered import entry_states
 
 
@@ -30,7 +31,7 @@ def with_smoothing(
     in_block = Window.partitionBy(*place).orderBy(order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = rows.withColumn("_block", block).withColumns(
+    placed = with_known_keys(rows.withColumn("_block", block), *place).withColumns(
         {"_step": F.row_number().over(in_block), "_steps": F.count("*").over(whole_block)}
     )
 

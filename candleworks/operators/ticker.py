@@ -50,7 +50,7 @@ def message_ticks(messages: DataFrame) -> DataFrame:
     return ticks.where(F.isnotnull("symbol") & is_finite("price"))
 
 
-def latest_prices(ticks: DataFrame) -> DataFrame:
+def last_ticks(ticks: DataFrame) -> DataFrame:
     """The price board: each symbol's last received price, seq and ts. Works on streams too."""
     latest = ticks.groupBy("symbol").agg(F.expr("max(struct(seq, pos, price, ts)) AS tick"))
     return latest.select("symbol", "tick.price", "tick.seq", "tick.ts")
@@ -62,7 +62,7 @@ def price_freshness(
     """Mark each subscribed symbol's price as fresh, stale or, without any tick, silent."""
     age = F.lit(whole_seconds(as_of)) - F.unix_seconds("ts")
     state = F.when(F.isnull("seq"), "silent").when(age > stale_after, "stale").otherwise("fresh")
-    return subscribed.join(latest_prices(ticks), "symbol", "left").select(
+    return subscribed.join(last_ticks(ticks), "symbol", "left").select(
         "symbol", "price", "seq", age.alias("age_seconds"), state.alias("state")
     )
 
@@ -134,7 +134,7 @@ def lost_messages(messages: DataFrame) -> DataFrame:
     )
     holes = find_holes(numbers, ["connection_id"], "number", F.lit(1), _BLOCK_NUMBERS)
     return holes.selectExpr(
-        "connection_id", "start AS first_missing", "`end` AS last_missing", "n_missing", "next_seq"
+        "connection_id", "start AS first_missing", "end AS last_missing", "n_missing", "next_seq"
     )
 
 

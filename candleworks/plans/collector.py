@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.operators.coverage import resume_cursors, series_gaps
-from candleworks.operators.fetching import unresolved_failures
+from candleworks.operators.fetching import outstanding_windows, unresolved_failures
 from candleworks.operators.refetch import refetch_windows
 from candleworks.operators.requests import fetch_windows
 from candleworks.schemas import SERIES
@@ -17,8 +17,13 @@ from candleworks.sources.tables import publish, run_folder
 WINDOW_COLUMNS = (*SERIES, "window_start", "window_end")
 
 
-def _enqueue(windows: DataFrame, queue_dir: str) -> None:
-    publish(windows.select(*WINDOW_COLUMNS), run_folder(queue_dir))
+def _enqueue(windows: DataFrame, queue_dir: str) -> DataFrame:
+    return publish(windows.select(*WINDOW_COLUMNS), run_folder(queue_dir))
+
+
+def queue_outstanding(ranges: DataFrame, responses: DataFrame, queue_dir: str) -> DataFrame:
+    """Queue and return the windows that some range needs and no response has answered."""
+    return _enqueue(outstanding_windows(ranges, responses), queue_dir)
 
 
 def queue_remaining(ranges: DataFrame, candles: DataFrame, queue_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def compact(store: CandleStore) -> DataFrame:
         )
     )
     repeating = before.where("rows_before > n_times").select(*PARTITION_COLUMNS)
-    store.replace_partitions(current_candles(store.keep_partitions(store.read(), repeating)))
+    store.replace_partitions(current_candles(store.read_partitions(repeating)))
     after = (
         store.read()
         .groupBy(*PARTITION_COLUMNS)

@@ -6,3 +6,29 @@ does so in a new folder under ``spark.checkpoint.dir`` and returns what it reads
 The ``*_SQL`` constant beside a query states its result in the plainest DuckDB SQL, with no regard
 for scale. It documents the query, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SUPPORT_MODULES = ("inputs",)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query by its name: all public functions of this package's topic modules."""
+    topics = (
+        importlib.import_module(f"{__name__}.{module.name}")
+        for module in pkgutil.iter_modules(__path__)
+        if module.name not in _SUPPORT_MODULES
+    )
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -6,15 +6,17 @@ from candleworks.functions.times import Moment
 from candleworks.operators.coverage import series_gaps, stored_months
 from candleworks.operators.fetching import answered_spans, failure_runs, gap_causes, request_load
 from candleworks.operators.symbols import catalog
-from candleworks.plans.collector import queue_gaps, queue_retries
+from candleworks.plans.collector import queue_gaps, queue_outstanding, queue_retries
 from candleworks.queries.inputs import (
     LISTED_CTE,
+    RANGES_CTE,
     RESPONSES_CTE,
     SNAPSHOT_TIME,
     bucket_sql,
     landed,
     listed,
     month_sql,
+    ranges,
 )
 from candleworks.scratch import new_folder
 
@@ -89,6 +91,38 @@ WHERE NOT answered AND NOT EXISTS (
 GROUP BY symbol, granularity, window_start, window_end"""
 
 
+def plan_backfill(spark: SparkSession, data_dir: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
+    """Queue the calls that the valid requests still need, each stretch of time only once."""
+    responses = landed(spark, data_dir, "api_responses")
+    return queue_outstanding(ranges(spark, data_dir, as_of), responses, new_folder(spark, "queue"))
+
+
+PLAN_BACKFILL_SQL = f"""
+WITH {RANGES_CTE}, {RESPONSES_CTE},
+spans AS (
+    SELECT symbol, granularity, start_time, end_time, true AS wanted FROM ranges
+    UNION SELECT symbol, granularity, window_start, window_end, false
+    FROM responses WHERE answered),
+points AS (
+    SELECT p.*, coalesce(bool_and(wanted), false) AS is_open
+    FROM (SELECT DISTINCT symbol, granularity, unnest([start_time, end_time + 1]) AS point
+        FROM spans) p
+    LEFT JOIN spans s ON s.symbol = p.symbol AND s.granularity = p.granularity
+        AND point BETWEEN start_time AND end_time
+    GROUP BY ALL),
+switches AS (
+    SELECT * FROM points QUALIFY is_open <>
+        lag(is_open, 1, false) OVER (PARTITION BY symbol, granularity ORDER BY point)),
+open AS (
+    SELECT symbol, granularity, CAST(ceil(point / granularity) AS BIGINT) * granularity AS first,
+        (lead(point) OVER (PARTITION BY symbol, granularity ORDER BY point) - 1)
+            // granularity * granularity AS last
+    FROM switches QUALIFY is_open)
+SELECT symbol, granularity, window_start,
+    least(window_start + 300 * granularity - 1, last) AS window_end
+FROM (SELECT *, unnest(range(first, last + 1, 300 * granularity)) AS window_start FROM open)"""
+
+
 def explain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each hole the service answered for, failed on, or was never asked about."""
     gaps = series_gaps(landed(spark, data_dir, "candles"))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.functions.times import Moment
+from candleworks.operators.joins import keep_symbols
 from candleworks.operators.ticker import (
     hourly_boards,
     hourly_health,
+    last_ticks,
     lost_messages,
     price_freshness,
 )
@@ -32,16 +34,34 @@ def flatten_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 FLATTEN_TICKERS_SQL = f"WITH {TICKS_CTE} SELECT * FROM ticks"
 
 
+def filter_subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut a shared feed down to the ticks of the listed symbols."""
+    return keep_symbols(flatten_tickers(spark, data_dir), listed(spark, data_dir), spread_by="seq")
+
+
+FILTER_SUBSCRIBED_SQL = f"""
+WITH {TICKS_CTE}, {LISTED_CTE}
+SELECT symbol, seq, pos, ts, price FROM ticks WHERE symbol IN (FROM listed)"""
+
+
+def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the last received price of every symbol in the feed, listed or not."""
+    return last_ticks(ticks(spark, data_dir))
+
+
+LATEST_PRICES_SQL = f"""
+WITH {TICKS_CTE}
+SELECT symbol, price, seq, ts FROM ticks
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY seq DESC, pos DESC) = 1"""
+
+
 def stale_prices(spark: SparkSession, data_dir: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
     """Rebuild the price board and flag the listed symbols whose price is old or missing."""
     return price_freshness(ticks(spark, data_dir), listed(spark, data_dir), as_of)
 
 
 STALE_PRICES_SQL = f"""
-WITH {TICKS_CTE}, {LISTED_CTE},
-board AS (
-    SELECT * FROM ticks
-    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY seq DESC, pos DESC) = 1)
+WITH {LISTED_CTE}, board AS ({LATEST_PRICES_SQL})
 SELECT symbol, price, seq, 1710460800 - {bucket_sql("ts", 1)} AS age_seconds,
     CASE WHEN seq IS NULL THEN 'silent' WHEN age_seconds > 3600 THEN 'stale' ELSE 'fresh' END
         AS state

@@ -3,10 +3,7 @@
 The whole input arrives in several deliveries, and the stream stops and resumes between them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.queries.candles import PRICE_RANGE
 from candleworks.queries.inputs import (
@@ -23,6 +20,7 @@ from candleworks.queries.inputs import (
     listed,
     month_sql,
     newest_sql,
+    replay_table,
 )
 from candleworks.scratch import new_folder
 from candleworks.sources.store import CandleStore
@@ -36,17 +34,6 @@ from candleworks.streaming.runner import replay
 from candleworks.streaming.ticker import PriceAlerts, TickerCandles
 from candleworks.streaming.trades import ConfirmedTicks, TradeArchive, TradeCandles, TradingSessions
 
-_ARRIVAL_ORDER = {"api_responses": "response_id", "ticker_messages": "seq", "trade_ticks": "seq"}
-
-
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[[str], StreamingQuery]
-) -> None:
-    """Replay one landed table through the stream that ``start`` opens on a landing folder."""
-    landing_dir = new_folder(spark, "landing")
-    recording = {landing_dir: landed(spark, data_dir, table)}
-    replay(recording, _ARRIVAL_ORDER[table], lambda: start(landing_dir))
-
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a stream of responses in monthly partitions, each candle once."""
@@ -190,7 +177,7 @@ def stream_confirm_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "landing"): landed(spark, data_dir, table)
         for table in ("ticker_messages", "trade_ticks")
     }
-    replay(recordings, "seq", lambda: confirmed.start_both(*recordings))
+    replay(recordings, "seq", lambda: confirmed.start(*recordings))
     return confirmed.read()
 
 

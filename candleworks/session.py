@@ -42,7 +42,7 @@ def build_session(
 
 
 @contextmanager
-def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def overridden(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change one SQL setting for the duration of a ``with`` block."""
     earlier = spark.conf.get(key, None)
     spark.conf.set(key, value)

@@ -63,7 +63,7 @@ def read_archive(spark: SparkSession, archive_dir: str, only: Column | None = No
                         yield _widened(rows, path)
 
     row_groups = (
-        spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
+        spark.read.load(root.as_pattern(), "binaryFile", recursiveFileLookup=True)
         .select(F.substr("path", F.lit(len(str(root)) + 1)).alias("path"))
         .where(F.lit(True) if only is None else only)
         .mapInArrow(list_row_groups, "path string, n int")

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+import re
+from copy import copy
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -8,35 +11,41 @@ class Location:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(unqualified)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = self._system.makeQualified(given).toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._text = f"{self._text}/{name}"
+        return child
+
+    def as_pattern(self) -> str:
+        """This path for Spark's readers, which would take some of its characters as wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
 
     def exists(self) -> bool:
         """Tell whether there is a file or folder here."""
-        return self._system.exists(self._path)
+        return self._system.exists(self._hadoop_path(self._text))
 
     def children(self) -> list["Location"]:
         """The entries of this folder; none if it doesn't exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
+        entries = self._system.listStatus(self._hadoop_path(self._text)) if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
     def touch(self) -> None:
         """Create an empty file here."""
-        self._system.createNewFile(self._path)
+        self._system.createNewFile(self._hadoop_path(self._text))
 
     def discard(self) -> None:
         """Remove a working file or folder that the caller has just made."""
-        self._system.delete(self._path, True)
+        self._system.delete(self._hadoop_path(self._text), True)
 
     def for_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
         """This place as an Arrow file system and path, which Python tasks can use."""
-        uri = self._path.toUri().toASCIIString()
-        return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        uri = self._hadoop_path(self._text).toUri().toASCIIString()
+        return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -2,7 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import truediv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from candleworks.scratch import cached
 from candleworks.session import overridden
 from candleworks.sources.files import Location
 
-# Up to this many partitions are named in a filter, so that Spark never opens the others.
-MAX_NAMED_PARTITIONS = 10_000
+# Up to this many folders are read by name, so that the rest of a table isn't even listed.
+MAX_NAMED_FOLDERS = 10_000
 
 # Characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -22,6 +24,9 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 # A table's write time depends on how many folders it fills, so even few bytes deserve all cores.
 _SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
+# By default, Spark lists many folders with a task for each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _folder_name(column: str, value: object) -> str:
     text = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
@@ -45,41 +50,34 @@ class PartitionedTable:
         derived: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema).toNullable()
         self.partition_by = list(partition_by)
         self._root = Location(spark, path)
         self._sort_by = list(sort_by)
         self._derived = dict(derived or {})
 
     def read(self, *leading_values: object) -> DataFrame:
-        """Read the table, or list and read only the folder with the given first partition values.
+        """Read the table, or only the folder with the given values of the first partition columns.
 
         A table or folder that doesn't exist yet has no rows.
         """
-        folder = self._root
-        for column, value in zip(self.partition_by, leading_values):
-            folder /= _folder_name(column, value)
-        reader = self.spark.read.schema(self.schema)
-        if not folder.exists():
-            return reader.parquet().limit(0)
-        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-        rows = reader.option("basePath", str(self._root)).parquet(literal_path)
-        # Spark files empty text under the same folder as null.
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-        return (rows.fillna("", texts) if texts else rows).select(*self.schema.names)
-
-    def keep_partitions(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Restrict ``stored`` to the partitions in ``wanted``, which has some partition columns."""
-        label = F.concat_ws("/", *wanted.columns)
-        named = wanted.distinct().select(label).limit(MAX_NAMED_PARTITIONS + 1).collect()
-        if len(named) <= MAX_NAMED_PARTITIONS:
-            return stored.where(label.isin([name for (name,) in named]))
-        return join_lookup(stored, wanted.distinct(), wanted.columns, stored.columns, "left_semi")
+        return self._read_folders([leading_values])
+
+    def read_partitions(self, wanted: DataFrame) -> DataFrame:
+        """Read the folders named by ``wanted``, which has all or the first partition columns."""
+        columns = self.partition_by[: len(wanted.columns)]
+        wanted = wanted.select(*columns).distinct()
+        as_text = wanted.selectExpr(*(f"string({name})" for name in columns))
+        named = as_text.limit(MAX_NAMED_FOLDERS + 1).collect()
+        if len(named) <= MAX_NAMED_FOLDERS:
+            return self._read_folders(named)
+        names = self.schema.names
+        return join_lookup(self.read(), wanted, columns, names, "left_semi").select(*names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read the partitions to which ``rows`` belong."""
         wanted = [self._derived.get(name, F.col(name)).alias(name) for name in self.partition_by]
-        return self.keep_partitions(self.read(), rows.select(*wanted)).select(*self.schema.names)
+        return self.read_partitions(rows.select(*wanted))
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table; it is an error if the folder exists."""
@@ -134,11 +132,26 @@ class PartitionedTable:
                 self._overwrite_from(pending)
                 (pending / "_DONE").touch()
 
+    def _read_folders(self, prefixes: Iterable[Sequence[object]]) -> DataFrame:
+        folders = (
+            reduce(truediv, map(_folder_name, self.partition_by, values), self._root)
+            for values in prefixes
+        )
+        patterns = [folder.as_pattern() for folder in folders if folder.exists()]
+        reader = self.spark.read.schema(self.schema)
+        if not patterns:
+            return reader.parquet().limit(0)
+        with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            rows = reader.option("basePath", str(self._root)).parquet(*patterns)
+        # Spark files empty text under the same folder as null.
+        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
+        return (rows.fillna("", texts) if texts else rows).to(self.schema)
+
     def _complete(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._derived).to(self.schema)
 
     def _overwrite_from(self, pending: Location) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(str(pending)), "overwrite")
+        self._write(self.spark.read.schema(self.schema).parquet(pending.as_pattern()), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write one file per partition, or several from different tasks for an oversized one."""

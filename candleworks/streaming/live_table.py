@@ -54,7 +54,7 @@ class LiveTable(ABC):
     ``t + step + reach_ahead``.
     """
 
-    source: ClassVar[str]
+    sources: ClassVar[tuple[str, ...]]
     fact_schema: ClassVar[str]
     result_schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]] = ("symbol",)
@@ -85,9 +85,18 @@ class LiveTable(ABC):
         """The results as of the last finished batch."""
         return self.results.read().drop("day", "ym", "shard")
 
-    def start(self, landing_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
-        """Start following ``landing_dir``, or resume where an earlier run stopped."""
-        return self.follow(stream_landed(self.spark, self.source, landing_dir, pace), pace)
+    def combine(self, *landed: DataFrame) -> DataFrame:
+        """Make one stream of the ``sources``. Only a table with several needs to override this."""
+        (only,) = landed
+        return only
+
+    def start(self, *landing_dirs: str, pace: Pace = DRAIN) -> StreamingQuery:
+        """Follow one landing folder per source, resuming where an earlier run stopped."""
+        streams = (
+            stream_landed(self.spark, table, folder, pace)
+            for table, folder in zip(self.sources, landing_dirs, strict=True)
+        )
+        return self.follow(self.combine(*streams), pace)
 
     def follow(self, landed: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Like :meth:`start`, for a stream from any other source."""
@@ -95,15 +104,22 @@ class LiveTable(ABC):
 
     def apply(self, landed: DataFrame) -> None:
         """Bring the results up to date with one batch of landed rows."""
-        with cached(self.facts(landed).distinct()) as facts:
-            self.log.append(facts)
-            self.refresh(self._in_periods(facts).select(*self.keys, "period").distinct())
-
-    def refresh(self, periods: DataFrame) -> None:
-        """Recompute the given keys' ``period`` from the log."""
+        with cached(self.facts(landed).distinct()) as arrivals:
+            self.log.append(arrivals)
+            self.refresh(arrivals)
+
+    def refresh(self, arrivals: DataFrame) -> None:
+        """Recompute from the log all periods that depend on the newly logged facts."""
+        earliest, latest = arrivals.selectExpr("min(at)", "max(at)").first()
+        if earliest is None:
+            return
+        periods = self._in_periods(arrivals).select(*self.keys, "period").distinct()
         ends = f"array(period - {self.reach_back}, period + {self.step + self.reach_ahead - 1})"
         nearby = self.log.read_around(periods.selectExpr("*", f"explode({ends}) AS at"))
-        facts = self._in_periods(nearby).join(periods, periods.columns, "left_semi")
+        # Each file of the log is one batch, so its statistics usually rule it out.
+        span = self.reach_back + self.step + self.reach_ahead
+        recent = nearby.where(f"at BETWEEN {earliest - span} AND {latest + span}")
+        facts = self._in_periods(recent).join(periods, periods.columns, "left_semi")
         self.results.upsert(self.summarize(facts.distinct()), [*self.keys, self.period_column])
 
     def _in_periods(self, facts: DataFrame) -> DataFrame:

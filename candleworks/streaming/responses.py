@@ -27,7 +27,7 @@ def start_ingest(
 class HourlyCandles(LiveTable):
     """Hourly candles from minute pages. A revised minute leaves no trace of its old values."""
 
-    source = "api_responses"
+    sources = ("api_responses",)
     fact_schema = CANDLES
     result_schema = f"symbol string, time bigint, {VALUES_DDL}, n_minutes bigint"
     step = HOUR
@@ -52,7 +52,7 @@ class BackfillProgress(LiveTable):
     page costs a recount of its own days only.
     """
 
-    source = "api_responses"
+    sources = ("api_responses",)
     fact_schema = "symbol string, granularity int, time bigint"
     result_schema = (
         f"{fact_schema}, first_time bigint, last_time bigint, n_candles bigint, n_gaps bigint"
@@ -79,9 +79,10 @@ class BackfillProgress(LiveTable):
         stretches = facts.selectExpr(*SERIES, "period", *single)
         return self._chain(stretches, *SERIES, "period").withColumnRenamed("period", "time")
 
-    def refresh(self, periods: DataFrame) -> None:
-        super().refresh(periods)
-        days = self.results.read().join(periods, list(SERIES), "left_semi")
+    def refresh(self, arrivals: DataFrame) -> None:
+        super().refresh(arrivals)
+        touched = arrivals.select(*SERIES).distinct()
+        days = self.results.read().join(touched, list(SERIES), "left_semi")
         series = self._chain(days, *SERIES)
         cursor = F.try_add("last_time", "granularity")
         self.progress.upsert(series.withColumn("next_time", cursor), SERIES)
@@ -108,7 +109,7 @@ class BackfillProgress(LiveTable):
 class FailureRates(LiveTable):
     """The share of failed responses in every sliding hour, with an ``alert`` for outages."""
 
-    source = "api_responses"
+    sources = ("api_responses",)
     fact_schema = "response_id bigint, answered boolean"
     result_schema = (
         "period_start bigint, n_responses bigint, n_failed bigint, failed_share double, "

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candleworks.market import MINUTE
 from candleworks.operators.candles import greatest_rows, price_range
 from candleworks.operators.joins import keep_symbols
-from candleworks.operators.ticker import latest_prices, message_ticks
+from candleworks.operators.ticker import last_ticks, message_ticks
 from candleworks.session import overridden
 from candleworks.sources.symbol_lists import read_symbol_set
 from candleworks.streaming.live_table import LiveTable, by_shard, by_symbol_month
@@ -33,10 +33,10 @@ class PriceBoard:
         ticks = message_ticks(stream_landed(self.spark, "ticker_messages", landing_dir, pace))
         subscribed = keep_symbols(ticks, read_symbol_set(self.spark, list_file), spread_by="seq")
         # The first start fixes the number of state stores, and every batch commits all of them.
-        cores = str(self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
         with overridden(self.spark, "spark.sql.shuffle.partitions", cores):
             checkpoint_dir = f"{self.folder}/checkpoint"
-            return start_batches(latest_prices(subscribed), self._post, checkpoint_dir, pace)
+            return start_batches(last_ticks(subscribed), self._post, checkpoint_dir, pace)
 
     def read(self) -> DataFrame:
         """The board as of the last finished batch."""
@@ -52,7 +52,7 @@ class PriceBoard:
 class TickerCandles(LiveTable):
     """Five-minute price candles of the ``subscribed`` symbols, stored by symbol and month."""
 
-    source = "ticker_messages"
+    sources = ("ticker_messages",)
     fact_schema = TICKS
     result_schema = (
         "symbol string, time bigint, low double, high double, open double, close double, "
@@ -80,7 +80,7 @@ class PriceAlerts(LiveTable):
     More ticks can only widen a range, so an alert is updated but never withdrawn.
     """
 
-    source = "ticker_messages"
+    sources = ("ticker_messages",)
     fact_schema = TICKS
     result_schema = "symbol string, period_start bigint, low double, high double, n_ticks bigint"
     step = 5 * MINUTE

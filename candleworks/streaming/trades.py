@@ -62,7 +62,7 @@ class TradeArchive:
 
 
 class _FromPricedTrades(LiveTable):
-    source = "trade_ticks"
+    sources = ("trade_ticks",)
     fact_schema = TRADE_TICKS
 
     def facts(self, landed: DataFrame) -> DataFrame:
@@ -106,20 +106,17 @@ class ConfirmedTicks(LiveTable):
     tick is counted again whenever a trade near it arrives.
     """
 
+    sources = ("ticker_messages", "trade_ticks")
     fact_schema = f"{TICKS}, is_trade boolean"
     result_schema = "seq bigint, pos int, symbol string, price double, n_trades bigint, time bigint"
     step = 5 * MINUTE
     reach_back = MINUTE
     reach_ahead = 1
 
-    def start_both(self, messages_dir: str, trades_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
-        """Start following both landing folders, or resume where an earlier run stopped."""
-        ticks = message_ticks(stream_landed(self.spark, "ticker_messages", messages_dir, pace))
-        trades = stream_landed(self.spark, "trade_ticks", trades_dir, pace).drop("size")
-        both = ticks.withColumn("is_trade", F.lit(False)).unionByName(
-            trades.withColumn("is_trade", F.lit(True))
-        )
-        return self.follow(both, pace)
+    def combine(self, *landed: DataFrame) -> DataFrame:
+        messages, trades = landed
+        ticks = message_ticks(messages).withColumn("is_trade", F.lit(False))
+        return ticks.unionByName(trades.drop("size").withColumn("is_trade", F.lit(True)))
 
     def facts(self, landed: DataFrame) -> DataFrame:
         return landed.where("price IS NOT NULL").withColumn("at", F.unix_seconds("ts"))

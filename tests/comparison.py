@@ -1,22 +1,50 @@
 """Comparing Spark results with DuckDB's over the same folder of tables."""
 
 from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from candleworks.queries import Query
 from candleworks.schemas import LANDED_TABLES
 
+# Differences of nearly equal prices are only as precise as the prices, not to their own size.
+_PRECISION_OF = {"macd": "ema12", "signal": "ema12"}
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each landed table."""
+
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run SQL in an in-process DuckDB that has a view for each landed table."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for table in LANDED_TABLES:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-    return connection
+    return connection.sql(sql).to_arrow_table()
+
+
+def run_side_by_side(
+    spark: SparkSession, data_dir: str, queries: Mapping[str, Query]
+) -> dict[str, Future[pa.Table]]:
+    """Run queries in threads. On small tables they mostly wait, so this is several times faster."""
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
+            for name, query in queries.items()
+        }
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows, or only the given expressions, as sorted tuples with nulls first."""
+    rows = (result.selectExpr(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    """The result with the same pandas types as ``run_sql(...).to_pandas()``."""
+    return result.toArrow().to_pandas()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -25,27 +53,21 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(name, "ascending") for name in names])
 
 
-def assert_same_rows(
-    actual: DataFrame, expected: pa.Table, scaled_by: Mapping[str, str] | None = None
-) -> None:
-    """Require the same columns, types and rows, with doubles equal to nine digits.
+def _agreement(found: pa.Table, expected: pa.Table, name: str) -> np.ndarray:
+    ours, theirs = found[name], expected[name]
+    if not pa.types.is_floating(ours.type):
+        return np.array([a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())], dtype=bool)
+    scale = np.nan_to_num(np.abs(expected[_PRECISION_OF.get(name, name)].to_numpy()))
+    both_null = ours.is_null().to_numpy() & theirs.is_null().to_numpy()
+    return both_null | np.isclose(ours, theirs, rtol=0, atol=1e-9 * scale + 1e-15)
+
 
-    ``scaled_by`` maps a column that is a difference of near-equal numbers to the column whose
-    magnitude its nine digits refer to.
-    """
-    found = actual.toArrow()
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
+    """Require the same columns, types and rows, with doubles equal to nine digits."""
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows
     found, expected = _in_order(found), _in_order(expected)
     for name in found.column_names:
-        if pa.types.is_floating(found[name].type):
-            scale = np.abs(expected[(scaled_by or {}).get(name, name)].to_numpy())
-            same = np.isclose(
-                found[name], expected[name], rtol=0, atol=1e-9 * np.nan_to_num(scale) + 1e-15
-            ) | (found[name].is_null().to_numpy() & expected[name].is_null().to_numpy())
-        else:
-            pairs = zip(found[name].to_pylist(), expected[name].to_pylist())
-            same = np.array([ours == theirs for ours, theirs in pairs], dtype=bool)
-        wrong = np.flatnonzero(~same)[:3]
-        assert not wrong.size, (name, found.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        wrong = np.flatnonzero(~_agreement(found, expected, name))[:3]
+        assert not wrong.size, (found.take(wrong).to_pylist(), expected.take(wrong).to_pylist())

@@ -23,7 +23,7 @@ NOW = 1710460800
 
 BUSY = "ZORVA-USD"
 CHAIN = ["A-USD", "B-A", "B-C", "D-C", "E-D", "A-E", "USD-JPY", "LOST-ALONE"]
-ODDLY_NAMED = ["a-USD", "007-USD", "Ünï-USD", "😀-USD", "￿-USD", "TWO-PART-USD", "PLAIN"]
+ODDLY_NAMED = ["a-USD", "007-USD", "Ünï-USD", "😀-USD", "\uffff-USD", "TWO-PART-USD", "PLAIN"]
 SYMBOLS = [BUSY, "A-USDT", "PEG-USD", "X*?[a]{b,c}-USD", *CHAIN, *ODDLY_NAMED]
 MISTYPED = ["", "A/B-USD", "A-USD ", "50%-USD", "k=v:w-USD", "..", "null"]
 
@@ -192,7 +192,7 @@ def _ticker_messages(rng: random.Random) -> list[tuple]:
         frame.pop(rng.choice([*frame] + ["nothing"] * 40), None)
         value = json.dumps(frame)
         if rng.random() < 0.08:
-            value = rng.choice([None, "", "ping", "[]", "null", f"[{value}]", value[:-1], value * 2])
+            value = rng.choice([None, "", "ping", "null", f"[{value}]", value[:-1], value * 2])
         rows.append((seq, rng.randrange(3), _feed_time(rng), value))
     return _with_copies(rng, rows)
 
@@ -209,7 +209,7 @@ def _trade_ticks(rng: random.Random) -> list[tuple]:
 
 
 def _symbol_lines(rng: random.Random) -> list[tuple]:
-    spaces = ["", "", " ", "\t", "\r", "\xa0", "　", " ", "\x85"]
+    spaces = ["", "", " ", "\t", "\r", "\xa0", "\u3000", "\u2028", "\x85"]
     contents = [*SYMBOLS[:-2], "NEW-USD", "", "// B-A", "A-USD // kept", "in\rside", "50%-USD"]
     names = ["main", "main", "main", "Main", "007", "a b+c%/d"]
     return [
@@ -218,16 +218,20 @@ def _symbol_lines(rng: random.Random) -> list[tuple]:
     ]
 
 
+def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
+    """Rows as an Arrow table, for a schema of simple types."""
+    fields = {name: _TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    return pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
+
+
 def write_table(path: Path, schema: str, rows: list[tuple]) -> None:
-    """Write rows as one Parquet file with a schema of simple types."""
-    fields = [(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(", "))]
-    records = [dict(zip(dict(fields), row)) for row in rows]
+    """Write rows as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(fields)), path)
+    pq.write_table(arrow_table(schema, rows), path)
 
 
-def write_market(folder: Path, seed: int = 1) -> None:
-    """Write all landed tables to ``folder``."""
+def landed_rows(table: str, seed: int = 1) -> list[tuple]:
+    """The rows of one landed table, in no particular order."""
     makers = {
         "symbol_lines": _symbol_lines,
         "backfill_requests": _backfill_requests,
@@ -238,5 +242,10 @@ def write_market(folder: Path, seed: int = 1) -> None:
         "ticker_messages": _ticker_messages,
         "trade_ticks": _trade_ticks,
     }
-    for table, make in makers.items():
-        write_table(folder / f"{table}.parquet", LANDED_TABLES[table], make(random.Random(seed)))
+    return makers[table](random.Random(seed))
+
+
+def write_market(folder: Path, seed: int = 1) -> None:
+    """Write all landed tables to ``folder``."""
+    for table, schema in LANDED_TABLES.items():
+        write_table(folder / f"{table}.parquet", schema, landed_rows(table, seed))
