@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleworks.functions.prices import log_ratio
 from candleworks.functions.times import bucket_start, utc_day
 from candleworks.market import DAY, HOUR, MINUTE
 from candleworks.operators.ordered import Frame, Total, with_neighbours, with_totals
@@ -20,12 +21,14 @@ def daily_closes(minutes: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("symbol").orderBy("day")
     close = F.col("close")
     follows_a_close = F.datediff("day", F.lag("day").over(by_day)) == 1
-    ratio = F.when(follows_a_close, close / F.lag("close").over(by_day))
+    previous = F.when(follows_a_close, F.lag("close").over(by_day))
     return (
         minutes.groupBy("symbol", utc_day("time").alias("day"))
         .agg(F.max_by("close", "time").alias("close"))
-        .withColumns({"ratio": ratio, "growth": close / F.first("close").over(by_day)})
-        .withColumn("log_return", F.ln("ratio"))
+        .withColumns({"previous": previous, "growth": close / F.first("close").over(by_day)})
+        .withColumn("ratio", close / F.col("previous"))
+        .withColumn("log_return", log_ratio(close, "previous"))
+        .drop("previous")
     )
 
 
@@ -53,13 +56,13 @@ def hourly_closes(minutes: DataFrame) -> DataFrame:
 def hourly_returns(minutes: DataFrame) -> DataFrame:
     """The ``log_return`` and seconds ``elapsed`` between successive hourly closes."""
     by_hour = Window.partitionBy("symbol").orderBy("time")
-    changes = hourly_closes(minutes).select(
-        "symbol",
-        "time",
-        F.ln(F.col("close") / F.lag("close").over(by_hour)).alias("log_return"),
-        (F.col("closed_at") - F.lag("closed_at").over(by_hour)).alias("elapsed"),
+    return (
+        hourly_closes(minutes)
+        .withColumn("previous", F.lag(F.struct("close", "closed_at")).over(by_hour))
+        .where("previous IS NOT NULL")
+        .withColumn("log_return", log_ratio("close", "previous.close"))
+        .selectExpr("symbol", "time", "log_return", "closed_at - previous.closed_at AS elapsed")
     )
-    return changes.where("log_return IS NOT NULL")
 
 
 def minute_returns(minutes: DataFrame) -> DataFrame:
@@ -72,8 +75,8 @@ def minute_returns(minutes: DataFrame) -> DataFrame:
         lambda ordered: {"previous": F.lag(F.struct("time", "close")).over(ordered)},
         before=1,
     )
-    return linked.where(f"previous.time = time - {MINUTE}").selectExpr(
-        "symbol", "time", "ln(close / previous.close) AS log_return"
+    return linked.where(f"previous.time = time - {MINUTE}").select(
+        "symbol", "time", log_ratio("close", "previous.close").alias("log_return")
     )
 
 
@@ -86,12 +89,13 @@ def daily_volatility(minutes: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("symbol", "day").orderBy("time")
     return (
         minutes.withColumn("day", utc_day("time"))
-        .withColumn("change", F.ln(F.col("close") / F.lag("close").over(in_day)))
+        .withColumn("previous", F.lag("close").over(in_day))
+        .withColumns({"change": log_ratio("close", "previous"), "height": log_ratio("high", "low")})
         .groupBy("symbol", "day")
         .agg(
             F.expr("count(change) AS n_returns"),
             F.expr("sqrt(sum(change * change)) AS realized"),
-            F.expr("sqrt(sum(pow(ln(high / low), 2)) / (4 * ln(2))) AS range_based"),
+            F.expr("sqrt(sum(height * height) / (4 * ln(2))) AS range_based"),
         )
     )
 

@@ -74,9 +74,9 @@ def minute_measures(minutes: DataFrame, trades: DataFrame) -> DataFrame:
     return linked.join(captured, ["symbol", "time"], "left").selectExpr(
         "symbol",
         "time",
-        f"ln(close / last.close) * sqrt({MINUTE} / (time - last.time)) AS move",
-        f"ln(next.close / close) * sqrt({MINUTE} / (next.time - time)) AS next_move",
-        "sqrt(abs(ln(high / low))) AS height",
+        f"(ln(close) - ln(last.close)) * sqrt({MINUTE} / (time - last.time)) AS move",
+        f"(ln(next.close) - ln(close)) * sqrt({MINUTE} / (next.time - time)) AS next_move",
+        "sqrt(abs(ln(high) - ln(low))) AS height",
         "ln(volume) AS log_volume",
         "n_sized",
         "n_repeats",

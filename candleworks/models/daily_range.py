@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleworks.functions.prices import log_ratio
 from candleworks.functions.times import Moment, utc_day, whole_seconds
 from candleworks.scratch import materialize
 
@@ -33,7 +34,7 @@ def range_examples(minutes: DataFrame) -> DataFrame:
     """Each day's ``actual`` log range with its features, from a symbol's sixth traded day on."""
     by_day = Window.partitionBy("symbol").orderBy("day")
     days = minutes.groupBy("symbol", utc_day("time").alias("day")).agg(
-        F.expr(f"ln({_SMALLEST_RANGE}D + abs(ln(max(high) / min(low)))) AS actual")
+        F.ln(F.abs(log_ratio(F.max("high"), F.min("low"))) + _SMALLEST_RANGE).alias("actual")
     )
     featured = days.withColumns(
         {

@@ -8,6 +8,7 @@ Inside the fit, squared returns are scaled to a mean of 1, and a *point* is (log
 beta, alpha's share of that sum), which turns the constraints into a simple box.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,7 @@ _FIT = "omega double, alpha double, beta double, loss double, next_variance doub
 _LOWER = np.array([-18.0, 0.0, 0.0])
 _UPPER = np.array([5.0, 1 - 1e-6, 1.0])
 _MAX_STEPS = 60
+_DAMPINGS = (1e-8, 1e-5, 1e-3, 1e-2, 0.1, 1, 10, 1000)
 
 
 def _decayed_sums(inputs: np.ndarray, decay: float) -> np.ndarray:
@@ -50,8 +52,8 @@ def _loss(squares: np.ndarray, point: np.ndarray) -> float:
     return np.mean(np.log(variances) + squares / variances)
 
 
-def _scoring_step(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The Fisher scoring step, leaving out coordinates that press against their bound."""
+def _scoring_steps(squares: np.ndarray, point: np.ndarray) -> Iterator[np.ndarray]:
+    """Ever more damped Fisher scoring steps, leaving out coordinates that press on their bound."""
     omega, _, beta = _parameters(point)
     _, persistence, share = point
     variances = _variances(squares, point)[:-1]
@@ -66,16 +68,17 @@ def _scoring_step(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
     downhill = sensitivity @ (squares / variances - 1)[1:]
     free = np.where(downhill > 0, point < _UPPER, point > _LOWER)
     information = (sensitivity @ sensitivity.T) * np.outer(free, free)
-    return np.linalg.lstsq(information, downhill * free, rcond=1e-12)[0]
+    for damping in _DAMPINGS:
+        damped = information + np.diag(damping * information.diagonal() + 1e-12)
+        yield np.linalg.solve(damped, downhill * free)
 
 
 def _refine(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
     """Descend from ``point``, taking only steps that lower the loss."""
     loss = _loss(squares, point)
     for _ in range(_MAX_STEPS):
-        step = _scoring_step(squares, point)
-        for length in 0.25 ** np.arange(8):
-            trial = np.clip(point + length * step, _LOWER, _UPPER)
+        for step in _scoring_steps(squares, point):
+            trial = np.clip(point + step, _LOWER, _UPPER)
             if (trial_loss := _loss(squares, trial)) < loss - 1e-9:
                 point, loss = trial, trial_loss
                 break
@@ -90,13 +93,13 @@ def _starting_grids() -> list[list[np.ndarray]]:
     def point(long_run_variance: float, persistence: float, share: float) -> np.ndarray:
         return np.array([np.log(long_run_variance * (1 - persistence)), persistence, share])
 
-    def tenths(sums: range) -> list[np.ndarray]:
-        return [point(1, n / 10, alpha / max(n, 1)) for n in sums for alpha in range(n + 1)]
+    def twentieths(sums: range) -> list[np.ndarray]:
+        return [point(1, n / 20, alpha / max(n, 1)) for n in sums for alpha in range(n + 1)]
 
     def lasting(level: float) -> list[np.ndarray]:
-        return [point(level, p, share) for p in (0.95, 0.98, 0.998) for share in (0, 0.02, 0.1)]
+        return [point(level, p, share) for p in (0.97, 0.99, 0.998) for share in (0, 0.02, 0.1)]
 
-    return [tenths(range(6)), tenths(range(6, 10)), lasting(1), lasting(0.01)]
+    return [twentieths(range(12)), twentieths(range(12, 20)), lasting(1), lasting(0.01)]
 
 
 def _fit(returns: np.ndarray) -> tuple[float, ...]:

@@ -24,11 +24,11 @@ _RECENT_CANDLES = 10
 # ``usual`` is the symbol's recent candle height, which puts all symbols on one scale.
 _FEATURES = (
     "sign(open - close)",
-    "asinh(1000 * ln(open / close))",
-    "tanh(ln(open / close) / usual)",
-    "tanh(ln(high / close) / usual)",
-    "tanh(ln(low / close) / usual)",
-    f"if(previous.time = time - {MINUTE}, tanh(ln(previous.close / close) / usual), 0)",
+    "asinh(1000 * (ln(open) - ln(close)))",
+    "tanh((ln(open) - ln(close)) / usual)",
+    "tanh((ln(high) - ln(close)) / usual)",
+    "tanh((ln(low) - ln(close)) / usual)",
+    f"if(previous.time = time - {MINUTE}, tanh((ln(previous.close) - ln(close)) / usual), 0)",
 )
 
 # Sums are merged in no fixed order, which disturbs the last digits of the coefficients.
@@ -55,7 +55,7 @@ class MoveModel:
 def move_examples(minutes: DataFrame) -> DataFrame:
     """Candles whose next minute closes differently: ``went_up``, and ``features`` of the past."""
     point = F.struct("time", "close")
-    height = F.expr("abs(ln(high / low))")
+    height = F.expr("abs(ln(high) - ln(low))")
     linked = with_neighbours(
         minutes.select("symbol", "time", "low", "high", "open", "close"),
         ["symbol"],

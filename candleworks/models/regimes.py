@@ -2,11 +2,11 @@
 
 Hourly returns are divided by the square root of the time they span and by their symbol's usual
 size, so that thin and busy, tame and wild symbols all teach the same model. A regime emits such
-*shocks* from a Student t distribution, whose heavy tails keep one bad print from passing for a
-change of regime. Regimes may switch every hour, observed or not.
+*shocks* from a Student t distribution. Both regimes also emit the same few bad prints of any size,
+which therefore say nothing about the regime. Regimes may switch every hour, observed or not.
 
 Training is expectation-maximization. In each pass, tasks run the forward-backward algorithm over
-their symbols, and Spark adds up the dozen numbers from which the next model follows.
+their symbols, and Spark adds up the nine numbers from which the next model follows.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,11 @@ from candleworks.operators.joins import across_all_cores
 from candleworks.scratch import materialize
 
 _DEGREES_OF_FREEDOM = 8
+_T_DENSITY_AT_ZERO = 0.3867
+
+# Bad prints follow a Cauchy distribution.
+_BAD_PRINT_SHARE = 0.01
+_BAD_PRINT_SCALE = 50
 
 
 @dataclass(frozen=True)
@@ -42,9 +47,15 @@ class RegimeModel:
         """The base of the t density for each shock and regime."""
         return 1 + (shocks[:, None] / self.scales) ** 2 / _DEGREES_OF_FREEDOM
 
+    def genuine_densities(self, shocks: np.ndarray) -> np.ndarray:
+        """The likelihood of each shock as a real price move of each regime."""
+        peaks = (1 - _BAD_PRINT_SHARE) * _T_DENSITY_AT_ZERO / np.array(self.scales)
+        return peaks * self.spread(shocks) ** (-(_DEGREES_OF_FREEDOM + 1) / 2)
+
     def densities(self, shocks: np.ndarray) -> np.ndarray:
-        """The likelihood of each shock under each regime, up to a constant factor."""
-        return self.spread(shocks) ** (-(_DEGREES_OF_FREEDOM + 1) / 2) / self.scales
+        """The likelihood of each shock under each regime, as a real move or a bad print."""
+        bad = _BAD_PRINT_SHARE * _BAD_PRINT_SCALE / np.pi / (_BAD_PRINT_SCALE**2 + shocks**2)
+        return self.genuine_densities(shocks) + bad[:, None]
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:
@@ -86,10 +97,10 @@ def _hourly_moves(model: RegimeModel, hours: np.ndarray, pairs: np.ndarray) -> n
 def _statistics(model: RegimeModel, times: np.ndarray, shocks: np.ndarray) -> np.ndarray:
     """One symbol's log-likelihood, and per regime its weight, squared shocks and moves."""
     pairs, log_likelihood = _posteriors(model, times, shocks)
-    regimes = pairs.sum(axis=1)
+    weights = pairs.sum(axis=1) * model.genuine_densities(shocks) / model.densities(shocks)
     squares = shocks[:, None] ** 2 * (1 + 1 / _DEGREES_OF_FREEDOM) / model.spread(shocks)
     moves = _hourly_moves(model, np.diff(times) / HOUR, pairs[1:])
-    return np.hstack([log_likelihood, regimes.sum(axis=0), (regimes * squares).sum(axis=0), *moves])
+    return np.hstack([log_likelihood, weights.sum(axis=0), (weights * squares).sum(axis=0), *moves])
 
 
 def _improve(model: RegimeModel, histories: DataFrame) -> tuple[RegimeModel, float]:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.prices import log_ratio
 from candleworks.scratch import materialize
 
 _FEATURES = ("activity", "swing", "turnover")
@@ -19,7 +20,7 @@ def symbol_profiles(minutes: DataFrame) -> DataFrame:
     """Each symbol's log candle count, mean candle height and log mean turnover per candle."""
     return minutes.groupBy("symbol").agg(
         F.expr("ln(count(*)) AS activity"),
-        F.expr("avg(abs(ln(high / low))) AS swing"),
+        F.avg(F.abs(log_ratio("high", "low"))).alias("swing"),
         F.expr("log1p(avg(close * greatest(volume, 0))) AS turnover"),
     )
 

@@ -100,7 +100,8 @@ def subtract_intervals(wanted: DataFrame, taken: DataFrame, keys: Sequence[str])
     """The maximal intervals of points that lie in some ``wanted`` interval and in no ``taken``."""
 
     def edges(intervals: DataFrame, name: str) -> DataFrame:
-        return intervals.selectExpr(*keys, f"stack(2, start, 1, end + 1, -1) AS (point, {name})")
+        both = f"stack(2, start, 1, coalesce(try_add(end, 1), end), -1) AS (point, {name})"
+        return intervals.selectExpr(*keys, both)
 
     changes = materialize(
         edges(wanted, "wants")

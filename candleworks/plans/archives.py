@@ -8,7 +8,7 @@ from candleworks.market import MINUTE
 from candleworks.operators.candles import current_candles
 from candleworks.operators.joins import keep_symbols
 from candleworks.schemas import CANDLE_COLUMNS
-from candleworks.sources.archive import read_archive, write_archive
+from candleworks.sources.archive import list_files, read_files, write_months
 from candleworks.sources.store import CandleStore
 from candleworks.sources.tables import publish, run_folder
 
@@ -34,19 +34,19 @@ def import_folders(archive_dir: str, store: CandleStore, granularity: int = MINU
     Those are the rows of files outside a monthly folder, whose symbol is unknown. They are
     written, with their path, to a new folder under the store's ``_reports``.
     """
-    is_filed = in_monthly_folder("path")
-    store.absorb(archive_candles(read_archive(store.spark, archive_dir, is_filed), granularity))
-    strays = read_archive(store.spark, archive_dir, ~is_filed)
+    files, is_filed = list_files(store.spark, archive_dir), in_monthly_folder("path")
+    store.absorb(archive_candles(read_files(files.where(is_filed), archive_dir), granularity))
+    strays = read_files(files.where(~is_filed), archive_dir)
     return publish(strays, f"{run_folder(store.reports_dir)}/stray_rows")
 
 
 def export_folders(
     candles: DataFrame, symbols: DataFrame, archive_dir: str, granularity: int = MINUTE
 ) -> DataFrame:
-    """Export the current candles of ``symbols``, and return a manifest of the archive's files."""
+    """Export the current candles of ``symbols``, and return a manifest read from the files."""
     current = current_candles(candles.where(f"granularity = {granularity}"))
-    write_archive(keep_symbols(current, symbols, spread_by="time"), archive_dir)
-    written = read_archive(candles.sparkSession, archive_dir, in_monthly_folder("path"))
+    files = write_months(keep_symbols(current, symbols, spread_by="time"), archive_dir)
+    written = read_files(files, archive_dir)
     folder = F.regexp_extract("path", r"\A/(.*)/[^/]+\z", 1).alias("folder")
     return written.groupBy(folder, folder_symbol("path").alias("symbol")).agg(
         F.expr("count(*) AS n_rows"),

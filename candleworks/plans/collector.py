@@ -17,8 +17,8 @@ from candleworks.sources.tables import publish, run_folder
 WINDOW_COLUMNS = (*SERIES, "window_start", "window_end")
 
 
-def _enqueue(windows: DataFrame, queue_dir: str) -> DataFrame:
-    return publish(windows.select(*WINDOW_COLUMNS), run_folder(queue_dir))
+def _enqueue(windows: DataFrame, queue_dir: str, *details: str) -> DataFrame:
+    return publish(windows.select(*WINDOW_COLUMNS, *details), run_folder(queue_dir))
 
 
 def queue_outstanding(ranges: DataFrame, responses: DataFrame, queue_dir: str) -> DataFrame:
@@ -33,19 +33,17 @@ def queue_remaining(ranges: DataFrame, candles: DataFrame, queue_dir: str) -> Da
     """
     cursors = materialize(resume_cursors(ranges, candles))
     unfinished = cursors.where("NOT done").withColumn("start_time", F.col("next_time"))
-    _enqueue(fetch_windows(unfinished), queue_dir)
+    _enqueue(fetch_windows(unfinished), queue_dir, "request_id")
     return cursors.select("request_id", "symbol", "last_time", "next_time", "done", "n_windows")
 
 
 def queue_retries(responses: DataFrame, queue_dir: str) -> DataFrame:
     """Queue the failed windows worth another try, and return all that are still unresolved."""
     unresolved = materialize(unresolved_failures(responses))
-    _enqueue(unresolved.where("retryable"), queue_dir)
+    _enqueue(unresolved.where("retryable"), queue_dir, "n_attempts")
     return unresolved
 
 
 def queue_gaps(candles: DataFrame, queue_dir: str) -> DataFrame:
     """Queue and return the fewest windows that cover every hole in ``candles``."""
-    windows = materialize(refetch_windows(series_gaps(candles)))
-    _enqueue(windows, queue_dir)
-    return windows
+    return _enqueue(refetch_windows(series_gaps(candles)), queue_dir, "n_missing")

@@ -11,12 +11,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import instant, year_month
 from candleworks.operators.joins import across_all_cores
 from candleworks.schemas import VALUES, VALUES_DDL
+from candleworks.scratch import materialize
 from candleworks.sources.files import Location
 
 _ROW = pa.schema([("time", pa.int64()), *((name, pa.float64()) for name in VALUES)])
@@ -36,16 +38,13 @@ def _widened(batch: pa.RecordBatch, path: str) -> pa.RecordBatch:
     return pa.record_batch([pa.repeat(path, len(batch)), *columns], ["path", *_ROW.names])
 
 
-def read_archive(spark: SparkSession, archive_dir: str, only: Column | None = None) -> DataFrame:
-    """Read every Parquet file beneath a folder: ``path``, ``time`` and the five values.
+def read_files(files: DataFrame, archive_dir: str) -> DataFrame:
+    """Read the files that a ``path`` column names: their ``path``, ``time`` and five values.
 
-    ``path`` is relative to the folder and starts with a slash; ``only`` is a condition on it that
-    picks the files to open. Transaction logs and other names starting with ``_`` or ``.`` are
-    skipped, and so are files in other formats. A damaged Parquet file is an error. Work is divided
-    by row group, so one huge file doesn't become one task.
+    Files in other formats are skipped, but a damaged Parquet file is an error. Work is divided by
+    row group, so one huge file doesn't become one task.
     """
-    root = Location(spark, archive_dir)
-    system, prefix = root.for_tasks()
+    system, prefix = Location(files.sparkSession, archive_dir).for_tasks()
 
     def list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,40 +61,52 @@ def read_archive(spark: SparkSession, archive_dir: str, only: Column | None = No
                     for rows in file.iter_batches(row_groups=[group], columns=_ROW.names):
                         yield _widened(rows, path)
 
-    row_groups = (
-        spark.read.load(root.as_pattern(), "binaryFile", recursiveFileLookup=True)
-        .select(F.substr("path", F.lit(len(str(root)) + 1)).alias("path"))
-        .where(F.lit(True) if only is None else only)
-        .mapInArrow(list_row_groups, "path string, n int")
-    )
+    row_groups = files.mapInArrow(list_row_groups, "path string, n int")
     return across_all_cores(row_groups, "path", "n").mapInArrow(
         read_row_groups, f"path string, time bigint, {VALUES_DDL}"
     )
 
 
-def write_archive(candles: DataFrame, archive_dir: str) -> int:
-    """Write distinct candles of one granularity in time order, and return the number of folders.
+def list_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The ``path`` of every file in an archive, relative to it and starting with a slash.
+
+    Transaction logs are left out, as is everything else whose name starts with ``_`` or ``.``.
+    """
+    root = Location(spark, archive_dir)
+    files = spark.read.load(root.as_pattern(), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.substr("path", F.lit(len(str(root)) + 1)).alias("path"))
+
+
+def _replace_month(system: arrow_fs.FileSystem, folder: str, rows: pa.Table) -> None:
+    """Make ``rows`` the one data file of ``folder``, which appears by an atomic move."""
+    system.create_dir(folder)
+    names = {entry.base_name for entry in system.get_file_info(arrow_fs.FileSelector(folder))}
+    if any(not name.startswith(".") for name in names - {_EXPORTED_FILE}):
+        raise FileExistsError(f"{folder} holds files that no export wrote.")
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    pq.write_table(rows, draft, filesystem=system)
+    system.move(draft, f"{folder}/{_EXPORTED_FILE}")
+
+
+def write_months(candles: DataFrame, archive_dir: str) -> DataFrame:
+    """Write distinct candles of one granularity in time order, and return each file's ``path``.
 
-    A folder's one file always has the same name and appears by an atomic move, so writing again,
-    or retrying a task, replaces the month instead of adding to it.
+    A month's file always has the same name, so writing again, or retrying a task, replaces it. A
+    folder that another tool has filled is refused rather than emptied or added to.
     """
     system, prefix = Location(candles.sparkSession, archive_dir).for_tasks()
-    system.create_dir(prefix)
 
     def write_month(key: tuple, month: pa.Table) -> pa.Table:
         symbol, ym = (part.as_py() for part in key)
         if symbol in ("", ".", "..") or "/" in symbol:
             raise ValueError(f"The symbol {symbol!r} can't be the name of a folder.")
-        folder = f"{prefix}/{symbol}/{ym // 100:04d}/{ym % 100:02d}.parquet"
-        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        folder = f"/{symbol}/{ym // 100:04d}/{ym % 100:02d}.parquet"
         rows = month.select(_EXPORTED_ROW.names).cast(_EXPORTED_ROW).sort_by("time")
-        system.create_dir(folder)
-        pq.write_table(rows, draft, filesystem=system)
-        system.move(draft, f"{folder}/{_EXPORTED_FILE}")
-        return pa.table({"folder": [folder]})
+        _replace_month(system, prefix + folder, rows)
+        return pa.table({"path": [f"{folder}/{_EXPORTED_FILE}"]})
 
     dated = candles.select("symbol", "time", *VALUES).withColumns(
         {"timestamp": instant("time"), "ym": year_month("time")}
     )
     months = across_all_cores(dated, "symbol", "ym").groupBy("symbol", "ym")
-    return months.applyInArrow(write_month, "folder string").count()
+    return materialize(months.applyInArrow(write_month, "path string"))

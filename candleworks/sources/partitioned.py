@@ -37,7 +37,7 @@ class PartitionedTable:
     """A folder of Parquet files with a declared ``schema``, laid out by ``partition_by``.
 
     Files are ordered by ``sort_by``. ``derived`` columns of the schema, such as a row's month,
-    are computed on the way in. Partition values must not be null.
+    are computed on the way in. Partition values must not be null, and must fit in a folder name.
     """
 
     def __init__(

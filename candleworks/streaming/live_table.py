@@ -114,10 +114,11 @@ class LiveTable(ABC):
         if earliest is None:
             return
         periods = self._in_periods(arrivals).select(*self.keys, "period").distinct()
-        ends = f"array(period - {self.reach_back}, period + {self.step + self.reach_ahead - 1})"
+        ahead = self.step + self.reach_ahead - 1
+        ends = f"array(period - {self.reach_back}, try_add(period, {ahead}))"
         nearby = self.log.read_around(periods.selectExpr("*", f"explode({ends}) AS at"))
         # Each file of the log is one batch, so its statistics usually rule it out.
-        span = self.reach_back + self.step + self.reach_ahead
+        span = self.reach_back + ahead
         recent = nearby.where(f"at BETWEEN {earliest - span} AND {latest + span}")
         facts = self._in_periods(recent).join(periods, periods.columns, "left_semi")
         self.results.upsert(self.summarize(facts.distinct()), [*self.keys, self.period_column])

@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 from candleworks.plans.archives import export_folders, import_folders
 from candleworks.schemas import CANDLE_COLUMNS, CANDLES, VALUES, VALUES_DDL
 from candleworks.session import overridden
-from candleworks.sources.archive import read_archive
+from candleworks.sources.archive import list_files, read_files
 from candleworks.sources.store import CandleStore
 from candleworks.sources.symbol_lists import read_symbol_lists, read_symbol_set
 from tests.builders import candle
@@ -59,7 +59,7 @@ def test_import_takes_mixed_types_skips_logs_and_keeps_strays_aside(spark, tmp_p
 def test_a_damaged_parquet_file_is_an_error(spark, tmp_path):
     (tmp_path / "cut.parquet").write_bytes(b"PAR1 and then nothing useful")
     with pytest.raises(PythonException, match="Parquet"):
-        read_archive(spark, str(tmp_path)).count()
+        read_files(list_files(spark, str(tmp_path)), str(tmp_path)).count()
 
 
 def test_exporting_again_replaces_a_month(frame, tmp_path):
@@ -82,3 +82,12 @@ def test_a_symbol_cannot_lead_out_of_the_export_folder(frame, tmp_path):
     with pytest.raises(PythonException, match="name of a folder"):
         export_folders(rows, rows, str(tmp_path / "export"))
     assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_an_export_never_mixes_with_another_tools_files(frame, tmp_path):
+    theirs = tmp_path / "A-USD/2024/02.parquet/theirs.parquet"
+    write_table(theirs, DOUBLES, [(FEBRUARY, 1, 1, 1, 1, 1)])
+    rows = frame(CANDLES, [candle(FEBRUARY)])
+    with pytest.raises(PythonException, match="no export wrote"):
+        export_folders(rows, rows, str(tmp_path))
+    assert list(theirs.parent.iterdir()) == [theirs]

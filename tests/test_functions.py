@@ -1,11 +1,12 @@
 """Column expressions on hand-written values. The damaged ones are made up for the tests."""
 
 from datetime import UTC, date, datetime
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
-from candleworks.functions import payloads, symbols, times
+from candleworks.functions import payloads, prices, symbols, times
 from tests.made_up_market import FEBRUARY
 
 
@@ -82,6 +83,11 @@ def test_a_value_of_the_wrong_kind_spoils_only_itself(check):
     check("string", payloads.parse_number_rows, cases)
 
 
+def test_log_ratios_stay_finite(check):
+    in_decades = {1e-200: 0.0, 1e-199: 1.0, 1e200: 400.0}
+    check("double", lambda x: F.rint(prices.log_ratio(x, F.lit(1e-200)) / log(10)), in_decades)
+
+
 def test_list_lines_lose_space_and_comments(check):
     kept = {"\t cbA-USD\xa0\r": "cbA-USD", "\u300000-USD": "00-USD", "A-USD // x": "A-USD // x"}
     check("string", symbols.symbol_on_line, kept | dict.fromkeys(["", " \r", "// x", "  //A-USD"]))

@@ -194,8 +194,9 @@ def test_regime_posteriors_equal_a_sum_over_all_hourly_paths():
         np.add.at(moves, (path[:-1], path[1:]), chance)
     found = regimes._statistics(model, hours * HOUR, shocks)
     assert found[0] == pytest.approx(np.log(total))
-    assert found[2] == pytest.approx(turbulent.sum() / total)
     assert found[5:] == pytest.approx(moves.ravel() / total)
+    pairs, _ = regimes._posteriors(model, hours * HOUR, shocks)
+    assert pairs[:, :, 1].sum(axis=1) == pytest.approx(turbulent / total)
 
 
 def test_hidden_regimes_are_recovered_across_scales_gaps_and_bad_prints(frame):

@@ -151,6 +151,13 @@ def test_a_revision_leaves_no_trace_and_can_withdraw_an_hour(spark, frame, tmp_p
     assert rows_of(hours.read(), "time", "high") == [(FEBRUARY, 2)]
 
 
+def test_absurd_times_do_not_stop_a_stream(spark, frame, tmp_path):
+    hours = HourlyCandles(spark, str(tmp_path))
+    times = [-(2**62), 0, FEBRUARY * 1000, 2**63 - 1024]
+    hours.apply(frame(API_RESPONSES, [response(1, list(map(element, times)))]))
+    assert rows_of(hours.read(), "time") == [(second - second % HOUR,) for second in times]
+
+
 def test_a_late_page_closes_a_gap_across_midnight(spark, frame, tmp_path):
     progress = BackfillProgress(spark, str(tmp_path))
     around = [element(FEBRUARY + 60), element(FEBRUARY - 60)]
