@@ -3,7 +3,7 @@
 ``seq`` and ``pos`` identify a trade, and trades happen in the order of ts, seq and pos.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import bucket_start, utc_day
@@ -15,7 +15,6 @@ from candleworks.operators.ordered import (
     is_crowded,
     with_even_blocks,
     with_totals,
-    with_trailing,
 )
 from candleworks.scratch import materialize
 
@@ -104,19 +103,30 @@ def count_confirmations(
     """Add ``n_trades`` to each tick: the distinct trades at exactly its symbol and price.
 
     They count from ``before`` seconds ahead of the tick to ``after`` seconds past it. A pegged
-    symbol repeats one price all day, so trades are counted by a sliding sum and never paired.
+    symbol repeats one price all day, so ticks and trades are never paired. Within a few minutes
+    of one price, the count is the difference of two running counts.
     """
-    level = ["symbol", "price"]
-    probes = ticks.withColumn("micros", F.unix_micros("ts") + after * MICROS_PER_SECOND)
-    instants = (
-        trades.selectExpr(*level, "unix_micros(ts) AS micros", "1 AS n")
-        .unionByName(probes.selectExpr(*level, "micros", "0 AS n"))
-        .groupBy(*level, "micros")
-        .agg(F.sum("n").alias("n"))
+    back, ahead = before * MICROS_PER_SECOND, after * MICROS_PER_SECOND
+    width = 5 * (back + ahead + 1)
+    micros = F.unix_micros("ts")
+    cells = F.array(bucket_start(micros - ahead, width), bucket_start(micros + back, width))
+    events = (
+        trades.groupBy("symbol", "price", "ts")
+        .agg(F.count("*").alias("n"))
+        .withColumn("cell", F.explode(F.array_distinct(cells)))
+        .unionByName(
+            ticks.withColumns({"n": F.lit(0), "cell": bucket_start(micros, width)}),
+            allowMissingColumns=True,
+        )
     )
-    span = (before + after) * MICROS_PER_SECOND + 1
-    counts = with_trailing(instants, level, "micros", span, n_trades=Total("sum", "n"))
-    return probes.join(counts, [*level, "micros"]).select(*ticks.columns, "n_trades")
+    in_cell = Window.partitionBy("symbol", "price", "cell").orderBy(micros)
+
+    def traded_until(offset: int) -> Column:
+        so_far = in_cell.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("n").over(so_far), F.lit(0))
+
+    counted = events.withColumn("n_trades", traded_until(ahead) - traded_until(-back - 1))
+    return counted.where("n = 0").select(*ticks.columns, "n_trades")
 
 
 def session_pieces(trades: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.session import overridden
+from candleworks.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -24,12 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not in_use or not in_use.startswith(f"{Location(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+        return configured
+    if not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candleworks-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="candleworks-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

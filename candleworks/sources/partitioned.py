@@ -122,6 +122,13 @@ class PartitionedTable:
         ready.discard()
         pending.discard()
 
+    def consolidate(self, max_files: int) -> None:
+        """Rewrite, with the same rows, the partitions that appends left in over ``max_files``."""
+        self.recover()
+        files = self.read().select(*self.partition_by, F.input_file_name()).distinct()
+        scattered = files.groupBy(*self.partition_by).count().where(F.col("count") > max_files)
+        self.replace_partitions(self.read_partitions(scattered.drop("count")))
+
     def recover(self) -> None:
         """Finish a replacement that an earlier run left incomplete. Every update starts with it.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,14 @@ def start_batches(
     )
 
 
+def _in_parts(rows: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
+    """Divide all rows into consecutive ranges of an integer column, of about equal size."""
+    shares = [number / n_parts for number in range(1, n_parts)]
+    cuts = [int(cut) for cut in rows.approxQuantile(order, shares, 0.01)] or [0] * len(shares)
+    beyond = [F.lit(True), *(F.col(order) > cut for cut in cuts), F.lit(False)]
+    return [rows.where(began & ~ended) for began, ended in pairwise(beyond)]
+
+
 def replay(
     recordings: Mapping[str, DataFrame],
     arrival: str,
@@ -56,12 +65,8 @@ def replay(
     ``recordings`` maps each landing folder to the rows that should arrive in it. After every one
     of the similarly sized ``deliveries``, ``start`` resumes the stream, which must drain and stop.
     """
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = {
-        folder: rows.approxQuantile(arrival, shares, 0.01) for folder, rows in recordings.items()
-    }
+    parts = {folder: _in_parts(rows, arrival, deliveries) for folder, rows in recordings.items()}
     for number in range(deliveries):
-        for folder, rows in recordings.items():
-            delivery = sum(((F.col(arrival) > cut).cast("int") for cut in cuts[folder]), F.lit(0))
-            rows.where(delivery == number).write.parquet(folder, mode="append")
+        for folder in recordings:
+            parts[folder][number].write.parquet(folder, mode="append")
         start().awaitTermination()

@@ -34,7 +34,7 @@ class TradeArchive:
         self.spark = spark
         self.folder = folder
         self.subscribed = subscribed
-        self._archive = PartitionedTable(
+        self.table = PartitionedTable(
             spark,
             f"{folder}/trades",
             f"{TRADE_TICKS}, day date",
@@ -50,15 +50,15 @@ class TradeArchive:
 
     def read(self) -> DataFrame:
         """The archived trades."""
-        return self._archive.read()
+        return self.table.read()
 
     def apply(self, landed: DataFrame) -> None:
         """Archive one batch of landed trades."""
         with cached(keep_symbols(landed.distinct(), self.subscribed, spread_by="seq")) as trades:
             # Files are in arrival order, so their statistics rule out nearly all earlier ones.
             first, last = trades.agg(F.min("seq"), F.max("seq")).first()
-            known = self._archive.read_around(trades).where(F.col("seq").between(first, last))
-            self._archive.append(trades.join(known, ["seq", "pos"], "left_anti"))
+            known = self.table.read_around(trades).where(F.col("seq").between(first, last))
+            self.table.append(trades.join(known, ["seq", "pos"], "left_anti"))
 
 
 class _FromPricedTrades(LiveTable):

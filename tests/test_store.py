@@ -49,6 +49,16 @@ def test_appending_keeps_existing_files_and_repeats(store, root, frame):
     assert store.read().count() == 2
 
 
+def test_consolidation_merges_files_and_keeps_every_row(store, root, frame):
+    store.append(frame(CANDLES, [candle(FEBRUARY - 60), candle(FEBRUARY)]))
+    store.append(frame(CANDLES, [candle(FEBRUARY)]))
+    rows, january = rows_of(store.read()), files_in(root / JANUARY_FOLDER)
+    store.consolidate(max_files=1)
+    assert rows_of(store.read()) == rows
+    assert len(files_in(root / FEBRUARY_FOLDER)) == 1
+    assert files_in(root / JANUARY_FOLDER) == january
+
+
 def test_a_range_is_inclusive_and_ascending(store, frame):
     times = [FEBRUARY + 60, FEBRUARY, FEBRUARY - 60, FEBRUARY - DAY, FEBRUARY - DAY - 60]
     store.append(frame(CANDLES, [*map(candle, times), candle(FEBRUARY, width=300)]))
