@@ -52,14 +52,14 @@ def dollar_rates(minutes: DataFrame) -> DataFrame:
         )
     )
     assets = arcs.select(*node).distinct()
-    frontier = assets.where("asset = 'USD'").selectExpr(
-        *node, "0 AS hops", "string(NULL) AS via", "1D AS usd_rate"
-    )
-    levels = [frontier]
+    dollars = assets.where("asset = 'USD'")
+    levels = [dollars.selectExpr(*node, "0 AS hops", "string(NULL) AS via", "1D AS usd_rate")]
+    # Most pairs are quoted in dollars. They need no join, and later passes don't read them.
+    steps = arcs.where("asset = 'USD'").withColumn("usd_rate", F.lit(1.0))
+    cross_arcs = arcs.where("'USD' NOT IN (asset, target)")
     while True:
         reached = (
-            join_lookup(arcs, frontier.select(*node, "usd_rate"), node, ["target"])
-            .groupBy("day", F.col("target").alias("asset"))
+            steps.groupBy("day", F.col("target").alias("asset"))
             .agg(F.expr("min(struct(symbol AS via, worth * usd_rate AS usd_rate)) AS route"))
             .selectExpr(*node, f"{len(levels)} AS hops", "route.*")
         )
@@ -69,3 +69,4 @@ def dollar_rates(minutes: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return assets.join(reduce(DataFrame.unionByName, levels), node, "left")
         levels.append(frontier)
+        steps = join_lookup(cross_arcs, frontier.select(*node, "usd_rate"), node, ["target"])

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.session import task_count
+
 # A power of two.
 _SALTS = 16
 
@@ -47,4 +49,4 @@ def across_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would otherwise give such a step too few of them.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -41,6 +41,12 @@ def build_session(
     return SparkSession.builder.appName("candleworks").config(map=chosen).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a step that can't be sized adaptively: one per core, or the configured number."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change one SQL setting for the duration of a ``with`` block."""

@@ -17,34 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candleworks.functions.times import bucket_start, utc_day, year_month
+from candleworks.functions.times import bucket_start
 from candleworks.scratch import cached
-from candleworks.sources.partitioned import PartitionedTable
+from candleworks.streaming.layouts import by_day
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
 
-_SHARDS = 8
-
-
-def by_day(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
-    """A folder per UTC day: for feeds, whose batches hold all symbols but few days."""
-    order = ["symbol", time] if "symbol" in schema else [time]
-    derived = {"day": utc_day(time)}
-    return PartitionedTable(spark, path, f"{schema}, day date", ["day"], order, derived)
-
-
-def by_symbol_month(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
-    """A folder per symbol and month: for backfills, whose batches hold few symbols."""
-    derived = {"ym": year_month(time)}
-    return PartitionedTable(spark, path, f"{schema}, ym int", ["symbol", "ym"], [time], derived)
-
-
-def by_shard(spark: SparkSession, path: str, schema: str, *order: str) -> PartitionedTable:
-    """A few folders that share out the symbols: for tables with few rows per symbol."""
-    derived = {"shard": F.pmod(F.hash("symbol"), _SHARDS)}
-    return PartitionedTable(
-        spark, path, f"{schema}, shard int", ["shard"], ["symbol", *order], derived
-    )
-
 
 class LiveTable(ABC):
     """A result table with its fact log and its stream's checkpoint, all under one ``folder``.
@@ -83,7 +60,7 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The results as of the last finished batch."""
-        return self.results.read().drop("day", "ym", "shard")
+        return self.results.read().drop("day", "ym")
 
     def combine(self, *landed: DataFrame) -> DataFrame:
         """Make one stream of the ``sources``. Only a table with several needs to override this."""
@@ -117,7 +94,7 @@ class LiveTable(ABC):
         ahead = self.step + self.reach_ahead - 1
         ends = f"array(period - {self.reach_back}, try_add(period, {ahead}))"
         nearby = self.log.read_around(periods.selectExpr("*", f"explode({ends}) AS at"))
-        # Each file of the log is one batch, so its statistics usually rule it out.
+        # The log's files are in time order, so their statistics rule out most row groups.
         span = self.reach_back + ahead
         recent = nearby.where(f"at BETWEEN {earliest - span} AND {latest + span}")
         facts = self._in_periods(recent).join(periods, periods.columns, "left_semi")

@@ -9,7 +9,8 @@ from candleworks.operators.candles import current_candles, roll_up_priced
 from candleworks.operators.responses import attempts, page_candles
 from candleworks.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLES, SERIES, VALUES_DDL
 from candleworks.sources.store import CandleStore
-from candleworks.streaming.live_table import LiveTable, by_shard, by_symbol_month
+from candleworks.streaming.layouts import by_month, by_shard, by_symbol, by_symbol_month
+from candleworks.streaming.live_table import LiveTable
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
 
 
@@ -60,7 +61,7 @@ class BackfillProgress(LiveTable):
     keys = SERIES
     step = DAY
     log_layout = staticmethod(by_symbol_month)
-    result_layout = staticmethod(by_shard)
+    result_layout = staticmethod(by_symbol)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -81,9 +82,7 @@ class BackfillProgress(LiveTable):
 
     def refresh(self, arrivals: DataFrame) -> None:
         super().refresh(arrivals)
-        touched = arrivals.select(*SERIES).distinct()
-        days = self.results.read().join(touched, list(SERIES), "left_semi")
-        series = self._chain(days, *SERIES)
+        series = self._chain(self.results.read_around(arrivals), *SERIES)
         cursor = F.try_add("last_time", "granularity")
         self.progress.upsert(series.withColumn("next_time", cursor), SERIES)
 
@@ -119,6 +118,7 @@ class FailureRates(LiveTable):
     step = 15 * MINUTE
     reach_ahead = HOUR - step
     period_column = "period_start"
+    result_layout = staticmethod(by_month)
 
     alert_responses = 5
     alert_share = 0.5

@@ -8,9 +8,11 @@ from candleworks.market import MINUTE
 from candleworks.operators.candles import greatest_rows, price_range
 from candleworks.operators.joins import keep_symbols
 from candleworks.operators.ticker import last_ticks, message_ticks
-from candleworks.session import overridden
+from candleworks.scratch import materialize
+from candleworks.session import overridden, task_count
 from candleworks.sources.symbol_lists import read_symbol_set
-from candleworks.streaming.live_table import LiveTable, by_shard, by_symbol_month
+from candleworks.streaming.layouts import by_shard, by_symbol_month
+from candleworks.streaming.live_table import LiveTable
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
 
 TICKS = "seq bigint, pos int, symbol string, ts timestamp, price double"
@@ -29,12 +31,15 @@ class PriceBoard:
         self._board = by_shard(spark, f"{folder}/board", "symbol string, price double, seq bigint")
 
     def start(self, list_file: str, landing_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
-        """Follow the messages in ``landing_dir`` for the symbols of ``list_file``, or resume."""
+        """Follow the messages in ``landing_dir`` for the symbols of ``list_file``, or resume.
+
+        The list is read once, so an edit takes effect at the next start.
+        """
         ticks = message_ticks(stream_landed(self.spark, "ticker_messages", landing_dir, pace))
-        subscribed = keep_symbols(ticks, read_symbol_set(self.spark, list_file), spread_by="seq")
+        symbols = materialize(read_symbol_set(self.spark, list_file))
+        subscribed = keep_symbols(ticks, symbols, spread_by="seq")
         # The first start fixes the number of state stores, and every batch commits all of them.
-        cores = self.spark.sparkContext.defaultParallelism
-        with overridden(self.spark, "spark.sql.shuffle.partitions", cores):
+        with overridden(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)):
             checkpoint_dir = f"{self.folder}/checkpoint"
             return start_batches(last_ticks(subscribed), self._post, checkpoint_dir, pace)
 
