@@ -1,6 +1,7 @@
 """The command line: the everyday jobs around a candle store, and any named query."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.local_cores)
     try:
         result = args.command(spark, args)

@@ -167,6 +167,25 @@ def candles_from_trades(
     return _at_granularities(finest, granularities, F.sum("n_trades").alias("n_trades"))
 
 
+def patches_from_trades(candles: DataFrame, trades: DataFrame) -> DataFrame:
+    """Build from distinct ``trades`` the minutes that are missing inside a stored series.
+
+    They get version 0, so a later download replaces them. A capture can have outages, which makes
+    ``n_trades`` and the volume lower bounds.
+    """
+    stored = candles.where(f"granularity = {MINUTE}").select("symbol", "time")
+    extents = stored.groupBy("symbol").agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+    unmatched = trade_bars(trades, MINUTE).join(stored.distinct(), ["symbol", "time"], "left_anti")
+    return (
+        join_lookup(unmatched, extents, ["symbol"], ["time"])
+        .where("time BETWEEN first_time AND last_time")
+        .withColumns({"granularity": F.lit(MINUTE), "version": F.lit(0).cast("bigint")})
+        .select(*CANDLE_COLUMNS, "n_trades")
+    )
+
+
 def extend_with_ticks(minutes: DataFrame, ticks: DataFrame) -> DataFrame:
     """Continue each minute series past its last candle with candles made of ticker prices.
 

@@ -20,7 +20,7 @@ from candleworks.operators.ordered import (
     with_neighbours,
     with_totals,
 )
-from candleworks.schemas import CANDLE_KEY, PRICES, VALUES
+from candleworks.schemas import CANDLE_KEY, PRICES, SERIES, VALUES
 from candleworks.scratch import materialize
 
 _FAULT = """CASE
@@ -115,6 +115,28 @@ def compare_granularities(candles: DataFrame, volume_tolerance: float = 1e-6) ->
     )
 
 
+def compare_deliveries(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Count per series and month the ``delivered`` candles that the store lacks or has outdated.
+
+    Either kind means that a page landed but was never stored, and should be ingested again.
+    """
+
+    def ranks(candles: DataFrame, name: str) -> DataFrame:
+        rank = F.struct("version", *VALUES).alias(name)
+        return current_candles(candles).select(*CANDLE_KEY, rank)
+
+    return (
+        ranks(delivered, "delivered")
+        .join(ranks(stored, "stored"), list(CANDLE_KEY), "left")
+        .groupBy(*SERIES, year_month("time").alias("ym"))
+        .agg(
+            F.expr("count(*) AS n_delivered"),
+            F.expr("count_if(stored IS NULL) AS n_missing"),
+            F.expr("count_if(stored < delivered) AS n_outdated"),
+        )
+    )
+
+
 def compare_trades(trades: DataFrame, minutes: DataFrame) -> DataFrame:
     """Show what the distinct ``trades`` or the candles missed, per symbol and day with a trade."""
     dated = with_known_keys(minutes.withColumn("day", utc_day("time")), "day")

@@ -20,6 +20,7 @@ from candleworks.scratch import materialize
 
 TRADE_COLUMNS = ("seq", "pos", "symbol", "ts", "price", "size")
 
+# The longest pause, in seconds, that doesn't end a trading session.
 SESSION_GAP = 1800
 
 
@@ -73,8 +74,8 @@ def with_board_price(
         .agg(F.expr("max(struct(seq, pos, price)) AS tick"))
         .selectExpr("symbol", "ts", "tick.*", "false AS is_trade")
     )
-    events = priced_trades(landed).withColumn("is_trade", F.lit(True)).select(*quotes.columns)
-    events = events.unionByName(quotes)
+    trades = priced_trades(landed).drop("size").withColumn("is_trade", F.lit(True))
+    events = trades.unionByName(quotes)
     if is_crowded(landed.unionByName(quotes, allowMissingColumns=True), keys, hour, block_rows):
         events = with_even_blocks(events, keys, order)
     else:

@@ -8,12 +8,14 @@ from candleworks.operators.candles import (
     candles_from_trades,
     extend_with_ticks,
     merge_histories,
+    patches_from_trades,
     regular_hours,
     resample,
 )
 from candleworks.operators.responses import page_candles
 from candleworks.operators.trades import priced_trades
 from candleworks.plans.archives import archive_candles
+from candleworks.queries.coverage import FIND_GAPS_SQL
 from candleworks.queries.inputs import (
     ARCHIVE_CTE,
     CANDLE_FIELDS,
@@ -68,6 +70,18 @@ FROM (SELECT *, unnest([60, 300, 900, 3600, 21600, 86400]) AS granularity FROM t
 GROUP BY ALL"""
 
 
+def repair_gaps_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from captured trades the minutes that lost pages left out of the store."""
+    trades = priced_trades(landed(spark, data_dir, "trade_ticks"))
+    return patches_from_trades(landed(spark, data_dir, "candles"), trades)
+
+
+REPAIR_GAPS_FROM_TRADES_SQL = f"""
+SELECT b.* EXCLUDE (n_trades), CAST(0 AS BIGINT) AS version, n_trades
+FROM ({BUILD_CANDLES_SQL}) b JOIN ({FIND_GAPS_SQL}) USING (symbol, granularity)
+WHERE granularity = 60 AND time BETWEEN gap_start AND gap_end"""
+
+
 def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the five coarser granularities from stored minutes."""
     return resample(minutes(spark, data_dir))

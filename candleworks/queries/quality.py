@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.operators.quality import (
     archive_faults,
+    compare_deliveries,
     compare_granularities,
     compare_trades,
     revision_history,
     spikes,
 )
-from candleworks.operators.responses import page_faults
+from candleworks.operators.responses import page_candles, page_faults
 from candleworks.operators.trades import priced_trades
 from candleworks.plans.maintenance import quarantine_faults
 from candleworks.queries.candles import RESAMPLE_CANDLES_SQL
 from candleworks.queries.inputs import (
     ARCHIVE_CTE,
+    CANDLE_FIELDS,
     CURRENT_CTE,
     MINUTES_CTE,
     PAGES_CTE,
@@ -24,6 +26,7 @@ from candleworks.queries.inputs import (
     landed,
     minutes,
     month_sql,
+    newest_sql,
 )
 from candleworks.schemas import CANDLE_KEY
 from candleworks.scratch import new_folder
@@ -129,6 +132,24 @@ FROM current_candles c LEFT JOIN ({RESAMPLE_CANDLES_SQL}) i USING (symbol, granu
 WHERE granularity > 60"""
 
 
+def reconcile_pages_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months in which landed pages hold candles that never reached the store."""
+    delivered = page_candles(landed(spark, data_dir, "api_responses"))
+    return compare_deliveries(delivered, landed(spark, data_dir, "candles"))
+
+
+RECONCILE_PAGES_WITH_STORE_SQL = f"""
+WITH {PAGES_CTE},
+pooled AS (
+    SELECT *, bool_or(is_page) OVER same AS delivered, bool_and(is_page) OVER same AS missing
+    FROM (SELECT {CANDLE_FIELDS}, false AS is_page FROM candles
+        UNION ALL SELECT *, true FROM page_candles)
+    WINDOW same AS (PARTITION BY symbol, granularity, time))
+SELECT symbol, granularity, {month_sql("time")} AS ym, count(*) AS n_delivered,
+    count(*) FILTER (missing) AS n_missing, count(*) FILTER (is_page AND NOT missing) AS n_outdated
+FROM ({newest_sql("pooled", tie_break="is_page")}) WHERE delivered GROUP BY ALL"""
+
+
 def reconcile_trades_with_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare captured trades with downloaded minutes, to see per day what either missed."""
     trades = priced_trades(landed(spark, data_dir, "trade_ticks"))

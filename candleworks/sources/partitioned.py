@@ -1,20 +1,23 @@
 """Partitioned Parquet tables that can be updated in place. Use one writer per table at a time."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import truediv
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from candleworks.operators.joins import join_lookup
-from candleworks.scratch import cached
-from candleworks.session import overridden
+from candleworks.scratch import cached, materialize
+from candleworks.session import overridden, task_count
 from candleworks.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 # Up to this many folders are read by name, so that the rest of a table isn't even listed.
 MAX_NAMED_FOLDERS = 10_000
 
@@ -33,6 +36,13 @@ def _folder_name(column: str, value: object) -> str:
     return f"{column}={text or '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def _few_distinct(rows: DataFrame, *columns: str) -> list[Row] | None:
+    """The distinct values of ``columns`` as text, or None if they are too many to name."""
+    as_text = rows.select(*columns).distinct().selectExpr(*(f"string({name})" for name in columns))
+    values = as_text.limit(MAX_NAMED_FOLDERS + 1).collect()
+    return values if len(values) <= MAX_NAMED_FOLDERS else None
+
+
 class PartitionedTable:
     """A folder of Parquet files with a declared ``schema``, laid out by ``partition_by``.
 
@@ -64,15 +74,19 @@ class PartitionedTable:
         return self._read_folders([leading_values])
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """Read the folders named by ``wanted``, which has all or the first partition columns."""
+        """Read the folders named by ``wanted``, which has all or the first partition columns.
+
+        If they are too many to name, the scan is pruned by each column that has few values, such
+        as the month, and a join does the rest.
+        """
         columns = self.partition_by[: len(wanted.columns)]
-        wanted = wanted.select(*columns).distinct()
-        as_text = wanted.selectExpr(*(f"string({name})" for name in columns))
-        named = as_text.limit(MAX_NAMED_FOLDERS + 1).collect()
-        if len(named) <= MAX_NAMED_FOLDERS:
-            return self._read_folders(named)
-        names = self.schema.names
-        return join_lookup(self.read(), wanted, columns, names, "left_semi").select(*names)
+        if (folders := _few_distinct(wanted, *columns)) is not None:
+            return self._read_folders(folders)
+        wanted, stored, names = materialize(wanted.distinct()), self.read(), self.schema.names
+        for column in columns:
+            if values := _few_distinct(wanted, column):
+                stored = stored.where(F.col(column).cast("string").isin([v for (v,) in values]))
+        return join_lookup(stored, wanted, columns, names, "left_semi").select(*names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read the partitions to which ``rows`` belong."""
@@ -134,28 +148,38 @@ class PartitionedTable:
 
         The earlier run's copy is marked ``_DONE`` and left for its owner to clear away.
         """
-        for pending in (self._root / "_pending").children():
-            if (pending / "_READY").exists() and not (pending / "_DONE").exists():
-                self._overwrite_from(pending)
-                (pending / "_DONE").touch()
+        for pending in self._unfinished():
+            _log.warning("Finishing an interrupted update of %s from %s.", self._root, pending)
+            self._overwrite_from(pending)
+            (pending / "_DONE").touch()
+
+    def _unfinished(self) -> list[Location]:
+        return [
+            pending
+            for pending in (self._root / "_pending").children()
+            if (pending / "_READY").exists() and not (pending / "_DONE").exists()
+        ]
 
     def _read_folders(self, prefixes: Iterable[Sequence[object]]) -> DataFrame:
+        if self._unfinished():
+            _log.warning("%s may lack partitions: an update is running or was stopped.", self._root)
         folders = (
             reduce(truediv, map(_folder_name, self.partition_by, values), self._root)
             for values in prefixes
         )
         patterns = [folder.as_pattern() for folder in folders if folder.exists()]
-        reader = self.spark.read.schema(self.schema)
         if not patterns:
-            return reader.parquet().limit(0)
-        with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = reader.option("basePath", str(self._root)).parquet(*patterns)
+            nulls = (f"NULL AS {name}" for name in self.schema.names)
+            return self.spark.range(1).limit(0).selectExpr(*nulls).to(self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self._root))
+        with overridden(self.spark, _LISTING_TASKS, task_count(self.spark)):
+            rows = reader.parquet(*patterns)
         # Spark files empty text under the same folder as null.
         texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         return (rows.fillna("", texts) if texts else rows).to(self.schema)
 
     def _complete(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._derived).to(self.schema)
+        return rows.withColumns(self._derived).selectExpr(*self.schema.names).to(self.schema)
 
     def _overwrite_from(self, pending: Location) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(pending.as_pattern()), "overwrite")

@@ -1,5 +1,6 @@
 """Landed input tables and write-once outputs."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candleworks.schemas import LANDED_TABLES
 from candleworks.sources.partitioned import PartitionedTable
 
+_log = logging.getLogger(__name__)
+
 
 def read_landed(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read Parquet at ``path`` with the declared schema of the landed ``table``."""
@@ -22,6 +25,7 @@ def run_folder(output_dir: str) -> str:
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet table, and return them as read from there."""
+    _log.info("Writing %s.", path)
     spark = rows.sparkSession
     if partition_by:
         table = PartitionedTable(spark, path, rows.schema.toDDL(), partition_by)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from candleworks.market import DAY
 from candleworks.plans.maintenance import DailyRollup, compact
@@ -41,6 +42,11 @@ def test_each_candle_is_filed_under_its_own_month(store, root, frame):
     assert rows_of(store.read(), "unix_seconds(timestamp)") == [(FEBRUARY - 60,), (FEBRUARY,)]
 
 
+def test_rows_that_lack_a_column_are_refused(store, frame):
+    with pytest.raises(AnalysisException, match="version"):
+        store.append(frame(CANDLES, [candle(FEBRUARY)]).drop("version"))
+
+
 def test_appending_keeps_existing_files_and_repeats(store, root, frame):
     store.append(frame(CANDLES, [candle(FEBRUARY)]))
     before = files_in(root)
@@ -87,7 +93,11 @@ def test_scanning_gives_the_same_rows_for_short_and_long_lists(
     assert found == [("A", 300, 202403), ("C", 300, 202403)]
 
 
-def test_absorbing_keeps_the_newest_and_leaves_other_months_alone(store, root, frame):
+@pytest.mark.parametrize("named_folders", [1, 100])
+def test_absorbing_keeps_the_newest_and_leaves_other_months_alone(
+    store, root, frame, monkeypatch, named_folders
+):
+    monkeypatch.setattr(partitioned, "MAX_NAMED_FOLDERS", named_folders)
     old = [candle(FEBRUARY - 60), candle(FEBRUARY, version=5), candle(FEBRUARY + 60, version=5)]
     new = [candle(FEBRUARY, 2.0, version=4), candle(FEBRUARY + 60, 2.0, version=6), candle(MARCH)]
     store.absorb(frame(CANDLES, old))
@@ -127,9 +137,11 @@ def test_an_interrupted_merge_is_finished_by_the_next_update(store, root, frame,
     assert rows_of(store.read(), *CANDLE_COLUMNS) == rows
 
 
-def test_an_interrupted_compaction_loses_nothing(store, root, frame, monkeypatch):
+def test_an_interrupted_compaction_loses_nothing(store, root, frame, monkeypatch, caplog):
     store.append(frame(CANDLES, [candle(FEBRUARY), candle(FEBRUARY), candle(FEBRUARY + 60)]))
     stop_midway(monkeypatch, root, lambda: compact(store))
+    store.read()
+    assert "may lack partitions" in caplog.text
     assert rows_of(compact(store), "rows_after") == [(2,)]
 
 
