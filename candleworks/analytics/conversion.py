@@ -69,4 +69,5 @@ def dollar_rates(minutes: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return assets.join(reduce(DataFrame.unionByName, levels), node, "left")
         levels.append(frontier)
-        steps = join_lookup(cross_arcs, frontier.select(*node, "usd_rate"), node, ["target"])
+        junctions = frontier.join(cross_arcs.select(*node).distinct(), node, "left_semi")
+        steps = join_lookup(cross_arcs, junctions.select(*node, "usd_rate"), node, ["target"])

@@ -4,13 +4,10 @@ The variance of the next hourly return is ``omega + alpha * return^2 + beta * va
 from the mean squared return. Spark reduces minutes to hourly returns, and a task then fits a
 symbol by maximum likelihood: a coarse grid first, refined by Fisher scoring.
 
-Inside the fit, squared returns are scaled to a mean of 1, and a *point* is (log omega, alpha +
-beta, alpha's share of that sum), which turns the constraints into a simple box.
+Inside the fit, ``squares`` is a column of squared returns scaled to a mean of 1. A *point* is (log
+omega, alpha + beta, alpha's share of that sum), which turns the constraints into a simple box.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,90 +24,90 @@ _MAX_STEPS = 60
 _DAMPINGS = (1e-8, 1e-5, 1e-3, 1e-2, 0.1, 1, 10, 1000)
 
 
-def _decayed_sums(inputs: np.ndarray, decay: float) -> np.ndarray:
-    """Solve ``s[t] = inputs[t] + decay * s[t - 1]`` along the last axis by repeated doubling."""
+def _decayed_sums(inputs: np.ndarray, decay: np.ndarray) -> np.ndarray:
+    """Solve ``s[t] = inputs[t] + decay * s[t - 1]`` down each column by repeated doubling."""
     sums, shift = inputs.copy(), 1
-    while shift < sums.shape[-1] and decay**shift > 0:
-        sums[..., shift:] += decay**shift * sums[..., :-shift]
+    while shift < len(sums):
+        sums[shift:] += decay**shift * sums[:-shift]
         shift *= 2
     return sums
 
 
-def _parameters(point: np.ndarray) -> tuple[float, float, float]:
-    log_omega, persistence, share = point
+def _parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    log_omega, persistence, share = points.T
     return np.exp(log_omega), persistence * share, persistence * (1 - share)
 
 
-def _variances(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The variance of each return, followed by that of the next one."""
-    omega, alpha, beta = _parameters(point)
-    return _decayed_sums(np.append(1.0, omega + alpha * squares), beta)
+def _variances(squares: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """One column per point, with the variance of each return and then that of the next one."""
+    omega, alpha, beta = _parameters(points)
+    return _decayed_sums(np.vstack([np.ones_like(omega), omega + alpha * squares]), beta)
 
 
-def _loss(squares: np.ndarray, point: np.ndarray) -> float:
-    variances = _variances(squares, point)[:-1]
-    return np.mean(np.log(variances) + squares / variances)
+def _best(squares: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, float]:
+    """The point with the least loss, and that loss."""
+    variances = _variances(squares, points)[:-1]
+    losses = (np.log(variances) + squares / variances).mean(axis=0)
+    return points[losses.argmin()], losses.min()
 
 
-def _scoring_steps(squares: np.ndarray, point: np.ndarray) -> Iterator[np.ndarray]:
+def _scoring_steps(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
     """Ever more damped Fisher scoring steps, leaving out coordinates that press on their bound."""
     omega, _, beta = _parameters(point)
     _, persistence, share = point
     variances = _variances(squares, point)[:-1]
-    pushes = np.stack(
+    pushes = np.hstack(
         [
             np.full_like(squares, omega),
             share * squares + (1 - share) * variances,
             persistence * (squares - variances),
         ]
     )
-    sensitivity = _decayed_sums(pushes[:, :-1], beta) / variances[1:]
-    downhill = sensitivity @ (squares / variances - 1)[1:]
+    sensitivity = _decayed_sums(pushes[:-1], beta) / variances[1:]
+    downhill = (sensitivity * (squares / variances - 1)[1:]).sum(axis=0)
     free = np.where(downhill > 0, point < _UPPER, point > _LOWER)
-    information = (sensitivity @ sensitivity.T) * np.outer(free, free)
-    for damping in _DAMPINGS:
-        damped = information + np.diag(damping * information.diagonal() + 1e-12)
-        yield np.linalg.solve(damped, downhill * free)
+    information = (sensitivity.T @ sensitivity) * np.outer(free, free)
+    ridges = np.outer(_DAMPINGS, information.diagonal()) + 1e-12
+    return np.linalg.solve(information + ridges[:, None] * np.eye(3), downhill * free)
 
 
-def _refine(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """Descend from ``point``, taking only steps that lower the loss."""
-    loss = _loss(squares, point)
+def _descend(squares: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """Improve on the best point of ``grid`` for as long as some step lowers the loss."""
+    point, loss = _best(squares, grid)
     for _ in range(_MAX_STEPS):
-        for step in _scoring_steps(squares, point):
-            trial = np.clip(point + step, _LOWER, _UPPER)
-            if (trial_loss := _loss(squares, trial)) < loss - 1e-9:
-                point, loss = trial, trial_loss
-                break
-        else:
+        trials = (point + _scoring_steps(squares, point)).clip(_LOWER, _UPPER)
+        trial, trial_loss = _best(squares, trials)
+        if not trial_loss < loss - 1e-9:
             break
+        point, loss = trial, trial_loss
     return point
 
 
-def _starting_grids() -> list[list[np.ndarray]]:
+def _starting_grids() -> list[np.ndarray]:
     """Coarse points for short, long and fading memory, each of which can hold a local optimum."""
 
-    def point(long_run_variance: float, persistence: float, share: float) -> np.ndarray:
-        return np.array([np.log(long_run_variance * (1 - persistence)), persistence, share])
+    def point(long_run_variance: float, persistence: float, share: float) -> list[float]:
+        return [np.log(long_run_variance * (1 - persistence)), persistence, share]
 
-    def twentieths(sums: range) -> list[np.ndarray]:
-        return [point(1, n / 20, alpha / max(n, 1)) for n in sums for alpha in range(n + 1)]
+    def twentieths(sums: range) -> np.ndarray:
+        return np.array([point(1, n / 20, a / max(n, 1)) for n in sums for a in range(n + 1)])
 
-    def lasting(level: float) -> list[np.ndarray]:
-        return [point(level, p, share) for p in (0.97, 0.99, 0.998) for share in (0, 0.02, 0.1)]
+    def lasting(level: float) -> np.ndarray:
+        return np.array([point(level, p, s) for p in (0.97, 0.99, 0.998) for s in (0, 0.02, 0.1)])
 
     return [twentieths(range(12)), twentieths(range(12, 20)), lasting(1), lasting(0.01)]
 
 
+_GRIDS = _starting_grids()
+
+
 def _fit(returns: np.ndarray) -> tuple[float, ...]:
     scale = np.mean(returns**2)
-    squares = returns**2 / scale
-    loss_at = partial(_loss, squares)
-    starts = (min(grid, key=loss_at) for grid in _starting_grids())
-    best = min((_refine(squares, start) for start in starts), key=loss_at)
-    omega, alpha, beta = _parameters(best)
-    loss = loss_at(best) + np.log(scale)
-    return omega * scale, alpha, beta, loss, _variances(squares, best)[-1] * scale
+    squares = returns[:, None] ** 2 / scale
+    point, loss = _best(squares, np.array([_descend(squares, grid) for grid in _GRIDS]))
+    omega, alpha, beta = _parameters(point)
+    next_variance = _variances(squares, point)[-1, 0] * scale
+    return omega * scale, alpha, beta, loss + np.log(scale), next_variance
 
 
 def fit_garch(minutes: DataFrame, min_returns: int = 30) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import bucket_start
@@ -20,32 +20,26 @@ from candleworks.operators.ordered import entry_states
 from candleworks.schemas import SERIES
 from candleworks.scratch import materialize
 
-_PIECES = "symbol string, granularity int, start bigint, end bigint, n_missing bigint"
-
 
 def _finishing_points(firsts: np.ndarray, lasts: np.ndarray, page_size: int) -> np.ndarray:
     """For each overhang, the first bucket after the last window that the block's gaps need."""
-    cursors = np.arange(page_size)
-    while (unfinished := cursors <= lasts[-1]).any():
-        free = cursors[unfinished]
-        cursors[unfinished] = np.maximum(firsts[lasts.searchsorted(free)], free) + page_size
-    return cursors
+    free = np.arange(page_size)
+    while (unfinished := free <= lasts[-1]).any():
+        gap = lasts.searchsorted(free[unfinished])
+        start = np.maximum(firsts[gap], free[unfinished])
+        free[unfinished] = start + ((lasts[gap] - start) // page_size + 1) * page_size
+    return free
 
 
-def _windows(
+def _first_windows(
     firsts: np.ndarray, lasts: np.ndarray, overhang: int, page_size: int
-) -> Iterator[tuple[int, int, int]]:
-    """Yield start, last missing bucket and missing count of each window that takes from a block."""
-    start = overhang - page_size
-    while True:
-        stop = start + page_size
-        taken = slice(lasts.searchsorted(start), firsts.searchsorted(stop))
-        ends = np.minimum(lasts[taken], stop - 1)
-        if ends.size:
-            yield start, int(ends[-1]), int((ends - np.maximum(firsts[taken], start) + 1).sum())
-        if stop > lasts[-1]:
-            return
-        start = max(int(firsts[lasts.searchsorted(stop)]), stop)
+) -> Iterator[int]:
+    """For each gap, the start of the window that takes its first bucket."""
+    free = overhang
+    for first, last in zip(firsts.tolist(), lasts.tolist()):
+        start = first if first >= free else free - page_size
+        free = start + ((last - start) // page_size + 1) * page_size
+        yield start
 
 
 def _gaps_by_block(gaps: DataFrame, size: int) -> DataFrame:
@@ -64,6 +58,14 @@ def _gaps_by_block(gaps: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _overhang(first_free: Column, block: Column) -> Column:
+    return F.greatest(first_free - block, F.lit(0)).cast("int")
+
+
+def _after_block(first_free: Column, summary: Column) -> Column:
+    return summary["block"] + F.get(summary["finishes"], _overhang(first_free, summary["block"]))
+
+
 def refetch_windows(
     gaps: DataFrame, page_size: int = PAGE_SIZE, pages_per_block: int = 128
 ) -> DataFrame:
@@ -73,35 +75,28 @@ def refetch_windows(
     def finishing_points(firsts: pd.Series, lasts: pd.Series) -> pd.Series:
         return pd.Series([_finishing_points(*block, page_size) for block in zip(firsts, lasts)])
 
-    def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(
-                (row.symbol, row.granularity, row.block + start, row.block + end, n_missing)
-                for row in batch.itertuples()
-                for start, end, n_missing in _windows(
-                    row.firsts, row.lasts, max(row.state - row.block, 0), page_size
-                )
-            )
+    @F.pandas_udf("array<bigint>")
+    def first_windows(firsts: pd.Series, lasts: pd.Series, overhangs: pd.Series) -> pd.Series:
+        entered = zip(firsts, lasts, overhangs)
+        return pd.Series([list(_first_windows(*block, page_size)) for block in entered])
 
     blocks = materialize(
         _gaps_by_block(gaps, pages_per_block * page_size).withColumn(
             "finishes", finishing_points("firsts", "lasts")
         )
     )
-    first_free = entry_states(
-        blocks.select(*SERIES, "block", "finishes"),
-        SERIES,
-        "block",
-        initial=lambda summary: summary["block"],
-        advance=lambda free, summary: summary["block"]
-        + F.get(summary["finishes"], F.greatest(free - summary["block"], F.lit(0)).cast("int")),
+    entries = entry_states(
+        blocks.drop("firsts", "lasts"), SERIES, "block", lambda first: first["block"], _after_block
     )
-    pieces = blocks.drop("finishes").join(first_free, [*SERIES, "block"])
-    return (
-        pieces.mapInPandas(lay_out, _PIECES)
-        .groupBy(*SERIES, F.expr("start * granularity").alias("window_start"))
-        .agg(
-            F.expr("max(end * granularity) AS window_end"),
-            F.expr("sum(n_missing) AS n_missing"),
-        )
+    overhang = _overhang(F.col("state"), F.col("block"))
+    taken = (
+        blocks.join(entries, [*SERIES, "block"])
+        .withColumn("origins", first_windows("firsts", "lasts", overhang))
+        .selectExpr(*SERIES, "block", "inline(arrays_zip(firsts, lasts, origins))")
+        .withColumn("start", F.expr(f"explode(sequence(origins, lasts, {page_size}))"))
+        .withColumn("end", F.expr(f"least(start + {page_size - 1}, lasts)"))
+    )
+    return taken.groupBy(*SERIES, F.expr("(block + start) * granularity AS window_start")).agg(
+        F.expr("max((block + end) * granularity) AS window_end"),
+        F.expr("sum(end - greatest(start, firsts) + 1) AS n_missing"),
     )
