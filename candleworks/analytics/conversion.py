@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candleworks.analytics.returns import daily_closes
 from candleworks.functions.symbols import base_asset, quote_asset
 from candleworks.functions.times import utc_day
-from candleworks.operators.joins import join_lookup
+from candleworks.operators.joins import salted_join
 from candleworks.scratch import materialize
 
 
@@ -70,4 +70,4 @@ def dollar_rates(minutes: DataFrame) -> DataFrame:
             return assets.join(reduce(DataFrame.unionByName, levels), node, "left")
         levels.append(frontier)
         junctions = frontier.join(cross_arcs.select(*node).distinct(), node, "left_semi")
-        steps = join_lookup(cross_arcs, junctions.select(*node, "usd_rate"), node, ["target"])
+        steps = salted_join(cross_arcs, junctions, node, spread_by="target")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candleworks.analytics.returns import daily_closes, return_histories
 from candleworks.operators.graph import connected_components
-from candleworks.operators.joins import across_all_cores, join_lookup
+from candleworks.operators.joins import across_all_cores, salted_join
 from candleworks.scratch import materialize
 
 BLOCK_SYMBOLS = 1500
@@ -195,6 +195,6 @@ def linked_clusters(
         .agg(F.min("cluster").alias("cluster"), F.sum("n_links").alias("n_links"))
     )
     sizes = labels.groupBy("cluster").agg(F.count("*").alias("n_others"))
-    return join_lookup(members, sizes, ["cluster"], ["symbol"], "left").selectExpr(
+    return salted_join(members, sizes, ["cluster"], spread_by="symbol", how="left").selectExpr(
         "symbol", "cluster", "coalesce(n_others, 0) + 1 AS cluster_size", "n_links"
     )

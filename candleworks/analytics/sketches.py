@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from candleworks.analytics.returns import minute_returns
 from candleworks.functions.times import utc_day, year_month
-from candleworks.operators.joins import join_lookup, with_known_keys
+from candleworks.operators.joins import Lookup
 from candleworks.operators.ticker import message_delays
-from candleworks.operators.trades import sized_trades
 from candleworks.schemas import CANDLE_KEY
 
 # A quantile's rank is off by about one in this many values at most.
@@ -53,14 +52,13 @@ def feed_delays(messages: DataFrame) -> DataFrame:
 
 def large_trades(landed: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Keep the trades whose ``notional`` value reaches an estimated quantile of their symbol's."""
-    valued = sized_trades(landed).selectExpr("seq", "pos", "symbol", "price * size AS notional")
-    trades = with_known_keys(valued, "notional")
-    thresholds = _quantiles(trades, "symbol", "notional", {"threshold": quantile})
-    return (
-        join_lookup(trades, thresholds, ["symbol"], ["seq", "pos"])
-        .where("notional >= threshold")
-        .select(*trades.columns)
+    valued = landed.where("price > 0 AND size > 0").selectExpr(
+        "seq", "pos", "symbol", "price * size AS notional"
     )
+    thresholds = _quantiles(valued.distinct(), "symbol", "notional", {"threshold": quantile})
+    # Filtering first leaves only the few large trades to be de-duplicated again.
+    compared = Lookup(thresholds).attach_to(valued, spread_by="seq")
+    return compared.where("notional >= threshold").select(*valued.columns).distinct()
 
 
 def store_cardinality(candles: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from candleworks.queries import named_queries
 from candleworks.session import build_session
 from candleworks.sources.files import Location
 from candleworks.sources.store import CandleStore
-from candleworks.sources.symbol_lists import read_symbol_set
+from candleworks.sources.symbol_lists import read_list
 from candleworks.sources.tables import read_landed
 from candleworks.streaming.responses import start_ingest
 from candleworks.streaming.runner import Pace
@@ -75,7 +75,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the listed symbols' candles as monthly folders, and show the manifest."""
-    symbols = read_symbol_set(spark, args.list_file)
+    symbols = read_list(spark, args.list_file)
     candles = CandleStore(spark, args.store).scan(symbols, args.granularity)
     return export_folders(candles, symbols, args.archive, args.granularity)
 

@@ -1 +1 @@
-"""Models learned from minute candles. The same input always gives the same model."""
+"""Models learned from minute candles. None of them depends on an unseeded random choice."""

@@ -1,55 +1,83 @@
-"""Scores for minutes that look like a pump, wash trading or a fault of the feed.
+"""Scores for minutes that look like a pump, wash trading, a feed fault or nothing seen before.
 
-There are no labels, so the model learns what is normal: per symbol, the usual price move, candle
-height and volume, from quantiles that the anomalies themselves can't shift; and across the market,
-how closely volume follows height and how often trade sizes repeat by chance. Every score is in
-standard deviations from that norm.
+There are no labels, so the model learns what is normal. Per symbol, that is the usual price move,
+candle height and volume, from quantiles that the anomalies themselves can't shift. Across the
+market, it is how those measures vary together and how often trade sizes repeat by chance. Every
+score is in standard deviations from that norm.
 
-* A pump is a rise and a surge of volume at once.
-* Wash trading is volume that moves no price, or the same size traded over and over.
-* A fault is a price that snaps straight back, a tall candle that no volume explains, or a candle
+* ``pump``: a rise and a surge of volume at once.
+* ``wash``: volume that moves no price, or the same size traded over and over.
+* ``fault``: a price that snaps straight back, a tall candle that no volume explains, or a candle
   that contradicts itself or its captured trades.
+* ``novelty``: the Mahalanobis distance of the candle's shape, which also catches unnamed patterns.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.analytics.returns import MINUTE_BLOCK
 from candleworks.functions.times import bucket_start
 from candleworks.market import MINUTE
-from candleworks.operators.joins import join_lookup
+from candleworks.operators.joins import Lookup
 from candleworks.operators.ordered import with_neighbours
 from candleworks.schemas import VALUES
 from candleworks.scratch import materialize
 
-# The least standard deviation assumed for each measure, so that a pegged symbol's smallest
-# possible step isn't infinitely surprising.
-_LEAST_SPREAD = {"move": 1e-4, "height": 5e-3, "log_volume": 0.25}
+# The measures, each with the least standard deviation assumed for it, so that the smallest
+# possible step of a pegged symbol isn't infinitely surprising.
+_LEAST_SPREAD = {"move": 1e-4, "next_move": 1e-4, "body": 1e-4, "height": 5e-3, "log_volume": 0.25}
+
+# The measures of a candle alone. Moves are shared with a neighbour, which mustn't take the blame.
+_SHAPE = ("body", "height", "log_volume")
 
 # The 10 % and 90 % quantiles of a normal distribution are this many deviations apart.
 _DECILE_WIDTH = 2.563
 
+# Minutes with a measure beyond this many deviations don't shape the norm.
+_ORDINARY = 4
+
 # The score of a candle that cannot be right, however small the error.
 _CONTRADICTION = 8.0
 
-_KINDS = ("pump", "wash", "fault")
-
 
 @dataclass(frozen=True)
 class NormalMinutes:
     """What ordinary minutes look like.
 
-    ``profiles`` holds each symbol's centre and spread of every measure. ``coupling`` is the
-    correlation of height and volume, and ``repeat_rate`` the chance that a trade repeats the size
-    of another in its minute.
+    ``profiles`` holds each symbol's centre and spread of every measure, ``covariance`` relates the
+    standardized body, height and volume, and ``repeat_rate`` is the chance that a trade repeats
+    the size of another in its minute.
     """
 
-    profiles: DataFrame
-    coupling: float
+    profiles: Lookup
+    covariance: np.ndarray
     repeat_rate: float
 
+    def excess(self, measure: str, given: str) -> Column:
+        """How far a measure lies above what another one predicts for it."""
+        i, j = _SHAPE.index(measure), _SHAPE.index(given)
+        slope = self.covariance[i, j] / self.covariance[j, j]
+        deviation = np.sqrt(self.covariance[i, i] - slope * self.covariance[i, j])
+        return (F.col(measure) - F.col(given) * float(slope)) / float(deviation)
+
+    def distance(self) -> Column:
+        """The Mahalanobis distance of a candle's shape from the ordinary one."""
+        whitened = (
+            sum(F.col(name) * weight for name, weight in zip(_SHAPE, weights))
+            for weights in np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
+        )
+        return reduce(F.hypot, whitened)
+
+    def repetition(self) -> Column:
+        """How far repeated trade sizes exceed chance, as the root of their Poisson deviance."""
+        seen, expected = F.col("n_repeats"), (F.col("n_sized") - 1) * self.repeat_rate
+        deviance = 2 * (seen * F.ln(seen / expected) - seen + expected)
+        return F.when((seen > 0) & (seen > expected), F.sqrt(F.abs(deviance)))
+
 
 def minute_measures(minutes: DataFrame, trades: DataFrame) -> DataFrame:
     """Describe each minute candle by itself, its two neighbours and its distinct ``trades``."""
@@ -76,6 +104,7 @@ def minute_measures(minutes: DataFrame, trades: DataFrame) -> DataFrame:
         "time",
         f"(ln(close) - ln(last.close)) * sqrt({MINUTE} / (time - last.time)) AS move",
         f"(ln(next.close) - ln(close)) * sqrt({MINUTE} / (next.time - time)) AS next_move",
+        "ln(close) - ln(open) AS body",
         "sqrt(abs(ln(high) - ln(low))) AS height",
         "ln(volume) AS log_volume",
         "n_sized",
@@ -83,67 +112,71 @@ def minute_measures(minutes: DataFrame, trades: DataFrame) -> DataFrame:
         # The capture has outages, so only trades that exceed their candle count against it.
         """least(open, close, high, trade_low) < low
             OR greatest(open, close, trade_high) > high
-            OR coalesce(greatest(trade_volume, 0) > volume * 1.001, false) AS contradictory""",
+            OR greatest(trade_volume, 0) > volume * 1.001 AS contradictory""",
     )
 
 
-def _standardized(measures: DataFrame, profiles: DataFrame) -> DataFrame:
+def _standardized(measures: DataFrame, profiles: Lookup) -> DataFrame:
+    """Express the measures in their symbol's deviations. A missing one counts as ordinary."""
     deviations = {
-        name: F.expr(f"({name} - usual_{name}.centre) / usual_{name}.spread")
+        name: F.expr(f"coalesce(({name} - usual_{name}.centre) / usual_{name}.spread, 0)")
         for name in _LEAST_SPREAD
     }
-    deviations["next_move"] = F.expr("next_move / usual_move.spread")
-    return join_lookup(measures, profiles, ["symbol"], ["time"], "left").withColumns(deviations)
+    return profiles.attach_to(measures, spread_by="time", how="left").withColumns(deviations)
+
+
+def _profile(measure: str) -> Column:
+    deciles = F.percentile_approx(measure, [0.1, 0.5, 0.9])
+    spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_WIDTH, F.lit(_LEAST_SPREAD[measure]))
+    return F.struct(deciles[1].alias("centre"), spread.alias("spread")).alias(f"usual_{measure}")
 
 
 def fit_normal(measures: DataFrame) -> NormalMinutes:
     """Learn the norm from rows of :func:`minute_measures`."""
-    usual = []
-    for name, least in _LEAST_SPREAD.items():
-        deciles = F.percentile_approx(name, [0.1, 0.5, 0.9])
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_WIDTH, F.lit(least))
-        profile = F.struct(deciles[1].alias("centre"), spread.alias("spread"))
-        usual.append(profile.alias(f"usual_{name}"))
-    profiles = materialize(measures.groupBy("symbol").agg(*usual))
-    coupling, repeat_rate = (
+    profiles = Lookup(measures.groupBy("symbol").agg(*map(_profile, _LEAST_SPREAD)))
+    products = ", ".join(f"coalesce(avg({a} * {b}), 0)" for a in _SHAPE for b in _SHAPE)
+    # One imagined repeat in a hundred minutes keeps the rate above zero.
+    shares = "coalesce(sum(try_divide(n_repeats, n_sized - 1)), 0)"
+    moments, repeat_rate = (
         _standardized(measures, profiles)
-        .where("abs(height) < 4 AND abs(log_volume) < 4")
-        .selectExpr(
-            "try_divide(covar_samp(height, log_volume), stddev(height) * stddev(log_volume))",
-            "(coalesce(sum(try_divide(n_repeats, n_sized - 1)), 0) + 1)"
-            " / (count_if(n_sized > 1) + 100)",
-        )
+        .where(" AND ".join(f"abs({name}) < {_ORDINARY}" for name in _SHAPE))
+        .selectExpr(f"array({products})", f"({shares} + 1) / (count_if(n_sized > 1) + 100)")
         .first()
     )
-    return NormalMinutes(profiles, min(max(coupling or 0.0, 0.0), 0.9), repeat_rate)
+    # Shrinking towards independence keeps the matrix invertible for flat or tiny inputs.
+    independent = np.eye(len(_SHAPE))
+    covariance = 0.8 * np.reshape(moments, independent.shape) + 0.2 * independent
+    return NormalMinutes(profiles, covariance, repeat_rate)
 
 
 def score_measures(measures: DataFrame, normal: NormalMinutes, threshold: float) -> DataFrame:
-    """Score each minute for every kind. ``kind`` is the highest, or ``normal`` below threshold."""
-    unexplained = (1 - normal.coupling**2) ** 0.5
-    idle_volume = f"(log_volume - {normal.coupling}D * height) / {unexplained}D"
-    idle_height = f"(height - {normal.coupling}D * coalesce(log_volume, 0)) / {unexplained}D"
-    expected = f"{normal.repeat_rate}D * (n_sized - 1)"
-    poisson_deviance = f"2 * (n_repeats * ln(n_repeats / ({expected})) - n_repeats + {expected})"
-    repetition = f"if(n_repeats > greatest({expected}, 0), sqrt({poisson_deviance}), 0)"
-    snap_back = "if(move * next_move < 0, least(abs(move), abs(next_move)), 0)"
-    # A rise on heavy volume that holds is a pump, whatever the height of its candle.
-    is_backed_rise = "move > 0 AND log_volume > 2"
-    scored = _standardized(measures, normal.profiles).selectExpr(
+    """Give each minute the four scores, the greatest of them as ``score``, and a ``kind``.
+
+    That is the highest of pump, wash and fault if it reaches ``threshold``, ``novel`` if only the
+    distance does, and otherwise ``normal``.
+    """
+    heavy = F.expr("log_volume > 2")
+    zero = F.lit(0.0)
+    named = {
+        "pump": F.when(heavy, F.expr("sqrt(2 * greatest(move, 0) * log_volume)")).otherwise(zero),
+        "wash": F.greatest(zero, normal.excess("log_volume", "height"), normal.repetition()),
+        "fault": F.greatest(
+            F.expr("if(move * next_move < 0, least(abs(move), abs(next_move)), 0)"),
+            F.when(~heavy, normal.excess("height", "log_volume")),
+            F.when(F.col("contradictory"), _CONTRADICTION),
+        ),
+    }
+    scored = _standardized(measures, normal.profiles).select(
         "symbol",
         "time",
-        f"if({is_backed_rise}, sqrt(2 * move * log_volume), 0) AS pump_score",
-        f"greatest(0, {idle_volume}, {repetition}) AS wash_score",
-        f"""greatest(
-            {snap_back},
-            if({is_backed_rise}, 0, {idle_height}),
-            if(contradictory, {_CONTRADICTION}D, 0)
-        ) AS fault_score""",
-    )
-    highest = " ".join(f"WHEN score = {kind}_score THEN '{kind}'" for kind in _KINDS)
-    return scored.withColumn("score", F.greatest(*(f"{kind}_score" for kind in _KINDS))).withColumn(
-        "kind", F.expr(f"CASE WHEN score < {threshold} THEN 'normal' {highest} END")
+        *(score.alias(f"{kind}_score") for kind, score in named.items()),
+        normal.distance().alias("novelty_score"),
     )
+    verdicts = (F.expr(f"struct({kind}_score AS score, '{kind}' AS kind)") for kind in named)
+    best = F.greatest(*verdicts)
+    score = F.greatest(best["score"], "novelty_score")
+    kind = F.when(best["score"] >= threshold, best["kind"]).when(score >= threshold, "novel")
+    return scored.withColumns({"score": score, "kind": kind.otherwise("normal")})
 
 
 def score_minutes(minutes: DataFrame, trades: DataFrame, threshold: float = 6.0) -> DataFrame:

@@ -10,7 +10,7 @@ from candleworks.scratch import materialize
 
 _FEATURES = ("activity", "swing", "turnover")
 _POINTS_PER_TASK = 250_000
-_SEEDS = range(8)
+_SEEDS = (0, 1, 2)
 
 # Sums are merged in no fixed order, which disturbs the last digits of the features.
 _DECIMALS = 9
@@ -38,20 +38,20 @@ def _with_standard_point(profiles: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, n_points: int, n_segments: int) -> KMeansModel:
-    """Run k-means to convergence, starting afresh if a segment ends up empty."""
-    # The random start depends on how rows are laid out, so the layout is fixed first.
+    """Run k-means to convergence from a few starts, and keep the tightest result."""
+    # The random starts depend on how rows are laid out, so the layout is fixed first.
     training = materialize(
         points.repartition(n_points // _POINTS_PER_TASK + 1, "point")
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector(F.col("point")))
     )
-    for seed in _SEEDS:
-        model = KMeans(k=n_segments, weightCol="count", maxIter=300, tol=1e-7, seed=seed).fit(
-            training
-        )
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(n_segments, n_points):
-            break
-    return model
+    learner = KMeans(k=n_segments, weightCol="count", maxIter=300, tol=1e-7)
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        n_used = sum(size > 0 for size in model.summary.clusterSizes)
+        return n_segments - n_used, round(model.summary.trainingCost, 6)
+
+    return min((learner.setSeed(seed).fit(training) for seed in _SEEDS), key=flaws)
 
 
 def segment(minutes: DataFrame, n_segments: int = 4) -> DataFrame:

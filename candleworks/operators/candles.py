@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.columns import ColumnOrName
 from candleworks.functions.times import Moment, bucket_start, utc_day, whole_seconds
 from candleworks.market import GRANULARITIES, HOUR, MINUTE
-from candleworks.operators.joins import join_lookup, with_known_keys
+from candleworks.operators.joins import Lookup, salted_join, with_known_keys
 from candleworks.schemas import CANDLE_COLUMNS, CANDLE_KEY, PRICES, VALUES
 
 _HAS_PRICES = " AND ".join(f"{price} > 0" for price in PRICES)
@@ -179,7 +179,8 @@ def patches_from_trades(candles: DataFrame, trades: DataFrame) -> DataFrame:
     )
     unmatched = trade_bars(trades, MINUTE).join(stored.distinct(), ["symbol", "time"], "left_anti")
     return (
-        join_lookup(unmatched, extents, ["symbol"], ["time"])
+        Lookup(extents)
+        .attach_to(unmatched, spread_by="time")
         .where("time BETWEEN first_time AND last_time")
         .withColumns({"granularity": F.lit(MINUTE), "version": F.lit(0).cast("bigint")})
         .select(*CANDLE_COLUMNS, "n_trades")
@@ -195,7 +196,7 @@ def extend_with_ticks(minutes: DataFrame, ticks: DataFrame) -> DataFrame:
     quoted = ticks.groupBy("symbol", minute).agg(*price_range())
     ends = minutes.groupBy("symbol").agg(F.max("time").alias("stored_until"))
     live = (
-        join_lookup(quoted, ends, ["symbol"], ["time"], "left")
+        salted_join(quoted, ends, ["symbol"], spread_by="time", how="left")
         .where("stored_until IS NULL OR time > stored_until")
         .selectExpr("symbol", "time", *PRICES, "double(NULL) AS volume", "'live' AS source")
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.operators.joins import join_lookup
+from candleworks.operators.joins import salted_join
 from candleworks.scratch import materialize
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
     """Add ``hub`` to each (node, neighbour) row: the least of the node and all its neighbours."""
     hubs = arcs.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS hub"))
-    return join_lookup(arcs, hubs, ["node"], ["neighbour"])
+    return salted_join(arcs, hubs, ["node"], spread_by="neighbour")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

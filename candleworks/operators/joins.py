@@ -5,34 +5,70 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.scratch import materialize
 from candleworks.session import task_count
 
+# The largest table that is broadcast, measured as JSON text.
+BROADCAST_BYTES = 32 << 20
+
 # A power of two.
 _SALTS = 16
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
+def _is_small(table: DataFrame) -> bool:
+    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute one side of a join and let its real size choose between broadcast and shuffle.
+
+    Spark's own estimate is far too low after a generator has multiplied the rows.
+    """
+    table = materialize(table)
+    return table.hint("broadcast" if _is_small(table) else "merge")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` per key to a ``lookup`` table with one row per key.
+    """Join many ``rows`` per key to a ``table`` with one row per key, without broadcasting.
 
-    Spark broadcasts the lookup only if its size is under the broadcast threshold. Beyond that,
-    a salt taken from the ``spread_by`` columns divides each key, and adaptive execution splits
-    any piece that is still too large. The salt is a hash, so a retried task repeats it.
-    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A salt taken from the ``spread_by`` column divides each key, and adaptive execution splits any
+    piece that is still too large. The salt is a hash, so a retried task repeats it. ``how`` may
+    be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(_SALTS - 1))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.hash(spread_by).bitwiseAND(_SALTS - 1))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """A table with one row per key, computed and measured once for any number of joins.
+
+    Up to ``BROADCAST_BYTES`` it is broadcast, so that the other side isn't shuffled at all.
+    Beyond that it is joined with :func:`salted_join`.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str] = ("symbol",)):
+        self.table = materialize(table)
+        self._on = list(on)
+        self._is_small = _is_small(self.table)
+
+    def attach_to(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Add this table's columns to ``rows``, which may be a stream."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._on, how)
+        return salted_join(rows, self.table, self._on, spread_by, how)
+
+    def matching(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Keep the ``rows`` whose key is in this table."""
+        return self.attach_to(rows, spread_by, "left_semi").select(*rows.columns)
 
 
-def keep_symbols(rows: DataFrame, symbols: DataFrame, spread_by: str) -> DataFrame:
-    """Keep the rows whose symbol is in ``symbols``, however often it is listed there."""
-    return join_lookup(rows, symbols.select("symbol"), ["symbol"], [spread_by], "left_semi")
+def symbol_set(symbols: DataFrame) -> Lookup:
+    """The distinct values of a ``symbol`` column, for filtering other rows."""
+    return Lookup(symbols.select("symbol").distinct())
 
 
 def with_known_keys(rows: DataFrame, *keys: str) -> DataFrame:

@@ -12,7 +12,7 @@ from candleworks.operators.candles import (
     minute_candles,
     resample,
 )
-from candleworks.operators.joins import join_lookup, with_known_keys
+from candleworks.operators.joins import salted_join, with_known_keys
 from candleworks.operators.ordered import (
     Frame,
     Total,
@@ -74,7 +74,7 @@ def revision_history(candles: DataFrame) -> DataFrame:
         .agg((F.min(values) < F.max(values)).alias("changed"))
         .where("changed")
     )
-    histories = join_lookup(versions, revised, CANDLE_KEY, ["version"], "left_semi")
+    histories = salted_join(versions, revised, CANDLE_KEY, spread_by="version", how="left_semi")
     changes = with_neighbours(
         with_even_blocks(histories, CANDLE_KEY, ["version"]),
         CANDLE_KEY,

@@ -30,20 +30,15 @@ def priced_trades(landed: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLUMNS).distinct()
 
 
-def sized_trades(landed: DataFrame) -> DataFrame:
-    """The distinct trades with a positive price and a positive size."""
-    return priced_trades(landed.where("size > 0"))
-
-
 def with_day_vwap(landed: DataFrame, block_rows: int = BLOCK_ROW_LIMIT) -> DataFrame:
-    """Give each sized trade its UTC day's volume and volume-weighted average price so far.
+    """Give each trade with a price and size its UTC day's volume and average price so far.
 
     Days are summed hour by hour in parallel. If a burst puts more than ``block_rows`` trades of
     a symbol into one hour, the trades are cut into even blocks instead.
     """
     keys, order = ["symbol", "day"], ["ts", "seq", "pos"]
     hour = bucket_start(F.unix_seconds("ts"), HOUR)
-    trades = sized_trades(landed).withColumn("day", utc_day(F.unix_seconds("ts")))
+    trades = priced_trades(landed.where("size > 0")).withColumn("day", utc_day(hour))
     if is_crowded(landed, ["symbol"], hour, block_rows):
         trades = with_even_blocks(trades, keys, order)
     else:

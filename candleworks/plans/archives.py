@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.symbols import folder_symbol, in_monthly_folder
 from candleworks.market import MINUTE
 from candleworks.operators.candles import current_candles
-from candleworks.operators.joins import keep_symbols
+from candleworks.operators.joins import symbol_set
 from candleworks.schemas import CANDLE_COLUMNS
 from candleworks.sources.archive import list_files, read_files, write_months
 from candleworks.sources.store import CandleStore
@@ -45,7 +45,7 @@ def export_folders(
 ) -> DataFrame:
     """Export the current candles of ``symbols``, and return a manifest read from the files."""
     current = current_candles(candles.where(f"granularity = {granularity}"))
-    files = write_months(keep_symbols(current, symbols, spread_by="time"), archive_dir)
+    files = write_months(symbol_set(symbols).matching(current, spread_by="time"), archive_dir)
     written = read_files(files, archive_dir)
     folder = F.regexp_extract("path", r"\A/(.*)/[^/]+\z", 1).alias("folder")
     return written.groupBy(folder, folder_symbol("path").alias("symbol")).agg(

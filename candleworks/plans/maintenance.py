@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.times import utc_day
 from candleworks.market import MINUTE
 from candleworks.operators.candles import current_candles, roll_up_priced
-from candleworks.operators.joins import join_lookup
+from candleworks.operators.joins import Lookup
 from candleworks.operators.quality import judge_candles
 from candleworks.schemas import CANDLE_COLUMNS, VALUES, VALUES_DDL
 from candleworks.scratch import cached, materialize
@@ -115,11 +115,12 @@ class DailyRollup:
     def refresh(self, candles: DataFrame, arrivals: DataFrame) -> None:
         """Recompute only the days in which ``arrivals`` has a minute candle.
 
-        ``candles`` is all earlier history. It doesn't matter whether it includes the arrivals.
+        ``candles`` must hold the earlier history of those days, with or without the arrivals.
+        For a store, ``store.read_around(arrivals)`` reads just enough.
         """
         with cached(self._minutes(arrivals)) as new:
-            days = new.select(*self._KEY).distinct()
-            old = join_lookup(self._minutes(candles), days, self._KEY, ["time"], "left_semi")
+            days = Lookup(new.select(*self._KEY).distinct(), self._KEY)
+            old = days.matching(self._minutes(candles), spread_by="time")
             self._store_days(old.unionByName(new), touched=True)
 
     @staticmethod

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.functions.times import Moment
-from candleworks.operators.joins import keep_symbols
+from candleworks.operators.joins import symbol_set
 from candleworks.operators.ticker import (
     hourly_boards,
     hourly_health,
@@ -36,12 +36,12 @@ FLATTEN_TICKERS_SQL = f"WITH {TICKS_CTE} SELECT * FROM ticks"
 
 def filter_subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut a shared feed down to the ticks of the listed symbols."""
-    return keep_symbols(flatten_tickers(spark, data_dir), listed(spark, data_dir), spread_by="seq")
+    subscribed = symbol_set(listed(spark, data_dir))
+    return subscribed.matching(ticks(spark, data_dir), spread_by="seq").distinct()
 
 
 FILTER_SUBSCRIBED_SQL = f"""
-WITH {TICKS_CTE}, {LISTED_CTE}
-SELECT symbol, seq, pos, ts, price FROM ticks WHERE symbol IN (FROM listed)"""
+WITH {TICKS_CTE}, {LISTED_CTE} SELECT * FROM ticks WHERE symbol IN (FROM listed)"""
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,17 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn hidden calm and turbulent regimes, and label each symbol's hourly returns."""
+    """Learn hidden calm and turbulent regimes, and label each symbol's hourly returns.
+
+    Returns symbol, time, log_return, p_turbulent and regime.
+    """
     return regimes.label_regimes(minutes(spark, data_dir))
 
 
 def score_candle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what normal minutes look like, and score all for pumps, wash trading and faults."""
+    """Learn what normal minutes look like, and score all for pumps, wash trading and faults.
+
+    Returns symbol, time, pump_score, wash_score, fault_score, novelty_score, score and kind.
+    """
     trades = priced_trades(landed(spark, data_dir, "trade_ticks"))
     return anomalies.score_minutes(minutes(spark, data_dir), trades)

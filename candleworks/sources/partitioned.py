@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from candleworks.operators.joins import join_lookup
-from candleworks.scratch import cached, materialize
+from candleworks.operators.joins import Lookup
+from candleworks.scratch import cached
 from candleworks.session import overridden, task_count
 from candleworks.sources.files import Location
 
@@ -82,11 +82,11 @@ class PartitionedTable:
         columns = self.partition_by[: len(wanted.columns)]
         if (folders := _few_distinct(wanted, *columns)) is not None:
             return self._read_folders(folders)
-        wanted, stored, names = materialize(wanted.distinct()), self.read(), self.schema.names
+        partitions, stored = Lookup(wanted.distinct(), columns), self.read()
         for column in columns:
-            if values := _few_distinct(wanted, column):
+            if values := _few_distinct(partitions.table, column):
                 stored = stored.where(F.col(column).cast("string").isin([v for (v,) in values]))
-        return join_lookup(stored, wanted, columns, names, "left_semi").select(*names)
+        return partitions.matching(stored, spread_by="*")
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read the partitions to which ``rows`` belong."""

@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_symbol_set(spark: SparkSession, path: str) -> DataFrame:
+def read_list(spark: SparkSession, path: str) -> DataFrame:
     """The distinct symbols in a list file."""
     return distinct_symbols(_read_text(spark, path).toDF("line"))
 

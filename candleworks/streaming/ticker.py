@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.market import MINUTE
 from candleworks.operators.candles import greatest_rows, price_range
-from candleworks.operators.joins import keep_symbols
+from candleworks.operators.joins import symbol_set
 from candleworks.operators.ticker import last_ticks, message_ticks
-from candleworks.scratch import materialize
 from candleworks.session import overridden, task_count
-from candleworks.sources.symbol_lists import read_symbol_set
+from candleworks.sources.symbol_lists import read_list
 from candleworks.streaming.layouts import by_shard, by_symbol_month
 from candleworks.streaming.live_table import LiveTable
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
@@ -36,8 +35,8 @@ class PriceBoard:
         The list is read once, so an edit takes effect at the next start.
         """
         ticks = message_ticks(stream_landed(self.spark, "ticker_messages", landing_dir, pace))
-        symbols = materialize(read_symbol_set(self.spark, list_file))
-        subscribed = keep_symbols(ticks, symbols, spread_by="seq")
+        symbols = symbol_set(read_list(self.spark, list_file))
+        subscribed = symbols.matching(ticks, spread_by="seq")
         # The first start fixes the number of state stores, and every batch commits all of them.
         with overridden(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)):
             checkpoint_dir = f"{self.folder}/checkpoint"
@@ -68,10 +67,10 @@ class TickerCandles(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, subscribed: DataFrame):
         super().__init__(spark, folder)
-        self.subscribed = subscribed
+        self._subscribed = symbol_set(subscribed)
 
     def facts(self, landed: DataFrame) -> DataFrame:
-        ticks = keep_symbols(message_ticks(landed), self.subscribed, spread_by="seq")
+        ticks = self._subscribed.matching(message_ticks(landed), spread_by="seq")
         return ticks.withColumn("at", F.unix_seconds("ts"))
 
     def summarize(self, facts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candleworks.functions.times import utc_day
 from candleworks.market import MINUTE
 from candleworks.operators.candles import trade_bars
-from candleworks.operators.joins import keep_symbols
+from candleworks.operators.joins import symbol_set
 from candleworks.operators.ticker import message_ticks
 from candleworks.operators.trades import (
     SESSION_GAP,
@@ -33,7 +33,7 @@ class TradeArchive:
     def __init__(self, spark: SparkSession, folder: str, subscribed: DataFrame):
         self.spark = spark
         self.folder = folder
-        self.subscribed = subscribed
+        self._subscribed = symbol_set(subscribed)
         self.table = PartitionedTable(
             spark,
             f"{folder}/trades",
@@ -54,7 +54,7 @@ class TradeArchive:
 
     def apply(self, landed: DataFrame) -> None:
         """Archive one batch of landed trades."""
-        with cached(keep_symbols(landed.distinct(), self.subscribed, spread_by="seq")) as trades:
+        with cached(self._subscribed.matching(landed.distinct(), spread_by="seq")) as trades:
             # Files are in arrival order, so their statistics rule out nearly all earlier ones.
             first, last = trades.agg(F.min("seq"), F.max("seq")).first()
             known = self.table.read_around(trades).where(F.col("seq").between(first, last))

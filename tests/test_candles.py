@@ -1,4 +1,4 @@
-"""Worked examples for requests, pages, candles and their coverage."""
+"""Worked examples for requests, pages and candles. Damaged bodies are made up for the tests."""
 
 import pytest
 

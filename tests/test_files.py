@@ -10,7 +10,7 @@ from candleworks.schemas import CANDLE_COLUMNS, CANDLES, VALUES, VALUES_DDL
 from candleworks.session import overridden
 from candleworks.sources.archive import list_files, read_files
 from candleworks.sources.store import CandleStore
-from candleworks.sources.symbol_lists import read_symbol_lists, read_symbol_set
+from candleworks.sources.symbol_lists import read_list, read_symbol_lists
 from tests.builders import candle
 from tests.comparison import rows_of
 from tests.made_up_market import FEBRUARY, write_table
@@ -27,7 +27,7 @@ def test_lists_are_named_after_their_files_and_keep_their_order(spark, tmp_path)
         (2, "cbA-USD", "my list+1"),
         (3, "00-USD", "my list+1"),
     ]
-    assert read_symbol_set(spark, str(tmp_path / "my list+1")).count() == 3
+    assert read_list(spark, str(tmp_path / "my list+1")).count() == 3
 
 
 def test_a_list_read_by_many_tasks_keeps_its_order(spark, tmp_path):

@@ -12,6 +12,7 @@ from candleworks.models import anomalies, daily_range, factors, garch, next_move
 from candleworks.queries import models
 from candleworks.queries.inputs import DAILY_CTE, MINUTES_CTE, day_sql
 from candleworks.schemas import CANDLES, TRADE_TICKS
+from candleworks.scratch import materialize
 from candleworks.session import overridden
 from tests.builders import candle
 from tests.comparison import rows_of, run_sql, to_pandas
@@ -217,6 +218,14 @@ def test_hidden_regimes_are_recovered_across_scales_gaps_and_bad_prints(frame):
     assert right.groupby(known["symbol"]).mean().min() > 0.93
 
 
+def test_frequent_bad_prints_do_not_become_a_regime(frame):
+    rng = np.random.default_rng(2)
+    log_closes = np.cumsum(rng.normal(0, 0.01, 2000)) + 3 * (rng.random(2000) < 0.02)
+    rows = hourly_candles("A-USD", np.diff(log_closes))
+    model = regimes.fit_regimes(materialize(regimes.shock_histories(frame(CANDLES, rows))))
+    assert model.scales[1] < 2 * model.scales[0]
+
+
 def simulated_minute(rng, price, unit, kind):
     """The prices and sizes of one minute's trades, made up to be ordinary or of a given kind."""
     n = 1 + rng.poisson(5)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from candleworks.operators.joins import join_lookup
+from candleworks.operators import joins
 from candleworks.queries import named_queries
 from candleworks.session import overridden
 
@@ -39,7 +39,6 @@ def own_scans(plan):
         ("ema_macd", 1),
         ("running_vwap", 1),
         ("build_candles", 1),
-        ("approx_large_trades", 1),
         ("stitch_history_and_live", 2),
         ("reconcile_trades_with_candles", 2),
         ("request_completeness", 2),
@@ -52,6 +51,11 @@ def test_each_table_is_scanned_once_inside_the_jvm(spark, awkward_dir, name, n_t
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python|Pandas", plan)
 
 
+def test_large_trades_are_picked_before_any_shuffle(spark, awkward_dir):
+    plan = executed_plan(QUERIES["approx_large_trades"](spark, awkward_dir))
+    assert "Exchange hashpartitioning" not in plan.split("BroadcastHashJoin")[1]
+
+
 def test_a_range_query_prunes_by_folder_month_and_time(spark, awkward_dir):
     (scan,) = own_scans(executed_plan(QUERIES["query_range"](spark, awkward_dir)))
     assert "granularity=60/symbol=ZORVA-USD]" in scan
@@ -74,9 +78,13 @@ def test_payloads_are_parsed_once(spark, awkward_dir, name):
     assert executed_plan(QUERIES[name](spark, awkward_dir)).count("from_json(") == 1
 
 
-def test_a_lookup_spreads_its_hot_key_over_all_tasks(spark):
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_lookup_is_broadcast_only_if_small_and_never_piles_up_a_key(spark, monkeypatch, fits):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10**6 if fits else 10**3)
     rows = spark.range(4000).withColumn("key", F.expr("if(id % 10 = 0, id, 1)"))
+    lookup = joins.Lookup(spark.range(4000).toDF("key"), ["key"])
     with overridden(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = join_lookup(rows, spark.range(4000).toDF("key"), ["key"], ["id"])
+        joined = lookup.attach_to(rows, spread_by="id")
+        assert ("BroadcastHashJoin" in executed_plan(joined)) == fits
         sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 2000
