@@ -9,7 +9,7 @@ from candleworks.analytics.returns import daily_closes
 from candleworks.functions.symbols import base_asset, quote_asset
 from candleworks.functions.times import utc_day
 from candleworks.operators.joins import salted_join
-from candleworks.scratch import materialize
+from candleworks.scratch import write_out
 
 
 def quote_premium(minutes: DataFrame, quote: str = "USDT", against: str = "USD") -> DataFrame:
@@ -41,7 +41,7 @@ def dollar_rates(minutes: DataFrame) -> DataFrame:
     chain get nulls. All days are searched breadth-first together, one pass per hop.
     """
     node = ["day", "asset"]
-    arcs = materialize(
+    arcs = write_out(
         daily_closes(minutes)
         .withColumns({"base": base_asset("symbol"), "quote": quote_asset("symbol")})
         .where("base IS NOT NULL")
@@ -65,7 +65,7 @@ def dollar_rates(minutes: DataFrame) -> DataFrame:
         )
         # Links go both ways, so a step can only lead back into the last two levels.
         known = reduce(DataFrame.unionByName, levels[-2:])
-        frontier = materialize(reached.join(known, node, "left_anti"))
+        frontier = write_out(reached.join(known, node, "left_anti"))
         if frontier.isEmpty():
             return assets.join(reduce(DataFrame.unionByName, levels), node, "left")
         levels.append(frontier)

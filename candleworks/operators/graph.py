@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.operators.joins import salted_join
-from candleworks.scratch import materialize
+from candleworks.scratch import write_out
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
@@ -42,12 +42,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014): even a long chain collapses in a few
     passes, and the number of edges never grows.
     """
-    edges = materialize(
+    edges = write_out(
         links.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = write_out(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")

@@ -48,6 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, through a Parquet table. Use it in loops that join.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen
+    passes that number is so long that planning never ends. A table starts again from its files.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, new_folder(spark, "pass"))
+    rows.write.parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(folder.as_pattern())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a ``with`` block. Lineage is kept, so lost blocks are recomputed."""

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.schemas import LANDED_TABLES
+from candleworks.sources.files import Location
 from candleworks.sources.partitioned import PartitionedTable
 
 _log = logging.getLogger(__name__)
@@ -32,4 +33,4 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
         table.create(rows)
         return table.read()
     rows.write.parquet(path, mode="errorifexists")
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(Location(spark, path).as_pattern())

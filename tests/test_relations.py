@@ -26,6 +26,11 @@ def test_components_of_a_long_chain_a_star_and_a_ring(frame):
     assert rows_of(connected_components(frame("a int, b int", links))) == sorted(expected)
 
 
+def test_a_chain_of_many_thousands_collapses(spark):
+    chain = spark.range(20_000).selectExpr("id", "id + 1")
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 20_000)]
+
+
 @pytest.mark.parametrize(
     ("relate", "sql"),
     [(closest_peers, CORRELATED_PEERS_SQL), (linked_clusters, CORRELATION_CLUSTERS_SQL)],
