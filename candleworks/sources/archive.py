@@ -2,23 +2,27 @@
 
 Spark's Parquet source can handle neither side. Such files got their types from their values, so
 a column is an integer in one file and a double in the next, and the folders aren't named
-``column=value``. Spark therefore lists the files and distributes the work, and its tasks read and
-write them through Arrow.
+``column=value``. Spark therefore distributes the work, and its tasks list, read and write the files
+through Arrow.
 """
 
+import math
+import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candleworks.functions.times import instant, year_month
 from candleworks.operators.joins import across_all_cores
 from candleworks.schemas import VALUES, VALUES_DDL
 from candleworks.scratch import materialize
+from candleworks.session import task_count
 from candleworks.sources.files import Location
 
 _ROW = pa.schema([("time", pa.int64()), *((name, pa.float64()) for name in VALUES)])
@@ -26,6 +30,39 @@ _EXPORTED_ROW = _ROW.append(pa.field("timestamp", pa.timestamp("us", tz="UTC")))
 _EXPORTED_FILE = "part-00000.parquet"
 _PARQUET_MAGIC = b"PAR1"
 
+# Transaction logs, the folders of unfinished writes, and hidden files.
+_BOOKKEEPING = re.compile(r"_delta_log/|_temporary/|\.spark-staging-.*/|\.[^/]*")
+
+
+def _explore(
+    system: arrow_fs.FileSystem, prefix: str, enough: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace folders, which end in a slash, by their content until ``enough`` paths wait."""
+    for batch in batches:
+        waiting, files = deque(batch["path"].to_pylist()), []
+        while 0 < len(waiting) < enough:
+            path = waiting.popleft()
+            if not path.endswith("/"):
+                files.append(path)
+                continue
+            for entry in system.get_file_info(arrow_fs.FileSelector(prefix + path)):
+                name = entry.base_name + ("" if entry.is_file else "/")
+                if not _BOOKKEEPING.fullmatch(name):
+                    waiting.append(path + name)
+        yield pa.record_batch({"path": pa.array([*files, *waiting], pa.string())})
+
+
+def list_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The ``path`` of every file in an archive, relative to it and starting with a slash.
+
+    One task opens the top folders, and all tasks share out what lies below them.
+    """
+    explore = partial(_explore, *Location(spark, archive_dir).for_tasks())
+    root = spark.range(1, numPartitions=1).selectExpr("'/' AS path")
+    top = root.mapInArrow(partial(explore, 4 * task_count(spark)), "path string")
+    files = across_all_cores(top, "path").mapInArrow(partial(explore, math.inf), "path string")
+    return materialize(files)
+
 
 def _widened(batch: pa.RecordBatch, path: str) -> pa.RecordBatch:
     """Bring a file's columns to the declared types. A column that the file lacks is null."""
@@ -67,16 +104,6 @@ def read_files(files: DataFrame, archive_dir: str) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The ``path`` of every file in an archive, relative to it and starting with a slash.
-
-    Transaction logs are left out, as is everything else whose name starts with ``_`` or ``.``.
-    """
-    root = Location(spark, archive_dir)
-    files = spark.read.load(root.as_pattern(), "binaryFile", recursiveFileLookup=True)
-    return files.select(F.substr("path", F.lit(len(str(root)) + 1)).alias("path"))
-
-
 def _replace_month(system: arrow_fs.FileSystem, folder: str, rows: pa.Table) -> None:
     """Make ``rows`` the one data file of ``folder``, which appears by an atomic move."""
     system.create_dir(folder)

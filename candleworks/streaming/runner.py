@@ -28,8 +28,13 @@ DRAIN = Pace()
 
 def stream_landed(spark: SparkSession, table: str, folder: str, pace: Pace) -> DataFrame:
     """Follow the files arriving in ``folder`` with the declared schema of the landed ``table``."""
-    reader = spark.readStream.schema(LANDED_TABLES[table])
-    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(LANDED_TABLES[table])
+        .option("maxBytesPerTrigger", pace.bytes_per_batch)
+        # By default, a file that is a week older than the newest one is silently ignored.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+    )
 
 
 def start_batches(

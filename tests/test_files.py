@@ -56,6 +56,14 @@ def test_import_takes_mixed_types_skips_logs_and_keeps_strays_aside(spark, tmp_p
     assert rows_of(strays, "path", "time", "close") == [("/A-USD/loose.parquet", FEBRUARY, None)]
 
 
+def test_listing_finds_every_file_of_a_wide_archive_under_any_name(spark, tmp_path):
+    symbols = ["_A-USD", ".B-USD", "C:D-USD", *(f"S{number}-USD" for number in range(60))]
+    paths = [f"/old/data/{name}/2024/0{month}.parquet/a" for name in symbols for month in (1, 2)]
+    for path in [*paths, "/old/.a.crc", "/old/_temporary/0/a"]:
+        write_table(tmp_path / path[1:], DOUBLES, [])
+    assert rows_of(list_files(spark, str(tmp_path))) == [(path,) for path in sorted(paths)]
+
+
 def test_a_damaged_parquet_file_is_an_error(spark, tmp_path):
     (tmp_path / "cut.parquet").write_bytes(b"PAR1 and then nothing useful")
     with pytest.raises(PythonException, match="Parquet"):

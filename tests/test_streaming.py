@@ -1,5 +1,6 @@
 """Streams under the worst delivery: shuffled rows, late copies, stops and repeated batches."""
 
+import os
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -186,6 +187,16 @@ def test_a_backlog_is_drained_in_several_batches(spark, tmp_path):
     assert rows_of(store.read(), "symbol", "ym") == [("S0-USD", 202402), ("S1-USD", 202001)]
 
 
+def test_a_file_restored_with_an_old_date_is_not_ignored(spark, tmp_path):
+    ingest = Ingest(spark, tmp_path)
+    for number, modified in enumerate([time.time(), 1]):
+        file = tmp_path / f"in/{number}.parquet"
+        write_table(file, API_RESPONSES, [response(number, [element(FEBRUARY + 60 * number)])])
+        os.utime(file, (modified, modified))
+        ingest.start(f"{tmp_path}/in").awaitTermination()
+    assert ingest.read().count() == 2
+
+
 def test_a_paced_stream_keeps_running_and_picks_up_new_files(spark, tmp_path):
     (tmp_path / "in").mkdir()
     store = CandleStore(spark, str(tmp_path / "store"))
