@@ -30,9 +30,14 @@ def current_candles(candles: DataFrame) -> DataFrame:
     return greatest_rows(candles, CANDLE_KEY, ("version", *VALUES)).select(*CANDLE_COLUMNS)
 
 
+def good_minutes(distinct_candles: DataFrame) -> DataFrame:
+    """Like :func:`minute_candles`, without a shuffle, for a store that holds each candle once."""
+    return distinct_candles.where(f"granularity = {MINUTE} AND {_HAS_PRICES}")
+
+
 def minute_candles(candles: DataFrame) -> DataFrame:
     """The current one-minute candles that have four positive prices: the input of analytics."""
-    return current_candles(candles.where(f"granularity = {MINUTE}")).where(_HAS_PRICES)
+    return good_minutes(current_candles(candles))
 
 
 def merge_histories(sources: Mapping[str, DataFrame]) -> DataFrame:

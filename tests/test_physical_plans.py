@@ -56,6 +56,11 @@ def test_large_trades_are_picked_before_any_shuffle(spark, awkward_dir):
     assert "Exchange hashpartitioning" not in plan.split("BroadcastHashJoin")[1]
 
 
+def test_analytics_read_only_minute_candles(spark, awkward_dir):
+    (scan,) = own_scans(executed_plan(QUERIES["daily_returns"](spark, awkward_dir)))
+    assert "EqualTo(granularity,60)" in scan
+
+
 def test_a_range_query_prunes_by_folder_month_and_time(spark, awkward_dir):
     (scan,) = own_scans(executed_plan(QUERIES["query_range"](spark, awkward_dir)))
     assert "granularity=60/symbol=ZORVA-USD]" in scan
