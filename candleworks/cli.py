@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from candleworks.market import GRANULARITIES, MINUTE
 from candleworks.plans.archives import export_folders, import_folders
-from candleworks.plans.backfill import download, download_list
+from candleworks.plans.backfill import download, same_request, strict_ranges
+from candleworks.plans.collector import queue_gaps, queue_outstanding
 from candleworks.plans.maintenance import compact
 from candleworks.queries import named_queries
 from candleworks.session import build_session
@@ -36,6 +37,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder with one NAME.parquet per landed table"},
     "--store": {"default": "data", "help": "folder of the candle store (default: data)"},
     "--responses": {"required": True, "help": "landed responses, as Parquet"},
+    "--queue": {"required": True, "help": "folder from which the collector takes its work"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its position"},
     "--start": {"help": "ISO date or date-time (default: 2012-01-01)"},
     "--end": {"help": "ISO date or date-time (default: now)"},
@@ -46,15 +48,31 @@ _ARGUMENTS = {
 }
 
 
+def _symbols(spark: SparkSession, list_file_or_symbol: str) -> DataFrame:
+    if Location(spark, list_file_or_symbol).exists():
+        return read_list(spark, list_file_or_symbol)
+    if "-USD" not in list_file_or_symbol:
+        raise ValueError(f"{list_file_or_symbol} is neither a list file nor a symbol with -USD.")
+    return spark.range(1).select(F.lit(list_file_or_symbol).alias("symbol"))
+
+
+def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Queue for the collector the windows of a backfill that haven't been answered yet."""
+    requests = same_request(_symbols(spark, args.symbols), args.start, args.end, args.granularity)
+    responses = read_landed(spark, "api_responses", args.responses)
+    return queue_outstanding(strict_ranges(requests), responses, args.queue)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the landed history of a symbol, or of every symbol in a list."""
+    symbols = _symbols(spark, args.symbols)
     responses = read_landed(spark, "api_responses", args.responses)
-    details = responses, args.store, args.start, args.end, args.granularity
-    if Location(spark, args.symbols).exists():
-        return download_list(args.symbols, *details)
-    if "-USD" not in args.symbols:
-        raise ValueError(f"{args.symbols} is neither a list file nor a symbol containing -USD.")
-    return download(spark.range(1).select(F.lit(args.symbols).alias("symbol")), *details)
+    return download(symbols, responses, args.store, args.start, args.end, args.granularity)
+
+
+def _refetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Queue for the collector the fewest windows that cover the store's holes."""
+    return queue_gaps(CandleStore(spark, args.store).read(), args.queue)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,7 +120,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
+    "plan": (_plan, "symbols --responses --queue --start --end --granularity --output"),
     "backfill": (_backfill, "symbols --responses --store --start --end --granularity --output"),
+    "refetch": (_refetch, "--store --queue --output"),
     "query": (_query, "symbol first last --store --granularity --output"),
     "compact": (_compact, "--store --output"),
     "import": (_import, "archive --store --granularity --output"),

@@ -128,7 +128,8 @@ def test_resampling_refuses_widths_that_split_minutes(frame):
 
 
 def test_coverage_of_a_series_with_one_hole(frame):
-    stored = frame(CANDLES, [candle(NOON + offset) for offset in (0, 60, 60, 300)])
+    off_the_grid = [candle(NOON + 130), candle(NOON, width=0), candle(NOON, width=-60)]
+    stored = frame(CANDLES, [candle(NOON + offset) for offset in (0, 60, 60, 300)] + off_the_grid)
     asked = frame(RANGES, [(1, "A-USD", 60, NOON - 90, NOON + 400), (2, "B-USD", 60, NOON, NOON)])
     assert rows_of(coverage.series_gaps(stored)) == [("A-USD", 60, NOON + 120, NOON + 240, 3)]
     assert rows_of(coverage.first_times(asked, stored)) == [(1, "A-USD", NOON)]

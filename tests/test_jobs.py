@@ -16,6 +16,7 @@ from candleworks.plans.collector import (
 from candleworks.plans.maintenance import quarantine_faults
 from candleworks.schemas import API_RESPONSES, BACKFILL_REQUESTS, CANDLES, TICKER_MESSAGES
 from candleworks.scratch import new_folder, shared_folder
+from candleworks.sources.store import CandleStore
 from tests.builders import candle, element, message, response
 from tests.comparison import rows_of
 from tests.made_up_market import FEBRUARY, MARCH, NOW, write_table
@@ -122,6 +123,17 @@ def test_the_command_line_from_landing_to_export_and_back(spark, tmp_path, capsy
     assert rows_of(spark.read.parquet(f"{tmp_path}/prices")) == [("B-EUR", 7.25, 1)]
 
 
+def test_the_command_line_queues_work_for_the_collector(spark, frame, tmp_path):
+    (tmp_path / "nothing").mkdir()
+    dates = "--start 2024-02-01 --end 2024-02-01T06:00:00"
+    main(f"plan A-USD {dates} --responses {tmp_path}/nothing --queue {tmp_path}/first".split())
+    assert queued(spark, tmp_path / "first") == [(0, 17999), (18000, 21600)]
+    store = CandleStore(spark, f"{tmp_path}/store")
+    store.append(frame(CANDLES, [candle(FEBRUARY), candle(FEBRUARY + 180)]))
+    main(f"refetch --store {tmp_path}/store --queue {tmp_path}/second".split())
+    assert queued(spark, tmp_path / "second") == [(60, 120)]
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
