@@ -6,11 +6,12 @@ size, so that thin and busy, tame and wild symbols all teach the same model. A r
 which therefore say nothing about the regime. Regimes may switch every hour, observed or not.
 
 Training is expectation-maximization. In each pass, tasks run the forward-backward algorithm over
-their symbols, and Spark adds up the nine numbers from which the next model follows.
+their symbols, and Spark adds up the few statistics from which the next model follows.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,15 @@ _T_DENSITY_AT_ZERO = 0.3867
 _BAD_PRINT_SHARE = 0.01
 _BAD_PRINT_SCALE = 50
 
+# A regime is more likely to last another hour than to end.
+_FASTEST_LEAVE = 0.49
+
+# Expected values per regime: shocks emitted, their weighted squares, hours spent, and exits.
+_STATISTICS = (
+    "regime int, log_likelihood double, n_shocks double, squares double, n_hours double, "
+    "n_exits double"
+)
+
 
 @dataclass(frozen=True)
 class RegimeModel:
@@ -94,38 +104,52 @@ def _hourly_moves(model: RegimeModel, hours: np.ndarray, pairs: np.ndarray) -> n
     return one_hour * np.einsum("pqab,pai,qjb->ij", ends, parts, parts)
 
 
-def _statistics(model: RegimeModel, times: np.ndarray, shocks: np.ndarray) -> np.ndarray:
-    """One symbol's log-likelihood, and per regime its weight, squared shocks and moves."""
+def _statistics(model: RegimeModel, times: np.ndarray, shocks: np.ndarray) -> list[tuple]:
+    """What one symbol says about each regime, as two rows of ``_STATISTICS``."""
     pairs, log_likelihood = _posteriors(model, times, shocks)
     weights = pairs.sum(axis=1) * model.genuine_densities(shocks) / model.densities(shocks)
     squares = shocks[:, None] ** 2 * (1 + 1 / _DEGREES_OF_FREEDOM) / model.spread(shocks)
     moves = _hourly_moves(model, np.diff(times) / HOUR, pairs[1:])
-    return np.hstack([log_likelihood, weights.sum(axis=0), (weights * squares).sum(axis=0), *moves])
+    return [
+        (
+            regime,
+            log_likelihood,
+            weights[:, regime].sum(),
+            weights[:, regime] @ squares[:, regime],
+            moves[regime].sum(),
+            moves[regime, 1 - regime],
+        )
+        for regime in (0, 1)
+    ]
 
 
 def _improve(model: RegimeModel, histories: DataFrame) -> tuple[RegimeModel, float]:
     """One training pass: the next model, and the mean log-likelihood of the given one."""
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(9)
+    def observe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for times, shocks in zip(batch["times"], batch["shocks"]):
                 # Unchanged prices would let the calm regime shrink to a point.
                 if (moved := shocks != 0).any():
-                    totals += _statistics(model, times[moved], shocks[moved])
-        yield pd.DataFrame({"totals": [totals]})
-
-    sums = (f"coalesce(sum(totals[{place}]), 0)" for place in range(9))
-    totals = histories.mapInPandas(add_up, "totals array<double>").selectExpr(*sums).first()
-    (log_likelihood,), weights, squares, *moves = np.split(np.array(totals), [1, 3, 5, 7])
+                    rows += _statistics(model, times[moved], shocks[moved])
+            yield pd.DataFrame(rows)
+
+    statistics = histories.mapInPandas(observe, _STATISTICS)
+    sums = (F.sum(name).alias(name) for name in statistics.drop("regime").columns)
+    totals = statistics.groupBy("regime").agg(*sums).collect()
+    if not totals:
+        return model, 0.0
     # One imagined observation from the given model keeps an unused regime well defined.
-    scales = np.sqrt((squares + np.square(model.scales)) / (weights + 1))
-    leave = (np.array([moves[0][1], moves[1][0]]) + model.leave) / (np.sum(moves, axis=1) + 1)
-    order = scales.argsort()
-    improved = RegimeModel(
-        tuple(scales[order].tolist()), tuple(leave[order].clip(1e-6, 0.49).tolist())
+    calmest_first = sorted(
+        (
+            sqrt((total.squares + model.scales[total.regime] ** 2) / (total.n_shocks + 1)),
+            min((total.n_exits + model.leave[total.regime]) / (total.n_hours + 1), _FASTEST_LEAVE),
+        )
+        for total in totals
     )
-    return improved, log_likelihood / max(weights.sum(), 1)
+    n_shocks = sum(total.n_shocks for total in totals)
+    return RegimeModel(*zip(*calmest_first)), totals[0].log_likelihood / max(n_shocks, 1)
 
 
 def shock_histories(minutes: DataFrame) -> DataFrame:

@@ -193,10 +193,9 @@ def test_regime_posteriors_equal_a_sum_over_all_hourly_paths():
         chance *= model.densities(shocks)[np.arange(4), path[hours]].prod()
         total, turbulent = total + chance, turbulent + chance * path[hours]
         np.add.at(moves, (path[:-1], path[1:]), chance)
-    found = regimes._statistics(model, hours * HOUR, shocks)
-    assert found[0] == pytest.approx(np.log(total))
-    assert found[5:] == pytest.approx(moves.ravel() / total)
-    pairs, _ = regimes._posteriors(model, hours * HOUR, shocks)
+    pairs, log_likelihood = regimes._posteriors(model, hours * HOUR, shocks)
+    assert log_likelihood == pytest.approx(np.log(total))
+    assert regimes._hourly_moves(model, np.diff(hours), pairs[1:]) == pytest.approx(moves / total)
     assert pairs[:, :, 1].sum(axis=1) == pytest.approx(turbulent / total)
 
 
@@ -257,3 +256,18 @@ def test_planted_anomalies_outscore_ordinary_minutes_and_get_their_kind(frame):
     assert area_under_curve(known["score"], known["truth"] != "normal") > 0.99
     recall = (known["kind"] == known["truth"]).groupby(known["truth"]).mean()
     assert recall["normal"] > 0.99 and recall.min() > 0.85
+
+
+def test_every_hourly_return_gets_a_regime(spark, data_dir):
+    hours = from_minutes(data_dir, "SELECT DISTINCT symbol, time // 3600 FROM minutes")
+    labelled = to_pandas(models.volatility_regimes(spark, data_dir))
+    assert len(labelled) == len(hours) - hours["symbol"].nunique()
+    assert labelled["p_turbulent"].between(0, 1).all()
+    assert set(labelled["regime"]) == {"calm", "turbulent"}
+
+
+def test_every_minute_gets_a_score_and_impossible_ones_stand_out(spark, data_dir):
+    minutes = from_minutes(data_dir, "SELECT symbol, time, low > high AS impossible FROM minutes")
+    scored = to_pandas(models.score_candle_anomalies(spark, data_dir)).merge(minutes, how="outer")
+    assert len(scored) == len(minutes) and scored.notna().all(axis=None)
+    assert "normal" not in set(scored[scored["impossible"]]["kind"])
