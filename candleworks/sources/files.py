@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
 import re
+import uuid
 from copy import copy
+from typing import Self
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -19,7 +21,7 @@ class Location:
     def __str__(self) -> str:
         return self._text
 
-    def __truediv__(self, name: str) -> "Location":
+    def __truediv__(self, name: str) -> Self:
         child = copy(self)
         child._text = f"{self._text}/{name}"
         return child
@@ -32,7 +34,7 @@ class Location:
         """Tell whether there is a file or folder here."""
         return self._system.exists(self._hadoop_path(self._text))
 
-    def children(self) -> list["Location"]:
+    def children(self) -> list[Self]:
         """The entries of this folder; none if it doesn't exist."""
         entries = self._system.listStatus(self._hadoop_path(self._text)) if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
@@ -41,11 +43,18 @@ class Location:
         """Create an empty file here."""
         self._system.createNewFile(self._hadoop_path(self._text))
 
-    def discard(self) -> None:
-        """Remove a working file or folder that the caller has just made."""
-        self._system.delete(self._hadoop_path(self._text), True)
-
     def for_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
         """This place as an Arrow file system and path, which Python tasks can use."""
         uri = self._hadoop_path(self._text).toUri().toASCIIString()
         return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+class WorkFolder(Location):
+    """A folder under a new, unique name. Only these, and their content, can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: Location):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        """Remove this folder or file."""
+        self._system.delete(self._hadoop_path(self._text), True)

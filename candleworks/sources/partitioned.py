@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 from candleworks.operators.joins import Lookup
 from candleworks.scratch import cached
 from candleworks.session import overridden, task_count
-from candleworks.sources.files import Location
+from candleworks.sources.files import Location, WorkFolder
 
 _log = logging.getLogger(__name__)
 
@@ -127,7 +127,7 @@ class PartitionedTable:
         stop in between would lose it. So the new content is first saved under ``_pending``, from
         where :meth:`recover` can finish the job.
         """
-        pending = self._root / f"_pending/{uuid.uuid4().hex}"
+        pending = WorkFolder(self.spark, self._root / "_pending")
         self._complete(rows).write.parquet(str(pending))
         ready = pending / "_READY"
         ready.touch()
