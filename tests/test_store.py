@@ -1,6 +1,7 @@
 """The candle store: layout, pruned reads, and updates that survive a stop."""
 
 import shutil
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.errors import AnalysisException
 from candleworks.market import DAY
 from candleworks.plans.maintenance import DailyRollup, compact
 from candleworks.schemas import CANDLE_COLUMNS, CANDLES
+from candleworks.session import overridden
 from candleworks.sources import partitioned
 from candleworks.sources.store import CandleStore
 from tests.builders import candle
@@ -74,6 +76,13 @@ def test_a_range_is_inclusive_and_ascending(store, frame):
     assert store.query("A-USD", "2024-02-02", "2024-01-01").isEmpty()
 
 
+def test_the_copies_of_one_candle_are_sorted_by_several_tasks(spark, store, frame):
+    store.append(frame(CANDLES, [candle(FEBRUARY)] * 2000 + [candle(MARCH)]))
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = store.query("A-USD", FEBRUARY, MARCH).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 2001 and max(Counter(tasks).values()) < 1000
+
+
 def test_a_symbol_is_data_and_never_a_pattern(store, frame):
     names = [*MISTYPED, "A-USD", "a-usd", "*", "A-US?", "{A-USD,x}", "}", "\\", "' OR 1=1", "007"]
     store.append(frame(CANDLES, [candle(FEBRUARY, float(i), name) for i, name in enumerate(names)]))
