@@ -15,20 +15,12 @@ BROADCAST_BYTES = 32 << 20
 _SALTS = 16
 
 
-def _is_small(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, which should be materialized, against ``BROADCAST_BYTES``."""
     (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
     return (size or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute one side of a join and let its real size choose between broadcast and shuffle.
-
-    Spark's own estimate is far too low after a generator has multiplied the rows.
-    """
-    table = materialize(table)
-    return table.hint("broadcast" if _is_small(table) else "merge")
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -53,7 +45,7 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str] = ("symbol",)):
         self.table = materialize(table)
         self._on = list(on)
-        self._is_small = _is_small(self.table)
+        self._is_small = fits_broadcast(self.table)
 
     def attach_to(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Add this table's columns to ``rows``, which may be a stream."""
