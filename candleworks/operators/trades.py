@@ -3,7 +3,7 @@
 ``seq`` and ``pos`` identify a trade, and trades happen in the order of ts, seq and pos.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import bucket_start, utc_day
@@ -11,6 +11,7 @@ from candleworks.market import HOUR, MICROS_PER_SECOND
 from candleworks.operators.joins import with_known_keys
 from candleworks.operators.ordered import (
     BLOCK_ROW_LIMIT,
+    Frame,
     Total,
     is_crowded,
     with_even_blocks,
@@ -94,35 +95,37 @@ def with_board_price(
 
 
 def count_confirmations(
-    ticks: DataFrame, trades: DataFrame, before: int = 60, after: int = 1
+    ticks: DataFrame,
+    trades: DataFrame,
+    before: int = 60,
+    after: int = 1,
+    block_rows: int = BLOCK_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``n_trades`` to each tick: the distinct trades at exactly its symbol and price.
 
     They count from ``before`` seconds ahead of the tick to ``after`` seconds past it. A pegged
-    symbol repeats one price all day, so ticks and trades are never paired. Within a few minutes
-    of one price, the count is the difference of two running counts.
+    symbol repeats one price all day, so ticks and trades are never paired. Each trade raises a
+    running count while it can confirm a tick. If one price has more than ``block_rows`` such
+    steps, they are cut into even blocks.
     """
-    back, ahead = before * MICROS_PER_SECOND, after * MICROS_PER_SECOND
-    width = 5 * (back + ahead + 1)
-    micros = F.unix_micros("ts")
-    cells = F.array(bucket_start(micros - ahead, width), bucket_start(micros + back, width))
+    level, order = ["symbol", "price"], ["micros", "is_tick", "seq", "pos"]
+    opens = f"unix_micros(ts) - {after * MICROS_PER_SECOND}"
+    closes = f"unix_micros(ts) + {before * MICROS_PER_SECOND + 1}"
+    steps = trades.selectExpr(
+        *level, "seq", "pos", f"stack(2, {opens}, 1, {closes}, -1) AS (micros, step)"
+    )
     events = (
-        trades.groupBy("symbol", "price", "ts")
-        .agg(F.count("*").alias("n"))
-        .withColumn("cell", F.explode(F.array_distinct(cells)))
-        .unionByName(
-            ticks.withColumns({"n": F.lit(0), "cell": bucket_start(micros, width)}),
-            allowMissingColumns=True,
-        )
+        ticks.selectExpr("*", "unix_micros(ts) AS micros", "0 AS step")
+        .unionByName(steps, allowMissingColumns=True)
+        .withColumn("is_tick", F.expr("step = 0"))
     )
-    in_cell = Window.partitionBy("symbol", "price", "cell").orderBy(micros)
-
-    def traded_until(offset: int) -> Column:
-        so_far = in_cell.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("n").over(so_far), F.lit(0))
-
-    counted = events.withColumn("n_trades", traded_until(ahead) - traded_until(-back - 1))
-    return counted.where("n = 0").select(*ticks.columns, "n_trades")
+    if is_crowded(events, ["symbol"], F.col("price"), block_rows):
+        blocked = with_even_blocks(events, level, order)
+        counted = with_totals(blocked, level, order, "block", n_trades=Total("sum", "step"))
+    else:
+        so_far = Frame.THROUGH.window(level, order)
+        counted = events.withColumn("n_trades", F.sum("step").over(so_far))
+    return counted.where("is_tick").select(*ticks.columns, "n_trades")
 
 
 def session_pieces(trades: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

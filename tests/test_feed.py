@@ -3,6 +3,7 @@
 from candleworks.operators import ticker, trades
 from candleworks.queries.feed import RUNNING_VWAP_SQL, TRADES_WITH_BOARD_PRICE_SQL
 from candleworks.queries.inputs import landed, ticks
+from candleworks.queries.streams import STREAM_CONFIRM_TICKS_SQL
 from candleworks.schemas import TICKER_MESSAGES, TRADE_TICKS
 from candleworks.session import overridden
 from tests.builders import message, trade
@@ -43,3 +44,11 @@ def test_crowded_hours_give_the_same_results(spark, awkward_dir):
         priced = trades.with_board_price(captured, ticks(spark, awkward_dir), block_rows=5)
     assert_same_rows(averaged.toArrow(), run_sql(awkward_dir, RUNNING_VWAP_SQL))
     assert_same_rows(priced.toArrow(), run_sql(awkward_dir, TRADES_WITH_BOARD_PRICE_SQL))
+
+
+def test_a_crowded_price_gives_the_same_confirmations(spark, awkward_dir):
+    captured = landed(spark, awkward_dir, "trade_ticks").distinct()
+    quoted = ticks(spark, awkward_dir).distinct()
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        counted = trades.count_confirmations(quoted, captured, block_rows=5).drop("ts")
+    assert_same_rows(counted.toArrow(), run_sql(awkward_dir, STREAM_CONFIRM_TICKS_SQL))
