@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.scratch import materialize
@@ -14,6 +14,9 @@ BROADCAST_BYTES = 32 << 20
 # A power of two.
 _SALTS = 16
 
+# A key is worth splitting into pieces of no fewer rows than this.
+_PIECE_ROWS = 256
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, which should be materialized, against ``BROADCAST_BYTES``."""
@@ -35,6 +38,33 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def balanced_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`salted_join`, but only heavy keys are split, over up to all tasks.
+
+    So nearly all rows of ``table`` are shuffled just once. ``rows`` are read a second time to count
+    their keys. Only the heaviest keys are broadcast, one per task: any other key has less than one
+    task's share of the rows.
+    """
+    tasks = task_count(rows.sparkSession)
+    heavy = F.broadcast(
+        rows.groupBy(*on)
+        .agg(F.least(F.ceil(F.count("*") / _PIECE_ROWS), F.lit(tasks)).alias("_pieces"))
+        .where("_pieces > 1")
+        .orderBy(F.desc("_pieces"), *on)
+        .limit(tasks)
+    )
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(heavy, list(on), "left").withColumn("_salt", salt).drop("_pieces")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by), pieces))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table with one row per key, computed and measured once for any number of joins.
 

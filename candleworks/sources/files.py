@@ -43,6 +43,11 @@ class Location:
         """Create an empty file here."""
         self._system.createNewFile(self._hadoop_path(self._text))
 
+    def rename(self, target: str) -> None:
+        """Give this file the path ``target``, which must be free."""
+        if not self._system.rename(self._hadoop_path(self._text), self._hadoop_path(target)):
+            raise OSError(f"Could not rename {self} to {target}.")
+
     def for_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
         """This place as an Arrow file system and path, which Python tasks can use."""
         uri = self._hadoop_path(self._text).toUri().toASCIIString()
