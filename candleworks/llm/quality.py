@@ -6,26 +6,21 @@ These soft labels train a logistic regression on hashed word features (Ratner et
 also judges the texts on which the heuristics abstain or disagree.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, StructType
 
 from candleworks.llm.text import (
     Words,
     map_texts,
     matches,
     offsets_of,
+    ranges,
     scramble,
     string_hashes,
     text_chunks,
@@ -65,6 +60,14 @@ _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 5.0
 
 _FEATURE_BITS = 16
 
+# The scorer is the average of those that tasks train on shards of at most so many examples.
+_SHARD_EXAMPLES = 2500
+_STEPS, _STEP_EXAMPLES, _STEP_RATE = 3000, 32, 3.0
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + np.tanh(log_odds / 2) / 2
+
 
 def _earlier(words: Words, distance: int) -> np.ndarray:
     codes = words.codes
@@ -127,7 +130,7 @@ class LabelModel(NamedTuple):
             + (votes == GOOD) @ np.log(self.right_on_good / (1 - self.right_on_bad))
             + (votes == BAD) @ np.log((1 - self.right_on_good) / self.right_on_bad)
         )
-        return 1 / (1 + np.exp(-log_odds))
+        return _chance(log_odds)
 
 
 def fit_label_model(votes: np.ndarray, n_texts: np.ndarray) -> LabelModel:
@@ -186,13 +189,13 @@ class QualityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The chance that a text is good. A null text, or one without words, scores 0."""
 
-        def chance(texts: pa.Array) -> pa.Array:
+        def judge(texts: pa.Array) -> pa.Array:
             words = Words(texts)
             row, feature, value = _hashed_features(words, _word_traits(words))
             margin = np.bincount(row, self.weights[feature] * value, len(texts)) + self.intercept
-            return pa.array(np.where(words.counts > 0, 0.5 + np.tanh(margin / 2) / 2, 0))
+            return pa.array(np.where(words.counts > 0, _chance(margin), 0))
 
-        return map_texts(chance, "double", text)
+        return map_texts(judge, "double", text)
 
     def keep(self, docs: DataFrame, min_score: float = MIN_QUALITY) -> DataFrame:
         """The rows of ``docs`` that score at least ``min_score``, with all their columns."""
@@ -220,45 +223,40 @@ def fit_quality(docs: DataFrame, max_examples: int = 20_000) -> QualityModel:
     )
 
     chosen = voted.where("pattern > 0").select("ticket").distinct().orderBy("ticket")
-    examples = (
+    n_shards = min(sum(patterns["count"].to_pylist()), max_examples) // _SHARD_EXAMPLES + 1
+    trained = (
         docs.select(ticket, whole_text().alias("text"))
         .join(F.broadcast(chosen.limit(max_examples)), "ticket", "left_semi")
-        .select("text")
         .distinct()
+        .withColumn("shard", F.pmod("ticket", F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _train_scorer(shard, labels), "shard int, weights binary")
     )
-    schema = StructType().add("features", VectorUDT()).add("good", DoubleType())
-    table = write_out(examples.mapInArrow(partial(_training_rows, labels), schema))
-    if table.isEmpty():
+    by_shard = [np.frombuffer(weights) for _, weights in sorted(trained.collect())]
+    if not by_shard:
         return QualityModel(labels, np.zeros(1 << _FEATURE_BITS), np.inf)
-    weighted = table.coalesce(4).selectExpr(
-        "features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)"
-    )
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=1e-5, standardization=False, tol=1e-4
-    ).fit(weighted.withColumn("weight", F.greatest("weight", F.lit(1e-6))))
-    return QualityModel(labels, fitted.coefficients.toArray(), fitted.intercept)
-
-
-def _training_rows(
-    labels: LabelModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each text's hashed features as a sparse vector, and its soft label."""
-    for chunk in text_chunks(batches):
-        words, n = Words(chunk["text"]), len(chunk)
+    averaged = np.mean(by_shard, axis=0)
+    return QualityModel(labels, averaged[:-1], averaged[-1])
+
+
+def _train_scorer(examples: pa.Table, labels: LabelModel) -> pa.Table:
+    """Logistic regression on one shard's soft labels by stochastic gradient; the intercept is last."""
+    parts = []
+    for chunk in text_chunks(examples.sort_by("ticket").to_batches()):
+        words = Words(chunk["text"])
         traits = _word_traits(words)
         row, feature, value = _hashed_features(words, traits)
-        offsets = offsets_of(np.bincount(row, minlength=n)).astype(np.int32)
-        parts = [
-            np.zeros(n, np.int8),
-            np.full(n, 1 << _FEATURE_BITS, np.int32),
-            pa.ListArray.from_arrays(offsets, feature.astype(np.int32)),
-            pa.ListArray.from_arrays(offsets, value),
-        ]
-        fields = list(to_arrow_type(VectorUDT.sqlType()))
-        typed = [pa.array(part).cast(field.type) for part, field in zip(parts, fields)]
-        yield pa.record_batch(
-            {
-                "features": pa.StructArray.from_arrays(typed, fields=fields),
-                "good": labels.posterior(_votes(words, traits)),
-            }
-        )
+        good = labels.posterior(_votes(words, traits))
+        parts.append((np.bincount(row, minlength=len(chunk)), feature, value, good))
+    sizes, features, values, good = map(np.concatenate, zip(*parts))
+
+    starts, weights = offsets_of(sizes), np.zeros((1 << _FEATURE_BITS) + 1)
+    for batch in np.random.default_rng(0).integers(len(good), size=(_STEPS, _STEP_EXAMPLES)):
+        cells, row = ranges(starts[batch], sizes[batch]), np.repeat(range(len(batch)), sizes[batch])
+        feature, value = features[cells], values[cells]
+        margin = np.bincount(row, weights[feature] * value, len(batch)) + weights[-1]
+        step = (good[batch] - _chance(margin)) * _STEP_RATE / len(batch)
+        np.add.at(weights, feature, step[row] * value)
+        weights[-1] += step.sum()
+    return pa.table({"shard": examples["shard"][:1], "weights": [weights.tobytes()]})
