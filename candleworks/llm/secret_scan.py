@@ -44,6 +44,8 @@ ALLOW_LIST = (
 # How far around a candidate the allow-list looks, in characters.
 _ALLOW_CONTEXT = 32
 
+_SWITCH = re.compile(r"[a-z](?=[A-Z\d])|[A-Z](?=\d)|\d(?=[A-Za-z])")
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -67,18 +69,24 @@ def sliding_entropy(string: str, window: int) -> Iterator[float]:
         yield (term[window] - total) / window
 
 
+def _switch_rate(string: str) -> float:
+    """How often a character is followed by one of another sort, as words hardly ever are."""
+    return len(_SWITCH.findall(string)) / len(string)
+
+
 @dataclass(frozen=True)
 class CharacterClass:
     """An alphabet of keys, and the entropy from which a ``window`` of it looks random.
 
-    Long words have high entropy too, so a random stretch must also match ``mixed``.
+    Long words and names have high entropy too. So a random stretch must also switch between
+    digits and letters, or from small to capital letters, at the rate ``min_switches``.
     """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
-    mixed: str
+    min_switches: float
 
     def random_stretches(self, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
         """The unions of overlapping high-entropy windows inside ``text[start:end]``."""
@@ -91,20 +99,14 @@ class CharacterClass:
                     stretches[-1][1] = at + self.window
                 else:
                     stretches.append([at, at + self.window])
-            yield from ((a, b) for a, b in stretches if re.search(self.mixed, text[a:b]))
+            yield from ((a, b) for a, b in stretches if _switch_rate(text[a:b]) >= self.min_switches)
 
 
 # About 99 in 100 random windows of each alphabet reach its threshold.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 2.95, r"\d[A-Fa-f]+\d"),
-    CharacterClass("entropy_base32", "A-Z2-7", 24, 3.5, r"\d[A-Z]+\d"),
-    CharacterClass(
-        "entropy_base64",
-        r"A-Za-z0-9+/_\-",
-        20,
-        3.6,
-        r"(\d[A-Za-z]{1,8}){2}\d|([a-z][A-Z\d]+[a-z]?){3}",
-    ),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 2.95, 0.15),
+    CharacterClass("entropy_base32", "A-Z2-7", 24, 3.5, 0.05),
+    CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", 20, 3.6, 0.25),
 )
 
 
@@ -154,7 +156,7 @@ class SecretScanner:
         for _, start, end in spans:
             covered[start:end] = b"\1" * (end - start)
         for kind, start, end in self._random_spans(text):
-            if covered.find(0, start, end) >= 0 and not self._is_allowed(text, start, end):
+            if covered.find(0, start, end) >= 0:
                 spans.append((kind, start, end))
                 covered[start:end] = b"\1" * (end - start)
         return sorted(spans, key=lambda span: span[1])
@@ -166,14 +168,17 @@ class SecretScanner:
         letters = "".join(one.alphabet for one in self.classes)
         shortest = min(one.window for one in self.classes)
         for candidate in re.finditer(f"(?<![{letters}])[{letters}]{{{shortest},}}", text):
-            for one in self.classes:
-                for start, end in one.random_stretches(text, *candidate.span()):
-                    yield one.kind, start, end
-
-    def _is_allowed(self, text: str, start: int, end: int) -> bool:
-        left = max(start - _ALLOW_CONTEXT, 0)
-        return any(
-            left + match.start() <= start and end <= left + match.end()
-            for pattern in self.allow_list
-            for match in re.finditer(pattern, text[left : end + _ALLOW_CONTEXT])
-        )
+            found = [
+                (one.kind, *stretch)
+                for one in self.classes
+                for stretch in one.random_stretches(text, *candidate.span())
+            ]
+            allowed = self._allowed_around(text, *candidate.span()) if found else []
+            for kind, start, end in found:
+                if not any(left <= start and end <= right for left, right in allowed):
+                    yield kind, start, end
+
+    def _allowed_around(self, text: str, start: int, end: int) -> list[tuple[int, int]]:
+        left, right = max(start - _ALLOW_CONTEXT, 0), end + _ALLOW_CONTEXT
+        patterns = map(re.compile, self.allow_list)
+        return [match.span() for one in patterns for match in one.finditer(text, left, right)]
