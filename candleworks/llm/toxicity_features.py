@@ -31,6 +31,23 @@ _STEM_LENGTHS = (4, 5, 7)
 # How many words from a pronoun an insult counts as addressed to the reader.
 _PROXIMITY = 4
 
+# A rate is a share of the text's words. A word's offence is its greatest weight in any lexicon.
+FEATURES = (
+    "log_words",
+    "offence_rate",
+    "offence_total",
+    "seed_rate",
+    "word_rate",
+    "word_max",
+    "stem_rate",
+    "second_person_rate",
+    "addressed_rate",
+    "capitals_rate",
+    "punctuation_rate",
+    "disguised_rate",
+    "disguised_offence_rate",
+)
+
 
 class Lexicon(NamedTuple):
     """Terms, their kind as in :func:`terms_by_kind`, and their weights from 0 to 1.
@@ -63,7 +80,7 @@ def terms_by_kind(words: pa.Array) -> list[pa.Array]:
 def dense_features(
     texts: pa.Array, lexicon: Lexicon, folds: np.ndarray | None = None
 ) -> np.ndarray:
-    """A row of numbers per text; all zero for a text without words.
+    """A row of ``FEATURES`` per text; all zero for a text without words.
 
     ``folds`` names for each training example the row of weights that was learned without it.
     """
@@ -86,21 +103,23 @@ def dense_features(
     as_word = weight_of(0)
     as_stem = np.max([weight_of(kind) for kind in range(1, len(terms))], axis=0)
     offence = np.maximum(is_seed, np.maximum(as_word, as_stem))
-    is_disguised = matches(vocabulary, r"\pL[\d@$*!]+\pL|(\pL[-._*]){3}")[codes]
-    return np.column_stack(
-        [
-            np.log1p(words.counts),
-            *(words.rate(hits) for hits in (offence, is_seed, as_word, as_stem)),
-            words.per_text(offence),
-            words.per_text(as_word, np.maximum),
-            words.rate(is_pronoun),
-            words.rate(offence * _is_near(is_pronoun, text_index)),
-            words.rate(matches(vocabulary, r"^\PL*\p{Lu}{2}\P{Ll}*$")[codes]),
-            words.rate(matches(vocabulary, r"[!?]")[codes]),
-            words.rate(is_disguised),
-            words.rate(offence * is_disguised),
-        ]
-    )
+    is_disguised = matches(vocabulary, r"\pL[\d@$*!]+\pL|^[\d@$]\pL{3}|(\pL[-._*]){3}")[codes]
+    features = {
+        "log_words": np.log1p(words.counts),
+        "offence_rate": words.rate(offence),
+        "offence_total": words.per_text(offence),
+        "seed_rate": words.rate(is_seed),
+        "word_rate": words.rate(as_word),
+        "word_max": words.per_text(as_word, np.maximum),
+        "stem_rate": words.rate(as_stem),
+        "second_person_rate": words.rate(is_pronoun),
+        "addressed_rate": words.rate(offence * _is_near(is_pronoun, text_index)),
+        "capitals_rate": words.rate(matches(vocabulary, r"^\PL*\p{Lu}{2}\P{Ll}*$")[codes]),
+        "punctuation_rate": words.rate(matches(vocabulary, r"[!?]")[codes]),
+        "disguised_rate": words.rate(is_disguised),
+        "disguised_offence_rate": words.rate(offence * is_disguised),
+    }
+    return np.column_stack([features[name] for name in FEATURES])
 
 
 def _is_near(is_marked: np.ndarray, text_index: np.ndarray) -> np.ndarray:
