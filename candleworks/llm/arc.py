@@ -45,6 +45,8 @@ _HEADERS = {
     b"2": re.compile(_START + rb" \S+ \S+ \S+ \d+ \S+ (?P<length>\d{1,18})\r?\n"),
 }
 
+_TYPE_BY_SCHEME = {"filedesc": "warcinfo", "dns": "response"}
+
 _CAPTURES = pa.schema(
     {
         "file": pa.string(),
@@ -145,7 +147,8 @@ def _entries(stream: BinaryIO) -> Iterator[_Entry]:
 def _captures(with_payloads: bool, path: str, stream: BinaryIO) -> Iterator[tuple]:
     date = "1970-01-01T00:00:00Z"
     for offset, header, block in _entries(stream):
-        kind, url, ip, content_type, head, payload = "metadata", path, None, "text/plain", b"", block
+        kind, url, ip, content_type = "metadata", path, None, "text/plain"
+        head, payload = b"", block
         if header:
             digits = header["date"].decode().ljust(14, "0")
             with suppress(ValueError):
@@ -153,7 +156,7 @@ def _captures(with_payloads: bool, path: str, stream: BinaryIO) -> Iterator[tupl
             url = quote(header["url"], string.punctuation)
             ip = None if header["ip"] in (b"-", b"0.0.0.0") else quote(header["ip"], ":")
             content_type = quote(header["type"], f"{string.punctuation} ")
-            kind = {"filedesc": "warcinfo", "dns": "response"}.get(url.partition(":")[0], "resource")
+            kind = _TYPE_BY_SCHEME.get(url.partition(":")[0], "resource")
             if url.lower().startswith("http") and block.startswith(b"HTTP/"):
                 kind, content_type, (head, payload) = "response", HTTP_RESPONSE, split_http(block)
         yield (

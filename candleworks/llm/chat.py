@@ -101,9 +101,9 @@ class ChatFormatter:
     def windows(self, turns: DataFrame) -> DataFrame:
         """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-        The result has ``conv_id``; ``section`` and ``window``, which order a conversation's windows;
-        ``text``; ``loss_spans`` in code points, end exclusive; ``n_repeated``, the number of leading
-        turns that an earlier window had; and ``n_tokens``.
+        The result has ``conv_id``; ``section`` and ``window``, which order a conversation's
+        windows; ``text``; ``loss_spans`` in code points, end exclusive; ``n_repeated``, the number
+        of leading turns that an earlier window had; and ``n_tokens``.
 
         Rows go by ``turn`` with nulls last, then by role and text, and repeated rows are repeated
         turns. A null role or text is empty. Rows without ``conv_id`` are one conversation.
@@ -143,10 +143,11 @@ class ChatFormatter:
         conversation = Window.partitionBy("block.conv_id")
         so_far = conversation.orderBy(F.asc_nulls_last("block.number"))
         latest = f"slice(sort_array(collect_set(turn), false), 1, {self.history_turns})"
+        turns_before = F.sum("n").over(so_far) - F.col("n")
         layout = (
             rows.groupBy(block.alias("block"))
             .agg(F.expr("count(*) AS n"), F.min("turn").alias("low"), F.expr(f"{latest} AS latest"))
-            .withColumn("section", F.floor((F.sum("n").over(so_far) - F.col("n")) / self.section_turns))
+            .withColumn("section", F.floor(turns_before / self.section_turns))
             .select(
                 "block",
                 "section",

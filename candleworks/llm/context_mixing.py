@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from candleworks.llm.text import offsets_of, scramble
 
-# Row b holds the bits of byte b, highest first; and for each bit, a 1 followed by the bits before it.
+# Row b holds the bits of byte b, highest first; and for each bit, a 1 and the bits before it.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 _NODES = (np.arange(256, 512, dtype=np.int32)[:, None]) >> np.arange(8, 0, -1, dtype=np.int32)
 
@@ -113,7 +113,7 @@ class Contexts:
 
 
 class Mixer(NamedTuple):
-    """The weight sets of both gates, and the adaptive map's correction per bit position and knot."""
+    """The weight sets of both gates, and the adaptive map's corrections per node and knot."""
 
     weights: np.ndarray
     corrections: np.ndarray
@@ -136,7 +136,8 @@ class Mixer(NamedTuple):
         A frequent window arrives several times with a part of its weight, as it would in a text.
         """
         n_arrivals = np.ceil(times / times.mean()).astype(np.int64)
-        arrivals = np.random.default_rng(0).permutation(np.repeat(np.arange(len(times)), n_arrivals))
+        arrivals = np.repeat(np.arange(len(times)), n_arrivals)
+        np.random.default_rng(0).shuffle(arrivals)
         shares = times / n_arrivals / times.mean()
         squares = Mixer(np.ones_like(self.weights), np.ones_like(self.corrections))
         for start in range(0, len(arrivals), _STEP_WINDOWS):
@@ -186,7 +187,7 @@ def text_bits(
     windows, sizes = byte_windows(texts, contexts.orders[-1])
     encoded = pa.array(windows).dictionary_encode()
     distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    # Log-odds for the true bit. The extra last row of zeros stands for the places past a text's end.
+    # Log-odds for the true bit. A last row of zeros stands for the places past a text's end.
     support = np.zeros((len(distinct) + 1, 8, 1 + len(contexts.orders)), np.float32)
     for start in range(0, len(distinct), 4096):
         some = distinct[start : start + 4096]
@@ -214,8 +215,9 @@ def _code_online(
         block = np.where(is_inside, codes.take(starts[:n, None] + places, mode="clip"), -1)
         inputs = support.take(block, axis=0).reshape(n, 8 * _BLOCK_BYTES, -1)
         against = np.exp(-(inputs @ weights[:n]).clip(-16, 16))
+        bits[:n] += np.log2(1 + against).sum(axis=(1, 2), dtype=np.float64)
         # A place past the end costs exactly eight bits and teaches nothing.
-        bits[:n] += np.log2(1 + against).sum(axis=(1, 2), dtype=np.float64) - 8 * (~is_inside).sum(1)
+        bits[:n] -= 8 * (~is_inside).sum(axis=1)
         slope = inputs.transpose(0, 2, 1) @ (against / (1 + against))
         weights[:n] += (_TEXT_RATE * slope).clip(-_TEXT_STEP, _TEXT_STEP)
     return bits

@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word n-grams, by vertical partitioning.
 
 After Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics"
-(2017). The global order of n-grams is cut into fragments, and with it each text's set into segments.
-The overlap of two texts is counted in each fragment separately, and these parts are summed per pair.
-So no task needs two whole texts, and a long or popular text is spread over many.
+(2017). The global order of n-grams is cut into fragments, and with it each text's set into
+segments. The overlap of two texts is counted in each fragment separately, and these parts are
+summed per pair. So no task needs two whole texts, and a long or popular text is spread over many.
 
 Only pairs that pass the prefix and position filters (Xiao et al., 2008) are counted: texts that are
 similar enough must share an n-gram so early in the order that enough of both remains after it.
@@ -133,7 +133,8 @@ def _segments(sets: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Count the overlap of candidates (``a``, ``b``) per fragment, and keep the similar enough.
 
-    Both joins are between two plain shuffles, so adaptive execution splits a set with many partners.
+    Both joins are between two plain shuffles, so adaptive execution splits a set with many
+    partners.
     """
     left = segments.toDF("a", "size_a", "fragment", "segment_a")
     right = segments.toDF("b", "size_b", "fragment", "segment_b")

@@ -155,5 +155,6 @@ def _averaged_mixer(shards: GroupedData, contexts: Contexts, counts: Broadcast)
     mixer = Mixer.untrained(n_inputs)
     if not len(means):
         return mixer
-    weights, corrections = np.split(means.sort_by("place")["value"].to_numpy(), [mixer.weights.size])
+    values = means.sort_by("place")["value"].to_numpy()
+    weights, corrections = np.split(values, [mixer.weights.size])
     return Mixer(weights.reshape(-1, n_inputs), corrections)

@@ -241,7 +241,7 @@ def fit_quality(docs: DataFrame, max_examples: int = 20_000) -> QualityModel:
 
 
 def _train_scorer(examples: pa.Table, labels: LabelModel) -> pa.Table:
-    """Logistic regression on one shard's soft labels by stochastic gradient; the intercept is last."""
+    """Fit one shard's soft labels by stochastic gradient. The last weight is the intercept."""
     parts = []
     for chunk in text_chunks(examples.sort_by("ticket").to_batches()):
         words = Words(chunk["text"])

@@ -99,7 +99,9 @@ class CharacterClass:
                     stretches[-1][1] = at + self.window
                 else:
                     stretches.append([at, at + self.window])
-            yield from ((a, b) for a, b in stretches if _switch_rate(text[a:b]) >= self.min_switches)
+            for first, stop in stretches:
+                if _switch_rate(text[first:stop]) >= self.min_switches:
+                    yield first, stop
 
 
 # About 99 in 100 random windows of each alphabet reach its threshold.

@@ -1,16 +1,15 @@
 """Each distinct text's set of word n-grams, in one global order from rare to common.
 
 Most n-grams occur in one text only, and can never be part of an overlap. So they are only counted,
-and never become rows. Texts are dealt into blocks. Each block sends its distinct n-grams, packed and
-with their local counts, to the buckets that own those parts of the hash range. A bucket adds the
-counts up and answers with one byte per n-gram. Even an n-gram that every text has reaches its
+and never become rows. Texts are dealt into blocks. Each block sends its distinct n-grams, packed
+and with their local counts, to the buckets that own those parts of the hash range. A bucket adds
+the counts up and answers with one byte per n-gram. Even an n-gram that every text has reaches its
 bucket only once per block.
 
 N-grams are told apart by hashes of at least 57 bits. For a pair of texts with a thousand n-grams
 each, the chance that this adds one to their overlap is below one in 10**11.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -120,8 +119,7 @@ def _questions(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
     """
     hashes, _ = _hashed_sets(_without_copies(block)["text"], width)
     distinct, counts = np.unique(hashes, return_counts=True)
-    half = np.uint64(32)
-    buckets, sizes = np.unique((distinct >> half) * np.uint64(n_buckets) >> half, return_counts=True)
+    buckets, sizes = np.unique((distinct >> 32) * n_buckets >> 32, return_counts=True)
     return pa.table(
         {
             "bucket": buckets.astype(np.int64),

@@ -110,7 +110,8 @@ def _feature_table(examples: DataFrame, lexicon: Broadcast) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            matrix = dense_features(chunk["text"], Lexicon(*lexicon.value), chunk["fold"].to_numpy())
+            folds = chunk["fold"].to_numpy()
+            matrix = dense_features(chunk["text"], Lexicon(*lexicon.value), folds)
             yield chunk.drop_columns("text").append_column("features", _as_rows(matrix))
 
     table = examples.mapInArrow(describe, "label int, fold int, features array<double>")

@@ -11,9 +11,9 @@ from candleworks.llm.text import Words, matches
 # Common English insults and swear words.
 SEED_WORDS = """
     arsehole asshole bastard bitch clown coward creep cretin crap damn dickhead disgusting dumb
-    dumbass filth fool freak fuck fucker fucking garbage hate idiot idiotic idiots imbecile jerk liar
-    loser losers moron morons pathetic pig prick scum scumbag shit slut stupid trash ugly useless
-    vile whore worthless
+    dumbass filth fool freak fuck fucker fucking garbage hate idiot idiotic idiots imbecile jerk
+    liar loser losers moron morons pathetic pig prick scum scumbag shit slut stupid trash ugly
+    useless vile whore worthless
 """.split()
 
 # Second-person pronouns in English, French, German and Spanish.

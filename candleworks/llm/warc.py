@@ -44,7 +44,7 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def warc_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
-    """A whole record. Fields without a value are left out; the block's digest and size are added."""
+    """A whole record, without the fields that are None, and with the block's digest and size."""
     stated = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in stated.items() if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
@@ -53,8 +53,9 @@ def warc_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record of the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
-    Besides ``file`` and the main header fields as written, it has the HTTP ``head``, if any, and the
-    ``payload``. A malformed record, or one that fails its SHA-256 block digest, raises an error.
+    Besides ``file`` and the main header fields as written, it has the HTTP ``head``, if any, and
+    the ``payload``. A malformed record, or one that fails its SHA-256 block digest, raises an
+    error.
     """
     return parse_files(spark, folder, "warc", _rows, _RECORDS)
 

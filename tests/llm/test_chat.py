@@ -47,7 +47,8 @@ def test_every_turn_and_target_reads_back_once(frame, section_turns):
         *dialogue(5, ["question", "answer"], system=prose(2, 500)),
     ]
     turns = frame(TURNS, draw.sample(rows, len(rows))).withColumn("section", F.lit("x"))
-    windows = read_back(ChatFormatter(100, 2, 40, section_turns=section_turns), turns.repartition(3))
+    formatter = ChatFormatter(100, 2, 40, section_turns=section_turns)
+    windows = read_back(formatter, turns.repartition(3))
     assert {window["conv_id"] for window in windows} == {1, 2, 3, 4, 5}
     for conv_id, own in groupby(windows, lambda window: window["conv_id"]):
         own, said = list(own), [(r[2], r[3] or "") for r in rows if r[0] == conv_id]

@@ -1,4 +1,4 @@
-"""The toxicity and quality classifiers on unseen texts. Insults and junk are made up for the tests."""
+"""The toxicity and quality classifiers on unseen texts. Insults and junk are made up."""
 
 import random
 
@@ -85,7 +85,8 @@ def test_em_recovers_the_accuracies_of_simulated_labellers():
 
 def test_junk_goes_and_prose_stays_also_outside_the_training_sample(frame):
     good = [prose(n, 3 + n % 200) for n in range(700)] + [prose(1, 100_000)]
-    rows = [*enumerate([*good, *map(junk, range(120)), None, "", " \n"]), (None, good[9]), (9, good[9])]
+    bad = [*map(junk, range(120)), None, "", " \n"]
+    rows = [*enumerate(good + bad), (None, good[9]), (9, good[9])]
     docs = frame(DOCS, rows).withColumns({name: F.lit(name) for name in CLASHING})
     kept = fit_quality(docs, max_examples=300).keep(docs)
     assert rows_of(kept) == [row for row in rows_of(docs) if row[1] in good]

@@ -13,13 +13,15 @@ SKETCH = ScaledSketch()
 def compare(frame, one, other, sketch=SKETCH):
     both = frame("one string, other string", [(one, other)])
     sketches = both.select(sketch.of("one").alias("a"), sketch.of("other").alias("b"))
-    return tuple(sketches.select(sketch.resemblance("a", "b"), sketch.containment("a", "b")).first())
+    estimates = sketches.select(sketch.resemblance("a", "b"), sketch.containment("a", "b"))
+    return tuple(estimates.first())
 
 
 def test_a_sketch_is_every_hash_below_the_threshold_or_else_the_least(frame):
     texts = [*ODD_TEXTS, "a b c d e " * 50, *(prose(n, n) for n in (4, 5, 6, 9, 300, 50_000))]
     docs = frame(DOCS, list(enumerate(texts)))
-    for text, hashes, sketch in docs.select("text", shingle_set("text"), SKETCH.of("text")).collect():
+    sketched = docs.select("text", shingle_set("text"), SKETCH.of("text"))
+    for text, hashes, sketch in sketched.collect():
         assert len(hashes) == len(shingles_of(text))
         assert sketch == ([value for value in hashes if value <= SKETCH.threshold] or hashes[:1])
 
@@ -52,7 +54,8 @@ def test_merging_equals_sketching_the_union(frame):
     sketches = frame(DOCS, [(7, text) for text in texts]).withColumn("own", SKETCH.of("text"))
     merged = SKETCH.merge(*(SKETCH.of(F.lit(text).cast("string")) for text in texts))
     as_array, size = sketches.select(merged, SKETCH.shingle_count(merged)).first()
-    assert sorted(SKETCH.merge_by(sketches, "doc_id", "own").collect()) == [(7, h) for h in as_array]
+    as_rows = SKETCH.merge_by(sketches, "doc_id", "own").collect()
+    assert sorted(as_rows) == [(7, value) for value in as_array]
     assert size == pytest.approx(len(set().union(*map(shingles_of, texts))), rel=0.15)
 
 

@@ -59,16 +59,14 @@ def test_a_large_group_costs_a_few_comparisons_per_member(frame, monkeypatch):
 
     monkeypatch.setattr(jaccard, "_linked", counting)
     rows = [(n, with_edits(prose(1, 200), n, n % 4)) for n in range(3000)]
-    assert rows_of(JaccardJoin().groups(frame(DOCS, rows)).select("component_id").distinct()) == [(0,)]
+    assert set(rows_of(JaccardJoin().groups(frame(DOCS, rows)), "component_id")) == {(0,)}
     assert sum(compared) < 3 * len(rows)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(frame):
     a, b, c = prose(1, 100), prose(2, 100), prose(3, 100)
-    rows = [(5, a), (5, a), (6, f"{a} more"), (None, a), (5, b), (None, c), (None, c), (8, None)] + [
-        (9, ""),
-        (9, ""),
-    ]
+    rows = [(5, a), (5, a), (6, f"{a} more"), (None, a), (5, b), (None, c), (None, c)]
+    rows += [(8, None), (9, ""), (9, "")]
     docs = frame(DOCS, rows).withColumns({name: F.lit(name) for name in CLASHING})
     kept = JaccardJoin().one_of_each_group(docs)
     assert kept.columns == docs.columns

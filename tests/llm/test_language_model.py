@@ -25,7 +25,8 @@ def model(frame):
 
 
 def bits_per_byte(model, *texts, mixer=None):
-    bits, sizes = text_bits(pa.array(texts), model.contexts, model.counts.value, mixer or model.mixer)
+    counts = model.counts.value
+    bits, sizes = text_bits(pa.array(texts), model.contexts, counts, mixer or model.mixer)
     return (bits / sizes).tolist()
 
 

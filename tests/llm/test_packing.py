@@ -60,7 +60,7 @@ def test_the_bitset_chooses_like_a_search_over_open_bins(lengths, limit):
 
 def test_every_id_is_packed_once_tightly_and_whatever_the_partitioning(frame):
     tokenizer, packer = Tokenizer.from_file(vocabulary()), Packer(64, shard_bytes=100_000)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 20_000), *map(prose, range(900), range(1, 40))]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 20_000)]
     rows = [*enumerate(texts + [prose(n, n % 37 + 1) for n in range(900)]), (3, "one"), (None, "x")]
     docs = frame(DOCS, rows).withColumns({name: F.lit(0) for name in CLASHING})
     pieces = packer.pack(docs)
@@ -76,7 +76,8 @@ def test_every_id_is_packed_once_tightly_and_whatever_the_partitioning(frame):
     for piece in sorted(packed, key=lambda piece: piece["offset"]):
         by_sequence[piece["sequence_id"]].append(piece)
     for sequence_id, ids, _, offsets in sequences(pieces).collect():
-        *starts, total = accumulate((piece["length"] for piece in by_sequence[sequence_id]), initial=0)
+        lengths = [piece["length"] for piece in by_sequence[sequence_id]]
+        *starts, total = accumulate(lengths, initial=0)
         assert offsets == starts and total <= 64
         assert ids == b"".join(piece["ids"] for piece in by_sequence[sequence_id])
     assert len(by_sequence) < 1.02 * sum(piece["length"] for piece in packed) / 64
