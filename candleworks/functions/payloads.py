@@ -1,9 +1,10 @@
 """Strict reading of JSON payloads and of the numbers in them."""
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructType
 
 from candleworks.functions.columns import ColumnOrName, evaluate_once
 
@@ -16,47 +17,69 @@ _STANDARD_JSON = {
 # Spark's cast alone would also take NaN, Infinity, hexadecimal and Java's "1d" and "1f".
 _DECIMAL_NUMBER = r"\A\s*+[-+]?[\d.]++(?:[eE][-+]?\d++)?\s*+\z"
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-def _parse(text: ColumnOrName, data_type: str, salvage: Callable[[Column], Column]) -> Column:
-    """Parse with ``from_json``, and let ``salvage`` convert the variant of what that rejects.
+# Starts every string of a payload that is taken apart, and never any other JSON value.
+_MARK = "~"
 
-    ``from_json`` is the faster parser, but one value of the wrong kind costs it the whole array
-    around it. Both parsers stop after the first value, so the text is wrapped in an envelope
-    whose last field is only reached if no garbage follows.
+# Keys that no payload can guess.
+_FIRST_KEY, _LAST_KEY = uuid.uuid4().hex, uuid.uuid4().hex
+
+
+def _sealed(text: ColumnOrName, data_type: str, if_damaged: Column | None = None) -> Column:
+    """Parse exactly one JSON value, where ``from_json`` alone would ignore whatever follows it.
+
+    The text is put between two keys of an object. It is one whole value if both keys are read and
+    no other. A syntax error or a value of the wrong kind, at any depth, gives ``if_damaged``.
     """
-    envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"complete":true}'))
-    shape = f"payload {data_type}, complete boolean, damaged string"
-    salvaged = evaluate_once(
-        F.try_parse_json(envelope),
-        lambda variant: F.when(
-            F.try_variant_get(variant, "$.complete", "boolean"),
-            salvage(F.try_variant_get(variant, "$.payload", "variant")),
-        ),
-    )
+    opening, closing = f'{{"sealed":{{"{_FIRST_KEY}":', f',"{_LAST_KEY}":null}}}}'
+    shape = f"sealed map<string, {data_type}>, damaged string"
     return evaluate_once(
-        F.from_json(envelope, shape, _STANDARD_JSON),
-        lambda parsed: F.when(F.isnotnull(parsed["damaged"]), salvaged).when(
-            parsed["complete"], parsed["payload"]
+        F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), shape, _STANDARD_JSON),
+        lambda read: F.when(F.isnotnull(read["damaged"]), if_damaged).when(
+            F.map_keys(read["sealed"]) == F.lit([_FIRST_KEY, _LAST_KEY]), read["sealed"][_FIRST_KEY]
         ),
     )
 
 
+def _taken_apart(value: Column, data_type: DataType) -> Column:
+    """Convert one level at a time. ``value`` is a marked string or the JSON of any other value."""
+    text = F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    match data_type:
+        case ArrayType():
+            elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+            return F.transform(elements, lambda one: _taken_apart(one, data_type.elementType))
+        case StructType():
+            marked = ", ".join(f"`{_MARK}{name}` string" for name in data_type.names)
+
+            def converted(members: Column) -> Column:
+                fields = (_taken_apart(members[_MARK + f.name], f.dataType) for f in data_type)
+                return F.struct(*(f.alias(name) for f, name in zip(fields, data_type.names)))
+
+            whole = evaluate_once(F.from_json(value, marked), converted)
+            return F.when(value.startswith("{"), whole)
+        case DoubleType():
+            return decimal_number(text)
+        case LongType():
+            return value.try_cast("bigint")
+    return text
+
+
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """Read ``text`` as ``data_type``, or null unless it is one complete JSON value of that kind.
 
-    A nested value of the wrong kind becomes null without harming its neighbours.
+    The type is made of arrays, structs, strings, doubles, which may be quoted, and bigints, which
+    may not. A nested value of the wrong kind becomes null without harming its neighbours; only
+    such texts take the slower way. Of repeated keys, the last counts.
     """
-    return _parse(text, data_type, lambda variant: variant.try_cast(data_type))
+    marked = _sealed(F.regexp_replace(text, _STRING, f'"{_MARK}$1"'), "string")
+    salvaged = evaluate_once(marked, lambda value: _taken_apart(value, DataType.fromDDL(data_type)))
+    return _sealed(text, data_type, salvaged)
 
 
 def parse_number_rows(text: ColumnOrName) -> Column:
     """Like :func:`parse_json` for an array of arrays of numbers, which may be quoted."""
-
-    def salvage(variant: Column) -> Column:
-        rows = variant.try_cast("array<array<string>>")
-        return F.transform(rows, lambda cells: F.transform(cells, decimal_number))
-
-    return _parse(text, "array<array<double>>", salvage)
+    return parse_json(text, "array<array<double>>")
 
 
 def decimal_number(text: Column) -> Column:

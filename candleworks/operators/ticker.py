@@ -126,8 +126,8 @@ def hourly_health(messages: DataFrame) -> DataFrame:
 def lost_messages(messages: DataFrame) -> DataFrame:
     """Find holes in each connection's numbering. ``next_seq`` is where the feed picked up again."""
     numbers = (
-        _with_frame(messages, "struct<sequence_num:string>")
-        .withColumn("number", F.expr("try_cast(frame.sequence_num AS bigint)"))
+        _with_frame(messages, "struct<sequence_num:bigint>")
+        .withColumn("number", F.col("frame.sequence_num"))
         .where("number IS NOT NULL")
         .groupBy("connection_id", "number")
         .agg(F.min("seq").alias("next_seq"))
