@@ -10,14 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleworks.session import overridden
+from candleworks.session import task_count
 from candleworks.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
 
-# Without this, even a few cached rows keep one partition per shuffle partition.
-_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, making it the checkpoint folder if needed.
@@ -63,8 +60,7 @@ def write_out(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a ``with`` block. Lineage is kept, so lost blocks are recomputed."""
-    with overridden(rows.sparkSession, _COALESCE_CACHES, "true"):
-        rows.persist()
+    rows = rows.coalesce(task_count(rows.sparkSession)).persist()
     try:
         yield rows
     finally:

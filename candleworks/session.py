@@ -1,7 +1,9 @@
-"""Spark sessions tuned for this library. No result depends on these settings, only speed."""
+"""Spark sessions tuned for this library. No result depends on these settings, only speed.
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+The library never changes the SQL settings of a session that it is given.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,8 @@ _ON_ONE_MACHINE = {
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # A table's write time depends on how many folders it fills, so few bytes deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -45,17 +49,3 @@ def task_count(spark: SparkSession) -> int:
     """Tasks for a step that can't be sized adaptively: one per core, or the configured number."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
-
-
-@contextmanager
-def overridden(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change one SQL setting for the duration of a ``with`` block."""
-    earlier = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, earlier)

@@ -2,11 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Set
 from copy import copy
 from typing import Self
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_WILDCARD = r"([\\*?\[\]{}])"
 
 
 class Location:
@@ -14,6 +18,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         given = self._hadoop_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._text = self._system.makeQualified(given).toString()
@@ -28,7 +34,7 @@ class Location:
 
     def as_pattern(self) -> str:
         """This path for Spark's readers, which would take some of its characters as wildcards."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
+        return re.sub(_WILDCARD, r"\\\1", self._text)
 
     def exists(self) -> bool:
         """Tell whether there is a file or folder here."""
@@ -36,8 +42,18 @@ class Location:
 
     def children(self) -> list[Self]:
         """The entries of this folder; none if it doesn't exist."""
-        entries = self._system.listStatus(self._hadoop_path(self._text)) if self.exists() else []
-        return [self / entry.getPath().getName() for entry in entries]
+        if not self.exists():
+            return []
+        # Joining the paths in the JVM spares a round trip for each of them.
+        entries = self._system.listStatus(self._hadoop_path(self._text))
+        paths = self._as_sequence(self._paths_of(entries)).mkString("\0").split("\0")
+        return [self / path.rpartition("/")[2] for path in paths if path]
+
+    def children_among(self, names: Set[str]) -> list[Self]:
+        """The entries that have one of these names. For a single name, nothing is listed."""
+        if len(names) == 1:
+            return [child for name in names if (child := self / name).exists()]
+        return [child for child in self.children() if str(child).rpartition("/")[2] in names]
 
     def touch(self) -> None:
         """Create an empty file here."""
@@ -63,3 +79,25 @@ class WorkFolder(Location):
     def discard(self) -> None:
         """Remove this folder or file."""
         self._system.delete(self._hadoop_path(self._text), True)
+
+
+def unescaped(text: Column) -> Column:
+    """Undo the percent-encoding in a path that Spark reports or writes."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def read_named_files(root: Location, files: DataFrame, schema: str) -> DataFrame:
+    """Read Parquet files with Spark, and tell each row's ``path`` as ``files`` gave it.
+
+    Paths are relative to ``root`` and start with a slash. They go straight into the file index
+    that Spark keeps for any scan, without passing through Python.
+    """
+    spark = files.sparkSession
+    patterns = F.regexp_replace(F.concat(F.lit(str(root)), "path"), _WILDCARD, r"\\$1")
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    named = getattr(files.select(patterns)._jdf, "as")(as_text).collect()
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    depth = len([name for name in str(root).split("/") if name])
+    whole_path = unescaped(F.col("_metadata.file_path"))
+    path = F.regexp_replace(whole_path, rf"\A(/*[^/]++){{{depth}}}", "")
+    return DataFrame(reader._jreader.parquet(named), spark).select(path.alias("path"), "*")

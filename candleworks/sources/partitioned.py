@@ -3,7 +3,9 @@
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import truediv
 
@@ -13,7 +15,6 @@ from pyspark.sql.types import StringType, StructType
 
 from candleworks.operators.joins import Lookup
 from candleworks.scratch import cached
-from candleworks.session import overridden, task_count
 from candleworks.sources.files import Location, WorkFolder
 
 _log = logging.getLogger(__name__)
@@ -24,11 +25,8 @@ MAX_NAMED_FOLDERS = 10_000
 # Characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
-# A table's write time depends on how many folders it fills, so even few bytes deserve all cores.
-_SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-
-# By default, Spark lists many folders with a task for each.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Folders that are asked for their entries at the same time.
+_LISTING_THREADS = 16
 
 
 def _folder_name(column: str, value: object) -> str:
@@ -105,14 +103,20 @@ class PartitionedTable:
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``."""
+        """Make the partitions that ``incoming`` touches ``combine(stored, incoming)``.
+
+        Those that already hold just these rows are left alone, so a repeated merge writes nothing.
+        """
         self.recover()
         if not self._root.exists():
             first = combine(self.read(), self._complete(incoming))
             self._write(self._complete(first), "append")
             return
         with cached(self._complete(incoming)) as rows:
-            self.replace_partitions(combine(self.read_around(rows), rows))
+            stored = self.read_around(rows)
+            with cached(self._complete(combine(stored, rows))) as merged:
+                changed = self._differing_partitions(stored, merged)
+                self.replace_partitions(merged.join(changed, self.partition_by, "left_semi"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with the same ``key``."""
@@ -160,20 +164,41 @@ class PartitionedTable:
             if (pending / "_READY").exists() and not (pending / "_DONE").exists()
         ]
 
+    def _differing_partitions(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Compare partitions by the sum of their rows' 64-bit hashes, which shuffles no row."""
+        # The hash skips nulls, so it is also told where they are.
+        row_hash = F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names))
+        signed = [
+            rows.select(*self.partition_by, (sign * row_hash.cast("decimal(20)")).alias("_hash"))
+            for sign, rows in ((-1, old), (1, new))
+        ]
+        balance = signed[0].union(signed[1]).groupBy(*self.partition_by).agg(F.sum("_hash"))
+        return balance.where("`sum(_hash)` != 0").select(*self.partition_by)
+
+    def _existing_folders(self, prefixes: Iterable[Sequence[object]]) -> list[Location]:
+        """Ask each parent folder once which of its wanted children it has, many at a time."""
+        wanted: dict[tuple[str, ...], set[str]] = defaultdict(set)
+        for values in prefixes:
+            if not values:
+                return [self._root] if self._root.exists() else []
+            *above, name = map(_folder_name, self.partition_by, values)
+            wanted[tuple(above)].add(name)
+
+        def existing(above: tuple[str, ...]) -> list[Location]:
+            return reduce(truediv, above, self._root).children_among(wanted[above])
+
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            return [folder for found in pool.map(existing, wanted) for folder in found]
+
     def _read_folders(self, prefixes: Iterable[Sequence[object]]) -> DataFrame:
         if self._unfinished():
             _log.warning("%s may lack partitions: an update is running or was stopped.", self._root)
-        folders = (
-            reduce(truediv, map(_folder_name, self.partition_by, values), self._root)
-            for values in prefixes
-        )
-        patterns = [folder.as_pattern() for folder in folders if folder.exists()]
+        patterns = [folder.as_pattern() for folder in self._existing_folders(prefixes)]
         if not patterns:
             nulls = (f"NULL AS {name}" for name in self.schema.names)
             return self.spark.range(1).limit(0).selectExpr(*nulls).to(self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", str(self._root))
-        with overridden(self.spark, _LISTING_TASKS, task_count(self.spark)):
-            rows = reader.parquet(*patterns)
+        rows = reader.parquet(*patterns)
         # Spark files empty text under the same folder as null.
         texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         return (rows.fillna("", texts) if texts else rows).to(self.schema)
@@ -194,5 +219,4 @@ class PartitionedTable:
             # With the default attempt 0, a job would also commit a killed job's leftover files.
             .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         )
-        with overridden(rows.sparkSession, *_SMALLEST_TASK):
-            writer.parquet(str(self._root), mode=mode)
+        writer.parquet(str(self._root), mode=mode)

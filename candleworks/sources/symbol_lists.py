@@ -1,13 +1,10 @@
 """Symbol lists as text files: one symbol per line, with blank lines and ``//`` comments."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.operators.symbols import distinct_symbols, ordered_lists
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+from candleworks.sources.files import unescaped
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -20,10 +17,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A list is named after its file. A long list may instead be a folder ``list_name=NAME`` whose
     files follow each other in name order. ``line_id`` sorts a list's lines but isn't a number.
     """
-    file = _unescaped(F.col("_metadata.file_path"))
+    file = unescaped(F.col("_metadata.file_path"))
     folder_name = F.nullif(F.regexp_extract(file, r"/list_name=([^/]+)/[^/]+\z", 1), F.lit(""))
     return _read_text(spark, path).select(
-        F.coalesce(_unescaped(folder_name), F.substring_index(file, "/", -1)).alias("list_name"),
+        F.coalesce(unescaped(folder_name), F.substring_index(file, "/", -1)).alias("list_name"),
         F.struct(
             "_metadata.file_name",
             "_metadata.file_block_start",

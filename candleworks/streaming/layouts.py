@@ -4,19 +4,75 @@ Each takes the table's schema without derived partition columns, and its ``time`
 seconds.
 """
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from candleworks.functions.times import utc_day, year_month
-from candleworks.sources.partitioned import PartitionedTable
+from candleworks.functions.times import bucket_start, year_month
+from candleworks.market import DAY, HOUR
+from candleworks.sources.partitioned import MAX_NAMED_FOLDERS, PartitionedTable
 
 _SHARDS = 8
 
+# Rewriting a folder of fewer rows costs no less, since opening its files takes longer.
+_FOLDER_ROWS = 100_000
+
+# The most ranges that a scan's filter lists.
+_RANGES = 32
+
+
+@dataclass(frozen=True)
+class FeedLayout:
+    """A folder per ``slot`` of time and hash ``bucket`` of symbols: for feeds of all symbols.
+
+    A late row then costs one folder, however large the market. A table must keep its layout.
+    """
+
+    slot_seconds: int = HOUR
+    buckets: int = 16
+
+    @classmethod
+    def suited_to(cls, recording: DataFrame, timestamp: str) -> Self:
+        """The finest layout whose folders a feed like this one fills well."""
+        hour = bucket_start(F.unix_seconds(timestamp), HOUR)
+        n_rows, n_hours = recording.agg(F.count("*"), F.approx_count_distinct(hour)).first()
+        per_hour = n_rows // max(n_hours, 1)
+        for hours in (1, 6, 24):
+            if hours * per_hour >= _FOLDER_ROWS:
+                return cls(hours * HOUR, hours * per_hour // _FOLDER_ROWS)
+        return cls(7 * DAY, 1)
+
+    def __call__(self, spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
+        has_symbols = "symbol" in StructType.fromDDL(schema).names
+        derived = {
+            "slot": bucket_start(time, self.slot_seconds),
+            "bucket": F.pmod(F.hash("symbol"), self.buckets) if has_symbols else F.lit(0),
+        }
+        schema = f"{schema}, slot bigint, bucket int"
+        return PartitionedTable(spark, path, schema, list(derived), [time], derived)
+
+
+def near_values(batch: DataFrame, column: str, block: Column, margin: int = 0) -> Column:
+    """A filter that passes all rows within ``margin`` of the batch's values of ``column``.
 
-def by_day(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
-    """A folder per UTC day: for feeds, whose batches hold all symbols but few days."""
-    derived = {"day": utc_day(time)}
-    return PartitionedTable(spark, path, f"{schema}, day date", ["day"], [time], derived)
+    It lists a few ranges, found per ``block`` and parted at the widest gaps. So files in the order
+    of that column skip most of their row groups, also when the batch has a straggler.
+    """
+    extents = batch.groupBy(block).agg(F.min(column), F.max(column)).limit(MAX_NAMED_FOLDERS + 1)
+    spans = sorted(row[1:] for row in extents.collect())
+    if not spans or len(spans) > MAX_NAMED_FOLDERS:
+        return F.lit(bool(spans))
+    ends = list(accumulate((last for _, last in spans), max))
+    widest = sorted(range(1, len(spans)), key=lambda i: ends[i - 1] - spans[i][0])[: _RANGES - 1]
+    ranges = (
+        f"{column} BETWEEN {spans[first][0] - margin} AND {ends[stop - 1] + margin}"
+        for first, stop in pairwise([0, *sorted(widest), len(spans)])
+    )
+    return F.expr(" OR ".join(ranges))
 
 
 def by_symbol_month(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:

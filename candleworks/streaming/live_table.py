@@ -11,6 +11,7 @@ Facts are de-duplicated when they are read, so a batch that is applied twice cha
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.functions.times import bucket_start
+from candleworks.market import HOUR
 from candleworks.scratch import cached
-from candleworks.streaming.layouts import by_day
+from candleworks.sources.partitioned import PartitionedTable
+from candleworks.streaming.layouts import FeedLayout, near_values
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
 
 
@@ -28,7 +31,7 @@ class LiveTable(ABC):
 
     Periods start at every multiple of ``step`` seconds, separately for each value of ``keys``.
     The one starting at ``t`` depends on the facts from ``t - reach_back`` up to, but without,
-    ``t + step + reach_ahead``.
+    ``t + step + reach_ahead``. Both tables have the given ``layout`` unless a subclass has its own.
     """
 
     sources: ClassVar[tuple[str, ...]]
@@ -39,14 +42,15 @@ class LiveTable(ABC):
     reach_back: ClassVar[int] = 0
     reach_ahead: ClassVar[int] = 0
     period_column: ClassVar[str] = "time"
-    log_layout = staticmethod(by_day)
-    result_layout = staticmethod(by_day)
+    log_layout: ClassVar[Callable[..., PartitionedTable] | None] = None
+    result_layout: ClassVar[Callable[..., PartitionedTable] | None] = None
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: FeedLayout = FeedLayout()):
         self.spark = spark
         self.folder = folder
-        self.log = self.log_layout(spark, f"{folder}/facts", f"{self.fact_schema}, at bigint", "at")
-        self.results = self.result_layout(
+        of_log, of_results = self.log_layout or layout, self.result_layout or layout
+        self.log = of_log(spark, f"{folder}/facts", f"{self.fact_schema}, at bigint", "at")
+        self.results = of_results(
             spark, f"{folder}/results", self.result_schema, self.period_column
         )
 
@@ -60,7 +64,7 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The results as of the last finished batch."""
-        return self.results.read().drop("day", "ym")
+        return self.results.read().drop("slot", "bucket", "ym")
 
     def combine(self, *landed: DataFrame) -> DataFrame:
         """Make one stream of the ``sources``. Only a table with several needs to override this."""
@@ -87,16 +91,12 @@ class LiveTable(ABC):
 
     def refresh(self, arrivals: DataFrame) -> None:
         """Recompute from the log all periods that depend on the newly logged facts."""
-        earliest, latest = arrivals.selectExpr("min(at)", "max(at)").first()
-        if earliest is None:
-            return
         periods = self._in_periods(arrivals).select(*self.keys, "period").distinct()
         ahead = self.step + self.reach_ahead - 1
         ends = f"array(period - {self.reach_back}, try_add(period, {ahead}))"
         nearby = self.log.read_around(periods.selectExpr("*", f"explode({ends}) AS at"))
-        # The log's files are in time order, so their statistics rule out most row groups.
-        span = self.reach_back + ahead
-        recent = nearby.where(f"at BETWEEN {earliest - span} AND {latest + span}")
+        hour = bucket_start("at", HOUR)
+        recent = nearby.where(near_values(arrivals, "at", hour, self.reach_back + ahead))
         facts = self._in_periods(recent).join(periods, periods.columns, "left_semi")
         self.results.upsert(self.summarize(facts.distinct()), [*self.keys, self.period_column])
 

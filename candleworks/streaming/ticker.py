@@ -8,9 +8,8 @@ from candleworks.market import MINUTE
 from candleworks.operators.candles import greatest_rows, price_range
 from candleworks.operators.joins import symbol_set
 from candleworks.operators.ticker import last_ticks, message_ticks
-from candleworks.session import overridden, task_count
 from candleworks.sources.symbol_lists import read_list
-from candleworks.streaming.layouts import by_shard, by_symbol_month
+from candleworks.streaming.layouts import FeedLayout, by_shard, by_symbol_month
 from candleworks.streaming.live_table import LiveTable
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
 
@@ -20,8 +19,8 @@ TICKS = "seq bigint, pos int, symbol string, ts timestamp, price double"
 class PriceBoard:
     """The last received price of every subscribed symbol, as a table under ``folder``.
 
-    One row per symbol is small enough for Spark's state store, so this is a plain streaming
-    aggregation, and each batch writes only the symbols that it quoted.
+    The table is the stream's only state, so the subscriptions can change without a replay. A batch
+    reduces its ticks to one per symbol, and rewrites the shards in which a price is newer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,25 +31,29 @@ class PriceBoard:
     def start(self, list_file: str, landing_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
         """Follow the messages in ``landing_dir`` for the symbols of ``list_file``, or resume.
 
-        The list is read once, so an edit takes effect at the next start.
+        An edit of the list takes effect at the next start, even if no message follows: removed
+        symbols leave the board, kept ones hold their price, and added ones have none yet.
         """
-        ticks = message_ticks(stream_landed(self.spark, "ticker_messages", landing_dir, pace))
         symbols = symbol_set(read_list(self.spark, list_file))
-        subscribed = symbols.matching(ticks, spread_by="seq")
-        # The first start fixes the number of state stores, and every batch commits all of them.
-        with overridden(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)):
-            checkpoint_dir = f"{self.folder}/checkpoint"
-            return start_batches(last_ticks(subscribed), self._post, checkpoint_dir, pace)
+        self._board.recover()
+        removed = symbols.attach_to(self.read(), spread_by="seq", how="left_anti")
+        if not removed.isEmpty():
+            # Blank rows, unlike absent ones, also replace a shard that has no symbol left.
+            blanks = removed.selectExpr("symbol", "NULL AS price", "NULL AS seq")
+            self._board.upsert(blanks, ["symbol"])
+
+        def post(ticks: DataFrame) -> None:
+            self._board.merge(
+                last_ticks(symbols.matching(ticks, spread_by="seq")),
+                lambda old, new: greatest_rows(old.unionByName(new), ["symbol"], ["seq", "price"]),
+            )
+
+        messages = stream_landed(self.spark, "ticker_messages", landing_dir, pace)
+        return start_batches(message_ticks(messages), post, f"{self.folder}/checkpoint", pace)
 
     def read(self) -> DataFrame:
         """The board as of the last finished batch."""
-        return self._board.read().drop("shard")
-
-    def _post(self, prices: DataFrame) -> None:
-        self._board.merge(
-            prices,
-            lambda shown, new: greatest_rows(shown.unionByName(new), ["symbol"], ["seq", "price"]),
-        )
+        return self._board.read().where("seq IS NOT NULL").drop("shard")
 
 
 class TickerCandles(LiveTable):
@@ -65,8 +68,14 @@ class TickerCandles(LiveTable):
     step = 5 * MINUTE
     result_layout = staticmethod(by_symbol_month)
 
-    def __init__(self, spark: SparkSession, folder: str, subscribed: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        subscribed: DataFrame,
+        layout: FeedLayout = FeedLayout(),
+    ):
+        super().__init__(spark, folder, layout)
         self._subscribed = symbol_set(subscribed)
 
     def facts(self, landed: DataFrame) -> DataFrame:

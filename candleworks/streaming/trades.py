@@ -18,6 +18,7 @@ from candleworks.operators.trades import (
 from candleworks.schemas import TRADE_TICKS, VALUES_DDL
 from candleworks.scratch import cached
 from candleworks.sources.partitioned import PartitionedTable
+from candleworks.streaming.layouts import near_values
 from candleworks.streaming.live_table import LiveTable
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
 from candleworks.streaming.ticker import TICKS
@@ -56,8 +57,8 @@ class TradeArchive:
         """Archive one batch of landed trades."""
         with cached(self._subscribed.matching(landed.distinct(), spread_by="seq")) as trades:
             # Files are in arrival order, so their statistics rule out nearly all earlier ones.
-            first, last = trades.agg(F.min("seq"), F.max("seq")).first()
-            known = self.table.read_around(trades).where(F.col("seq").between(first, last))
+            is_near = near_values(trades, "seq", F.shiftright("seq", 16))
+            known = self.table.read_around(trades).where(is_near)
             self.table.append(trades.join(known, ["seq", "pos"], "left_anti"))
 
 

@@ -28,6 +28,8 @@ def frame(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The middle-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -5,10 +5,10 @@ from candleworks.queries.feed import RUNNING_VWAP_SQL, TRADES_WITH_BOARD_PRICE_S
 from candleworks.queries.inputs import landed, ticks
 from candleworks.queries.streams import STREAM_CONFIRM_TICKS_SQL
 from candleworks.schemas import TICKER_MESSAGES, TRADE_TICKS
-from candleworks.session import overridden
 from tests.builders import message, trade
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up_market import FEBRUARY
+from tests.settings import overridden
 
 
 def test_the_board_follows_arrival_order_not_time(frame):

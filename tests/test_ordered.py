@@ -18,8 +18,8 @@ from candleworks.operators.ordered import (
     with_trailing,
 )
 from candleworks.operators.smoothing import with_smoothing
-from candleworks.session import overridden
 from tests.comparison import rows_of, to_pandas
+from tests.settings import overridden
 
 SCHEMA = "key string, position bigint, value bigint"
 FRAME_BOUNDS = {

@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,12 +13,12 @@ from pyspark.errors import AnalysisException
 from candleworks.market import DAY
 from candleworks.plans.maintenance import DailyRollup, compact
 from candleworks.schemas import CANDLE_COLUMNS, CANDLES
-from candleworks.session import overridden
 from candleworks.sources import partitioned
 from candleworks.sources.store import CandleStore
 from tests.builders import candle
 from tests.comparison import rows_of
 from tests.made_up_market import FEBRUARY, MARCH, MISTYPED, write_table
+from tests.settings import overridden
 
 JANUARY_FOLDER = "granularity=60/symbol=A-USD/ym=202401"
 FEBRUARY_FOLDER = "granularity=60/symbol=A-USD/ym=202402"
@@ -118,6 +119,29 @@ def test_absorbing_keeps_the_newest_and_leaves_other_months_alone(
     assert not files_in(root / "_pending")
 
 
+def test_a_merge_rewrites_only_the_partitions_that_it_changes(store, root, frame):
+    rows = [candle(FEBRUARY - 60, version=2), candle(FEBRUARY, version=2)]
+    store.absorb(frame(CANDLES, rows))
+    before = files_in(root)
+    store.absorb(frame(CANDLES, [*rows, candle(FEBRUARY, 9.0, version=1)]))
+    assert files_in(root) == before
+    store.absorb(frame(CANDLES, [*rows, candle(FEBRUARY, None, version=3)]))
+    assert files_in(root) & before == files_in(root / JANUARY_FOLDER)
+    assert rows_of(store.read(), "version") == [(2,), (3,)]
+
+
+def test_concurrent_writes_never_touch_the_sessions_settings(spark, frame, tmp_path, monkeypatch):
+    def fill(name):
+        for time in (FEBRUARY, MARCH):
+            CandleStore(spark, str(tmp_path / name)).absorb(frame(CANDLES, [candle(time)]))
+
+    before = spark.conf.getAll
+    monkeypatch.delattr(type(spark.conf), "set")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(fill, "ab"))
+    assert spark.conf.getAll == before
+
+
 def test_a_time_beyond_the_calendar_is_stored_too(store, frame):
     rows = [candle(FEBRUARY * 1000), candle(FEBRUARY * 10**9)]
     for _ in range(2):
