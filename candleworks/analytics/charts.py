@@ -14,9 +14,6 @@ _BLOCK = 64 * DAY
 
 _FIRST_HORIZON = 64
 
-# Continuing from only this many of the furthest points comes within about 1 % of the best path.
-_BEAM = 4
-
 
 def _reachable(times: np.ndarray, closes: np.ndarray, anchor: int, tolerance: float) -> np.ndarray:
     """The later points to which a line from ``anchor`` passes close enough to all in between.
@@ -37,7 +34,7 @@ def _reachable(times: np.ndarray, closes: np.ndarray, anchor: int, tolerance: fl
         horizon *= 4
 
 
-def _kept_points(times: np.ndarray, closes: np.ndarray, tolerance: float) -> list[int]:
+def _kept_points(times: np.ndarray, closes: np.ndarray, tolerance: float, beam: int) -> list[int]:
     """Search breadth-first for a path with few lines from the first point to the last."""
     came_from = np.full(len(times), -1)
     frontier = [0]
@@ -47,22 +44,26 @@ def _kept_points(times: np.ndarray, closes: np.ndarray, tolerance: float) -> lis
             targets = _reachable(times, closes, anchor, tolerance)
             targets = targets[came_from[targets] < 0]
             came_from[targets] = anchor
-            reached += targets[-_BEAM:].tolist()
-        frontier = sorted(reached)[-_BEAM:]
+            reached += targets[-beam:].tolist()
+        frontier = sorted(reached)[-beam:]
     kept = [len(times) - 1]
     while kept[-1] > 0:
         kept.append(int(came_from[kept[-1]]))
     return kept[::-1]
 
 
-def thin_closes(minutes: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Keep few closes, such that lines between them pass within ``tolerance`` of every other."""
+def thin_closes(minutes: DataFrame, tolerance: float = 0.01, beam: int = 4) -> DataFrame:
+    """Keep few closes, such that lines between them pass within ``tolerance`` of every other.
+
+    The search continues from the ``beam`` furthest points of each step. A wider one keeps slightly
+    fewer closes; four come within about 1 % of the fewest possible.
+    """
     # The margin keeps floating-point error from pushing a borderline point over the tolerance.
     allowed = tolerance * (1 - 1e-9)
 
     @F.pandas_udf("array<int>")
     def kept_points(times: pd.Series, closes: pd.Series) -> pd.Series:
-        return pd.Series([_kept_points(*series, allowed) for series in zip(times, closes)])
+        return pd.Series([_kept_points(*series, allowed, beam) for series in zip(times, closes)])
 
     points = minutes.select("symbol", "time", "close", bucket_start("time", _BLOCK).alias("block"))
     return (

@@ -1,11 +1,15 @@
 """Principal components of daily returns.
 
-Symbols are many and days are few. So instead of the symbol-by-symbol covariance, tasks add up the
-day-by-day Gram matrix, which has the same non-zero eigenvalues and a size fixed by the calendar.
-Its eigenvectors are the factors' daily paths, and a symbol's loading is its projection on them.
+Symbols are many and days are few. So the work is done on the day-by-day Gram matrix, which has the
+same non-zero eigenvalues as the covariance of the symbols. Its eigenvectors are the factors' daily
+paths, and a symbol's loading is its projection on them.
+
+That matrix is never formed. In each pass of a block Lanczos iteration, tasks multiply a few trial
+paths by their own symbols' part of it, so memory grows only in proportion to the days.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,46 +19,46 @@ from pyspark.sql import functions as F
 from candleworks.analytics.returns import daily_closes, return_histories
 from candleworks.scratch import materialize
 
-# Twenty years, or a Gram matrix of 430 MB.
-_MAX_DAYS = 7305
-
-
-def _centred(days: pd.Series, returns: pd.Series, calendar: np.ndarray) -> np.ndarray:
-    """One row per symbol: its returns less their mean, and 0 on days without one."""
-    matrix = np.zeros((len(days), len(calendar)))
-    for row, (own_days, values) in enumerate(zip(days, returns)):
-        matrix[row, calendar.searchsorted(own_days)] = values - values.mean()
-    return matrix
-
+# A pass tries so many paths beyond the wanted ones, and so many passes' paths are kept at most.
+_SPARE_PATHS, _KEPT_PASSES = 32, 8
 
-def _calendar(histories: DataFrame) -> np.ndarray:
-    days = histories.select(F.explode("days")).distinct().limit(_MAX_DAYS + 1).collect()
-    if len(days) > _MAX_DAYS:
-        raise ValueError(f"Factors can be extracted from at most {_MAX_DAYS} days at a time.")
-    return np.array(sorted(day for (day,) in days), dtype=np.int64)
+# A path has converged when its residual is this small beside the greatest variance.
+_TOLERANCE = 1e-11
 
 
-def _gram_matrix(histories: DataFrame, calendar: np.ndarray) -> np.ndarray:
-    """The lower triangle of the day-by-day products of centred returns, summed over symbols."""
-    size = len(calendar)
+def _gram_times(histories: DataFrame, calendar: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """The Gram matrix of the centred returns times ``paths``, which has one row per day."""
+    names = [f"path{number}" for number in range(paths.shape[1])]
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = np.zeros((size, size))
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        product = np.zeros_like(paths)
         for batch in batches:
-            centred = _centred(batch["days"], batch["returns"], calendar)
-            partial += centred.T @ centred
-        cells = np.flatnonzero(np.tril(partial))
-        yield pd.DataFrame({"cell": cells, "product": partial.flat[cells]})
-
-    summed = (
-        histories.mapInPandas(partial_sums, "cell bigint, product double")
-        .groupBy("cell")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
-    )
-    gram = np.zeros((size, size))
-    gram.flat[summed["cell"].to_numpy()] = summed["product"].to_numpy()
-    return gram
+            for days, returns in zip(batch["days"], batch["returns"]):
+                rows, centred = calendar.searchsorted(days), returns - returns.mean()
+                product[rows] += np.outer(centred, centred @ paths[rows])
+        yield pd.DataFrame(product, columns=names).assign(day=calendar)
+
+    schema = ", ".join([*(f"{name} double" for name in names), "day int"])
+    sums = histories.mapInPandas(multiply, schema).groupBy("day").sum(*names)
+    return np.column_stack(sums.toArrow().sort_by("day").columns[1:])
+
+
+def _leading_paths(
+    gram_times: Callable[[np.ndarray], np.ndarray], n_days: int, n_paths: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues, descending, and their eigenvectors as columns."""
+    width = min(n_paths + _SPARE_PATHS, n_days)
+    basis, image = np.zeros((2, n_days, 0))
+    residuals = np.random.default_rng(0).normal(size=(n_days, width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, gram_times(fresh)])
+        variances, mixes = (part[..., ::-1] for part in np.linalg.eigh(basis.T @ image))
+        is_whole = basis.shape[1] == n_days
+        basis, image = (part @ mixes[:, : _KEPT_PASSES * width] for part in (basis, image))
+        residuals = image[:, :width] - basis[:, :width] * variances[:width]
+        if is_whole or np.linalg.norm(residuals[:, :n_paths]) <= _TOLERANCE * variances[0]:
+            return variances[:n_paths], basis[:, :n_paths]
 
 
 def factor_loadings(minutes: DataFrame, n_factors: int = 3, min_days: int = 10) -> DataFrame:
@@ -64,15 +68,27 @@ def factor_loadings(minutes: DataFrame, n_factors: int = 3, min_days: int = 10)
     are left out.
     """
     histories = materialize(return_histories(daily_closes(minutes), min_days))
-    calendar = _calendar(histories)
-    gram = _gram_matrix(histories, calendar)
-    variances, paths = np.linalg.eigh(gram)
-    leading = np.flatnonzero(variances > max(1e-12 * gram.trace(), 1e-24))[::-1][:n_factors]
+    by_day = (
+        histories.withColumn("mean", F.expr("reduce(returns, 0D, (a, b) -> a + b) / size(returns)"))
+        .selectExpr("mean", "inline(arrays_zip(days, returns)) AS (day, value)")
+        .groupBy("day")
+        .agg(F.expr("sum(pow(value - mean, 2)) AS squares"))
+        .toArrow()
+        .sort_by("day")
+    )
+    calendar, total = by_day["day"].to_numpy(), by_day["squares"].to_numpy().sum()
+    variances, paths = np.zeros(0), np.zeros((len(calendar), 0))
+    if total > 0:
+        gram_times = partial(_gram_times, histories, calendar)
+        variances, paths = _leading_paths(gram_times, len(calendar), n_factors)
+    leading = variances > max(1e-12 * total, 1e-24)
     projection = paths[:, leading] / np.sqrt(variances[leading])
 
     @F.pandas_udf("array<double>")
     def project(days: pd.Series, returns: pd.Series) -> pd.Series:
-        return pd.Series(list(_centred(days, returns, calendar) @ projection))
+        return pd.Series(
+            [(r - r.mean()) @ projection[calendar.searchsorted(d)] for d, r in zip(days, returns)]
+        )
 
     loadings = histories.select(
         "symbol", F.posexplode(project("days", "returns")).alias("index", "loading")
@@ -83,5 +99,5 @@ def factor_loadings(minutes: DataFrame, n_factors: int = 3, min_days: int = 10)
         "symbol",
         F.expr("index + 1 AS factor"),
         (F.col("loading") * F.get(F.lit(np.array(signs, dtype=float)), "index")).alias("loading"),
-        F.get(F.lit(variances[leading] / gram.trace()), "index").alias("explained"),
+        F.get(F.lit(variances[leading] / total), "index").alias("explained"),
     )

@@ -20,7 +20,6 @@ _FIT = "omega double, alpha double, beta double, loss double, next_variance doub
 
 _LOWER = np.array([-18.0, 0.0, 0.0])
 _UPPER = np.array([5.0, 1 - 1e-6, 1.0])
-_MAX_STEPS = 60
 _DAMPINGS = (1e-8, 1e-5, 1e-3, 1e-2, 0.1, 1, 10, 1000)
 
 
@@ -74,13 +73,12 @@ def _scoring_steps(squares: np.ndarray, point: np.ndarray) -> np.ndarray:
 def _descend(squares: np.ndarray, grid: np.ndarray) -> np.ndarray:
     """Improve on the best point of ``grid`` for as long as some step lowers the loss."""
     point, loss = _best(squares, grid)
-    for _ in range(_MAX_STEPS):
+    while True:
         trials = (point + _scoring_steps(squares, point)).clip(_LOWER, _UPPER)
         trial, trial_loss = _best(squares, trials)
         if not trial_loss < loss - 1e-9:
-            break
+            return point
         point, loss = trial, trial_loss
-    return point
 
 
 def _starting_grids() -> list[np.ndarray]:

@@ -87,7 +87,8 @@ def fit_move_model(examples: DataFrame) -> MoveModel:
         array_to_vector(F.col("features")).alias("features"),
     )
     # The penalty is a fixed prior: it steadies small samples and fades on large ones.
-    fitted = LogisticRegression(regParam=20 / (rises + falls), tol=1e-5).fit(training)
+    learner = LogisticRegression(regParam=20 / (rises + falls), tol=1e-5, maxIter=2**31 - 1)
+    fitted = learner.fit(training)
     weights = tuple(round(float(weight), _DECIMALS) for weight in fitted.coefficients)
     return MoveModel(round(fitted.intercept, _DECIMALS), weights)
 

@@ -3,7 +3,9 @@
 Hourly returns are divided by the square root of the time they span and by their symbol's usual
 size, so that thin and busy, tame and wild symbols all teach the same model. A regime emits such
 *shocks* from a Student t distribution. Both regimes also emit the same few bad prints of any size,
-which therefore say nothing about the regime. Regimes may switch every hour, observed or not.
+which therefore say nothing about the regime. An unchanged price is a fixed hint of calm, in
+training and labelling alike, and no sample of its shocks, or the calm regime would shrink to that
+point. Regimes may switch every hour, observed or not.
 
 Training is expectation-maximization. In each pass, tasks run the forward-backward algorithm over
 their symbols, and Spark adds up the few statistics from which the next model follows.
@@ -30,6 +32,9 @@ _T_DENSITY_AT_ZERO = 0.3867
 _BAD_PRINT_SHARE = 0.01
 _BAD_PRINT_SCALE = 50
 
+# The likelihood of an unchanged price in each regime, up to a common factor.
+_UNCHANGED = (1.0, 0.5)
+
 # A regime is more likely to last another hour than to end.
 _FASTEST_LEAVE = 0.49
 
@@ -60,12 +65,14 @@ class RegimeModel:
     def genuine_densities(self, shocks: np.ndarray) -> np.ndarray:
         """The likelihood of each shock as a real price move of each regime."""
         peaks = (1 - _BAD_PRINT_SHARE) * _T_DENSITY_AT_ZERO / np.array(self.scales)
-        return peaks * self.spread(shocks) ** (-(_DEGREES_OF_FREEDOM + 1) / 2)
+        moved = shocks[:, None] != 0
+        return moved * peaks * self.spread(shocks) ** (-(_DEGREES_OF_FREEDOM + 1) / 2)
 
     def densities(self, shocks: np.ndarray) -> np.ndarray:
         """The likelihood of each shock under each regime, as a real move or a bad print."""
         bad = _BAD_PRINT_SHARE * _BAD_PRINT_SCALE / np.pi / (_BAD_PRINT_SCALE**2 + shocks**2)
-        return self.genuine_densities(shocks) + bad[:, None]
+        of_moves = self.genuine_densities(shocks) + bad[:, None]
+        return np.where(shocks[:, None] != 0, of_moves, _UNCHANGED)
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:
@@ -128,12 +135,8 @@ def _improve(model: RegimeModel, histories: DataFrame) -> tuple[RegimeModel, flo
 
     def observe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for times, shocks in zip(batch["times"], batch["shocks"]):
-                # Unchanged prices would let the calm regime shrink to a point.
-                if (moved := shocks != 0).any():
-                    rows += _statistics(model, times[moved], shocks[moved])
-            yield pd.DataFrame(rows)
+            histories = zip(batch["times"], batch["shocks"])
+            yield pd.DataFrame(row for one in histories for row in _statistics(model, *one))
 
     statistics = histories.mapInPandas(observe, _STATISTICS)
     sums = (F.sum(name).alias(name) for name in statistics.drop("regime").columns)
@@ -171,15 +174,14 @@ def shock_histories(minutes: DataFrame) -> DataFrame:
     )
 
 
-def fit_regimes(histories: DataFrame, tolerance: float = 5e-5, max_passes: int = 40) -> RegimeModel:
+def fit_regimes(histories: DataFrame, tolerance: float = 5e-5) -> RegimeModel:
     """Train until a pass raises the log-likelihood per shock by less than ``tolerance``."""
     model, best = RegimeModel(), -np.inf
-    for _ in range(max_passes):
+    while True:
         model, fit = _improve(model, histories.select("times", "shocks"))
-        if fit - best < tolerance:
-            break
+        if not fit - best >= tolerance:
+            return model
         best = fit
-    return model
 
 
 def label_regimes(minutes: DataFrame, model: RegimeModel | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ def _fit(points: DataFrame, n_points: int, n_segments: int) -> KMeansModel:
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector(F.col("point")))
     )
-    learner = KMeans(k=n_segments, weightCol="count", maxIter=300, tol=1e-7)
+    learner = KMeans(k=n_segments, weightCol="count", maxIter=2**31 - 1, tol=1e-7)
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         n_used = sum(size > 0 for size in model.summary.clusterSizes)

@@ -13,10 +13,10 @@ from candleworks.queries import models
 from candleworks.queries.inputs import DAILY_CTE, MINUTES_CTE, day_sql
 from candleworks.schemas import CANDLES, TRADE_TICKS
 from candleworks.scratch import materialize
-from candleworks.session import overridden
 from tests.builders import candle
 from tests.comparison import rows_of, run_sql, to_pandas
 from tests.made_up_market import FEBRUARY, MARCH, moment
+from tests.settings import overridden
 
 
 def from_minutes(data_dir, sql):
@@ -172,6 +172,31 @@ def test_factors_equal_a_singular_value_decomposition(spark, data_dir):
         assert rows["explained"].to_numpy() == pytest.approx(share)
 
 
+def test_factors_of_more_than_twenty_years_equal_a_singular_value_decomposition(frame):
+    returns = np.random.default_rng(3).normal(0, 0.01, (8000, 5))
+    closes = np.exp(np.vstack([np.zeros(5), returns]).cumsum(axis=0))
+    rows = [candle(day * DAY, close, f"S{n}") for (day, n), close in np.ndenumerate(closes)]
+    found = to_pandas(factors.factor_loadings(frame(CANDLES, rows)))
+    loadings = found.pivot(index="factor", columns="symbol", values="loading").to_numpy()
+    components = np.linalg.svd(returns - returns.mean(axis=0), full_matrices=False).Vh[:3]
+    assert np.abs(loadings) == pytest.approx(np.abs(components), abs=1e-9)
+
+
+def test_leading_paths_converge_on_pure_noise_which_takes_restarts():
+    returns = np.random.default_rng(4).normal(size=(900, 700))
+    variances, paths = factors._leading_paths(lambda trial: returns.T @ (returns @ trial), 700, 3)
+    _, strengths, components = np.linalg.svd(returns)
+    assert variances == pytest.approx(strengths[:3] ** 2)
+    assert np.abs(paths.T) == pytest.approx(np.abs(components[:3]), abs=1e-8)
+
+
+def test_unchanged_hours_count_as_time_but_not_as_shocks():
+    shocks = np.array([0, 1.0, 0, 0, -1.0, 0])
+    calm, turbulent = regimes._statistics(regimes.RegimeModel(), np.arange(6) * HOUR, shocks)
+    _, _, n_shocks, _, n_hours, _ = np.add(calm, turbulent)
+    assert (n_shocks, n_hours) == pytest.approx((2, 5), rel=1e-3)
+
+
 def test_factors_without_variance_are_left_out(frame):
     doubling = [candle(FEBRUARY + day * DAY, 2.0**day, "STEADY") for day in range(13)]
     moving = [candle(FEBRUARY + day * DAY, 1.0 + day % 3, "MOVING") for day in range(13)]
