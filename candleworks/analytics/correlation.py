@@ -2,12 +2,13 @@
 
 Each pair is correlated over the days that both symbols have, so no index can rule a pair out and
 an exact answer has to weigh them all. Pairs never become rows, though. Symbols are hashed into
-blocks, each task multiplies the return matrices of two blocks (a *tile*), and it emits only a few
-rows per symbol. Task memory depends on the block size alone.
+large blocks, since each is shuffled once per other block. A task takes two blocks, multiplies their
+return matrices one small *tile* at a time, and emits only a few rows per symbol.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,13 @@ from candleworks.analytics.returns import daily_closes, return_histories
 from candleworks.operators.graph import connected_components
 from candleworks.operators.joins import across_all_cores, salted_join
 from candleworks.scratch import materialize
+from candleworks.session import task_count
 
-BLOCK_SYMBOLS = 1500
+BLOCK_SYMBOLS = 24_000
+TILE_SYMBOLS = 1500
+
+# Pairs times days that are recomputed at once.
+_RECOMPUTED_CELLS = 1 << 20
 
 # Correlations that agree to nine decimals count as equal.
 _TIE_SCALE = 1e9
@@ -34,19 +40,21 @@ class _Block:
 
     symbols: np.ndarray
     returns: np.ndarray
+    centred: np.ndarray
     present: np.ndarray
     ranks: np.ndarray
 
     @classmethod
     def unpack(cls, histories: pd.DataFrame, calendar: np.ndarray) -> "_Block":
-        histories = histories.sort_values("symbol")
-        returns, present, ranks = np.zeros((3, len(histories), len(calendar)))
+        returns, centred, present, ranks = np.zeros((4, len(histories), len(calendar)))
         for row, (days, values) in enumerate(zip(histories["days"], histories["returns"])):
             columns = calendar.searchsorted(days)
             returns[row, columns] = values
+            # Correlation ignores a shift, and this one keeps the sums of products small.
+            centred[row, columns] = values - values.mean()
             present[row, columns] = 1
             ranks[row, columns] = np.unique(values, return_inverse=True)[1]
-        return cls(histories["symbol"].to_numpy(), returns, present, ranks)
+        return cls(histories["symbol"].to_numpy(), returns, centred, present, ranks)
 
 
 @dataclass(frozen=True)
@@ -71,10 +79,17 @@ def _moments(values: np.ndarray, other: _Block, n: np.ndarray) -> tuple[np.ndarr
     return total, n * (values**2 @ other.present.T) - total**2
 
 
-def _correlate(key: tuple, histories: pd.DataFrame, min_days: int) -> _Tile:
-    calendar = np.unique(np.concatenate(histories["days"].tolist()))
-    blocks = {i: _Block.unpack(histories[histories["block"] == i], calendar) for i in set(key)}
-    left, right = blocks[key[0]], blocks[key[1]]
+def _two_pass(left: _Block, right: _Block, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The correlation of each row ``i`` with row ``j``, centred on the days that they share."""
+    shared = left.present[i] * right.present[j]
+    x, y = (
+        shared * (values - np.average(values, axis=1, weights=shared, keepdims=True))
+        for values in (left.returns[i], right.returns[j])
+    )
+    return (x * y).sum(axis=1) / np.linalg.norm(x, axis=1) / np.linalg.norm(y, axis=1)
+
+
+def _correlate(left: _Block, right: _Block, min_days: int) -> _Tile:
     n = left.present @ right.present.T
     # Ranks are small integers, so their variance is exactly zero when the returns are constant.
     comparable = (
@@ -84,21 +99,41 @@ def _correlate(key: tuple, histories: pd.DataFrame, min_days: int) -> _Tile:
     )
     if left is right:
         np.fill_diagonal(comparable, False)
-    sum_x, spread_x = _moments(left.returns, right, n)
-    sum_y, spread_y = (moment.T for moment in _moments(right.returns, left, n.T))
+    sum_x, spread_x = _moments(left.centred, right, n)
+    sum_y, spread_y = (moment.T for moment in _moments(right.centred, left, n.T))
     with np.errstate(divide="ignore", invalid="ignore"):
-        together = n * (left.returns @ right.returns.T) - sum_x * sum_y
+        together = n * (left.centred @ right.centred.T) - sum_x * sum_y
         correlation = np.where(comparable, together / np.sqrt(spread_x * spread_y), np.nan)
     imprecise = (spread_x <= _CANCELLATION * sum_x**2) | (spread_y <= _CANCELLATION * sum_y**2)
-    for i, j in np.argwhere(comparable & imprecise):
-        shared = left.present[i] * right.present[j] > 0
-        correlation[i, j] = np.corrcoef(left.returns[i, shared], right.returns[j, shared])[0, 1]
+    pairs = np.argwhere(comparable & imprecise)
+    for some in np.array_split(pairs, len(pairs) * left.present.shape[1] // _RECOMPUTED_CELLS + 1):
+        correlation[*some.T] = _two_pass(left, right, *some.T)
     return _Tile(left.symbols, right.symbols, correlation.clip(-1, 1), n)
 
 
-def _tiles(closes: DataFrame, min_days: int, block_symbols: int) -> GroupedData:
+def _tiles(key: tuple, histories: pd.DataFrame, min_days: int) -> Iterator[_Tile]:
+    """The tiles of two blocks, or of one block with itself. Only one is in memory at a time."""
+    calendar = np.unique(np.concatenate(histories["days"].tolist()))
+
+    def strips(block: int) -> list[pd.DataFrame]:
+        own = histories[histories["block"] == block].sort_values("symbol")
+        return [own[start : start + TILE_SYMBOLS] for start in range(0, len(own), TILE_SYMBOLS)]
+
+    is_diagonal, others = key[0] == key[1], strips(key[1])
+    for number, strip in enumerate(strips(key[0])):
+        left = _Block.unpack(strip, calendar)
+        if is_diagonal:
+            yield _correlate(left, left, min_days)
+        for other in others[number + 1 :] if is_diagonal else others:
+            yield _correlate(left, _Block.unpack(other, calendar), min_days)
+
+
+def _block_pairs(closes: DataFrame, min_days: int, block_symbols: int) -> GroupedData:
+    """Use blocks of ``block_symbols``, or smaller ones where that gives idle tasks a tile."""
     histories = materialize(return_histories(closes, min_days))
-    n_blocks = max(1, ceil(histories.count() / block_symbols))
+    n_symbols = histories.count()
+    for_all_tasks = min(sqrt(2 * task_count(closes.sparkSession)), n_symbols / TILE_SYMBOLS)
+    n_blocks = ceil(max(1, n_symbols / block_symbols, for_all_tasks))
     copies = (
         histories.withColumn("block", F.pmod(F.hash("symbol"), n_blocks))
         .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS other")
@@ -133,10 +168,13 @@ def closest_peers(
     """
 
     def candidates(key: tuple, histories: pd.DataFrame) -> pd.DataFrame:
-        sides = _correlate(key, histories, min_days).from_both_sides()
-        return pd.concat([_best_columns(side, places) for side in sides])
+        tiles = _tiles(key, histories, min_days)
+        sides = (side for tile in tiles for side in tile.from_both_sides())
+        found = pd.concat(_best_columns(side, places) for side in sides)
+        ranked = found.sort_values(["level", "peer"], ascending=[False, True])
+        return ranked.groupby("symbol").head(places)
 
-    shortlist = _tiles(daily_closes(minutes), min_days, block_symbols).applyInPandas(
+    shortlist = _block_pairs(daily_closes(minutes), min_days, block_symbols).applyInPandas(
         candidates, "symbol string, peer string, correlation double, level double, n_days bigint"
     )
     best_first = Window.partitionBy("symbol").orderBy(F.desc("level"), "peer")
@@ -178,11 +216,13 @@ def linked_clusters(
     """
 
     def summarize(key: tuple, histories: pd.DataFrame) -> pd.DataFrame:
-        return _local_clusters(_correlate(key, histories, min_days), threshold)
+        tiles = _tiles(key, histories, min_days)
+        edges = pd.concat(_local_clusters(tile, threshold) for tile in tiles)
+        return edges.groupby(["symbol", "hub"], as_index=False).sum()
 
     closes = materialize(daily_closes(minutes).select("symbol", "day", "log_return"))
     edges = materialize(
-        _tiles(closes, min_days, block_symbols).applyInPandas(
+        _block_pairs(closes, min_days, block_symbols).applyInPandas(
             summarize, "symbol string, hub string, n_links bigint"
         )
     )

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from candleworks.analytics import correlation
 from candleworks.analytics.conversion import dollar_rates
 from candleworks.analytics.correlation import closest_peers, linked_clusters
 from candleworks.market import DAY
@@ -36,7 +37,8 @@ def test_a_chain_of_many_thousands_collapses(spark):
     [(closest_peers, CORRELATED_PEERS_SQL), (linked_clusters, CORRELATION_CLUSTERS_SQL)],
     ids=["peers", "clusters"],
 )
-def test_many_small_tiles_give_the_answer_of_all_pairs(spark, data_dir, relate, sql):
+def test_many_small_tiles_give_the_answer_of_all_pairs(spark, data_dir, monkeypatch, relate, sql):
+    monkeypatch.setattr(correlation, "TILE_SYMBOLS", 2)
     found = relate(minutes(spark, data_dir), block_symbols=3)
     assert_same_rows(found.toArrow(), run_sql(data_dir, sql))
 
