@@ -75,11 +75,11 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str] = ("symbol",)):
         self.table = materialize(table)
         self._on = list(on)
-        self._is_small = fits_broadcast(self.table)
+        self.is_small = fits_broadcast(self.table)
 
     def attach_to(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Add this table's columns to ``rows``, which may be a stream."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self._on, how)
         return salted_join(rows, self.table, self._on, spread_by, how)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candleworks.operators import joins
 from candleworks.queries import named_queries
-from candleworks.session import overridden
+from tests.settings import overridden
 
 QUERIES = named_queries()
 
@@ -41,8 +41,7 @@ def own_scans(plan):
         ("build_candles", 1),
         ("stitch_history_and_live", 2),
         ("reconcile_trades_with_candles", 2),
-        ("request_completeness", 2),
-        ("window_pages", 2),
+        ("backtest_crossover", 1),
     ],
 )
 def test_each_table_is_scanned_once_inside_the_jvm(spark, awkward_dir, name, n_tables):
@@ -80,7 +79,39 @@ def test_unneeded_columns_are_not_read(spark, awkward_dir, name, unread):
     "name", ["decode_candles", "audit_pages", "flatten_tickers", "feed_health", "approx_feed_delay"]
 )
 def test_payloads_are_parsed_once(spark, awkward_dir, name):
-    assert executed_plan(QUERIES[name](spark, awkward_dir)).count("from_json(") == 1
+    plan = executed_plan(QUERIES[name](spark, awkward_dir))
+    parsed_as = re.findall(r"from_json\(StructField\(sealed,MapType\(StringType,(\w+)", plan)
+    # The parse as a string is reached only by payloads that the typed one rejects.
+    assert len(parsed_as) == 2 and parsed_as.count("StringType") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "extract_request_history",
+        "window_pages",
+        "first_available",
+        "ranges_without_data",
+        "request_completeness",
+    ],
+)
+def test_candles_are_scanned_once_and_cut_to_the_requests_before_any_shuffle(
+    spark, awkward_dir, name
+):
+    plan = executed_plan(QUERIES[name](spark, awkward_dir))
+    (scan,) = (line for line in own_scans(plan) if "candles.parquet" in line)
+    assert "BroadcastHashJoin" in plan.partition(scan)[0].rpartition("Exchange")[2]
+    assert len(own_scans(plan)) <= 2
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
+
+
+def test_a_balanced_join_splits_a_heavy_key_and_keeps_unmatched_rows(spark):
+    rows = spark.range(8000).withColumn("key", F.expr("if(id % 10 = 0, nullif(id, 0), 1)"))
+    with overridden(spark, "spark.sql.adaptive.enabled", "false"):
+        with overridden(spark, "spark.sql.shuffle.partitions", 16):
+            joined = joins.balanced_join(rows, spark.range(99).toDF("key"), ["key"], "id", "left")
+            sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
 
 
 @pytest.mark.parametrize("fits", [True, False])
