@@ -1,14 +1,24 @@
 """Moving history between the store and archives of per-symbol monthly folders."""
 
-from pyspark.sql import DataFrame
+from math import ceil, floor
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.symbols import folder_symbol, in_monthly_folder
+from candleworks.functions.times import Moment, epoch_seconds, instant
 from candleworks.market import MINUTE
 from candleworks.operators.candles import current_candles
 from candleworks.operators.joins import symbol_set
-from candleworks.schemas import CANDLE_COLUMNS
-from candleworks.sources.archive import list_files, read_files, write_months
+from candleworks.schemas import CANDLE_COLUMNS, VALUES, VALUES_DDL
+from candleworks.sources.archive import (
+    inspect_files,
+    list_files,
+    names_a_folder,
+    read_files,
+    write_months,
+)
+from candleworks.sources.files import Location
 from candleworks.sources.store import CandleStore
 from candleworks.sources.tables import publish, run_folder
 
@@ -32,12 +42,36 @@ def import_folders(archive_dir: str, store: CandleStore, granularity: int = MINU
     """Merge an archive into the store, and return the rows that were kept aside.
 
     Those are the rows of files outside a monthly folder, whose symbol is unknown. They are
-    written, with their path, to a new folder under the store's ``_reports``.
+    written, with their path, to a new folder under the store's ``_reports``, beside a list of the
+    files that aren't tables. A damaged table stops the import before anything is stored.
     """
-    files, is_filed = list_files(store.spark, archive_dir), in_monthly_folder("path")
+    files = inspect_files(list_files(store.spark, archive_dir), archive_dir)
+    is_filed, report_dir = in_monthly_folder("path"), run_folder(store.reports_dir)
     store.absorb(archive_candles(read_files(files.where(is_filed), archive_dir), granularity))
-    strays = read_files(files.where(~is_filed), archive_dir)
-    return publish(strays, f"{run_folder(store.reports_dir)}/stray_rows")
+    publish(files.where("reader IS NULL").select("path"), f"{report_dir}/skipped_files")
+    return publish(read_files(files.where(~is_filed), archive_dir), f"{report_dir}/stray_rows")
+
+
+def query_folders(
+    spark: SparkSession, archive_dir: str, symbol: str, start: Moment, end: Moment
+) -> DataFrame:
+    """Read one symbol's archived rows from ``start`` to ``end`` inclusive, in place, oldest first.
+
+    All ``.parquet`` files under the symbol's folder count, since rows can be filed under the wrong
+    month, and repeats come back as they are. A bare date means midnight UTC. An unknown symbol or
+    a reversed range gives no rows, and a damaged file of the symbol is an error.
+    """
+    folder = Location(spark, archive_dir) / symbol
+    if names_a_folder(symbol) and folder.exists():
+        files = list_files(spark, str(folder)).where("endswith(path, '.parquet')")
+        rows = read_files(inspect_files(files, str(folder)), str(folder))
+    else:
+        rows = spark.createDataFrame([], f"time bigint, {VALUES_DDL}")
+    return (
+        rows.where(F.col("time").between(ceil(epoch_seconds(start)), floor(epoch_seconds(end))))
+        .select("time", *VALUES, instant("time").alias("timestamp"))
+        .orderBy("time", F.monotonically_increasing_id())
+    )
 
 
 def export_folders(

@@ -1,15 +1,14 @@
 """Archives of monthly folders, ``SYMBOL/YYYY/MM.parquet/FILE``, as older tools write and read them.
 
-Spark's Parquet source can handle neither side. Such files got their types from their values, so
-a column is an integer in one file and a double in the next, and the folders aren't named
-``column=value``. Spark therefore distributes the work, and its tasks list, read and write the files
-through Arrow.
+Such files got their types from their values, so a column is an integer in one file and a double in
+the next, which Spark's Parquet reader refuses. Spark's listing also passes over empty files, and
+over symbols that start with a dot or an underscore. So tasks list the folders and look at each
+footer. Spark then reads every file that it can, and only the others go through Arrow. Tasks also
+write the files, since the folders aren't named ``column=value``.
 """
 
-import math
 import re
 import uuid
-from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,46 +21,94 @@ from candleworks.functions.times import instant, year_month
 from candleworks.operators.joins import across_all_cores
 from candleworks.schemas import VALUES, VALUES_DDL
 from candleworks.scratch import materialize
-from candleworks.session import task_count
-from candleworks.sources.files import Location
+from candleworks.sources.files import Location, read_named_files
 
+_ROW_DDL = f"time bigint, {VALUES_DDL}"
 _ROW = pa.schema([("time", pa.int64()), *((name, pa.float64()) for name in VALUES)])
 _EXPORTED_ROW = _ROW.append(pa.field("timestamp", pa.timestamp("us", tz="UTC")))
 _EXPORTED_FILE = "part-00000.parquet"
 _PARQUET_MAGIC = b"PAR1"
 
-# Transaction logs, the folders of unfinished writes, and hidden files.
-_BOOKKEEPING = re.compile(r"_delta_log/|_temporary/|\.spark-staging-.*/|\.[^/]*")
+# Transaction logs, the folders and markers of writes, and hidden files other than tables.
+_BOOKKEEPING = re.compile(
+    r"_delta_log/|_temporary/|\.spark-staging-.*/|_SUCCESS|\.[^/]*(?<!\.parquet)"
+)
 
+# Files whose name or folder says that they hold data, and those whose path Spark can't read.
+_MEANT_AS_DATA = re.compile(r"\.parquet(/[^/]+)?\Z")
+_AWKWARD_PATH = re.compile(r":|/[._][^/]*\Z|\._COPYING_\Z")
 
-def _explore(
-    system: arrow_fs.FileSystem, prefix: str, enough: float, batches: Iterator[pa.RecordBatch]
+# Levels of folders that one job opens: those of a plain archive.
+_LEVELS = 4
+
+
+def names_a_folder(symbol: str) -> bool:
+    """Tell whether a symbol can be the name of one folder inside an archive."""
+    return symbol not in ("", ".", "..") and "/" not in symbol
+
+
+def _open_folders(
+    system: arrow_fs.FileSystem, prefix: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace folders, which end in a slash, by their content until ``enough`` paths wait."""
+    """Replace folders, which end in a slash, by their entries."""
+
+    def entries(path: str) -> Iterator[str]:
+        for entry in system.get_file_info(arrow_fs.FileSelector(prefix + path)):
+            name = entry.base_name + ("" if entry.is_file else "/")
+            if not _BOOKKEEPING.fullmatch(name):
+                yield path + name
+
     for batch in batches:
-        waiting, files = deque(batch["path"].to_pylist()), []
-        while 0 < len(waiting) < enough:
-            path = waiting.popleft()
-            if not path.endswith("/"):
-                files.append(path)
-                continue
-            for entry in system.get_file_info(arrow_fs.FileSelector(prefix + path)):
-                name = entry.base_name + ("" if entry.is_file else "/")
-                if not _BOOKKEEPING.fullmatch(name):
-                    waiting.append(path + name)
-        yield pa.record_batch({"path": pa.array([*files, *waiting], pa.string())})
+        opened = (entries(p) if p.endswith("/") else [p] for p in batch["path"].to_pylist())
+        yield pa.record_batch({"path": pa.array([p for some in opened for p in some], pa.string())})
 
 
 def list_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The ``path`` of every file in an archive, relative to it and starting with a slash.
 
-    One task opens the top folders, and all tasks share out what lies below them.
+    The folders of each level are dealt out anew among all tasks.
+    """
+    open_folders = partial(_open_folders, *Location(spark, archive_dir).for_tasks())
+    paths = spark.range(1, numPartitions=1).selectExpr("'/' AS path")
+    while not paths.where("endswith(path, '/')").isEmpty():
+        for _ in range(_LEVELS):
+            paths = across_all_cores(paths.mapInArrow(open_folders, "path string"), "path")
+        paths = materialize(paths)
+    return paths
+
+
+def _reader_of_typed(path: str) -> str:
+    return "arrow" if _AWKWARD_PATH.search(path) else "spark"
+
+
+def inspect_files(files: DataFrame, archive_dir: str) -> DataFrame:
+    """Add the ``reader`` for each ``path``: spark, arrow, or null for a file that isn't a table.
+
+    A file that should be a table, by its name, folder or first bytes, and can't be read is an
+    error.
     """
-    explore = partial(_explore, *Location(spark, archive_dir).for_tasks())
-    root = spark.range(1, numPartitions=1).selectExpr("'/' AS path")
-    top = root.mapInArrow(partial(explore, 4 * task_count(spark)), "path string")
-    files = across_all_cores(top, "path").mapInArrow(partial(explore, math.inf), "path string")
-    return materialize(files)
+    system, prefix = Location(files.sparkSession, archive_dir).for_tasks()
+
+    def reader_for(path: str) -> str | None:
+        with system.open_input_file(prefix + path) as file:
+            starts_well = file.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+            if not starts_well and not _MEANT_AS_DATA.search(path):
+                return None
+            try:
+                if not starts_well:
+                    raise OSError("It doesn't start as one.")
+                found = pq.read_schema(file)
+            except (OSError, pa.ArrowInvalid) as error:
+                raise ValueError(f"{prefix}{path} is no sound Parquet file. {error}") from error
+        is_typed = all(f.type == _ROW.field(f.name).type for f in found if f.name in _ROW.names)
+        return _reader_of_typed(path) if is_typed else "arrow"
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            readers = pa.array(map(reader_for, batch["path"].to_pylist()), pa.string())
+            yield batch.append_column("reader", readers)
+
+    return materialize(files.mapInArrow(inspect, "path string, reader string"))
 
 
 def _widened(batch: pa.RecordBatch, path: str) -> pa.RecordBatch:
@@ -75,33 +122,21 @@ def _widened(batch: pa.RecordBatch, path: str) -> pa.RecordBatch:
     return pa.record_batch([pa.repeat(path, len(batch)), *columns], ["path", *_ROW.names])
 
 
-def read_files(files: DataFrame, archive_dir: str) -> DataFrame:
-    """Read the files that a ``path`` column names: their ``path``, ``time`` and five values.
+def read_files(inspected: DataFrame, archive_dir: str) -> DataFrame:
+    """The ``path``, ``time`` and five values of every row in files that were inspected."""
+    root = Location(inspected.sparkSession, archive_dir)
+    system, prefix = root.for_tasks()
 
-    Files in other formats are skipped, but a damaged Parquet file is an error. Work is divided by
-    row group, so one huge file doesn't become one task.
-    """
-    system, prefix = Location(files.sparkSession, archive_dir).for_tasks()
-
-    def list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
-                with system.open_input_file(prefix + path) as file:
-                    if file.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
-                        groups = pa.array(range(pq.read_metadata(file).num_row_groups), pa.int32())
-                        yield pa.record_batch({"path": pa.repeat(path, len(groups)), "n": groups})
-
-    def read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, group in zip(*batch.to_pydict().values()):
                 with pq.ParquetFile(prefix + path, filesystem=system) as file:
-                    for rows in file.iter_batches(row_groups=[group], columns=_ROW.names):
+                    for rows in file.iter_batches(columns=_ROW.names):
                         yield _widened(rows, path)
 
-    row_groups = files.mapInArrow(list_row_groups, "path string, n int")
-    return across_all_cores(row_groups, "path", "n").mapInArrow(
-        read_row_groups, f"path string, time bigint, {VALUES_DDL}"
-    )
+    typed = read_named_files(root, inspected.where("reader = 'spark'").select("path"), _ROW_DDL)
+    others = inspected.where("reader = 'arrow'").mapInArrow(widen, f"path string, {_ROW_DDL}")
+    return typed.union(others)
 
 
 def _replace_month(system: arrow_fs.FileSystem, folder: str, rows: pa.Table) -> None:
@@ -116,7 +151,7 @@ def _replace_month(system: arrow_fs.FileSystem, folder: str, rows: pa.Table) ->
 
 
 def write_months(candles: DataFrame, archive_dir: str) -> DataFrame:
-    """Write distinct candles of one granularity in time order, and return each file's ``path``.
+    """Write distinct candles of one granularity in time order, and return the files, as inspected.
 
     A month's file always has the same name, so writing again, or retrying a task, replaces it. A
     folder that another tool has filled is refused rather than emptied or added to.
@@ -125,15 +160,16 @@ def write_months(candles: DataFrame, archive_dir: str) -> DataFrame:
 
     def write_month(key: tuple, month: pa.Table) -> pa.Table:
         symbol, ym = (part.as_py() for part in key)
-        if symbol in ("", ".", "..") or "/" in symbol:
+        if not names_a_folder(symbol):
             raise ValueError(f"The symbol {symbol!r} can't be the name of a folder.")
         folder = f"/{symbol}/{ym // 100:04d}/{ym % 100:02d}.parquet"
         rows = month.select(_EXPORTED_ROW.names).cast(_EXPORTED_ROW).sort_by("time")
         _replace_month(system, prefix + folder, rows)
-        return pa.table({"path": [f"{folder}/{_EXPORTED_FILE}"]})
+        path = f"{folder}/{_EXPORTED_FILE}"
+        return pa.table({"path": [path], "reader": [_reader_of_typed(path)]})
 
     dated = candles.select("symbol", "time", *VALUES).withColumns(
         {"timestamp": instant("time"), "ym": year_month("time")}
     )
     months = across_all_cores(dated, "symbol", "ym").groupBy("symbol", "ym")
-    return materialize(months.applyInArrow(write_month, "path string"))
+    return materialize(months.applyInArrow(write_month, "path string, reader string"))

@@ -5,15 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from candleworks.plans.archives import export_folders, import_folders
+from candleworks.plans.archives import export_folders, import_folders, query_folders
 from candleworks.schemas import CANDLE_COLUMNS, CANDLES, VALUES, VALUES_DDL
-from candleworks.session import overridden
-from candleworks.sources.archive import list_files, read_files
+from candleworks.sources.archive import inspect_files, list_files, read_files
 from candleworks.sources.store import CandleStore
 from candleworks.sources.symbol_lists import read_list, read_symbol_lists
 from tests.builders import candle
 from tests.comparison import rows_of
 from tests.made_up_market import FEBRUARY, write_table
+from tests.settings import overridden
 
 DOUBLES = f"time bigint, {VALUES_DDL}"
 INTEGERS = DOUBLES.replace("double", "bigint")
@@ -54,6 +54,8 @@ def test_import_takes_mixed_types_skips_logs_and_keeps_strays_aside(spark, tmp_p
             (*candle(FEBRUARY, 2.0, version=0), 202402),
         ]
     assert rows_of(strays, "path", "time", "close") == [("/A-USD/loose.parquet", FEBRUARY, None)]
+    skipped = spark.read.parquet(f"{store.reports_dir}/*/skipped_files")
+    assert rows_of(skipped) == [("/README",)] * 2
 
 
 def test_listing_finds_every_file_of_a_wide_archive_under_any_name(spark, tmp_path):
@@ -64,10 +66,43 @@ def test_listing_finds_every_file_of_a_wide_archive_under_any_name(spark, tmp_pa
     assert rows_of(list_files(spark, str(tmp_path))) == [(path,) for path in sorted(paths)]
 
 
-def test_a_damaged_parquet_file_is_an_error(spark, tmp_path):
-    (tmp_path / "cut.parquet").write_bytes(b"PAR1 and then nothing useful")
-    with pytest.raises(PythonException, match="Parquet"):
-        read_files(list_files(spark, str(tmp_path)), str(tmp_path)).count()
+@pytest.mark.parametrize("content", [b"PAR1 and then nothing useful", b"a damaged head PAR1", b""])
+def test_a_damaged_parquet_file_is_an_error(spark, tmp_path, content):
+    month = tmp_path / "archive/A-USD/2024/02.parquet"
+    write_table(month / "part-0.parquet", DOUBLES, [(FEBRUARY, 1, 1, 1, 1, 1)])
+    (month / "part-1.parquet").write_bytes(content)
+    store = CandleStore(spark, str(tmp_path / "store"))
+    with pytest.raises(PythonException, match="part-1.parquet is no sound Parquet file"):
+        import_folders(str(tmp_path / "archive"), store)
+    assert store.read().isEmpty()
+
+
+def test_spark_reads_the_files_whose_types_and_names_allow_it(spark, tmp_path):
+    plain = ["/_A/a.parquet", "/.B/a", "/C %2F+é/a.parquet", "/{D,*}[?]\\/a", "/x=1/a"]
+    others = {"/E:F/a.parquet": DOUBLES, "/G/_a.parquet": DOUBLES, "/H/a.parquet": INTEGERS}
+    for path, schema in (dict.fromkeys(plain, DOUBLES) | others).items():
+        write_table(tmp_path / "a [b]" / path[1:], schema, [(FEBRUARY, 1, 1, 1, 2, 1)])
+    files = inspect_files(list_files(spark, f"{tmp_path}/a [b]"), f"{tmp_path}/a [b]")
+    assert dict(files.collect()) == dict.fromkeys(plain, "spark") | dict.fromkeys(others, "arrow")
+    found = rows_of(read_files(files, f"{tmp_path}/a [b]"), "path", "close")
+    assert found == [(path, 2) for path in sorted([*plain, *others])]
+
+
+def test_a_range_is_read_in_place_from_one_symbols_files(spark, tmp_path):
+    def times(symbol, start="2024-02-01", end="2024-02-01T00:01"):
+        found = query_folders(spark, str(tmp_path), symbol, start, end).collect()
+        return [row["time"] - FEBRUARY for row in found]
+
+    rows = [(FEBRUARY + seconds, 1, 1, 1, 1, 1) for seconds in (120, 60, 0, -60)]
+    write_table(tmp_path / "A-USD/2024/01.parquet/a.parquet", INTEGERS, rows)
+    write_table(tmp_path / "A-USD/loose.parquet", DOUBLES, rows[2:])
+    write_table(tmp_path / "A-USD/2024/01.parquet/_delta_log/0.parquet", DOUBLES, rows)
+    (tmp_path / "B-USD").mkdir()
+    (tmp_path / "B-USD/empty.parquet").touch()
+    assert times("A-USD") == [0, 0, 60]
+    assert times("A-USD", end="2024-01-01") == times("A-*") == times(".") == []
+    with pytest.raises(PythonException, match="empty.parquet"):
+        times("B-USD")
 
 
 def test_exporting_again_replaces_a_month(frame, tmp_path):
