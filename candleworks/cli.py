@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.market import GRANULARITIES, MINUTE
-from candleworks.plans.archives import export_folders, import_folders
+from candleworks.plans.archives import export_folders, import_folders, query_folders
 from candleworks.plans.backfill import download, same_request, strict_ranges
 from candleworks.plans.collector import queue_gaps, queue_outstanding
 from candleworks.plans.maintenance import compact
@@ -18,12 +18,15 @@ from candleworks.sources.files import Location
 from candleworks.sources.store import CandleStore
 from candleworks.sources.symbol_lists import read_list
 from candleworks.sources.tables import read_landed
-from candleworks.streaming.responses import start_ingest
+from candleworks.streaming.responses import RequestedIngest, start_ingest
 from candleworks.streaming.runner import Pace
 from candleworks.streaming.ticker import PriceBoard
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# Where a stream that was given no end stops storing.
+_NO_END = "2100-01-01"
+
 _ARGUMENTS = {
     "symbols": {"help": "a list file, or one symbol containing -USD"},
     "symbol": {"help": "the exact symbol"},
@@ -40,7 +43,7 @@ _ARGUMENTS = {
     "--queue": {"required": True, "help": "folder from which the collector takes its work"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its position"},
     "--start": {"help": "ISO date or date-time (default: 2012-01-01)"},
-    "--end": {"help": "ISO date or date-time (default: now)"},
+    "--end": {"help": "ISO date or date-time (default: now, or for a stream, none)"},
     "--granularity": {"type": int, "choices": GRANULARITIES, "default": MINUTE},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "--output": {"help": "write the whole result to this new folder instead of showing its start"},
@@ -81,6 +84,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.query(args.symbol, args.first, args.last, args.granularity)
 
 
+def _query_archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read one symbol's candles in a range straight from an archive of monthly folders."""
+    return query_folders(spark, args.archive, args.symbol, args.first, args.last)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite the store so that it holds each candle once."""
     return compact(CandleStore(spark, args.store))
@@ -104,6 +112,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     start_ingest(args.landing, store, args.checkpoint, Pace(args.interval)).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream only the given symbols and dates into the store, and record failed responses."""
+    requests = same_request(_symbols(spark, args.symbols), args.start, args.end, args.granularity)
+    strict_ranges(requests, _NO_END)
+    store = CandleStore(spark, args.store)
+    ingest = RequestedIngest(requests, store, args.checkpoint, _NO_END, require_usd=False)
+    ingest.start(args.landing, Pace(args.interval)).awaitTermination()
+    return requests.select("request_id", "symbol").join(ingest.read(), "request_id")
+
+
 def _board(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream landed ticker messages into a board of the listed symbols' latest prices."""
     board = PriceBoard(spark, args.folder)
@@ -124,10 +142,15 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "backfill": (_backfill, "symbols --responses --store --start --end --granularity --output"),
     "refetch": (_refetch, "--store --queue --output"),
     "query": (_query, "symbol first last --store --granularity --output"),
+    "query-archive": (_query_archive, "archive symbol first last --output"),
     "compact": (_compact, "--store --output"),
     "import": (_import, "archive --store --granularity --output"),
     "export": (_export, "list_file archive --store --granularity --output"),
     "ingest": (_ingest, "landing --store --checkpoint --interval"),
+    "follow": (
+        _follow,
+        "symbols landing --store --checkpoint --start --end --granularity --interval --output",
+    ),
     "board": (_board, "list_file landing folder --interval --output"),
     "run": (_run, "name data_dir --output"),
 }

@@ -41,6 +41,12 @@ def _with_elements(responses: DataFrame) -> DataFrame:
     return with_computed(responses, "elements", parse_number_rows(body))
 
 
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Each response's id, series, window, ``outcome`` and ``elements``, for jobs that need all."""
+    asked = (*SERIES, "window_start", "window_end")
+    return _with_elements(responses).selectExpr("response_id", *asked, _OUTCOME, "elements")
+
+
 def classify(responses: DataFrame, *columns: str) -> DataFrame:
     """Label each distinct response, keeping its ``response_id`` and the given ``columns``.
 
@@ -62,9 +68,13 @@ def page_candles(responses: DataFrame) -> DataFrame:
     ``pos`` is the element's place in its page. An element without an integer time and five
     finite numbers is skipped. A response that landed twice is decoded twice.
     """
+    return parsed_candles(_with_elements(responses.where(_DELIVERED)))
+
+
+def parsed_candles(parsed: DataFrame) -> DataFrame:
+    """Like :func:`page_candles`, for what :func:`parse_responses` returned."""
     return (
-        _with_elements(responses.where(_DELIVERED))
-        .selectExpr(*SERIES, "response_id", "posexplode(elements) AS (pos, element)")
+        parsed.selectExpr(*SERIES, "response_id", "posexplode(elements) AS (pos, element)")
         .where(_IS_CANDLE)
         .selectExpr(
             *SERIES,

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.queries.candles import PRICE_RANGE
 from candleworks.queries.inputs import (
+    IN_RANGE,
     IS_GOOD_MINUTE,
     LISTED_CTE,
     PAGES_CTE,
+    RANGES_CTE,
     RESPONSES_CTE,
     ROLLED_UP,
+    SNAPSHOT_TIME,
     TICKS_CTE,
     TRADES_CTE,
     bucket_sql,
@@ -24,10 +27,12 @@ from candleworks.queries.inputs import (
 )
 from candleworks.scratch import new_folder
 from candleworks.sources.store import CandleStore
+from candleworks.streaming.layouts import FeedLayout
 from candleworks.streaming.responses import (
     BackfillProgress,
     FailureRates,
     HourlyCandles,
+    RequestedIngest,
     start_ingest,
 )
 from candleworks.streaming.runner import replay
@@ -35,6 +40,10 @@ from candleworks.streaming.ticker import PriceAlerts, TickerCandles
 from candleworks.streaming.trades import ConfirmedTicks, TradeArchive, TradeCandles, TradingSessions
 
 
+def _layout(spark: SparkSession, data_dir: str, table: str, timestamp: str = "ts") -> FeedLayout:
+    return FeedLayout.suited_to(landed(spark, data_dir, table), timestamp)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a stream of responses in monthly partitions, each candle once."""
     store = CandleStore(spark, new_folder(spark, "store"))
@@ -49,6 +58,32 @@ STREAM_INGEST_SQL = f"""
 WITH {PAGES_CTE} SELECT *, {month_sql("time")} AS ym FROM ({newest_sql("page_candles")})"""
 
 
+def stream_requested_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the requested backfills as a stream, and account for what each request got."""
+    ingest = RequestedIngest(
+        landed(spark, data_dir, "backfill_requests"),
+        CandleStore(spark, new_folder(spark, "store")),
+        new_folder(spark, "requested"),
+        SNAPSHOT_TIME,
+    )
+    replay_table(spark, data_dir, "api_responses", ingest.start)
+    return ingest.read()
+
+
+STREAM_REQUESTED_BACKFILL_SQL = f"""
+WITH {RANGES_CTE}, {PAGES_CTE},
+failures AS (
+    SELECT request_id, count(f.response_id) AS n_failed
+    FROM ranges r LEFT JOIN (FROM responses WHERE NOT answered) f
+        ON f.symbol = r.symbol AND f.granularity = r.granularity
+        AND f.window_start <= r.end_time AND f.window_end >= r.start_time
+    GROUP BY ALL)
+SELECT request_id, count(c.time) AS n_candles, max(c.time) AS last_time, sum(c.volume) AS volume,
+    n_failed
+FROM ranges r JOIN failures USING (request_id)
+LEFT JOIN ({newest_sql("page_candles")}) c ON {IN_RANGE} GROUP BY ALL"""
+
+
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly candles right while minute pages arrive and revise each other."""
     hours = HourlyCandles(spark, new_folder(spark, "hourly"))
@@ -82,7 +117,8 @@ FROM steps GROUP BY symbol, granularity"""
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of failed fetches over a sliding hour, and flag outages."""
-    rates = FailureRates(spark, new_folder(spark, "failure-rates"))
+    layout = _layout(spark, data_dir, "api_responses", "received_at")
+    rates = FailureRates(spark, new_folder(spark, "failure-rates"), layout)
     replay_table(spark, data_dir, "api_responses", rates.start)
     return rates.read()
 
@@ -98,7 +134,8 @@ GROUP BY period_start"""
 
 def stream_ticker_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the ticker feed of the listed symbols into stored five-minute price candles."""
-    candles = TickerCandles(spark, new_folder(spark, "ticker-candles"), listed(spark, data_dir))
+    symbols, layout = listed(spark, data_dir), _layout(spark, data_dir, "ticker_messages")
+    candles = TickerCandles(spark, new_folder(spark, "ticker-candles"), symbols, layout)
     replay_table(spark, data_dir, "ticker_messages", candles.start)
     return candles.read()
 
@@ -111,7 +148,8 @@ FROM ticks WHERE symbol IN (FROM listed) GROUP BY ALL"""
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a price swings more than two percent within a sliding quarter hour."""
-    alerts = PriceAlerts(spark, new_folder(spark, "alerts"))
+    layout = _layout(spark, data_dir, "ticker_messages")
+    alerts = PriceAlerts(spark, new_folder(spark, "alerts"), layout)
     replay_table(spark, data_dir, "ticker_messages", alerts.start)
     return alerts.read()
 
@@ -126,7 +164,8 @@ GROUP BY ALL HAVING high / low > 1.02"""
 
 def stream_build_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep minute candles up to date from a stream with late and repeated trades."""
-    candles = TradeCandles(spark, new_folder(spark, "trade-candles"))
+    layout = _layout(spark, data_dir, "trade_ticks")
+    candles = TradeCandles(spark, new_folder(spark, "trade-candles"), layout)
     replay_table(spark, data_dir, "trade_ticks", candles.start)
     return candles.read()
 
@@ -153,7 +192,8 @@ FROM trade_ticks WHERE symbol IN (FROM listed)"""
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each symbol's trade stream into sessions, showing the halts between them."""
-    sessions = TradingSessions(spark, new_folder(spark, "sessions"))
+    layout = _layout(spark, data_dir, "trade_ticks")
+    sessions = TradingSessions(spark, new_folder(spark, "sessions"), layout)
     replay_table(spark, data_dir, "trade_ticks", sessions.start)
     return sessions.read()
 
@@ -172,7 +212,8 @@ FROM numbered GROUP BY symbol, n"""
 
 def stream_confirm_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the ticker stream against the trade stream, to see which quoted prices traded."""
-    confirmed = ConfirmedTicks(spark, new_folder(spark, "confirmed"))
+    layout = _layout(spark, data_dir, "trade_ticks")
+    confirmed = ConfirmedTicks(spark, new_folder(spark, "confirmed"), layout)
     recordings = {
         new_folder(spark, "landing"): landed(spark, data_dir, table)
         for table in ("ticker_messages", "trade_ticks")

@@ -2,10 +2,11 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks.schemas import LANDED_TABLES
 from candleworks.sources.files import Location
@@ -24,13 +25,43 @@ def run_folder(output_dir: str) -> str:
     return f"{output_dir}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table, and return them as read from there."""
     _log.info("Writing %s.", path)
     spark = rows.sparkSession
-    if partition_by:
-        table = PartitionedTable(spark, path, rows.schema.toDDL(), partition_by)
-        table.create(rows)
-        return table.read()
     rows.write.parquet(path, mode="errorifexists")
     return spark.read.schema(rows.schema).parquet(Location(spark, path).as_pattern())
+
+
+def _symbol_key(symbol: Column) -> Column:
+    digest = F.concat(F.lit("~"), F.md5(F.coalesce(symbol, F.lit(""))))
+    return F.when(symbol.rlike(r"\A[A-Za-z0-9][\w.-]{0,63}\z"), symbol).otherwise(digest)
+
+
+class SymbolReport(PartitionedTable):
+    """A table about symbols as they were asked for, with a folder for each.
+
+    Such a symbol may be any text at all, so it stays a column. It names its folder only if it is
+    short and plain; otherwise its digest does.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        derived = {"symbol_key": _symbol_key(F.col("symbol"))}
+        super().__init__(spark, path, f"{schema}, symbol_key string", ["symbol_key"], (), derived)
+
+    @classmethod
+    def publish(cls, rows: DataFrame, path: str) -> Self:
+        """Write ``rows`` as a new report."""
+        _log.info("Writing %s.", path)
+        report = cls(rows.sparkSession, path, rows.schema.toDDL())
+        report.create(rows)
+        return report
+
+    def rows(self) -> DataFrame:
+        """The whole report."""
+        return self.read().drop("symbol_key")
+
+    def of(self, symbol: str) -> DataFrame:
+        """One symbol's part, read from its folder alone."""
+        wanted = self.spark.range(1).select(F.lit(symbol).alias("symbol"))
+        return self.read_around(wanted).where(F.col("symbol") == symbol).drop("symbol_key")

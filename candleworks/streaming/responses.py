@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.functions.times import Moment
 from candleworks.market import DAY, HOUR, MINUTE
 from candleworks.operators.candles import current_candles, roll_up_priced
+from candleworks.operators.coverage import range_accounts
 from candleworks.operators.responses import attempts, page_candles
+from candleworks.plans.backfill import screen_requests, storing_requested
 from candleworks.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLES, SERIES, VALUES_DDL
 from candleworks.sources.store import CandleStore
+from candleworks.sources.tables import SymbolReport, publish, run_folder
 from candleworks.streaming.layouts import by_month, by_shard, by_symbol, by_symbol_month
 from candleworks.streaming.live_table import LiveTable
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
@@ -25,6 +29,53 @@ def start_ingest(
     return start_batches(page_candles(responses), store.absorb, checkpoint_dir, pace)
 
 
+class RequestedIngest:
+    """A backfill that keeps running: it stores only what ``requests`` ask for.
+
+    Its checkpoint, its record of ``failures`` and each run's accepted and rejected requests are
+    under ``folder``. Open ends are capped at ``as_of``, by default the present, so name a future
+    moment to follow live data. Responses that were passed before a request was added are not read
+    again; a batch backfill catches up on those.
+    """
+
+    def __init__(
+        self,
+        requests: DataFrame,
+        store: CandleStore,
+        folder: str,
+        as_of: Moment | None = None,
+        require_usd: bool = True,
+    ):
+        self.store = store
+        self.folder = folder
+        report_dir = run_folder(f"{folder}/requests")
+        ranges, self.rejected_requests = screen_requests(requests, report_dir, as_of, require_usd)
+        self._ranges = publish(ranges, f"{report_dir}/accepted_requests")
+        self.failures = SymbolReport(
+            store.spark,
+            f"{folder}/failed_responses",
+            "response_id bigint, symbol string, granularity int, window_start bigint, "
+            "window_end bigint, outcome string",
+        )
+
+    def start(self, landing_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
+        """Start following ``landing_dir``, or resume where an earlier run stopped."""
+        responses = stream_landed(self.store.spark, "api_responses", landing_dir, pace)
+        return start_batches(responses, self.apply, f"{self.folder}/checkpoint", pace)
+
+    def apply(self, responses: DataFrame) -> None:
+        """Store one batch's candles and record its failures. Doing so twice changes nothing."""
+        with storing_requested(responses, self._ranges, self.store) as outcomes:
+            failed = outcomes.where("outcome NOT IN ('ok', 'no_data')").distinct()
+            recorded = self.failures.read_around(failed)
+            self.failures.append(failed.join(recorded, "response_id", "left_anti"))
+
+    def read(self) -> DataFrame:
+        """Each valid request's stored candles and failed responses, as of the last batch."""
+        stored = self.store.read_partitions(self._ranges.select("granularity", "symbol"))
+        return range_accounts(self._ranges, current_candles(stored), self.failures.rows())
+
+
 class HourlyCandles(LiveTable):
     """Hourly candles from minute pages. A revised minute leaves no trace of its old values."""
 

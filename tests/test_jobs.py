@@ -6,7 +6,7 @@ import pytest
 
 from candleworks.cli import main
 from candleworks.operators.requests import accepted_ranges, validate_requests
-from candleworks.plans.backfill import report_ingest, run_backfill
+from candleworks.plans.backfill import download_list, report_ingest, run_backfill
 from candleworks.plans.collector import (
     queue_gaps,
     queue_outstanding,
@@ -17,6 +17,7 @@ from candleworks.plans.maintenance import quarantine_faults
 from candleworks.schemas import API_RESPONSES, BACKFILL_REQUESTS, CANDLES, TICKER_MESSAGES
 from candleworks.scratch import new_folder, shared_folder
 from candleworks.sources.store import CandleStore
+from candleworks.sources.tables import SymbolReport
 from tests.builders import candle, element, message, response
 from tests.comparison import rows_of
 from tests.made_up_market import FEBRUARY, MARCH, NOW, write_table
@@ -51,7 +52,41 @@ def test_a_backfill_stores_what_was_asked_and_reports_the_rest(frame, tmp_path):
 def test_one_symbols_report_can_be_read_alone(spark, frame, tmp_path):
     responses = [response(1, [element(FEBRUARY), None]), response(2, [], symbol="B-USD")]
     report_ingest(frame(API_RESPONSES, responses), str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/*/symbol=A-USD")) == [("ok", 1, 1, 1)]
+    own = spark.read.parquet(f"{tmp_path}/*/symbol_key=A-USD")
+    assert rows_of(own) == [("A-USD", "ok", 1, 1, 1)]
+
+
+def test_any_text_can_be_the_symbol_of_a_failed_response(frame, tmp_path):
+    symbols = sorted(["X" * 300 + "-USD", "__HIVE_DEFAULT_PARTITION__", "", "../é\0"])
+    failures = [response(n, None, symbol, status=404) for n, symbol in enumerate(symbols)]
+    responses = frame(API_RESPONSES, [*failures, response(9, [element(FEBRUARY)])])
+    expected = [(symbol,) for symbol in symbols]
+    report = report_ingest(responses, str(tmp_path / "report"))
+    assert rows_of(report.where("outcome = 'not_found'"), "symbol") == expected
+    run = run_backfill(frame(BACKFILL_REQUESTS, []), responses, str(tmp_path / "store"), NOW)
+    assert rows_of(run.failed_responses, "symbol") == expected
+    own = SymbolReport.publish(report, str(tmp_path / "again")).of(symbols[2])
+    assert rows_of(own, "symbol") == expected[2:3] and len(own.inputFiles()) == 1
+
+    (tmp_path / "list").write_text(f"// the coins\nA-USD\n{symbols[2]}\n")
+    held = download_list(str(tmp_path / "list"), responses, str(tmp_path / "store"), as_of=NOW)
+    assert rows_of(held, "symbol", "n_candles") == [("A-USD", 1), (symbols[2], 0)]
+
+
+def test_a_backfill_reads_each_response_once(spark, frame, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = [response(1, [element(FEBRUARY)]), response(2, None, status=500)]
+    landed = frame(API_RESPONSES, rows).drop("received_at")
+    responses = landed.mapInArrow(counted, landed.schema)
+    requests = frame(BACKFILL_REQUESTS, [(1, "A-USD", None, None, None)])
+    run = run_backfill(requests, responses, str(tmp_path), NOW)
+    assert (run.store.read().count(), run.failed_responses.count(), n_read.value) == (1, 1, 2)
 
 
 def test_resuming_queues_what_follows_the_last_stored_candle(spark, frame, tmp_path):

@@ -8,17 +8,27 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from candleworks.market import HOUR
+from candleworks.plans.backfill import run_backfill
 from candleworks.queries import streams
 from candleworks.queries.inputs import listed
-from candleworks.schemas import API_RESPONSES, LANDED_TABLES, TICKER_MESSAGES, TRADE_TICKS
+from candleworks.schemas import (
+    API_RESPONSES,
+    BACKFILL_REQUESTS,
+    LANDED_TABLES,
+    TICKER_MESSAGES,
+    TRADE_TICKS,
+)
 from candleworks.sources.partitioned import PartitionedTable
 from candleworks.sources.store import CandleStore
+from candleworks.streaming.layouts import FeedLayout, near_values
 from candleworks.streaming.responses import (
     BackfillProgress,
     FailureRates,
     HourlyCandles,
+    RequestedIngest,
     start_ingest,
 )
 from candleworks.streaming.runner import Pace
@@ -26,7 +36,7 @@ from candleworks.streaming.ticker import PriceAlerts, PriceBoard, TickerCandles
 from candleworks.streaming.trades import ConfirmedTicks, TradeArchive, TradeCandles, TradingSessions
 from tests.builders import element, message, response, trade
 from tests.comparison import assert_same_rows, rows_of, run_side_by_side, run_sql
-from tests.made_up_market import FEBRUARY, landed_rows, write_table
+from tests.made_up_market import FEBRUARY, NOW, landed_rows, write_table
 
 
 class Ingest:
@@ -142,6 +152,64 @@ def test_the_board_survives_a_crash_and_ignores_older_arrivals(spark, tmp_path,
     assert rows_of(board.read()) == [("A-USD", 5, 2), ("B-USD", 0, 1)]
 
 
+def test_editing_the_list_changes_the_board_at_the_next_start(spark, tmp_path):
+    def board_for(symbols):
+        (tmp_path / "list").write_text(symbols)
+        board = PriceBoard(spark, str(tmp_path / "job"))
+        board.start(str(tmp_path / "list"), str(tmp_path / "in")).awaitTermination()
+        return rows_of(board.read())
+
+    quotes = [("A-USD", "1"), ("B-USD", "2"), ("C-USD", "3")]
+    write_table(tmp_path / "in/1.parquet", TICKER_MESSAGES, [message(5, *quotes)])
+    assert board_for("A-USD\nB-USD") == [("A-USD", 1, 5), ("B-USD", 2, 5)]
+    assert board_for("A-USD\nC-USD") == [("A-USD", 1, 5)]
+    write_table(tmp_path / "in/2.parquet", TICKER_MESSAGES, [message(4, ("B-USD", "7"))])
+    assert board_for("B-USD") == [("B-USD", 7, 4)]
+
+
+def test_a_requested_stream_stores_what_the_batch_backfill_does(spark, frame, tmp_path):
+    requests = frame(BACKFILL_REQUESTS, landed_rows("backfill_requests"))
+    rows = landed_rows("api_responses")
+    run = run_backfill(requests, frame(API_RESPONSES, rows), str(tmp_path / "batch"), NOW)
+    store = CandleStore(spark, str(tmp_path / "job/store"))
+    ingest = RequestedIngest(requests, store, str(tmp_path / "job"), NOW)
+    ingest.apply(frame(API_RESPONSES, rows[::2]))
+    ingest.apply(frame(API_RESPONSES, rows))
+    assert rows_of(store.read()) == rows_of(run.store.read())
+    failures = run.failed_responses.where("outcome != 'no_data'")
+    assert rows_of(ingest.failures.rows()) == rows_of(failures)
+    assert rows_of(ingest.rejected_requests) == rows_of(run.rejected_requests)
+    files = set((tmp_path / "job").rglob("*.parquet"))
+    ingest.apply(frame(API_RESPONSES, rows))
+    assert set((tmp_path / "job").rglob("*.parquet")) == files
+
+
+def test_a_late_trade_rewrites_only_its_own_hour_and_bucket(spark, frame, tmp_path):
+    candles = TradeCandles(spark, str(tmp_path), FeedLayout(HOUR, buckets=4))
+    trades = [trade(n, FEBRUARY + n % 3 * HOUR) for n in range(60)]
+    candles.apply(frame(TRADE_TICKS, trades).withColumn("symbol", F.expr("'S' || seq % 20")))
+    before = set((tmp_path / "results").rglob("*.parquet"))
+    candles.apply(frame(TRADE_TICKS, [trade(99, FEBRUARY + HOUR)]))
+    assert len(before) == 12 and len(before - set(tmp_path.rglob("*.parquet"))) == 1
+    assert candles.read().count() == 61
+
+
+def test_a_straggler_does_not_widen_the_read_to_all_between(spark):
+    batch = spark.range(9000, 9010).union(spark.range(5, 6)).union(spark.range(4000, 4400, 10))
+    is_near = near_values(batch, "id", F.col("id"), margin=1)
+    passed = {value for (value,) in spark.range(10_000).where(is_near).collect()}
+    needed = {value + shift for (value,) in batch.collect() for shift in (-1, 0, 1)}
+    assert needed <= passed and len(passed) < 2 * len(needed)
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "layout"), [(0, FeedLayout(168 * HOUR, 1)), (500_000, FeedLayout(HOUR, 5))]
+)
+def test_a_busier_feed_gets_finer_folders(spark, n_rows, layout):
+    feed = spark.range(n_rows).selectExpr("timestamp_seconds(id % 3600) AS ts")
+    assert FeedLayout.suited_to(feed, "ts") == layout
+
+
 def test_a_revision_leaves_no_trace_and_can_withdraw_an_hour(spark, frame, tmp_path):
     hours = HourlyCandles(spark, str(tmp_path))
     spiked = [element(FEBRUARY, 99), element(FEBRUARY + 60, 2), element(FEBRUARY + HOUR)]
