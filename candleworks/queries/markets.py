@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleworks.analytics import conversion, correlation, indicators, rankings, returns
+from candleworks.analytics import conversion, correlation, indicators, portfolios, rankings, returns
 from candleworks.queries.inputs import DAILY_CTE, MINUTES_CTE, day_sql, minutes, month_sql
 
 _HOURS_CTE = f"""{MINUTES_CTE},
@@ -238,3 +238,54 @@ routes(day, asset, hops, via, usd_rate) USING KEY (day, asset) AS (
     WHERE NOT EXISTS (SELECT 1 FROM recurring.routes k WHERE k.day = a.day AND k.asset = a.asset)
     GROUP BY a.day, a.asset)
 SELECT * FROM (SELECT DISTINCT day, asset FROM arcs) LEFT JOIN routes USING (day, asset)"""
+
+
+def backtest_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a moving-average crossover rule with fees on every symbol, against simply holding it."""
+    return portfolios.crossover_results(minutes(spark, data_dir))
+
+
+BACKTEST_CROSSOVER_SQL = f"""
+WITH {_HOURS_CTE},
+positions AS (
+    SELECT *, row_number() OVER run >= slow
+        AND avg(close) OVER (run ROWS fast - 1 PRECEDING)
+            > 1.000000001 * avg(close) OVER (run ROWS slow - 1 PRECEDING) AS holds
+    FROM hours, unnest([5, 10, 20]) f(fast), unnest([50, 100, 200]) s(slow)
+    WINDOW run AS (PARTITION BY symbol, fast, slow ORDER BY time)),
+steps AS (
+    SELECT *, lag(holds, 1, false) OVER run AS held, close / lag(close) OVER run AS ratio
+    FROM positions WINDOW run AS (PARTITION BY symbol, fast, slow ORDER BY time))
+SELECT symbol, fast, slow, count(*) FILTER (holds <> held) AS n_trades,
+    product(if(held, ratio, 1) * if(holds <> held, 0.999, 1) ORDER BY time) AS final_equity,
+    arg_max(close, time) / arg_min(close, time) AS buy_and_hold
+FROM steps GROUP BY ALL"""
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the whole dollar market in one daily index, reweighted monthly by turnover."""
+    return portfolios.turnover_index(minutes(spark, data_dir))
+
+
+MARKET_INDEX_SQL = f"""
+WITH {MINUTES_CTE},
+dollars AS (SELECT *, {day_sql("time")} AS day FROM minutes WHERE ends_with(symbol, '-USD')),
+closes AS (SELECT symbol, day, arg_max(close, time) AS close FROM dollars GROUP BY ALL),
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM dollars),
+members AS (
+    SELECT symbol, last_day(day) AS base_day, arg_max(close, time) AS base,
+        sum(close * volume) FILTER (volume > 0) AS weight
+    FROM dollars GROUP BY ALL HAVING weight > 0),
+changes AS (
+    SELECT d.day, sum(weight * (close / base)) / sum(weight) AS ratio, count(*) AS n_members,
+        count(*) FILTER (c.day < d.day) AS n_stale
+    FROM calendar d JOIN members m ON last_day(d.day) = last_day(base_day + 1)
+    ASOF JOIN closes c ON c.symbol = m.symbol AND c.day <= d.day GROUP BY ALL)
+SELECT day, 100 * coalesce((
+        SELECT product(e.ratio) FROM changes e
+        WHERE e.day = calendar.day OR e.day < calendar.day AND e.day = last_day(e.day)
+    ), 1) AS level,
+    coalesce(n_members, 0) AS n_members, coalesce(n_stale, 0) AS n_stale
+FROM calendar LEFT JOIN changes USING (day)"""
