@@ -52,12 +52,17 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
     assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_unseen_prose_is_cheaper_than_its_letters_shuffled_and_the_mixer_helps(model):
+def test_unseen_prose_is_cheaper_than_its_letters_shuffled(model):
     text = prose(999, 2000)
     fluent, shuffled = bits_per_byte(model, text, "".join(random.Random(0).sample(text, len(text))))
     shares = np.array(list(Counter(text.lower()).values())) / len(text)
     assert fluent < 2.3 and shuffled > -shares @ np.log2(shares) > 3.8
-    assert fluent < bits_per_byte(model, text, mixer=Mixer.untrained(5))[0] - 0.1
+
+
+def test_the_trained_mixer_beats_averaging_the_contexts(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_TEXT_RATE", 0)
+    (averaged,) = bits_per_byte(model, prose(999, 2000), mixer=Mixer.untrained(5))
+    assert bits_per_byte(model, prose(999, 2000))[0] < averaged - 0.1
 
 
 def test_the_model_adapts_within_a_text_and_not_across_texts(model, monkeypatch):
