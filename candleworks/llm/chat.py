@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candleworks.llm.text import text_chunks, whole_text
-from candleworks.llm.tokens import Encoder, share_tokenizer
+from candleworks.llm.tokens import Encoder, share_tokenizer, worker_encoder
 from candleworks.operators.joins import Lookup
 
 # A turn is written as TURN, role, TEXT, text, END. Each marker counts as one token.
@@ -123,7 +123,7 @@ class ChatFormatter:
         )
 
         def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sections = groupby(_counted_turns(batches, Encoder(shared)), attrgetter("key"))
+            sections = groupby(_counted_turns(batches, worker_encoder(shared)), attrgetter("key"))
             windows = (
                 _render(key, number, *window)
                 for key, section in sections

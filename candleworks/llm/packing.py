@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.llm.text import offsets_of, ranges, share_count, text_chunks, whole_text
-from candleworks.llm.tokens import Encoder, share_tokenizer
+from candleworks.llm.tokens import share_tokenizer, worker_encoder
 
 _ID_TYPE = np.dtype("<u4")
 
@@ -103,7 +103,7 @@ class Packer:
         shared = share_tokenizer(docs.sparkSession, self.tokenizer_path)
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = Encoder(shared)
+            encoder = worker_encoder(shared)
             for chunk in text_chunks(batches):
                 ids, offsets = encoder.encode(chunk["text"])
                 ids = np.insert(ids, offsets[1:], self.end_id).astype(_ID_TYPE, copy=False)

@@ -1,6 +1,5 @@
 """Token ids from a ready-made ``tokenizers`` vocabulary file."""
 
-import json
 import os
 from itertools import chain
 from pathlib import Path
@@ -16,8 +15,8 @@ from candleworks.llm.text import Words, offsets_of, ranges
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# A task forgets its encoded words when it has this many, which is about 40 MB.
-_REMEMBERED_WORDS = 1_000_000
+# A worker forgets its encoded words when it has this many, which is about 80 MB.
+_REMEMBERED_WORDS = 2_000_000
 
 # Distinct words are encoded in lines of this many, as each call of the tokenizer has a fixed cost.
 _WORDS_PER_LINE = 256
@@ -27,21 +26,26 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors; by default the one in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = file.read_text(encoding="utf-8")
-    model = json.loads(definition)["model"]
-    suffix = model.get("end_of_word_suffix")
-    return spark.sparkContext.broadcast((definition, bool(suffix)))
+    return spark.sparkContext.broadcast({"definition": definition})
+
+
+def worker_encoder(shared: Broadcast) -> "Encoder":
+    """The one encoder of this Python worker, which keeps it with the broadcast between tasks."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
 
 
 class Encoder:
-    """Encodes texts inside one task, without special tokens at their ends.
+    """Encodes texts, without special tokens at their ends.
 
     A vocabulary that marks word ends drops white space, so a text's ids are those of its words in
     a row. Then each distinct word is encoded only once, which is several times faster.
     """
 
-    def __init__(self, shared: Broadcast):
-        definition, self._by_word = shared.value
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()

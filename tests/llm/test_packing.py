@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from candleworks.llm import tokens
 from candleworks.llm.packing import OpenBins, Packer, sequences
-from candleworks.llm.tokens import DEFAULT_VOCABULARY, Encoder, share_tokenizer
+from candleworks.llm.tokens import DEFAULT_VOCABULARY, share_tokenizer, worker_encoder
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import CLASHING, DOCS, ODD_TEXTS, prose
 
@@ -29,7 +29,7 @@ def vocabulary(name=DEFAULT_VOCABULARY):
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
-    encoder = Encoder(share_tokenizer(spark, vocabulary(name)))
+    encoder = worker_encoder(share_tokenizer(spark, vocabulary(name)))
     tokenizer = Tokenizer.from_file(vocabulary(name))
 
     @given(TEXTS)
