@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.operators.joins import salted_join
 from candleworks.scratch import write_out
+from candleworks.session import task_count
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
-    """Add ``hub`` to each (node, neighbour) row: the least of the node and all its neighbours."""
-    hubs = arcs.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS hub"))
-    return salted_join(arcs, hubs, ["node"], spread_by="neighbour")
+    """Add ``hub`` to each (node, neighbour) row: the least of the node and all its neighbours.
+
+    A node's rows are spread over up to all tasks, and its hub goes only to those that have some.
+    """
+    salt = F.pmod(F.hash("neighbour"), F.lit(task_count(arcs.sparkSession)))
+    salted = arcs.withColumn("salt", salt)
+    hubs = (
+        salted.groupBy("node")
+        .agg(F.expr("least(node, min(neighbour)) AS hub"), F.collect_set("salt").alias("salts"))
+        .select("node", "hub", F.explode("salts").alias("salt"))
+    )
+    return salted.join(hubs.hint("merge"), ["node", "salt"]).drop("salt")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
