@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from candleworks.session import task_count
 # The largest table that is broadcast, measured as JSON text.
 BROADCAST_BYTES = 32 << 20
 
-# A power of two.
-_SALTS = 16
+_FEWEST_SALTS = 16
 
 # A key is worth splitting into pieces of no fewer rows than this.
 _PIECE_ROWS = 256
@@ -29,12 +29,13 @@ def salted_join(
 ) -> DataFrame:
     """Join many ``rows`` per key to a ``table`` with one row per key, without broadcasting.
 
-    A salt taken from the ``spread_by`` column divides each key, and adaptive execution splits any
-    piece that is still too large. The salt is a hash, so a retried task repeats it. ``how`` may
-    be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A salt taken from the ``spread_by`` column divides each key, more finely on a larger cluster,
+    and adaptive execution splits any piece that is still too large. The salt is a hash, so a
+    retried task repeats it. ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    salted = rows.withColumn("_salt", F.hash(spread_by).bitwiseAND(_SALTS - 1))
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    salts = max(_FEWEST_SALTS, isqrt(task_count(rows.sparkSession)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -77,10 +78,15 @@ class Lookup:
         self._on = list(on)
         self.is_small = fits_broadcast(self.table)
 
-    def attach_to(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Add this table's columns to ``rows``, which may be a stream."""
+    def attach_to(self, rows: DataFrame, spread_by: str | None, how: str = "inner") -> DataFrame:
+        """Add this table's columns to ``rows``, which may be a stream.
+
+        Where a key belongs to about one row, there is nothing to spread, so pass None.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self._on, how)
+        if spread_by is None:
+            return rows.join(self.table.hint("merge"), self._on, how)
         return salted_join(rows, self.table, self._on, spread_by, how)
 
     def matching(self, rows: DataFrame, spread_by: str) -> DataFrame:
