@@ -89,9 +89,9 @@ def convert_to_warc(
     """Write the ARC files under one folder as ``.warc.gz`` files in another, which must be new.
 
     Of all whole responses with the same payload of at least ``min_revisit_bytes``, the first by
-    ``precedence``, an expression over :func:`read_arc`'s columns with nulls last, keeps it. The
-    others become ``revisit`` records. The input is read twice, so that finding them shuffles only
-    digests.
+    ``precedence``, an expression over :func:`read_arc`'s columns with nulls last, keeps it; ties
+    go by file and offset. The others become ``revisit`` records. The input is read twice, so that
+    finding them shuffles only digests. Empty files and folders give no records.
     """
     can_revisit = F.expr(
         f"record_type = 'response' AND NOT is_truncated AND payload_bytes >= {min_revisit_bytes}"

@@ -7,9 +7,9 @@ not the repeated ones, so each is a target exactly once.
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -106,7 +106,8 @@ class ChatFormatter:
         of leading turns that an earlier window had; and ``n_tokens``.
 
         Rows go by ``turn`` with nulls last, then by role and text, and repeated rows are repeated
-        turns. A null role or text is empty. Rows without ``conv_id`` are one conversation.
+        turns. A null role or text is empty. Rows without ``conv_id`` are one conversation. Other
+        columns are ignored, and an empty table has no windows.
         """
         shared = share_tokenizer(turns.sparkSession, self.tokenizer_path)
         rows = turns.select(
@@ -170,30 +171,29 @@ class ChatFormatter:
             .selectExpr(*rows.columns, "to AS section", "to != coalesce(home, 0) AS is_context")
         )
 
-    def _spans(self, section: Iterable[_Turn]) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
-        """The repeated and the new turns of each window, holding only a few windows at a time."""
-        system: list[_Turn] = []
-        turns: list[_Turn] = []
-        done = 0
-        for number, (arrived, is_last) in enumerate(_with_last_flag(batched(section, 1024))):
-            turns += arrived
-            if number == 0 and turns[0].role == "system":
-                system = [turns.pop(0)]
-                system_is_new = not system[0].is_context
-            done = max(done, sum(turn.is_context for turn in turns))
-            room = self.budget - sum(turn.n_tokens for turn in system)
-            before = [0, *accumulate(turn.n_tokens for turn in turns)]
-            while done < len(turns) or (system and system_is_new):
-                start, stop = self._span(before, done, room)
-                if stop == len(turns) and not is_last:
+    def _spans(self, section: Iterator[_Turn]) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
+        """The repeated and the new turns of each window, holding about one window at a time."""
+        first = next(section)
+        system = [first] if first.role == "system" else []
+        system_is_new = bool(system) and not first.is_context
+        room = self.budget - sum(turn.n_tokens for turn in system)
+        turns, before, done = [], [0], 0
+        for turn in chain([] if system else [first], section, [None]):
+            if turn:
+                turns.append(turn)
+                before.append(before[-1] + turn.n_tokens)
+                done += turn.is_context
+            while done < len(turns) or system_is_new:
+                if turn and before[-1] - before[done] <= room:
                     break
-                if system and system_is_new:
+                start, stop = self._span(before, done, room)
+                if system_is_new:
                     yield [], system + turns[:stop]
                 else:
                     yield system + turns[start:done], turns[done:stop]
-                done, system_is_new = stop, False
-            forgotten = max(done - self.history_turns, 0)
-            turns, done = turns[forgotten:], done - forgotten
+                forgotten = max(stop - self.history_turns, 0)
+                del turns[:forgotten], before[:forgotten]
+                done, system_is_new = stop - forgotten, False
 
     def _span(self, before: list[int], first_new: int, room: int) -> tuple[int, int]:
         """Choose a window's turns from ``before``, the prefix sums of the turns' tokens."""
@@ -204,14 +204,6 @@ class ChatFormatter:
         return start, max(bisect_right(before, before[start] + room) - 1, must_end)
 
 
-def _with_last_flag[Item](items: Iterator[Item]) -> Iterator[tuple[Item, bool]]:
-    current = next(items)
-    for following in items:
-        yield current, False
-        current = following
-    yield current, True
-
-
 def _counted_turns(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[_Turn]:
     for chunk in text_chunks(batches):
         sizes = sum(np.diff(encoder.encode(chunk[name])[1]) for name in ("role", "text"))

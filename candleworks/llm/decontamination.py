@@ -37,6 +37,7 @@ class ContainmentSearch:
     for the shortest item right at the threshold, and the chance falls exponentially from there.
     Texts without words match nothing. An item shorter than ``width`` words is no evidence inside
     a longer text, and matches only documents of just those words. Repeated items count once.
+    Texts of any length are searched whole, ids may be null, and an empty table matches nothing.
     """
 
     threshold: float = 0.8
@@ -60,7 +61,7 @@ class ContainmentSearch:
         """The rows of ``docs`` that contain no item, with all their columns."""
         leaks = Lookup(self._verified(docs, items).select("row_key").distinct(), ["row_key"])
         rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-        return leaks.attach_to(rows, "row_key", "left_anti").select("row.*")
+        return leaks.attach_to(rows, None, "left_anti").select("row.*")
 
     def bin_bits(self, partition: int, item_size: int) -> int:
         """The base-2 logarithm of the signature length for one size partition.
@@ -119,7 +120,7 @@ class ContainmentSearch:
             ["row_key"],
         )
         pairs = (
-            suspects.attach_to(docs.select(_row_key().alias("row_key"), "text"), "row_key")
+            suspects.attach_to(docs.select(_row_key().alias("row_key"), "text"), None)
             .select("row_key", "item_keys", shingle_set("text", self.width).alias("in_document"))
             .select("row_key", "in_document", F.explode("item_keys").alias("item_key"))
         )

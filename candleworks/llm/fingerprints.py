@@ -5,7 +5,8 @@ So a sketch grows with its text, a paragraph's sketch is a subset of its book's,
 many texts is the union of theirs. Everything here is a built-in Spark expression.
 
 A text so short that no hash is below the threshold keeps its least hash instead, so that unrelated
-short texts don't look alike. Only a null text or one without words has the empty sketch.
+short texts don't look alike. Only a null text or one without words has the empty sketch. Equal
+texts have equal sketches, and no other row or column matters.
 """
 
 from dataclasses import dataclass

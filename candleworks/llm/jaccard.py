@@ -35,7 +35,8 @@ class JaccardJoin:
 
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer than ``width``
     words is one n-gram. A null text, or one without words, has none and is linked with nothing,
-    not even with its copies.
+    not even with its copies. Texts of any length count whole. Each row is a document, also when its
+    id is null or repeated; other columns don't matter, and an empty table gives no rows.
     """
 
     percent: int = 80
@@ -92,9 +93,9 @@ class JaccardJoin:
         exceptions = Lookup(verdicts.where("NOT leads OR n_rows > 1").drop("n_rows"), ["key"])
         key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
         rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-        kept = exceptions.attach_to(rows, "row", "left_anti")
+        kept = exceptions.attach_to(rows, None, "left_anti")
         if not exceptions.table.where("leads").isEmpty():
-            repeated = exceptions.attach_to(rows, "row").where("leads").groupBy("key")
+            repeated = exceptions.attach_to(rows, None).where("leads").groupBy("key")
             kept = kept.unionByName(repeated.agg(F.min_by("row", F.to_json("row")).alias("row")))
         return kept.select("row.*")
 

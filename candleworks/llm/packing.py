@@ -83,7 +83,8 @@ class Packer:
 
         The columns are ``doc_id``, ``piece`` (from 0), ``start`` in its document, ``length``,
         ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset`` in that sequence.
-        A null or empty text is one piece that holds the end id. Repeated rows are all packed.
+        A null or empty text is one piece that holds the end id. Repeated rows and rows
+        without an id are all packed, other columns are ignored, and an empty table has no pieces.
         """
         shards = share_count(docs, self.shard_bytes)
         ticket = F.xxhash64("doc_id", "piece", "ids")

@@ -198,7 +198,10 @@ class QualityModel:
         return map_texts(judge, "double", text)
 
     def keep(self, docs: DataFrame, min_score: float = MIN_QUALITY) -> DataFrame:
-        """The rows of ``docs`` that score at least ``min_score``, with all their columns."""
+        """The rows of ``docs`` that score at least ``min_score``, with all their columns.
+
+        Only a row's whole text decides, so repeated rows all stay or all go.
+        """
         return docs.where(self.score() >= min_score)
 
 

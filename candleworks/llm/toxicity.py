@@ -42,7 +42,10 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row ``doc_id`` and ``score``, the chance that it is toxic; a null text is empty."""
+        """Per row, repeated ones too, ``doc_id`` and ``score``: the chance that its text is toxic.
+
+        A text is judged whole, however long, and a null one as empty. Other columns are ignored.
+        """
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
         lexicon = self.lexicon

@@ -62,7 +62,9 @@ def test_unseen_prose_is_cheaper_than_its_letters_shuffled(model):
 def test_the_trained_mixer_beats_averaging_the_contexts(model, monkeypatch):
     monkeypatch.setattr(context_mixing, "_TEXT_RATE", 0)
     (averaged,) = bits_per_byte(model, prose(999, 2000), mixer=Mixer.untrained(5))
-    assert bits_per_byte(model, prose(999, 2000))[0] < averaged - 0.1
+    (trained,) = bits_per_byte(model, prose(999, 2000))
+    # The random choices behind this prose are worth two bits a byte, which no model can save.
+    assert 0 < trained - 2 < 2 / 3 * (averaged - 2)
 
 
 def test_the_model_adapts_within_a_text_and_not_across_texts(model, monkeypatch):
