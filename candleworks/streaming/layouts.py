@@ -62,8 +62,8 @@ def near_values(batch: DataFrame, column: str, block: Column, margin: int = 0) -
     It lists a few ranges, found per ``block`` and parted at the widest gaps. So files in the order
     of that column skip most of their row groups, also when the batch has a straggler.
     """
-    extents = batch.groupBy(block).agg(F.min(column), F.max(column)).limit(MAX_NAMED_FOLDERS + 1)
-    spans = sorted(row[1:] for row in extents.collect())
+    extents = batch.where(F.isnotnull(column)).groupBy(block).agg(F.min(column), F.max(column))
+    spans = sorted(row[1:] for row in extents.limit(MAX_NAMED_FOLDERS + 1).collect())
     if not spans or len(spans) > MAX_NAMED_FOLDERS:
         return F.lit(bool(spans))
     ends = list(accumulate((last for _, last in spans), max))
