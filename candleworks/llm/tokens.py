@@ -1,7 +1,8 @@
 """Token ids from a ready-made ``tokenizers`` vocabulary file."""
 
 import os
-from itertools import chain
+import string
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +16,17 @@ from candleworks.llm.text import Words, offsets_of, ranges
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# A worker forgets its encoded words when it has this many, which is about 80 MB.
-_REMEMBERED_WORDS = 2_000_000
+# A worker forgets its encoded words when it has this many, which is about 40 MB.
+_REMEMBERED_WORDS = 1_000_000
 
 # Distinct words are encoded in lines of this many, as each call of the tokenizer has a fixed cost.
 _WORDS_PER_LINE = 256
 
+_PUNCTUATION = ".,:;!?)\"#$%&*"
+
+# Letters that stay letters when normalized. Some others, like İ, end in a combining mark.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-Ωα-ωА-я]+$"
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors; by default the one in ``$TOKENIZER_DIR``."""
@@ -36,57 +42,106 @@ def worker_encoder(shared: Broadcast) -> "Encoder":
     return shared.value["encoder"]
 
 
+def _reads_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Tell whether it marks word ends, ignores case, and reads punctuation apart from letters."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return bool(
+        getattr(tokenizer.model, "end_of_word_suffix", None)
+        and normalizer is not None
+        and splitter is not None
+        and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        and all(len(splitter.pre_tokenize_str(f"a{mark}")) == 2 for mark in _PUNCTUATION)
+        and all(token.startswith(("<", "[")) for token in added)
+    )
+
+
+def _stems_and_tails(words: pa.LargeStringArray) -> pa.Array:
+    """Two parts per word: "Word?!" gives "word" and "?!". Any odder word is its own first part."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
+    sizes = pc.binary_length(words).to_numpy()
+    first_sizes = np.where(is_plain, pc.binary_length(stems), sizes)
+    borders = offsets_of(np.column_stack([first_sizes, sizes - first_sizes]).ravel())
+    letters = pc.if_else(is_plain, pc.ascii_lower(words), words).buffers()[2]
+    return pa.Array.from_buffers(words.type, 2 * len(words), [None, pa.py_buffer(borders), letters])
+
+
+def _gathered(
+    ids: np.ndarray, offsets: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` runs of ``ids`` end to end, and their new offsets."""
+    starts = offsets[chosen]
+    lengths = offsets[chosen + 1] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)
+
+
 class Encoder:
     """Encodes texts, without special tokens at their ends.
 
-    A vocabulary that marks word ends drops white space, so a text's ids are those of its words in
-    a row. Then each distinct word is encoded only once, which is several times faster.
+    Where the tokenizer reads word by word, a text's ids are those of its words in a row. Then each
+    distinct word is encoded only once, which is several times faster and gives the same ids.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ends_word = None
+        if _reads_word_by_word(self._tokenizer):
+            suffix, tokens = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+            self._ends_word[[tokens[token] for token in tokens if token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text starts and ends."""
-        if not self._by_word:
+        if self._ends_word is None:
             encodings = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
             ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), np.uint32)
             return ids, offsets_of(np.fromiter(map(len, encodings), np.int64))
         words = Words(texts)
-        entries = self._entries(words.vocabulary.cast(pa.large_string()))
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+        parts = _stems_and_tails(words.vocabulary.cast(pa.large_string())).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()]
+        ids, offsets = _gathered(self._ids, self._offsets, entries)
+        ids, offsets = _gathered(ids, offsets[::2], words.codes)
+        return ids, offsets[words.offsets]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each of these distinct words is remembered, after encoding the new ones."""
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
         # Hashing the chunk's few words and probing with the many remembered ones is the cheap way.
-        wanted = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        entries = np.full(len(vocabulary), -1)
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
         entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         unknown = np.flatnonzero(entries < 0)
+        unknown = unknown[pc.sort_indices(pc.utf8_is_alpha(distinct.take(unknown)))]
         entries[unknown] = len(self._words) + np.arange(len(unknown))
-        self._remember(vocabulary.take(unknown))
+        self._remember(distinct.take(unknown))
         return entries
 
     def _remember(self, new_words: pa.Array) -> None:
-        words = new_words.to_numpy(zero_copy_only=False).tolist()
         ids, offsets = [self._ids], [self._offsets]
-        for start in range(0, len(words), _WORDS_PER_LINE):
-            line = words[start : start + _WORDS_PER_LINE]
-            encoding = self._tokenizer.encode(line, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(line))
-            ids.append(np.array(encoding.ids, np.uint32))
-            offsets.append(offsets[-1][-1] + np.cumsum(lengths))
+        for line in batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_LINE):
+            line_ids, ends = self._encode_line(line)
+            ids.append(line_ids)
+            offsets.append(offsets[-1][-1] + ends)
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+
+    def _encode_line(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and where each word's end. For mere letters, the ids themselves tell."""
+        if all(map(str.isalpha, words)):
+            (fast,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(fast.ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return ids, ends
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, np.uint32), np.cumsum(lengths)

@@ -7,7 +7,7 @@ from itertools import accumulate, batched
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,7 +18,7 @@ from candleworks.llm.tokens import DEFAULT_VOCABULARY, share_tokenizer, worker_e
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import CLASHING, DOCS, ODD_TEXTS, prose
 
-TRICKY = st.sampled_from([*" \n\x0b\x1c\x85 ́Σİ1", "'s", "<|endoftext|>", "it"])
+TRICKY = st.sampled_from([*" \n\x0b\x1c\x85 ́Σİ1", "'s", "<|endoftext|>", "it", "It", ".", "?!"])
 TEXTS = st.lists(st.lists(TRICKY | st.text(max_size=3)).map("".join), min_size=1, max_size=5)
 
 
@@ -33,6 +33,7 @@ def test_ids_equal_those_of_whole_texts(spark, monkeypatch, name):
     tokenizer = Tokenizer.from_file(vocabulary(name))
 
     @given(TEXTS)
+    @example(["Kİ?! \u0958. Word, word"])
     @settings(deadline=None, max_examples=300)
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts))
