@@ -5,6 +5,7 @@ that byte's bits is predicted from counts under several hashed contexts. Mixers,
 chosen by gates, combine those predictions as log-odds, and an adaptive map refines the outcome.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -31,7 +32,7 @@ _STEP_WINDOWS, _STEP_RATE = 256, 0.03
 
 # While a text is scored, the last mixer learns after every so many bytes, at this rate and by no
 # more than this much. So many texts advance side by side.
-_BLOCK_BYTES, _TEXT_RATE, _TEXT_STEP, _LANES = 128, 5e-4, 0.05, 64
+_BLOCK_BYTES, _TEXT_RATE, _TEXT_STEP, _LANES = 128, 5e-4, 0.05, 32
 
 
 def byte_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,11 +94,14 @@ class Contexts:
             first += 2**bits + 16
         return slots.reshape(len(self.orders), -1)
 
-    def add(self, counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> None:
-        """Count the bits of windows that occur so many ``times`` into flat ``counts``."""
+    def count(
+        self, windows: np.ndarray, times: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per order, the cells (twice the slot plus the bit) that windows hit, and how often."""
         bits, weights = _BITS[windows & 255].ravel(), np.repeat(times, 8)
         for slots in self.slots(windows):
-            np.add.at(counts, 2 * slots + bits, weights)
+            cells, which = np.unique(2 * slots + bits, return_inverse=True)
+            yield cells, np.bincount(which, weights)
 
     def evidence(self, counts: np.ndarray, windows: np.ndarray, is_counted: bool) -> Evidence:
         """Look the windows' bits up. If they are in the counts, each is left out of its own."""

@@ -8,6 +8,7 @@ hashed tables, and then trains a mixer online on each shard and averages them (M
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from candleworks.scratch import write_out
 
 _GRAMS_PER_SHARD = 200_000
 
+# Every byte of text becomes a long, so chunks are smaller than elsewhere.
+_CHUNK_BYTES = 2 << 20
+
 # A task hands its n-gram counts to the shuffle when it has this many.
 _GRAMS_PER_FLUSH = 2_000_000
 
@@ -49,7 +53,8 @@ class ByteModel:
                 [-bits * math.log10(2), bits / sizes], ["log10_probability", "bits_per_byte"]
             )
 
-        return map_texts(compute, "struct<log10_probability: double, bits_per_byte: double>", text)
+        returns = "struct<log10_probability: double, bits_per_byte: double>"
+        return map_texts(compute, returns, text, _CHUNK_BYTES)
 
 
 def fit_byte_model(
@@ -86,7 +91,7 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.Table] = []
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             windows, times = np.unique(byte_windows(chunk["text"], order)[0], return_counts=True)
             parts.append(pa.table({"window": windows, "times": times}))
             if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
@@ -103,19 +108,13 @@ def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
     """The counts of 0 and 1 in every slot, over all shards."""
 
     def count(shard: pa.Table) -> pa.Table:
-        counts = np.zeros(2 * contexts.n_slots, np.int64)
-        for batch in shard.to_batches(_PAGE):
-            contexts.add(counts, batch["window"].to_numpy(), batch["times"].to_numpy())
-        cells = np.flatnonzero(counts)
-        pages, sizes = np.unique(cells // _PAGE, return_counts=True)
-        offsets = offsets_of(sizes).astype(np.int32)
-        return pa.table(
-            {
-                "page": pages,
-                "cells": pa.ListArray.from_arrays(offsets, (cells % _PAGE).astype(np.int32)),
-                "counts": pa.ListArray.from_arrays(offsets, counts[cells]),
-            }
-        )
+        tables = []
+        for cells, counts in contexts.count(shard["window"].to_numpy(), shard["times"].to_numpy()):
+            pages, sizes = np.unique(cells // _PAGE, return_counts=True)
+            by_page = partial(pa.ListArray.from_arrays, offsets_of(sizes).astype(np.int32))
+            columns = {"page": pages, "cells": by_page(cells % _PAGE), "counts": by_page(counts)}
+            tables.append(pa.table(columns))
+        return pa.concat_tables(tables)
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_PAGE)
@@ -125,9 +124,9 @@ def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
         yield pa.record_batch({"page": page, "counts": [total.astype(np.float32).tobytes()]})
 
     pages = (
-        shards.applyInArrow(count, "page long, cells array<int>, counts array<long>")
+        shards.applyInArrow(count, "page int, cells array<int>, counts array<double>")
         .groupBy("page")
-        .applyInArrow(add_up, "page long, counts binary")
+        .applyInArrow(add_up, "page int, counts binary")
     )
     table = np.zeros((2 * contexts.n_slots // _PAGE + 1, _PAGE), np.float32)
     for page, counts in pages.collect():

@@ -43,15 +43,21 @@ def text_chunks(
     for batch in batches:
         for rows in chunk_slices(batch["text"], chunk_bytes):
             yield batch[rows]
+        # Arrow would keep its largest working set for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
-    compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text"
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    text: Column | str = "text",
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column that ``compute`` derives from ``text``, a chunk at a time and without nulls."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_slices(texts)])
+        chunks = text_chunks([pa.record_batch({"text": texts})], chunk_bytes)
+        return pa.concat_arrays([compute(chunk["text"]) for chunk in chunks])
 
     return F.arrow_udf(over_chunks, returns)(whole_text(text))
 
