@@ -1,8 +1,9 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), on arrays of byte windows.
 
-A window is a long whose lowest byte is the one to predict, with the bytes before it above. Each of
-that byte's bits is predicted from counts under several hashed contexts. Mixers, whose weights are
-chosen by gates, combine those predictions as log-odds, and an adaptive map refines the outcome.
+A window is a long whose lowest byte is the one to predict, with the bytes before it above, and a
+hash of the word so far on top. Each of that byte's bits is predicted from counts under several
+hashed contexts. Mixers, whose weights are chosen by gates, combine those predictions as log-odds,
+and an adaptive map refines the outcome.
 """
 
 from collections.abc import Iterator
@@ -19,10 +20,21 @@ from candleworks.llm.text import offsets_of, scramble
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 _NODES = (np.arange(256, 512, dtype=np.int32)[:, None]) >> np.arange(8, 0, -1, dtype=np.int32)
 
+# The same within each half of the byte.
+_HALF_NODES = np.hstack([_NODES[:, :4], _NODES[np.arange(256) << 4 & 255, :4]])
+
+# A window has room for so many earlier bytes below the word's hash.
+MAX_ORDER = 4
+_WORD_SHIFT = 8 * MAX_ORDER + 8
+_WORD_HASHES = 1 << 63 - _WORD_SHIFT
+
+# A word's hash is the sum of these codes, one per place in the word (modulo 256) and byte.
+_LETTER_CODES = scramble(np.arange(1, 256 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+
 # Added to both counts of a context, so that an unseen one predicts nothing.
-_PSEUDO_COUNT = np.float32(0.4)
+_PSEUDO_COUNT = np.float32(0.1)
 
-# The second gate tells so many levels of evidence apart, in each of the two longest contexts.
+# The second gate tells so many levels of evidence apart, for the highest order and for the word.
 _LEVELS = 8
 
 # The adaptive map has a knot at every whole log-odds from -_KNOTS / 2 to _KNOTS / 2.
@@ -30,6 +42,9 @@ _KNOTS = 24
 
 _STEP_WINDOWS, _STEP_RATE = 256, 0.03
 
+# So many windows' evidence fits in the processor's cache.
+_LOOKUP_WINDOWS = 2048
+
 # While a text is scored, the last mixer learns after every so many bytes, at this rate and by no
 # more than this much. So many texts advance side by side.
 _BLOCK_BYTES, _TEXT_RATE, _TEXT_STEP, _LANES = 128, 5e-4, 0.05, 32
@@ -51,69 +66,107 @@ def byte_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return (every_eight & (1 << 8 * order + 8) - 1)[is_in_text[7:]], sizes
 
 
+def word_hashes(stream: np.ndarray) -> np.ndarray:
+    """For each byte, a hash of the bytes between the last space or line feed and it."""
+    ends = np.flatnonzero((stream == ord(" ")) | (stream == ord("\n")))
+    starts = np.append(0, ends + 1)
+    lengths = np.diff(starts, append=len(stream))
+    places = np.resize(np.arange(256, dtype=np.uint8), len(stream))
+    places -= np.repeat(starts.astype(np.uint8), lengths)
+    sums = np.zeros(len(stream) + 1, np.uint32)
+    np.cumsum(_LETTER_CODES.take(places.astype(np.uint16) << 8 | stream), out=sums[1:])
+    # The empty beginning is 1, which leaves 0 to the unknown ones.
+    return (sums[:-1] - np.repeat(sums[starts] - 1, lengths)) & (_WORD_HASHES - 1)
+
+
+def word_beginnings(words: pa.Array) -> np.ndarray:
+    """A bitset of the hashes of all beginnings of these words, from none of a word to all of it."""
+    is_known = np.zeros(_WORD_HASHES, bool)
+    stream = "".join(f"{word} " for word in words.to_pylist()).encode()
+    is_known[word_hashes(np.frombuffer(stream, np.uint8))] = True
+    return np.packbits(is_known, bitorder="little")
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + np.tanh(log_odds / 2) / 2
 
 
 class Evidence(NamedTuple):
-    """A row per bit: each context's log-odds for a 1, the weight sets to use, and the true bit."""
+    """A column per bit: each context's log-odds for a 1, the weight sets, and the true bit."""
 
     inputs: np.ndarray
     gates: np.ndarray
     bits: np.ndarray
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Contexts:
-    """Where the counts are for the last ``order`` bytes, for each of the ascending ``orders``.
+    """Where the counts are for the last bytes, by ascending ``orders``, and for the word so far.
 
-    Each order has up to ``2 ** table_bits`` slots, and a slot holds the counts of 0 and of 1.
+    Each context has up to ``2 ** table_bits`` slots, the word's twice as many, and a slot holds the
+    counts of 0 and of 1. Once a word is none of the known ``beginnings``, it shares one context
+    with all such words, so that the endless rare ones don't blur the counts of the frequent ones.
     """
 
     orders: tuple[int, ...]
     table_bits: int
+    beginnings: np.ndarray
+
+    @property
+    def n_inputs(self) -> int:
+        """How many predictions there are to mix."""
+        return len(self.orders) + 1
 
     @property
     def n_slots(self) -> int:
-        """The slots of all orders together."""
+        """The slots of all contexts together."""
         return sum(2**bits + 16 for bits in self._bits())
 
     def _bits(self) -> list[int]:
-        return [min(self.table_bits, 16 + 3 * order) for order in self.orders]
+        by_order = (min(self.table_bits, 16 + 2 * order) for order in self.orders)
+        return [*by_order, self.table_bits + 1]
+
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :func:`byte_windows`, with all that these contexts look at."""
+        windows, sizes = byte_windows(texts, self.orders[-1])
+        words = word_hashes(windows.astype(np.uint8))
+        words *= self.beginnings.take(words >> 3) >> (words & 7) & 1
+        windows |= np.left_shift(words, _WORD_SHIFT, dtype=np.int64)
+        return windows, sizes
 
     def slots(self, windows: np.ndarray) -> np.ndarray:
-        """The slot by order and bit. A half byte's four slots are close, for the cache's sake."""
+        """The slot by context and bit. A half byte's four slots are close, for the cache's sake."""
         byte = windows & 255
-        within = np.hstack([_NODES[byte, :4], _NODES[byte << 4 & 255, :4]]).reshape(-1, 2, 4)
-        half = np.column_stack([np.ones_like(byte), 16 + (byte >> 4)])
-        slots, first = np.empty((len(self.orders), len(windows), 2, 4), np.int32), 0
-        for row, order, bits in zip(slots, self.orders, self._bits()):
-            context = (windows >> 8 & (1 << 8 * order) - 1)[:, None] << 5 | half
-            start = (scramble(context.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
-            np.add(start[:, :, None] + first, within, out=row)
+        halves = np.column_stack([np.ones_like(byte), 16 + (byte >> 4)]).ravel()
+        histories = [windows >> 8 & (1 << 8 * order) - 1 for order in self.orders]
+        starts, first = np.empty((self.n_inputs, len(halves)), np.int32), 0
+        for row, history, bits in zip(starts, [*histories, windows >> _WORD_SHIFT], self._bits()):
+            context = np.repeat(history << 5, 2) | halves
+            row[:] = (scramble(context.view(np.uint64)) >> np.uint64(64 - bits)) + first
             first += 2**bits + 16
-        return slots.reshape(len(self.orders), -1)
+        return np.repeat(starts, 4, axis=1) + _HALF_NODES.take(byte, axis=0).ravel()
 
     def count(
         self, windows: np.ndarray, times: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per order, the cells (twice the slot plus the bit) that windows hit, and how often."""
+        """Per context, the cells (twice the slot plus the bit) that windows hit, and how often."""
         bits, weights = _BITS[windows & 255].ravel(), np.repeat(times, 8)
         for slots in self.slots(windows):
-            cells, which = np.unique(2 * slots + bits, return_inverse=True)
-            yield cells, np.bincount(which, weights)
+            first = slots.min()
+            counts = np.bincount(2 * (slots - first) + bits, weights)
+            hit = np.flatnonzero(counts > 0)
+            yield hit.astype(np.int32) + 2 * first, counts[hit]
 
     def evidence(self, counts: np.ndarray, windows: np.ndarray, is_counted: bool) -> Evidence:
         """Look the windows' bits up. If they are in the counts, each is left out of its own."""
-        bits = _BITS[windows & 255].ravel()
+        bits, nodes = (table.take(windows & 255, axis=0).ravel() for table in (_BITS, _NODES))
         seen = counts.take(self.slots(windows), axis=0)
         zeros, ones = seen[..., 0], seen[..., 1]
         if is_counted:
             zeros, ones = zeros - (1 - bits), ones - bits
         inputs = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
-        levels = np.ceil(np.log1p(zeros[-2:] + ones[-2:])).clip(max=_LEVELS - 1).astype(np.int32)
-        gates = np.stack([_NODES[windows & 255].ravel(), 256 + levels[0] * _LEVELS + levels[-1]])
-        return Evidence(np.ascontiguousarray(inputs.T), gates, bits)
+        levels = np.ceil(np.log(1 + zeros[-2:] + ones[-2:])).clip(max=_LEVELS - 1).astype(np.int32)
+        return Evidence(inputs, np.stack([nodes, 256 + levels[0] * _LEVELS + levels[1]]), bits)
 
 
 class Mixer(NamedTuple):
@@ -153,7 +206,7 @@ class Mixer(NamedTuple):
                 values += _STEP_RATE * slope / np.sqrt(square)
 
     def _mix(self, evidence: Evidence) -> np.ndarray:
-        return np.einsum("gbi,bi->gb", self.weights.take(evidence.gates, axis=0), evidence.inputs)
+        return np.einsum("gbi,ib->gb", self.weights.take(evidence.gates, axis=0), evidence.inputs)
 
     def _refine(
         self, mixed: np.ndarray, evidence: Evidence
@@ -171,8 +224,7 @@ class Mixer(NamedTuple):
         refined, knot, onward = self._refine(by_gate.mean(axis=0), evidence)
         errors, gates = (evidence.bits - _squash(by_gate)) * shares, evidence.gates.ravel()
         of_weights = [
-            np.bincount(gates, (errors * column).ravel(), len(self.weights))
-            for column in evidence.inputs.T
+            np.bincount(gates, (errors * row).ravel(), len(self.weights)) for row in evidence.inputs
         ]
         error, size = (evidence.bits - _squash(refined)) * shares, len(self.corrections)
         below, above = error * (1 - onward), error * onward
@@ -188,17 +240,17 @@ def text_bits(
     Up to the adaptive map, a prediction depends on its window alone, and is made once per distinct
     window. A last mixer weighs it against the single contexts again, and learns within each text.
     """
-    windows, sizes = byte_windows(texts, contexts.orders[-1])
+    windows, sizes = contexts.windows(texts)
     encoded = pa.array(windows).dictionary_encode()
     distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     # Log-odds for the true bit. A last row of zeros stands for the places past a text's end.
-    support = np.zeros((len(distinct) + 1, 8, 1 + len(contexts.orders)), np.float32)
-    for start in range(0, len(distinct), 4096):
-        some = distinct[start : start + 4096]
+    support = np.zeros((len(distinct) + 1, 8, 1 + contexts.n_inputs), np.float32)
+    for start in range(0, len(distinct), _LOOKUP_WINDOWS):
+        some = distinct[start : start + _LOOKUP_WINDOWS]
         evidence = contexts.evidence(counts, some, is_counted=False)
-        log_odds = np.column_stack([mixer.predict(evidence), evidence.inputs])
-        signed = log_odds * (2 * evidence.bits.astype(np.float32) - 1)[:, None]
-        support[start : start + len(some)] = signed.reshape(len(some), 8, -1)
+        signed = np.vstack([mixer.predict(evidence), evidence.inputs])
+        signed *= 2 * evidence.bits.astype(np.float32) - 1
+        support[start : start + len(some)] = signed.T.reshape(len(some), 8, -1)
 
     bits, starts, longest_first = np.zeros(len(sizes)), offsets_of(sizes), np.argsort(-sizes)
     for lanes in np.split(longest_first, range(_LANES, len(sizes), _LANES)):
@@ -209,19 +261,25 @@ def text_bits(
 def _code_online(
     support: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
-    """Code texts, longest first, block by block, with weights learned from their earlier blocks."""
-    weights = np.zeros((len(sizes), support.shape[2], 1), np.float32)
+    """Code texts, longest first, block by block, with weights learned from their earlier blocks.
+
+    A text's weights are repeated along a diagonal, so that one matrix product mixes all eight bits.
+    """
+    matrices = np.zeros((len(sizes), 8, support.shape[2], 8), np.float32)
+    weights = np.einsum("tbib->tib", matrices)
     weights[:, 0] = 1
-    bits = np.zeros(len(sizes))
+    # A place past a text's end will cost exactly eight bits, and teach nothing.
+    bits = -8.0 * (-sizes % _BLOCK_BYTES)
     for first in range(0, sizes[0], _BLOCK_BYTES):
         n, places = np.count_nonzero(sizes > first), first + np.arange(_BLOCK_BYTES)
         is_inside = places < sizes[:n, None]
         block = np.where(is_inside, codes.take(starts[:n, None] + places, mode="clip"), -1)
-        inputs = support.take(block, axis=0).reshape(n, 8 * _BLOCK_BYTES, -1)
-        against = np.exp(-(inputs @ weights[:n]).clip(-16, 16))
-        bits[:n] += np.log2(1 + against).sum(axis=(1, 2), dtype=np.float64)
-        # A place past the end costs exactly eight bits and teaches nothing.
-        bits[:n] -= 8 * (~is_inside).sum(axis=1)
-        slope = inputs.transpose(0, 2, 1) @ (against / (1 + against))
+        inputs = support.take(block, axis=0).reshape(n, _BLOCK_BYTES, -1)
+        against = np.exp((inputs @ -matrices[:n].reshape(n, -1, 8)).clip(-16, 16))
+        one_in = 1 + against
+        # A double holds the product of any 32 of these, which saves most of the logarithms.
+        bits[:n] += np.log2(one_in.reshape(n, 32, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
+        errors = (against / one_in).reshape(n, -1, 1)
+        slope = inputs.reshape(n, 8 * _BLOCK_BYTES, -1).transpose(0, 2, 1) @ errors
         weights[:n] += (_TEXT_RATE * slope).clip(-_TEXT_STEP, _TEXT_STEP)
     return bits

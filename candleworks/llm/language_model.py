@@ -1,13 +1,14 @@
 """Train a context-mixing byte model on a whole corpus, and score texts in bits per byte.
 
-Spark counts every byte n-gram of the corpus exactly. From shards of those counts it fills the
-hashed tables, and then trains a mixer online on each shard and averages them (McDonald et al.,
-2010). Neither the model nor any score depends on how the corpus is partitioned or ordered.
+Spark counts every byte n-gram of the corpus, by the word that it ends in. From shards of those
+counts it fills the hashed tables, and then trains a mixer online on each shard and averages them
+(McDonald et al., 2010). Neither the model nor any score depends on how the corpus is partitioned or
+ordered.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,12 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from candleworks.llm.context_mixing import Contexts, Mixer, byte_windows, text_bits
+from candleworks.llm.context_mixing import MAX_ORDER, Contexts, Mixer, text_bits, word_beginnings
 from candleworks.llm.text import map_texts, offsets_of, text_chunks, whole_text
+from candleworks.llm.unigrams import word_counts
 from candleworks.scratch import write_out
 
 _GRAMS_PER_SHARD = 200_000
 
+# Longer words are pooled with the rare ones, so that the frequent words have a bounded size.
+_WORD_BYTES = 64
+
 # Every byte of text becomes a long, so chunks are smaller than elsewhere.
 _CHUNK_BYTES = 2 << 20
 
@@ -58,20 +63,33 @@ class ByteModel:
 
 
 def fit_byte_model(
-    docs: DataFrame, orders: tuple[int, ...] = (0, 1, 2, 3, 4), max_table_bits: int = 21
+    docs: DataFrame,
+    orders: tuple[int, ...] = (0, 1, 2, 3, 4),
+    max_table_bits: int = 21,
+    max_words: int = 100_000,
+    vocabulary: DataFrame | None = None,
 ) -> ByteModel:
     """Learn from all of every text in ``docs``. Without rows, every byte costs eight bits.
 
-    ``orders`` are the lengths of the contexts in bytes, up to 6. The tables grow with the number of
-    distinct n-grams, up to ``2 ** max_table_bits`` slots of 8 bytes per order, which bounds what is
-    broadcast. Beyond that nothing is dropped, but rare contexts share slots more and more.
+    ``orders`` are the lengths of the short contexts in bytes, up to 4. A further context is the
+    whole word so far, which tells the ``max_words`` most frequent words apart and pools the others.
+    Pass the ``vocabulary`` from :func:`word_counts`, if you have it, to save a pass over the texts.
+
+    The tables grow with the number of distinct n-grams, up to ``2 ** max_table_bits`` slots of 8
+    bytes per order and twice that for words, which bounds what is broadcast. Beyond that nothing is
+    dropped, but rare contexts share slots more and more.
     """
-    if not orders or not 0 <= min(orders) <= max(orders) <= 6:
-        raise ValueError("Orders must be from 0 to 6.")
-    grams = write_out(_gram_counts(docs, max(orders)))
+    if not orders or not 0 <= min(orders) <= max(orders) <= MAX_ORDER:
+        raise ValueError(f"Orders must be from 0 to {MAX_ORDER}.")
+    if vocabulary is None:
+        vocabulary = word_counts(docs, F.lit(True))
+    words = vocabulary.where(f"n > 0 AND octet_length(word) <= {_WORD_BYTES}").select("word", "n")
+    frequent = words.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"]
+    largest = Contexts(tuple(sorted(orders)), max_table_bits, word_beginnings(frequent))
+    grams = write_out(_gram_counts(docs, largest))
     n_grams = grams.count()
     table_bits = min(max((16 * n_grams).bit_length(), 16), max_table_bits)
-    contexts = Contexts(tuple(sorted(orders)), table_bits)
+    contexts = replace(largest, table_bits=table_bits)
     n_shards = n_grams // _GRAMS_PER_SHARD + 1
     shards = (
         grams.withColumn("shard", F.pmod(F.hash("window"), F.lit(n_shards)))
@@ -82,8 +100,8 @@ def fit_byte_model(
     return ByteModel(contexts, counts, _averaged_mixer(shards, contexts, counts))
 
 
-def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
-    """How many ``times`` each ``window`` of ``order + 1`` bytes occurs."""
+def _gram_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:
+    """How many ``times`` each ``window`` occurs."""
 
     def summed(parts: list[pa.Table]) -> pa.Table:
         grouped = pa.concat_tables(parts).group_by("window", use_threads=False)
@@ -92,7 +110,7 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.Table] = []
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            windows, times = np.unique(byte_windows(chunk["text"], order)[0], return_counts=True)
+            windows, times = np.unique(contexts.windows(chunk["text"])[0], return_counts=True)
             parts.append(pa.table({"window": windows, "times": times}))
             if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
                 yield from summed(parts).to_batches()
@@ -136,7 +154,7 @@ def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
 
 def _averaged_mixer(shards: GroupedData, contexts: Contexts, counts: Broadcast) -> Mixer:
     """Train a mixer on each shard, and average every parameter over the shards."""
-    n_inputs = len(contexts.orders)
+    n_inputs = contexts.n_inputs
 
     def train(shard: pa.Table) -> pa.Table:
         mixer, grams = Mixer.untrained(n_inputs), shard.sort_by("window")

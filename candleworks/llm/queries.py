@@ -15,7 +15,7 @@ from candleworks.llm.packing import Packer
 from candleworks.llm.quality import MIN_QUALITY, fit_quality
 from candleworks.llm.secret_scan import SHAPE_KINDS, SecretScanner
 from candleworks.llm.toxicity import fit_toxicity
-from candleworks.llm.unigrams import unigram_scores
+from candleworks.llm.unigrams import unigram_scores, word_counts
 
 _WORDS = r"""regexp_extract_all(translate(coalesce(text, ''),
     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"""
@@ -130,8 +130,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = _fold(10).eqNullSafe(0)
     docs = read_table(spark, data_dir, "documents")
-    coded = fit_byte_model(docs.where(~held_out)).score().alias("coded")
-    scores = unigram_scores(docs, ~held_out, "doc_id", held_out.alias("held_out"), coded)
+    vocabulary = word_counts(docs, ~held_out)
+    coded = fit_byte_model(docs.where(~held_out), vocabulary=vocabulary).score().alias("coded")
+    carried = "doc_id", held_out.alias("held_out"), coded
+    scores = unigram_scores(docs, ~held_out, *carried, vocabulary=vocabulary)
     return scores.selectExpr(
         "* EXCEPT (coded)", "coded.log10_probability AS score", "coded.bits_per_byte"
     )

@@ -30,14 +30,17 @@ def unigram_scores(
     *carried: Column | str,
     smoothing: float = 0.1,
     broadcast_bytes: int = 16 << 20,
+    vocabulary: DataFrame | None = None,
 ) -> DataFrame:
     """Count the tokens of the rows where ``is_training`` is true, and score all rows.
 
     The result has the ``carried`` columns, ``n_tokens``, ``n_known`` (seen in training),
     ``train_tokens`` (N) and ``base_score``: the sum of log10((c + s) / (N + s * (V + 1))) for a
     token's count c, the smoothing s and V distinct training tokens. A null text is just its end.
+    Pass the ``vocabulary`` from :func:`word_counts`, if you have it, to save a pass over the texts.
     """
-    vocabulary = write_out(_vocabulary(docs, is_training))
+    if vocabulary is None:
+        vocabulary = word_counts(docs, is_training)
     bands = (
         vocabulary.groupBy("band")
         .agg(F.expr("sum(octet_length(word) + 12)"), F.sum("n"), F.count_if(F.col("n") > 0))
@@ -79,7 +82,7 @@ def unigram_scores(
     )
 
 
-def _vocabulary(docs: DataFrame, is_training: Column) -> DataFrame:
+def word_counts(docs: DataFrame, is_training: Column) -> DataFrame:
     """Each ``word`` with its count ``n`` in training, and the log2 ``band`` of its count in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +99,7 @@ def _vocabulary(docs: DataFrame, is_training: Column) -> DataFrame:
                 }
             )
 
-    return (
+    return write_out(
         docs.select(whole_text().alias("text"), is_training.eqNullSafe(True).alias("trains"))
         .mapInArrow(count, "word string, n long, n_all long")
         .groupBy("word")

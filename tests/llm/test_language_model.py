@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleworks.llm import context_mixing, language_model
-from candleworks.llm.context_mixing import Mixer, byte_windows, text_bits
+from candleworks.llm.context_mixing import Mixer, byte_windows, text_bits, word_hashes
 from candleworks.llm.language_model import fit_byte_model
 from candleworks.llm.unigrams import unigram_scores
 from tests.comparison import rows_of
@@ -38,9 +38,27 @@ def test_windows_hold_each_byte_after_those_before_it():
     assert windows.tolist() == expected and sizes.tolist() == [len(s) - 2 for s in streams]
 
 
+def test_word_hashes_are_equal_just_where_the_word_so_far_is():
+    stream = b"ab abc ba\nabd " + b"x" * 600 + b" abc\n\nb"
+    so_far = [stream[:at].replace(b"\n", b" ").rpartition(b" ")[2] for at in range(len(stream))]
+    hashes = word_hashes(np.frombuffer(stream, np.uint8)).tolist()
+    assert len({*zip(so_far, hashes)}) == len({*so_far}) == len({*hashes})
+
+
+def test_the_start_of_a_frequent_word_predicts_its_distant_end(frame):
+    words = [f"{letter}ommunicat{letter}" for letter in "bdfghjklpqrsvwxz"]
+    *training, unseen = (" ".join(random.Random(n).choices(words, k=200)) for n in range(31))
+    docs = frame(DOCS, list(enumerate(training)))
+    (with_words,), (without,) = (
+        bits_per_byte(fit_byte_model(docs, max_words=n), unseen) for n in (100, 0)
+    )
+    # A word of twelve bytes is worth four bits, and short contexts pay for its letter twice.
+    assert 12 * with_words < 5 and 12 * without > 8
+
+
 def test_every_training_bit_is_counted_under_every_context(model):
     n_bytes = sum(len(" ".join(words_of(text)).encode()) + 1 for _, text in TRAINING)
-    assert model.counts.value.sum(dtype=float) == 8 * n_bytes * len(model.contexts.orders)
+    assert model.counts.value.sum(dtype=float) == 8 * n_bytes * model.contexts.n_inputs
 
 
 @pytest.mark.parametrize("context", [b"\n\n\n\n", b"bake", b"\xff?#@"])
@@ -61,7 +79,7 @@ def test_unseen_prose_is_cheaper_than_its_letters_shuffled(model):
 
 def test_the_trained_mixer_beats_averaging_the_contexts(model, monkeypatch):
     monkeypatch.setattr(context_mixing, "_TEXT_RATE", 0)
-    (averaged,) = bits_per_byte(model, prose(999, 2000), mixer=Mixer.untrained(5))
+    (averaged,) = bits_per_byte(model, prose(999, 2000), mixer=Mixer.untrained(6))
     (trained,) = bits_per_byte(model, prose(999, 2000))
     # The random choices behind this prose are worth two bits a byte, which no model can save.
     assert 0 < trained - 2 < 2 / 3 * (averaged - 2)
