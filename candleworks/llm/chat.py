@@ -35,6 +35,7 @@ _WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
         "section": pa.int64(),
+        "is_whole": pa.bool_(),
         "window": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -73,7 +74,7 @@ def read_targets(text: Column | str = "text", loss_spans: Column | str = "loss_s
 
 
 class _Turn(NamedTuple):
-    key: tuple[int | None, int]
+    key: tuple[int | None, int, bool]
     is_context: bool
     role: str
     text: str
@@ -103,7 +104,8 @@ class ChatFormatter:
 
         The result has ``conv_id``; ``section`` and ``window``, which order a conversation's
         windows; ``text``; ``loss_spans`` in code points, end exclusive; ``n_repeated``, the number
-        of leading turns that an earlier window had; and ``n_tokens``.
+        of leading turns that an earlier window had; and ``n_tokens``. A section's windows come out
+        of one task, together and in order, and ``is_whole`` marks a conversation's only section.
 
         Rows go by ``turn`` with nulls last, then by role and text, and repeated rows are repeated
         turns. A null role or text is empty. Rows without ``conv_id`` are one conversation. Other
@@ -167,8 +169,13 @@ class ChatFormatter:
         return (
             Lookup(layout, ["block"])
             .attach_to(rows.withColumn("block", block), "text", "left")
-            .select(*rows.columns, F.col("section").alias("home"), F.explode(needed_by).alias("to"))
-            .selectExpr(*rows.columns, "to AS section", "to != coalesce(home, 0) AS is_context")
+            .withColumn("to", F.explode(needed_by))
+            .selectExpr(
+                *rows.columns,
+                "to != coalesce(section, 0) AS is_context",
+                "last_section IS NULL AS is_whole",
+                "to AS section",
+            )
         )
 
     def _spans(self, section: Iterator[_Turn]) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
@@ -207,7 +214,7 @@ class ChatFormatter:
 def _counted_turns(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[_Turn]:
     for chunk in text_chunks(batches):
         sizes = sum(np.diff(encoder.encode(chunk[name])[1]) for name in ("role", "text"))
-        keys = zip(chunk["conv_id"].to_pylist(), chunk["section"].to_pylist())
+        keys = zip(*(chunk[name].to_pylist() for name in ("conv_id", "section", "is_whole")))
         fields = (chunk[name].to_pylist() for name in ("is_context", "role", "text"))
         yield from map(_Turn, keys, *fields, (sizes + _MARKER_TOKENS).tolist())
 

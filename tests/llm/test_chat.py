@@ -65,6 +65,17 @@ def test_every_turn_and_target_reads_back_once(frame, section_turns):
             done += len(window["turns"]) - window["n_repeated"]
 
 
+def test_a_section_comes_out_in_one_run_and_tells_whether_it_is_the_only_one(frame):
+    rows = [row for n in range(1, 40) for row in dialogue(n, "x" * n, system="s")]
+    windows = ChatFormatter(budget=20, section_turns=16).windows(frame(TURNS, rows)).collect()
+    runs = [(key, list(own)) for key, own in groupby(windows, lambda w: (w.conv_id, w.section))]
+    divided = {conv_id for (conv_id, section), _ in runs if section > 0}
+    assert len(runs) == len(dict(runs)) and 0 < len(divided) < 39
+    for (conv_id, _), own in runs:
+        assert [window["window"] for window in own] == list(range(len(own)))
+        assert {window["is_whole"] for window in own} == {conv_id not in divided}
+
+
 def test_nulls_ties_and_repeats_have_a_fixed_order(frame):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, None, None)]
     (window,) = read_back(ChatFormatter(), frame(TURNS, [*rows, *[(None, 1, "user", "a")] * 2]))
