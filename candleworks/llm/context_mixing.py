@@ -35,7 +35,10 @@ _LETTER_CODES = scramble(np.arange(1, 256 * 256 + 1, dtype=np.uint64)).astype(np
 _PSEUDO_COUNT = np.float32(0.1)
 
 # The second gate tells so many levels of evidence apart, for the highest order and for the word.
-_LEVELS = 8
+_LEVEL_BITS = 3
+_LEVELS = 1 << _LEVEL_BITS
+
+_ODDS_UNIT = np.float32(1 / 128)
 
 # The adaptive map has a knot at every whole log-odds from -_KNOTS / 2 to _KNOTS / 2.
 _KNOTS = 24
@@ -47,7 +50,7 @@ _LOOKUP_WINDOWS = 2048
 
 # While a text is scored, the last mixer learns after every so many bytes, at this rate and by no
 # more than this much. So many texts advance side by side.
-_BLOCK_BYTES, _TEXT_RATE, _TEXT_STEP, _LANES = 128, 5e-4, 0.05, 32
+_BLOCK_BYTES, _TEXT_RATE, _TEXT_STEP, _LANES = 128, 5e-4, 0.05, 64
 
 
 def byte_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +94,13 @@ def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + np.tanh(log_odds / 2) / 2
 
 
+def opinions_of(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """What counts say, in 16 bits: rounded log-odds for a 1, and below them a level of evidence."""
+    log_odds = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)).clip(-31, 31)
+    levels = np.ceil(np.log(1 + zeros + ones)).clip(max=_LEVELS - 1)
+    return (np.rint(log_odds / _ODDS_UNIT) * _LEVELS + levels).astype(np.int16)
+
+
 class Evidence(NamedTuple):
     """A column per bit: each context's log-odds for a 1, the weight sets, and the true bit."""
 
@@ -157,16 +167,21 @@ class Contexts:
             hit = np.flatnonzero(counts > 0)
             yield hit.astype(np.int32) + 2 * first, counts[hit]
 
-    def evidence(self, counts: np.ndarray, windows: np.ndarray, is_counted: bool) -> Evidence:
-        """Look the windows' bits up. If they are in the counts, each is left out of its own."""
-        bits, nodes = (table.take(windows & 255, axis=0).ravel() for table in (_BITS, _NODES))
-        seen = counts.take(self.slots(windows), axis=0)
-        zeros, ones = seen[..., 0], seen[..., 1]
-        if is_counted:
-            zeros, ones = zeros - (1 - bits), ones - bits
-        inputs = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
-        levels = np.ceil(np.log(1 + zeros[-2:] + ones[-2:])).clip(max=_LEVELS - 1).astype(np.int32)
-        return Evidence(inputs, np.stack([nodes, 256 + levels[0] * _LEVELS + levels[1]]), bits)
+    def evidence(self, opinions: np.ndarray, windows: np.ndarray) -> Evidence:
+        """Look the windows' bits up in the :func:`opinions_of` all slots."""
+        return _evidence(opinions.take(self.slots(windows)), windows)
+
+    def evidence_of_others(self, counts: np.ndarray, windows: np.ndarray) -> Evidence:
+        """The evidence for windows that are in the ``counts``, each left out of its own."""
+        seen, bits = counts.take(self.slots(windows), axis=0), _BITS[windows & 255].ravel()
+        return _evidence(opinions_of(seen[..., 0] - (1 - bits), seen[..., 1] - bits), windows)
+
+
+def _evidence(opinions: np.ndarray, windows: np.ndarray) -> Evidence:
+    bits, nodes = (table.take(windows & 255, axis=0).ravel() for table in (_BITS, _NODES))
+    of_order, of_word = opinions[-2:] & (_LEVELS - 1)
+    gates = np.stack([nodes, 256 + of_order * _LEVELS + of_word])
+    return Evidence((opinions >> _LEVEL_BITS) * _ODDS_UNIT, gates, bits)
 
 
 class Mixer(NamedTuple):
@@ -199,7 +214,7 @@ class Mixer(NamedTuple):
         squares = Mixer(np.ones_like(self.weights), np.ones_like(self.corrections))
         for start in range(0, len(arrivals), _STEP_WINDOWS):
             step = arrivals[start : start + _STEP_WINDOWS]
-            evidence = contexts.evidence(counts, windows[step], is_counted=True)
+            evidence = contexts.evidence_of_others(counts, windows[step])
             slopes = self._slopes(evidence, np.repeat(shares[step], 8))
             for values, square, slope in zip(self, squares, slopes):
                 square += slope**2
@@ -233,24 +248,26 @@ class Mixer(NamedTuple):
 
 
 def text_bits(
-    texts: pa.Array, contexts: Contexts, counts: np.ndarray, mixer: Mixer
+    texts: pa.Array, contexts: Contexts, opinions: np.ndarray, mixer: Mixer
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits needed to code each text, and its number of bytes.
 
     Up to the adaptive map, a prediction depends on its window alone, and is made once per distinct
-    window. A last mixer weighs it against the single contexts again, and learns within each text.
+    window. A last mixer learns within each text to weigh it against the two shortest contexts,
+    which hold up best where a text is unlike the corpus.
     """
     windows, sizes = contexts.windows(texts)
     encoded = pa.array(windows).dictionary_encode()
     distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     # Log-odds for the true bit. A last row of zeros stands for the places past a text's end.
-    support = np.zeros((len(distinct) + 1, 8, 1 + contexts.n_inputs), np.float32)
+    support = np.zeros((len(distinct) + 1, 8, 3), np.float32)
     for start in range(0, len(distinct), _LOOKUP_WINDOWS):
         some = distinct[start : start + _LOOKUP_WINDOWS]
-        evidence = contexts.evidence(counts, some, is_counted=False)
-        signed = np.vstack([mixer.predict(evidence), evidence.inputs])
-        signed *= 2 * evidence.bits.astype(np.float32) - 1
-        support[start : start + len(some)] = signed.T.reshape(len(some), 8, -1)
+        evidence = contexts.evidence(opinions, some)
+        signs = 2 * evidence.bits.astype(np.float32) - 1
+        columns = support[start : start + len(some)].reshape(len(signs), -1).T
+        for column, log_odds in zip(columns, [mixer.predict(evidence), *evidence.inputs[:2]]):
+            column[:] = log_odds * signs
 
     bits, starts, longest_first = np.zeros(len(sizes)), offsets_of(sizes), np.argsort(-sizes)
     for lanes in np.split(longest_first, range(_LANES, len(sizes), _LANES)):

@@ -17,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from candleworks.llm.context_mixing import MAX_ORDER, Contexts, Mixer, text_bits, word_beginnings
+from candleworks.llm.context_mixing import (
+    MAX_ORDER,
+    Contexts,
+    Mixer,
+    opinions_of,
+    text_bits,
+    word_beginnings,
+)
 from candleworks.llm.text import map_texts, offsets_of, text_chunks, whole_text
 from candleworks.llm.unigrams import word_counts
 from candleworks.scratch import write_out
@@ -39,10 +46,11 @@ _PAGE = 1 << 16
 
 @dataclass(frozen=True)
 class ByteModel:
-    """What :func:`fit_byte_model` learned."""
+    """What :func:`fit_byte_model` learned. Scoring needs only the counts' compact ``opinions``."""
 
     contexts: Contexts
     counts: Broadcast
+    opinions: Broadcast
     mixer: Mixer
 
     def score(self, text: Column | str = "text") -> Column:
@@ -51,9 +59,10 @@ class ByteModel:
         The probability is that of the text's words, with A-Z lower-cased, and then of its end. So
         a null text, or one without words, has the probability of ending at once.
         """
+        contexts, opinions, mixer = self.contexts, self.opinions, self.mixer
 
         def compute(texts: pa.Array) -> pa.Array:
-            bits, sizes = text_bits(texts, self.contexts, self.counts.value, self.mixer)
+            bits, sizes = text_bits(texts, contexts, opinions.value, mixer)
             return pa.StructArray.from_arrays(
                 [-bits * math.log10(2), bits / sizes], ["log10_probability", "bits_per_byte"]
             )
@@ -96,8 +105,9 @@ def fit_byte_model(
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
     )
-    counts = docs.sparkSession.sparkContext.broadcast(_bit_counts(shards, contexts))
-    return ByteModel(contexts, counts, _averaged_mixer(shards, contexts, counts))
+    table, broadcast = _bit_counts(shards, contexts), docs.sparkSession.sparkContext.broadcast
+    counts, opinions = broadcast(table), broadcast(opinions_of(*table.T))
+    return ByteModel(contexts, counts, opinions, _averaged_mixer(shards, contexts, counts))
 
 
 def _gram_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:

@@ -25,8 +25,8 @@ def model(frame):
 
 
 def bits_per_byte(model, *texts, mixer=None):
-    counts = model.counts.value
-    bits, sizes = text_bits(pa.array(texts), model.contexts, counts, mixer or model.mixer)
+    opinions = model.opinions.value
+    bits, sizes = text_bits(pa.array(texts), model.contexts, opinions, mixer or model.mixer)
     return (bits / sizes).tolist()
 
 
@@ -64,7 +64,7 @@ def test_every_training_bit_is_counted_under_every_context(model):
 @pytest.mark.parametrize("context", [b"\n\n\n\n", b"bake", b"\xff?#@"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
     windows = (int.from_bytes(context) << 8) + np.arange(256)
-    evidence = model.contexts.evidence(model.counts.value, windows, is_counted=False)
+    evidence = model.contexts.evidence(model.opinions.value, windows)
     for_true_bit = model.mixer.predict(evidence) * (2.0 * evidence.bits - 1)
     chances = (1 / (1 + np.exp(-for_true_bit))).reshape(256, 8).prod(axis=1)
     assert chances.sum() == pytest.approx(1, abs=1e-5)
