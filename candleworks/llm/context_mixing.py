@@ -101,6 +101,12 @@ def opinions_of(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (np.rint(log_odds / _ODDS_UNIT) * _LEVELS + levels).astype(np.int16)
 
 
+def opinions_without_own(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Per slot, its opinion with one 0 left out and with one 1 left out: what training may see."""
+    without_zero = opinions_of((zeros - 1).clip(0), ones)
+    return np.column_stack([without_zero, opinions_of(zeros, (ones - 1).clip(0))])
+
+
 class Evidence(NamedTuple):
     """A column per bit: each context's log-odds for a 1, the weight sets, and the true bit."""
 
@@ -171,10 +177,10 @@ class Contexts:
         """Look the windows' bits up in the :func:`opinions_of` all slots."""
         return _evidence(opinions.take(self.slots(windows)), windows)
 
-    def evidence_of_others(self, counts: np.ndarray, windows: np.ndarray) -> Evidence:
-        """The evidence for windows that are in the ``counts``, each left out of its own."""
-        seen, bits = counts.take(self.slots(windows), axis=0), _BITS[windows & 255].ravel()
-        return _evidence(opinions_of(seen[..., 0] - (1 - bits), seen[..., 1] - bits), windows)
+    def evidence_of_others(self, without_own: np.ndarray, windows: np.ndarray) -> Evidence:
+        """Look windows that were counted up in the :func:`opinions_without_own` of all slots."""
+        cells = 2 * self.slots(windows) + _BITS[windows & 255].ravel()
+        return _evidence(without_own.take(cells), windows)
 
 
 def _evidence(opinions: np.ndarray, windows: np.ndarray) -> Evidence:
@@ -201,7 +207,7 @@ class Mixer(NamedTuple):
         return self._refine(self._mix(evidence).mean(axis=0), evidence)[0]
 
     def learn(
-        self, contexts: Contexts, counts: np.ndarray, windows: np.ndarray, times: np.ndarray
+        self, contexts: Contexts, without_own: np.ndarray, windows: np.ndarray, times: np.ndarray
     ) -> None:
         """One online pass: predict a few windows, take an AdaGrad step on their error, and go on.
 
@@ -214,7 +220,7 @@ class Mixer(NamedTuple):
         squares = Mixer(np.ones_like(self.weights), np.ones_like(self.corrections))
         for start in range(0, len(arrivals), _STEP_WINDOWS):
             step = arrivals[start : start + _STEP_WINDOWS]
-            evidence = contexts.evidence_of_others(counts, windows[step])
+            evidence = contexts.evidence_of_others(without_own, windows[step])
             slopes = self._slopes(evidence, np.repeat(shares[step], 8))
             for values, square, slope in zip(self, squares, slopes):
                 square += slope**2

@@ -22,6 +22,7 @@ from candleworks.llm.context_mixing import (
     Contexts,
     Mixer,
     opinions_of,
+    opinions_without_own,
     text_bits,
     word_beginnings,
 )
@@ -46,10 +47,10 @@ _PAGE = 1 << 16
 
 @dataclass(frozen=True)
 class ByteModel:
-    """What :func:`fit_byte_model` learned. Scoring needs only the counts' compact ``opinions``."""
+    """What :func:`fit_byte_model` learned. Tasks get only the counts' compact ``opinions``."""
 
     contexts: Contexts
-    counts: Broadcast
+    counts: np.ndarray
     opinions: Broadcast
     mixer: Mixer
 
@@ -84,9 +85,9 @@ def fit_byte_model(
     whole word so far, which tells the ``max_words`` most frequent words apart and pools the others.
     Pass the ``vocabulary`` from :func:`word_counts`, if you have it, to save a pass over the texts.
 
-    The tables grow with the number of distinct n-grams, up to ``2 ** max_table_bits`` slots of 8
-    bytes per order and twice that for words, which bounds what is broadcast. Beyond that nothing is
-    dropped, but rare contexts share slots more and more.
+    The tables grow with the number of distinct n-grams, up to ``2 ** max_table_bits`` slots per
+    order and twice that for words. That bounds what is broadcast, at 4 bytes a slot. Beyond it
+    nothing is dropped, but rare contexts share slots more and more.
     """
     if not orders or not 0 <= min(orders) <= max(orders) <= MAX_ORDER:
         raise ValueError(f"Orders must be from 0 to {MAX_ORDER}.")
@@ -105,9 +106,11 @@ def fit_byte_model(
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
     )
-    table, broadcast = _bit_counts(shards, contexts), docs.sparkSession.sparkContext.broadcast
-    counts, opinions = broadcast(table), broadcast(opinions_of(*table.T))
-    return ByteModel(contexts, counts, opinions, _averaged_mixer(shards, contexts, counts))
+    counts, broadcast = _bit_counts(shards, contexts), docs.sparkSession.sparkContext.broadcast
+    without_own = broadcast(opinions_without_own(*counts.T))
+    mixer = _averaged_mixer(shards, contexts, without_own)
+    without_own.destroy()
+    return ByteModel(contexts, counts, broadcast(opinions_of(*counts.T)), mixer)
 
 
 def _gram_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:
@@ -162,13 +165,14 @@ def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
     return table.reshape(-1, 2)
 
 
-def _averaged_mixer(shards: GroupedData, contexts: Contexts, counts: Broadcast) -> Mixer:
+def _averaged_mixer(shards: GroupedData, contexts: Contexts, without_own: Broadcast) -> Mixer:
     """Train a mixer on each shard, and average every parameter over the shards."""
     n_inputs = contexts.n_inputs
 
     def train(shard: pa.Table) -> pa.Table:
         mixer, grams = Mixer.untrained(n_inputs), shard.sort_by("window")
-        mixer.learn(contexts, counts.value, grams["window"].to_numpy(), grams["times"].to_numpy())
+        windows, times = grams["window"].to_numpy(), grams["times"].to_numpy()
+        mixer.learn(contexts, without_own.value, windows, times)
         values = np.concatenate([mixer.weights.ravel(), mixer.corrections])
         return pa.table({"place": np.arange(len(values)), "value": values})
 

@@ -58,7 +58,7 @@ def test_the_start_of_a_frequent_word_predicts_its_distant_end(frame):
 
 def test_every_training_bit_is_counted_under_every_context(model):
     n_bytes = sum(len(" ".join(words_of(text)).encode()) + 1 for _, text in TRAINING)
-    assert model.counts.value.sum(dtype=float) == 8 * n_bytes * model.contexts.n_inputs
+    assert model.counts.sum(dtype=float) == 8 * n_bytes * model.contexts.n_inputs
 
 
 @pytest.mark.parametrize("context", [b"\n\n\n\n", b"bake", b"\xff?#@"])
