@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candleworks.llm.text import offsets_of, scramble
+from candleworks.llm.text import chunk_slices, offsets_of, scramble
 
 # Row b holds the bits of byte b, highest first; and for each bit, a 1 and the bits before it.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -45,8 +46,8 @@ _KNOTS = 24
 
 _STEP_WINDOWS, _STEP_RATE = 256, 0.03
 
-# So many windows' evidence fits in the processor's cache.
-_LOOKUP_WINDOWS = 2048
+# The windows of so much text, and the evidence for so many windows, fit in the processor's cache.
+_PIECE_BYTES, _LOOKUP_WINDOWS = 1 << 17, 2048
 
 # While a text is scored, the last mixer learns after every so many bytes, at this rate and by no
 # more than this much. So many texts advance side by side.
@@ -204,7 +205,8 @@ class Mixer(NamedTuple):
 
     def predict(self, evidence: Evidence) -> np.ndarray:
         """The refined log-odds that each bit is 1."""
-        return self._refine(self._mix(evidence).mean(axis=0), evidence)[0]
+        by_node, by_level = (self.weights / 2).take(evidence.gates, axis=0)
+        return self._refine(np.einsum("bi,ib->b", by_node + by_level, evidence.inputs), evidence)[0]
 
     def learn(
         self, contexts: Contexts, without_own: np.ndarray, windows: np.ndarray, times: np.ndarray
@@ -262,9 +264,7 @@ def text_bits(
     window. A last mixer learns within each text to weigh it against the two shortest contexts,
     which hold up best where a text is unlike the corpus.
     """
-    windows, sizes = contexts.windows(texts)
-    encoded = pa.array(windows).dictionary_encode()
-    distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    distinct, codes, sizes = _distinct_windows(texts, contexts)
     # Log-odds for the true bit. A last row of zeros stands for the places past a text's end.
     support = np.zeros((len(distinct) + 1, 8, 3), np.float32)
     for start in range(0, len(distinct), _LOOKUP_WINDOWS):
@@ -281,6 +281,16 @@ def text_bits(
     return bits, sizes
 
 
+def _distinct_windows(
+    texts: pa.Array, contexts: Contexts
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows, which of them each byte has, and the bytes per text."""
+    pieces = (texts[rows] for rows in chunk_slices(texts, _PIECE_BYTES))
+    windows, sizes = map(np.concatenate, zip(*map(contexts.windows, pieces)))
+    codes, distinct = pd.factorize(windows, size_hint=len(windows) // 16)
+    return distinct, codes.astype(np.int32), sizes
+
+
 def _code_online(
     support: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:

@@ -7,7 +7,8 @@ ordered.
 """
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -35,8 +36,9 @@ _GRAMS_PER_SHARD = 200_000
 # Longer words are pooled with the rare ones, so that the frequent words have a bounded size.
 _WORD_BYTES = 64
 
-# Every byte of text becomes a long, so chunks are smaller than elsewhere.
-_CHUNK_BYTES = 2 << 20
+# Counting sorts a long for every byte of text, so its chunks are small. Scoring predicts each
+# distinct window once per chunk, so its chunks are large.
+_COUNTING_BYTES, _SCORING_BYTES = 2 << 20, 8 << 20
 
 # A task hands its n-gram counts to the shuffle when it has this many.
 _GRAMS_PER_FLUSH = 2_000_000
@@ -69,7 +71,7 @@ class ByteModel:
             )
 
         returns = "struct<log10_probability: double, bits_per_byte: double>"
-        return map_texts(compute, returns, text, _CHUNK_BYTES)
+        return map_texts(compute, returns, text, _SCORING_BYTES)
 
 
 def fit_byte_model(
@@ -106,11 +108,16 @@ def fit_byte_model(
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
     )
-    counts, broadcast = _bit_counts(shards, contexts), docs.sparkSession.sparkContext.broadcast
-    without_own = broadcast(opinions_without_own(*counts.T))
+    counts = _bit_counts(shards, contexts)
+
+    def broadcast(summary: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Broadcast:
+        pages = [summary(*counts[at : at + _PAGE].T) for at in range(0, len(counts), _PAGE)]
+        return docs.sparkSession.sparkContext.broadcast(np.concatenate(pages))
+
+    without_own = broadcast(opinions_without_own)
     mixer = _averaged_mixer(shards, contexts, without_own)
     without_own.destroy()
-    return ByteModel(contexts, counts, broadcast(opinions_of(*counts.T)), mixer)
+    return ByteModel(contexts, counts, broadcast(opinions_of), mixer)
 
 
 def _gram_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:
@@ -122,7 +129,7 @@ def _gram_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.Table] = []
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, _COUNTING_BYTES):
             windows, times = np.unique(contexts.windows(chunk["text"])[0], return_counts=True)
             parts.append(pa.table({"window": windows, "times": times}))
             if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
@@ -152,7 +159,8 @@ def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
         for part in parts:
             total += np.bincount(part["cells"].flatten(), part["counts"].flatten(), _PAGE)
             page = part["page"][:1]
-        yield pa.record_batch({"page": page, "counts": [total.astype(np.float32).tobytes()]})
+        packed = zlib.compress(total.astype(np.float32), level=1)
+        yield pa.record_batch({"page": page, "counts": [packed]})
 
     pages = (
         shards.applyInArrow(count, "page int, cells array<int>, counts array<double>")
@@ -161,7 +169,7 @@ def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
     )
     table = np.zeros((2 * contexts.n_slots // _PAGE + 1, _PAGE), np.float32)
     for page, counts in pages.collect():
-        table[page] = np.frombuffer(counts, np.float32)
+        table[page] = np.frombuffer(zlib.decompress(counts), np.float32)
     return table.reshape(-1, 2)
 
 
