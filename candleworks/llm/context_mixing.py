@@ -1,9 +1,12 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), on arrays of byte windows.
 
-A window is a long whose lowest byte is the one to predict, with the bytes before it above, and a
-hash of the word so far on top. Each of that byte's bits is predicted from counts under several
+A window is a long whose lowest byte is the one to predict, with the bytes before it above, and the
+number of the word so far on top. Each of that byte's bits is predicted from counts under several
 hashed contexts. Mixers, whose weights are chosen by gates, combine those predictions as log-odds,
 and an adaptive map refines the outcome.
+
+Only frequent beginnings of words have a number. Any other window is rare, and comes with a key: the
+hash of its word so far, and then its byte. Its word context is counted exactly, under that key.
 """
 
 from collections.abc import Iterator
@@ -24,13 +27,13 @@ _NODES = (np.arange(256, 512, dtype=np.int32)[:, None]) >> np.arange(8, 0, -1, d
 # The same within each half of the byte.
 _HALF_NODES = np.hstack([_NODES[:, :4], _NODES[np.arange(256) << 4 & 255, :4]])
 
-# A window has room for so many earlier bytes below the word's hash.
+# A window has room for so many earlier bytes below the word's number, and a key for this hash.
 MAX_ORDER = 4
 _WORD_SHIFT = 8 * MAX_ORDER + 8
-_WORD_HASHES = 1 << 63 - _WORD_SHIFT
+_WORD_HASHES = 1 << 55
 
 # A word's hash is the sum of these codes, one per place in the word (modulo 256) and byte.
-_LETTER_CODES = scramble(np.arange(1, 256 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+_LETTER_CODES = scramble(np.arange(1, 256 * 256 + 1, dtype=np.uint64)).view(np.int64)
 
 # Added to both counts of a context, so that an unseen one predicts nothing.
 _PSEUDO_COUNT = np.float32(0.1)
@@ -77,18 +80,43 @@ def word_hashes(stream: np.ndarray) -> np.ndarray:
     lengths = np.diff(starts, append=len(stream))
     places = np.resize(np.arange(256, dtype=np.uint8), len(stream))
     places -= np.repeat(starts.astype(np.uint8), lengths)
-    sums = np.zeros(len(stream) + 1, np.uint32)
+    sums = np.zeros(len(stream) + 1, np.int64)
     np.cumsum(_LETTER_CODES.take(places.astype(np.uint16) << 8 | stream), out=sums[1:])
-    # The empty beginning is 1, which leaves 0 to the unknown ones.
+    # The empty beginning is 1, which leaves 0 to mark the free places of a table.
     return (sums[:-1] - np.repeat(sums[starts] - 1, lengths)) & (_WORD_HASHES - 1)
 
 
 def word_beginnings(words: pa.Array) -> np.ndarray:
-    """A bitset of the hashes of all beginnings of these words, from none of a word to all of it."""
-    is_known = np.zeros(_WORD_HASHES, bool)
-    stream = "".join(f"{word} " for word in words.to_pylist()).encode()
-    is_known[word_hashes(np.frombuffer(stream, np.uint8))] = True
-    return np.packbits(is_known, bitorder="little")
+    """The hashes of these words' beginnings, each at the place that its lowest bits name.
+
+    Where two want one place, that of the earlier word gets it, and the other is rare.
+    """
+    stream = "".join(f"{word} " for word in ["", *words.to_pylist()]).encode()
+    hashes = pd.unique(word_hashes(np.frombuffer(stream, np.uint8)))
+    table = np.zeros(1 << min((2 * len(hashes)).bit_length(), 62 - _WORD_SHIFT), np.int64)
+    places, firsts = np.unique(hashes & len(table) - 1, return_index=True)
+    table[places] = hashes[firsts]
+    return table
+
+
+def is_rare(windows: np.ndarray) -> np.ndarray:
+    """Which windows have a key in place of a word's number."""
+    return windows < 1 << _WORD_SHIFT
+
+
+def exact_counts(seen: np.ndarray, times: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The counts of 0 and of 1, by key and bit, given the ``times`` that keys were ``seen``."""
+    order = np.argsort(seen)
+    seen, before = seen[order], offsets_of(times[order])
+    low = before[seen.searchsorted(keys & ~255)]
+    high = before[seen.searchsorted(keys | 255, "right")]
+    counts = np.empty((2, len(keys), 8), np.float32)
+    for bit in range(8):
+        value = 128 >> bit
+        middle = before[seen.searchsorted(keys & -value | value)]
+        counts[:, :, bit] = middle - low, high - middle
+        low, high = np.where(keys & value, middle, low), np.where(keys & value, high, middle)
+    return counts
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:
@@ -121,8 +149,8 @@ class Contexts:
     """Where the counts are for the last bytes, by ascending ``orders``, and for the word so far.
 
     Each context has up to ``2 ** table_bits`` slots, the word's twice as many, and a slot holds the
-    counts of 0 and of 1. Once a word is none of the known ``beginnings``, it shares one context
-    with all such words, so that the endless rare ones don't blur the counts of the frequent ones.
+    counts of 0 and of 1. The word's slots serve the frequent ``beginnings``. For rare windows, the
+    caller brings the word's opinions, from :func:`exact_counts`.
     """
 
     orders: tuple[int, ...]
@@ -143,13 +171,23 @@ class Contexts:
         by_order = (min(self.table_bits, 16 + 2 * order) for order in self.orders)
         return [*by_order, self.table_bits + 1]
 
-    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like :func:`byte_windows`, with all that these contexts look at."""
-        windows, sizes = byte_windows(texts, self.orders[-1])
-        words = word_hashes(windows.astype(np.uint8))
-        words *= self.beginnings.take(words >> 3) >> (words & 7) & 1
-        windows |= np.left_shift(words, _WORD_SHIFT, dtype=np.int64)
-        return windows, sizes
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :func:`byte_windows` with the words' numbers, and then the rare windows' keys."""
+
+        def of_piece(rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            windows, sizes = byte_windows(texts[rows], self.orders[-1])
+            words = word_hashes(windows.astype(np.uint8))
+            places = words & len(self.beginnings) - 1
+            rare = np.flatnonzero(self.beginnings.take(places) != words)
+            places[rare] = -1
+            windows |= places + 1 << _WORD_SHIFT
+            return windows, sizes, words[rare] << 8 | windows[rare] & 255
+
+        return tuple(map(np.concatenate, zip(*map(of_piece, chunk_slices(texts, _PIECE_BYTES)))))
+
+    def rare_keys(self, texts: pa.Array) -> np.ndarray:
+        """The distinct keys of these texts' rare windows, ascending."""
+        return np.sort(pd.unique(self.windows(texts)[2]))
 
     def slots(self, windows: np.ndarray) -> np.ndarray:
         """The slot by context and bit. A half byte's four slots are close, for the cache's sake."""
@@ -174,17 +212,25 @@ class Contexts:
             hit = np.flatnonzero(counts > 0)
             yield hit.astype(np.int32) + 2 * first, counts[hit]
 
-    def evidence(self, opinions: np.ndarray, windows: np.ndarray) -> Evidence:
-        """Look the windows' bits up in the :func:`opinions_of` all slots."""
-        return _evidence(opinions.take(self.slots(windows)), windows)
+    def evidence(
+        self, opinions: np.ndarray, windows: np.ndarray, of_rare: np.ndarray | int = 0
+    ) -> Evidence:
+        """Look the windows' bits up in the :func:`opinions_of` all slots.
+
+        ``of_rare`` has the word's eight opinions for each rare window; 0 is that of unseen words.
+        """
+        return _evidence(opinions.take(self.slots(windows)), windows, of_rare)
 
-    def evidence_of_others(self, without_own: np.ndarray, windows: np.ndarray) -> Evidence:
+    def evidence_of_others(
+        self, without_own: np.ndarray, windows: np.ndarray, of_rare: np.ndarray
+    ) -> Evidence:
         """Look windows that were counted up in the :func:`opinions_without_own` of all slots."""
         cells = 2 * self.slots(windows) + _BITS[windows & 255].ravel()
-        return _evidence(without_own.take(cells), windows)
+        return _evidence(without_own.take(cells), windows, of_rare)
 
 
-def _evidence(opinions: np.ndarray, windows: np.ndarray) -> Evidence:
+def _evidence(opinions: np.ndarray, windows: np.ndarray, of_rare: np.ndarray | int) -> Evidence:
+    opinions[-1].reshape(-1, 8)[is_rare(windows)] = of_rare
     bits, nodes = (table.take(windows & 255, axis=0).ravel() for table in (_BITS, _NODES))
     of_order, of_word = opinions[-2:] & (_LEVELS - 1)
     gates = np.stack([nodes, 256 + of_order * _LEVELS + of_word])
@@ -209,12 +255,22 @@ class Mixer(NamedTuple):
         return self._refine(np.einsum("bi,ib->b", by_node + by_level, evidence.inputs), evidence)[0]
 
     def learn(
-        self, contexts: Contexts, without_own: np.ndarray, windows: np.ndarray, times: np.ndarray
+        self,
+        contexts: Contexts,
+        without_own: np.ndarray,
+        windows: np.ndarray,
+        keys: np.ndarray,
+        times: np.ndarray,
     ) -> None:
         """One online pass: predict a few windows, take an AdaGrad step on their error, and go on.
 
         A frequent window arrives several times with a part of its weight, as it would in a text.
+        The windows of a rare beginning must all be among these, since they are counted here.
         """
+        rare, of_word = is_rare(windows), np.zeros((len(windows), 8), np.int16)
+        zeros, ones = exact_counts(keys[rare], times[rare], keys[rare])
+        own = _BITS[keys[rare] & 255]
+        of_word[rare] = opinions_of(zeros - (1 - own), ones - own)
         n_arrivals = np.ceil(times / times.mean()).astype(np.int64)
         arrivals = np.repeat(np.arange(len(times)), n_arrivals)
         np.random.default_rng(0).shuffle(arrivals)
@@ -222,7 +278,8 @@ class Mixer(NamedTuple):
         squares = Mixer(np.ones_like(self.weights), np.ones_like(self.corrections))
         for start in range(0, len(arrivals), _STEP_WINDOWS):
             step = arrivals[start : start + _STEP_WINDOWS]
-            evidence = contexts.evidence_of_others(without_own, windows[step])
+            of_rare = of_word[step[rare[step]]]
+            evidence = contexts.evidence_of_others(without_own, windows[step], of_rare)
             slopes = self._slopes(evidence, np.repeat(shares[step], 8))
             for values, square, slope in zip(self, squares, slopes):
                 square += slope**2
@@ -256,20 +313,22 @@ class Mixer(NamedTuple):
 
 
 def text_bits(
-    texts: pa.Array, contexts: Contexts, opinions: np.ndarray, mixer: Mixer
+    texts: pa.Array, contexts: Contexts, opinions: np.ndarray, mixer: Mixer, of_keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits needed to code each text, and its number of bytes.
 
     Up to the adaptive map, a prediction depends on its window alone, and is made once per distinct
     window. A last mixer learns within each text to weigh it against the two shortest contexts,
-    which hold up best where a text is unlike the corpus.
+    which hold up best where a text is unlike the corpus. ``of_keys`` has the eight opinions for
+    each of the texts' :meth:`Contexts.rare_keys`.
     """
-    distinct, codes, sizes = _distinct_windows(texts, contexts)
+    distinct, key_ranks, codes, sizes = _distinct_windows(texts, contexts)
     # Log-odds for the true bit. A last row of zeros stands for the places past a text's end.
     support = np.zeros((len(distinct) + 1, 8, 3), np.float32)
     for start in range(0, len(distinct), _LOOKUP_WINDOWS):
         some = distinct[start : start + _LOOKUP_WINDOWS]
-        evidence = contexts.evidence(opinions, some)
+        ranks = key_ranks[start : start + _LOOKUP_WINDOWS][is_rare(some)]
+        evidence = contexts.evidence(opinions, some, of_keys[ranks])
         signs = 2 * evidence.bits.astype(np.float32) - 1
         columns = support[start : start + len(some)].reshape(len(signs), -1).T
         for column, log_odds in zip(columns, [mixer.predict(evidence), *evidence.inputs[:2]]):
@@ -283,12 +342,17 @@ def text_bits(
 
 def _distinct_windows(
     texts: pa.Array, contexts: Contexts
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct windows, which of them each byte has, and the bytes per text."""
-    pieces = (texts[rows] for rows in chunk_slices(texts, _PIECE_BYTES))
-    windows, sizes = map(np.concatenate, zip(*map(contexts.windows, pieces)))
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows with their keys' ranks, which one each byte has, and bytes per text."""
+    windows, sizes, keys = contexts.windows(texts)
+    rare = np.flatnonzero(is_rare(windows))
+    rare_codes, rare_windows = pd.factorize(windows[rare])
+    # Rare windows differ by their keys too, so for a moment a negative number stands for the pair.
+    windows[rare] = ~(np.unique(keys, return_inverse=True)[1] << 32 | rare_codes)
     codes, distinct = pd.factorize(windows, size_hint=len(windows) // 16)
-    return distinct, codes.astype(np.int32), sizes
+    key_ranks, is_pair = ~distinct >> 32, distinct < 0
+    distinct[is_pair] = rare_windows[~distinct[is_pair] & 0xFFFFFFFF]
+    return distinct, key_ranks, codes.astype(np.int32), sizes
 
 
 def _code_online(

@@ -4,6 +4,9 @@ Spark counts every byte n-gram of the corpus, by the word that it ends in. From
 counts it fills the hashed tables, and then trains a mixer online on each shard and averages them
 (McDonald et al., 2010). Neither the model nor any score depends on how the corpus is partitioned or
 ordered.
+
+The word context grows with the corpus. Only its frequent part is in the tables that are broadcast.
+The rest stays in the shards, which are joined with what each share of the texts asks of them.
 """
 
 import math
@@ -11,6 +14,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +26,20 @@ from candleworks.llm.context_mixing import (
     MAX_ORDER,
     Contexts,
     Mixer,
+    exact_counts,
+    is_rare,
     opinions_of,
     opinions_without_own,
     text_bits,
     word_beginnings,
 )
-from candleworks.llm.text import map_texts, offsets_of, text_chunks, whole_text
+from candleworks.llm.text import offsets_of, share_count, text_chunks, whole_text
 from candleworks.llm.unigrams import word_counts
 from candleworks.scratch import write_out
 
 _GRAMS_PER_SHARD = 200_000
 
-# Longer words are pooled with the rare ones, so that the frequent words have a bounded size.
+# Longer words are joined like the rare ones, so that the frequent words have a bounded size.
 _WORD_BYTES = 64
 
 # Counting sorts a long for every byte of text, so its chunks are small. Scoring predicts each
@@ -49,42 +55,92 @@ _PAGE = 1 << 16
 
 @dataclass(frozen=True)
 class ByteModel:
-    """What :func:`fit_byte_model` learned. Tasks get only the counts' compact ``opinions``."""
+    """What :func:`fit_byte_model` learned. Tasks get only the counts' compact ``opinions``.
+
+    ``rare`` has the ``times`` of each rare window's ``key``, in one ``shard`` of ``n_shards``.
+    """
 
     contexts: Contexts
     counts: np.ndarray
     opinions: Broadcast
     mixer: Mixer
+    rare: DataFrame
+    n_shards: int
 
-    def score(self, text: Column | str = "text") -> Column:
-        """A struct of ``log10_probability`` and ``bits_per_byte`` for each whole text.
+    def score(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
+        """The ``carried`` columns, ``text``, ``log10_probability`` and ``bits_per_byte`` per row.
 
         The probability is that of the text's words, with A-Z lower-cased, and then of its end. So
-        a null text, or one without words, has the probability of ending at once.
+        a null text, which comes back empty, or one without words, has that of ending at once.
+        Texts are shuffled. Carry an id, which spreads the copies of one text over the tasks.
         """
         contexts, opinions, mixer = self.contexts, self.opinions, self.mixer
 
-        def compute(texts: pa.Array) -> pa.Array:
-            bits, sizes = text_bits(texts, contexts, opinions.value, mixer)
-            return pa.StructArray.from_arrays(
-                [-bits * math.log10(2), bits / sizes], ["log10_probability", "bits_per_byte"]
+        def code(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            packed = answers.sort_by("shard")["opinions"].to_pylist()
+            of_keys = np.frombuffer(b"".join(map(zlib.decompress, packed)), np.int16).reshape(-1, 8)
+            texts = rows["text"].combine_chunks()
+            bits, sizes = text_bits(texts, contexts, opinions.value, mixer, of_keys)
+            pa.default_memory_pool().release_unused()
+            rows = rows.append_column("log10_probability", pa.array(-bits * math.log10(2)))
+            return rows.append_column("bits_per_byte", pa.array(bits / sizes))
+
+        n_shares = share_count(docs, _SCORING_BYTES)
+        rows = docs.select(*carried, whole_text().alias("text"))
+        shares = rows.withColumn("_share", F.pmod(F.hash("*"), F.lit(n_shares)))
+        schema = f"{shares.schema.toDDL()}, log10_probability double, bits_per_byte double"
+        texts = _dealt(shares, "_share", n_shares)
+        answers = _dealt(self._rare_opinions(texts), "_share", n_shares)
+        return texts.cogroup(answers).applyInArrow(code, schema).drop("_share")
+
+    def _rare_opinions(self, texts: GroupedData) -> DataFrame:
+        """Per share of texts and ``shard``, the packed ``opinions`` of its keys there, in order."""
+        contexts, n_shards = self.contexts, self.n_shards
+
+        def ask(rows: pa.Table) -> pa.Table:
+            keys = contexts.rare_keys(rows["text"].combine_chunks())
+            shards, sizes = np.unique((keys >> 32) * n_shards >> 31, return_counts=True)
+            return pa.table(
+                {
+                    "_share": pa.repeat(rows["_share"][0], len(shards)),
+                    "shard": shards.astype(np.int32),
+                    "keys": pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), keys),
+                }
             )
 
-        returns = "struct<log10_probability: double, bits_per_byte: double>"
-        return map_texts(compute, returns, text, _SCORING_BYTES)
+        def answer(asked: pa.Table, seen: pa.Table) -> pa.Table:
+            lists = asked["keys"].combine_chunks()
+            keys, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            counts = exact_counts(seen["key"].to_numpy(), seen["times"].to_numpy(), keys)
+            of_keys, borders = opinions_of(*counts), offsets_of(lists.value_lengths().to_numpy())
+            packed = [zlib.compress(of_keys[codes[a:b]], level=1) for a, b in pairwise(borders)]
+            return asked.drop("keys").append_column("opinions", pa.array(packed, pa.binary()))
+
+        questions = texts.applyInArrow(ask, "_share int, shard int, keys array<long>")
+        return (
+            _dealt(questions, "shard", n_shards)
+            .cogroup(_dealt(self.rare, "shard", n_shards))
+            .applyInArrow(answer, "_share int, shard int, opinions binary")
+        )
+
+
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a column that counts from 0, with a task for each group."""
+    return rows.repartitionById(n_groups, number).groupBy(number)
 
 
 def fit_byte_model(
     docs: DataFrame,
     orders: tuple[int, ...] = (0, 1, 2, 3, 4),
     max_table_bits: int = 21,
-    max_words: int = 100_000,
+    broadcast_words: int = 100_000,
     vocabulary: DataFrame | None = None,
 ) -> ByteModel:
     """Learn from all of every text in ``docs``. Without rows, every byte costs eight bits.
 
     ``orders`` are the lengths of the short contexts in bytes, up to 4. A further context is the
-    whole word so far, which tells the ``max_words`` most frequent words apart and pools the others.
+    whole word so far, for every word. Its counts are in the tables for the ``broadcast_words`` most
+    frequent words, and are joined for all others.
     Pass the ``vocabulary`` from :func:`word_counts`, if you have it, to save a pass over the texts.
 
     The tables grow with the number of distinct n-grams, up to ``2 ** max_table_bits`` slots per
@@ -96,18 +152,18 @@ def fit_byte_model(
     if vocabulary is None:
         vocabulary = word_counts(docs, F.lit(True))
     words = vocabulary.where(f"n > 0 AND octet_length(word) <= {_WORD_BYTES}").select("word", "n")
-    frequent = words.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"]
+    frequent = words.orderBy(F.desc("n"), "word").limit(broadcast_words).toArrow()["word"]
     largest = Contexts(tuple(sorted(orders)), max_table_bits, word_beginnings(frequent))
     grams = write_out(_gram_counts(docs, largest))
     n_grams = grams.count()
     table_bits = min(max((16 * n_grams).bit_length(), 16), max_table_bits)
     contexts = replace(largest, table_bits=table_bits)
     n_shards = n_grams // _GRAMS_PER_SHARD + 1
-    shards = (
-        grams.withColumn("shard", F.pmod(F.hash("window"), F.lit(n_shards)))
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-    )
+    # Keys are dealt by range, which keeps those of one beginning together and all in their order.
+    of_key = F.shiftright(F.shiftright("key", 32) * n_shards, 31).cast("int")
+    of_window = F.pmod(F.hash("window"), F.lit(n_shards))
+    grams = grams.withColumn("shard", F.when(F.col("key") > 0, of_key).otherwise(of_window))
+    shards = _dealt(grams, "shard", n_shards)
     counts = _bit_counts(shards, contexts)
 
     def broadcast(summary: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Broadcast:
@@ -117,29 +173,36 @@ def fit_byte_model(
     without_own = broadcast(opinions_without_own)
     mixer = _averaged_mixer(shards, contexts, without_own)
     without_own.destroy()
-    return ByteModel(contexts, counts, broadcast(opinions_of), mixer)
+    rare = grams.where("key > 0").drop("window")
+    return ByteModel(contexts, counts, broadcast(opinions_of), mixer, rare, n_shards)
 
 
 def _gram_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:
-    """How many ``times`` each ``window`` occurs."""
+    """How many ``times`` each ``window`` occurs with each ``key``, which is 0 unless rare."""
 
     def summed(parts: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(parts).group_by("window", use_threads=False)
+        grouped = pa.concat_tables(parts).group_by(["window", "key"], use_threads=False)
         return grouped.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.Table] = []
         for chunk in text_chunks(batches, _COUNTING_BYTES):
-            windows, times = np.unique(contexts.windows(chunk["text"])[0], return_counts=True)
-            parts.append(pa.table({"window": windows, "times": times}))
+            windows, _, keys = contexts.windows(chunk["text"])
+            rare = is_rare(windows)
+            frequent, times = np.unique(windows[~rare], return_counts=True)
+            parts += [
+                pa.table({"window": frequent, "key": np.zeros_like(frequent), "times": times}),
+                pa.table({"window": windows[rare], "key": keys, "times": np.ones_like(keys)}),
+            ]
             if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
                 yield from summed(parts).to_batches()
                 parts = []
         if parts:
             yield from summed(parts).to_batches()
 
-    local = docs.select(whole_text().alias("text")).mapInArrow(count, "window long, times long")
-    return local.groupBy("window").agg(F.sum("times").alias("times"))
+    texts = docs.select(whole_text().alias("text"))
+    local = texts.mapInArrow(count, "window long, key long, times long")
+    return local.groupBy("window", "key").agg(F.sum("times").alias("times"))
 
 
 def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
@@ -178,9 +241,9 @@ def _averaged_mixer(shards: GroupedData, contexts: Contexts, without_own: Broadc
     n_inputs = contexts.n_inputs
 
     def train(shard: pa.Table) -> pa.Table:
-        mixer, grams = Mixer.untrained(n_inputs), shard.sort_by("window")
-        windows, times = grams["window"].to_numpy(), grams["times"].to_numpy()
-        mixer.learn(contexts, without_own.value, windows, times)
+        windows, keys, times = (shard[name].to_numpy() for name in ("window", "key", "times"))
+        mixer, order = Mixer.untrained(n_inputs), np.lexsort([windows, keys])
+        mixer.learn(contexts, without_own.value, windows[order], keys[order], times[order])
         values = np.concatenate([mixer.weights.ravel(), mixer.corrections])
         return pa.table({"place": np.arange(len(values)), "value": values})
 

@@ -131,11 +131,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(10).eqNullSafe(0)
     docs = read_table(spark, data_dir, "documents")
     vocabulary = word_counts(docs, ~held_out)
-    coded = fit_byte_model(docs.where(~held_out), vocabulary=vocabulary).score().alias("coded")
-    carried = "doc_id", held_out.alias("held_out"), coded
-    scores = unigram_scores(docs, ~held_out, *carried, vocabulary=vocabulary)
+    coded = fit_byte_model(docs.where(~held_out), vocabulary=vocabulary).score(docs, "doc_id")
+    carried = "doc_id", held_out.alias("held_out"), "log10_probability", "bits_per_byte"
+    scores = unigram_scores(coded, ~held_out, *carried, vocabulary=vocabulary)
     return scores.selectExpr(
-        "* EXCEPT (coded)", "coded.log10_probability AS score", "coded.bits_per_byte"
+        "* EXCEPT (log10_probability, bits_per_byte)", "log10_probability AS score", "bits_per_byte"
     )
 
 

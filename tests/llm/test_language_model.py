@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleworks.llm import context_mixing, language_model
-from candleworks.llm.context_mixing import Mixer, byte_windows, text_bits, word_hashes
+from candleworks.llm.context_mixing import (
+    Mixer,
+    byte_windows,
+    exact_counts,
+    opinions_of,
+    text_bits,
+    word_hashes,
+)
 from candleworks.llm.language_model import fit_byte_model
 from candleworks.llm.unigrams import unigram_scores
 from tests.comparison import rows_of
@@ -25,8 +33,10 @@ def model(frame):
 
 
 def bits_per_byte(model, *texts, mixer=None):
-    opinions = model.opinions.value
-    bits, sizes = text_bits(pa.array(texts), model.contexts, opinions, mixer or model.mixer)
+    opinions, texts, rare = model.opinions.value, pa.array(texts), model.rare.toArrow()
+    keys = model.contexts.rare_keys(texts)
+    of_keys = opinions_of(*exact_counts(rare["key"].to_numpy(), rare["times"].to_numpy(), keys))
+    bits, sizes = text_bits(texts, model.contexts, opinions, mixer or model.mixer, of_keys)
     return (bits / sizes).tolist()
 
 
@@ -49,11 +59,42 @@ def test_the_start_of_a_frequent_word_predicts_its_distant_end(frame):
     words = [f"{letter}ommunicat{letter}" for letter in "bdfghjklpqrsvwxz"]
     *training, unseen = (" ".join(random.Random(n).choices(words, k=200)) for n in range(31))
     docs = frame(DOCS, list(enumerate(training)))
-    (with_words,), (without,) = (
-        bits_per_byte(fit_byte_model(docs, max_words=n), unseen) for n in (100, 0)
+    broadcast, joined = (fit_byte_model(docs, broadcast_words=n) for n in (100, 0))
+    (with_words,), (with_joined_words,), (without,) = (
+        bits_per_byte(model, unseen)
+        for model in (broadcast, joined, replace(joined, rare=joined.rare.limit(0)))
     )
     # A word of twelve bytes is worth four bits, and short contexts pay for its letter twice.
     assert 12 * with_words < 5 and 12 * without > 8
+    assert 12 * with_joined_words < 5
+
+
+def test_words_too_long_to_broadcast_are_still_told_apart(frame):
+    words = [f"{'z' * 70}{letter}ommunicat{letter}" for letter in "bdfghjkl"]
+    model = fit_byte_model(frame(DOCS, list(enumerate(words * 50))))
+    for word in words:
+        endings = [word[:-1] + other[-1] for other in words]
+        assert endings[np.argmin(bits_per_byte(model, *endings))] == word
+
+
+def test_exact_counts_equal_brute_force():
+    rng = np.random.default_rng(0)
+    seen, times, keys = rng.integers(256, 999, 300), rng.integers(1, 9, 300), np.arange(0, 1300, 7)
+    expected = [
+        [[times[seen >> n == (key >> n & ~1 | bit)].sum() for n in range(8)[::-1]] for key in keys]
+        for bit in (0, 1)
+    ]
+    assert exact_counts(seen, times, keys).tolist() == expected
+
+
+def test_joining_shards_and_shares_equals_looking_up_in_one_table(frame, monkeypatch):
+    monkeypatch.setattr(language_model, "_GRAMS_PER_SHARD", 20_000)
+    monkeypatch.setattr(language_model, "_SCORING_BYTES", 100_000)
+    model = fit_byte_model(frame(DOCS, TRAINING), broadcast_words=20)
+    rows = [*TRAINING, TRAINING[20], (900, prose(999, 300)[::-1])]
+    found = model.score(frame(DOCS, rows), "doc_id").toArrow().to_pydict()
+    assert Counter(found["doc_id"]) == Counter(doc_id for doc_id, _ in rows)
+    assert found["bits_per_byte"] == bits_per_byte(model, *found["text"])
 
 
 def test_every_training_bit_is_counted_under_every_context(model):
@@ -97,15 +138,15 @@ def test_scores_do_not_depend_on_partitioning(frame, monkeypatch):
     monkeypatch.setattr(language_model, "_GRAMS_PER_SHARD", 5000)
     docs = frame(DOCS, TRAINING)
     one, other = (
-        rows_of(parts.select("doc_id", fit_byte_model(parts).score()["log10_probability"]))
+        rows_of(fit_byte_model(parts).score(parts, "doc_id").select("doc_id", "log10_probability"))
         for parts in (docs.coalesce(1), docs.repartition(5))
     )
     assert one == other and all(-math.inf < score < 0 for _, score in one)
 
 
 def test_without_training_a_byte_costs_eight_bits(frame):
-    score = fit_byte_model(frame(DOCS, [])).score()["bits_per_byte"]
-    assert rows_of(frame(DOCS, [(1, None), (2, prose(1, 99))]).select(score)) == [(8,), (8,)]
+    scores = fit_byte_model(frame(DOCS, [])).score(frame(DOCS, [(1, None), (2, prose(1, 99))]))
+    assert rows_of(scores.select("bits_per_byte")) == [(8,), (8,)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 3000, 10**8])
