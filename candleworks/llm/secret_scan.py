@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -46,6 +47,34 @@ _ALLOW_CONTEXT = 32
 
 _SWITCH = re.compile(r"[a-z](?=[A-Z\d])|[A-Z](?=\d)|\d(?=[A-Za-z])")
 
+# The sorts of characters in keys, with how many of each an alphabet has.
+_SMALL, _CAPITAL, _DIGIT, _SIGN = range(4)
+_SORT_SIZES = 26, 26, 10, 2
+
+# Rough chances of each sort in words and names: after each sort, and after two capitals.
+_SORT_AFTER = (
+    (0.82, 0.08, 0.015, 0.085),
+    (0.72, 0.22, 0.02, 0.04),
+    (0.08, 0.06, 0.64, 0.22),
+    (0.55, 0.28, 0.12, 0.05),
+)
+_SORT_AFTER_CAPITALS = 0.05, 0.83, 0.015, 0.105
+
+# Rough frequencies of letters in European languages, and a vowel's chance by the consonants before.
+_VOWELS = dict(zip("aeiouy", (85, 130, 72, 65, 42, 12)))
+_CONSONANTS = dict(zip("nrstldcmhp", (75, 66, 68, 72, 46, 44, 34, 28, 28, 22)))
+_CONSONANTS |= dict(zip("gbfvkwzjxq", (18, 16, 16, 13, 11, 10, 6, 3, 3, 3)))
+_LETTER_SHARES = {
+    letter: n / sum(some.values()) for some in (_VOWELS, _CONSONANTS) for letter, n in some.items()
+}
+_VOWEL_AFTER = 0.18, 0.6, 0.72
+
+# Where a consonant follows the first of one of these groups, half the time it is one of the rest.
+_CLUSTERS = {some[0]: some[1:] for some in "chkt fft ghr lld mbmp ndgt pfhr scst thrst".split()}
+
+# A stretch must be 2 ** this times likelier as a key than as words.
+_KEY_BITS = 6
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -74,12 +103,35 @@ def _switch_rate(string: str) -> float:
     return len(_SWITCH.findall(string)) / len(string)
 
 
+def _key_odds(string: str) -> float:
+    """The log2 odds for random draws from the sorts of characters in use, against words."""
+    bits, sorts, consonants, chances = 0.0, [], 0, _SORT_AFTER[_SIGN]
+    for character, (before, letter) in zip(string, pairwise(f" {string.lower()}")):
+        if share := _LETTER_SHARES.get(letter):
+            sort = _CAPITAL if character.isupper() else _SMALL
+            is_vowel, of_vowel = letter in _VOWELS, _VOWEL_AFTER[min(consonants, 2)]
+            if not is_vowel and (usual := _CLUSTERS.get(before)):
+                share = (share + (letter in usual) / len(usual)) / 2
+            share *= of_vowel if is_vowel else 1 - of_vowel
+            consonants = 0 if is_vowel else consonants + 1
+        else:
+            sort = _DIGIT if character.isdigit() else _SIGN
+            share, consonants = 1 / _SORT_SIZES[sort], 0
+        bits -= math.log2(chances[sort] * share)
+        sorts.append(sort)
+        chances = _SORT_AFTER_CAPITALS if sorts[-2:] == [_CAPITAL] * 2 else _SORT_AFTER[sort]
+    # Digits alone are a number, and only alphabets of both cases have signs.
+    used = {*sorts} if {_SMALL, _CAPITAL} & {*sorts} and _SIGN not in sorts else range(4)
+    return bits - len(string) * math.log2(sum(_SORT_SIZES[sort] for sort in used))
+
+
 @dataclass(frozen=True)
 class CharacterClass:
     """An alphabet of keys, and the entropy from which a ``window`` of it looks random.
 
     Long words and names have high entropy too. So a random stretch must also switch between
-    digits and letters, or from small to capital letters, at the rate ``min_switches``.
+    digits and letters, or from small to capital letters, at the rate ``min_switches``; or else be
+    spelled unlike words, as a key of letters alone is.
     """
 
     kind: str
@@ -100,7 +152,8 @@ class CharacterClass:
                 else:
                     stretches.append([at, at + self.window])
             for first, stop in stretches:
-                if _switch_rate(text[first:stop]) >= self.min_switches:
+                stretch = text[first:stop]
+                if _switch_rate(stretch) >= self.min_switches or _key_odds(stretch) >= _KEY_BITS:
                     yield first, stop
 
 
@@ -109,6 +162,8 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 2.95, 0.15),
     CharacterClass("entropy_base32", "A-Z2-7", 24, 3.5, 0.05),
     CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", 20, 3.6, 0.25),
+    CharacterClass("entropy_base36", "a-z0-9", 20, 3.2, 0.25),
+    CharacterClass("entropy_base36", "A-Z0-9", 20, 3.2, 0.25),
 )
 
 

@@ -59,6 +59,21 @@ def test_random_keys_are_found_without_a_label(kind, alphabet):
     assert sum(spans == [(kind, 4, 44)] for spans in found) >= 270
 
 
+@pytest.mark.parametrize(("length", "least"), [(20, 950), (40, 990)])
+@pytest.mark.parametrize("digits", ["", string.digits])
+@pytest.mark.parametrize(
+    "letters", [string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase]
+)
+def test_short_keys_and_keys_of_letters_alone_are_found(letters, digits, length, least):
+    keys = (random_key(seed, letters + digits, length) for seed in range(1000))
+    assert sum(bool(scan(f"use {key} here")) for key in keys) >= least
+
+
+def test_long_numbers_are_not_taken_for_random_keys():
+    found = scan(" ".join(random_key(seed, string.digits, 60) for seed in range(300)))
+    assert {kind for kind, _, _ in found} == {"hex"}
+
+
 def test_a_window_finds_a_key_inside_a_dull_string():
     ((_, start, end),) = scan("x" * 500 + random_key(1) + "x" * 500)
     assert 490 <= start <= 500 and 540 <= end <= 550
