@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.shingles import SHINGLE_WORDS, bound, shingle_set
+from candleworks.llm.shingles import SHINGLE_WORDS, bound, shingle_hashes, shingle_set
 from candleworks.operators.joins import Lookup
 from candleworks.scratch import write_out
 
@@ -29,14 +29,19 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def _document_shingles(widths: list[int]) -> Column:
+    """The distinct shingles of ``text`` at all of these widths, ascending."""
+    return F.sort_array(F.array_distinct(F.concat(*(shingle_hashes("text", n) for n in widths))))
+
+
 @dataclass(frozen=True)
 class ContainmentSearch:
     """A search for items of which a document holds at least the share ``threshold`` of shingles.
 
     No match is ever false. A true one is missed with a chance of at most ``miss_rate``; that is
     for the shortest item right at the threshold, and the chance falls exponentially from there.
-    Texts without words match nothing. An item shorter than ``width`` words is no evidence inside
-    a longer text, and matches only documents of just those words. Repeated items count once.
+    Texts without words match nothing. An item shorter than ``width`` words is one shingle, and
+    matches every document that has just those words in a row somewhere. Repeated items count once.
     Texts of any length are searched whole, ids may be null, and an empty table matches nothing.
     """
 
@@ -89,7 +94,7 @@ class ContainmentSearch:
             .select(key, F.xxhash64("partition", "least").alias("bucket"))
         )
 
-    def _candidates(self, docs: DataFrame, item_sets: DataFrame) -> DataFrame:
+    def _candidates(self, docs: DataFrame, item_sets: DataFrame, widths: list[int]) -> DataFrame:
         """Distinct (``row_key``, ``item_key``) pairs whose signatures agree somewhere."""
         shortest = item_sets.agg(F.min(F.size("shingles"))).first()[0] or 1
         where_they_fit = item_sets.withColumn(
@@ -97,31 +102,34 @@ class ContainmentSearch:
         ).where(F.pow(2, "partition") / F.size("shingles") >= self.threshold)
         # A text has at most one word for every two bytes, so later partitions are empty.
         longest = docs.agg(F.max(F.octet_length("text"))).first()[0] or 0
-        in_use = where_they_fit.where(F.col("partition") <= (longest // 2).bit_length())
+        most_shingles = len(widths) * (longest // 2 + 1)
+        in_use = where_they_fit.where(F.col("partition") <= (most_shingles - 1).bit_length())
         index = Lookup(self._signatures(in_use, "item_key", shortest), ["bucket"])
 
         doc_sets = docs.select(
-            _row_key().alias("row_key"), shingle_set("text", self.width).alias("shingles")
+            _row_key().alias("row_key"), _document_shingles(widths).alias("shingles")
         ).withColumn("partition", F.expr("int(ceil(log2(greatest(size(shingles), 1))))"))
         hits = index.attach_to(self._signatures(doc_sets, "row_key", shortest), "row_key")
         return hits.select("row_key", "item_key").distinct()
 
     def _verified(self, docs: DataFrame, items: DataFrame) -> DataFrame:
+        width = F.least(F.size(shingle_hashes("text", 1)), F.lit(self.width)).alias("width")
         item_sets = write_out(
-            items.select("item_id", shingle_set("text", self.width).alias("shingles"))
+            items.select("item_id", shingle_set("text", self.width).alias("shingles"), width)
             .distinct()
             .withColumn("item_key", F.xxhash64("item_id", "shingles"))
         ).where("size(shingles) > 0")
+        widths = item_sets.agg(F.collect_set("width")).first()[0] or [self.width]
         # A document's list of candidates is no longer than the benchmark.
         suspects = Lookup(
-            self._candidates(docs, item_sets)
+            self._candidates(docs, item_sets, widths)
             .groupBy("row_key")
             .agg(F.collect_list("item_key").alias("item_keys")),
             ["row_key"],
         )
         pairs = (
             suspects.attach_to(docs.select(_row_key().alias("row_key"), "text"), None)
-            .select("row_key", "item_keys", shingle_set("text", self.width).alias("in_document"))
+            .select("row_key", "item_keys", _document_shingles(widths).alias("in_document"))
             .select("row_key", "in_document", F.explode("item_keys").alias("item_key"))
         )
         size = F.size("shingles").cast("long")

@@ -39,10 +39,16 @@ WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
     UNION SELECT false, doc_id, text FROM documents),
 sets AS (
-    SELECT is_item, id, row_number() OVER () AS row, {_SHINGLES} AS shingles
+    SELECT is_item, id, row_number() OVER () AS row, words, {_SHINGLES} AS shingles
     FROM (SELECT *, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words
           FROM texts WHERE text IS NOT NULL)),
-members AS (SELECT is_item, id, row, len(shingles) AS size, unnest(shingles) AS shingle FROM sets)
+short AS (SELECT DISTINCT len(words) AS n FROM sets WHERE is_item AND len(words) BETWEEN 1 AND 4),
+members AS (
+    SELECT is_item, id, row, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    UNION ALL
+    SELECT is_item, id, row, len(shingles), unnest(list_distinct(list_transform(
+        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))))
+    FROM sets, short WHERE NOT is_item AND len(words) > n)
 SELECT d.id AS doc_id, i.id AS item_id, i.size AS n_item_shingles, count(*) AS n_shared,
        count(*) / i.size AS containment
 FROM members d JOIN members i ON d.shingle = i.shingle AND i.is_item AND NOT d.is_item
@@ -51,7 +57,10 @@ GROUP BY d.row, d.id, i.row, i.id, i.size HAVING containment >= 0.8
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document and benchmark item of whose five-word shingles it holds 80% or more."""
+    """Each document and benchmark item of whose five-word shingles it holds 80% or more.
+
+    An item of fewer words must occur whole.
+    """
     return ContainmentSearch().matches(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )

@@ -2,9 +2,11 @@
 
 import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from candleworks.llm import queries
 from candleworks.llm.decontamination import ContainmentSearch
 from candleworks.operators import joins
 from tests.comparison import rows_of
@@ -58,6 +60,21 @@ def test_cleaning_keeps_other_rows_and_columns_and_needs_no_python(
     assert not re.search("Python|Pandas|InArrow", clean._jdf.queryExecution().toString())
 
 
+def test_short_items_are_found_inside_longer_documents(frame):
+    items = list(enumerate(["red", "green fig", "a blue jay", "why is grass wet"]))
+    hosts = [f"{prose(n, 3**(n % 7))} {items[n % 4][1].upper()} {prose(-n, 9)}" for n in range(28)]
+    dense = " ".join("abcdefghijklmnopqrstuvwxyz") + " red"
+    rows = [*enumerate([*hosts, dense]), (99, "fig green a blue reddish jay why is grass dry")]
+    docs, benchmark = frame(DOCS, rows), frame(ITEM_SCHEMA, [*items, (9, prose(77, 30))])
+    expected = [(n, n % 4, 1, 1, 1.0) for n in range(29)]
+    assert rows_of(ContainmentSearch().matches(docs, benchmark)) == expected
+
+    connection = duckdb.connect()
+    connection.register("documents", docs.toArrow())
+    connection.register("benchmark", benchmark.toArrow())
+    assert sorted(connection.sql(queries.BENCHMARK_LEAKS_SQL).fetchall()) == expected
+
+
 def test_empty_tables_match_nothing(frame):
     assert ContainmentSearch().matches(frame(DOCS, []), frame(ITEM_SCHEMA, ITEMS)).isEmpty()
     assert ContainmentSearch().clean(frame(DOCS, ROWS), frame(ITEM_SCHEMA, [])).count() == len(ROWS)
