@@ -1,16 +1,16 @@
 """Archives of monthly folders, ``SYMBOL/YYYY/MM.parquet/FILE``, as older tools write and read them.
 
 Such files got their types from their values, so a column is an integer in one file and a double in
-the next, which Spark's Parquet reader refuses. Spark's listing also passes over empty files, and
-over symbols that start with a dot or an underscore. So tasks list the folders and look at each
-footer. Spark then reads every file that it can, and only the others go through Arrow. Tasks also
-write the files, since the folders aren't named ``column=value``.
+the next, which one Spark scan refuses. Spark's listing also passes over empty files, and over
+symbols that start with a dot or an underscore. So tasks list the folders and look at each footer.
+Spark then reads each group of files with equal types, and only those with awkward names or unusual
+types go through Arrow. Tasks also write the files, since the folders aren't named ``column=value``.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,6 +28,8 @@ _ROW = pa.schema([("time", pa.int64()), *((name, pa.float64()) for name in VALUE
 _EXPORTED_ROW = _ROW.append(pa.field("timestamp", pa.timestamp("us", tz="UTC")))
 _EXPORTED_FILE = "part-00000.parquet"
 _PARQUET_MAGIC = b"PAR1"
+_INSPECTED_DDL = "path string, reader string, types string"
+_NUMBERS = {pa.int32(): "int", pa.int64(): "bigint", pa.float32(): "float", pa.float64(): "double"}
 
 # Transaction logs, the folders and markers of writes, and hidden files other than tables.
 _BOOKKEEPING = re.compile(
@@ -84,31 +86,34 @@ def _reader_of_typed(path: str) -> str:
 def inspect_files(files: DataFrame, archive_dir: str) -> DataFrame:
     """Add the ``reader`` for each ``path``: spark, arrow, or null for a file that isn't a table.
 
-    A file that should be a table, by its name, folder or first bytes, and can't be read is an
-    error.
+    ``types`` is the schema to give Spark. A file that should be a table, by its name, folder or
+    first bytes, and can't be read is an error.
     """
     system, prefix = Location(files.sparkSession, archive_dir).for_tasks()
 
-    def reader_for(path: str) -> str | None:
+    def reader_for(path: str) -> dict[str, str]:
         with system.open_input_file(prefix + path) as file:
             starts_well = file.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
             if not starts_well and not _MEANT_AS_DATA.search(path):
-                return None
+                return {}
             try:
                 if not starts_well:
                     raise OSError("It doesn't start as one.")
                 found = pq.read_schema(file)
             except (OSError, pa.ArrowInvalid) as error:
                 raise ValueError(f"{prefix}{path} is no sound Parquet file. {error}") from error
-        is_typed = all(f.type == _ROW.field(f.name).type for f in found if f.name in _ROW.names)
-        return _reader_of_typed(path) if is_typed else "arrow"
+        stored = {f.name: _NUMBERS.get(f.type) for f in (*_ROW, *found) if f.name in _ROW.names}
+        if None in stored.values():
+            return {"reader": "arrow"}
+        return {"reader": _reader_of_typed(path), "types": ", ".join(map(" ".join, stored.items()))}
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(dict.fromkeys(("path", "reader", "types"), pa.string()))
         for batch in batches:
-            readers = pa.array(map(reader_for, batch["path"].to_pylist()), pa.string())
-            yield batch.append_column("reader", readers)
+            rows = [{"path": path, **reader_for(path)} for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return materialize(files.mapInArrow(inspect, "path string, reader string"))
+    return materialize(files.mapInArrow(inspect, _INSPECTED_DDL))
 
 
 def _widened(batch: pa.RecordBatch, path: str) -> pa.RecordBatch:
@@ -134,9 +139,14 @@ def read_files(inspected: DataFrame, archive_dir: str) -> DataFrame:
                     for rows in file.iter_batches(columns=_ROW.names):
                         yield _widened(rows, path)
 
-    typed = read_named_files(root, inspected.where("reader = 'spark'").select("path"), _ROW_DDL)
+    def scan(types: str) -> DataFrame:
+        rows = read_named_files(root, typed.where(typed["types"] == types), types)
+        return rows.select("path", *(rows[f.name].try_cast(_NUMBERS[f.type]) for f in _ROW))
+
+    typed = inspected.where("reader = 'spark'")
+    scans = [scan(types) for (types,) in sorted(typed.select("types").distinct().collect())]
     others = inspected.where("reader = 'arrow'").mapInArrow(widen, f"path string, {_ROW_DDL}")
-    return typed.union(others)
+    return reduce(DataFrame.union, [*scans, others]).toDF(*others.columns)
 
 
 def _replace_month(system: arrow_fs.FileSystem, folder: str, rows: pa.Table) -> None:
@@ -166,10 +176,10 @@ def write_months(candles: DataFrame, archive_dir: str) -> DataFrame:
         rows = month.select(_EXPORTED_ROW.names).cast(_EXPORTED_ROW).sort_by("time")
         _replace_month(system, prefix + folder, rows)
         path = f"{folder}/{_EXPORTED_FILE}"
-        return pa.table({"path": [path], "reader": [_reader_of_typed(path)]})
+        return pa.table({"path": [path], "reader": [_reader_of_typed(path)], "types": [_ROW_DDL]})
 
     dated = candles.select("symbol", "time", *VALUES).withColumns(
         {"timestamp": instant("time"), "ym": year_month("time")}
     )
     months = across_all_cores(dated, "symbol", "ym").groupBy("symbol", "ym")
-    return materialize(months.applyInArrow(write_month, "path string, reader string"))
+    return materialize(months.applyInArrow(write_month, _INSPECTED_DDL))

@@ -89,15 +89,14 @@ def unescaped(text: Column) -> Column:
 def read_named_files(root: Location, files: DataFrame, schema: str) -> DataFrame:
     """Read Parquet files with Spark, and tell each row's ``path`` as ``files`` gave it.
 
-    Paths are relative to ``root`` and start with a slash. They go straight into the file index
-    that Spark keeps for any scan, without passing through Python.
+    Paths are relative to ``root`` and start with a slash. They are collected, since Spark keeps
+    the file index of any scan in one place.
     """
     spark = files.sparkSession
     patterns = F.regexp_replace(F.concat(F.lit(str(root)), "path"), _WILDCARD, r"\\$1")
-    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    named = getattr(files.select(patterns)._jdf, "as")(as_text).collect()
+    named = [pattern for (pattern,) in files.select(patterns).collect()]
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     depth = len([name for name in str(root).split("/") if name])
     whole_path = unescaped(F.col("_metadata.file_path"))
     path = F.regexp_replace(whole_path, rf"\A(/*[^/]++){{{depth}}}", "")
-    return DataFrame(reader._jreader.parquet(named), spark).select(path.alias("path"), "*")
+    return reader.parquet(*named).select(path.alias("path"), "*")

@@ -79,11 +79,13 @@ def test_a_damaged_parquet_file_is_an_error(spark, tmp_path, content):
 
 def test_spark_reads_the_files_whose_types_and_names_allow_it(spark, tmp_path):
     plain = ["/_A/a.parquet", "/.B/a", "/C %2F+é/a.parquet", "/{D,*}[?]\\/a", "/x=1/a"]
-    others = {"/E:F/a.parquet": DOUBLES, "/G/_a.parquet": DOUBLES, "/H/a.parquet": INTEGERS}
-    for path, schema in (dict.fromkeys(plain, DOUBLES) | others).items():
+    plain = dict.fromkeys(plain, DOUBLES) | {"/H/a.parquet": INTEGERS}
+    others = {"/E:F/a.parquet": DOUBLES, "/G/_a.parquet": DOUBLES, "/H/_a.parquet": INTEGERS}
+    for path, schema in (plain | others).items():
         write_table(tmp_path / "a [b]" / path[1:], schema, [(FEBRUARY, 1, 1, 1, 2, 1)])
     files = inspect_files(list_files(spark, f"{tmp_path}/a [b]"), f"{tmp_path}/a [b]")
-    assert dict(files.collect()) == dict.fromkeys(plain, "spark") | dict.fromkeys(others, "arrow")
+    readers = dict(files.select("path", "reader").collect())
+    assert readers == dict.fromkeys(plain, "spark") | dict.fromkeys(others, "arrow")
     found = rows_of(read_files(files, f"{tmp_path}/a [b]"), "path", "close")
     assert found == [(path, 2) for path in sorted([*plain, *others])]
 
