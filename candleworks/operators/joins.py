@@ -6,7 +6,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.scratch import materialize
+from candleworks.scratch import materialize_observing
 from candleworks.session import task_count
 
 # The largest table that is broadcast, measured as JSON text.
@@ -18,10 +18,18 @@ _FEWEST_SALTS = 16
 _PIECE_ROWS = 256
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, which should be materialized, against ``BROADCAST_BYTES``."""
-    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-    return (size or 0) <= BROADCAST_BYTES
+class Measured:
+    """A ``table`` that was computed once, by a job that also took its size and further ``figures``.
+
+    It ``is_small`` if it may be broadcast.
+    """
+
+    def __init__(self, table: DataFrame, **figures: Column):
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        self.table, self.figures = materialize_observing(
+            table, n_rows=F.count("*"), n_bytes=size, **figures
+        )
+        self.is_small = (self.figures["n_bytes"] or 0) <= BROADCAST_BYTES
 
 
 def salted_join(
@@ -66,7 +74,7 @@ def balanced_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-class Lookup:
+class Lookup(Measured):
     """A table with one row per key, computed and measured once for any number of joins.
 
     Up to ``BROADCAST_BYTES`` it is broadcast, so that the other side isn't shuffled at all.
@@ -74,9 +82,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str] = ("symbol",)):
-        self.table = materialize(table)
+        super().__init__(table)
         self._on = list(on)
-        self.is_small = fits_broadcast(self.table)
 
     def attach_to(self, rows: DataFrame, spread_by: str | None, how: str = "inner") -> DataFrame:
         """Add this table's columns to ``rows``, which may be a stream.

@@ -7,11 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from candleworks.session import task_count
-from candleworks.sources.files import Location
+from candleworks.sources.files import Location, WorkFolder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -45,6 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, with aggregates of all rows that the same job takes in passing."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def write_out(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, through a Parquet table. Use it in loops that join.
 
@@ -57,6 +65,21 @@ def write_out(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.as_pattern())
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`write_out`, for the length of a ``with`` block.
+
+    Unlike a cache, this takes no executor's memory or disk, and each reader gets only its columns.
+    """
+    spark = rows.sparkSession
+    folder = WorkFolder(spark, Location(spark, shared_folder(spark)))
+    try:
+        rows.write.parquet(str(folder))
+        yield spark.read.schema(rows.schema).parquet(folder.as_pattern())
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a ``with`` block. Lineage is kept, so lost blocks are recomputed."""

@@ -1,5 +1,6 @@
 """Changing the shared session's settings for the length of one test."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,3 +19,16 @@ def overridden(spark: SparkSession, key: str, value: str | int) -> Iterator[None
             spark.conf.unset(key)
         else:
             spark.conf.set(key, earlier)
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Lend a list that holds, after the ``with`` block, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs += context.statusTracker().getJobIdsForGroup(group)
