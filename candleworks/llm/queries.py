@@ -1,19 +1,23 @@
 """Ready-made corpus reports, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents.parquet`` (``doc_id``, ``text``), and where needed
-``benchmark.parquet`` (``item_id``, ``text``) and ``labels.parquet`` (``doc_id``, ``toxic``). A
-``*_SQL`` constant states a result in the plainest DuckDB SQL, and the tests compare the two.
+``data_dir`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``), and where needed
+``benchmark.parquet`` (``item_id``, ``text``) and ``labels.parquet`` (``doc_id``, ``quality``,
+``toxic``). A ``*_SQL`` constant states a result in the plainest DuckDB SQL, and the tests compare
+the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.llm.decontamination import ContainmentSearch
+from candleworks.llm.filter_audit import FilterAudit
 from candleworks.llm.jaccard import JaccardJoin
+from candleworks.llm.language_id import RankProfiles
 from candleworks.llm.language_model import fit_byte_model
 from candleworks.llm.packing import Packer
 from candleworks.llm.quality import MIN_QUALITY, fit_quality
 from candleworks.llm.secret_scan import SHAPE_KINDS, SecretScanner
+from candleworks.llm.token_alignment import TokenAligner, with_link_statistics
 from candleworks.llm.toxicity import fit_toxicity
 from candleworks.llm.unigrams import unigram_scores, word_counts
 
@@ -158,3 +162,90 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
     return with_checksums(Packer().pack(read_table(spark, data_dir, "documents")))
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language going by its text alone, with a confidence and a distance.
+
+    A third of the documents is ``held_out`` from the profiles, for measuring accuracy.
+    """
+    held_out = _fold(3).eqNullSafe(1)
+    docs, method = read_table(spark, data_dir, "documents"), RankProfiles()
+    verdict = method.identify(method.learn(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict")).selectExpr(
+        "doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.distance"
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of two vocabularies line up, and how usual their links are.
+
+    ``groups_sha256`` digests the groups' ids, so that alignments can be compared. It is empty for
+    a text without tokens.
+    """
+    aligned = TokenAligner(spark).links(read_table(spark, data_dir, "documents"))
+    digested = aligned.withColumn("groups", F.expr("if(n_groups = 0, '', sha2(groups, 256))"))
+    return with_link_statistics(digested).selectExpr("* EXCEPT (groups)", "groups AS groups_sha256")
+
+
+FILTER_FUNNELS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, part, list_filter([
+        if(len(words) < 200, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole), 'C', NULL),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', NULL)],
+        lambda name: name IS NOT NULL) AS failed
+    FROM texts),
+names AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS name),
+orders AS (
+    SELECT [a.name, b.name, c.name, d.name, e.name] AS filters
+    FROM names a, names b, names c, names d, names e WHERE len(list_distinct(filters)) = 5),
+fates AS (
+    SELECT part, array_to_string(filters, '') AS filter_order, CAST(step AS INTEGER) AS step,
+        filters[step] AS name, len(failed) AS n_failed, list_contains(failed, name) AS fails,
+        list_has_any(failed, filters[:step - 1]) AS is_gone,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM judged, orders, range(1, 6) steps(step))
+SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+    count(*) FILTER (fails AND NOT is_gone) AS removed,
+    count(*) FILTER (fails AND is_gone) AS redundant,
+    count(*) FILTER (fails AND n_failed = 1) AS unique_fails,
+    count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+    count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost,
+    CAST(sum(removed) OVER (PARTITION BY part, name) AS BIGINT) AS shapley
+FROM fates GROUP BY part, filter_order, step, name
+"""
+
+
+def filter_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters remove at each step of each of their 120 orders.
+
+    A fails under 200 words, B under half of them distinct, C over 3% of the characters in A-Z,
+    D any of ``#$%&*|``, and E a copy of an earlier document. ``good_lost`` and ``toxic_lost`` count
+    the removed documents with those labels.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)) < F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3.0 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    audit = FilterAudit(filters, copies="E")
+    counts = audit.combinations(
+        read_table(spark, data_dir, "documents"),
+        "lang",
+        read_table(spark, data_dir, "labels"),
+        good=F.col("quality") == 1,
+        toxic=F.col("toxic") == 1,
+    )
+    funnels = audit.funnels(counts).drop("filter")
+    return funnels.withColumn("filter_order", F.array_join("filter_order", ""))
