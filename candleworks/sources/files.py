@@ -32,6 +32,11 @@ class Location:
         child._text = f"{self._text}/{name}"
         return child
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._text.rpartition("/")[2]
+
     def as_pattern(self) -> str:
         """This path for Spark's readers, which would take some of its characters as wildcards."""
         return re.sub(_WILDCARD, r"\\\1", self._text)
@@ -53,12 +58,20 @@ class Location:
         """The entries that have one of these names. For a single name, nothing is listed."""
         if len(names) == 1:
             return [child for name in names if (child := self / name).exists()]
-        return [child for child in self.children() if str(child).rpartition("/")[2] in names]
+        return [child for child in self.children() if child.name in names]
 
     def touch(self) -> None:
         """Create an empty file here."""
         self._system.createNewFile(self._hadoop_path(self._text))
 
+    def write_text(self, text: str) -> None:
+        """Create a small file here, which must be a free path."""
+        stream = self._system.create(self._hadoop_path(self._text), False)
+        try:
+            stream.write(text.encode(errors="replace"))
+        finally:
+            stream.close()
+
     def rename(self, target: str) -> None:
         """Give this file the path ``target``, which must be free."""
         if not self._system.rename(self._hadoop_path(self._text), self._hadoop_path(target)):

@@ -1,51 +1,65 @@
 """Partitioned Parquet tables that can be updated in place. Use one writer per table at a time."""
 
 import logging
-import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from operator import truediv
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from candleworks.operators.joins import Lookup
-from candleworks.scratch import cached
+from candleworks.scratch import staged
 from candleworks.sources.files import Location, WorkFolder
+from candleworks.sources.folder_keys import DIGEST_MARK, folder_key, folder_key_of
 
 _log = logging.getLogger(__name__)
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# The values of all or the first partition columns, as they stand in the names of folders.
+_Prefix = Sequence[str | None]
+
 # Up to this many folders are read by name, so that the rest of a table isn't even listed.
 MAX_NAMED_FOLDERS = 10_000
 
-# Characters that Spark percent-encodes in the name of a partition folder.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
 # Folders that are asked for their entries at the same time.
 _LISTING_THREADS = 16
 
+# Files that mark a pending copy as whole, as applied, and as impossible to apply.
+_READY, _DONE, _QUARANTINED = "_READY", "_DONE", "_QUARANTINED"
+
+
+def _folder_name(column: str, value: str | None) -> str:
+    return f"{column}={value or '__HIVE_DEFAULT_PARTITION__'}"
+
 
-def _folder_name(column: str, value: object) -> str:
-    text = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-    return f"{column}={text or '__HIVE_DEFAULT_PARTITION__'}"
+def _verbatim(column: str) -> str:
+    return f"{column}_verbatim"
 
 
-def _few_distinct(rows: DataFrame, *columns: str) -> list[Row] | None:
-    """The distinct values of ``columns`` as text, or None if they are too many to name."""
-    as_text = rows.select(*columns).distinct().selectExpr(*(f"string({name})" for name in columns))
-    values = as_text.limit(MAX_NAMED_FOLDERS + 1).collect()
-    return values if len(values) <= MAX_NAMED_FOLDERS else None
+def _failure_of(job: Callable[[], None]) -> Exception | None:
+    """Run a Spark job, and return its error instead of raising it."""
+    try:
+        job()
+    except (Py4JJavaError, PySparkException) as error:
+        return error
+    return None
 
 
 class PartitionedTable:
     """A folder of Parquet files with a declared ``schema``, laid out by ``partition_by``.
 
     Files are ordered by ``sort_by``. ``derived`` columns of the schema, such as a row's month,
-    are computed on the way in. Partition values must not be null, and must fit in a folder name.
+    are computed on the way in. Partition columns are integers, dates or text. Any text at all comes
+    back verbatim, and null as empty. Its folder is named by its :func:`folder_key`, and where that
+    is a digest, the files hold the text in a column ``NAME_verbatim``.
     """
 
     def __init__(
@@ -63,13 +77,16 @@ class PartitionedTable:
         self._root = Location(spark, path)
         self._sort_by = list(sort_by)
         self._derived = dict(derived or {})
+        self._texts = [name for name in partition_by if self.schema[name].dataType == StringType()]
 
     def read(self, *leading_values: object) -> DataFrame:
         """Read the table, or only the folder with the given values of the first partition columns.
 
         A table or folder that doesn't exist yet has no rows.
         """
-        return self._read_folders([leading_values])
+        named = zip(self.partition_by, map(str, leading_values))
+        prefix = [folder_key_of(value) if name in self._texts else value for name, value in named]
+        return self._or_no_rows(self._scan([prefix]))
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """Read the folders named by ``wanted``, which has all or the first partition columns.
@@ -77,14 +94,7 @@ class PartitionedTable:
         If they are too many to name, the scan is pruned by each column that has few values, such
         as the month, and a join does the rest.
         """
-        columns = self.partition_by[: len(wanted.columns)]
-        if (folders := _few_distinct(wanted, *columns)) is not None:
-            return self._read_folders(folders)
-        partitions, stored = Lookup(wanted.distinct(), columns), self.read()
-        for column in columns:
-            if values := _few_distinct(partitions.table, column):
-                stored = stored.where(F.col(column).cast("string").isin([v for (v,) in values]))
-        return partitions.matching(stored, spread_by="*")
+        return self._or_no_rows(self._scan_partitions(wanted))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read the partitions to which ``rows`` belong."""
@@ -100,23 +110,23 @@ class PartitionedTable:
         self.recover()
         self._write(self._complete(rows), "append")
 
-    def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, incoming: DataFrame, combine: Combine, is_staged: bool = False) -> None:
         """Make the partitions that ``incoming`` touches ``combine(stored, incoming)``.
 
-        Those that already hold just these rows are left alone, so a repeated merge writes nothing.
+        Those that already hold just these rows are left alone, so a repeated merge changes no file.
+        The rows are read twice. Unless the caller says that they come from a table that
+        ``is_staged``, they are first saved in the shared folder. Nothing is cached.
         """
         self.recover()
-        if not self._root.exists():
-            first = combine(self.read(), self._complete(incoming))
-            self._write(self._complete(first), "append")
-            return
-        with cached(self._complete(incoming)) as rows:
-            stored = self.read_around(rows)
-            with cached(self._complete(combine(stored, rows))) as merged:
-                changed = self._differing_partitions(stored, merged)
-                self.replace_partitions(merged.join(changed, self.partition_by, "left_semi"))
+        rows = self._complete(incoming)
+        if not any("=" in entry.name for entry in self._root.children()):
+            self._merge_into(None, rows, combine)
+        elif is_staged:
+            self._merge_into(self._scan_partitions(rows.select(*self.partition_by)), rows, combine)
+        else:
+            with staged(rows) as saved:
+                stored = self._scan_partitions(saved.select(*self.partition_by))
+                self._merge_into(stored, saved, combine)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with the same ``key``."""
@@ -124,18 +134,18 @@ class PartitionedTable:
             rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new)
         )
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they belong to.
+    def replace_partitions(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of the partitions they belong to: of all, or of none.
 
         Spark's dynamic overwrite drops each old partition before it moves the new one in, and a
         stop in between would lose it. So the new content is first saved under ``_pending``, from
-        where :meth:`recover` can finish the job.
+        where :meth:`recover` can finish the job. Given the rows that are ``stored`` in those
+        partitions, only the partitions that differ are overwritten.
         """
-        pending = WorkFolder(self.spark, self._root / "_pending")
-        self._complete(rows).write.parquet(str(pending))
-        ready = pending / "_READY"
+        pending = self._save_copy(self._complete(rows))
+        ready = pending / _READY
         ready.touch()
-        self._overwrite_from(pending)
+        self._overwrite_from(pending, stored)
         # The marker goes first, so that a half-removed copy is never taken for a whole one.
         ready.discard()
         pending.discard()
@@ -150,20 +160,84 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a replacement that an earlier run left incomplete. Every update starts with it.
 
-        The earlier run's copy is marked ``_DONE`` and left for its owner to clear away.
+        The earlier run's copy is marked ``_DONE`` and left for its owner to clear away. A copy that
+        fails twice, although a trial write in between succeeds, is itself at fault. It is put in
+        quarantine, so that it blocks no later update. If the trial fails too, the cluster or the
+        storage is down: that error is raised, and the copy stays due.
         """
         for pending in self._unfinished():
+            if (pending / _QUARANTINED).exists():
+                continue
             _log.warning("Finishing an interrupted update of %s from %s.", self._root, pending)
-            self._overwrite_from(pending)
-            (pending / "_DONE").touch()
+            finish = partial(self._overwrite_from, pending)
+            if _failure_of(finish):
+                self._save_copy(self.spark.range(1, numPartitions=1)).discard()
+                if error := _failure_of(finish):
+                    self._quarantine(pending, error)
+                    continue
+            (pending / _DONE).touch()
+
+    def quarantined(self) -> list[Location]:
+        """The copies that couldn't be applied. Each has the reason in its file ``_QUARANTINED``."""
+        return [pending for pending in self._unfinished() if (pending / _QUARANTINED).exists()]
+
+    def merge_quarantined(self, combine: Combine) -> None:
+        """Merge in what is readable of the copies in quarantine, once their trouble is mended.
+
+        Their rows are older than those written since, and ``combine`` must allow for that.
+        """
+        for pending in self.quarantined():
+            self.merge(self._read_copy(pending, skip_damaged=True), combine, is_staged=True)
+            (pending / _DONE).touch()
+
+    def _quarantine(self, pending: Location, error: Exception) -> None:
+        """Set a copy aside, after putting back from it any partition that its update dropped."""
+
+        def restore() -> None:
+            rows = self._read_copy(pending, skip_damaged=True)
+            present = self.read_around(rows).select(*self.partition_by).distinct()
+            self._write(rows.join(present, self.partition_by, "left_anti"), "append")
+
+        _log.error("%s can't be applied to %s, and is put in quarantine.", pending, self._root)
+        if _failure_of(restore):
+            _log.error("Partitions that are only in %s could not be restored.", pending)
+        (pending / _QUARANTINED).write_text(str(error))
 
     def _unfinished(self) -> list[Location]:
         return [
             pending
             for pending in (self._root / "_pending").children()
-            if (pending / "_READY").exists() and not (pending / "_DONE").exists()
+            if (pending / _READY).exists() and not (pending / _DONE).exists()
         ]
 
+    def _save_copy(self, rows: DataFrame) -> WorkFolder:
+        pending = WorkFolder(self.spark, self._root / "_pending")
+        try:
+            rows.write.parquet(str(pending))
+        except Exception:
+            pending.discard()
+            raise
+        return pending
+
+    def _read_copy(self, pending: Location, skip_damaged: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_damaged)
+        return reader.parquet(pending.as_pattern())
+
+    def _overwrite_from(self, pending: Location, stored: DataFrame | None = None) -> None:
+        rows = self._read_copy(pending)
+        if stored is not None:
+            changed = self._differing_partitions(stored, rows)
+            rows = rows.join(changed, self.partition_by, "left_semi")
+        self._write(rows, "overwrite")
+
+    def _merge_into(self, stored: DataFrame | None, rows: DataFrame, combine: Combine) -> None:
+        """Where no partition exists yet, none can be lost, so the rows are written only once."""
+        merged = combine(self._or_no_rows(stored), rows)
+        if stored is None:
+            self._write(self._complete(merged), "append")
+        else:
+            self.replace_partitions(merged, stored)
+
     def _differing_partitions(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Compare partitions by the sum of their rows' 64-bit hashes, which shuffles no row."""
         # The hash skips nulls, so it is also told where they are.
@@ -175,7 +249,25 @@ class PartitionedTable:
         balance = signed[0].union(signed[1]).groupBy(*self.partition_by).agg(F.sum("_hash"))
         return balance.where("`sum(_hash)` != 0").select(*self.partition_by)
 
-    def _existing_folders(self, prefixes: Iterable[Sequence[object]]) -> list[Location]:
+    def _few_prefixes(self, wanted: DataFrame, *columns: str) -> list[Row] | None:
+        """The distinct values of ``columns`` as folders have them, or None if they are too many."""
+        named = (folder_key(c) if c in self._texts else F.col(c).cast("string") for c in columns)
+        values = wanted.select(*columns).distinct().select(*named)
+        some = values.limit(MAX_NAMED_FOLDERS + 1).collect()
+        return some if len(some) <= MAX_NAMED_FOLDERS else None
+
+    def _scan_partitions(self, wanted: DataFrame) -> DataFrame | None:
+        columns = self.partition_by[: len(wanted.columns)]
+        if (prefixes := self._few_prefixes(wanted, *columns)) is not None:
+            return self._scan(prefixes)
+        partitions, stored = Lookup(wanted.distinct(), columns), self.read()
+        for column in columns:
+            keys = [key for (key,) in self._few_prefixes(partitions.table, column) or []]
+            if keys and all(key and not key.startswith(DIGEST_MARK) for key in keys):
+                stored = stored.where(F.col(column).cast("string").isin(keys))
+        return partitions.matching(stored, spread_by="*")
+
+    def _existing_folders(self, prefixes: Sequence[_Prefix]) -> list[Location]:
         """Ask each parent folder once which of its wanted children it has, many at a time."""
         wanted: dict[tuple[str, ...], set[str]] = defaultdict(set)
         for values in prefixes:
@@ -190,30 +282,43 @@ class PartitionedTable:
         with ThreadPoolExecutor(_LISTING_THREADS) as pool:
             return [folder for found in pool.map(existing, wanted) for folder in found]
 
-    def _read_folders(self, prefixes: Iterable[Sequence[object]]) -> DataFrame:
+    def _scan(self, prefixes: Sequence[_Prefix]) -> DataFrame | None:
+        """The rows under these folders, or None if none of them exists."""
         if self._unfinished():
-            _log.warning("%s may lack partitions: an update is running or was stopped.", self._root)
+            _log.warning("%s may lack partitions: an update is running or has failed.", self._root)
         patterns = [folder.as_pattern() for folder in self._existing_folders(prefixes)]
         if not patterns:
-            nulls = (f"NULL AS {name}" for name in self.schema.names)
-            return self.spark.range(1).limit(0).selectExpr(*nulls).to(self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", str(self._root))
-        rows = reader.parquet(*patterns)
-        # Spark files empty text under the same folder as null.
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-        return (rows.fillna("", texts) if texts else rows).to(self.schema)
+            return None
+        spelled_out = (StructField(_verbatim(name), StringType()) for name in self._texts)
+        reader = self.spark.read.schema(StructType([*self.schema, *spelled_out]))
+        rows = reader.option("basePath", str(self._root)).parquet(*patterns)
+        for name in self._texts:
+            depth = self.partition_by.index(name)
+            if any(len(keys) <= depth or keys[depth].startswith(DIGEST_MARK) for keys in prefixes):
+                # In two branches, so that a filter on the text still prunes the plain folders.
+                is_digest = F.col(name).startswith(DIGEST_MARK).eqNullSafe(True)
+                unusual = rows.where(is_digest).withColumn(name, F.col(_verbatim(name)))
+                rows = rows.where(~is_digest).union(unusual)
+        return rows.to(self.schema)
+
+    def _or_no_rows(self, rows: DataFrame | None) -> DataFrame:
+        if rows is not None:
+            return rows
+        nulls = (f"NULL AS {name}" for name in self.schema.names)
+        return self.spark.range(1).limit(0).selectExpr(*nulls).to(self.schema)
 
     def _complete(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._derived).selectExpr(*self.schema.names).to(self.schema)
 
-    def _overwrite_from(self, pending: Location) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(pending.as_pattern()), "overwrite")
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write one file per partition, or several from different tasks for an oversized one."""
+        rows = rows.hint("rebalance", *self.partition_by)
+        for name in self._texts:
+            text = F.coalesce(name, F.lit(""))
+            rows = rows.withColumns({_verbatim(name): text, name: folder_key(name)})
+            rows = rows.withColumn(_verbatim(name), F.nullif(_verbatim(name), name))
         writer = (
-            rows.hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, *self._sort_by)
+            rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
             .write.partitionBy(*self.partition_by)
             .option("partitionOverwriteMode", "dynamic")
             # With the default attempt 0, a job would also commit a killed job's leftover files.

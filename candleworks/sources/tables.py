@@ -5,11 +5,12 @@ import uuid
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.schemas import LANDED_TABLES
 from candleworks.sources.files import Location
+from candleworks.sources.folder_keys import DIGEST_MARK, folder_key
 from candleworks.sources.partitioned import PartitionedTable
 
 _log = logging.getLogger(__name__)
@@ -33,11 +34,6 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(Location(spark, path).as_pattern())
 
 
-def _symbol_key(symbol: Column) -> Column:
-    digest = F.concat(F.lit("~"), F.md5(F.coalesce(symbol, F.lit(""))))
-    return F.when(symbol.rlike(r"\A[A-Za-z0-9][\w.-]{0,63}\z"), symbol).otherwise(digest)
-
-
 class SymbolReport(PartitionedTable):
     """A table about symbols as they were asked for, with a folder for each.
 
@@ -46,7 +42,7 @@ class SymbolReport(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        derived = {"symbol_key": _symbol_key(F.col("symbol"))}
+        derived = {"symbol_key": F.ltrim(folder_key("symbol"), F.lit(DIGEST_MARK))}
         super().__init__(spark, path, f"{schema}, symbol_key string", ["symbol_key"], (), derived)
 
     @classmethod

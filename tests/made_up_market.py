@@ -26,6 +26,7 @@ CHAIN = ["A-USD", "B-A", "B-C", "D-C", "E-D", "A-E", "USD-JPY", "LOST-ALONE"]
 ODDLY_NAMED = ["a-USD", "007-USD", "Ünï-USD", "😀-USD", "\uffff-USD", "TWO-PART-USD", "PLAIN"]
 SYMBOLS = [BUSY, "A-USDT", "PEG-USD", "X*?[a]{b,c}-USD", *CHAIN, *ODDLY_NAMED]
 MISTYPED = ["", "A/B-USD", "A-USD ", "50%-USD", "k=v:w-USD", "..", "null"]
+UNFILEABLE = ["X" * 300 + "-USD", "é" * 200, "__HIVE_DEFAULT_PARTITION__", "nul\0"]
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -133,6 +134,10 @@ def _api_responses(rng: random.Random) -> list[tuple]:
         rows.append((response_id, symbol, granularity, *window, received, status, error, body))
     revised_away = json.dumps([[FEBRUARY, 0, 0, 0, 0, 0]])
     rows.append((3000, "ONCE-USD", 60, FEBRUARY, FEBRUARY, moment(NOW), 200, None, revised_away))
+    for number, symbol in enumerate(UNFILEABLE * 2):
+        page = json.dumps([[MARCH, 1, 9, 2, number + 1, 1]])
+        response_id = 3001 + number if number >= len(UNFILEABLE) else -1 - number
+        rows.append((response_id, symbol, 60, MARCH, MARCH, moment(NOW), 200, None, page))
     return _with_copies(rng, rows)
 
 

@@ -8,16 +8,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from candleworks.market import DAY
 from candleworks.plans.maintenance import DailyRollup, compact
 from candleworks.schemas import CANDLE_COLUMNS, CANDLES
 from candleworks.sources import partitioned
+from candleworks.sources.folder_keys import folder_key_of
 from candleworks.sources.store import CandleStore
 from tests.builders import candle
 from tests.comparison import rows_of
-from tests.made_up_market import FEBRUARY, MARCH, MISTYPED, write_table
+from tests.made_up_market import FEBRUARY, MARCH, MISTYPED, UNFILEABLE, write_table
 from tests.settings import overridden
 
 JANUARY_FOLDER = "granularity=60/symbol=A-USD/ym=202401"
@@ -178,6 +181,74 @@ def test_an_interrupted_compaction_loses_nothing(store, root, frame, monkeypatch
     assert rows_of(compact(store), "rows_after") == [(2,)]
 
 
+@pytest.mark.parametrize("named_folders", [1, 100])
+def test_any_symbol_is_stored_verbatim_in_a_folder_of_its_own(
+    store, root, frame, monkeypatch, named_folders
+):
+    monkeypatch.setattr(partitioned, "MAX_NAMED_FOLDERS", named_folders)
+    names = sorted([*UNFILEABLE, "", "A-USD", "A-USD\n", "Y" * 10**6, folder_key_of(UNFILEABLE[0])])
+    store.append(frame(CANDLES, [candle(FEBRUARY, symbol=name) for name in names] * 2))
+    assert rows_of(compact(store), "symbol", "rows_after") == [(name, 1) for name in names]
+    revised = [candle(FEBRUARY, float(price), name, version=2) for price, name in enumerate(names)]
+    store.absorb(frame(CANDLES, revised))
+    assert rows_of(store.read(), *CANDLE_COLUMNS) == revised
+    folders = [folder.name for folder in (root / "granularity=60").iterdir()]
+    assert len(folders) == len(names) and "symbol=A-USD" in folders
+    assert all(name.isascii() and len(name) <= 72 for name in folders)
+    own = store.query(UNFILEABLE[0], FEBRUARY, MARCH)
+    assert rows_of(own, "close") == [(names.index(UNFILEABLE[0]),)] and len(own.inputFiles()) == 1
+
+
+def test_a_filter_on_the_symbol_opens_no_other_plain_folder(store, root, frame):
+    store.append(frame(CANDLES, [candle(FEBRUARY, symbol=name) for name in ("A-USD", "B", "é")]))
+    (file,) = files_in(root / FEBRUARY_FOLDER)
+    file.write_text("Damaged on purpose.")
+    assert rows_of(store.read().where("symbol IN ('B', 'é')"), "symbol") == [("B",), ("é",)]
+
+
+def test_rows_that_fail_on_the_way_in_leave_nothing_behind(store, root, frame):
+    rows = frame(CANDLES, [candle(FEBRUARY)])
+    store.absorb(rows)
+    with pytest.raises(Exception, match="made-up fault"):
+        store.replace_partitions(rows.withColumn("low", F.raise_error("made-up fault")))
+    assert not any((root / "_pending").glob("*"))
+    store.absorb(frame(CANDLES, [candle(FEBRUARY + 60)]))
+    assert store.read().count() == 2
+
+
+def test_a_copy_that_cannot_be_applied_blocks_no_later_write(store, root, frame, monkeypatch):
+    store.absorb(frame(CANDLES, [candle(FEBRUARY - 60), candle(FEBRUARY)]))
+    doomed = [candle(FEBRUARY - 60, 2.0, version=2), candle(FEBRUARY - 120), candle(FEBRUARY + 60)]
+    stop_midway(monkeypatch, root, lambda: store.absorb(frame(CANDLES, doomed)))
+    (copy,) = (root / "_pending").iterdir()
+    (copy / "part-9.parquet").write_text("Damaged on purpose.")
+
+    store.absorb(frame(CANDLES, [candle(FEBRUARY - 60, 3.0, version=3)]))
+    # February had been dropped and is restored. January lacks the doomed update.
+    assert rows_of(store.read(), f"time - {FEBRUARY}", "close") == [(-60, 3), (0, 1), (60, 1)]
+    assert [folder.name for folder in store.quarantined()] == [copy.name]
+    assert "part-9.parquet" in (copy / "_QUARANTINED").read_text()
+
+    store.readmit()
+    assert rows_of(store.read(), "close") == [(1,), (1,), (1,), (3,)]
+    assert store.quarantined() == []
+
+
+def test_an_outage_puts_no_copy_in_quarantine(store, root, frame, monkeypatch):
+    def refuse(*_, **__):
+        raise PySparkException("The storage is down.")
+
+    rows = [candle(FEBRUARY + 60 * i) for i in range(3)]
+    store.absorb(frame(CANDLES, rows[:1]))
+    stop_midway(monkeypatch, root, lambda: store.absorb(frame(CANDLES, rows[1:2])))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="is down"):
+        patch.setattr(DataFrameWriter, "parquet", refuse)
+        store.absorb(frame(CANDLES, rows[2:]))
+    assert store.quarantined() == []
+    store.absorb(frame(CANDLES, rows[2:]))
+    assert rows_of(store.read(), *CANDLE_COLUMNS) == rows
+
+
 def test_a_killed_append_is_not_committed_by_the_next(store, root, frame):
     leftover = root / "_temporary/0/task_202401010000_0001_m_000000" / FEBRUARY_FOLDER
     write_table(leftover / "part-00000.parquet", "time bigint", [(FEBRUARY,)])
