@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleworks.operators import joins
-from candleworks.queries import named_queries
+from candleworks.queries import named_queries, requests
+from tests.comparison import assert_same_rows, run_sql
 from tests.settings import overridden
 
 QUERIES = named_queries()
@@ -105,6 +106,19 @@ def test_candles_are_scanned_once_and_cut_to_the_requests_before_any_shuffle(
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize("name", ["window_pages", "first_available", "ranges_without_data"])
+def test_too_many_requests_to_broadcast_still_cut_the_candles_before_any_shuffle(
+    spark, awkward_dir, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    result = QUERIES[name](spark, awkward_dir)
+    plan = executed_plan(result)
+    (scan,) = (line for line in own_scans(plan) if "candles.parquet" in line)
+    assert re.search(r"Filter .*_word7", plan.partition(scan)[0].rpartition("Exchange")[2])
+    expected = run_sql(awkward_dir, getattr(requests, f"{name.upper()}_SQL"))
+    assert_same_rows(result.toArrow(), expected)
+
+
 def test_a_balanced_join_splits_a_heavy_key_and_keeps_unmatched_rows(spark):
     rows = spark.range(8000).withColumn("key", F.expr("if(id % 10 = 0, nullif(id, 0), 1)"))
     with overridden(spark, "spark.sql.adaptive.enabled", "false"):
