@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.analytics import conversion, correlation, indicators, portfolios, rankings, returns
+from candleworks.analytics.cointegration import cointegrated_pairs
+from candleworks.analytics.exits import barrier_exits
 from candleworks.queries.inputs import DAILY_CTE, MINUTES_CTE, day_sql, minutes, month_sql
 
 _HOURS_CTE = f"""{MINUTES_CTE},
@@ -289,3 +291,61 @@ SELECT day, 100 * coalesce((
     ), 1) AS level,
     coalesce(n_members, 0) AS n_members, coalesce(n_stale, 0) AS n_stale
 FROM calendar LEFT JOIN changes USING (day)"""
+
+
+def simulate_stop_and_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy at every minute's close, and sell at a 2% loss, at a 4% gain or after a day."""
+    return barrier_exits(minutes(spark, data_dir))
+
+
+SIMULATE_STOP_AND_TARGET_SQL = f"""
+WITH {MINUTES_CTE},
+entries AS (
+    SELECT symbol, time, close AS entry_price, close * 0.98::DOUBLE AS stop,
+        close * 1.04::DOUBLE AS target, time + 86400 AS deadline,
+        max(time) OVER (PARTITION BY symbol) AS last_time
+    FROM minutes),
+exits AS (
+    SELECT e.*, c.time AS sold_at, c.open, c.close, CASE
+        WHEN c.time > e.time AND low <= stop THEN 'stop'
+        WHEN c.time > e.time AND high >= target THEN 'target'
+        WHEN last_time < deadline THEN 'open' ELSE 'timeout' END AS outcome
+    FROM entries e JOIN minutes c ON c.symbol = e.symbol AND c.time BETWEEN e.time AND deadline
+    QUALIFY row_number() OVER (PARTITION BY e.symbol, e.time
+        ORDER BY if(outcome IN ('stop', 'target'), c.time, NULL) NULLS LAST, c.time DESC) = 1)
+SELECT symbol, time, entry_price, outcome, if(outcome = 'open', NULL, sold_at) AS exit_time,
+    CASE outcome WHEN 'stop' THEN least(stop, open) WHEN 'target' THEN target
+        WHEN 'timeout' THEN close END AS exit_price
+FROM exits"""
+
+
+def screen_cointegrated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of dollar symbols whose hedged spread keeps returning to its mean."""
+    return cointegrated_pairs(minutes(spark, data_dir).where("endswith(symbol, '-USD')"))
+
+
+SCREEN_COINTEGRATED_PAIRS_SQL = f"""
+WITH {MINUTES_CTE},
+hours AS (
+    SELECT symbol, time // 3600 AS hour, ln(arg_max(close, time)) AS price
+    FROM minutes WHERE ends_with(symbol, '-USD') GROUP BY ALL),
+common AS (
+    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.hour, a.price AS y, b.price AS x
+    FROM hours a JOIN hours b ON a.hour = b.hour AND a.symbol < b.symbol),
+hedges AS (
+    SELECT symbol_a, symbol_b, count(*) AS n_hours, regr_slope(y, x) AS hedge_ratio,
+        avg(y) AS mean_y, avg(x) AS mean_x
+    FROM common GROUP BY ALL HAVING n_hours >= 10 AND min(x) < max(x) AND min(y) < max(y)),
+spreads AS (
+    SELECT *, y - mean_y - hedge_ratio * (x - mean_x) AS spread,
+        lag(spread) OVER (PARTITION BY symbol_a, symbol_b ORDER BY hour) AS previous,
+        spread - previous AS change
+    FROM common JOIN hedges USING (symbol_a, symbol_b)),
+slopes AS (
+    SELECT *, sum(previous * change) OVER pair / sum(previous ** 2) OVER pair AS reversion
+    FROM spreads WINDOW pair AS (PARTITION BY symbol_a, symbol_b))
+SELECT symbol_a, symbol_b, n_hours, hedge_ratio, reversion, reversion
+    / sqrt(sum((change - reversion * previous) ** 2) / (n_hours - 2) / sum(previous ** 2)) AS t_stat
+FROM slopes GROUP BY symbol_a, symbol_b, n_hours, hedge_ratio, reversion
+HAVING max(abs(spread)) > 1e-6 AND t_stat < -3.34
+    AND sum((change - reversion * previous) ** 2) > 1e-24 * sum(change ** 2)"""
