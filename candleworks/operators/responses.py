@@ -34,6 +34,24 @@ _IS_CANDLE = f"{_TIME} = get(element, 0) AND " + " AND ".join(
 )
 _CANDLES = f"filter(elements, element -> {_IS_CANDLE})"
 
+_REASONS = f"""transform(elements, element -> CASE
+    WHEN {_IS_CANDLE} THEN NULL
+    WHEN element IS NULL THEN 'not_a_row'
+    WHEN size(element) <= {len(VALUES)} THEN 'too_few_cells'
+    WHEN {_TIME} = get(element, 0) THEN 'bad_value'
+    ELSE 'bad_time' END)"""
+
+# Only a page with a bad element is parsed a second time, for that element's text.
+_REJECTS = f"""CASE
+    WHEN failed THEN array(struct(int(NULL) AS pos, outcome AS reason, body AS content))
+    WHEN n_bad > 0 THEN filter(
+        zip_with(
+            transform({_REASONS}, (reason, pos) -> named_struct('pos', pos, 'reason', reason)),
+            from_json(body, 'array<string>'),
+            (one, text) -> named_struct('pos', one.pos, 'reason', one.reason, 'content', text)),
+        one -> one.reason IS NOT NULL)
+END"""
+
 
 def _with_elements(responses: DataFrame) -> DataFrame:
     """Add a page's ``elements`` as arrays of numbers; null if the response isn't a page."""
@@ -41,10 +59,30 @@ def _with_elements(responses: DataFrame) -> DataFrame:
     return with_computed(responses, "elements", parse_number_rows(body))
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each response's id, series, window, ``outcome`` and ``elements``, for jobs that need all."""
-    asked = (*SERIES, "window_start", "window_end")
-    return _with_elements(responses).selectExpr("response_id", *asked, _OUTCOME, "elements")
+def sort_out(responses: DataFrame, *columns: str) -> DataFrame:
+    """Part what is usable of each response from what isn't, for jobs that must account for both.
+
+    Besides its id, series and the given ``columns``, a row has the response's ``outcome``, whether
+    it ``failed``, its ``n_candles`` ``candles``, and ``rejects``. Those are its ``n_bad`` other
+    elements with their ``pos``, raw ``content`` and ``reason``: not_a_row, too_few_cells, bad_time
+    or bad_value. A failed response is itself the one reject, with its outcome and its body.
+    """
+    fields = ", ".join(f"{cell} AS {name}" for name, cell in {"time": _TIME, **_VALUES}.items())
+    candles = f"coalesce(transform({_CANDLES}, element -> struct({fields})), array())"
+    kept = ("response_id", *SERIES, *columns)
+    parsed = _with_elements(responses).selectExpr(*kept, _OUTCOME, "body", "elements")
+    counted = with_computed(parsed, "candles", F.expr(candles)).selectExpr(
+        "*",
+        "elements IS NULL AS failed",
+        "bigint(size(candles)) AS n_candles",
+        "bigint(coalesce(array_size(elements), 0) - size(candles)) AS n_bad",
+    )
+    return counted.withColumn("rejects", F.expr(_REJECTS)).drop("body", "elements")
+
+
+def sorted_candles(pages: DataFrame, *columns: str) -> DataFrame:
+    """The candles that :func:`sort_out` found, as rows whose ``version`` is the response id."""
+    return pages.selectExpr(*SERIES, "inline(candles)", "response_id AS version", *columns)
 
 
 def classify(responses: DataFrame, *columns: str) -> DataFrame:
@@ -68,13 +106,9 @@ def page_candles(responses: DataFrame) -> DataFrame:
     ``pos`` is the element's place in its page. An element without an integer time and five
     finite numbers is skipped. A response that landed twice is decoded twice.
     """
-    return parsed_candles(_with_elements(responses.where(_DELIVERED)))
-
-
-def parsed_candles(parsed: DataFrame) -> DataFrame:
-    """Like :func:`page_candles`, for what :func:`parse_responses` returned."""
     return (
-        parsed.selectExpr(*SERIES, "response_id", "posexplode(elements) AS (pos, element)")
+        _with_elements(responses.where(_DELIVERED))
+        .selectExpr(*SERIES, "response_id", "posexplode(elements) AS (pos, element)")
         .where(_IS_CANDLE)
         .selectExpr(
             *SERIES,

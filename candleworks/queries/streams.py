@@ -27,6 +27,7 @@ from candleworks.queries.inputs import (
 )
 from candleworks.scratch import new_folder
 from candleworks.sources.store import CandleStore
+from candleworks.streaming.ingest import Ingest, LedgeredIngest
 from candleworks.streaming.layouts import FeedLayout
 from candleworks.streaming.responses import (
     BackfillProgress,
@@ -58,6 +59,57 @@ STREAM_INGEST_SQL = f"""
 WITH {PAGES_CTE} SELECT *, {month_sql("time")} AS ym FROM ({newest_sql("page_candles")})"""
 
 
+def stream_ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a stream of responses, recording what each added to or revised in the store."""
+    store = CandleStore(spark, new_folder(spark, "store"))
+    ingest = LedgeredIngest(store, new_folder(spark, "ledger"))
+    replay_table(spark, data_dir, "api_responses", ingest.start)
+    return ingest.read()
+
+
+STREAM_INGEST_LEDGER_SQL = f"""
+WITH {PAGES_CTE},
+offered AS (
+    SELECT symbol, granularity, time, version, max([low, high, open, close, volume]) AS cells
+    FROM page_candles GROUP BY ALL),
+compared AS (
+    SELECT *, lag(cells) OVER (PARTITION BY symbol, granularity, time ORDER BY version) AS held
+    FROM offered),
+entries AS (
+    SELECT response_id, r.symbol, r.granularity, NOT answered AS failed,
+        (SELECT count(*) FROM cells WHERE version = r.response_id AND NOT is_candle) AS n_bad,
+        count(time) FILTER (held IS NULL) AS n_added,
+        count(*) FILTER (held <> cells) AS n_revised, count(*) FILTER (held = cells) AS n_unchanged
+    FROM responses r LEFT JOIN compared ON version = response_id
+    GROUP BY response_id, r.symbol, r.granularity, answered)
+SELECT *, CAST(sum(n_added) OVER (PARTITION BY symbol, granularity ORDER BY response_id) AS BIGINT)
+    AS n_stored
+FROM entries"""
+
+
+def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a stream of responses, and list the responses and elements set aside, with reasons."""
+    store = CandleStore(spark, new_folder(spark, "store"))
+    ingest = Ingest(store, new_folder(spark, "checkpoint"))
+    replay_table(spark, data_dir, "api_responses", ingest.start)
+    return ingest.dead_letters.read().drop("content")
+
+
+STREAM_DEAD_LETTERS_SQL = f"""
+WITH {PAGES_CTE},
+letters AS (
+    SELECT response_id, symbol, granularity, NULL AS pos, outcome AS reason, received_at
+    FROM responses WHERE NOT answered
+    UNION ALL
+    SELECT response_id, symbol, granularity, pos, CASE
+        WHEN json_type(element) IS DISTINCT FROM 'ARRAY' THEN 'not_a_row'
+        WHEN json_array_length(element) < 6 THEN 'too_few_cells'
+        WHEN time = try_cast(element ->> 0 AS DOUBLE) THEN 'bad_value'
+        ELSE 'bad_time' END, received_at
+    FROM cells WHERE NOT is_candle)
+SELECT * EXCLUDE (received_at), {day_sql(bucket_sql("received_at", 1))} AS day FROM letters"""
+
+
 def stream_requested_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the requested backfills as a stream, and account for what each request got."""
     ingest = RequestedIngest(

@@ -3,8 +3,10 @@
 The library never changes the SQL settings of a session that it is given.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _EVERYWHERE = {
@@ -49,3 +51,11 @@ def task_count(spark: SparkSession) -> int:
     """Tasks for a step that can't be sized adaptively: one per core, or the configured number."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent steps at once, in the caller's job group. An error waits for them all."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

@@ -8,11 +8,13 @@ from candleworks.functions.times import Moment
 from candleworks.market import DAY, HOUR, MINUTE
 from candleworks.operators.candles import current_candles, roll_up_priced
 from candleworks.operators.coverage import range_accounts
+from candleworks.operators.requests import RequestedSpans
 from candleworks.operators.responses import attempts, page_candles
-from candleworks.plans.backfill import screen_requests, storing_requested
+from candleworks.plans.backfill import OUTCOMES, screen_requests, store_requested
 from candleworks.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLES, SERIES, VALUES_DDL
 from candleworks.sources.store import CandleStore
 from candleworks.sources.tables import SymbolReport, publish, run_folder
+from candleworks.streaming.ingest import Ingest
 from candleworks.streaming.layouts import by_month, by_shard, by_symbol, by_symbol_month
 from candleworks.streaming.live_table import LiveTable
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
@@ -24,9 +26,9 @@ def start_ingest(
     """Merge the candles of every page that lands into the store.
 
     The store itself is the only state: the newest version of a candle wins whenever it arrives.
+    See :class:`Ingest` for the dead letters and each batch's figures.
     """
-    responses = stream_landed(store.spark, "api_responses", landing_dir, pace)
-    return start_batches(page_candles(responses), store.absorb, checkpoint_dir, pace)
+    return Ingest(store, checkpoint_dir).start(landing_dir, pace)
 
 
 class RequestedIngest:
@@ -51,12 +53,8 @@ class RequestedIngest:
         report_dir = run_folder(f"{folder}/requests")
         ranges, self.rejected_requests = screen_requests(requests, report_dir, as_of, require_usd)
         self._ranges = publish(ranges, f"{report_dir}/accepted_requests")
-        self.failures = SymbolReport(
-            store.spark,
-            f"{folder}/failed_responses",
-            "response_id bigint, symbol string, granularity int, window_start bigint, "
-            "window_end bigint, outcome string",
-        )
+        self._spans = RequestedSpans(self._ranges)
+        self.failures = SymbolReport(store.spark, f"{folder}/failed_responses", OUTCOMES)
 
     def start(self, landing_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
         """Start following ``landing_dir``, or resume where an earlier run stopped."""
@@ -65,10 +63,12 @@ class RequestedIngest:
 
     def apply(self, responses: DataFrame) -> None:
         """Store one batch's candles and record its failures. Doing so twice changes nothing."""
-        with storing_requested(responses, self._ranges, self.store) as outcomes:
-            failed = outcomes.where("outcome NOT IN ('ok', 'no_data')").distinct()
-            recorded = self.failures.read_around(failed)
-            self.failures.append(failed.join(recorded, "response_id", "left_anti"))
+        store_requested(responses, self._spans, self.store, self._record_failures)
+
+    def _record_failures(self, outcomes: DataFrame) -> None:
+        failed = outcomes.where("outcome NOT IN ('ok', 'no_data')").distinct()
+        recorded = self.failures.read_around(failed)
+        self.failures.append(failed.join(recorded, "response_id", "left_anti"))
 
     def read(self) -> DataFrame:
         """Each valid request's stored candles and failed responses, as of the last batch."""

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candleworks.schemas import LANDED_TABLES
 
@@ -37,18 +37,30 @@ def stream_landed(spark: SparkSession, table: str, folder: str, pace: Pace) -> D
     )
 
 
+def _paced(stream: DataFrame, checkpoint_dir: str, pace: Pace) -> DataStreamWriter:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
+
+
+def start_numbered_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, pace: Pace
+) -> StreamingQuery:
+    """Pass each batch and its id to ``apply``, the last one again after a stop in its middle."""
+    return _paced(stream, checkpoint_dir, pace).outputMode("update").foreachBatch(apply).start()
+
+
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint_dir: str, pace: Pace
 ) -> StreamingQuery:
-    """Pass each batch to ``apply``, which gets the last one again after a stop in its middle."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply(batch))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**trigger)
-        .start()
-    )
+    """Like :func:`start_numbered_batches`, where the id doesn't matter."""
+    return start_numbered_batches(stream, lambda batch, _: apply(batch), checkpoint_dir, pace)
+
+
+def start_publishing(
+    stream: DataFrame, folder: str, checkpoint_dir: str, pace: Pace = DRAIN
+) -> StreamingQuery:
+    """Append a stream's rows to a Parquet ``folder``, where Spark reads or follows each once."""
+    return _paced(stream, checkpoint_dir, pace).format("parquet").start(folder)
 
 
 def _in_parts(rows: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
