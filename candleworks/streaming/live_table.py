@@ -12,6 +12,7 @@ Facts are de-duplicated when they are read, so a batch that is applied twice cha
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.functions.times import bucket_start
 from candleworks.market import HOUR
-from candleworks.scratch import cached
+from candleworks.scratch import cached, staged
 from candleworks.sources.partitioned import PartitionedTable
 from candleworks.streaming.layouts import FeedLayout, near_values
 from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
@@ -32,6 +33,7 @@ class LiveTable(ABC):
     Periods start at every multiple of ``step`` seconds, separately for each value of ``keys``.
     The one starting at ``t`` depends on the facts from ``t - reach_back`` up to, but without,
     ``t + step + reach_ahead``. Both tables have the given ``layout`` unless a subclass has its own.
+    For a summary that ``rereads_facts``, they are staged, so that the log is read once per batch.
     """
 
     sources: ClassVar[tuple[str, ...]]
@@ -42,6 +44,7 @@ class LiveTable(ABC):
     reach_back: ClassVar[int] = 0
     reach_ahead: ClassVar[int] = 0
     period_column: ClassVar[str] = "time"
+    rereads_facts: ClassVar[bool] = False
     log_layout: ClassVar[Callable[..., PartitionedTable] | None] = None
     result_layout: ClassVar[Callable[..., PartitionedTable] | None] = None
 
@@ -98,7 +101,8 @@ class LiveTable(ABC):
         hour = bucket_start("at", HOUR)
         recent = nearby.where(near_values(arrivals, "at", hour, self.reach_back + ahead))
         facts = self._in_periods(recent).join(periods, periods.columns, "left_semi")
-        self.results.upsert(self.summarize(facts.distinct()), [*self.keys, self.period_column])
+        with (staged if self.rereads_facts else nullcontext)(facts.distinct()) as distinct:
+            self.results.upsert(self.summarize(distinct), [*self.keys, self.period_column])
 
     def _in_periods(self, facts: DataFrame) -> DataFrame:
         first = bucket_start(F.col("at") - self.reach_ahead, self.step)

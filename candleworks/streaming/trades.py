@@ -113,6 +113,7 @@ class ConfirmedTicks(LiveTable):
     step = 5 * MINUTE
     reach_back = MINUTE
     reach_ahead = 1
+    rereads_facts = True
 
     def combine(self, *landed: DataFrame) -> DataFrame:
         messages, trades = landed
