@@ -18,8 +18,10 @@ from candleworks.sources.files import Location
 from candleworks.sources.store import CandleStore
 from candleworks.sources.symbol_lists import read_list
 from candleworks.sources.tables import read_landed
+from candleworks.streaming.ingest import LedgeredIngest
+from candleworks.streaming.prices import PriceFeed
 from candleworks.streaming.responses import RequestedIngest, start_ingest
-from candleworks.streaming.runner import Pace
+from candleworks.streaming.runner import Pace, start_publishing
 from candleworks.streaming.ticker import PriceBoard
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -35,7 +37,7 @@ _ARGUMENTS = {
     "last": {"help": "ISO date or date-time, inclusive; a bare date means midnight UTC"},
     "archive": {"help": "folder of SYMBOL/YYYY/MM.parquet folders"},
     "landing": {"help": "folder in which the collector lands Parquet files"},
-    "folder": {"help": "folder for the board and its checkpoint"},
+    "folder": {"help": "folder for the stream's own tables and its checkpoint"},
     "name": {"help": "a query of candleworks.queries"},
     "data_dir": {"help": "folder with one NAME.parquet per landed table"},
     "--store": {"default": "data", "help": "folder of the candle store (default: data)"},
@@ -94,6 +96,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compact(CandleStore(spark, args.store))
 
 
+def _readmit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the updates that were put in quarantine into the store after all."""
+    CandleStore(spark, args.store).readmit()
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge an archive of monthly folders into the store, and show the rows kept aside."""
     return import_folders(args.archive, CandleStore(spark, args.store), args.granularity)
@@ -107,11 +114,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream landed responses into the store."""
+    """Stream landed responses into the store, logging each batch and keeping dead letters."""
     store = CandleStore(spark, args.store)
     start_ingest(args.landing, store, args.checkpoint, Pace(args.interval)).awaitTermination()
 
 
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Like ingest, and record what each response added or revised. Shows the batches' totals."""
+    ingest = LedgeredIngest(CandleStore(spark, args.store), args.folder)
+    ingest.start(args.landing, Pace(args.interval)).awaitTermination()
+    return ingest.batches().orderBy(F.desc("batch_id"))
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream only the given symbols and dates into the store, and record failed responses."""
     requests = same_request(_symbols(spark, args.symbols), args.start, args.end, args.granularity)
@@ -129,6 +143,13 @@ def _board(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return board.read()
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every change of the listed symbols' prices as Parquet, under FOLDER/changes."""
+    changes = PriceFeed(spark, args.folder, args.list_file, args.landing).changes()
+    folders = f"{args.folder}/changes", f"{args.folder}/changes_checkpoint"
+    start_publishing(changes, *folders, Pace(args.interval)).awaitTermination()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of landed tables."""
     queries = named_queries()
@@ -144,14 +165,17 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "query": (_query, "symbol first last --store --granularity --output"),
     "query-archive": (_query_archive, "archive symbol first last --output"),
     "compact": (_compact, "--store --output"),
+    "readmit": (_readmit, "--store"),
     "import": (_import, "archive --store --granularity --output"),
     "export": (_export, "list_file archive --store --granularity --output"),
     "ingest": (_ingest, "landing --store --checkpoint --interval"),
+    "ledger": (_ledger, "landing folder --store --interval --output"),
     "follow": (
         _follow,
         "symbols landing --store --checkpoint --start --end --granularity --interval --output",
     ),
     "board": (_board, "list_file landing folder --interval --output"),
+    "changes": (_changes, "list_file landing folder --interval"),
     "run": (_run, "name data_dir --output"),
 }
 

@@ -1,11 +1,13 @@
 """Batch jobs and the command line, with the tables that they leave behind."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
 
 from candleworks.cli import main
 from candleworks.operators.requests import accepted_ranges, validate_requests
+from candleworks.operators.responses import page_candles
 from candleworks.plans.backfill import download_list, report_ingest, run_backfill
 from candleworks.plans.collector import (
     queue_gaps,
@@ -14,13 +16,15 @@ from candleworks.plans.collector import (
     queue_retries,
 )
 from candleworks.plans.maintenance import quarantine_faults
+from candleworks.queries.inputs import landed
 from candleworks.schemas import API_RESPONSES, BACKFILL_REQUESTS, CANDLES, TICKER_MESSAGES
 from candleworks.scratch import new_folder, shared_folder
 from candleworks.sources.store import CandleStore
 from candleworks.sources.tables import SymbolReport
 from tests.builders import candle, element, message, response
 from tests.comparison import rows_of
-from tests.made_up_market import FEBRUARY, MARCH, NOW, write_table
+from tests.made_up_market import FEBRUARY, MARCH, NOW, moment, write_table
+from tests.settings import counting_jobs
 
 
 def queued(spark, folder):
@@ -89,6 +93,39 @@ def test_a_backfill_reads_each_response_once(spark, frame, tmp_path):
     assert (run.store.read().count(), run.failed_responses.count(), n_read.value) == (1, 1, 2)
 
 
+def test_a_backfill_caches_nothing_and_counts_while_it_parses(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    requests, responses = (
+        landed(spark, sample_dir, table) for table in ("backfill_requests", "api_responses")
+    )
+    for method in ("persist", "cache"):
+        monkeypatch.setattr(type(responses), method, None)
+    with counting_jobs(spark) as jobs:
+        first = run_backfill(requests, responses, str(tmp_path), NOW)
+    assert len(jobs) <= 23
+    assert first.landed.n_responses == responses.count()
+    assert first.landed.n_candles == page_candles(responses).count()
+    files = first.store.read().inputFiles()
+    again = run_backfill(requests, responses, str(tmp_path), NOW)
+    assert sorted(again.store.read().inputFiles()) == sorted(files)
+
+
+def test_pages_are_cut_to_the_requests_across_bins(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("candleworks.operators.requests._SPAN_BIN_BUCKETS", 7)
+    monkeypatch.setattr("candleworks.operators.joins.BROADCAST_BYTES", 0)
+    draw = random.Random(0)
+    starts = [FEBRUARY + 30 * draw.randrange(400) for _ in range(25)]
+    spans = [(start, start + draw.choice([0, 59, 60, 600, 900])) for start in starts * 2]
+    dates = [[moment(time).isoformat() for time in span] for span in spans]
+    requests = frame(BACKFILL_REQUESTS, [(n, "A-USD", *ends, 60) for n, ends in enumerate(dates)])
+    times = [-(2**63), *range(FEBRUARY - 300, FEBRUARY + 14_000, 30), 2**62]
+    pages = [response(n, list(map(element, times[n::3]))) for n in range(3)]
+    run = run_backfill(requests, frame(API_RESPONSES, pages), str(tmp_path), NOW)
+    expected = [(time,) for time in times if any(start <= time <= end for start, end in spans)]
+    assert rows_of(run.store.read(), "time") == expected
+
+
 def test_resuming_queues_what_follows_the_last_stored_candle(spark, frame, tmp_path):
     ranges = february_ranges(frame, "06:00:00", "00:01:30")
     queue_remaining(ranges, frame(CANDLES, [candle(FEBRUARY + 60)]), str(tmp_path))
@@ -152,10 +189,14 @@ def test_the_command_line_from_landing_to_export_and_back(spark, tmp_path, capsy
     run("import @archive --store @two")
     run("ingest @pages --store @three --checkpoint @position")
     assert "rows_after" in run("compact --store @three")
-    for store in ("one", "two", "three"):
+    assert "n_revised" in run("ledger @pages @ledger --store @four")
+    run("readmit --store @four")
+    for store in ("one", "two", "three", "four"):
         assert "12.5" in run(f"query A-USD 2024-02-01 2024-02-01 --store @{store}")
     run("board @list @feed @board --output @prices")
     assert rows_of(spark.read.parquet(f"{tmp_path}/prices")) == [("B-EUR", 7.25, 1)]
+    run("changes @list @feed @board")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/board/changes")) == [("B-EUR", 1, 7.25, None)]
 
 
 def test_the_command_line_queues_work_for_the_collector(spark, frame, tmp_path):
