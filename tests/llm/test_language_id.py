@@ -83,7 +83,7 @@ def test_profiles_and_verdicts_equal_brute_force(frame, method):
     assert rows_of(profiles) == sorted(
         (lang, rank, *entry) for lang in expected for rank, entry in enumerate(expected[lang])
     )
-    texts = [*ODD_TEXTS, "́", "q", "l'ba-ke7mo", "x" * 5000, speech("south", 0, 200_000)]
+    texts = [*ODD_TEXTS, "\u0301", "q", "l'ba-ke7mo", "x" * 5000, speech("south", 0, 200_000)]
     texts += [speech(lang, n, n) for lang in SYLLABLES for n in (1, 1, 2, 9, 300)]
     docs = frame("doc_id bigint, text string", list(enumerate(texts))).withColumns(clashing)
     found = rows_of(docs.select("doc_id", method.identify(profiles)))
