@@ -11,13 +11,7 @@ from candleworks.market import MINUTE
 from candleworks.operators.candles import current_candles
 from candleworks.operators.joins import symbol_set
 from candleworks.schemas import CANDLE_COLUMNS, VALUES, VALUES_DDL
-from candleworks.sources.archive import (
-    inspect_files,
-    list_files,
-    names_a_folder,
-    read_files,
-    write_months,
-)
+from candleworks.sources.archive import names_a_folder, read_archive, write_months
 from candleworks.sources.files import Location
 from candleworks.sources.store import CandleStore
 from candleworks.sources.tables import publish, run_folder
@@ -45,11 +39,10 @@ def import_folders(archive_dir: str, store: CandleStore, granularity: int = MINU
     written, with their path, to a new folder under the store's ``_reports``, beside a list of the
     files that aren't tables. A damaged table stops the import before anything is stored.
     """
-    files = inspect_files(list_files(store.spark, archive_dir), archive_dir)
-    is_filed, report_dir = in_monthly_folder("path"), run_folder(store.reports_dir)
-    store.absorb(archive_candles(read_files(files.where(is_filed), archive_dir), granularity))
-    publish(files.where("reader IS NULL").select("path"), f"{report_dir}/skipped_files")
-    return publish(read_files(files.where(~is_filed), archive_dir), f"{report_dir}/stray_rows")
+    archive, report_dir = read_archive(store.spark, archive_dir), run_folder(store.reports_dir)
+    store.absorb(archive_candles(archive.rows, granularity), is_staged=True)
+    publish(archive.other_files, f"{report_dir}/skipped_files")
+    return publish(archive.rows.where(~in_monthly_folder("path")), f"{report_dir}/stray_rows")
 
 
 def query_folders(
@@ -62,16 +55,13 @@ def query_folders(
     a reversed range gives no rows, and a damaged file of the symbol is an error.
     """
     folder = Location(spark, archive_dir) / symbol
+    in_range = F.col("time").between(ceil(epoch_seconds(start)), floor(epoch_seconds(end)))
     if names_a_folder(symbol) and folder.exists():
-        files = list_files(spark, str(folder)).where("endswith(path, '.parquet')")
-        rows = read_files(inspect_files(files, str(folder)), str(folder))
+        rows = read_archive(spark, str(folder), ".parquet", in_range).rows
     else:
         rows = spark.createDataFrame([], f"time bigint, {VALUES_DDL}")
-    return (
-        rows.where(F.col("time").between(ceil(epoch_seconds(start)), floor(epoch_seconds(end))))
-        .select("time", *VALUES, instant("time").alias("timestamp"))
-        .orderBy("time", F.monotonically_increasing_id())
-    )
+    dated = rows.select("time", *VALUES, instant("time").alias("timestamp"))
+    return dated.orderBy("time", F.monotonically_increasing_id())
 
 
 def export_folders(
@@ -79,12 +69,4 @@ def export_folders(
 ) -> DataFrame:
     """Export the current candles of ``symbols``, and return a manifest read from the files."""
     current = current_candles(candles.where(f"granularity = {granularity}"))
-    files = write_months(symbol_set(symbols).matching(current, spread_by="time"), archive_dir)
-    written = read_files(files, archive_dir)
-    folder = F.regexp_extract("path", r"\A/(.*)/[^/]+\z", 1).alias("folder")
-    return written.groupBy(folder, folder_symbol("path").alias("symbol")).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("min(time) AS first_time"),
-        F.expr("max(time) AS last_time"),
-        F.expr("max_by(close, time) AS last_close"),
-    )
+    return write_months(symbol_set(symbols).matching(current, spread_by="time"), archive_dir)

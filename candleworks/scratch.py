@@ -66,8 +66,8 @@ def write_out(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`write_out`, for the length of a ``with`` block.
+def staged(rows: DataFrame, read_in: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`write_out`, for the length of a ``with`` block, and maybe for another session.
 
     Unlike a cache, this takes no executor's memory or disk, and each reader gets only its columns.
     """
@@ -75,7 +75,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     folder = WorkFolder(spark, Location(spark, shared_folder(spark)))
     try:
         rows.write.parquet(str(folder))
-        yield spark.read.schema(rows.schema).parquet(folder.as_pattern())
+        yield (read_in or spark).read.schema(rows.schema).parquet(folder.as_pattern())
     finally:
         folder.discard()
 

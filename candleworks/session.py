@@ -47,6 +47,14 @@ def build_session(
     return SparkSession.builder.appName("candleworks").config(map=chosen).getOrCreate()
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A second session like ``spark``, for a step that needs other SQL settings."""
+    twin = spark.newSession()
+    for key, value in (spark.conf.getAll | changes).items() - twin.conf.getAll.items():
+        twin.conf.set(key, value)
+    return twin
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step that can't be sized adaptively: one per core, or the configured number."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -1,185 +1,250 @@
 """Archives of monthly folders, ``SYMBOL/YYYY/MM.parquet/FILE``, as older tools write and read them.
 
-Such files got their types from their values, so a column is an integer in one file and a double in
-the next, which one Spark scan refuses. Spark's listing also passes over empty files, and over
-symbols that start with a dot or an underscore. So tasks list the folders and look at each footer.
-Spark then reads each group of files with equal types, and only those with awkward names or unusual
-types go through Arrow. Tasks also write the files, since the folders aren't named ``column=value``.
+Spark lists and scans the whole folder, through the session's file systems. But such files got their
+types from their values, so a column can be a 64-bit integer, which Spark won't read as a double.
+The scan therefore passes over what it can't read, and is then audited: every listed file must have
+delivered as many rows as its footer declares. Any other file is decoded from its bytes, which
+either widens its types or shows it to be damaged.
 """
 
+import logging
 import re
-import uuid
 from collections.abc import Iterator
-from functools import partial, reduce
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks.functions.times import instant, year_month
-from candleworks.operators.joins import across_all_cores
+from candleworks.operators.joins import Lookup, across_all_cores
 from candleworks.schemas import VALUES, VALUES_DDL
-from candleworks.scratch import materialize
-from candleworks.sources.files import Location, read_named_files
+from candleworks.scratch import staged, write_out
+from candleworks.session import session_with
+from candleworks.sources.files import Location, WorkFolder, unescaped
+
+_log = logging.getLogger(__name__)
 
 _ROW_DDL = f"time bigint, {VALUES_DDL}"
 _ROW = pa.schema([("time", pa.int64()), *((name, pa.float64()) for name in VALUES)])
-_EXPORTED_ROW = _ROW.append(pa.field("timestamp", pa.timestamp("us", tz="UTC")))
-_EXPORTED_FILE = "part-00000.parquet"
 _PARQUET_MAGIC = b"PAR1"
-_INSPECTED_DDL = "path string, reader string, types string"
-_NUMBERS = {pa.int32(): "int", pa.int64(): "bigint", pa.float32(): "float", pa.float64(): "double"}
+
+# Up to this many files are picked out of the listing by name, so that no other is opened again.
+MAX_NAMED_FILES = 2000
 
 # Transaction logs, the folders and markers of writes, and hidden files other than tables.
+_STAGING = ".spark-staging-"
 _BOOKKEEPING = re.compile(
-    r"_delta_log/|_temporary/|\.spark-staging-.*/|_SUCCESS|\.[^/]*(?<!\.parquet)"
+    rf"_delta_log/|_temporary/|{re.escape(_STAGING)}.*/|_SUCCESS|\.[^/]*(?<!\.parquet)"
 )
 
-# Files whose name or folder says that they hold data, and those whose path Spark can't read.
+# Files whose name or folder says that they hold data, and paths that Spark may take for hidden.
 _MEANT_AS_DATA = re.compile(r"\.parquet(/[^/]+)?\Z")
-_AWKWARD_PATH = re.compile(r":|/[._][^/]*\Z|\._COPYING_\Z")
-
-# Levels of folders that one job opens: those of a plain archive.
-_LEVELS = 4
-
-
-def names_a_folder(symbol: str) -> bool:
-    """Tell whether a symbol can be the name of one folder inside an archive."""
-    return symbol not in ("", ".", "..") and "/" not in symbol
+_HIDDEN = re.compile(r"/[._]|\._COPYING_(/|\Z)")
 
+# The side audit deals folders out among tasks down to this level.
+_DEALT_LEVELS = 2
 
-def _open_folders(
-    system: arrow_fs.FileSystem, prefix: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace folders, which end in a slash, by their entries."""
+_MOVING_THREADS = 16
 
-    def entries(path: str) -> Iterator[str]:
-        for entry in system.get_file_info(arrow_fs.FileSelector(prefix + path)):
-            name = entry.base_name + ("" if entry.is_file else "/")
-            if not _BOOKKEEPING.fullmatch(name):
-                yield path + name
 
-    for batch in batches:
-        opened = (entries(p) if p.endswith("/") else [p] for p in batch["path"].to_pylist())
-        yield pa.record_batch({"path": pa.array([p for some in opened for p in some], pa.string())})
+@dataclass(frozen=True)
+class Archive:
+    """The ``rows`` of an archive's tables, and its ``other_files``, each with its ``path``.
 
-
-def list_files(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The ``path`` of every file in an archive, relative to it and starting with a slash.
-
-    The folders of each level are dealt out anew among all tasks.
+    A path is relative to the archive and starts with a slash.
     """
-    open_folders = partial(_open_folders, *Location(spark, archive_dir).for_tasks())
-    paths = spark.range(1, numPartitions=1).selectExpr("'/' AS path")
-    while not paths.where("endswith(path, '/')").isEmpty():
-        for _ in range(_LEVELS):
-            paths = across_all_cores(paths.mapInArrow(open_folders, "path string"), "path")
-        paths = materialize(paths)
-    return paths
-
-
-def _reader_of_typed(path: str) -> str:
-    return "arrow" if _AWKWARD_PATH.search(path) else "spark"
 
+    rows: DataFrame
+    other_files: DataFrame
 
-def inspect_files(files: DataFrame, archive_dir: str) -> DataFrame:
-    """Add the ``reader`` for each ``path``: spark, arrow, or null for a file that isn't a table.
 
-    ``types`` is the schema to give Spark. A file that should be a table, by its name, folder or
-    first bytes, and can't be read is an error.
-    """
-    system, prefix = Location(files.sparkSession, archive_dir).for_tasks()
-
-    def reader_for(path: str) -> dict[str, str]:
-        with system.open_input_file(prefix + path) as file:
-            starts_well = file.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
-            if not starts_well and not _MEANT_AS_DATA.search(path):
-                return {}
-            try:
-                if not starts_well:
-                    raise OSError("It doesn't start as one.")
-                found = pq.read_schema(file)
-            except (OSError, pa.ArrowInvalid) as error:
-                raise ValueError(f"{prefix}{path} is no sound Parquet file. {error}") from error
-        stored = {f.name: _NUMBERS.get(f.type) for f in (*_ROW, *found) if f.name in _ROW.names}
-        if None in stored.values():
-            return {"reader": "arrow"}
-        return {"reader": _reader_of_typed(path), "types": ", ".join(map(" ".join, stored.items()))}
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(("path", "reader", "types"), pa.string()))
-        for batch in batches:
-            rows = [{"path": path, **reader_for(path)} for path in batch["path"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+def names_a_folder(symbol: str) -> bool:
+    """Tell whether a symbol can be the name of one folder inside an archive."""
+    is_special = symbol in ("", ".", "..") or "/" in symbol or "\0" in symbol
+    return not is_special and len(symbol.encode()) <= 255
 
-    return materialize(files.mapInArrow(inspect, _INSPECTED_DDL))
 
+def _path_under(root: Location) -> Column:
+    """The path of a scanned row's file, relative to ``root``."""
+    depth = len([name for name in str(root).split("/") if name])
+    return F.regexp_replace(unescaped(F.col("file")), rf"\A(/*[^/]++){{{depth}}}", "").alias("path")
 
-def _widened(batch: pa.RecordBatch, path: str) -> pa.RecordBatch:
-    """Bring a file's columns to the declared types. A column that the file lacks is null."""
-    columns = [
-        batch[field.name].cast(field.type, safe=False)
-        if field.name in batch.schema.names
-        else pa.nulls(len(batch), field.type)
-        for field in _ROW
-    ]
-    return pa.record_batch([pa.repeat(path, len(batch)), *columns], ["path", *_ROW.names])
 
+def _overlooked(root: Location, suffix: str, spark: SparkSession) -> DataFrame | None:
+    """The side audit: the ``path`` and ``content`` of the files that Spark leaves out unannounced.
 
-def read_files(inspected: DataFrame, archive_dir: str) -> DataFrame:
-    """The ``path``, ``time`` and five values of every row in files that were inspected."""
-    root = Location(inspected.sparkSession, archive_dir)
-    system, prefix = root.for_tasks()
+    Those are empty or have a hidden name, as under the symbol ``_A-USD``. Only this step goes
+    through Arrow's file systems, and it is skipped where Arrow has none for the folder.
+    """
+    try:
+        system, prefix = root.for_tasks()
+    except (OSError, pa.ArrowException) as error:
+        _log.warning("Empty and hidden files under %s can't be looked for: %s", root, error)
+        return None
+
+    def search(path: str, to_the_bottom: bool) -> Iterator[str]:
+        if not path.endswith("/"):
+            yield path
+            return
+        for entry in system.get_file_info(arrow_fs.FileSelector(prefix + path)):
+            name = entry.base_name + ("" if entry.is_file else "/")
+            if _BOOKKEEPING.fullmatch(name):
+                continue
+            if not entry.is_file:
+                yield from search(path + name, True) if to_the_bottom else [path + name]
+            elif name.endswith(suffix) and (not entry.size or _HIDDEN.search(path + name)):
+                yield path + name
 
-    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def step_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                with pq.ParquetFile(prefix + path, filesystem=system) as file:
-                    for rows in file.iter_batches(columns=_ROW.names):
-                        yield _widened(rows, path)
-
-    def scan(types: str) -> DataFrame:
-        rows = read_named_files(root, typed.where(typed["types"] == types), types)
-        return rows.select("path", *(rows[f.name].try_cast(_NUMBERS[f.type]) for f in _ROW))
+            below = [found for path in batch["path"].to_pylist() for found in search(path, False)]
+            yield pa.record_batch({"path": pa.array(below, pa.string())})
 
-    typed = inspected.where("reader = 'spark'")
-    scans = [scan(types) for (types,) in sorted(typed.select("types").distinct().collect())]
-    others = inspected.where("reader = 'arrow'").mapInArrow(widen, f"path string, {_ROW_DDL}")
-    return reduce(DataFrame.union, [*scans, others]).toDF(*others.columns)
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (path for batch in batches for path in batch["path"].to_pylist()):
+            for path in search(start, True):
+                with system.open_input_file(prefix + path) as file:
+                    yield pa.record_batch({"path": [path], "content": [file.read()]})
 
-
-def _replace_month(system: arrow_fs.FileSystem, folder: str, rows: pa.Table) -> None:
-    """Make ``rows`` the one data file of ``folder``, which appears by an atomic move."""
-    system.create_dir(folder)
-    names = {entry.base_name for entry in system.get_file_info(arrow_fs.FileSelector(folder))}
-    if any(not name.startswith(".") for name in names - {_EXPORTED_FILE}):
-        raise FileExistsError(f"{folder} holds files that no export wrote.")
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    pq.write_table(rows, draft, filesystem=system)
-    system.move(draft, f"{folder}/{_EXPORTED_FILE}")
+    paths = spark.range(1, numPartitions=1).selectExpr("'/' AS path")
+    for _ in range(_DEALT_LEVELS):
+        paths = across_all_cores(paths.mapInArrow(step_down, "path string"), "path")
+    return paths.mapInArrow(fetch, "path string, content binary")
+
+
+def _decode(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``row`` of files given as ``content``; a single null for a file that is no table."""
+
+    def widened(rows: pa.RecordBatch, field: pa.Field) -> pa.Array:
+        if field.name not in rows.schema.names:
+            return pa.nulls(len(rows), field.type)
+        return rows[field.name].cast(field.type, safe=False)
+
+    def rows_of(path: str, content: bytes) -> Iterator[pa.Array]:
+        if not content.startswith(_PARQUET_MAGIC):
+            if _MEANT_AS_DATA.search(path):
+                raise OSError("It doesn't start as one.")
+            yield pa.nulls(1, pa.struct(_ROW))
+            return
+        for rows in pq.ParquetFile(pa.BufferReader(content)).iter_batches(columns=_ROW.names):
+            yield pa.StructArray.from_arrays([widened(rows, field) for field in _ROW], _ROW.names)
+
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            for rows in rows_of(**file):
+                yield pa.record_batch({"path": pa.repeat(file["path"], len(rows)), "row": rows})
+        except (OSError, pa.ArrowException) as error:
+            raise ValueError(f"{root}{file['path']} is no sound Parquet file. {error}") from error
+
+
+def read_archive(
+    spark: SparkSession, folder: str, suffix: str = "", wanted: Column | None = None
+) -> Archive:
+    """Read ``time`` and the five values, as doubles, from all files whose name ends in ``suffix``.
+
+    A column that a file lacks is null. A file that should be a table, by its name, folder or first
+    bytes, and can't be read is an error. The ``wanted`` rows are saved in the shared folder, so
+    that those which were audited are the very ones returned.
+    """
+    root, wanted = Location(spark, folder), F.lit(True) if wanted is None else wanted
+
+    def scan(**options: str | bool) -> DataFrame:
+        options |= {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
+        files = spark.read.load(root.as_pattern(), **options)
+        return files.withColumn("file", F.col("_metadata.file_path"))
+
+    listed = scan(format="binaryFile", ignoreCorruptFiles=False)
+    tables = scan(format="parquet", schema=_ROW_DDL, ignoreCorruptFiles=True)
+    scanned = write_out(tables.select("file", F.when(wanted, F.struct(*_ROW.names)).alias("row")))
+    # A scan of no column counts each file's rows from its footer, whatever its types.
+    unread = Lookup(
+        listed.selectExpr("file", "0 AS declared", "0 AS delivered")
+        .union(tables.selectExpr("file", "1", "0"))
+        .union(scanned.selectExpr("file", "0", "1"))
+        .groupBy("file")
+        .agg(F.expr("sum(declared) = 0 OR sum(declared) != sum(delivered) AS is_unread"))
+        .where("is_unread")
+        .select("file"),
+        ["file"],
+    )
+    if unread.figures["n_rows"] <= MAX_NAMED_FILES:
+        left_over = listed.where(F.col("file").isin([file for (file,) in unread.table.collect()]))
+    else:
+        left_over = unread.attach_to(listed, None, "left_semi")
+    path = _path_under(root)
+    left_over = left_over.select(path, "content")
+    if (hidden := _overlooked(root, suffix, spark)) is not None:
+        left_over = left_over.union(hidden.join(listed.select(path), "path", "left_anti"))
+    schema = f"path string, row struct<{_ROW_DDL}>"
+    decoded = write_out(left_over.mapInArrow(partial(_decode, str(root)), schema))
+    rows = unread.attach_to(scanned, None, "left_anti").select(path, "row").union(decoded)
+    return Archive(
+        rows.where("row IS NOT NULL").select("path", "row.*").where(wanted),
+        decoded.where("row IS NULL").select("path"),
+    )
 
 
 def write_months(candles: DataFrame, archive_dir: str) -> DataFrame:
-    """Write distinct candles of one granularity in time order, and return the files, as inspected.
+    """Write distinct candles of one granularity in time order, and describe the written files.
 
-    A month's file always has the same name, so writing again, or retrying a task, replaces it. A
-    folder that another tool has filled is refused rather than emptied or added to.
+    Spark writes a file per symbol and month beside the archive's folders, and each is then moved
+    into its place. It always has the same name there, so writing again replaces it. Nothing is
+    moved if a symbol can't name a folder, or if another tool has filled one of the folders.
     """
-    system, prefix = Location(candles.sparkSession, archive_dir).for_tasks()
-
-    def write_month(key: tuple, month: pa.Table) -> pa.Table:
-        symbol, ym = (part.as_py() for part in key)
-        if not names_a_folder(symbol):
-            raise ValueError(f"The symbol {symbol!r} can't be the name of a folder.")
-        folder = f"/{symbol}/{ym // 100:04d}/{ym % 100:02d}.parquet"
-        rows = month.select(_EXPORTED_ROW.names).cast(_EXPORTED_ROW).sort_by("time")
-        _replace_month(system, prefix + folder, rows)
-        path = f"{folder}/{_EXPORTED_FILE}"
-        return pa.table({"path": [path], "reader": [_reader_of_typed(path)], "types": [_ROW_DDL]})
-
+    spark = candles.sparkSession
+    root = Location(spark, archive_dir)
+    drafts = WorkFolder(spark, root, prefix=_STAGING)
+    try:
+        files = _write_drafts(candles, drafts)
+        for step in (_check_place, _move_into_place):
+            with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+                for some in batched(files.toLocalIterator(), MAX_NAMED_FILES):
+                    list(pool.map(partial(step, root), some))
+    finally:
+        drafts.discard()
+    return files.drop("path")
+
+
+def _write_drafts(candles: DataFrame, drafts: WorkFolder) -> DataFrame:
+    """Each file's ``path`` from the archive's root, and its row of the manifest."""
+    spark = candles.sparkSession
     dated = candles.select("symbol", "time", *VALUES).withColumns(
         {"timestamp": instant("time"), "ym": year_month("time")}
     )
-    months = across_all_cores(dated, "symbol", "ym").groupBy("symbol", "ym")
-    return materialize(months.applyInArrow(write_month, _INSPECTED_DDL))
+    # Other tools take Spark's default type of timestamp for a local time.
+    writer = session_with(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+    with staged(dated, read_in=writer) as rows:
+        months = across_all_cores(rows, "symbol", "ym").sortWithinPartitions("symbol", "ym", "time")
+        months.write.partitionBy("symbol", "ym").option("maxRecordsPerFile", 0).parquet(str(drafts))
+    written = spark.read.schema(dated.schema).parquet(drafts.as_pattern())
+    folder = F.expr("format_string('%s/%04d/%02d.parquet', symbol, ym div 100, ym % 100) AS folder")
+    files = written.groupBy(folder, "symbol", F.col("_metadata.file_path").alias("file")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("min(time) AS first_time"),
+        F.expr("max(time) AS last_time"),
+        F.expr("max_by(close, time) AS last_close"),
+    )
+    path = F.concat(F.lit(drafts.name), _path_under(drafts))
+    return write_out(files.withColumn("path", path).drop("file"))
+
+
+def _place_of(root: Location, file: Row) -> Location:
+    return root / file["folder"] / "part-00000.parquet"
+
+
+def _check_place(root: Location, file: Row) -> None:
+    if not names_a_folder(file["symbol"] or ""):
+        raise ValueError(f"The symbol {file['symbol']!r} can't be the name of a folder.")
+    names = {entry.name for entry in (root / file["folder"]).children()}
+    if any(not name.startswith(".") for name in names - {_place_of(root, file).name}):
+        raise FileExistsError(f"{root / file['folder']} holds files that no export wrote.")
+
+
+def _move_into_place(root: Location, file: Row) -> None:
+    (root / file["path"]).replace(_place_of(root, file))

@@ -7,7 +7,7 @@ from copy import copy
 from typing import Self
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _WILDCARD = r"([\\*?\[\]{}])"
@@ -17,6 +17,7 @@ class Location:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
@@ -64,6 +65,10 @@ class Location:
         """Create an empty file here."""
         self._system.createNewFile(self._hadoop_path(self._text))
 
+    def set_modified(self, epoch_millis: int) -> None:
+        """Give this file another date."""
+        self._system.setTimes(self._hadoop_path(self._text), epoch_millis, -1)
+
     def write_text(self, text: str) -> None:
         """Create a small file here, which must be a free path."""
         stream = self._system.create(self._hadoop_path(self._text), False)
@@ -77,6 +82,19 @@ class Location:
         if not self._system.rename(self._hadoop_path(self._text), self._hadoop_path(target)):
             raise OSError(f"Could not rename {self} to {target}.")
 
+    def replace(self, target: Self) -> None:
+        """Move this file to ``target``, making its folder and displacing any file there."""
+        source, destination = map(self._hadoop_path, (self._text, str(target)))
+        self._system.mkdirs(destination.getParent())
+        if self._system.getUri().getScheme() == "file" or not target.exists():
+            self.rename(str(target))
+            return
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(source, destination, options)
+
     def for_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
         """This place as an Arrow file system and path, which Python tasks can use."""
         uri = self._hadoop_path(self._text).toUri().toASCIIString()
@@ -86,8 +104,8 @@ class Location:
 class WorkFolder(Location):
     """A folder under a new, unique name. Only these, and their content, can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: Location):
-        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: Location, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         """Remove this folder or file."""
@@ -97,19 +115,3 @@ class WorkFolder(Location):
 def unescaped(text: Column) -> Column:
     """Undo the percent-encoding in a path that Spark reports or writes."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def read_named_files(root: Location, files: DataFrame, schema: str) -> DataFrame:
-    """Read Parquet files with Spark, and tell each row's ``path`` as ``files`` gave it.
-
-    Paths are relative to ``root`` and start with a slash. They are collected, since Spark keeps
-    the file index of any scan in one place.
-    """
-    spark = files.sparkSession
-    patterns = F.regexp_replace(F.concat(F.lit(str(root)), "path"), _WILDCARD, r"\\$1")
-    named = [pattern for (pattern,) in files.select(patterns).collect()]
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    depth = len([name for name in str(root).split("/") if name])
-    whole_path = unescaped(F.col("_metadata.file_path"))
-    path = F.regexp_replace(whole_path, rf"\A(/*[^/]++){{{depth}}}", "")
-    return reader.parquet(*named).select(path.alias("path"), "*")

@@ -42,6 +42,7 @@ class SymbolReport(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
+        # Without its mark, a digest is plain text, which names its folder as it is.
         derived = {"symbol_key": F.ltrim(folder_key("symbol"), F.lit(DIGEST_MARK))}
         super().__init__(spark, path, f"{schema}, symbol_key string", ["symbol_key"], (), derived)
 

@@ -1,5 +1,7 @@
 """Symbol lists and monthly archives as real files. Their content is made up for the tests."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,12 +9,13 @@ from pyspark.errors import PythonException
 
 from candleworks.plans.archives import export_folders, import_folders, query_folders
 from candleworks.schemas import CANDLE_COLUMNS, CANDLES, VALUES, VALUES_DDL
-from candleworks.sources.archive import inspect_files, list_files, read_files
+from candleworks.sources import archive as archive_source
+from candleworks.sources.archive import read_archive
 from candleworks.sources.store import CandleStore
 from candleworks.sources.symbol_lists import read_list, read_symbol_lists
 from tests.builders import candle
 from tests.comparison import rows_of
-from tests.made_up_market import FEBRUARY, write_table
+from tests.made_up_market import FEBRUARY, arrow_table, write_table
 from tests.settings import overridden
 
 DOUBLES = f"time bigint, {VALUES_DDL}"
@@ -62,8 +65,10 @@ def test_listing_finds_every_file_of_a_wide_archive_under_any_name(spark, tmp_pa
     symbols = ["_A-USD", ".B-USD", "C:D-USD", *(f"S{number}-USD" for number in range(60))]
     paths = [f"/old/data/{name}/2024/0{month}.parquet/a" for name in symbols for month in (1, 2)]
     for path in [*paths, "/old/.a.crc", "/old/_temporary/0/a"]:
-        write_table(tmp_path / path[1:], DOUBLES, [])
-    assert rows_of(list_files(spark, str(tmp_path))) == [(path,) for path in sorted(paths)]
+        write_table(tmp_path / path[1:], DOUBLES, [(FEBRUARY, 1, 1, 1, 1, 1)])
+    found = read_archive(spark, str(tmp_path))
+    assert rows_of(found.rows, "path") == [(path,) for path in sorted(paths)]
+    assert found.other_files.isEmpty()
 
 
 @pytest.mark.parametrize("content", [b"PAR1 and then nothing useful", b"a damaged head PAR1", b""])
@@ -77,17 +82,51 @@ def test_a_damaged_parquet_file_is_an_error(spark, tmp_path, content):
     assert store.read().isEmpty()
 
 
-def test_spark_reads_the_files_whose_types_and_names_allow_it(spark, tmp_path):
-    plain = ["/_A/a.parquet", "/.B/a", "/C %2F+é/a.parquet", "/{D,*}[?]\\/a", "/x=1/a"]
-    plain = dict.fromkeys(plain, DOUBLES) | {"/H/a.parquet": INTEGERS}
-    others = {"/E:F/a.parquet": DOUBLES, "/G/_a.parquet": DOUBLES, "/H/_a.parquet": INTEGERS}
-    for path, schema in (plain | others).items():
+@pytest.mark.parametrize("named_files", [0, 100])
+def test_spark_reads_the_files_whose_types_and_names_allow_it(
+    spark, tmp_path, monkeypatch, named_files
+):
+    decode, n_decoded = archive_source._decode, spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        for batch in decode(*arguments):
+            n_decoded.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(archive_source, "MAX_NAMED_FILES", named_files)
+    monkeypatch.setattr(archive_source, "partial", lambda _, root: partial(counted, root))
+    plain = ["/C %2F+é/a.parquet", "/{D,*}[?]\\/a", "/x=1/a", "/_y=1/a", "/E:F/a.parquet"]
+    others = dict.fromkeys(["/_A/a.parquet", "/.B/a", "/G/_a.parquet"], DOUBLES)
+    others |= dict.fromkeys(["/H/a.parquet", "/H/_a.parquet", "/C %2F+é/b"], INTEGERS)
+    for path, schema in (dict.fromkeys(plain, DOUBLES) | others).items():
         write_table(tmp_path / "a [b]" / path[1:], schema, [(FEBRUARY, 1, 1, 1, 2, 1)])
-    files = inspect_files(list_files(spark, f"{tmp_path}/a [b]"), f"{tmp_path}/a [b]")
-    readers = dict(files.select("path", "reader").collect())
-    assert readers == dict.fromkeys(plain, "spark") | dict.fromkeys(others, "arrow")
-    found = rows_of(read_files(files, f"{tmp_path}/a [b]"), "path", "close")
+    write_table(tmp_path / "a [b]/H/no rows.parquet", DOUBLES, [])
+    found = rows_of(read_archive(spark, f"{tmp_path}/a [b]").rows, "path", "close")
     assert found == [(path, 2) for path in sorted([*plain, *others])]
+    assert n_decoded.value == len(others)
+
+
+def test_a_file_that_breaks_off_after_good_rows_is_an_error(spark, tmp_path):
+    file, rows = tmp_path / "a.parquet", [(FEBRUARY + n, 1, 1, 1, 1, 1) for n in range(200)]
+    pq.write_table(arrow_table(DOUBLES, rows), file, row_group_size=100)
+    content = bytearray(file.read_bytes())
+    start = pq.read_metadata(file).row_group(1).column(0).data_page_offset
+    content[start : start + 40] = b"\xff" * 40
+    file.write_bytes(content)
+    with pytest.raises(PythonException, match="a.parquet is no sound Parquet file"):
+        read_archive(spark, str(tmp_path))
+
+
+def test_archives_work_on_a_file_system_that_only_spark_has(spark, frame, tmp_path, caplog):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.made-up.link./old", tmp_path.as_uri())
+    folder, rows = "viewfs://made-up/old/archive", frame(CANDLES, [candle(FEBRUARY, 1.5)])
+    for _ in range(2):
+        export_folders(rows, rows, folder)
+    write_table(tmp_path / "archive/A-USD/a.parquet", INTEGERS, [(FEBRUARY, 2, 2, 2, 2, 1)])
+    found = query_folders(spark, folder, "A-USD", FEBRUARY, FEBRUARY)
+    assert rows_of(found, "close") == [(1.5,), (2,)]
+    assert "can't be looked for" in caplog.text
 
 
 def test_a_range_is_read_in_place_from_one_symbols_files(spark, tmp_path):
@@ -107,12 +146,14 @@ def test_a_range_is_read_in_place_from_one_symbols_files(spark, tmp_path):
         times("B-USD")
 
 
-def test_exporting_again_replaces_a_month(frame, tmp_path):
+def test_exporting_again_replaces_a_month(spark, frame, tmp_path):
     listed = frame("symbol string", [("A-USD",)] * 2)
     rows = [candle(FEBRUARY + 60 * i) for i in (2, 0, 1)] + [candle(FEBRUARY, symbol="B-USD")]
     export_folders(frame(CANDLES, rows), listed, str(tmp_path))
     revised = frame(CANDLES, [*rows, candle(FEBRUARY + 120, None, version=2)])
-    assert rows_of(export_folders(revised, listed, str(tmp_path))) == [
+    with overridden(spark, "spark.sql.parquet.outputTimestampType", "INT96"):
+        manifest = export_folders(revised, listed, str(tmp_path))
+    assert rows_of(manifest) == [
         ("A-USD/2024/02.parquet", "A-USD", 3, FEBRUARY, FEBRUARY + 120, None)
     ]
     (file,) = (path for path in tmp_path.rglob("*") if path.is_file())
@@ -124,7 +165,7 @@ def test_exporting_again_replaces_a_month(frame, tmp_path):
 
 def test_a_symbol_cannot_lead_out_of_the_export_folder(frame, tmp_path):
     rows = frame(CANDLES, [candle(FEBRUARY, symbol="..")])
-    with pytest.raises(PythonException, match="name of a folder"):
+    with pytest.raises(ValueError, match="name of a folder"):
         export_folders(rows, rows, str(tmp_path / "export"))
     assert not list(tmp_path.rglob("*.parquet"))
 
@@ -133,6 +174,6 @@ def test_an_export_never_mixes_with_another_tools_files(frame, tmp_path):
     theirs = tmp_path / "A-USD/2024/02.parquet/theirs.parquet"
     write_table(theirs, DOUBLES, [(FEBRUARY, 1, 1, 1, 1, 1)])
     rows = frame(CANDLES, [candle(FEBRUARY)])
-    with pytest.raises(PythonException, match="no export wrote"):
+    with pytest.raises(FileExistsError, match="no export wrote"):
         export_folders(rows, rows, str(tmp_path))
     assert list(theirs.parent.iterdir()) == [theirs]
