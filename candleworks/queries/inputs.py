@@ -29,12 +29,16 @@ def landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[[str], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[[str], StreamingQuery],
+    strictly: bool = False,
 ) -> None:
     """Replay one landed table through the stream that ``start`` opens on a landing folder."""
     landing_dir = new_folder(spark, "landing")
     recording = {landing_dir: landed(spark, data_dir, table)}
-    replay(recording, _ARRIVAL_ORDER[table], lambda: start(landing_dir))
+    replay(recording, _ARRIVAL_ORDER[table], lambda: start(landing_dir), strictly=strictly)
 
 
 def day_sql(seconds: str) -> str:

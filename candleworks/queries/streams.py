@@ -63,7 +63,7 @@ def stream_ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a stream of responses, recording what each added to or revised in the store."""
     store = CandleStore(spark, new_folder(spark, "store"))
     ingest = LedgeredIngest(store, new_folder(spark, "ledger"))
-    replay_table(spark, data_dir, "api_responses", ingest.start)
+    replay_table(spark, data_dir, "api_responses", ingest.start, strictly=True)
     return ingest.read()
 
 

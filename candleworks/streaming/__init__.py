@@ -1,6 +1,7 @@
 """Structured Streaming jobs over folders in which a collector lands Parquet files.
 
 History arrives one symbol at a time and trades can be days late, so no watermark is used: it is
-global, and would silently drop such rows. Results don't depend on batch boundaries, arrival
-order, repeats or restarts.
+global, and would silently drop such rows. Results don't depend on batch boundaries, repeats or
+restarts. Only the ingest's ledger and the price changes, which tell a history, depend on the order
+of arrival.
 """

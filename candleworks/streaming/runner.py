@@ -1,5 +1,6 @@
 """Starting streams, and feeding recorded tables through them."""
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candleworks.schemas import LANDED_TABLES
+from candleworks.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -17,10 +19,15 @@ class Pace:
 
     With an ``interval``, such as ``"1 minute"``, it keeps running. Without one it drains what has
     landed and stops. ``bytes_per_batch`` divides a backlog into batches.
+
+    A file that is ``max_file_age`` older than the newest one is silently ignored, so by default
+    none is. Spark remembers the name of every file of up to that age; if old files never land, a
+    stream that runs for years should set a shorter one, such as ``"30d"``.
     """
 
     interval: str | None = None
     bytes_per_batch: int = 16 << 30
+    max_file_age: str = "36500d"
 
 
 DRAIN = Pace()
@@ -31,8 +38,7 @@ def stream_landed(spark: SparkSession, table: str, folder: str, pace: Pace) -> D
     return (
         spark.readStream.schema(LANDED_TABLES[table])
         .option("maxBytesPerTrigger", pace.bytes_per_batch)
-        # By default, a file that is a week older than the newest one is silently ignored.
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", pace.max_file_age)
         .parquet(folder)
     )
 
@@ -65,25 +71,43 @@ def start_publishing(
 
 def _in_parts(rows: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
     """Divide all rows into consecutive ranges of an integer column, of about equal size."""
+    if n_parts == 1:
+        return [rows]
     shares = [number / n_parts for number in range(1, n_parts)]
     cuts = [int(cut) for cut in rows.approxQuantile(order, shares, 0.01)] or [0] * len(shares)
     beyond = [F.lit(True), *(F.col(order) > cut for cut in cuts), F.lit(False)]
     return [rows.where(began & ~ended) for began, ended in pairwise(beyond)]
 
 
+def _land_in_order(rows: DataFrame, arrival: str, folder: str) -> None:
+    """Add sorted files, and date them in turn, since a stream takes files by their dates."""
+    landing = Location(rows.sparkSession, folder)
+    earlier = {file.name for file in landing.children()}
+    rows.orderBy(arrival).write.parquet(folder, mode="append")
+    new = {file.name for file in landing.children() if file.name.startswith("part-")} - earlier
+    by_number = sorted(new, key=lambda name: (int(name.split("-")[1]), name))
+    for millis, name in enumerate(by_number, start=time.time_ns() // 1_000_000):
+        (landing / name).set_modified(millis)
+
+
 def replay(
     recordings: Mapping[str, DataFrame],
     arrival: str,
     start: Callable[[], StreamingQuery],
     deliveries: int = 3,
+    strictly: bool = False,
 ) -> None:
     """Feed recorded tables through a stream in the order of their ``arrival`` column.
 
     ``recordings`` maps each landing folder to the rows that should arrive in it. After every one
     of the similarly sized ``deliveries``, ``start`` resumes the stream, which must drain and stop.
+    With ``strictly``, the order also holds among a large delivery's batches, at the cost of a sort.
     """
     parts = {folder: _in_parts(rows, arrival, deliveries) for folder, rows in recordings.items()}
     for number in range(deliveries):
         for folder in recordings:
-            parts[folder][number].write.parquet(folder, mode="append")
+            if strictly:
+                _land_in_order(parts[folder][number], arrival, folder)
+            else:
+                parts[folder][number].write.parquet(folder, mode="append")
         start().awaitTermination()

@@ -5,10 +5,11 @@ import pytest
 from candleworks.operators import joins
 from candleworks.schemas import TICKER_MESSAGES
 from candleworks.streaming.prices import CHANGES, PriceFeed
-from candleworks.streaming.runner import DRAIN, start_batches, start_publishing
+from candleworks.streaming.runner import DRAIN, replay, start_batches, start_publishing
 from tests.builders import message
 from tests.comparison import rows_of
 from tests.made_up_market import FEBRUARY, moment, write_table
+from tests.settings import overridden
 
 
 @pytest.fixture
@@ -61,6 +62,19 @@ def test_every_change_is_published_once(deliver, new_changes, tmp_path):
     assert new_changes(deliver("AB", message(7, ("B", "2")))) == [("B", 7, 2, 3)]
 
 
+def test_a_replay_in_many_small_batches_loses_no_change(spark, frame, tmp_path):
+    def start():
+        feed = PriceFeed(spark, f"{tmp_path}/feed", f"{tmp_path}/list", f"{tmp_path}/in", 1)
+        return start_publishing(feed.changes(), f"{tmp_path}/out", f"{tmp_path}/sent")
+
+    (tmp_path / "list").write_text("A")
+    messages = frame(TICKER_MESSAGES, [message(seq, ("A", seq // 2)) for seq in range(400)])
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        replay({f"{tmp_path}/in": messages.repartition(3)}, "seq", start, 1, strictly=True)
+    assert (tmp_path / "sent/commits/3").exists()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "seq") == [(n,) for n in range(0, 400, 2)]
+
+
 def test_a_removed_symbol_is_silent_and_comes_back_without_a_price(deliver, new_changes):
     def quotes(seq, price):
         return message(seq, ("A", price), ("B", price), ("C", price))
