@@ -34,12 +34,12 @@ _SHAPES = (
 SHAPE_KINDS = tuple(kind for kind, _, _ in _SHAPES)
 
 # Things that look random but are public: UUIDs, labelled checksums, inline images, placeholders
-# from documentation, and spelled-out alphabets.
+# from documentation, and spelled-out alphabets. A placeholder in a name doesn't excuse its value.
 ALLOW_LIST = (
     r"(?i)\b[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\b",
     r"(?i)\b(sha-?(1|256|384|512)|md5|commit|checksum|etag)[-:= \"']{1,4}[\w+/=-]+",
     r";base64,[\w+/=]+",
-    r"(?i)(?<![\w+/=-])[\w+/=-]*(example|placeholder|abcdefgh|01234567)[\w+/=-]*",
+    r"(?i)(?<![\w+/-])[\w+/-]*(example|placeholder|abcdefgh|01234567)[\w+/-]*",
 )
 
 # How far around a candidate the allow-list looks, in characters.

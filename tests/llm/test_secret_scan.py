@@ -1,17 +1,21 @@
 """The secret scanner. Every key and password here is made up for the tests."""
 
+import hashlib
 import math
 import random
+import re
 import string
 from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from candleworks.llm import queries
 from candleworks.llm.secret_scan import SecretScanner, sliding_entropy
 from tests.comparison import rows_of
-from tests.llm.made_up_corpus import DOCS, ODD_TEXTS, prose
+from tests.llm.made_up_corpus import CLASHING, DOCS, ODD_TEXTS, prose
 
 scan = SecretScanner().scan
 BASE64 = string.ascii_letters + string.digits + "+/"
@@ -98,6 +102,44 @@ def test_the_allow_list_suppresses_entropy_but_no_known_shape():
     assert scan(f"secret={key}EXAMPLE") == [("assign", 7, 54)]
 
 
+def test_a_placeholder_in_the_name_does_not_hide_the_value():
+    assert scan(f"example_app_key={random_key(3, length=32)}") == [("entropy_base64", 16, 48)]
+
+
+def test_the_report_equals_plain_patterns_on_odd_and_repeated_rows(frame, spark, tmp_path):
+    names = "password|passwd|secret|token|api_?key"
+    shapes = {
+        "assign": (rf"(?ai)(?:{names})[\"']? *[:=] *[\"']?([\w+/.=-]+)", 12),
+        "access": ("(AKIA[A-Z0-9]+)", 18),
+        "hex": ("([0-9a-f]+)", 16),
+    }
+    draw = random.Random(0)
+    parts = ["𝄞 ", "Token", "api_key'", " = ", ":", "AKIA", "0" * 9, "f3" * 4, "Z" * 7]
+    parts.append(random_key(5))
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=n)) for n in range(200))]
+    rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, texts[-2])]
+    docs = frame(DOCS, rows).withColumns({name: F.lit(0) for name in (*CLASHING, "found", "spans")})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda s: s[1]))
+
+    expected = Counter()
+    for doc_id, text in rows:
+        base = [
+            (kind, *match.span(1))
+            for kind, (pattern, least) in shapes.items()
+            for match in re.finditer(pattern, text or "")
+            if len(match[1]) >= least
+        ]
+        added = [span for span in scan(text or "") if span[0] not in shapes]
+        counts = (sum(span[0] == kind for span in base) for kind in shapes)
+        digest = hashlib.sha256(listed(base).encode()).hexdigest()
+        expected[doc_id, *counts, digest, listed(base + added)] += 1
+    assert all(any(row[place] for row in expected) for place in (1, 2, 3))
+    assert Counter(rows_of(queries.secret_spans(spark, str(tmp_path)))) == expected
+
+
 def test_redaction_removes_all_spans_and_nothing_else(frame):
     leaky = f"é token={'ab' * 8} and {random_key(4)}."
     docs = frame(DOCS, list(enumerate([leaky, f"{prose(1, 200_000)} {leaky}", *ODD_TEXTS])))
