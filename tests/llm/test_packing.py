@@ -1,6 +1,7 @@
 """Token ids against the tokenizer itself, and best fit against a plain list of bins."""
 
 import os
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, batched
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from candleworks.llm import tokens
 from candleworks.llm.packing import OpenBins, Packer, sequences
+from candleworks.llm.queries import with_checksums
 from candleworks.llm.tokens import DEFAULT_VOCABULARY, share_tokenizer, worker_encoder
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import CLASHING, DOCS, ODD_TEXTS, prose
@@ -73,6 +75,8 @@ def test_every_id_is_packed_once_tightly_and_whatever_the_partitioning(frame):
         for number, ids in enumerate(batched([*tokenizer.encode(text or "").ids, 0], 64))
     )
     assert Counter(piece[:5] for piece in packed) == expected
+    checksums = (piece[:5] for piece in with_checksums(pieces).collect())
+    assert Counter(checksums) == Counter((*p[:4], zlib.crc32(p[4])) for p in expected.elements())
     by_sequence = defaultdict(list)
     for piece in sorted(packed, key=lambda piece: piece["offset"]):
         by_sequence[piece["sequence_id"]].append(piece)
