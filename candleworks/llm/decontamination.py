@@ -8,8 +8,14 @@ their exact shingle containment decides.
 
 Signatures are one-permutation MinHash (Li et al., 2012): the hash range is cut into bins, and each
 bin keeps its least hash. So a long signature costs no more to compute than a short one.
+
+Benchmarks repeat phrases like "which of the following", and every document with such a phrase would
+be a candidate for every item with it. So an item is signed without its common shingles, as far as a
+match must still share some of the rest. If that is too few for any short signature, as for an item
+of a few words, those shingles are looked up as they are, and lengthen no other item's signature.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,9 +26,20 @@ from candleworks.llm.shingles import SHINGLE_WORDS, bound, shingle_hashes, shing
 from candleworks.operators.joins import Lookup
 from candleworks.scratch import write_out
 
+_log = logging.getLogger(__name__)
+
 # Partition p holds the sets of at most 2**p shingles. No array is longer than the last one allows.
 _PARTITIONS = 32
 
+# A shingle is common if more items than this have it.
+_COMMON_ITEMS = 4
+
+# An item gets signatures if a match must share at least this many of its indexed shingles.
+_FEWEST_SIGNED = 6
+
+# Stands for the partition in the buckets of shingles that are looked up as they are.
+_UNSIGNED = -1
+
 
 def _row_key() -> Column:
     """Tells rows apart whose ids are null or repeated, and spreads the copies of one text."""
@@ -34,6 +51,14 @@ def _document_shingles(widths: list[int]) -> Column:
     return F.sort_array(F.array_distinct(F.concat(*(shingle_hashes("text", n) for n in widths))))
 
 
+def _n_words() -> Column:
+    return F.size(shingle_hashes("text", 1))
+
+
+def _buckets(hashes: Column, partition: Column) -> Column:
+    return F.transform(hashes, lambda value: value.bitwiseXOR(partition.cast("bigint")))
+
+
 @dataclass(frozen=True)
 class ContainmentSearch:
     """A search for items of which a document holds at least the share ``threshold`` of shingles.
@@ -48,6 +73,7 @@ class ContainmentSearch:
     threshold: float = 0.8
     width: int = SHINGLE_WORDS
     miss_rate: float = 1e-3
+    min_item_words: int = SHINGLE_WORDS
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
@@ -63,57 +89,100 @@ class ContainmentSearch:
         return found.select(F.col("row_key.id").alias("doc_id"), *found.columns[1:])
 
     def clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that contain no item, with all their columns."""
-        leaks = Lookup(self._verified(docs, items).select("row_key").distinct(), ["row_key"])
+        """The rows of ``docs``, with all their columns, that contain no item of ``min_item_words``.
+
+        A shorter item, such as the answer "A", is in any corpus by chance, so it removes nothing.
+        :meth:`matches` still reports it, :meth:`too_short` lists it, and a warning counts them.
+        """
+        if n_short := self.too_short(items).count():
+            _log.warning("%d benchmark items are too short to remove documents for.", n_short)
+        found = self._verified(docs, items.where(_n_words() >= self.min_item_words))
+        leaks = Lookup(found.select("row_key").distinct(), ["row_key"])
         rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
         return leaks.attach_to(rows, None, "left_anti").select("row.*")
 
-    def bin_bits(self, partition: int, item_size: int) -> int:
+    def too_short(self, items: DataFrame) -> DataFrame:
+        """The rows of ``items`` that have words, but on which :meth:`clean` doesn't act."""
+        return items.where(_n_words().between(1, self.min_item_words - 1))
+
+    def bin_bits(self, partition: int, n_shared: int) -> int:
         """The base-2 logarithm of the signature length for one size partition.
 
         With ``load`` other hashes per bin, a shared shingle is the least of its bin with the chance
-        (1 - exp(-load)) / load. A match is missed only if that fails for every shared shingle.
+        (1 - exp(-load)) / load. A match is missed only if that fails for all ``n_shared`` of them.
         """
-        shared = max(1, math.floor(self.threshold * item_size))
         for bits in range(1, 63):
-            load = (2**partition + item_size) / 2**bits
-            if (1 + math.expm1(-load) / load) ** shared <= self.miss_rate:
+            load = 2**partition / self.threshold / 2**bits
+            if (1 + math.expm1(-load) / load) ** n_shared <= self.miss_rate:
                 return bits
         return 63
 
-    def _signatures(self, sets: DataFrame, key: str, shortest_item: int) -> DataFrame:
-        """A ``bucket`` per filled bin of each row's ascending ``shingles``, by ``partition``."""
-        shifts = F.lit([64 - self.bin_bits(p, shortest_item) for p in range(_PARTITIONS)])
-        least_of_each_bin = F.expr(
-            "filter(shingles, (value, i) ->"
-            " i = 0 OR shiftright(value, shift) != shiftright(get(shingles, i - 1), shift))"
-        )
-        return (
-            sets.withColumn("shift", shifts[F.col("partition")])
-            .select(key, "partition", F.explode(least_of_each_bin).alias("least"))
-            .select(key, F.xxhash64("partition", "least").alias("bucket"))
+    def _indexed(self, item_sets: DataFrame) -> DataFrame:
+        """Each item's ``size``, rarest ``shingles``, and the ``n_shared`` of those in a match."""
+        members = item_sets.selectExpr("item_key", "explode(shingles) AS shingle")
+        common = members.groupBy("shingle").count().where(F.col("count") > _COMMON_ITEMS)
+        n_spare = f"size(by_rarity) - greatest(floor({self.threshold}D * size(by_rarity)), 1)"
+        return write_out(
+            Lookup(common, ["shingle"])
+            .attach_to(members, "item_key", "left")
+            .groupBy("item_key")
+            .agg(
+                F.expr("sort_array(collect_list(struct(`count`, shingle))).shingle AS by_rarity"),
+                F.expr("count_if(`count` IS NULL) AS n_rare"),
+            )
+            .withColumn("n_spare", F.expr(n_spare))
+            .withColumn("n_kept", F.expr("int(greatest(n_rare, n_spare + 1))"))
+            .selectExpr(
+                "item_key",
+                "size(by_rarity) AS size",
+                "sort_array(slice(by_rarity, 1, n_kept)) AS shingles",
+                "n_kept - n_spare AS n_shared",
+            )
         )
 
+    def _signature(self, n_shared: int) -> Column:
+        """A bucket per filled bin of a row's ascending ``shingles``, by its ``partition``."""
+        shifts = F.lit([64 - self.bin_bits(p, n_shared) for p in range(_PARTITIONS)])
+
+        def least_of_each_bin(shift: Column) -> Column:
+            def opens_bin(value: Column, place: Column) -> Column:
+                change = value.bitwiseXOR(F.get("shingles", place - 1))
+                return (place == 0) | (F.call_function("shiftright", change, shift) != 0)
+
+            return F.filter("shingles", opens_bin)
+
+        return _buckets(bound(shifts[F.col("partition")], least_of_each_bin), F.col("partition"))
+
     def _candidates(self, docs: DataFrame, item_sets: DataFrame, widths: list[int]) -> DataFrame:
-        """Distinct (``row_key``, ``item_key``) pairs whose signatures agree somewhere."""
-        shortest = item_sets.agg(F.min(F.size("shingles"))).first()[0] or 1
-        where_they_fit = item_sets.withColumn(
-            "partition", F.explode(F.sequence(F.lit(0), F.lit(_PARTITIONS - 1)))
-        ).where(F.pow(2, "partition") / F.size("shingles") >= self.threshold)
+        """Distinct (``row_key``, ``item_key``) pairs that have a bucket in common."""
+        items, is_signed = self._indexed(item_sets), F.col("n_shared") >= _FEWEST_SIGNED
+        n_shared, any_unsigned = items.agg(
+            F.min(F.when(is_signed, F.col("n_shared"))), F.bool_or(~is_signed)
+        ).first()
+        signature = self._signature(n_shared) if n_shared else F.array().cast("array<bigint>")
+        as_they_are = _buckets(F.col("shingles"), F.lit(_UNSIGNED))
+
         # A text has at most one word for every two bytes, so later partitions are empty.
         longest = docs.agg(F.max(F.octet_length("text"))).first()[0] or 0
-        most_shingles = len(widths) * (longest // 2 + 1)
-        in_use = where_they_fit.where(F.col("partition") <= (most_shingles - 1).bit_length())
-        index = Lookup(self._signatures(in_use, "item_key", shortest), ["bucket"])
+        last = min((len(widths) * (longest // 2 + 1) - 1).bit_length(), _PARTITIONS - 1)
+        signed = (
+            items.where(is_signed)
+            .withColumn("partition", F.explode(F.sequence(F.lit(0), F.lit(last))))
+            .where(F.pow(2, "partition") / F.col("size") >= self.threshold)
+            .select("item_key", F.explode(signature).alias("bucket"))
+        )
+        unsigned = items.where(~is_signed).select("item_key", F.explode(as_they_are))
+        index = Lookup(signed.union(unsigned), ["bucket"])
 
         doc_sets = docs.select(
             _row_key().alias("row_key"), _document_shingles(widths).alias("shingles")
         ).withColumn("partition", F.expr("int(ceil(log2(greatest(size(shingles), 1))))"))
-        hits = index.attach_to(self._signatures(doc_sets, "row_key", shortest), "row_key")
-        return hits.select("row_key", "item_key").distinct()
+        buckets = F.concat(signature, as_they_are) if any_unsigned else signature
+        hits = doc_sets.select("row_key", F.explode(buckets).alias("bucket"))
+        return index.attach_to(hits, "row_key").select("row_key", "item_key").distinct()
 
     def _verified(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        width = F.least(F.size(shingle_hashes("text", 1)), F.lit(self.width)).alias("width")
+        width = F.least(_n_words(), F.lit(self.width)).alias("width")
         item_sets = write_out(
             items.select("item_id", shingle_set("text", self.width).alias("shingles"), width)
             .distinct()

@@ -75,6 +75,40 @@ def test_short_items_are_found_inside_longer_documents(frame):
     assert sorted(connection.sql(queries.BENCHMARK_LEAKS_SQL).fetchall()) == expected
 
 
+def test_a_one_word_answer_is_reported_but_removes_nothing_unless_asked(frame, caplog):
+    docs = frame(DOCS, [(1, f"a {prose(1, 40)}"), (2, f"a {ITEMS[0][1]}"), (3, prose(3, 40))])
+    items = frame(ITEM_SCHEMA, [ITEMS[0], (50, "A"), (51, None)])
+    search = ContainmentSearch()
+    assert rows_of(search.clean(docs, items), "doc_id") == [(1,), (3,)]
+    assert rows_of(search.too_short(items)) == [(50, "A")] and "1 benchmark items" in caplog.text
+    assert rows_of(ContainmentSearch(min_item_words=1).clean(docs, items), "doc_id") == [(3,)]
+
+
+def test_a_shared_template_makes_no_candidates_and_costs_no_recall(frame, monkeypatch):
+    find, seen = ContainmentSearch._candidates, {}
+
+    def counted(*arguments):
+        seen["n_candidates"] = (candidates := find(*arguments)).count()
+        return candidates
+
+    def noted(search, n_shared, sign=ContainmentSearch._signature):
+        seen["signed_for"] = n_shared
+        return sign(search, n_shared)
+
+    monkeypatch.setattr(ContainmentSearch, "_candidates", counted)
+    monkeypatch.setattr(ContainmentSearch, "_signature", noted)
+    template = "which of the following is true"
+    items = [(n, f"{template} {prose(2000 + n, 18)}") for n in range(500)]
+    # Every other document has just 16 of an item's 20 shingles; the others have only the template.
+    held = (" ".join(item.split()[: 6 if n % 2 else 20]) for n, item in items)
+    docs = [(n, f"{prose(n, n)} {part} end {prose(-n, 30)}") for n, part in enumerate(held)]
+    benchmark = frame(ITEM_SCHEMA, [*items, (999, "an item of five words")])
+    found = rows_of(ContainmentSearch().matches(frame(DOCS, docs), benchmark), "doc_id", "item_id")
+    assert {*found} <= {(n, n) for n in range(0, 500, 2)} and len(found) >= 248
+    # Of the 250,000 pairs, a few more are candidates because their items start with one word.
+    assert seen["n_candidates"] < 300 and seen["signed_for"] >= 13
+
+
 def test_empty_tables_match_nothing(frame):
     assert ContainmentSearch().matches(frame(DOCS, []), frame(ITEM_SCHEMA, ITEMS)).isEmpty()
     assert ContainmentSearch().clean(frame(DOCS, ROWS), frame(ITEM_SCHEMA, [])).count() == len(ROWS)
