@@ -1,7 +1,8 @@
 """A toxicity score: gradient-boosted trees over dense text features, calibrated isotonically.
 
 Only the text goes into a score. Besides a small English seed list, the lexicon is learned from the
-labelled examples, so it covers whatever languages and slang they do.
+labelled examples, so it covers whatever languages and slang they do. It keeps every term with a
+weight. It is measured, and if it is too large to broadcast, each text is joined with its own terms.
 """
 
 import math
@@ -10,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.text import Words, map_texts, text_chunks, whole_text
+from candleworks.llm.tallies import tally
+from candleworks.llm.text import Words, text_chunks, whole_text
 from candleworks.llm.toxicity_features import Lexicon, dense_features, terms_by_kind
+from candleworks.operators.joins import salted_join
+from candleworks.operators.key_sets import KeySet
 from candleworks.scratch import write_out
 
 # An example's features use a lexicon learned from the other folds. Otherwise every rare word of a
@@ -31,13 +34,18 @@ _CALIBRATING = "fold < 3"
 # A toxic term is taken to occur in toxic texts this often, and such terms to be this rare.
 _TERM_PURITY, _TERM_PRIOR = 0.9, 0.003
 
+# A term whose log-odds of being toxic are no higher than this has no weight.
+_NEGLIGIBLE = -3
+
+_TERM = ["kind", "term"]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """What :func:`fit_toxicity` learned. Without trees, every text scores ``base_rate``."""
 
     base_rate: float
-    lexicon: Broadcast | None = None
+    lexicon: KeySet | None = None
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
@@ -48,28 +56,21 @@ class ToxicityModel:
         """
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
-        lexicon = self.lexicon
-        features = map_texts(
-            lambda texts: _as_rows(dense_features(texts, Lexicon(*lexicon.value))), "array<double>"
-        )
-        scored = self.trees.transform(
-            docs.select("doc_id", array_to_vector(features).alias("features"))
-        )
+        texts = docs.select("doc_id", whole_text().alias("text"), F.lit(_FOLDS).alias("fold"))
+        described = _with_features(texts, self.lexicon)
+        scored = self.trees.transform(described.withColumn("features", array_to_vector("features")))
         return self.calibration.transform(scored).select("doc_id", "score")
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_terms: int = 20_000,
-    n_trees: int = 25,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, n_trees: int = 25
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` ids of ``labels`` (``doc_id``, ``toxic``), by hash.
 
-    The lexicon keeps the ``max_terms`` most telling terms. Null ids and labels are skipped, and an
-    id with contradicting labels counts as toxic. Unless both classes have examples, the model
-    gives every text the share of toxic ones, or 0 if there are none at all.
+    Null ids and labels are skipped, and an id with contradicting labels counts as toxic. Unless
+    both classes have examples, the model gives every text the share of toxic ones, or 0 if there
+    are none at all. Three tenths of the examples are kept for calibration. If that leaves either
+    part without a class, all examples serve both purposes, and scores are then too confident.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     chosen = write_out(
@@ -80,7 +81,7 @@ def fit_toxicity(
     examples = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("text", "label", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"))
+        .select("doc_id", "text", "label", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"))
     )
     classes = examples.groupBy("label", F.expr(_CALIBRATING)).count().collect()
     base_rate = sum(row["count"] * row["label"] for row in classes) / max(
@@ -89,9 +90,7 @@ def fit_toxicity(
     if base_rate in (0, 1):
         return ToxicityModel(base_rate)
 
-    lexicon = docs.sparkSession.sparkContext.broadcast(
-        tuple(_learn_lexicon(examples, base_rate, max_terms))
-    )
+    lexicon = _learn_lexicon(examples, base_rate)
     table = _feature_table(examples, lexicon)
     can_hold_out = len(classes) == 4
     trees = GBTClassifier(
@@ -108,16 +107,57 @@ def _as_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _feature_table(examples: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """The out-of-fold ``features`` of each distinct example, with its ``label`` and ``fold``."""
+def _as_lexicon(entries: pa.StructArray) -> Lexicon:
+    kinds, terms, weights = entries.flatten()
+    return Lexicon(kinds.to_numpy(), terms, weights.flatten().to_numpy().reshape(-1, _FOLDS + 1).T)
+
+
+def _terms_of_texts(texts: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """Per kind, the distinct terms, and the distinct pairs of a term's and a text's number."""
+    words = Words(texts)
+    for kind, terms in enumerate(terms_by_kind(words.vocabulary)):
+        encoded = terms.dictionary_encode()
+        term, text, _ = tally(encoded.indices.to_numpy()[words.codes], words.text_index())
+        yield kind, encoded.dictionary, term, text
+
+
+def _with_own_entries(texts: DataFrame, lexicon: KeySet) -> DataFrame:
+    """Add the lexicon's ``entries`` for the terms of each text. Frequent terms are salted."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            for kind, terms, term, text in _terms_of_texts(chunk["text"]):
+                found = {"kind": np.full(len(term), kind), "term": terms.take(term)}
+                yield pa.record_batch(found | {"key": chunk["key"].take(text)})
+
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    terms = keyed.select("key", "text").mapInArrow(list_terms, "kind long, term string, key long")
+    known = salted_join(lexicon.sift(terms).distinct(), lexicon.table, _TERM, spread_by="key")
+    entries = known.groupBy("key").agg(F.collect_list(F.struct(*_TERM, "weights")).alias("entries"))
+    return salted_join(keyed, entries, ["key"], spread_by="doc_id", how="left")
+
+
+def _with_features(texts: DataFrame, lexicon: KeySet) -> DataFrame:
+    """Replace ``text`` by its ``features``, under the weights learned without its ``fold``."""
+    carried = texts.drop("text").schema
+    if lexicon.is_small:
+        entries = lexicon.table.toArrow().to_struct_array().combine_chunks()
+        whole = texts.sparkSession.sparkContext.broadcast(_as_lexicon(entries))
+    else:
+        whole, texts = None, _with_own_entries(texts, lexicon)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            folds = chunk["fold"].to_numpy()
-            matrix = dense_features(chunk["text"], Lexicon(*lexicon.value), folds)
-            yield chunk.drop_columns("text").append_column("features", _as_rows(matrix))
+            terms = whole.value if whole else _as_lexicon(chunk["entries"].flatten())
+            matrix = dense_features(chunk["text"], terms, chunk["fold"].to_numpy())
+            yield chunk.select(carried.names).append_column("features", _as_rows(matrix))
+
+    return texts.mapInArrow(describe, f"{carried.toDDL()}, features array<double>")
+
 
-    table = examples.mapInArrow(describe, "label int, fold int, features array<double>")
+def _feature_table(examples: DataFrame, lexicon: KeySet) -> DataFrame:
+    """The out-of-fold ``features`` of each distinct example, with its ``label`` and ``fold``."""
+    table = _with_features(examples, lexicon).drop("doc_id")
     # The trees pass over this bounded table a hundred times, so it is kept in few, fixed pieces.
     in_order = table.distinct().repartition(2, "features").sortWithinPartitions(*table.columns)
     return write_out(in_order).coalesce(2).withColumn("features", array_to_vector("features"))
@@ -126,41 +166,33 @@ def _feature_table(examples: DataFrame, lexicon: Broadcast) -> DataFrame:
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a chunk's texts each term occurs, per cell: a fold and a label."""
     for chunk in text_chunks(batches):
-        words = Words(chunk["text"])
         cell_of_text = 2 * chunk["fold"].to_numpy() + chunk["label"].to_numpy()
-        for kind, terms in enumerate(terms_by_kind(words.vocabulary)):
-            encoded = terms.dictionary_encode()
-            term_of_word = encoded.indices.to_numpy().astype(np.int64)[words.codes]
-            pairs = np.sort(term_of_word * len(chunk) + words.text_index())
-            term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(chunk))
-            n_terms, n_cells = len(encoded.dictionary), 2 * _FOLDS
+        for kind, terms, term, text in _terms_of_texts(chunk["text"]):
+            n_terms, n_cells = len(terms), 2 * _FOLDS
             counts = np.bincount(cell_of_text[text] * n_terms + term, minlength=n_cells * n_terms)
             cells = {f"n{cell}": row for cell, row in enumerate(counts.reshape(n_cells, n_terms))}
-            yield pa.record_batch(
-                {"kind": np.full(n_terms, kind), "term": encoded.dictionary, **cells}
-            )
+            yield pa.record_batch({"kind": np.full(n_terms, kind), "term": terms, **cells})
+
 
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> KeySet:
+    """Weigh each term by the chance that it is toxic rather than unrelated to the label.
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    """Weigh each term by the chance that it is toxic rather than unrelated to the label."""
+    Its ``weights`` are learned without each fold in turn, and last from all folds.
+    """
     purity = base_rate + (1 - base_rate) * _TERM_PURITY
     for_toxic, for_clean = math.log(purity / base_rate), math.log((1 - purity) / (1 - base_rate))
     cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
-    n_toxic, n_clean = F.expr(" + ".join(cells[1::2])), F.expr(" + ".join(cells[::2]))
-    evidence = n_toxic * for_toxic + n_clean * for_clean
     schema = ", ".join(["kind long", "term string", *(f"{cell} long" for cell in cells)])
-    best = (
+    by_fold = zip(cells[::2], cells[1::2])
+    evidence = [f"{clean} * {for_clean}D + {toxic} * {for_toxic}D" for clean, toxic in by_fold]
+    log_odds = f"transform(array({', '.join(evidence)}, 0D), left_out -> total - left_out)"
+    weights = f"transform({log_odds}, odds -> if(odds > {_NEGLIGIBLE}, 1 / (1 + exp(-odds)), 0))"
+    weighted = (
         examples.mapInArrow(_term_counts, schema)
-        .groupBy("kind", "term")
+        .groupBy(*_TERM)
         .agg(*(F.sum(cell).alias(cell) for cell in cells))
-        # The margin keeps terms that only a clean example in the left-out fold speaks against.
-        .where((F.col("term") != "") & (n_toxic > 1) & (evidence > 2 * for_clean))
-        .orderBy(evidence.desc(), "kind", "term")
-        .limit(max_terms)
-        .toArrow()
+        .where(f"term != '' AND {' + '.join(cells[1::2])} > 1")
+        .withColumn("total", F.expr(" + ".join(evidence)) + math.log(_TERM_PRIOR))
+        .selectExpr(*_TERM, f"{weights} AS weights")
     )
-    counts = np.array([best[cell].to_numpy() for cell in cells]).reshape(_FOLDS, 2, len(best))
-    by_fold = counts[:, 1] * for_toxic + counts[:, 0] * for_clean
-    log_odds = np.vstack([by_fold.sum(0) - by_fold, by_fold.sum(0)]) + math.log(_TERM_PRIOR)
-    weights = np.where(log_odds > -3, 1 / (1 + np.exp(-log_odds.clip(-3))), 0)
-    return Lexicon(best["kind"].to_numpy(), best["term"].combine_chunks(), weights)
+    return KeySet(weighted.where("array_max(weights) > 0"), _TERM)

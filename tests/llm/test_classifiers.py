@@ -58,6 +58,16 @@ def test_toxic_words_are_learned_and_odd_rows_are_scored(frame):
     assert {doc_id for doc_id, score in scores if score >= 0.7} == {*range(0, 600, 5), None}
 
 
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_scores(frame, monkeypatch):
+    texts = [with_slurs(n) if n % 5 == 0 else prose(n, 120) for n in range(200)]
+    docs = frame(DOCS, [*enumerate([*texts, *ODD_TEXTS]), (None, texts[5]), (5, texts[5])])
+    model = fit_toxicity(docs, frame(LABELS, [(n, int(n % 5 == 0)) for n in range(150)]), n_trees=3)
+    scores = rows_of(model.score(docs))
+    assert {("grobnik",), ("flarp",), ("zwonk",)} < {*rows_of(model.lexicon.table, "term")}
+    monkeypatch.setattr(model.lexicon, "is_small", False)
+    assert rows_of(model.score(docs)) == scores and scores[0][1] > 0.7
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(0, 0)], 0), ([(0, 1), (1, 1)], 1)])
 def test_without_both_classes_every_text_gets_the_base_rate(frame, labels, score):
     docs = frame(DOCS, list(enumerate(ODD_TEXTS)))
