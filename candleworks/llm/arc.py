@@ -9,8 +9,8 @@ that many bytes. It has no id, type or digest, so those are derived:
 * The 14-digit date becomes an ISO one. An impossible date becomes that of the record before.
 
 Damage never stops a conversion and is never silent. Lines that belong to no record, and the news of
-an unreadable rest, become ``metadata`` records about the file. A record that ends before its
-declared length is marked as truncated.
+an unreadable rest, become ``metadata`` records about the file. A record whose length doesn't lead
+to the next one is marked as truncated, and gives back any records that it would have swallowed.
 """
 
 import re
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm.archive_files import UNREADABLE, parse_files, read_up_to, write_files
+from candleworks.llm.archive_files import UNREADABLE, parse_files, write_files
 from candleworks.llm.warc import (
     HTTP_RESPONSE,
     SAME_PAYLOAD,
@@ -36,6 +36,7 @@ from candleworks.llm.warc import (
     warc_record,
 )
 from candleworks.operators.joins import Lookup
+from candleworks.scratch import write_out
 
 # Header lines by version. Version 2 adds result code, checksum, location, offset and file name.
 # Old crawlers wrote spaces into URLs and content types, and dates without seconds.
@@ -64,6 +65,9 @@ _CAPTURES = pa.schema(
         "payload": pa.binary(),
     }
 )
+_ORIGINAL = pa.struct(dict.fromkeys(("record_id", "url", "date"), pa.string()))
+
+_READ_BYTES = 1 << 16
 
 
 class _Entry(NamedTuple):
@@ -72,6 +76,7 @@ class _Entry(NamedTuple):
     offset: int
     header: re.Match[bytes] | None
     block: bytes
+    is_truncated: bool = False
 
 
 def read_arc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
@@ -90,63 +95,136 @@ def convert_to_warc(
 
     Of all whole responses with the same payload of at least ``min_revisit_bytes``, the first by
     ``precedence``, an expression over :func:`read_arc`'s columns with nulls last, keeps it; ties
-    go by file and offset. The others become ``revisit`` records. The input is read twice, so that
-    finding them shuffles only digests. Empty files and folders give no records.
+    go by file and offset. The others become ``revisit`` records. The input is read twice: finding
+    them shuffles only digests, and each file is then told which of its records they are. So every
+    file's records stay together and in order. Empty files and folders give no records.
     """
-    can_revisit = F.expr(
-        f"record_type = 'response' AND NOT is_truncated AND payload_bytes >= {min_revisit_bytes}"
-    )
-    originals = (
+    digests = write_out(
         read_arc(spark, arc_folder, with_payloads=False)
-        .where(can_revisit)
+        .where("record_type = 'response' AND NOT is_truncated")
+        .where(F.col("payload_bytes") >= min_revisit_bytes)
         .withColumn("rank", F.coalesce(precedence))
-        .groupBy(F.col("payload_digest").alias("key"))
+        .select("payload_digest", "rank", "file", "offset", *_ORIGINAL.names)
+    )
+    originals = (
+        digests.groupBy("payload_digest")
         .agg(
             F.expr("min(struct(rank IS NULL, rank, file, offset, record_id, url, date)) AS first"),
             F.count("*").alias("n"),
         )
         .where("n > 1")
-        .selectExpr("key", "struct(first.record_id, first.url, first.date) AS original")
+        .selectExpr("payload_digest", "struct(first.record_id, first.url, first.date) AS original")
     )
-    keyed = read_arc(spark, arc_folder).withColumn(
-        "key", F.when(can_revisit, F.col("payload_digest")).otherwise(F.col("record_id"))
+    revisits = (
+        Lookup(originals, ["payload_digest"])
+        .attach_to(digests, "record_id")
+        .where("record_id != original.record_id")
+        .groupBy(F.col("file").alias("path"))
+        .agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
     )
-    captures = Lookup(originals, ["key"]).attach_to(keyed, "record_id", "left")
+
+    def decided(path: str, stream: BinaryIO, revisits: list[dict] | None) -> Iterator[tuple]:
+        original_at = {revisit["offset"]: revisit["original"] for revisit in revisits or []}
+        return ((*row, original_at.get(row[1])) for row in _captures(True, path, stream))
+
+    schema = _CAPTURES.append(pa.field("original", _ORIGINAL))
+    captures = parse_files(spark, arc_folder, "arc", decided, schema, revisits)
     write_files(captures, partial(map, _as_warc), warc_folder, "warc")
 
 
-def _entries(stream: BinaryIO) -> Iterator[_Entry]:
-    """Follow the declared lengths, and after damage look line by line for the next header."""
-    pattern, offset, stray = _HEADERS[b"1"], 0, bytearray()
-    try:
-        for line in stream:
-            # A version block states its version only inside, but its length is always last.
-            opens_file = line.startswith(b"filedesc:")
-            header = (_HEADERS[b"1"] if opens_file else pattern).fullmatch(line)
-            if not header:
-                stray += line
-                offset += len(line)
-                continue
+class _ArcFile:
+    """Reads an ARC file's entries. A *place* counts bytes from the first that isn't yet taken."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._pattern = stream, _HEADERS[b"1"]
+        self._ahead, self._offset = bytearray(), 0
+        self._error: Exception | None = None
+
+    def entries(self) -> Iterator[_Entry]:
+        """Follow the declared lengths, and after damage look line by line for the next header."""
+        while True:
+            offset, stray = self._offset, bytearray()
+            while not (header := self._header_at(0)) and (line := self._line_at(0)):
+                stray += self._take(len(line))
+            if self._error and not header:
+                stray[:0] = f"\nThe rest of this file is unreadable: {self._error}".encode()
             if stray.strip():
-                yield _Entry(offset - len(stray), None, bytes(stray))
-            stray.clear()
-            block = read_up_to(stream, int(header["length"]))
-            if opens_file:
-                pattern = _HEADERS.get(block[:1], pattern)
-                header = pattern.fullmatch(line) or header
-            yield _Entry(offset, header, block)
-            offset += len(line) + len(block)
-    except UNREADABLE as error:
-        note = f"The rest of this file is unreadable: {error}".encode()
-        yield _Entry(offset - len(stray), None, bytes(stray) + note)
-    else:
-        if stray.strip():
-            yield _Entry(offset - len(stray), None, bytes(stray))
+                yield _Entry(offset, None, bytes(stray))
+            if not header:
+                return
+            yield self._record(header)
+
+    def _record(self, header: re.Match[bytes]) -> _Entry:
+        offset, line, length = self._offset, self._take(header.end()), int(header["length"])
+        if line.startswith(b"filedesc:"):
+            self._pattern = _HEADERS.get(self._line_at(0)[:1], self._pattern)
+            header = self._pattern.fullmatch(line) or header
+        if self._border_from(length) is not None:
+            return _Entry(offset, header, self._take(length))
+        if (start := self._first_swallowed(length)) is not None:
+            return _Entry(offset, header, self._take(start).removesuffix(b"\n"), True)
+        # If the block ends with its line, the fault lies in what follows it.
+        ends_well = self._line_at(length).isspace() or self._header_at(length)
+        return _Entry(offset, header, self._take(length), not ends_well)
+
+    def _first_swallowed(self, length: int) -> int | None:
+        """The first place in a block from which sound records lead out of it."""
+        start, tried = 0, set()
+        while start < length and (line := self._line_at(start)):
+            place = start
+            while place not in tried and (header := self._header_at(place)):
+                tried.add(place)
+                place = self._border_from(place + header.end() + int(header["length"]))
+                if place is None:
+                    break
+                if place >= length or not self._reaches(place):
+                    return start
+            start += len(line)
+        return None
+
+    def _border_from(self, place: int) -> int | None:
+        """Where the next record starts or the file ends, if only blank lines come before."""
+        if not self._reaches(place - 1):
+            return None
+        while (line := self._line_at(place)).isspace():
+            place += len(line)
+        starts_line = place == 0 or self._ahead[place - 1] == ord("\n")
+        return place if not line or (starts_line and self._header_at(place)) else None
+
+    def _header_at(self, place: int) -> re.Match[bytes] | None:
+        line = self._line_at(place)
+        # A version block states its version only inside, but its length is always last.
+        return (_HEADERS[b"1"] if line.startswith(b"filedesc:") else self._pattern).fullmatch(line)
+
+    def _line_at(self, place: int) -> bytes:
+        searched = place
+        while self._reaches(searched):
+            if end := self._ahead.find(b"\n", searched) + 1:
+                return bytes(self._ahead[place:end])
+            searched = len(self._ahead)
+        return bytes(self._ahead[place:])
+
+    def _reaches(self, place: int) -> bool:
+        """Read ahead, and tell whether the file has a readable byte at this place."""
+        try:
+            while len(self._ahead) <= place and not self._error:
+                if not (part := self._stream.read1(_READ_BYTES)):
+                    break
+                self._ahead += part
+        except UNREADABLE as error:
+            self._error = error
+        return len(self._ahead) > place
+
+    def _take(self, length: int) -> bytes:
+        taken = bytes(self._ahead[:length])
+        del self._ahead[:length]
+        self._offset += len(taken)
+        return taken
 
 
 def _captures(with_payloads: bool, path: str, stream: BinaryIO) -> Iterator[tuple]:
     date = "1970-01-01T00:00:00Z"
-    for offset, header, block in _entries(stream):
+    for offset, header, block, is_truncated in _ArcFile(stream).entries():
         kind, url, ip, content_type = "metadata", path, None, "text/plain"
         head, payload = b"", block
         if header:
@@ -168,7 +246,7 @@ def _captures(with_payloads: bool, path: str, stream: BinaryIO) -> Iterator[tupl
             ip,
             date,
             content_type,
-            bool(header) and len(block) < int(header["length"]),
+            is_truncated,
             len(payload),
             labelled_digest(payload),
             head,
@@ -189,7 +267,7 @@ def _as_warc(capture: dict) -> bytes:
         "WARC-Truncated": "unspecified" if capture["is_truncated"] else None,
         "Content-Type": capture["content_type"],
     }
-    if original is None or original["record_id"] == capture["record_id"]:
+    if original is None:
         return warc_record(fields, capture["head"] + capture["payload"])
     fields |= {
         "WARC-Type": "revisit",

@@ -1,19 +1,24 @@
-"""Web archives as files, read and written by Spark's own sources on any of its file systems.
+"""Web archives as files, listed and written by Spark's own sources on any of its file systems.
 
-A task holds one file's compressed bytes at a time, so a file must be under 2 GB. Both ARC and WARC
-files are by convention well below that.
+Tasks are given paths, and stream each file through Arrow. Only where Arrow can't reach the folder
+does Spark hand them whole files, which must then be well under 2 GB.
 """
 
 import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from candleworks.operators.joins import Lookup
+from candleworks.session import task_count
 from candleworks.sources.files import Location
 
 # What reading a stream raises when its compression is damaged or cut off.
@@ -21,6 +26,9 @@ UNREADABLE = (EOFError, gzip.BadGzipFile, zlib.error)
 
 _BATCH_BYTES = 4 << 20
 
+# A task is given files of about this size together.
+_TASK_BYTES = 256 << 20
+
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
@@ -47,32 +55,58 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
+def _reach_from_tasks(folder: Location) -> tuple[arrow_fs.FileSystem, str] | None:
+    try:
+        system, prefix = folder.for_tasks()
+        is_there = system.get_file_info(prefix).type != arrow_fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return None
+    return (system, prefix) if is_there else None
+
+
 def parse_files(
     spark: SparkSession,
     folder: str,
     extension: str,
-    parse: Callable[[str, BinaryIO], Iterable[tuple]],
+    parse: Callable[..., Iterable[tuple]],
     schema: pa.Schema,
+    notes: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that ``parse`` makes of each file's path and content, gzipped or not."""
+    """The rows that ``parse`` makes of each file's ``path`` and ``stream``, gzipped or not.
+
+    ``notes`` has up to one row per ``path``, whose other columns ``parse`` gets too. A file's rows
+    come out of one task, together and in order.
+    """
+    root = Location(spark, folder)
+    reach, root_length = _reach_from_tasks(root), len(str(root))
+
+    def opened(file: dict) -> BinaryIO:
+        if reach is None:
+            return io.BytesIO(file.pop("content"))
+        system, prefix = reach
+        return system.open_input_stream(prefix + file["path"][root_length:], compression=None)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                raw = content.as_py()
-                stream = io.BytesIO(raw)
-                is_gzipped = raw.startswith(_EMPTY_MEMBER[:2])
-                yield from parse(path.as_py(), gzip.open(stream) if is_gzipped else stream)
-
-    files = spark.read.load(
-        Location(spark, folder).as_pattern(),
+            for (file,) in (batch.slice(row, 1).to_pylist() for row in range(len(batch))):
+                with io.BufferedReader(opened(file), _BATCH_BYTES) as stream:
+                    is_gzipped = stream.peek(2).startswith(_EMPTY_MEMBER[:2])
+                    yield from parse(stream=gzip.open(stream) if is_gzipped else stream, **file)
+
+    listed = spark.read.load(
+        root.as_pattern(),
         format="binaryFile",
         pathGlobFilter=f"*.{{{extension},{extension}.gz}}",
         recursiveFileLookup=True,
     )
-    return files.select("path", "content").mapInArrow(
-        lambda batches: in_batches(rows(batches), schema), from_arrow_schema(schema)
-    )
+    files = listed.select("path") if reach else listed.select("path", "content")
+    if notes is not None:
+        files = Lookup(notes, ["path"]).attach_to(files, None, "left")
+    if reach:
+        (size,) = listed.agg(F.sum("length")).first()
+        n_tasks = max((size or 0) // _TASK_BYTES, task_count(spark))
+        files = files.repartitionByRange(n_tasks, "path").sortWithinPartitions("path")
+    return files.mapInArrow(lambda some: in_batches(rows(some), schema), from_arrow_schema(schema))
 
 
 def write_files(
@@ -99,6 +133,6 @@ def write_files(
         .selectExpr("string(member)")
         .write.text(folder, compression="none", lineSep="\0")
     )
-    for file in Location(rows.sparkSession, folder).children():
-        if str(file).endswith(".txt"):
-            file.rename(f"{str(file).removesuffix('txt')}{extension}.gz")
+    written = (f for f in Location(rows.sparkSession, folder).children() if f.name.endswith(".txt"))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda f: f.rename(f"{str(f).removesuffix('txt')}{extension}.gz"), written))

@@ -6,9 +6,12 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks.llm.archive_files import UNREADABLE, parse_files, read_up_to
+from candleworks.operators.joins import balanced_join
+from candleworks.scratch import write_out
 
 HTTP_RESPONSE = "application/http;msgtype=response"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -60,6 +63,33 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return parse_files(spark, folder, "warc", _rows, _RECORDS)
 
 
+def resolve_revisits(records: DataFrame, capture_id: Column | str = "record_id") -> DataFrame:
+    """Describe the full payload of every response and revisit among :func:`read_warc`'s records.
+
+    The result has ``capture_id``, an expression over a record; ``payload_bytes``; the bare
+    ``payload_digest``; ``record_type``; and ``refers_to``, the id of a revisit's response. That id
+    and the size are null if the response isn't among the records. No payload is shuffled.
+    """
+    summaries = write_out(
+        records.select(
+            F.coalesce(capture_id).alias("capture_id"),
+            F.expr("bigint(octet_length(payload)) AS payload_bytes"),
+            F.expr("substring_index(payload_digest, ':', -1) AS payload_digest"),
+            "record_type",
+            F.coalesce("refers_to", "record_id").alias("holder"),
+        )
+    )
+    responses = summaries.where("record_type = 'response'")
+    revisits = balanced_join(
+        summaries.where("record_type = 'revisit'").drop("payload_bytes"),
+        responses.selectExpr("holder", "payload_bytes", "capture_id AS refers_to"),
+        ["holder"],
+        "capture_id",
+        "left",
+    )
+    return responses.unionByName(revisits, allowMissingColumns=True).drop("holder")
+
+
 def _rows(path: str, stream: BinaryIO) -> Iterator[tuple]:
     try:
         for fields, block in _records(stream):

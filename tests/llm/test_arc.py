@@ -2,13 +2,15 @@
 
 import gzip
 import hashlib
+import re
 import zlib
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
+from candleworks.llm import archive_files
 from candleworks.llm.arc import convert_to_warc, read_arc
-from candleworks.llm.warc import read_warc, warc_record
+from candleworks.llm.warc import read_warc, resolve_revisits, warc_record
 from candleworks.operators import joins
 from tests.comparison import rows_of
 
@@ -91,6 +93,50 @@ def test_damage_is_recorded_and_spares_the_records_around_it(convert):
     ]
 
 
+def test_a_wrong_length_is_marked_and_spares_the_records_after_it(spark, tmp_path):
+    block = HEAD + b"first line\nsecond line"
+    others = [record(f"http://{n}.example/", HEAD + PAYLOAD[: 9 * n]) for n in range(3)]
+    errors = [-5, 3, 20, 70, 130, 200, 10**15]
+    for error in errors:
+        declared = record("http://wrong.example/", block).partition(b"\n")[0].rpartition(b" ")[0]
+        wrong = b"%b %d\n%b\n" % (declared, len(block) + error, block)
+        (tmp_path / f"{error}.arc").write_bytes(b"".join([opening(1), wrong, *others]))
+    found = read_arc(spark, str(tmp_path)).where("record_type = 'response'")
+    assert rows_of(found.groupBy("url", "is_truncated", "payload").count()) == [
+        *((f"http://{n}.example/", False, PAYLOAD[: 9 * n], len(errors)) for n in range(3)),
+        ("http://wrong.example/", True, b"first line\nsecond", 1),
+        ("http://wrong.example/", True, b"first line\nsecond line", len(errors) - 1),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+@pytest.mark.parametrize("is_streamed", [True, False])
+def test_revisits_equal_brute_force_and_every_file_keeps_its_order(
+    convert, tmp_path, monkeypatch, broadcast_bytes, is_streamed
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    if not is_streamed:
+        monkeypatch.setattr(archive_files, "_reach_from_tasks", lambda _: None)
+    payloads = {
+        f"http://{n // 20}.example/{n:02d}": b"%d" % (n % 7) * (98 + n % 3) for n in range(60)
+    }
+    urls = [[url for url in payloads if f"//{file}." in url] for file in range(3)]
+    contents = (opening(1) + b"".join(record(u, HEAD + payloads[u]) for u in some) for some in urls)
+    warc = convert({f"{file}.arc": content for file, content in enumerate(contents)})
+    expected, first_with = [], {}
+    for url, payload in payloads.items():
+        first = first_with.setdefault(payload, url) if len(payload) >= 100 else url
+        verdict = ("response", None) if first == url else ("revisit", first)
+        expected.append((url, len(payload), hashlib.sha256(payload).hexdigest(), *verdict))
+    assert rows_of(resolve_revisits(warc, "url")) == expected
+    runs = []
+    for file in (tmp_path / "warc").glob("*.warc.gz"):
+        before, *parts = gzip.decompress(file.read_bytes()).decode().split("WARC-Type: warcinfo")
+        assert "WARC-Type" not in before
+        runs += [re.findall(r"WARC-Target-URI: (\S+)", part) for part in parts]
+    assert sorted(runs) == urls
+
+
 def test_each_record_is_a_gzip_member_even_a_huge_one(convert, tmp_path):
     huge = record("http://a.example/huge", HEAD + b"a" * (17 << 20))
     warc = convert({"1.arc": opening(1) + huge + record("http://a.example/next", HEAD)})
