@@ -9,12 +9,14 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, groupby
-from operator import attrgetter
+from itertools import batched, chain, groupby, pairwise
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from candleworks.llm.text import text_chunks, whole_text
 from candleworks.llm.tokens import Encoder, share_tokenizer, worker_encoder
 from candleworks.operators.joins import Lookup
+from candleworks.scratch import write_out
 
 # A turn is written as TURN, role, TEXT, text, END. Each marker counts as one token.
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -44,6 +47,12 @@ _WINDOWS = pa.schema(
     }
 )
 
+# The turns from one place to another of a section, and the section ``to`` which they go.
+_ROUTES = pa.schema(
+    dict.fromkeys(("conv_id", "section", "first", "last", "to"), pa.int64())
+    | dict.fromkeys(("is_whole", "is_context", "may_be_system"), pa.bool_())
+)
+
 
 def escape(text: Column) -> Column:
     """Break up every control string in ``text``, reversibly."""
@@ -79,6 +88,17 @@ class _Turn(NamedTuple):
     role: str
     text: str
     n_tokens: int
+    is_system: bool
+
+
+class _Stub(NamedTuple):
+    """What choosing windows needs to know of the turn at a ``place`` of a ``section``."""
+
+    section: int
+    place: int
+    n_tokens: int
+    is_system: bool
+    is_context: bool = False
 
 
 @dataclass(frozen=True)
@@ -89,8 +109,9 @@ class ChatFormatter:
     they leave room for a new turn. No turn is ever cut or dropped: one that doesn't fit beside the
     system turn gets a window of its own, which ``n_tokens`` shows to be over budget.
 
-    A very long conversation is formatted by many tasks, in sections of about ``section_turns``.
-    Each section starts a new window, with the system turn and history like any other.
+    A very long conversation is tokenized and formatted by many tasks, in sections of about
+    ``section_turns``. In between, one pass over nothing but its turns' sizes chooses the windows,
+    so they are the same for any size of section.
     """
 
     budget: int = 2048
@@ -118,70 +139,105 @@ class ChatFormatter:
             whole_text("role").alias("role"),
             whole_text("text").alias("text"),
         )
-        in_order = (
-            self._in_sections(rows)
-            .repartition("conv_id", "section")
-            .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-            .withColumns({"role": escape(F.col("role")), "text": escape(F.col("text"))})
+        sections = self._sections(rows)
+        placed = sections.attach_to(rows.withColumn("block", self._block()), "text", "left")
+        short = _in_order(placed.where("section IS NULL").fillna(0, "section")).selectExpr(
+            "*", "true AS is_whole", "false AS is_context", "true AS may_be_system"
         )
+        if not sections.figures["n_rows"]:
+            return self._formatted(short, shared)
+        long = self._dealt_by_window(_in_order(placed.where("section IS NOT NULL")), shared)
+        return self._formatted(short, shared).union(self._formatted(long, shared))
 
+    def _formatted(self, sections: DataFrame, shared: Broadcast) -> DataFrame:
         def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sections = groupby(_counted_turns(batches, worker_encoder(shared)), attrgetter("key"))
+            turns = _counted_turns(batches, worker_encoder(shared))
             windows = (
                 _render(key, number, *window)
-                for key, section in sections
+                for key, section in groupby(turns, attrgetter("key"))
                 for number, window in enumerate(self._spans(section))
             )
             for some in batched(windows, 256):
                 yield pa.RecordBatch.from_pylist(list(some), _WINDOWS)
 
-        return in_order.mapInArrow(format_sections, from_arrow_schema(_WINDOWS))
+        return sections.mapInArrow(format_sections, from_arrow_schema(_WINDOWS))
 
-    def _in_sections(self, rows: DataFrame) -> DataFrame:
-        """Add ``section``, and copy turns as ``is_context`` to the later sections that need them.
+    def _block(self) -> Column:
+        return F.struct("conv_id", F.expr(f"turn div {self.section_turns} AS number"))
 
-        The layout comes from counts per block of turn numbers, so that texts are shuffled once.
-        """
-        block = F.struct("conv_id", F.expr(f"turn div {self.section_turns} AS number"))
+    def _sections(self, rows: DataFrame) -> Lookup:
+        """The ``section`` of each ``block`` of turn numbers, in conversations that have several."""
         conversation = Window.partitionBy("block.conv_id")
-        so_far = conversation.orderBy(F.asc_nulls_last("block.number"))
-        latest = f"slice(sort_array(collect_set(turn), false), 1, {self.history_turns})"
-        turns_before = F.sum("n").over(so_far) - F.col("n")
+        turns_so_far = F.sum("n").over(conversation.orderBy(F.asc_nulls_last("block.number")))
         layout = (
-            rows.groupBy(block.alias("block"))
-            .agg(F.expr("count(*) AS n"), F.min("turn").alias("low"), F.expr(f"{latest} AS latest"))
-            .withColumn("section", F.floor(turns_before / self.section_turns))
-            .select(
-                "block",
-                "section",
-                "latest",
-                F.lead("section").over(so_far).alias("next_section"),
-                F.min("low").over(conversation).alias("first_turn"),
-                F.max("section").over(conversation).alias("last_section"),
-            )
-            .where("last_section > 0")
+            rows.groupBy(self._block().alias("block"))
+            .agg(F.expr("count(*) AS n"))
+            .withColumn("section", F.floor((turns_so_far - F.col("n")) / self.section_turns))
+            .withColumn("last_section", F.max("section").over(conversation))
         )
-        needed_by = F.expr(
-            "CASE WHEN role = 'system' AND turn = first_turn THEN sequence(0L, last_section)"
-            " WHEN next_section > section AND array_contains(latest, turn)"
-            " THEN array(section, next_section) ELSE array(coalesce(section, 0L)) END"
+        return Lookup(layout.where("last_section > 0").select("block", "section"), ["block"])
+
+    def _dealt_by_window(self, turns: DataFrame, shared: Broadcast) -> DataFrame:
+        """Send each turn to the section where its window opens, and copies to where it recurs."""
+
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n_before = 0
+            for chunk in text_chunks(batches):
+                places = pa.array(np.arange(n_before, n_before := n_before + len(chunk)))
+                sizes = pa.array(_token_counts(chunk, worker_encoder(shared)))
+                yield chunk.append_column("place", places).append_column("n_tokens", sizes)
+
+        schema = f"{turns.schema.toDDL()}, place bigint, n_tokens bigint"
+        numbered = write_out(turns.mapInArrow(number, schema))
+        stub = F.expr("struct(place, n_tokens, role = 'system' AS system)")
+        routes = (
+            numbered.groupBy("conv_id", "section")
+            .agg(F.sort_array(F.collect_list(stub)).alias("turns"))
+            .repartition("conv_id")
+            .sortWithinPartitions("conv_id", "section")
+            .mapInArrow(self._routes, from_arrow_schema(_ROUTES))
         )
+        source = F.struct("conv_id", "section").alias("source")
         return (
-            Lookup(layout, ["block"])
-            .attach_to(rows.withColumn("block", block), "text", "left")
-            .withColumn("to", F.explode(needed_by))
-            .selectExpr(
-                *rows.columns,
-                "to != coalesce(section, 0) AS is_context",
-                "last_section IS NULL AS is_whole",
-                "to AS section",
-            )
+            numbered.select("*", source)
+            .join(routes.select(source, *_ROUTES.names[2:]).hint("merge"), "source")
+            .where("place BETWEEN first AND last")
+            .repartition("conv_id", "to")
+            .sortWithinPartitions("conv_id", "to", "section", "place")
+            .selectExpr("conv_id", "to AS section", "role", "text", "n_tokens", *_ROUTES.names[-3:])
         )
 
-    def _spans(self, section: Iterator[_Turn]) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
+    def _routes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Choose the windows of long conversations, and tell where each run of turns must go."""
+
+        def stubs(sections: Iterator[dict]) -> Iterator[_Stub]:
+            for row in sections:
+                for turn in row["turns"]:
+                    yield _Stub(row["section"], turn["place"], turn["n_tokens"], turn["system"])
+
+        def of_conversation(conv_id: int | None, turns: Iterator[_Stub]) -> Iterator[tuple]:
+            opening = next(turns)
+            by_section = groupby(self._spans(chain([opening], turns)), lambda w: w[1][0].section)
+            gathered = ((to, list(windows)) for to, windows in by_section)
+            for (to, windows), following in pairwise(chain(gathered, [None])):
+                context = ((turn, True) for turn in windows[0][0])
+                new = ((turn, False) for _, some in windows for turn in some)
+                runs = groupby(chain(context, new), lambda t: (t[0].section, t[1], t[0] is opening))
+                for (section, *marks), run in runs:
+                    places = [turn.place for turn, _ in run]
+                    is_whole = to == 0 and following is None
+                    yield conv_id, section, places[0], places[-1], to, is_whole, *marks
+
+        sections = (row for batch in batches for row in batch.to_struct_array())
+        conversations = groupby((row.as_py() for row in sections), itemgetter("conv_id"))
+        routes = (row for key, own in conversations for row in of_conversation(key, stubs(own)))
+        for some in batched(routes, 4096):
+            yield pa.record_batch(list(zip(*some)), schema=_ROUTES)
+
+    def _spans[T: (_Turn, _Stub)](self, section: Iterator[T]) -> Iterator[tuple[list[T], list[T]]]:
         """The repeated and the new turns of each window, holding about one window at a time."""
         first = next(section)
-        system = [first] if first.role == "system" else []
+        system = [first] if first.is_system else []
         system_is_new = bool(system) and not first.is_context
         room = self.budget - sum(turn.n_tokens for turn in system)
         turns, before, done = [], [0], 0
@@ -211,12 +267,29 @@ class ChatFormatter:
         return start, max(bisect_right(before, before[start] + room) - 1, must_end)
 
 
+def _in_order(turns: DataFrame) -> DataFrame:
+    """Each section's turns together and in order, with their control strings escaped."""
+    return (
+        turns.repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+        .select("conv_id", "section", *(escape(F.col(c)).alias(c) for c in ("role", "text")))
+    )
+
+
+def _token_counts(turns: pa.RecordBatch, encoder: Encoder) -> np.ndarray:
+    if "n_tokens" in turns.schema.names:
+        return turns["n_tokens"].to_numpy()
+    sizes = (np.diff(encoder.encode(turns[name])[1]) for name in ("role", "text"))
+    return sum(sizes) + _MARKER_TOKENS
+
+
 def _counted_turns(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[_Turn]:
+    """A section's first turn is the system turn if it has that role and ``may_be_system``."""
     for chunk in text_chunks(batches):
-        sizes = sum(np.diff(encoder.encode(chunk[name])[1]) for name in ("role", "text"))
         keys = zip(*(chunk[name].to_pylist() for name in ("conv_id", "section", "is_whole")))
         fields = (chunk[name].to_pylist() for name in ("is_context", "role", "text"))
-        yield from map(_Turn, keys, *fields, (sizes + _MARKER_TOKENS).tolist())
+        is_system = pc.and_(chunk["may_be_system"], pc.equal(chunk["role"], "system")).to_pylist()
+        yield from map(_Turn, keys, *fields, _token_counts(chunk, encoder).tolist(), is_system)
 
 
 def _render(key: tuple, number: int, repeated: list[_Turn], new: list[_Turn]) -> dict:

@@ -1,12 +1,15 @@
 """Chat windows, read back from their text. All conversations are made up for the tests."""
 
 import random
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from candleworks.llm.chat import END, TEXT, TURN, ChatFormatter, read_targets, read_turns
+from candleworks.llm.chat_digests import conversation_digests
+from tests.comparison import rows_of
 from tests.llm.made_up_corpus import ODD_TEXTS, prose
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -65,6 +68,58 @@ def test_every_turn_and_target_reads_back_once(frame, section_turns):
             done += len(window["turns"]) - window["n_repeated"]
 
 
+def plain_windows(said, budget, history_turns, history_tokens):
+    """Fill each window turn by turn. Every word of these turns is one token."""
+
+    def size(turns):
+        return sum(4 + len(text.split()) for _, text in turns)
+
+    system = said[:1] if said[0][0] == "system" else []
+    done = len(system)
+    while done < len(said):
+        history = said[max(done - history_turns, len(system)) : done]
+        while history and (
+            size(history) > history_tokens or size([*system, *history, said[done]]) > budget
+        ):
+            del history[0]
+        window, done = [*system, *history, said[done]], done + 1
+        while done < len(said) and size([*window, said[done]]) <= budget:
+            window, done = [*window, said[done]], done + 1
+        yield window
+
+
+@pytest.mark.parametrize("section_turns", [1, 7, 256, 5000])
+def test_windows_equal_brute_force_for_any_size_of_section(frame, section_turns):
+    draw, roles = random.Random(1), ["user", "assistant", "system"]
+    conversations = {
+        conv_id: [
+            (draw.choice(roles) if n else opener, "x " * draw.choice([0, 1, 2, 3, 9, 30, 70]))
+            for n in range(length)
+        ]
+        for conv_id, opener, length in [(None, "system", 600), (1, "user", 600), (2, "system", 3)]
+    }
+    rows = [(key, n, *turn) for key in conversations for n, turn in enumerate(conversations[key])]
+    found = read_back(ChatFormatter(60, 3, 20, section_turns=section_turns), frame(TURNS, rows))
+    assert [(window["conv_id"], list(map(tuple, window["turns"]))) for window in found] == [
+        (conv_id, turns)
+        for conv_id, said in conversations.items()
+        for turns in plain_windows(said, 60, 3, 20)
+    ]
+
+
+def test_digests_equal_those_of_the_original_turns(frame):
+    rows = [*dialogue(1, [*CONTROLS, *ODD_TEXTS] * 9, system="s"), *dialogue(2, "ab")]
+    expected = []
+    for conv_id, own in groupby(rows, lambda row: row[0]):
+        said = [(role, text or "") for *_, role, text in own]
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        loss = "".join(text for role, text in said if role == "assistant")
+        digests = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.append((conv_id, len(said), next(digests), len(loss), next(digests)))
+    windows = ChatFormatter(budget=50, section_turns=16).windows(frame(TURNS, rows))
+    assert [row[:5] for row in rows_of(conversation_digests(windows))] == expected
+
+
 def test_a_section_comes_out_in_one_run_and_tells_whether_it_is_the_only_one(frame):
     rows = [row for n in range(1, 40) for row in dialogue(n, "x" * n, system="s")]
     windows = ChatFormatter(budget=20, section_turns=16).windows(frame(TURNS, rows)).collect()
