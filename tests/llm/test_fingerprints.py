@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleworks.llm.fingerprints import ScaledSketch
+from candleworks.llm.likeness import likeness_report, with_next_document
 from candleworks.llm.shingles import shingle_set
+from tests.comparison import rows_of
 from tests.llm.made_up_corpus import DOCS, ODD_TEXTS, prose, shingles_of, with_edits
 
 SKETCH = ScaledSketch()
@@ -64,3 +66,17 @@ def test_the_text_form_reads_back(frame):
     read_back = SKETCH.from_text(SKETCH.to_text(SKETCH.of("text")))
     assert all(one == other for one, other in docs.select(SKETCH.of("text"), read_back).collect())
     assert docs.limit(0).select(read_back).collect() == []
+
+
+def test_likeness_to_the_next_and_to_an_edit_is_exact_at_scale_one(frame):
+    def jaccard(one, other):
+        one, other = shingles_of(one), shingles_of(other)
+        return len(one & other) / len(one | other) if one | other else 1
+
+    texts = [*(with_edits(prose(1, 80), n, n % 5) for n in range(30)), *ODD_TEXTS, prose(1, 80)]
+    exact, docs = ScaledSketch(scale=1), frame(DOCS, list(enumerate(texts))).repartition(3)
+    report = likeness_report(with_next_document(docs, exact), F.expr("left(text, 300)"), exact)
+    assert rows_of(report, "doc_id", "near_edited", "near_next") == [
+        (doc_id, jaccard(text, (text or "")[:300]), jaccard(text, following))
+        for doc_id, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1]))
+    ]
