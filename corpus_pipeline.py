@@ -28,7 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the ``benchmark`` table. Wordless rows stay."""
+    """Drop every row that contains a ``benchmark`` item of five words or more.
+
+    Shorter items occur by chance, so they are only counted in a warning. Wordless rows stay.
+    """
     return ContainmentSearch().clean(docs, read_table(spark, sf_dir, "benchmark"))
 
 
