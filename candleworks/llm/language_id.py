@@ -20,16 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleworks.llm.tallies import sorted_rows, tally
-from candleworks.llm.text import (
-    Words,
-    map_texts,
-    matches,
-    offsets_of,
-    ranges,
-    text_chunks,
-    whole_text,
-)
+from candleworks.llm.tallies import dense_ranks, sorted_rows, tally
+from candleworks.llm.text import map_texts, matches, offsets_of, ranges, text_chunks, whole_text
 from candleworks.scratch import write_out
 
 # The ISO 639 code for a language that can't be determined.
@@ -39,7 +31,7 @@ UNDETERMINED = "und"
 MAX_PROFILE_ROWS = 2_000_000
 
 # Every byte of text starts several n-grams, so chunks are small.
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 
 # A task hands its counts to the shuffle when it has this many.
 _COUNTS_PER_FLUSH = 1_000_000
@@ -59,40 +51,37 @@ class _GramCounts(NamedTuple):
     count: np.ndarray
 
 
-def _word_grams(words: pa.Array, longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct n-grams in order; every word's, as numbers of those; and the words' offsets."""
-    runs = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " ")
-    nothing, space = (pa.scalar(text, pa.large_string()) for text in ("", " "))
-    padded = pc.binary_join_element_wise(nothing, runs.cast(pa.large_string()), nothing, space)
-    word_borders = offsets_of(pc.binary_length(padded).to_numpy())
-    data = np.frombuffer(padded.buffers()[2], np.uint8, word_borders[-1])
-
-    borders = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    is_space = data[borders[:-1]] == ord(" ")
-    spaces = np.append(np.flatnonzero(is_space), len(is_space))
-    to_space = spaces[np.cumsum(is_space)] - np.arange(len(is_space))
-    # From a letter, n-grams reach as far as the next space. From a space, they need a letter.
-    n_starting = (to_space + 1).clip(max=longest) - is_space
-    n_starting[is_space & (to_space == 1)] = 0
-
-    firsts = np.repeat(np.arange(len(is_space)), n_starting)
-    starts = borders[firsts]
-    sizes = borders[firsts + ranges(1 + is_space, n_starting)] - starts
-    buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(data[ranges(starts, sizes)])]
-    grams = pa.Array.from_buffers(pa.large_string(), len(sizes), buffers).dictionary_encode()
-    order = pc.sort_indices(grams.dictionary).to_numpy()
-    offsets = offsets_of(n_starting)[borders.searchsorted(word_borders)]
-    return grams.dictionary.take(order), np.argsort(order)[grams.indices.to_numpy()], offsets
-
-
-def _count_grams(words: Words, group_of_text: np.ndarray, longest: int) -> _GramCounts:
-    """Count n-grams per group of texts. Each distinct word is taken apart only once."""
-    spellings, grams, offsets = _word_grams(words.vocabulary, longest)
-    group, word, times = tally(np.repeat(group_of_text, words.counts), words.codes)
-    sizes = np.diff(offsets)[word]
-    of_words = grams[ranges(offsets[word], sizes)]
-    counts = tally(np.repeat(group, sizes), of_words, weights=np.repeat(times, sizes))
-    return _GramCounts(spellings, *counts)
+def _letters(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """An alphabet; all texts in it, each between two spaces; and the length of each."""
+    padded = [f" {text} " for text in texts.to_pylist()]
+    points, codes = dense_ranks(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
+    lowered = pc.utf8_lower(pa.array(map(chr, points), pa.large_string()))
+    folded = pc.replace_substring_regex(lowered, r"[^\pL\pM]", " ").dictionary_encode()
+    lengths = np.fromiter(map(len, padded), np.int64)
+    return folded.dictionary, folded.indices.to_numpy().astype(np.int64).take(codes), lengths
+
+
+def _count_grams(texts: pa.Array, group_of_text: np.ndarray, longest: int) -> _GramCounts:
+    """Count n-grams per group of texts.
+
+    An n-gram is numbered as the pair of a shorter one and a letter, so that only the distinct ones
+    are ever spelled out. Those that leave their run of letters are dropped after counting.
+    """
+    alphabet, letters, lengths = _letters(texts)
+    groups, nothing = np.repeat(group_of_text, lengths), pa.scalar("", alphabet.type)
+    grams, numbers, spellings, counts = alphabet, letters, [], []
+    for n_before in range(longest):
+        if n_before:
+            pairs, numbers = dense_ranks(numbers[:-1] * len(alphabet) + letters[n_before:])
+            shorter, last = np.divmod(pairs, len(alphabet))
+            grams = pc.binary_join_element_wise(grams.take(shorter), alphabet.take(last), nothing)
+        group, gram, count = tally(groups[n_before:], numbers)
+        kept = np.flatnonzero(matches(grams, "^ ?[^ ]+ ?$").take(gram))
+        counts.append((group.take(kept), gram.take(kept) + sum(map(len, spellings)), count[kept]))
+        spellings.append(grams)
+    spellings, (group, gram, count) = pa.concat_arrays(spellings), map(np.hstack, zip(*counts))
+    order = pc.sort_indices(spellings).to_numpy()
+    return _GramCounts(spellings.take(order), group, np.argsort(order).take(gram), count)
 
 
 class _Postings:
@@ -170,7 +159,7 @@ class RankProfiles:
         parts: list[pa.Table] = []
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             labels = chunk["lang"].dictionary_encode()
-            counts = _count_grams(Words(chunk["text"]), labels.indices.to_numpy(), self.longest)
+            counts = _count_grams(chunk["text"], labels.indices.to_numpy(), self.longest)
             langs = labels.dictionary.take(counts.group)
             grams = counts.spellings.take(counts.gram).cast(langs.type)
             parts.append(pa.table({"lang": langs, "gram": grams, "n": counts.count}))
@@ -180,10 +169,11 @@ class RankProfiles:
         if parts:
             yield from summed(parts)
 
-    def _distances(self, words: Words, postings: _Postings) -> tuple[np.ndarray, np.ndarray]:
+    def _distances(
+        self, counts: _GramCounts, n_texts: int, postings: _Postings
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The distances by text and language, and the greatest that each text could have."""
-        n_texts, n_languages = len(words.counts), len(postings.languages)
-        counts = _count_grams(words, np.arange(n_texts), self.longest)
+        n_languages = len(postings.languages)
         rarity = counts.count.max(initial=0) - counts.count
         _, _, grams = sorted_rows(counts.group, rarity, counts.gram)
         n_distinct = np.bincount(counts.group, minlength=n_texts)
@@ -206,11 +196,11 @@ class RankProfiles:
         (unknown,) = pa.StructArray.from_arrays([[UNDETERMINED], [0.0], [1.0]], names)
         if not len(postings.languages):
             return pa.repeat(unknown, len(texts))
-        words = Words(texts)
-        distances, greatest = self._distances(words, postings)
+        counts = _count_grams(texts, np.arange(len(texts)), self.longest)
+        distances, greatest = self._distances(counts, len(texts), postings)
         least = distances.min(axis=1)
         weights = np.exp2((least[:, None] - distances) / self.language_size)
         nearest = postings.languages.take(distances.argmin(axis=1)).cast(pa.string())
         fields = [nearest, 1 / weights.sum(axis=1), least / greatest.clip(1)]
-        has_letter = words.per_text(matches(words.vocabulary, r"\pL")[words.codes]) > 0
-        return pc.if_else(has_letter, pa.StructArray.from_arrays(fields, names), unknown)
+        verdicts = pa.StructArray.from_arrays(fields, names)
+        return pc.if_else(matches(texts, r"\pL"), verdicts, unknown)

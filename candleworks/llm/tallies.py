@@ -5,6 +5,14 @@ from itertools import accumulate
 import numpy as np
 
 
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and each value's place among them."""
+    if values.max(initial=0) > 4 * len(values):
+        return np.unique(values, return_inverse=True)
+    is_present = np.bincount(values) > 0
+    return np.flatnonzero(is_present), (np.cumsum(is_present) - 1).take(values)
+
+
 def sorted_rows(*columns: np.ndarray) -> list[np.ndarray]:
     """The same columns with their rows in ascending order.
 
