@@ -9,6 +9,7 @@ Only frequent beginnings of words have a number. Any other window is rare, and c
 hash of its word so far, and then its byte. Its word context is counted exactly, under that key.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -16,17 +17,20 @@ from typing import NamedTuple, Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from candleworks.llm.text import chunk_slices, offsets_of, scramble
+from candleworks.llm.tallies import tally
+from candleworks.llm.text import chunk_slices, offsets_of, ranges, scramble
 
 # Row b holds the bits of byte b, highest first; and for each bit, a 1 and the bits before it.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-_NODES = (np.arange(256, 512, dtype=np.int32)[:, None]) >> np.arange(8, 0, -1, dtype=np.int32)
+_NODES = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
 
 # The same within each half of the byte.
 _HALF_NODES = np.hstack([_NODES[:, :4], _NODES[np.arange(256) << 4 & 255, :4]])
 
+# What the first half adds to a context's hash, for the slots of the second.
+_HALF_CODES = scramble(np.arange(1, 17, dtype=np.uint64) << np.uint64(48))
+
 # A window has room for so many earlier bytes below the word's number, and a key for this hash.
 MAX_ORDER = 4
 _WORD_SHIFT = 8 * MAX_ORDER + 8
@@ -47,14 +51,17 @@ _ODDS_UNIT = np.float32(1 / 128)
 # The adaptive map has a knot at every whole log-odds from -_KNOTS / 2 to _KNOTS / 2.
 _KNOTS = 24
 
-_STEP_WINDOWS, _STEP_RATE = 256, 0.03
+_STEP_WINDOWS, _STEP_RATE = 512, 0.04
 
 # The windows of so much text, and the evidence for so many windows, fit in the processor's cache.
-_PIECE_BYTES, _LOOKUP_WINDOWS = 1 << 17, 2048
+_PIECE_BYTES, LOOKUP_WINDOWS = 1 << 16, 2048
 
-# While a text is scored, the last mixer learns after every so many bytes, at this rate and by no
-# more than this much. So many texts advance side by side.
-_BLOCK_BYTES, _TEXT_RATE, _TEXT_STEP, _LANES = 128, 5e-4, 0.05, 64
+# No UTF-8 has this byte, so it can stand for a text's end while line feeds become spaces.
+_END = b"\xff"
+_PLAIN = bytes.maketrans(
+    (string.ascii_uppercase + string.whitespace).encode() + _END,
+    (string.ascii_lowercase + " " * len(string.whitespace) + "\n").encode(),
+)
 
 
 def byte_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,14 +70,17 @@ def byte_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     A text is read as its words with A-Z lower-cased, single spaces between them, and a line feed
     for its end. Before its start there are only line feeds.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-    plain = pc.binary_join(words, pa.scalar(" ", texts.type)).cast(pa.large_binary())
-    stream = b"".join(b"\n" * 7 + text + b"\n" for text in plain.to_pylist())
-    sizes = pc.binary_length(plain).to_numpy() + 1
-    is_in_text = np.ones(len(stream), bool)
-    is_in_text[offsets_of(sizes + 7)[:-1, None] + np.arange(7)] = False
-    every_eight = np.ndarray(len(stream) - 7, ">i8", stream, strides=1)
-    return (every_eight & (1 << 8 * order + 8) - 1)[is_in_text[7:]], sizes
+    trimmed = map(bytes.strip, texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    stream = np.frombuffer(_END.join([_END * 7, *trimmed, b""]).translate(_PLAIN), np.uint8)
+    is_space = stream == ord(" ")
+    stream = stream[1:][~(is_space[1:] & is_space[:-1])]
+    windows = np.ndarray(len(stream) - 7, ">i8", stream, strides=1).astype(np.int64)
+    sizes = np.diff(np.flatnonzero(stream[6:] == ord("\n")))
+    n_early = sizes.clip(max=order)
+    early, own = ranges(offsets_of(sizes)[:-1], n_early), (256 << 8 * ranges(0, n_early)) - 1
+    windows[early] = windows[early] & own | int.from_bytes(b"\n" * 8) & ~own
+    windows &= (1 << 8 * order + 8) - 1
+    return windows, sizes
 
 
 def word_hashes(stream: np.ndarray) -> np.ndarray:
@@ -86,6 +96,21 @@ def word_hashes(stream: np.ndarray) -> np.ndarray:
     return (sums[:-1] - np.repeat(sums[starts] - 1, lengths)) & (_WORD_HASHES - 1)
 
 
+def is_early(stream: np.ndarray) -> np.ndarray:
+    """Which bytes are so early in their word that their window reaches back out of it."""
+    is_border = np.append([True] * MAX_ORDER, (stream == ord(" ")) | (stream == ord("\n")))
+    return np.any([is_border[back : back + len(stream)] for back in range(MAX_ORDER)], axis=0)
+
+
+def early_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct bare windows that are :func:`is_early`, their words' hashes, and their times."""
+    pieces = (byte_windows(texts[rows], MAX_ORDER)[0] for rows in chunk_slices(texts, _PIECE_BYTES))
+    early = [some.take(np.flatnonzero(is_early(some.astype(np.uint8)))) for some in pieces]
+    windows, times = np.unique(np.concatenate(early), return_counts=True)
+    spelled = windows.astype(">i8").view(np.uint8).reshape(-1, 8)[:, -MAX_ORDER - 1 :]
+    return windows, word_hashes(spelled.ravel())[MAX_ORDER :: MAX_ORDER + 1], times
+
+
 def word_beginnings(words: pa.Array) -> np.ndarray:
     """The hashes of these words' beginnings, each at the place that its lowest bits name.
 
@@ -130,12 +155,33 @@ def opinions_of(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (np.rint(log_odds / _ODDS_UNIT) * _LEVELS + levels).astype(np.int16)
 
 
+def for_own_bits(opinions: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Turn keys' opinions for a 1 into those for their own bits, which compress well; or back."""
+    signs = 2 * _BITS.astype(np.int16) - 1
+    return (opinions & -_LEVELS) * signs.take(keys & 255, axis=0) | opinions & _LEVELS - 1
+
+
 def opinions_without_own(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Per slot, its opinion with one 0 left out and with one 1 left out: what training may see."""
     without_zero = opinions_of((zeros - 1).clip(0), ones)
     return np.column_stack([without_zero, opinions_of(zeros, (ones - 1).clip(0))])
 
 
+class Piece(NamedTuple):
+    """Some texts' ``windows`` with their words' numbers, and each text's number of them.
+
+    The windows at the places ``rare`` have ``keys``. ``stream`` and ``hashes`` are each window's
+    own byte and its word so far.
+    """
+
+    windows: np.ndarray
+    sizes: np.ndarray
+    rare: np.ndarray
+    keys: np.ndarray
+    stream: np.ndarray
+    hashes: np.ndarray
+
+
 class Evidence(NamedTuple):
     """A column per bit: each context's log-odds for a 1, the weight sets, and the true bit."""
 
@@ -171,46 +217,53 @@ class Contexts:
         by_order = (min(self.table_bits, 16 + 2 * order) for order in self.orders)
         return [*by_order, self.table_bits + 1]
 
-    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Like :func:`byte_windows` with the words' numbers, and then the rare windows' keys."""
-
-        def of_piece(rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            windows, sizes = byte_windows(texts[rows], self.orders[-1])
-            words = word_hashes(windows.astype(np.uint8))
-            places = words & len(self.beginnings) - 1
-            rare = np.flatnonzero(self.beginnings.take(places) != words)
-            places[rare] = -1
-            windows |= places + 1 << _WORD_SHIFT
-            return windows, sizes, words[rare] << 8 | windows[rare] & 255
-
-        return tuple(map(np.concatenate, zip(*map(of_piece, chunk_slices(texts, _PIECE_BYTES)))))
+    def pieces(self, texts: pa.Array) -> Iterator[Piece]:
+        """Read texts a few at a time."""
+        for rows in chunk_slices(texts, _PIECE_BYTES):
+            windows, sizes = byte_windows(texts[rows], MAX_ORDER)
+            stream = windows.astype(np.uint8)
+            hashes = word_hashes(stream)
+            yield Piece(windows, sizes, *self.number(windows, hashes), stream, hashes)
+
+    def number(self, windows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put their words' numbers into bare windows, and give the rare ones' places and keys."""
+        places = hashes & len(self.beginnings) - 1
+        rare = np.flatnonzero(self.beginnings.take(places) != hashes)
+        places += 1
+        places[rare] = 0
+        places <<= _WORD_SHIFT
+        windows |= places
+        return rare, hashes[rare] << 8 | windows[rare] & 255
 
     def rare_keys(self, texts: pa.Array) -> np.ndarray:
         """The distinct keys of these texts' rare windows, ascending."""
-        return np.sort(pd.unique(self.windows(texts)[2]))
+        keys = np.concatenate([piece.keys for piece in self.pieces(texts)])
+        keys.sort()
+        return keys[np.diff(keys, prepend=-1) != 0]
 
-    def slots(self, windows: np.ndarray) -> np.ndarray:
-        """The slot by context and bit. A half byte's four slots are close, for the cache's sake."""
-        byte = windows & 255
-        halves = np.column_stack([np.ones_like(byte), 16 + (byte >> 4)]).ravel()
+    def slots(self, windows: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
+        """The slot by ``chosen`` context and bit. A half byte's four are close, for the cache."""
+        byte, bits = windows & 255, np.array(self._bits())[:, None]
         histories = [windows >> 8 & (1 << 8 * order) - 1 for order in self.orders]
-        starts, first = np.empty((self.n_inputs, len(halves)), np.int32), 0
-        for row, history, bits in zip(starts, [*histories, windows >> _WORD_SHIFT], self._bits()):
-            context = np.repeat(history << 5, 2) | halves
-            row[:] = (scramble(context.view(np.uint64)) >> np.uint64(64 - bits)) + first
-            first += 2**bits + 16
-        return np.repeat(starts, 4, axis=1) + _HALF_NODES.take(byte, axis=0).ravel()
+        hashes = scramble(np.stack([*histories, windows >> _WORD_SHIFT][chosen]).view(np.uint64))
+        halves = np.stack([hashes, hashes + _HALF_CODES.take(byte >> 4)], axis=2)
+        starts = halves.reshape(len(hashes), -1) >> (64 - bits[chosen]).astype(np.uint64)
+        starts = starts.view(np.int64) + offsets_of(2**bits + 16)[:-1][chosen, None]
+        slots = np.repeat(starts, 4, axis=1)
+        slots += _HALF_NODES.take(byte, axis=0).ravel()
+        return slots
 
     def count(
         self, windows: np.ndarray, times: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per context, the cells (twice the slot plus the bit) that windows hit, and how often."""
-        bits, weights = _BITS[windows & 255].ravel(), np.repeat(times, 8)
-        for slots in self.slots(windows):
-            first = slots.min()
-            counts = np.bincount(2 * (slots - first) + bits, weights)
-            hit = np.flatnonzero(counts > 0)
-            yield hit.astype(np.int32) + 2 * first, counts[hit]
+        seen_by = [*((256 << 8 * order) - 1 for order in self.orders), -1 << _WORD_SHIFT | 255]
+        for number, seen in enumerate(seen_by):
+            distinct, weights = tally(windows & seen, weights=times)
+            (slots,) = self.slots(distinct, slice(number, number + 1))
+            cells = 2 * slots + _BITS[distinct & 255].ravel()
+            cells, counts = tally(cells, weights=np.repeat(weights, 8))
+            yield cells.astype(np.int32), counts
 
     def evidence(
         self, opinions: np.ndarray, windows: np.ndarray, of_rare: np.ndarray | int = 0
@@ -274,16 +327,20 @@ class Mixer(NamedTuple):
         n_arrivals = np.ceil(times / times.mean()).astype(np.int64)
         arrivals = np.repeat(np.arange(len(times)), n_arrivals)
         np.random.default_rng(0).shuffle(arrivals)
-        shares = times / n_arrivals / times.mean()
+        shares = (times / n_arrivals / times.mean()).astype(np.float32)
         squares = Mixer(np.ones_like(self.weights), np.ones_like(self.corrections))
-        for start in range(0, len(arrivals), _STEP_WINDOWS):
-            step = arrivals[start : start + _STEP_WINDOWS]
-            of_rare = of_word[step[rare[step]]]
-            evidence = contexts.evidence_of_others(without_own, windows[step], of_rare)
-            slopes = self._slopes(evidence, np.repeat(shares[step], 8))
-            for values, square, slope in zip(self, squares, slopes):
-                square += slope**2
-                values += _STEP_RATE * slope / np.sqrt(square)
+        for start in range(0, len(arrivals), LOOKUP_WINDOWS):
+            some = arrivals[start : start + LOOKUP_WINDOWS]
+            evidence = contexts.evidence_of_others(
+                without_own, windows[some], of_word[some[rare[some]]]
+            )
+            of_bits = np.repeat(shares[some], 8)
+            for first in range(0, len(of_bits), 8 * _STEP_WINDOWS):
+                step = slice(first, first + 8 * _STEP_WINDOWS)
+                slopes = self._slopes(Evidence(*(e[..., step] for e in evidence)), of_bits[step])
+                for values, square, slope in zip(self, squares, slopes):
+                    square += slope**2
+                    values += _STEP_RATE * slope / np.sqrt(square)
 
     def _mix(self, evidence: Evidence) -> np.ndarray:
         return np.einsum("gbi,ib->gb", self.weights.take(evidence.gates, axis=0), evidence.inputs)
@@ -310,73 +367,3 @@ class Mixer(NamedTuple):
         below, above = error * (1 - onward), error * onward
         of_map = np.bincount(knot, below, size) + np.bincount(knot + 1, above, size)
         return np.column_stack(of_weights), of_map
-
-
-def text_bits(
-    texts: pa.Array, contexts: Contexts, opinions: np.ndarray, mixer: Mixer, of_keys: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The bits needed to code each text, and its number of bytes.
-
-    Up to the adaptive map, a prediction depends on its window alone, and is made once per distinct
-    window. A last mixer learns within each text to weigh it against the two shortest contexts,
-    which hold up best where a text is unlike the corpus. ``of_keys`` has the eight opinions for
-    each of the texts' :meth:`Contexts.rare_keys`.
-    """
-    distinct, key_ranks, codes, sizes = _distinct_windows(texts, contexts)
-    # Log-odds for the true bit. A last row of zeros stands for the places past a text's end.
-    support = np.zeros((len(distinct) + 1, 8, 3), np.float32)
-    for start in range(0, len(distinct), _LOOKUP_WINDOWS):
-        some = distinct[start : start + _LOOKUP_WINDOWS]
-        ranks = key_ranks[start : start + _LOOKUP_WINDOWS][is_rare(some)]
-        evidence = contexts.evidence(opinions, some, of_keys[ranks])
-        signs = 2 * evidence.bits.astype(np.float32) - 1
-        columns = support[start : start + len(some)].reshape(len(signs), -1).T
-        for column, log_odds in zip(columns, [mixer.predict(evidence), *evidence.inputs[:2]]):
-            column[:] = log_odds * signs
-
-    bits, starts, longest_first = np.zeros(len(sizes)), offsets_of(sizes), np.argsort(-sizes)
-    for lanes in np.split(longest_first, range(_LANES, len(sizes), _LANES)):
-        bits[lanes] = _code_online(support, codes, starts[lanes], sizes[lanes])
-    return bits, sizes
-
-
-def _distinct_windows(
-    texts: pa.Array, contexts: Contexts
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct windows with their keys' ranks, which one each byte has, and bytes per text."""
-    windows, sizes, keys = contexts.windows(texts)
-    rare = np.flatnonzero(is_rare(windows))
-    rare_codes, rare_windows = pd.factorize(windows[rare])
-    # Rare windows differ by their keys too, so for a moment a negative number stands for the pair.
-    windows[rare] = ~(np.unique(keys, return_inverse=True)[1] << 32 | rare_codes)
-    codes, distinct = pd.factorize(windows, size_hint=len(windows) // 16)
-    key_ranks, is_pair = ~distinct >> 32, distinct < 0
-    distinct[is_pair] = rare_windows[~distinct[is_pair] & 0xFFFFFFFF]
-    return distinct, key_ranks, codes.astype(np.int32), sizes
-
-
-def _code_online(
-    support: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
-    """Code texts, longest first, block by block, with weights learned from their earlier blocks.
-
-    A text's weights are repeated along a diagonal, so that one matrix product mixes all eight bits.
-    """
-    matrices = np.zeros((len(sizes), 8, support.shape[2], 8), np.float32)
-    weights = np.einsum("tbib->tib", matrices)
-    weights[:, 0] = 1
-    # A place past a text's end will cost exactly eight bits, and teach nothing.
-    bits = -8.0 * (-sizes % _BLOCK_BYTES)
-    for first in range(0, sizes[0], _BLOCK_BYTES):
-        n, places = np.count_nonzero(sizes > first), first + np.arange(_BLOCK_BYTES)
-        is_inside = places < sizes[:n, None]
-        block = np.where(is_inside, codes.take(starts[:n, None] + places, mode="clip"), -1)
-        inputs = support.take(block, axis=0).reshape(n, _BLOCK_BYTES, -1)
-        against = np.exp((inputs @ -matrices[:n].reshape(n, -1, 8)).clip(-16, 16))
-        one_in = 1 + against
-        # A double holds the product of any 32 of these, which saves most of the logarithms.
-        bits[:n] += np.log2(one_in.reshape(n, 32, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
-        errors = (against / one_in).reshape(n, -1, 1)
-        slope = inputs.reshape(n, 8 * _BLOCK_BYTES, -1).transpose(0, 2, 1) @ errors
-        weights[:n] += (_TEXT_RATE * slope).clip(-_TEXT_STEP, _TEXT_STEP)
-    return bits

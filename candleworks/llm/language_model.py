@@ -3,21 +3,23 @@
 Spark counts every byte n-gram of the corpus, by the word that it ends in. From shards of those
 counts it fills the hashed tables, and then trains a mixer online on each shard and averages them
 (McDonald et al., 2010). Neither the model nor any score depends on how the corpus is partitioned or
-ordered.
+ordered. N-grams travel as packed arrays, one per task and shard, and each shard is written once.
+Only those that reach back out of their word are counted in the texts. All others follow from the
+counts of the distinct words.
 
 The word context grows with the corpus. Only its frequent part is in the tables that are broadcast.
 The rest stays in the shards, which are joined with what each share of the texts asks of them.
 """
 
 import math
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -26,72 +28,129 @@ from candleworks.llm.context_mixing import (
     MAX_ORDER,
     Contexts,
     Mixer,
+    early_windows,
     exact_counts,
-    is_rare,
+    for_own_bits,
+    is_early,
     opinions_of,
     opinions_without_own,
-    text_bits,
     word_beginnings,
 )
-from candleworks.llm.text import offsets_of, share_count, text_chunks, whole_text
+from candleworks.llm.text import offsets_of, scramble, share_count, text_chunks, whole_text
+from candleworks.llm.text_coding import Coder
 from candleworks.llm.unigrams import word_counts
 from candleworks.scratch import write_out
 
 _GRAMS_PER_SHARD = 200_000
 
+# A corpus has about one distinct n-gram for every so many bytes of its distinct words.
+_VOCABULARY_BYTES_PER_GRAM = 3
+
 # Longer words are joined like the rare ones, so that the frequent words have a bounded size.
 _WORD_BYTES = 64
 
-# Counting sorts a long for every byte of text, so its chunks are small. Scoring predicts each
-# distinct window once per chunk, so its chunks are large.
+# Counting sorts a long for every byte of text, so its chunks are small. Scoring asks for each
+# distinct rare key once per chunk, so its chunks are large.
 _COUNTING_BYTES, _SCORING_BYTES = 2 << 20, 8 << 20
 
-# A task hands its n-gram counts to the shuffle when it has this many.
-_GRAMS_PER_FLUSH = 2_000_000
+# N-gram counts are added up, and on the way to the shuffle handed over, when there are this many.
+_GRAMS_PER_FLUSH = 1_500_000
 
 # The count tables are summed and fetched in pages of so many cells.
 _PAGE = 1 << 16
 
+_SCORES = ("log10_probability", "bits_per_byte")
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """Compress a table of integers, with the bytes of equal rank together."""
+    planes = np.ascontiguousarray(rows).view(np.uint8).T
+    return zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def _unpacked(packed: bytes, n_columns: int, dtype: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return planes.reshape(n_columns * np.dtype(dtype).itemsize, -1).T.copy().view(dtype)
+
+
+def shard_grams(shards: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The n-grams of these shards, as rows of window, key (0 unless rare) and times."""
+    parts = (_unpacked(packed, 3) for packed in shards["grams"].to_pylist())
+    return np.concatenate([np.zeros((0, 3), np.int64), *parts])
+
+
+def _positions(grams: np.ndarray) -> np.ndarray:
+    """Where n-grams lie on the line that shards divide. Those of one beginning are adjacent."""
+    windows, keys, _ = grams.T
+    hashes = (scramble(windows.view(np.uint64)) >> np.uint64(1)).view(np.int64)
+    return np.where(keys > 0, keys ^ hashes & 0xFFFFFFFF, hashes)
+
+
+def _by_shard(positions: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[slice]]:
+    """The shards that ascending positions or keys fall in, and each one's run of them."""
+    shards, sizes = np.unique((positions >> 32) * n_shards >> 31, return_counts=True)
+    return shards.astype(np.int32), [slice(*ends) for ends in pairwise(offsets_of(sizes))]
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Add up the times of equal n-grams, drop those that cancel, and order them by position."""
+    grams = np.concatenate([np.zeros((1, 3), np.int64), *parts])
+    grams = grams.take(np.argsort(_positions(grams)), axis=0)
+    differs = (grams[1:, 0] != grams[:-1, 0]) | (grams[1:, 1] != grams[:-1, 1])
+    firsts = np.flatnonzero(np.append(True, differs))
+    distinct = grams.take(firsts, axis=0)
+    distinct[:, 2] = np.add.reduceat(grams[:, 2], firsts)
+    return distinct.compress(distinct[:, 2] != 0, axis=0)
+
 
 @dataclass(frozen=True)
 class ByteModel:
     """What :func:`fit_byte_model` learned. Tasks get only the counts' compact ``opinions``.
 
-    ``rare`` has the ``times`` of each rare window's ``key``, in one ``shard`` of ``n_shards``.
+    ``shards`` has the packed ``grams`` of each ``shard`` of ``n_shards``.
     """
 
     contexts: Contexts
     counts: np.ndarray
-    opinions: Broadcast
+    opinions: np.ndarray
     mixer: Mixer
-    rare: DataFrame
+    shards: DataFrame
     n_shards: int
 
     def score(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
-        """The ``carried`` columns, ``text``, ``log10_probability`` and ``bits_per_byte`` per row.
+        """The ``carried`` columns, ``log10_probability`` and ``bits_per_byte`` of every row.
 
-        The probability is that of the text's words, with A-Z lower-cased, and then of its end. So
-        a null text, which comes back empty, or one without words, has that of ending at once.
-        Texts are shuffled. Carry an id, which spreads the copies of one text over the tasks.
+        The probability is that of the whole text's words, with A-Z lower-cased, and then of its
+        end. So a null text, or one without words, has that of ending at once. An empty table gives
+        no rows. Carried columns keep their names, and a score whose name is taken gets underscores
+        after it. Texts are shuffled. Carry an id, which spreads a text's copies over the tasks.
         """
-        contexts, opinions, mixer = self.contexts, self.opinions, self.mixer
+        parts = self.contexts, self.opinions, self.mixer
+        shared = docs.sparkSession.sparkContext.broadcast({"parts": parts})
 
         def code(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            packed = answers.sort_by("shard")["opinions"].to_pylist()
-            of_keys = np.frombuffer(b"".join(map(zlib.decompress, packed)), np.int16).reshape(-1, 8)
-            texts = rows["text"].combine_chunks()
-            bits, sizes = text_bits(texts, contexts, opinions.value, mixer, of_keys)
+            if "coder" not in shared.value:
+                shared.value["coder"] = Coder(*shared.value["parts"])
+            parts = map(zstandard.decompress, answers.sort_by("shard")["opinions"].to_pylist())
+            of_keys = np.frombuffer(b"".join(parts), np.int16).reshape(-1, 8)
+            bits, sizes = shared.value["coder"].text_bits(rows["text"].combine_chunks(), of_keys)
             pa.default_memory_pool().release_unused()
-            rows = rows.append_column("log10_probability", pa.array(-bits * math.log10(2)))
-            return rows.append_column("bits_per_byte", pa.array(bits / sizes))
+            for name, values in zip(_SCORES, (-bits * math.log10(2), bits / sizes)):
+                rows = rows.append_column(name, pa.array(values))
+            return rows.drop_columns(["text", "share"])
 
         n_shares = share_count(docs, _SCORING_BYTES)
-        rows = docs.select(*carried, whole_text().alias("text"))
-        shares = rows.withColumn("_share", F.pmod(F.hash("*"), F.lit(n_shares)))
-        schema = f"{shares.schema.toDDL()}, log10_probability double, bits_per_byte double"
-        texts = _dealt(shares, "_share", n_shares)
-        answers = _dealt(self._rare_opinions(texts), "_share", n_shares)
-        return texts.cogroup(answers).applyInArrow(code, schema).drop("_share")
+        rows = docs.select(*carried, whole_text())
+        names = rows.columns[:-1]
+        rows = rows.toDF(*(f"carried{number}" for number in range(len(names))), "text")
+        scored = rows.drop("text").withColumns(dict.fromkeys(_SCORES, F.lit(0.0))).schema
+        for name in _SCORES:
+            while name in map(str.lower, names):
+                name += "_"
+            names.append(name)
+        texts = _dealt(rows.withColumn("share", F.pmod(F.hash("*"), n_shares)), "share", n_shares)
+        answers = _dealt(self._rare_opinions(texts), "share", n_shares)
+        return texts.cogroup(answers).applyInArrow(code, scored).toDF(*names)
 
     def _rare_opinions(self, texts: GroupedData) -> DataFrame:
         """Per share of texts and ``shard``, the packed ``opinions`` of its keys there, in order."""
@@ -99,28 +158,25 @@ class ByteModel:
 
         def ask(rows: pa.Table) -> pa.Table:
             keys = contexts.rare_keys(rows["text"].combine_chunks())
-            shards, sizes = np.unique((keys >> 32) * n_shards >> 31, return_counts=True)
-            return pa.table(
-                {
-                    "_share": pa.repeat(rows["_share"][0], len(shards)),
-                    "shard": shards.astype(np.int32),
-                    "keys": pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), keys),
-                }
-            )
+            shards, runs = _by_shard(keys, n_shards)
+            packed = pa.array([_packed(keys[run, None]) for run in runs], pa.binary())
+            share = pa.repeat(rows["share"][0], len(shards))
+            return pa.table({"share": share, "shard": shards, "keys": packed})
 
         def answer(asked: pa.Table, seen: pa.Table) -> pa.Table:
-            lists = asked["keys"].combine_chunks()
-            keys, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-            counts = exact_counts(seen["key"].to_numpy(), seen["times"].to_numpy(), keys)
-            of_keys, borders = opinions_of(*counts), offsets_of(lists.value_lengths().to_numpy())
-            packed = [zlib.compress(of_keys[codes[a:b]], level=1) for a, b in pairwise(borders)]
+            lists = [_unpacked(packed, 1).ravel() for packed in asked["keys"].to_pylist()]
+            keys, codes = np.unique(np.concatenate([[0], *lists])[1:], return_inverse=True)
+            _, known, times = shard_grams(seen).T
+            of_keys = opinions_of(*exact_counts(known[known > 0], times[known > 0], keys))
+            of_keys, runs = for_own_bits(of_keys, keys), pairwise(offsets_of([*map(len, lists)]))
+            packed = [zstandard.compress(of_keys.take(codes[a:b], axis=0), 1) for a, b in runs]
             return asked.drop("keys").append_column("opinions", pa.array(packed, pa.binary()))
 
-        questions = texts.applyInArrow(ask, "_share int, shard int, keys array<long>")
+        questions = texts.applyInArrow(ask, "share int, shard int, keys binary")
         return (
             _dealt(questions, "shard", n_shards)
-            .cogroup(_dealt(self.rare, "shard", n_shards))
-            .applyInArrow(answer, "_share int, shard int, opinions binary")
+            .cogroup(_dealt(self.shards, "shard", n_shards))
+            .applyInArrow(answer, "share int, shard int, opinions binary")
         )
 
 
@@ -131,17 +187,17 @@ def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
 
 def fit_byte_model(
     docs: DataFrame,
+    vocabulary: DataFrame | None = None,
     orders: tuple[int, ...] = (0, 1, 2, 3, 4),
     max_table_bits: int = 21,
     broadcast_words: int = 100_000,
-    vocabulary: DataFrame | None = None,
 ) -> ByteModel:
-    """Learn from all of every text in ``docs``. Without rows, every byte costs eight bits.
+    """Learn from all of every text in ``docs``. Without rows, every byte costs eight bits at first.
 
     ``orders`` are the lengths of the short contexts in bytes, up to 4. A further context is the
     whole word so far, for every word. Its counts are in the tables for the ``broadcast_words`` most
     frequent words, and are joined for all others.
-    Pass the ``vocabulary`` from :func:`word_counts`, if you have it, to save a pass over the texts.
+    If you have the :func:`word_counts` of just these texts, that ``vocabulary`` saves a pass.
 
     The tables grow with the number of distinct n-grams, up to ``2 ** max_table_bits`` slots per
     order and twice that for words. That bounds what is broadcast, at 4 bytes a slot. Beyond it
@@ -151,104 +207,154 @@ def fit_byte_model(
         raise ValueError(f"Orders must be from 0 to {MAX_ORDER}.")
     if vocabulary is None:
         vocabulary = word_counts(docs, F.lit(True))
-    words = vocabulary.where(f"n > 0 AND octet_length(word) <= {_WORD_BYTES}").select("word", "n")
-    frequent = words.orderBy(F.desc("n"), "word").limit(broadcast_words).toArrow()["word"]
+    words = vocabulary.where("n > 0").selectExpr("word", "n", "octet_length(word) AS size")
+    short = words.where(F.col("size") <= _WORD_BYTES)
+    frequent = short.orderBy(F.desc("n"), "word").limit(broadcast_words).toArrow()["word"]
     largest = Contexts(tuple(sorted(orders)), max_table_bits, word_beginnings(frequent))
-    grams = write_out(_gram_counts(docs, largest))
-    n_grams = grams.count()
-    table_bits = min(max((16 * n_grams).bit_length(), 16), max_table_bits)
+    n_shards = _total(words, "size") // _VOCABULARY_BYTES_PER_GRAM // _GRAMS_PER_SHARD + 1
+    shards = write_out(_gram_shards(docs, words, largest, n_shards))
+    table_bits = min(max((16 * _total(shards, "n_grams")).bit_length(), 16), max_table_bits)
     contexts = replace(largest, table_bits=table_bits)
-    n_shards = n_grams // _GRAMS_PER_SHARD + 1
-    # Keys are dealt by range, which keeps those of one beginning together and all in their order.
-    of_key = F.shiftright(F.shiftright("key", 32) * n_shards, 31).cast("int")
-    of_window = F.pmod(F.hash("window"), F.lit(n_shards))
-    grams = grams.withColumn("shard", F.when(F.col("key") > 0, of_key).otherwise(of_window))
-    shards = _dealt(grams, "shard", n_shards)
     counts = _bit_counts(shards, contexts)
 
-    def broadcast(summary: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Broadcast:
+    def of_all_slots(summary: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         pages = [summary(*counts[at : at + _PAGE].T) for at in range(0, len(counts), _PAGE)]
-        return docs.sparkSession.sparkContext.broadcast(np.concatenate(pages))
+        return np.concatenate(pages)
 
-    without_own = broadcast(opinions_without_own)
+    without_own = docs.sparkSession.sparkContext.broadcast(of_all_slots(opinions_without_own))
     mixer = _averaged_mixer(shards, contexts, without_own)
     without_own.destroy()
-    rare = grams.where("key > 0").drop("window")
-    return ByteModel(contexts, counts, broadcast(opinions_of), mixer, rare, n_shards)
-
-
-def _gram_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:
-    """How many ``times`` each ``window`` occurs with each ``key``, which is 0 unless rare."""
-
-    def summed(parts: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(parts).group_by(["window", "key"], use_threads=False)
-        return grouped.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[pa.Table] = []
-        for chunk in text_chunks(batches, _COUNTING_BYTES):
-            windows, _, keys = contexts.windows(chunk["text"])
-            rare = is_rare(windows)
-            frequent, times = np.unique(windows[~rare], return_counts=True)
-            parts += [
-                pa.table({"window": frequent, "key": np.zeros_like(frequent), "times": times}),
-                pa.table({"window": windows[rare], "key": keys, "times": np.ones_like(keys)}),
-            ]
-            if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
-                yield from summed(parts).to_batches()
-                parts = []
-        if parts:
-            yield from summed(parts).to_batches()
-
-    texts = docs.select(whole_text().alias("text"))
-    local = texts.mapInArrow(count, "window long, key long, times long")
-    return local.groupBy("window", "key").agg(F.sum("times").alias("times"))
-
-
-def _bit_counts(shards: GroupedData, contexts: Contexts) -> np.ndarray:
+    return ByteModel(contexts, counts, of_all_slots(opinions_of), mixer, shards, n_shards)
+
+
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _as_grams(
+    windows: np.ndarray, rare: np.ndarray, keys: np.ndarray, times: np.ndarray | int
+) -> np.ndarray:
+    grams = np.zeros((len(windows), 3), np.int64)
+    grams[:, 0], grams[rare, 1], grams[:, 2] = windows, keys, times
+    return grams
+
+
+def _grams_of_words(words: pa.RecordBatch, contexts: Contexts) -> Iterator[np.ndarray]:
+    """The n-grams inside words that occur ``n`` times, each with a space after it."""
+    n_words, done = words["n"].to_numpy(), 0
+    for piece in contexts.pieces(words["text"]):
+        times = np.repeat(n_words[done : (done := done + len(piece.sizes))], piece.sizes)
+        grams = _as_grams(piece.windows, piece.rare, piece.keys, times)
+        yield _summed([_with_space_for_end(grams[~is_early(piece.stream)])])
+
+
+def _grams_of_texts(texts: pa.RecordBatch, contexts: Contexts) -> Iterator[np.ndarray]:
+    """All other n-grams, and corrections for the last words, which have no space after them."""
+    windows, hashes, times = early_windows(texts["text"])
+    yield _as_grams(windows, *contexts.number(windows, hashes), times)
+    raw = texts["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    last_words = pa.array([b"".join(text.rsplit(None, 1)[-1:]) for text in raw], pa.binary())
+    for piece in contexts.pieces(last_words):
+        is_late_end = (piece.stream == ord("\n")) & ~is_early(piece.stream)
+        yield (ends := _as_grams(piece.windows, piece.rare, piece.keys, 1)[is_late_end])
+        yield _with_space_for_end(ends) * [1, 1, -1]
+
+
+def _with_space_for_end(grams: np.ndarray) -> np.ndarray:
+    return grams + (grams & 255 == ord("\n")) * [1, 1, 0] * (ord(" ") - ord("\n"))
+
+
+def _gram_shards(docs: DataFrame, words: DataFrame, contexts: Contexts, n_shards: int) -> DataFrame:
+    """Count all n-grams into a row per ``shard``, of ``n_grams`` packed ``grams``."""
+
+    def dealt(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if len(grams := _summed(parts)):
+            shards, runs = _by_shard(_positions(grams), n_shards)
+            yield pa.record_batch({"shard": shards, "grams": [_packed(grams[run]) for run in runs]})
+
+    def counted(rows: DataFrame, grams_of: Callable[..., Iterator[np.ndarray]]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts: list[np.ndarray] = []
+            for chunk in text_chunks(batches, _COUNTING_BYTES):
+                parts += grams_of(chunk, contexts)
+                if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
+                    yield from dealt(parts)
+                    parts = []
+            yield from dealt(parts)
+
+        return rows.mapInArrow(count, "shard int, grams binary")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, n_new = [], 0
+        for batch in batches:
+            shard = batch["shard"][:1]
+            for packed in batch["grams"]:
+                parts.append(_unpacked(packed.as_py(), 3))
+                if (n_new := n_new + len(parts[-1])) >= _GRAMS_PER_FLUSH:
+                    parts, n_new = [_summed(parts)], 0
+        if n_grams := len(grams := _summed(parts)):
+            yield pa.record_batch({"shard": shard, "n_grams": [n_grams], "grams": [_packed(grams)]})
+
+    # In their order, the words that share a beginning are added up before they are dealt.
+    in_words = counted(words.selectExpr("word AS text", "n").orderBy("text"), _grams_of_words)
+    local = counted(docs.select(whole_text().alias("text")), _grams_of_texts).union(in_words)
+    by_shard = _dealt(local, "shard", n_shards)
+    return by_shard.applyInArrow(add_up, "shard int, n_grams bigint, grams binary")
+
+
+def _map_shards(
+    shards: DataFrame, compute: Callable[..., Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each shard's windows, keys and times."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from compute(*shard_grams(batch.slice(row, 1)).T.copy())
+
+    return shards.mapInArrow(each, schema)
+
+
+def _bit_counts(shards: DataFrame, contexts: Contexts) -> np.ndarray:
     """The counts of 0 and 1 in every slot, over all shards."""
 
-    def count(shard: pa.Table) -> pa.Table:
-        tables = []
-        for cells, counts in contexts.count(shard["window"].to_numpy(), shard["times"].to_numpy()):
+    def count(windows: np.ndarray, _: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for cells, counts in contexts.count(windows, times):
             pages, sizes = np.unique(cells // _PAGE, return_counts=True)
             by_page = partial(pa.ListArray.from_arrays, offsets_of(sizes).astype(np.int32))
             columns = {"page": pages, "cells": by_page(cells % _PAGE), "counts": by_page(counts)}
-            tables.append(pa.table(columns))
-        return pa.concat_tables(tables)
+            yield pa.record_batch(columns)
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_PAGE)
         for part in parts:
             total += np.bincount(part["cells"].flatten(), part["counts"].flatten(), _PAGE)
             page = part["page"][:1]
-        packed = zlib.compress(total.astype(np.float32), level=1)
-        yield pa.record_batch({"page": page, "counts": [packed]})
+        yield pa.record_batch({"page": page, "counts": [_packed(np.float32(total)[:, None])]})
 
     pages = (
-        shards.applyInArrow(count, "page int, cells array<int>, counts array<double>")
+        _map_shards(shards, count, "page int, cells array<int>, counts array<bigint>")
         .groupBy("page")
         .applyInArrow(add_up, "page int, counts binary")
     )
     table = np.zeros((2 * contexts.n_slots // _PAGE + 1, _PAGE), np.float32)
     for page, counts in pages.collect():
-        table[page] = np.frombuffer(zlib.decompress(counts), np.float32)
+        table[page] = _unpacked(counts, 1, np.float32).ravel()
     return table.reshape(-1, 2)
 
 
-def _averaged_mixer(shards: GroupedData, contexts: Contexts, without_own: Broadcast) -> Mixer:
+def _averaged_mixer(shards: DataFrame, contexts: Contexts, without_own: Broadcast) -> Mixer:
     """Train a mixer on each shard, and average every parameter over the shards."""
     n_inputs = contexts.n_inputs
 
-    def train(shard: pa.Table) -> pa.Table:
-        windows, keys, times = (shard[name].to_numpy() for name in ("window", "key", "times"))
-        mixer, order = Mixer.untrained(n_inputs), np.lexsort([windows, keys])
-        mixer.learn(contexts, without_own.value, windows[order], keys[order], times[order])
+    def train(*grams: np.ndarray) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer.untrained(n_inputs)
+        mixer.learn(contexts, without_own.value, *grams)
         values = np.concatenate([mixer.weights.ravel(), mixer.corrections])
-        return pa.table({"place": np.arange(len(values)), "value": values})
+        yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
     means = (
-        shards.applyInArrow(train, "place long, value float")
+        _map_shards(shards, train, "place long, value float")
         .groupBy("place")
         # Unlike doubles, decimals add up to the same in any order.
         .agg(F.expr("float(avg(cast(value AS decimal(18, 9)))) AS value"))

@@ -19,7 +19,7 @@ from candleworks.llm.quality import MIN_QUALITY, fit_quality
 from candleworks.llm.secret_scan import SHAPE_KINDS, SecretScanner
 from candleworks.llm.token_alignment import TokenAligner, with_link_statistics
 from candleworks.llm.toxicity import fit_toxicity
-from candleworks.llm.unigrams import unigram_scores, word_counts
+from candleworks.llm.unigrams import UnigramModel, word_counts
 
 _WORDS = r"""regexp_extract_all(translate(coalesce(text, ''),
     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"""
@@ -144,9 +144,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(10).eqNullSafe(0)
     docs = read_table(spark, data_dir, "documents")
     vocabulary = word_counts(docs, ~held_out)
-    coded = fit_byte_model(docs.where(~held_out), vocabulary=vocabulary).score(docs, "doc_id")
+    words, model = UnigramModel(vocabulary), fit_byte_model(docs.where(~held_out), vocabulary)
+    coded = model.score(docs, "doc_id", words.first_step().alias("of_words"))
     carried = "doc_id", held_out.alias("held_out"), "log10_probability", "bits_per_byte"
-    scores = unigram_scores(coded, ~held_out, *carried, vocabulary=vocabulary)
+    scores = words.scores(coded, F.col("of_words"), *carried)
     return scores.selectExpr(
         "* EXCEPT (log10_probability, bits_per_byte)", "log10_probability AS score", "bits_per_byte"
     )

@@ -24,62 +24,72 @@ _END = ""
 _PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, rare: array<string>>"
 
 
-def unigram_scores(
-    docs: DataFrame,
-    is_training: Column,
-    *carried: Column | str,
-    smoothing: float = 0.1,
-    broadcast_bytes: int = 16 << 20,
-    vocabulary: DataFrame | None = None,
-) -> DataFrame:
-    """Count the tokens of the rows where ``is_training`` is true, and score all rows.
+class UnigramModel:
+    """The model of a ``vocabulary`` from :func:`word_counts`, which scores texts in two steps.
 
-    The result has the ``carried`` columns, ``n_tokens``, ``n_known`` (seen in training),
-    ``train_tokens`` (N) and ``base_score``: the sum of log10((c + s) / (N + s * (V + 1))) for a
-    token's count c, the smoothing s and V distinct training tokens. A null text is just its end.
-    Pass the ``vocabulary`` from :func:`word_counts`, if you have it, to save a pass over the texts.
+    Other work can come between them, and the texts themselves need not be carried through it.
     """
-    if vocabulary is None:
-        vocabulary = word_counts(docs, is_training)
-    bands = (
-        vocabulary.groupBy("band")
-        .agg(F.expr("sum(octet_length(word) + 12)"), F.sum("n"), F.count_if(F.col("n") > 0))
-        .collect()
-    )
-    bands.sort(reverse=True)
-    n_tokens, n_distinct = sum(band[2] for band in bands), sum(band[3] for band in bands)
-    sizes = accumulate(band[1] for band in bands)
-    is_frequent = F.col("band").isin(
-        [band[0] for band, size in zip(bands, sizes) if size <= broadcast_bytes]
-    ) | (F.col("word") == _END)
-    frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.where(is_frequent).toArrow())
-
-    parts = map_texts(lambda texts: _frequent_part(texts, frequent.value, smoothing), _PARTS)
-    rows = write_out(
-        docs.select(
-            F.struct(*carried).alias("carried"),
-            parts.alias("parts"),
-            F.monotonically_increasing_id().alias("row"),
+
+    def __init__(
+        self, vocabulary: DataFrame, smoothing: float = 0.1, broadcast_bytes: int = 16 << 20
+    ):
+        bands = (
+            vocabulary.groupBy("band")
+            .agg(F.expr("sum(octet_length(word) + 12)"), F.sum("n"), F.count_if(F.col("n") > 0))
+            .collect()
         )
-    )
-    rare_parts = (
-        rows.selectExpr("row", "explode(parts.rare) AS word")
-        .join(vocabulary.where(~is_frequent & (F.col("n") > 0)).hint("merge"), "word")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log10(1 + F.col("n") / smoothing).cast("decimal(18, 12)")).alias("gain"),
+        bands.sort(reverse=True)
+        self._smoothing, self._n_tokens = smoothing, sum(band[2] for band in bands)
+        self._log_total = math.log10(self._n_tokens + smoothing * (sum(b[3] for b in bands) + 1))
+        sizes = accumulate(band[1] for band in bands)
+        is_frequent = F.col("band").isin(
+            [band[0] for band, size in zip(bands, sizes) if size <= broadcast_bytes]
+        ) | (F.col("word") == _END)
+        frequent = vocabulary.where(is_frequent).select("word", "n").toArrow()
+        self._frequent = vocabulary.sparkSession.sparkContext.broadcast(frequent)
+        self._rare = vocabulary.where(~is_frequent & (F.col("n") > 0))
+
+    def first_step(self, text: Column | str = "text") -> Column:
+        """A text's figures as far as the frequent words go, with a list of its other words."""
+        frequent, smoothing = self._frequent, self._smoothing
+        return map_texts(lambda some: _frequent_part(some, frequent.value, smoothing), _PARTS, text)
+
+    def scores(self, docs: DataFrame, first_step: Column, *carried: Column | str) -> DataFrame:
+        """The ``carried`` columns, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+
+        That is the sum of log10((c + s) / (N + s * (V + 1))) for a token's count c, the smoothing
+        s, and N training tokens of which V are distinct. A null text is just its end.
+        """
+        rows = write_out(
+            docs.select(
+                F.struct(*carried).alias("carried"),
+                first_step.alias("parts"),
+                F.monotonically_increasing_id().alias("row"),
+            )
         )
-    )
-    log_total = math.log10(n_tokens + smoothing * (n_distinct + 1))
-    return rows.join(rare_parts, "row", "left").selectExpr(
-        "carried.*",
-        "parts.n_tokens",
-        "parts.n_known + coalesce(n_rare, 0) AS n_known",
-        f"{n_tokens}L AS train_tokens",
-        f"parts.log_counts + coalesce(double(gain), 0) - parts.n_tokens * {log_total!r}D"
-        " AS base_score",
-    )
+        gain = F.log10(1 + F.col("n") / self._smoothing).cast("decimal(18, 12)")
+        rare_parts = (
+            rows.selectExpr("row", "explode(parts.rare) AS word")
+            .join(self._rare.hint("merge"), "word")
+            .groupBy("row")
+            .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
+        )
+        return rows.join(rare_parts, "row", "left").selectExpr(
+            "carried.*",
+            "parts.n_tokens",
+            "parts.n_known + coalesce(n_rare, 0) AS n_known",
+            f"{self._n_tokens}L AS train_tokens",
+            f"parts.log_counts + coalesce(double(gain), 0) - parts.n_tokens * {self._log_total!r}D"
+            " AS base_score",
+        )
+
+
+def unigram_scores(
+    docs: DataFrame, is_training: Column, *carried: Column | str, **settings: float
+) -> DataFrame:
+    """Fit a :class:`UnigramModel` to the rows where ``is_training`` is true, and score all rows."""
+    model = UnigramModel(word_counts(docs, is_training), **settings)
+    return model.scores(docs, model.first_step(), *carried)
 
 
 def word_counts(docs: DataFrame, is_training: Column) -> DataFrame:

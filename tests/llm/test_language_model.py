@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -10,16 +11,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candleworks.llm import context_mixing, language_model
+from candleworks.llm import language_model, text_coding
 from candleworks.llm.context_mixing import (
     Mixer,
     byte_windows,
     exact_counts,
+    for_own_bits,
     opinions_of,
-    text_bits,
     word_hashes,
 )
-from candleworks.llm.language_model import fit_byte_model
+from candleworks.llm.language_model import fit_byte_model, shard_grams
+from candleworks.llm.text_coding import Coder
 from candleworks.llm.unigrams import unigram_scores
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import CLASHING, DOCS, ODD_TEXTS, prose, words_of
@@ -32,14 +34,85 @@ def model(frame):
     return fit_byte_model(frame(DOCS, TRAINING))
 
 
+def rare_opinions(model, keys):
+    _, seen, times = shard_grams(model.shards.toArrow()).T
+    return opinions_of(*exact_counts(seen[seen > 0], times[seen > 0], keys))
+
+
 def bits_per_byte(model, *texts, mixer=None):
-    opinions, texts, rare = model.opinions.value, pa.array(texts), model.rare.toArrow()
+    coder, texts = Coder(model.contexts, model.opinions, mixer or model.mixer), pa.array(texts)
     keys = model.contexts.rare_keys(texts)
-    of_keys = opinions_of(*exact_counts(rare["key"].to_numpy(), rare["times"].to_numpy(), keys))
-    bits, sizes = text_bits(texts, model.contexts, opinions, mixer or model.mixer, of_keys)
+    bits, sizes = coder.text_bits(texts, for_own_bits(rare_opinions(model, keys), keys))
     return (bits / sizes).tolist()
 
 
+def expected_bytes(words):
+    """For each byte, the one that followed the same three words before, while that word fits."""
+    followers = {}
+    for number, word in enumerate(words):
+        context = tuple(words[number - 3 : number]) if number >= 3 else number
+        earlier, followers[context] = followers.get(context), word
+        for at in range(len(word)):
+            yield earlier[at] if earlier and earlier[:at] == word[:at] else None
+
+
+def plain_bits(model, text):
+    """Code one text a bit at a time, with nothing remembered but the last mixer's weights."""
+    spaced = " ".join(words_of(text)).encode() + b"\n"
+    (piece,) = model.contexts.pieces(pa.array([text or ""]))
+    of_rare = dict(zip(piece.rare, rare_opinions(model, piece.keys)))
+    weights, slope, total = np.array([1, 0, 0, 0.5]), np.zeros(4), 0
+    for at, expected in enumerate(expected_bytes(re.findall(rb"[^ \n]*[ \n]", spaced))):
+        opinions = model.opinions[model.contexts.slots(piece.windows[at : at + 1])]
+        opinions[-1] = of_rare.get(at, opinions[-1])
+        for place, said in enumerate(opinions.T):
+            node, sign = (256 + spaced[at]) >> 8 - place, 2 * (spaced[at] >> 7 - place & 1) - 1
+            inputs, levels = (said >> 3) / 128, said & 7
+            gated = model.mixer.weights[[node, 256 + 8 * levels[-2] + levels[-1]]]
+            mixed = (gated @ inputs).mean()
+            curve = model.mixer.corrections.reshape(256, -1)[node]
+            refined = mixed + np.interp(mixed, range(-12, 13), curve)
+            is_matching = expected is not None and (256 + expected) >> 8 - place == node
+            match = 8 * (expected >> 7 - place & 1) - 4 if is_matching else 0
+            eighths = np.rint(8 * np.array([refined, *inputs[:2], match]))
+            support = sign * eighths.clip(-127, 127) / 8
+            chance = 1 / (1 + math.exp(-weights @ support))
+            total, slope = total - math.log2(chance), slope + (1 - chance) * support
+        if at % 128 == 127:
+            weights, slope = weights + (5e-4 * slope).clip(-0.05, 0.05), np.zeros(4)
+    return total
+
+
+def test_scores_equal_coding_bit_by_bit(model, frame):
+    texts = [*ODD_TEXTS, prose(1, 300), prose(999, 60) * 3, prose(998, 99)[::-1], "a b c a b c d"]
+    found = rows_of(model.score(frame(DOCS, list(enumerate(texts))), "doc_id"))
+    expected = [-math.log10(2) * plain_bits(model, text) for text in texts]
+    assert [score for _, score, _ in found] == pytest.approx(expected, rel=1e-4)
+
+
+def test_any_carried_name_survives_and_any_length_is_scored(model, frame):
+    names = [*CLASHING, "share", "carried0", "bits_per_byte", "bits_per_byte_"]
+    docs = frame(DOCS, [(1, prose(999, 400_000)), (2, None)])
+    scored = model.score(docs.withColumns({name: F.lit(name) for name in names}), "*")
+    assert scored.columns == [*docs.columns, *names, "log10_probability", "bits_per_byte__"]
+    long, empty = rows_of(scored)
+    assert [*long[2:-2]] == names and 2 < long[-1] < 2.3 and empty[1] is None
+    assert model.score(frame(DOCS, [])).collect() == []
+
+
+def test_a_passage_gets_cheap_when_a_text_repeats_it(model):
+    passage = f"{prose(999, 100)} "
+    once, often = bits_per_byte(model, passage, passage * 50)
+    assert often < once / 10
+
+
+def test_forgetting_predictions_changes_no_score(model, monkeypatch):
+    texts = [prose(n, 3000) for n in range(990, 999)]
+    remembering = bits_per_byte(model, *texts)
+    monkeypatch.setattr(text_coding, "_REMEMBERED", 7)
+    assert bits_per_byte(model, *texts) == remembering
+
+
 def test_windows_hold_each_byte_after_those_before_it():
     texts = [text or "" for text in ODD_TEXTS]
     streams = [b"\n\n" + " ".join(words_of(text)).encode() + b"\n" for text in texts]
@@ -62,7 +135,7 @@ def test_the_start_of_a_frequent_word_predicts_its_distant_end(frame):
     broadcast, joined = (fit_byte_model(docs, broadcast_words=n) for n in (100, 0))
     (with_words,), (with_joined_words,), (without,) = (
         bits_per_byte(model, unseen)
-        for model in (broadcast, joined, replace(joined, rare=joined.rare.limit(0)))
+        for model in (broadcast, joined, replace(joined, shards=joined.shards.limit(0)))
     )
     # A word of twelve bytes is worth four bits, and short contexts pay for its letter twice.
     assert 12 * with_words < 5 and 12 * without > 8
@@ -92,9 +165,18 @@ def test_joining_shards_and_shares_equals_looking_up_in_one_table(frame, monkeyp
     monkeypatch.setattr(language_model, "_SCORING_BYTES", 100_000)
     model = fit_byte_model(frame(DOCS, TRAINING), broadcast_words=20)
     rows = [*TRAINING, TRAINING[20], (900, prose(999, 300)[::-1])]
-    found = model.score(frame(DOCS, rows), "doc_id").toArrow().to_pydict()
+    found = model.score(frame(DOCS, rows), "doc_id", "text").toArrow().to_pydict()
     assert Counter(found["doc_id"]) == Counter(doc_id for doc_id, _ in rows)
-    assert found["bits_per_byte"] == bits_per_byte(model, *found["text"])
+    assert found["bits_per_byte"] == bits_per_byte(model, *(text or "" for text in found["text"]))
+
+
+def test_counting_by_words_equals_counting_every_window_of_every_text(model):
+    expected = Counter()
+    for piece in model.contexts.pieces(pa.array([text or "" for _, text in TRAINING])):
+        key_at = dict(zip(piece.rare.tolist(), piece.keys.tolist()))
+        expected.update((one, key_at.get(at, 0)) for at, one in enumerate(piece.windows.tolist()))
+    grams = shard_grams(model.shards.toArrow()).tolist()
+    assert sorted(grams) == sorted([*gram, times] for gram, times in expected.items())
 
 
 def test_every_training_bit_is_counted_under_every_context(model):
@@ -105,7 +187,7 @@ def test_every_training_bit_is_counted_under_every_context(model):
 @pytest.mark.parametrize("context", [b"\n\n\n\n", b"bake", b"\xff?#@"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
     windows = (int.from_bytes(context) << 8) + np.arange(256)
-    evidence = model.contexts.evidence(model.opinions.value, windows)
+    evidence = model.contexts.evidence(model.opinions, windows)
     for_true_bit = model.mixer.predict(evidence) * (2.0 * evidence.bits - 1)
     chances = (1 / (1 + np.exp(-for_true_bit))).reshape(256, 8).prod(axis=1)
     assert chances.sum() == pytest.approx(1, abs=1e-5)
@@ -119,7 +201,7 @@ def test_unseen_prose_is_cheaper_than_its_letters_shuffled(model):
 
 
 def test_the_trained_mixer_beats_averaging_the_contexts(model, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_TEXT_RATE", 0)
+    monkeypatch.setattr(text_coding, "_TEXT_RATE", 0)
     (averaged,) = bits_per_byte(model, prose(999, 2000), mixer=Mixer.untrained(6))
     (trained,) = bits_per_byte(model, prose(999, 2000))
     # The random choices behind this prose are worth two bits a byte, which no model can save.
@@ -130,7 +212,7 @@ def test_the_model_adapts_within_a_text_and_not_across_texts(model, monkeypatch)
     foreign = prose(999, 2000)[::-1]
     (alone,) = bits_per_byte(model, foreign)
     assert bits_per_byte(model, prose(1, 9000), "", foreign, foreign)[2:] == [alone, alone]
-    monkeypatch.setattr(context_mixing, "_TEXT_RATE", 0)
+    monkeypatch.setattr(text_coding, "_TEXT_RATE", 0)
     assert alone < 0.8 * bits_per_byte(model, foreign)[0]
 
 
