@@ -6,6 +6,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.operators.bloom import BloomFilter
 from candleworks.scratch import materialize_observing
 from candleworks.session import task_count
 
@@ -78,7 +79,8 @@ class Lookup(Measured):
     """A table with one row per key, computed and measured once for any number of joins.
 
     Up to ``BROADCAST_BYTES`` it is broadcast, so that the other side isn't shuffled at all.
-    Beyond that it is joined with :func:`salted_join`.
+    Beyond that it is joined with :func:`salted_join`. Where the join would drop unmatched rows, a
+    Bloom filter drops most of them before the shuffle.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str] = ("symbol",)):
@@ -92,6 +94,8 @@ class Lookup(Measured):
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self._on, how)
+        if how in ("inner", "left_semi"):
+            rows = BloomFilter(self.table.select(*self._on), self.figures["n_rows"]).sift(rows)
         if spread_by is None:
             return rows.join(self.table.hint("merge"), self._on, how)
         return salted_join(rows, self.table, self._on, spread_by, how)

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from candleworks.operators import joins, key_sets
+from candleworks.operators import joins
+from candleworks.operators.bloom import BloomFilter
 from candleworks.operators.joins import Measured
-from candleworks.operators.key_sets import BloomFilter, KeySet
+from candleworks.operators.key_sets import KeySet
 from tests.comparison import rows_of
 from tests.settings import counting_jobs
 
@@ -32,7 +33,7 @@ def test_a_table_that_turns_out_empty_is_measured_too(spark, frame):
     ("max_blocks", "strangers"), [(10**6, 0.002), (390, 0.015), (117, 0.27), (40, 0.66)]
 )
 def test_a_bloom_filter_misses_no_key_however_full(spark, monkeypatch, max_blocks, strangers):
-    monkeypatch.setattr(key_sets, "MAX_BLOCKS", max_blocks)
+    monkeypatch.setattr("candleworks.operators.bloom.MAX_BLOCKS", max_blocks)
     rows = spark.range(200_000).selectExpr("id", "string(id % 7) AS symbol", "id div 7 AS bin")
     bloom = BloomFilter(rows.where("id % 10 = 0").selectExpr("symbol", "int(bin)"), 20_000)
     by_kind = bloom.flag(rows, "passes").groupBy(F.expr("id % 10 = 0"))

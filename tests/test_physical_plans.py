@@ -106,7 +106,9 @@ def test_candles_are_scanned_once_and_cut_to_the_requests_before_any_shuffle(
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
 
 
-@pytest.mark.parametrize("name", ["window_pages", "first_available", "ranges_without_data"])
+@pytest.mark.parametrize(
+    "name", ["window_pages", "first_available", "ranges_without_data", "request_completeness"]
+)
 def test_too_many_requests_to_broadcast_still_cut_the_candles_before_any_shuffle(
     spark, awkward_dir, monkeypatch, name
 ):
