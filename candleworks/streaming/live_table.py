@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.functions.times import bucket_start
-from candleworks.market import HOUR
+from candleworks.market import DAY, HOUR
 from candleworks.scratch import cached, staged
 from candleworks.sources.partitioned import PartitionedTable
 from candleworks.streaming.layouts import FeedLayout, near_values
@@ -87,8 +87,12 @@ class LiveTable(ABC):
         return start_batches(landed, self.apply, f"{self.folder}/checkpoint", pace)
 
     def apply(self, landed: DataFrame) -> None:
-        """Bring the results up to date with one batch of landed rows."""
-        with cached(self.facts(landed).distinct()) as arrivals:
+        """Bring the results up to date with one batch of landed rows.
+
+        A fact within a day of the least 64-bit number is skipped, as its period can have no start.
+        """
+        facts = self.facts(landed).where(F.col("at") >= DAY - 2**63)
+        with cached(facts.distinct()) as arrivals:
             self.log.append(arrivals)
             self.refresh(arrivals)
 

@@ -145,7 +145,7 @@ class BackfillProgress(LiveTable):
         """Join each key's disjoint stretches of candles, counting the holes between them."""
         previous = F.lag("last_time").over(Window.partitionBy(*keys).orderBy("first_time"))
         return (
-            stretches.withColumn("distance", F.col("first_time") - previous)
+            stretches.withColumn("distance", F.col("first_time").cast("decimal(20)") - previous)
             .groupBy(*keys)
             .agg(
                 F.expr("min(first_time) AS first_time"),

@@ -227,6 +227,13 @@ def test_absurd_times_do_not_stop_a_stream(spark, frame, tmp_path):
     assert rows_of(hours.read(), "time") == [(second - second % HOUR,) for second in times]
 
 
+def test_times_at_both_ends_of_the_number_range_do_not_stop_a_stream(spark, frame, tmp_path):
+    progress = BackfillProgress(spark, str(tmp_path))
+    times = [-(2**63), -(2**62), 2**63 - 1024]
+    progress.apply(frame(API_RESPONSES, [response(1, list(map(element, times)))]))
+    assert rows_of(progress.read(), "first_time", "n_candles", "n_gaps") == [(times[1], 2, 1)]
+
+
 def test_a_late_page_closes_a_gap_across_midnight(spark, frame, tmp_path):
     progress = BackfillProgress(spark, str(tmp_path))
     around = [element(FEBRUARY + 60), element(FEBRUARY - 60)]
