@@ -19,13 +19,19 @@ _EVERYWHERE = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batch generates more classes than the default cache holds, and would compile them
+    # all again each time. With isolation, so would every restart.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Without Hadoop's native library, each new local file or folder starts a chmod process. Starting
 # them with vfork and writing no checksum side files makes partitioned writes three times faster.
 _ON_ONE_MACHINE = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m"
+    ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # A table's write time depends on how many folders it fills, so few bytes deserve all cores.
