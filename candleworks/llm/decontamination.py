@@ -178,7 +178,7 @@ class ContainmentSearch:
             _row_key().alias("row_key"), _document_shingles(widths).alias("shingles")
         ).withColumn("partition", F.expr("int(ceil(log2(greatest(size(shingles), 1))))"))
         buckets = F.concat(signature, as_they_are) if any_unsigned else signature
-        hits = doc_sets.select("row_key", F.explode(buckets).alias("bucket"))
+        hits = index.thin_out(doc_sets.select("row_key", F.explode(buckets).alias("bucket")))
         return index.attach_to(hits, "row_key").select("row_key", "item_key").distinct()
 
     def _verified(self, docs: DataFrame, items: DataFrame) -> DataFrame:
