@@ -79,8 +79,7 @@ class Lookup(Measured):
     """A table with one row per key, computed and measured once for any number of joins.
 
     Up to ``BROADCAST_BYTES`` it is broadcast, so that the other side isn't shuffled at all.
-    Beyond that it is joined with :func:`salted_join`. Where the join would drop unmatched rows, a
-    Bloom filter drops most of them before the shuffle.
+    Beyond that it is joined with :func:`salted_join`.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str] = ("symbol",)):
@@ -94,15 +93,19 @@ class Lookup(Measured):
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self._on, how)
-        if how in ("inner", "left_semi"):
-            rows = BloomFilter(self.table.select(*self._on), self.figures["n_rows"]).sift(rows)
         if spread_by is None:
             return rows.join(self.table.hint("merge"), self._on, how)
         return salted_join(rows, self.table, self._on, spread_by, how)
 
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """If a join would shuffle ``rows``, first drop most unmatched ones by a Bloom filter."""
+        if self.is_small:
+            return rows
+        return BloomFilter(self.table.select(*self._on), self.figures["n_rows"]).sift(rows)
+
     def matching(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Keep the ``rows`` whose key is in this table."""
-        return self.attach_to(rows, spread_by, "left_semi").select(*rows.columns)
+        return self.attach_to(self.thin_out(rows), spread_by, "left_semi").select(*rows.columns)
 
 
 def symbol_set(symbols: DataFrame) -> Lookup:
