@@ -59,7 +59,8 @@ class PartitionedTable:
     Files are ordered by ``sort_by``. ``derived`` columns of the schema, such as a row's month,
     are computed on the way in. Partition columns are integers, dates or text. Any text at all comes
     back verbatim, and null as empty. Its folder is named by its :func:`folder_key`, and where that
-    is a digest, the files hold the text in a column ``NAME_verbatim``.
+    is a digest, the files hold the text in a column ``NAME_verbatim``. Derived text names its folder
+    as it is, so it must be such a key already.
     """
 
     def __init__(
@@ -77,7 +78,8 @@ class PartitionedTable:
         self._root = Location(spark, path)
         self._sort_by = list(sort_by)
         self._derived = dict(derived or {})
-        self._texts = [name for name in partition_by if self.schema[name].dataType == StringType()]
+        given = (name for name in partition_by if name not in self._derived)
+        self._texts = [name for name in given if self.schema[name].dataType == StringType()]
 
     def read(self, *leading_values: object) -> DataFrame:
         """Read the table, or only the folder with the given values of the first partition columns.

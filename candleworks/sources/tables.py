@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candleworks.schemas import LANDED_TABLES
 from candleworks.sources.files import Location
-from candleworks.sources.folder_keys import DIGEST_MARK, folder_key
+from candleworks.sources.folder_keys import folder_key
 from candleworks.sources.partitioned import PartitionedTable
 
 _log = logging.getLogger(__name__)
@@ -42,8 +42,7 @@ class SymbolReport(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        # Without its mark, a digest is plain text, which names its folder as it is.
-        derived = {"symbol_key": F.ltrim(folder_key("symbol"), F.lit(DIGEST_MARK))}
+        derived = {"symbol_key": folder_key("symbol")}
         super().__init__(spark, path, f"{schema}, symbol_key string", ["symbol_key"], (), derived)
 
     @classmethod
