@@ -43,9 +43,10 @@ _BOOKKEEPING = re.compile(
     rf"_delta_log/|_temporary/|{re.escape(_STAGING)}.*/|_SUCCESS|\.[^/]*(?<!\.parquet)"
 )
 
-# Files whose name or folder says that they hold data, and paths that Spark may take for hidden.
+# Files whose name or folder says that they hold data, and paths that Spark may take for hidden, or
+# that Hadoop can list but not open.
 _MEANT_AS_DATA = re.compile(r"\.parquet(/[^/]+)?\Z")
-_HIDDEN = re.compile(r"/[._]|\._COPYING_(/|\Z)")
+_HIDDEN = re.compile(r"/[._]|\._COPYING_(/|\Z)|:[^/]*\Z")
 
 # The side audit deals folders out among tasks down to this level.
 _DEALT_LEVELS = 2
@@ -153,11 +154,14 @@ def read_archive(
     that those which were audited are the very ones returned.
     """
     root, wanted = Location(spark, folder), F.lit(True) if wanted is None else wanted
+    hidden = _overlooked(root, suffix, spark)
 
     def scan(**options: str | bool) -> DataFrame:
         options |= {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
-        files = spark.read.load(root.as_pattern(), **options)
-        return files.withColumn("file", F.col("_metadata.file_path"))
+        # Hadoop can't expand a pattern that has a colon, so the path is given as no pattern at all.
+        files = spark.read.option("__globPaths__", False).load(str(root), **options)
+        files = files.withColumn("file", F.col("_metadata.file_path"))
+        return files if hidden is None else files.where(~F.col("file").rlike(r":[^/]*\z"))
 
     listed = scan(format="binaryFile", ignoreCorruptFiles=False)
     tables = scan(format="parquet", schema=_ROW_DDL, ignoreCorruptFiles=True)
@@ -179,7 +183,7 @@ def read_archive(
         left_over = unread.attach_to(listed, None, "left_semi")
     path = _path_under(root)
     left_over = left_over.select(path, "content")
-    if (hidden := _overlooked(root, suffix, spark)) is not None:
+    if hidden is not None:
         left_over = left_over.union(hidden.join(listed.select(path), "path", "left_anti"))
     schema = f"path string, row struct<{_ROW_DDL}>"
     decoded = write_out(left_over.mapInArrow(partial(_decode, str(root)), schema))

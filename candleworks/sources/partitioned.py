@@ -59,8 +59,8 @@ class PartitionedTable:
     Files are ordered by ``sort_by``. ``derived`` columns of the schema, such as a row's month,
     are computed on the way in. Partition columns are integers, dates or text. Any text at all comes
     back verbatim, and null as empty. Its folder is named by its :func:`folder_key`, and where that
-    is a digest, the files hold the text in a column ``NAME_verbatim``. Derived text names its folder
-    as it is, so it must be such a key already.
+    is a digest, the files hold the text in a column ``NAME_verbatim``. Derived text names its
+    folder as it is, so it must be such a key already.
     """
 
     def __init__(

@@ -96,7 +96,7 @@ def test_spark_reads_the_files_whose_types_and_names_allow_it(
     monkeypatch.setattr(archive_source, "MAX_NAMED_FILES", named_files)
     monkeypatch.setattr(archive_source, "partial", lambda _, root: partial(counted, root))
     plain = ["/C %2F+é/a.parquet", "/{D,*}[?]\\/a", "/x=1/a", "/_y=1/a", "/E:F/a.parquet"]
-    others = dict.fromkeys(["/_A/a.parquet", "/.B/a", "/G/_a.parquet"], DOUBLES)
+    others = dict.fromkeys(["/_A/a.parquet", "/.B/a", "/G/_a.parquet", "/G/0:0"], DOUBLES)
     others |= dict.fromkeys(["/H/a.parquet", "/H/_a.parquet", "/C %2F+é/b"], INTEGERS)
     for path, schema in (dict.fromkeys(plain, DOUBLES) | others).items():
         write_table(tmp_path / "a [b]" / path[1:], schema, [(FEBRUARY, 1, 1, 1, 2, 1)])
@@ -141,6 +141,9 @@ def test_a_range_is_read_in_place_from_one_symbols_files(spark, tmp_path):
     (tmp_path / "B-USD").mkdir()
     (tmp_path / "B-USD/empty.parquet").touch()
     assert times("A-USD") == [0, 0, 60]
+    for symbol in ("_C-USD", ".D:*-USD"):
+        write_table(tmp_path / symbol / "2024/02.parquet/a.parquet", DOUBLES, rows)
+        assert times(symbol) == [0, 60]
     assert times("A-USD", end="2024-01-01") == times("A-*") == times(".") == []
     with pytest.raises(PythonException, match="empty.parquet"):
         times("B-USD")
