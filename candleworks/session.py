@@ -5,8 +5,10 @@ The library never changes the SQL settings of a session that it is given.
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _EVERYWHERE = {
@@ -56,7 +58,11 @@ def build_session(
 def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
     """A second session like ``spark``, for a step that needs other SQL settings."""
     twin = spark.newSession()
-    for key, value in (spark.conf.getAll | changes).items() - twin.conf.getAll.items():
+    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        # A session can hold settings of the whole application, which no session may change.
+        with suppress(AnalysisException):
+            twin.conf.set(key, value)
+    for key, value in changes.items():
         twin.conf.set(key, value)
     return twin
 

@@ -86,9 +86,10 @@ class Location:
         """Move this file to ``target``, making its folder and displacing any file there."""
         source, destination = map(self._hadoop_path, (self._text, str(target)))
         self._system.mkdirs(destination.getParent())
-        if self._system.getUri().getScheme() == "file" or not target.exists():
+        if not target.exists():
             self.rename(str(target))
             return
+        # Whether a plain rename replaces a file differs between file systems, even local ones.
         hadoop = self._gateway.jvm.org.apache.hadoop.fs
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
