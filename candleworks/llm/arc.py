@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm.archive_files import UNREADABLE, parse_files, write_files
+from candleworks.llm.archive_files import MEMBERS, UNREADABLE, as_member, parse_files, write_members
 from candleworks.llm.warc import (
     HTTP_RESPONSE,
     SAME_PAYLOAD,
@@ -65,7 +65,6 @@ _CAPTURES = pa.schema(
         "payload": pa.binary(),
     }
 )
-_ORIGINAL = pa.struct(dict.fromkeys(("record_id", "url", "date"), pa.string()))
 
 _READ_BYTES = 1 << 16
 
@@ -104,7 +103,7 @@ def convert_to_warc(
         .where("record_type = 'response' AND NOT is_truncated")
         .where(F.col("payload_bytes") >= min_revisit_bytes)
         .withColumn("rank", F.coalesce(precedence))
-        .select("payload_digest", "rank", "file", "offset", *_ORIGINAL.names)
+        .select("payload_digest", "rank", "file", "offset", "record_id", "url", "date")
     )
     originals = (
         digests.groupBy("payload_digest")
@@ -123,13 +122,14 @@ def convert_to_warc(
         .agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
     )
 
-    def decided(path: str, stream: BinaryIO, revisits: list[dict] | None) -> Iterator[tuple]:
+    def converted(path: str, stream: BinaryIO, revisits: list[dict] | None) -> Iterator[tuple]:
         original_at = {revisit["offset"]: revisit["original"] for revisit in revisits or []}
-        return ((*row, original_at.get(row[1])) for row in _captures(True, path, stream))
+        names = _CAPTURES.names
+        for capture in (dict(zip(names, row)) for row in _captures(True, path, stream)):
+            yield as_member(_as_warc(capture, original_at.get(capture["offset"])))
 
-    schema = _CAPTURES.append(pa.field("original", _ORIGINAL))
-    captures = parse_files(spark, arc_folder, "arc", decided, schema, revisits)
-    write_files(captures, partial(map, _as_warc), warc_folder, "warc")
+    members = parse_files(spark, arc_folder, "arc", converted, MEMBERS, revisits)
+    write_members(members, warc_folder, "warc")
 
 
 class _ArcFile:
@@ -254,8 +254,8 @@ def _captures(with_payloads: bool, path: str, stream: BinaryIO) -> Iterator[tupl
         )
 
 
-def _as_warc(capture: dict) -> bytes:
-    kind, original = capture["record_type"], capture["original"]
+def _as_warc(capture: dict, original: dict | None) -> bytes:
+    kind = capture["record_type"]
     has_payload = kind in ("response", "resource")
     fields = {
         "WARC-Type": kind,

@@ -24,16 +24,18 @@ from candleworks.sources.files import Location
 # What reading a stream raises when its compression is damaged or cut off.
 UNREADABLE = (EOFError, gzip.BadGzipFile, zlib.error)
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 # A task is given files of about this size together.
 _TASK_BYTES = 256 << 20
 
+MEMBERS = pa.schema({"member": pa.binary()})
+
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches of a few megabytes, going by their binary fields."""
+    """Gather rows into batches of about a megabyte, going by their binary fields."""
     binary = [i for i, field in enumerate(schema) if field.type == pa.binary()]
     gathered, size = [], 0
     for row in rows:
@@ -109,30 +111,38 @@ def parse_files(
     return files.mapInArrow(lambda some: in_batches(rows(some), schema), from_arrow_schema(schema))
 
 
+def as_member(record: bytes, level: int = 1) -> tuple[bytes]:
+    """A row of ``MEMBERS``: the record as a gzip member of its own, less a last byte of zero."""
+    member = zlib.compress(record, level, wbits=31)
+    return ((member + _EMPTY_MEMBER if member[-1] else member)[:-1],)
+
+
+def write_members(members: DataFrame, folder: str, extension: str) -> None:
+    """Write each partition's ``MEMBERS`` to one file in a new folder.
+
+    Spark's text sink does the writing, so that its commit protocol covers lost tasks. It ends every
+    row with a separator. A member ends with the highest byte of its size, so that zero byte serves.
+    """
+
+    def rename(file: Location) -> None:
+        if file.name.endswith(".txt"):
+            file.rename(f"{str(file).removesuffix('txt')}{extension}.gz")
+
+    members.selectExpr("string(member)").write.text(folder, compression="none", lineSep="\0")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, Location(members.sparkSession, folder).children()))
+
+
 def write_files(
     rows: DataFrame,
     serialize: Callable[[Iterator[dict]], Iterable[bytes]],
     folder: str,
     extension: str,
-    level: int = 1,
 ) -> None:
-    """Write each partition's records to one file in a new folder, each as its own gzip member.
+    """Like :func:`write_members`, for the records that ``serialize`` makes of each partition."""
 
-    Spark's text sink does the writing, so that its commit protocol covers lost tasks. It ends every
-    row with a separator. A member ends with the highest byte of its size, so that zero byte serves.
-    """
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
-        for record in serialize(row for batch in batches for row in batch.to_pylist()):
-            member = zlib.compress(record, level, wbits=31)
-            yield ((member + _EMPTY_MEMBER if member[-1] else member)[:-1],)
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = serialize(row for batch in batches for row in batch.to_pylist())
+        return in_batches(map(as_member, records), MEMBERS)
 
-    schema = pa.schema({"member": pa.binary()})
-    (
-        rows.mapInArrow(lambda batches: in_batches(members(batches), schema), "member binary")
-        .selectExpr("string(member)")
-        .write.text(folder, compression="none", lineSep="\0")
-    )
-    written = (f for f in Location(rows.sparkSession, folder).children() if f.name.endswith(".txt"))
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda f: f.rename(f"{str(f).removesuffix('txt')}{extension}.gz"), written))
+    write_members(rows.mapInArrow(members, from_arrow_schema(MEMBERS)), folder, extension)
