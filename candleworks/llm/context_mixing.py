@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from candleworks.llm.shares import Share, joined
 from candleworks.llm.tallies import tally
 from candleworks.llm.text import chunk_slices, offsets_of, ranges, scramble
 
@@ -74,13 +75,23 @@ def byte_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     stream = np.frombuffer(_END.join([_END * 7, *trimmed, b""]).translate(_PLAIN), np.uint8)
     is_space = stream == ord(" ")
     stream = stream[1:][~(is_space[1:] & is_space[:-1])]
-    windows = np.ndarray(len(stream) - 7, ">i8", stream, strides=1).astype(np.int64)
     sizes = np.diff(np.flatnonzero(stream[6:] == ord("\n")))
+    return _bare_windows(stream[7:], sizes, order), sizes
+
+
+def _bare_windows(stream: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    padded = np.append(np.zeros(7, np.uint8), stream)
+    windows = np.ndarray(len(stream), ">i8", padded, strides=1).astype(np.int64)
     n_early = sizes.clip(max=order)
     early, own = ranges(offsets_of(sizes)[:-1], n_early), (256 << 8 * ranges(0, n_early)) - 1
     windows[early] = windows[early] & own | int.from_bytes(b"\n" * 8) & ~own
     windows &= (1 << 8 * order + 8) - 1
-    return windows, sizes
+    return windows
+
+
+def with_history(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The windows of texts that are spelled out in ``letters``, with so many for each."""
+    return letters & -1 << _WORD_SHIFT | _bare_windows(letters.astype(np.uint8), sizes, MAX_ORDER)
 
 
 def word_hashes(stream: np.ndarray) -> np.ndarray:
@@ -170,8 +181,7 @@ def opinions_without_own(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 class Piece(NamedTuple):
     """Some texts' ``windows`` with their words' numbers, and each text's number of them.
 
-    The windows at the places ``rare`` have ``keys``. ``stream`` and ``hashes`` are each window's
-    own byte and its word so far.
+    The windows at the places ``rare`` have ``keys``, and ``stream`` has each window's own byte.
     """
 
     windows: np.ndarray
@@ -179,7 +189,21 @@ class Piece(NamedTuple):
     rare: np.ndarray
     keys: np.ndarray
     stream: np.ndarray
-    hashes: np.ndarray
+
+
+class Spelling(NamedTuple):
+    """Texts as ``tokens``, ``counts`` to each: words with the space or line feed after them.
+
+    Token ``t`` is spelled by the ``letters`` from ``offsets[t]`` on, which are windows that still
+    lack their earlier bytes. The letters at the places ``rare`` have ``keys``.
+    """
+
+    tokens: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+    letters: np.ndarray
+    rare: np.ndarray
+    keys: np.ndarray
 
 
 class Evidence(NamedTuple):
@@ -222,8 +246,21 @@ class Contexts:
         for rows in chunk_slices(texts, _PIECE_BYTES):
             windows, sizes = byte_windows(texts[rows], MAX_ORDER)
             stream = windows.astype(np.uint8)
-            hashes = word_hashes(stream)
-            yield Piece(windows, sizes, *self.number(windows, hashes), stream, hashes)
+            yield Piece(windows, sizes, *self.number(windows, word_hashes(stream)), stream)
+
+    def spell(self, share: Share) -> Spelling:
+        """Read a share's distinct words, and once more the last word of each of its texts."""
+        vocabulary, codes, counts = share
+        ends, has_words = np.cumsum(counts) - 1, counts > 1
+        closing = vocabulary.take(codes[ends - has_words])
+        tokens = codes.copy()
+        tokens[ends - has_words] = len(vocabulary) + np.arange(len(counts))
+        tokens = np.delete(tokens, ends[has_words])
+        stream = np.frombuffer(joined(vocabulary, " ") + joined(closing, "\n"), np.uint8)
+        offsets = np.append(0, np.flatnonzero((stream == ord(" ")) | (stream == ord("\n"))) + 1)
+        letters = stream.astype(np.int64)
+        rare, keys = self.number(letters, word_hashes(stream))
+        return Spelling(tokens, counts - has_words, offsets, letters, rare, keys)
 
     def number(self, windows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put their words' numbers into bare windows, and give the rare ones' places and keys."""
@@ -235,10 +272,9 @@ class Contexts:
         windows |= places
         return rare, hashes[rare] << 8 | windows[rare] & 255
 
-    def rare_keys(self, texts: pa.Array) -> np.ndarray:
-        """The distinct keys of these texts' rare windows, ascending."""
-        keys = np.concatenate([piece.keys for piece in self.pieces(texts)])
-        keys.sort()
+    def rare_keys(self, share: Share) -> np.ndarray:
+        """The distinct keys of a share's rare letters, ascending."""
+        keys = np.sort(self.spell(share).keys)
         return keys[np.diff(keys, prepend=-1) != 0]
 
     def slots(self, windows: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
@@ -265,25 +301,20 @@ class Contexts:
             cells, counts = tally(cells, weights=np.repeat(weights, 8))
             yield cells.astype(np.int32), counts
 
-    def evidence(
-        self, opinions: np.ndarray, windows: np.ndarray, of_rare: np.ndarray | int = 0
-    ) -> Evidence:
-        """Look the windows' bits up in the :func:`opinions_of` all slots.
-
-        ``of_rare`` has the word's eight opinions for each rare window; 0 is that of unseen words.
-        """
-        return _evidence(opinions.take(self.slots(windows)), windows, of_rare)
-
-    def evidence_of_others(
-        self, without_own: np.ndarray, windows: np.ndarray, of_rare: np.ndarray
-    ) -> Evidence:
-        """Look windows that were counted up in the :func:`opinions_without_own` of all slots."""
-        cells = 2 * self.slots(windows) + _BITS[windows & 255].ravel()
-        return _evidence(without_own.take(cells), windows, of_rare)
+    def opinions_of_others(self, without_own: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """By context, window and bit, the :func:`opinions_without_own` of counted windows."""
+        opinions = np.empty((self.n_inputs, len(windows), 8), np.int16)
+        for start in range(0, len(windows), LOOKUP_WINDOWS):
+            some = slice(start, start + LOOKUP_WINDOWS)
+            cells = self.slots(windows[some])
+            cells += cells
+            cells += _BITS.take(windows[some] & 255, axis=0).astype(np.int64).ravel()
+            opinions[:, some] = without_own.take(cells).reshape(self.n_inputs, -1, 8)
+        return opinions
 
 
-def _evidence(opinions: np.ndarray, windows: np.ndarray, of_rare: np.ndarray | int) -> Evidence:
-    opinions[-1].reshape(-1, 8)[is_rare(windows)] = of_rare
+def evidence_of(opinions: np.ndarray, windows: np.ndarray) -> Evidence:
+    """What a mixer is told about windows, given their ``opinions`` by context and bit."""
     bits, nodes = (table.take(windows & 255, axis=0).ravel() for table in (_BITS, _NODES))
     of_order, of_word = opinions[-2:] & (_LEVELS - 1)
     gates = np.stack([nodes, 256 + of_order * _LEVELS + of_word])
@@ -320,27 +351,22 @@ class Mixer(NamedTuple):
         A frequent window arrives several times with a part of its weight, as it would in a text.
         The windows of a rare beginning must all be among these, since they are counted here.
         """
-        rare, of_word = is_rare(windows), np.zeros((len(windows), 8), np.int16)
+        rare, opinions = is_rare(windows), contexts.opinions_of_others(without_own, windows)
         zeros, ones = exact_counts(keys[rare], times[rare], keys[rare])
         own = _BITS[keys[rare] & 255]
-        of_word[rare] = opinions_of(zeros - (1 - own), ones - own)
+        opinions[-1, rare] = opinions_of(zeros - (1 - own), ones - own)
         n_arrivals = np.ceil(times / times.mean()).astype(np.int64)
         arrivals = np.repeat(np.arange(len(times)), n_arrivals)
         np.random.default_rng(0).shuffle(arrivals)
         shares = (times / n_arrivals / times.mean()).astype(np.float32)
         squares = Mixer(np.ones_like(self.weights), np.ones_like(self.corrections))
-        for start in range(0, len(arrivals), LOOKUP_WINDOWS):
-            some = arrivals[start : start + LOOKUP_WINDOWS]
-            evidence = contexts.evidence_of_others(
-                without_own, windows[some], of_word[some[rare[some]]]
-            )
-            of_bits = np.repeat(shares[some], 8)
-            for first in range(0, len(of_bits), 8 * _STEP_WINDOWS):
-                step = slice(first, first + 8 * _STEP_WINDOWS)
-                slopes = self._slopes(Evidence(*(e[..., step] for e in evidence)), of_bits[step])
-                for values, square, slope in zip(self, squares, slopes):
-                    square += slope**2
-                    values += _STEP_RATE * slope / np.sqrt(square)
+        for start in range(0, len(arrivals), _STEP_WINDOWS):
+            some = arrivals[start : start + _STEP_WINDOWS]
+            said = opinions.take(some, axis=1).reshape(contexts.n_inputs, -1)
+            slopes = self._slopes(evidence_of(said, windows[some]), np.repeat(shares[some], 8))
+            for values, square, slope in zip(self, squares, map(np.float32, slopes)):
+                square += slope**2
+                values += _STEP_RATE * slope / np.sqrt(square)
 
     def _mix(self, evidence: Evidence) -> np.ndarray:
         return np.einsum("gbi,ib->gb", self.weights.take(evidence.gates, axis=0), evidence.inputs)

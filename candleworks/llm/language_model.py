@@ -14,7 +14,6 @@ The rest stays in the shards, which are joined with what each share of the texts
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +22,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from candleworks.llm.context_mixing import (
     MAX_ORDER,
@@ -36,9 +36,10 @@ from candleworks.llm.context_mixing import (
     opinions_without_own,
     word_beginnings,
 )
-from candleworks.llm.text import offsets_of, scramble, share_count, text_chunks, whole_text
+from candleworks.llm.shares import Shares, dealt, open_share, pack, split_texts, unpack
+from candleworks.llm.text import offsets_of, scramble, text_chunks, whole_text
 from candleworks.llm.text_coding import Coder
-from candleworks.llm.unigrams import word_counts
+from candleworks.llm.unigrams import FIRST_STEP, UnigramModel, word_counts
 from candleworks.scratch import write_out
 
 _GRAMS_PER_SHARD = 200_000
@@ -49,9 +50,8 @@ _VOCABULARY_BYTES_PER_GRAM = 3
 # Longer words are joined like the rare ones, so that the frequent words have a bounded size.
 _WORD_BYTES = 64
 
-# Counting sorts a long for every byte of text, so its chunks are small. Scoring asks for each
-# distinct rare key once per chunk, so its chunks are large.
-_COUNTING_BYTES, _SCORING_BYTES = 2 << 20, 8 << 20
+# Counting sorts a long for every byte of text, so its chunks are small.
+_COUNTING_BYTES = 2 << 20
 
 # N-gram counts are added up, and on the way to the shuffle handed over, when there are this many.
 _GRAMS_PER_FLUSH = 1_500_000
@@ -59,23 +59,12 @@ _GRAMS_PER_FLUSH = 1_500_000
 # The count tables are summed and fetched in pages of so many cells.
 _PAGE = 1 << 16
 
-_SCORES = ("log10_probability", "bits_per_byte")
-
-
-def _packed(rows: np.ndarray) -> bytes:
-    """Compress a table of integers, with the bytes of equal rank together."""
-    planes = np.ascontiguousarray(rows).view(np.uint8).T
-    return zstandard.compress(np.ascontiguousarray(planes), 1)
-
-
-def _unpacked(packed: bytes, n_columns: int, dtype: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(n_columns * np.dtype(dtype).itemsize, -1).T.copy().view(dtype)
+_SCORES = "log10_probability double, bits_per_byte double"
 
 
 def shard_grams(shards: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The n-grams of these shards, as rows of window, key (0 unless rare) and times."""
-    parts = (_unpacked(packed, 3) for packed in shards["grams"].to_pylist())
+    parts = (unpack(packed, 3) for packed in shards["grams"].to_pylist())
     return np.concatenate([np.zeros((0, 3), np.int64), *parts])
 
 
@@ -123,48 +112,55 @@ class ByteModel:
         The probability is that of the whole text's words, with A-Z lower-cased, and then of its
         end. So a null text, or one without words, has that of ending at once. An empty table gives
         no rows. Carried columns keep their names, and a score whose name is taken gets underscores
-        after it. Texts are shuffled. Carry an id, which spreads a text's copies over the tasks.
+        after it.
+        """
+        return self.score_shares(split_texts(docs, *carried))
+
+    def score_shares(self, shares: Shares, baseline: UnigramModel | None = None) -> DataFrame:
+        """Like :meth:`score`, for texts that are split already. The shares are shuffled once.
+
+        With a ``baseline``, the same pass takes its first step, into a last column ``of_words``.
         """
         parts = self.contexts, self.opinions, self.mixer
-        shared = docs.sparkSession.sparkContext.broadcast({"parts": parts})
+        shared = shares.table.sparkSession.sparkContext.broadcast({"parts": parts})
+        steps = [baseline.first_step()] if baseline else []
+        added = StructType.fromDDL(f"{_SCORES}, of_words {FIRST_STEP}" if baseline else _SCORES)
+        fields = enumerate([*shares.carried, *added])
+        numbered = StructType([StructField(f"c{at}", field.dataType) for at, field in fields])
 
-        def code(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        def code(packed: pa.Table, answers: pa.Table) -> pa.Table:
             if "coder" not in shared.value:
                 shared.value["coder"] = Coder(*shared.value["parts"])
+            share, carried = open_share(packed)
             parts = map(zstandard.decompress, answers.sort_by("shard")["opinions"].to_pylist())
             of_keys = np.frombuffer(b"".join(parts), np.int16).reshape(-1, 8)
-            bits, sizes = shared.value["coder"].text_bits(rows["text"].combine_chunks(), of_keys)
+            bits, sizes = shared.value["coder"].text_bits(share, of_keys)
+            scores = -bits * math.log10(2), bits / sizes, *(step(share) for step in steps)
             pa.default_memory_pool().release_unused()
-            for name, values in zip(_SCORES, (-bits * math.log10(2), bits / sizes)):
-                rows = rows.append_column(name, pa.array(values))
-            return rows.drop_columns(["text", "share"])
-
-        n_shares = share_count(docs, _SCORING_BYTES)
-        rows = docs.select(*carried, whole_text())
-        names = rows.columns[:-1]
-        rows = rows.toDF(*(f"carried{number}" for number in range(len(names))), "text")
-        scored = rows.drop("text").withColumns(dict.fromkeys(_SCORES, F.lit(0.0))).schema
-        for name in _SCORES:
+            return pa.table([*carried.columns, *scores], numbered.names)
+
+        names = shares.carried.fieldNames()
+        for name in added.names:
             while name in map(str.lower, names):
                 name += "_"
             names.append(name)
-        texts = _dealt(rows.withColumn("share", F.pmod(F.hash("*"), n_shares)), "share", n_shares)
-        answers = _dealt(self._rare_opinions(texts), "share", n_shares)
-        return texts.cogroup(answers).applyInArrow(code, scored).toDF(*names)
+        texts = shares.by_share(shares.table.drop("times"))
+        answers = shares.by_share(self._rare_opinions(texts))
+        return texts.cogroup(answers).applyInArrow(code, numbered).toDF(*names)
 
     def _rare_opinions(self, texts: GroupedData) -> DataFrame:
         """Per share of texts and ``shard``, the packed ``opinions`` of its keys there, in order."""
         contexts, n_shards = self.contexts, self.n_shards
 
         def ask(rows: pa.Table) -> pa.Table:
-            keys = contexts.rare_keys(rows["text"].combine_chunks())
+            keys = contexts.rare_keys(open_share(rows)[0])
             shards, runs = _by_shard(keys, n_shards)
-            packed = pa.array([_packed(keys[run, None]) for run in runs], pa.binary())
+            packed = pa.array([pack(keys[run, None]) for run in runs], pa.binary())
             share = pa.repeat(rows["share"][0], len(shards))
             return pa.table({"share": share, "shard": shards, "keys": packed})
 
         def answer(asked: pa.Table, seen: pa.Table) -> pa.Table:
-            lists = [_unpacked(packed, 1).ravel() for packed in asked["keys"].to_pylist()]
+            lists = [unpack(packed, 1).ravel() for packed in asked["keys"].to_pylist()]
             keys, codes = np.unique(np.concatenate([[0], *lists])[1:], return_inverse=True)
             _, known, times = shard_grams(seen).T
             of_keys = opinions_of(*exact_counts(known[known > 0], times[known > 0], keys))
@@ -172,19 +168,14 @@ class ByteModel:
             packed = [zstandard.compress(of_keys.take(codes[a:b], axis=0), 1) for a, b in runs]
             return asked.drop("keys").append_column("opinions", pa.array(packed, pa.binary()))
 
-        questions = texts.applyInArrow(ask, "share int, shard int, keys binary")
+        questions = texts.applyInArrow(ask, "share bigint, shard int, keys binary")
         return (
-            _dealt(questions, "shard", n_shards)
-            .cogroup(_dealt(self.shards, "shard", n_shards))
-            .applyInArrow(answer, "share int, shard int, opinions binary")
+            dealt(questions, "shard", n_shards)
+            .cogroup(dealt(self.shards, "shard", n_shards))
+            .applyInArrow(answer, "share bigint, shard int, opinions binary")
         )
 
 
-def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by a column that counts from 0, with a task for each group."""
-    return rows.repartitionById(n_groups, number).groupBy(number)
-
-
 def fit_byte_model(
     docs: DataFrame,
     vocabulary: DataFrame | None = None,
@@ -206,7 +197,7 @@ def fit_byte_model(
     if not orders or not 0 <= min(orders) <= max(orders) <= MAX_ORDER:
         raise ValueError(f"Orders must be from 0 to {MAX_ORDER}.")
     if vocabulary is None:
-        vocabulary = word_counts(docs, F.lit(True))
+        vocabulary = word_counts(split_texts(docs))
     words = vocabulary.where("n > 0").selectExpr("word", "n", "octet_length(word) AS size")
     short = words.where(F.col("size") <= _WORD_BYTES)
     frequent = short.orderBy(F.desc("n"), "word").limit(broadcast_words).toArrow()["word"]
@@ -267,10 +258,10 @@ def _with_space_for_end(grams: np.ndarray) -> np.ndarray:
 def _gram_shards(docs: DataFrame, words: DataFrame, contexts: Contexts, n_shards: int) -> DataFrame:
     """Count all n-grams into a row per ``shard``, of ``n_grams`` packed ``grams``."""
 
-    def dealt(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def by_shards(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if len(grams := _summed(parts)):
             shards, runs = _by_shard(_positions(grams), n_shards)
-            yield pa.record_batch({"shard": shards, "grams": [_packed(grams[run]) for run in runs]})
+            yield pa.record_batch({"shard": shards, "grams": [pack(grams[run]) for run in runs]})
 
     def counted(rows: DataFrame, grams_of: Callable[..., Iterator[np.ndarray]]) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,9 +269,9 @@ def _gram_shards(docs: DataFrame, words: DataFrame, contexts: Contexts, n_shards
             for chunk in text_chunks(batches, _COUNTING_BYTES):
                 parts += grams_of(chunk, contexts)
                 if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
-                    yield from dealt(parts)
+                    yield from by_shards(parts)
                     parts = []
-            yield from dealt(parts)
+            yield from by_shards(parts)
 
         return rows.mapInArrow(count, "shard int, grams binary")
 
@@ -289,16 +280,16 @@ def _gram_shards(docs: DataFrame, words: DataFrame, contexts: Contexts, n_shards
         for batch in batches:
             shard = batch["shard"][:1]
             for packed in batch["grams"]:
-                parts.append(_unpacked(packed.as_py(), 3))
+                parts.append(unpack(packed.as_py(), 3))
                 if (n_new := n_new + len(parts[-1])) >= _GRAMS_PER_FLUSH:
                     parts, n_new = [_summed(parts)], 0
         if n_grams := len(grams := _summed(parts)):
-            yield pa.record_batch({"shard": shard, "n_grams": [n_grams], "grams": [_packed(grams)]})
+            yield pa.record_batch({"shard": shard, "n_grams": [n_grams], "grams": [pack(grams)]})
 
     # In their order, the words that share a beginning are added up before they are dealt.
     in_words = counted(words.selectExpr("word AS text", "n").orderBy("text"), _grams_of_words)
     local = counted(docs.select(whole_text().alias("text")), _grams_of_texts).union(in_words)
-    by_shard = _dealt(local, "shard", n_shards)
+    by_shard = dealt(local, "shard", n_shards)
     return by_shard.applyInArrow(add_up, "shard int, n_grams bigint, grams binary")
 
 
@@ -321,25 +312,29 @@ def _bit_counts(shards: DataFrame, contexts: Contexts) -> np.ndarray:
     def count(windows: np.ndarray, _: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
         for cells, counts in contexts.count(windows, times):
             pages, sizes = np.unique(cells // _PAGE, return_counts=True)
-            by_page = partial(pa.ListArray.from_arrays, offsets_of(sizes).astype(np.int32))
-            columns = {"page": pages, "cells": by_page(cells % _PAGE), "counts": by_page(counts)}
-            yield pa.record_batch(columns)
+            # The steps from cell to cell are small numbers, which pack well.
+            tables = np.split(np.column_stack([cells % _PAGE, counts]), np.cumsum(sizes)[:-1])
+            for table in tables:
+                table[1:, 0] = np.diff(table[:, 0])
+            yield pa.record_batch({"page": pages, "counts": [*map(pack, tables)]})
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_PAGE)
         for part in parts:
-            total += np.bincount(part["cells"].flatten(), part["counts"].flatten(), _PAGE)
             page = part["page"][:1]
-        yield pa.record_batch({"page": page, "counts": [_packed(np.float32(total)[:, None])]})
+            for packed in part["counts"]:
+                steps, counts = unpack(packed.as_py(), 2).T
+                total[np.cumsum(steps)] += counts
+        yield pa.record_batch({"page": page, "counts": [pack(np.float32(total)[:, None])]})
 
     pages = (
-        _map_shards(shards, count, "page int, cells array<int>, counts array<bigint>")
+        _map_shards(shards, count, "page int, counts binary")
         .groupBy("page")
         .applyInArrow(add_up, "page int, counts binary")
     )
     table = np.zeros((2 * contexts.n_slots // _PAGE + 1, _PAGE), np.float32)
     for page, counts in pages.collect():
-        table[page] = _unpacked(counts, 1, np.float32).ravel()
+        table[page] = unpack(counts, 1, np.float32).ravel()
     return table.reshape(-1, 2)
 
 

@@ -17,6 +17,7 @@ from candleworks.llm.language_model import fit_byte_model
 from candleworks.llm.packing import Packer
 from candleworks.llm.quality import MIN_QUALITY, fit_quality
 from candleworks.llm.secret_scan import SHAPE_KINDS, SecretScanner
+from candleworks.llm.shares import split_texts
 from candleworks.llm.token_alignment import TokenAligner, with_link_statistics
 from candleworks.llm.toxicity import fit_toxicity
 from candleworks.llm.unigrams import UnigramModel, word_counts
@@ -143,9 +144,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = _fold(10).eqNullSafe(0)
     docs = read_table(spark, data_dir, "documents")
-    vocabulary = word_counts(docs, ~held_out)
+    shares = split_texts(docs, "doc_id", is_training=~held_out)
+    vocabulary = word_counts(shares)
     words, model = UnigramModel(vocabulary), fit_byte_model(docs.where(~held_out), vocabulary)
-    coded = model.score(docs, "doc_id", words.first_step().alias("of_words"))
+    coded = model.score_shares(shares, baseline=words)
     carried = "doc_id", held_out.alias("held_out"), "log10_probability", "bits_per_byte"
     scores = words.scores(coded, F.col("of_words"), *carried)
     return scores.selectExpr(

@@ -9,14 +9,21 @@ All four are held as *support*: log-odds for the true bit, a signed byte each an
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from candleworks.llm.context_mixing import LOOKUP_WINDOWS, Contexts, Mixer, for_own_bits, is_rare
+from numpy.lib.stride_tricks import sliding_window_view
+
+from candleworks.llm.context_mixing import (
+    LOOKUP_WINDOWS,
+    Contexts,
+    Evidence,
+    Mixer,
+    evidence_of,
+    for_own_bits,
+    is_rare,
+    with_history,
+)
+from candleworks.llm.shares import Share
 from candleworks.llm.tallies import sorted_rows
 from candleworks.llm.text import offsets_of, ranges, scramble
 
@@ -27,54 +34,53 @@ _FIRST_WEIGHTS = 1, 0, 0, 0.5
 _BLOCK_BYTES, _TEXT_RATE, _TEXT_STEP = 128, 5e-4, 0.05
 
 # So many texts advance side by side, or fewer if they have more than so many bytes.
-_LANES, _LANE_BYTES = 32, 1 << 19
+_LANES, _LANE_BYTES = 24, 1 << 19
+
+# Short texts are looked up together until they have about so many bytes.
+_GROUP_BYTES = 1 << 16
 
 # So many words in a row make a match, which has these log-odds for each bit until it is wrong.
 _MATCH_WORDS, _MATCH_ODDS = 3, 4
 
-# The predictions that are remembered, at 32 bytes each. The number is a prime.
-_REMEMBERED = 1_048_573
+# The predictions that are remembered, at 32 bytes each.
+_REMEMBERED = 1 << 21
+
+# An odd 64-bit multiplier: 2**64 divided by the golden ratio.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _as_support(log_odds: np.ndarray) -> np.ndarray:
     return np.rint(log_odds / _SUPPORT_UNIT).clip(-127, 127).astype(np.int8).ravel().view(np.int64)
 
 
-# A match's support, by how many of a byte's bits it has right before a wrong one; then for silence.
+# A match's support, by how many of a byte's bits it has right before a wrong one.
 _MATCH_SUPPORT = _as_support(
-    _MATCH_ODDS * np.array([*(([1] * n + [-1] + [0] * 8)[:8] for n in range(9)), [0] * 8])
+    _MATCH_ODDS * np.array([([1] * n + [-1] + [0] * 8)[:8] for n in range(9)])
 )
 _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)], np.int8)
 
 
-def _matched_bits(stream: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """How many leading bits of each byte the match has right; -1 if it has none or was wrong."""
-    ends = np.flatnonzero((stream == ord(" ")) | (stream == ord("\n")))
-    text = offsets_of(stream[ends] == ord("\n"))
+def _matched_bits(
+    stream: np.ndarray, tokens: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places where a match is right so far, and how many leading bits it has right there."""
+    starts = offsets_of(lengths)
+    text = offsets_of(stream.take(starts[1:] - 1) == ord("\n"))
     word = np.flatnonzero(text[_MATCH_WORDS:-1] == text[: -_MATCH_WORDS - 1]) + _MATCH_WORDS
-    of_words, context = hashes[ends].view(np.uint64), np.zeros(len(word), np.uint64)
+    context = np.zeros(len(word), np.uint64)
     for back in range(1, _MATCH_WORDS + 1):
-        context = scramble(context ^ of_words[word - back])
-    text, context, word = sorted_rows(text[word], (context >> np.uint64(32)).view(np.int64), word)
+        context = context * _GOLDEN + tokens.take(word - back).astype(np.uint64)
+    context = (scramble(context) >> np.uint64(32)).view(np.int64)
+    text, context, word = sorted_rows(text.take(word), context, word)
     repeats = np.flatnonzero((context[1:] == context[:-1]) & (text[1:] == text[:-1]))
     earlier, later = word[repeats], word[repeats + 1]
 
-    lengths = ends[later] - ends[later - 1]
-    places = ranges(ends[later - 1] + 1, lengths)
-    differences = stream[places] ^ stream[ranges(ends[earlier - 1] + 1, lengths)]
+    lengths = lengths[later]
+    places = ranges(starts[later], lengths)
+    differences = stream[places] ^ stream[ranges(starts[earlier], lengths)]
     n_wrong = offsets_of(differences > 0)
     is_right_so_far = n_wrong[:-1] == np.repeat(n_wrong[offsets_of(lengths)[:-1]], lengths)
-    matched = np.full(len(stream), -1, np.int8)
-    matched[places[is_right_so_far]] = _LEADING_ZEROS[differences[is_right_so_far]]
-    return matched
-
-
-class _Reading(NamedTuple):
-    """What is kept of a piece of text until its rare windows are predicted."""
-
-    windows: np.ndarray
-    matched: np.ndarray
-    sizes: np.ndarray
+    return places[is_right_so_far], _LEADING_ZEROS[differences[is_right_so_far]]
 
 
 class Coder:
@@ -82,38 +88,48 @@ class Coder:
 
     def __init__(self, contexts: Contexts, opinions: np.ndarray, mixer: Mixer):
         self._contexts, self._opinions, self._mixer = contexts, opinions, mixer
+        # Orders 0 and 1 see two bytes at most, so all that they can say fits in a small table.
+        n_short, pairs = sum(order <= 1 for order in contexts.orders[:-1]), np.arange(1 << 16)
+        self._of_pairs = opinions.take(contexts.slots(pairs)[:n_short]).reshape(n_short, 1 << 16, 8)
         # A row has three supports, and then the window that they are for.
         self._known = np.full((_REMEMBERED, 4), -1)
 
-    def text_bits(self, texts: pa.Array, of_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def text_bits(self, share: Share, of_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bits needed to code each text, and its number of bytes.
 
-        ``of_keys`` has the opinions :func:`for_own_bits` of the texts' :meth:`Contexts.rare_keys`.
+        ``of_keys`` has the opinions :func:`for_own_bits` of the share's :meth:`Contexts.rare_keys`.
         """
-        longest_first = np.argsort(-pc.binary_length(texts).to_numpy())
-        readings, rare_windows, keys = [], [], []
-        for piece in self._contexts.pieces(texts.take(longest_first)):
-            matched = _matched_bits(piece.stream, piece.hashes)
-            readings.append(_Reading(piece.windows, matched, piece.sizes))
-            rare_windows.append(piece.windows[piece.rare])
-            keys.append(piece.keys)
-        of_rare, entries = self._predict_rare(*map(np.concatenate, (rare_windows, keys)), of_keys)
-        entries = iter(np.split(entries, np.cumsum(list(map(len, keys)))))
-
-        bits = []
-        for group in _side_by_side(readings):
-            sizes = np.concatenate([reading.sizes for reading in group])
-            # A last row of zeros stands for the places past a text's end.
-            support, end = np.zeros((sizes.sum() + 1, 4), np.int64), 0
-            for windows, matched, _ in group:
-                rows = support[end : (end := end + len(windows))]
-                self._look_up(windows, rows)
-                rows[np.flatnonzero(is_rare(windows))] = of_rare.take(next(entries), axis=0)
-                rows[:, -1] = _MATCH_SUPPORT.take(matched)
-            bits.append(_code_online(support, sizes))
-        given_order = np.argsort(longest_first)
-        sizes = np.concatenate([reading.sizes for reading in readings])
-        return np.concatenate(bits)[given_order], sizes[given_order]
+        tokens, counts, offsets, letters, rare, keys = self._contexts.spell(share)
+        keys, ranks = np.unique(keys, return_inverse=True)
+        # Until it gets its earlier bytes, a rare letter has its key's rank in their place.
+        letters[rare] |= ranks << 8
+        of_keys, firsts = for_own_bits(of_keys, keys), offsets_of(counts)[:-1]
+        lengths = np.diff(offsets).take(tokens)
+        sizes, bits = np.add.reduceat(lengths, firsts), np.empty(len(counts))
+        for texts in _side_by_side(sizes):
+            own = ranges(firsts[texts], counts[texts])
+            own_tokens, own_lengths = tokens.take(own), lengths.take(own)
+            spelled = letters.take(ranges(offsets.take(own_tokens), own_lengths))
+            support = self._support(spelled, sizes[texts], of_keys)
+            places, matched = _matched_bits(spelled.astype(np.uint8), own_tokens, own_lengths)
+            support[places, -1] = _MATCH_SUPPORT.take(matched)
+            bits[texts] = _code_online(support, sizes[texts])
+        return bits, sizes
+
+    def _support(self, spelled: np.ndarray, sizes: np.ndarray, of_keys: np.ndarray) -> np.ndarray:
+        """A row per letter, as yet without a match, and a spare block. New rows are remembered."""
+        windows = with_history(spelled, sizes)
+        support = np.empty((len(windows) + _BLOCK_BYTES, 4), np.int64)
+        rows = self._known.take(_place(windows), axis=0, out=support[: len(windows)], mode="wrap")
+        unknown = np.flatnonzero(rows[:, -1] != windows)
+        has_key = is_rare(windows[unknown])
+        rare, new = unknown[has_key], unknown[~has_key]
+        rows[rare] = self._predict(windows[rare], of_keys.take(spelled[rare] >> 8, axis=0))
+        distinct, codes = np.unique(windows[new], return_inverse=True)
+        self._known[_place(distinct)] = predicted = self._predict(distinct)
+        rows[new] = predicted.take(codes, axis=0)
+        rows[:, -1] = 0
+        return support
 
     def _predict(self, windows: np.ndarray, of_word: np.ndarray | None = None) -> np.ndarray:
         """Rows for windows that are all frequent, or all rare with the opinions ``of_word``."""
@@ -121,63 +137,57 @@ class Coder:
         rows[:, -1] = windows
         for start in range(0, len(windows), LOOKUP_WINDOWS):
             some = slice(start, start + LOOKUP_WINDOWS)
-            of_rare = 0 if of_word is None else of_word[some]
-            evidence = self._contexts.evidence(self._opinions, windows[some], of_rare)
+            evidence = self._evidence(windows[some], None if of_word is None else of_word[some])
             signs = 2 * evidence.bits.astype(np.float32) - 1
             for column, odds in enumerate([self._mixer.predict(evidence), *evidence.inputs[:2]]):
                 rows[some, column] = _as_support(odds * signs)
         return rows
 
-    def _predict_rare(
-        self, windows: np.ndarray, keys: np.ndarray, of_keys: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A row for each distinct pair of a window and a key, and which row each pair has."""
-        codes, distinct = pd.factorize(windows, size_hint=len(windows) // 8)
-        keys, ranks = np.unique(keys, return_inverse=True)
-        pairs, entries = np.unique(ranks << 32 | codes, return_inverse=True)
-        of_word = for_own_bits(of_keys, keys).take(pairs >> 32, axis=0)
-        return self._predict(distinct[pairs & 0xFFFFFFFF], of_word), entries
-
-    def _look_up(self, windows: np.ndarray, rows: np.ndarray) -> None:
-        """Fill the frequent windows' ``rows``, predicting and remembering those that are new."""
-        self._known.take(_place(windows), axis=0, out=rows, mode="wrap")
-        new = np.flatnonzero((rows[:, -1] != windows) & ~is_rare(windows))
-        distinct, codes = np.unique(windows[new], return_inverse=True)
-        self._known[_place(distinct)] = predicted = self._predict(distinct)
-        rows[new] = predicted.take(codes, axis=0)
+    def _evidence(self, windows: np.ndarray, of_word: np.ndarray | None) -> Evidence:
+        short = self._of_pairs.take(windows & 0xFFFF, axis=1).reshape(-1, 8 * len(windows))
+        given = [] if of_word is None else [of_word.ravel()]
+        hashed = slice(len(short), self._contexts.n_inputs - len(given))
+        looked_up = self._opinions.take(self._contexts.slots(windows, hashed))
+        return evidence_of(np.vstack([short, looked_up, *given]), windows)
 
 
 def _place(windows: np.ndarray) -> np.ndarray:
-    # NumPy divides by a constant several times faster than it takes the remainder.
-    return windows - windows // _REMEMBERED * _REMEMBERED
+    unused = np.uint64(65 - _REMEMBERED.bit_length())
+    return (windows.view(np.uint64) * _GOLDEN >> unused).view(np.int64)
 
 
-def _side_by_side(readings: list[_Reading]) -> Iterator[list[_Reading]]:
-    group: list[_Reading] = []
-    for reading in readings:
-        group.append(reading)
-        sizes = np.concatenate([one.sizes for one in group])
-        if len(sizes) > _LANES // 2 or sizes.sum() >= _LANE_BYTES or reading is readings[-1]:
-            yield group
-            group = []
+def _side_by_side(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of texts of about one size, each with its longest first."""
+    texts = np.argsort(-sizes)
+    while len(texts):
+        longest = sizes[texts[0]]
+        n_texts = max(min(_LANES, _LANE_BYTES // longest + 1), _GROUP_BYTES // longest)
+        yield texts[:n_texts]
+        texts = texts[n_texts:]
 
 
 def _code_online(support: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Code texts block by block, each with the weights learned from its own earlier blocks."""
+    """Code texts, longest first, by blocks, each with the weights learned from its earlier ones."""
     # A place past a text's end will cost exactly eight bits, and teach nothing.
-    bits, starts = -8.0 * (-sizes % _BLOCK_BYTES), offsets_of(sizes)
-    for lanes in np.array_split(np.argsort(-sizes), len(sizes) // (2 * _LANES) + 1):
-        weights = np.tile(np.float32(_FIRST_WEIGHTS), (len(lanes), 1, 1))
-        lengths, firsts = sizes[lanes, None], starts[lanes, None]
-        for done in range(0, lengths.max(initial=0), _BLOCK_BYTES):
-            n, block = np.count_nonzero(lengths > done), np.arange(done, done + _BLOCK_BYTES)
-            rows = support.take(np.where(block < lengths[:n], firsts[:n] + block, -1), axis=0)
-            inputs = rows.transpose(0, 2, 1).copy().view(np.int8).astype(np.float32)
-            against = (weights[:n] * -_SUPPORT_UNIT) @ inputs
+    bits, starts = -8.0 * (-sizes % _BLOCK_BYTES), offsets_of(sizes)[:-1]
+    blocks, places = sliding_window_view(support, _BLOCK_BYTES, axis=0), np.arange(_BLOCK_BYTES)
+    for first in range(0, len(sizes), _LANES):
+        lengths, firsts, costs = (some[first : first + _LANES] for some in (sizes, starts, bits))
+        weights, n = np.tile(np.float32(_FIRST_WEIGHTS), (len(lengths), 1, 1)), len(lengths)
+        for done in range(0, lengths[0], _BLOCK_BYTES):
+            rows = blocks[firsts[:n] + done].copy()
+            if is_ending := lengths[n - 1] <= done + _BLOCK_BYTES:
+                rows *= places < lengths[:n, None, None] - done
+            inputs = rows.view(np.int8).astype(np.float32)
+            against = (weights * -_SUPPORT_UNIT) @ inputs
             np.exp(np.minimum(against, 80, out=against), out=against)
             one_in = 1 + against
             against /= one_in
-            bits[lanes[:n]] += np.log2(one_in, out=one_in).sum(axis=(1, 2))
+            # A double holds any product of eight of these, which saves seven logarithms.
+            costs[:n] += np.log2(one_in.reshape(n, 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
             step = _TEXT_RATE * _SUPPORT_UNIT * (against @ inputs.transpose(0, 2, 1))
-            weights[:n] += np.minimum(np.maximum(step, -_TEXT_STEP), _TEXT_STEP)
+            weights += np.minimum(np.maximum(step, -_TEXT_STEP), _TEXT_STEP)
+            if is_ending:
+                n = np.count_nonzero(lengths > done + _BLOCK_BYTES)
+                weights = weights[:n]
     return bits

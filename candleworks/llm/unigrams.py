@@ -6,7 +6,7 @@ others are joined, and are by construction too rare to crowd a task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -15,13 +15,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.text import Words, map_texts, offsets_of, text_chunks, whole_text
+from candleworks.llm.shares import (
+    END,
+    Share,
+    Shares,
+    dealt,
+    pack,
+    pack_words,
+    split_texts,
+    unpack,
+    unpack_words,
+)
+from candleworks.llm.tallies import sorted_rows
+from candleworks.llm.text import map_texts, offsets_of, string_hashes
 from candleworks.scratch import write_out
 
-# No word is empty, so this can stand for the end of a text.
-_END = ""
+FIRST_STEP = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, rare: array<string>>"
 
-_PARTS = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, rare: array<string>>"
+# A task adds up so many bytes of the shares' vocabularies, each cut into up to so many parts.
+_TASK_BYTES, _MAX_PARTS = 16 << 20, 64
 
 
 class UnigramModel:
@@ -44,15 +56,15 @@ class UnigramModel:
         sizes = accumulate(band[1] for band in bands)
         is_frequent = F.col("band").isin(
             [band[0] for band, size in zip(bands, sizes) if size <= broadcast_bytes]
-        ) | (F.col("word") == _END)
+        ) | (F.col("word") == END)
         frequent = vocabulary.where(is_frequent).select("word", "n").toArrow()
         self._frequent = vocabulary.sparkSession.sparkContext.broadcast(frequent)
         self._rare = vocabulary.where(~is_frequent & (F.col("n") > 0))
 
-    def first_step(self, text: Column | str = "text") -> Column:
-        """A text's figures as far as the frequent words go, with a list of its other words."""
+    def first_step(self) -> Callable[[Share], pa.Array]:
+        """For tasks: each text's figures as far as the frequent words go, and its other words."""
         frequent, smoothing = self._frequent, self._smoothing
-        return map_texts(lambda some: _frequent_part(some, frequent.value, smoothing), _PARTS, text)
+        return lambda share: _frequent_part(share, frequent.value, smoothing)
 
     def scores(self, docs: DataFrame, first_step: Column, *carried: Column | str) -> DataFrame:
         """The ``carried`` columns, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
@@ -88,51 +100,67 @@ def unigram_scores(
     docs: DataFrame, is_training: Column, *carried: Column | str, **settings: float
 ) -> DataFrame:
     """Fit a :class:`UnigramModel` to the rows where ``is_training`` is true, and score all rows."""
-    model = UnigramModel(word_counts(docs, is_training), **settings)
-    return model.scores(docs, model.first_step(), *carried)
-
-
-def word_counts(docs: DataFrame, is_training: Column) -> DataFrame:
-    """Each ``word`` with its count ``n`` in training, and the log2 ``band`` of its count in all."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words(pc.ascii_lower(chunk["text"]))
-            trains, size = chunk["trains"].to_numpy(zero_copy_only=False), len(words.vocabulary)
-            in_training = np.bincount(words.codes[np.repeat(trains, words.counts)], minlength=size)
-            end = pa.array([_END], words.vocabulary.type)
-            yield pa.record_batch(
-                {
-                    "word": pa.concat_arrays([words.vocabulary, end]),
-                    "n": np.append(in_training, trains.sum()),
-                    "n_all": np.append(np.bincount(words.codes, minlength=size), len(chunk)),
-                }
-            )
+    model = UnigramModel(word_counts(split_texts(docs, is_training=is_training)), **settings)
+    step = model.first_step()
+    return model.scores(docs, map_texts(lambda texts: step(Share.of(texts)), FIRST_STEP), *carried)
 
-    return write_out(
-        docs.select(whole_text().alias("text"), is_training.eqNullSafe(True).alias("trains"))
-        .mapInArrow(count, "word string, n long, n_all long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.floor(F.log2(F.sum("n_all"))).alias("band"))
-    )
 
+def word_counts(shares: Shares) -> DataFrame:
+    """Each ``word`` with its count ``n`` in training, and the log2 ``band`` of its count in all.
 
-def _frequent_part(texts: pa.Array, frequent: pa.Table, smoothing: float) -> pa.Array:
+    Vocabularies are cut by hash into packed parts, and a task adds up one part of a team of some
+    hundred shares. Only the teams' sums become rows, so no word crowds a task.
+    """
+    n_tasks = shares.vocabulary_bytes // _TASK_BYTES + 1
+    n_parts = min(n_tasks, _MAX_PARTS)
+    n_teams = math.ceil(n_tasks / n_parts)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for team, vocabulary, counts in zip(*batch.columns):
+                words, times = unpack_words(vocabulary.as_py()), unpack(counts.as_py(), 2, np.int32)
+                parts = (string_hashes(words) % n_parts).view(np.int64)
+                parts, order = sorted_rows(parts, np.arange(len(parts)))
+                firsts = np.flatnonzero(np.diff(parts, prepend=-1))
+                runs = np.split(order, firsts[1:])
+                yield pa.record_batch(
+                    {
+                        "task": np.int32(team.as_py() * n_parts + parts[firsts]),
+                        "words": [pack_words(words.take(run)) for run in runs],
+                        "times": [pack(times.take(run, axis=0)) for run in runs],
+                    }
+                )
+
+    teams = shares.table.select(F.pmod(F.xxhash64("share"), n_teams), "vocabulary", "times")
+    parts = teams.mapInArrow(cut, "task int, words binary, times binary")
+    by_task = dealt(parts, "task", n_teams * n_parts)
+    sums = by_task.applyInArrow(_added_up, "word string, n long, n_all long")
+    if n_teams > 1:
+        sums = sums.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
+    return write_out(sums.select("word", "n", F.floor(F.log2("n_all")).alias("band")))
+
+
+def _added_up(parts: pa.Table) -> pa.Table:
+    words = pa.concat_arrays([*map(unpack_words, parts["words"].to_pylist())]).dictionary_encode()
+    times = np.concatenate([unpack(packed, 2, np.int32) for packed in parts["times"].to_pylist()])
+    n, n_all = (np.bincount(words.indices, column).astype(np.int64) for column in times.T)
+    return pa.table({"word": words.dictionary, "n": n, "n_all": n_all})
+
+
+def _frequent_part(share: Share, frequent: pa.Table, smoothing: float) -> pa.Array:
     """Score texts as if only the frequent words were known, and list their other words."""
-    words = Words(pc.ascii_lower(texts))
-    tokens = pa.concat_arrays([words.vocabulary, pa.array([_END], texts.type)])
-    token_of_entry = pc.index_in(frequent["word"], tokens).fill_null(-1).to_numpy()
-    counts = np.full(len(tokens), -1)
-    counts[token_of_entry[token_of_entry >= 0]] = frequent["n"].to_numpy()[token_of_entry >= 0]
-    is_rare, is_known = (counts < 0)[words.codes], counts > 0
-    log_counts = np.log10(counts.clip(0) + smoothing)
-    rare_offsets = offsets_of(is_rare)[words.offsets].astype(np.int32)
+    vocabulary, codes, n_tokens = share
+    code_of_entry = pc.index_in(frequent["word"], vocabulary).fill_null(-1).to_numpy()
+    counts = np.full(len(vocabulary), -1)
+    counts[code_of_entry[code_of_entry >= 0]] = frequent["n"].to_numpy()[code_of_entry >= 0]
+    offsets, rare = offsets_of(n_tokens), np.flatnonzero((counts < 0)[codes])
+    rare_offsets = rare.searchsorted(offsets).astype(np.int32)
     return pa.StructArray.from_arrays(
         [
-            words.counts + 1,
-            words.per_text(is_known[words.codes]).astype(np.int64) + is_known[-1],
-            words.per_text(log_counts[words.codes]) + log_counts[-1],
-            pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[is_rare])),
+            n_tokens,
+            np.add.reduceat((counts > 0)[codes], offsets[:-1], dtype=np.int64),
+            np.add.reduceat(np.log10(counts.clip(0) + smoothing)[codes], offsets[:-1]),
+            pa.ListArray.from_arrays(rare_offsets, vocabulary.take(codes[rare])),
         ],
         ["n_tokens", "n_known", "log_counts", "rare"],
     )

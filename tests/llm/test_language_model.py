@@ -11,18 +11,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candleworks.llm import language_model, text_coding
+from candleworks.llm import language_model, shares, text_coding, unigrams
 from candleworks.llm.context_mixing import (
     Mixer,
     byte_windows,
+    evidence_of,
     exact_counts,
     for_own_bits,
     opinions_of,
+    with_history,
     word_hashes,
 )
 from candleworks.llm.language_model import fit_byte_model, shard_grams
+from candleworks.llm.shares import Share, split_texts
 from candleworks.llm.text_coding import Coder
-from candleworks.llm.unigrams import unigram_scores
+from candleworks.llm.unigrams import UnigramModel, unigram_scores, word_counts
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import CLASHING, DOCS, ODD_TEXTS, prose, words_of
 
@@ -40,9 +43,9 @@ def rare_opinions(model, keys):
 
 
 def bits_per_byte(model, *texts, mixer=None):
-    coder, texts = Coder(model.contexts, model.opinions, mixer or model.mixer), pa.array(texts)
-    keys = model.contexts.rare_keys(texts)
-    bits, sizes = coder.text_bits(texts, for_own_bits(rare_opinions(model, keys), keys))
+    coder = Coder(model.contexts, model.opinions, mixer or model.mixer)
+    keys = model.contexts.rare_keys(share := Share.of(pa.array(texts)))
+    bits, sizes = coder.text_bits(share, for_own_bits(rare_opinions(model, keys), keys))
     return (bits / sizes).tolist()
 
 
@@ -121,6 +124,28 @@ def test_windows_hold_each_byte_after_those_before_it():
     assert windows.tolist() == expected and sizes.tolist() == [len(s) - 2 for s in streams]
 
 
+def test_spelling_distinct_words_gives_the_windows_of_the_running_text(model):
+    texts = pa.array([*(text or "" for text in ODD_TEXTS), prose(998, 99)[::-1], "", "last"])
+    tokens, counts, offsets, letters, rare, keys = model.contexts.spell(Share.of(texts))
+    places = [at for token in tokens for at in range(offsets[token], offsets[token + 1])]
+    windows, sizes, _, running_keys, _ = map(np.concatenate, zip(*model.contexts.pieces(texts)))
+    assert with_history(letters[places], sizes).tolist() == windows.tolist()
+    key_at = dict(zip(rare, keys))
+    assert [key_at[at] for at in places if at in key_at] == running_keys.tolist()
+    assert counts.tolist() == [len(words_of(text)) or 1 for text in texts.to_pylist()]
+
+
+@pytest.mark.parametrize("orders", [(0,), (0, 1), (1, 3), (2, 4)])
+def test_any_orders_and_any_length_of_the_last_block_equal_coding_bit_by_bit(model, orders):
+    contexts = replace(model.contexts, orders=orders)
+    mixer = model.mixer._replace(weights=model.mixer.weights[:, -contexts.n_inputs :])
+    other = replace(model, contexts=contexts, mixer=mixer)
+    spaced = " ".join(words_of(prose(997, 99)))
+    texts = [f"{spaced[: size - 2]}x" for size in (2, 127, 128, 129, 256, 257)]
+    expected = [plain_bits(other, text) / (len(text) + 1) for text in texts]
+    assert bits_per_byte(other, *texts * 9) == pytest.approx(expected * 9, rel=1e-4)
+
+
 def test_word_hashes_are_equal_just_where_the_word_so_far_is():
     stream = b"ab abc ba\nabd " + b"x" * 600 + b" abc\n\nb"
     so_far = [stream[:at].replace(b"\n", b" ").rpartition(b" ")[2] for at in range(len(stream))]
@@ -162,7 +187,7 @@ def test_exact_counts_equal_brute_force():
 
 def test_joining_shards_and_shares_equals_looking_up_in_one_table(frame, monkeypatch):
     monkeypatch.setattr(language_model, "_GRAMS_PER_SHARD", 20_000)
-    monkeypatch.setattr(language_model, "_SCORING_BYTES", 100_000)
+    monkeypatch.setattr(shares, "_SHARE_BYTES", 100_000)
     model = fit_byte_model(frame(DOCS, TRAINING), broadcast_words=20)
     rows = [*TRAINING, TRAINING[20], (900, prose(999, 300)[::-1])]
     found = model.score(frame(DOCS, rows), "doc_id", "text").toArrow().to_pydict()
@@ -187,7 +212,7 @@ def test_every_training_bit_is_counted_under_every_context(model):
 @pytest.mark.parametrize("context", [b"\n\n\n\n", b"bake", b"\xff?#@"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
     windows = (int.from_bytes(context) << 8) + np.arange(256)
-    evidence = model.contexts.evidence(model.opinions, windows)
+    evidence = evidence_of(model.opinions.take(model.contexts.slots(windows)), windows)
     for_true_bit = model.mixer.predict(evidence) * (2.0 * evidence.bits - 1)
     chances = (1 / (1 + np.exp(-for_true_bit))).reshape(256, 8).prod(axis=1)
     assert chances.sum() == pytest.approx(1, abs=1e-5)
@@ -247,5 +272,25 @@ def test_unigram_scores_equal_brute_force(frame, broadcast_bytes):
         assert figures == pytest.approx(expected, rel=1e-10)
 
 
+@pytest.mark.parametrize("max_parts", [1, 3, 64])
+def test_word_counts_equal_brute_force_with_any_number_of_teams(frame, monkeypatch, max_parts):
+    monkeypatch.setattr(shares, "_SHARE_BYTES", 20_000)
+    monkeypatch.setattr(unigrams, "_TASK_BYTES", 80_000)
+    monkeypatch.setattr(unigrams, "_MAX_PARTS", max_parts)
+    in_all = Counter(word for _, text in TRAINING for word in [*words_of(text), ""])
+    trained = Counter(word for n, text in TRAINING if n and n % 2 for word in [*words_of(text), ""])
+    found = word_counts(split_texts(frame(DOCS, TRAINING), is_training=F.expr("doc_id % 2 = 1")))
+    expected = [(word, trained[word], n.bit_length() - 1) for word, n in in_all.items()]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_the_baseline_is_the_same_when_it_rides_along_with_the_byte_model(model, frame):
+    split = split_texts(docs := frame(DOCS, TRAINING[:20]), "doc_id")
+    baseline = UnigramModel(word_counts(split), broadcast_bytes=3000)
+    found = baseline.scores(model.score_shares(split, baseline), F.col("of_words"), "doc_id")
+    alone = unigram_scores(docs, F.lit(True), "doc_id", broadcast_bytes=3000)
+    assert rows_of(found) == rows_of(alone)
+
+
 def test_no_documents_have_no_unigram_scores(frame):
     assert unigram_scores(frame(DOCS, []), F.lit(True), "doc_id").collect() == []
