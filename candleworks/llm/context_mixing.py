@@ -12,6 +12,7 @@ hash of its word so far, and then its byte. Its word context is counted exactly,
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -55,7 +56,7 @@ _KNOTS = 24
 _STEP_WINDOWS, _STEP_RATE = 512, 0.04
 
 # The windows of so much text, and the evidence for so many windows, fit in the processor's cache.
-_PIECE_BYTES, LOOKUP_WINDOWS = 1 << 16, 2048
+_PIECE_BYTES, _PIECE_WORDS, LOOKUP_WINDOWS = 1 << 16, 4096, 2048
 
 # No UTF-8 has this byte, so it can stand for a text's end while line feeds become spaces.
 _END = b"\xff"
@@ -113,13 +114,19 @@ def is_early(stream: np.ndarray) -> np.ndarray:
     return np.any([is_border[back : back + len(stream)] for back in range(MAX_ORDER)], axis=0)
 
 
-def early_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct bare windows that are :func:`is_early`, their words' hashes, and their times."""
+def early_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct bare windows that are :func:`is_early`, and their times."""
     pieces = (byte_windows(texts[rows], MAX_ORDER)[0] for rows in chunk_slices(texts, _PIECE_BYTES))
     early = [some.take(np.flatnonzero(is_early(some.astype(np.uint8)))) for some in pieces]
-    windows, times = np.unique(np.concatenate(early), return_counts=True)
+    return np.unique(np.concatenate(early), return_counts=True)
+
+
+def early_hashes(windows: np.ndarray) -> np.ndarray:
+    """The :func:`word_hashes` of early windows, each of which holds all of its word so far."""
     spelled = windows.astype(">i8").view(np.uint8).reshape(-1, 8)[:, -MAX_ORDER - 1 :]
-    return windows, word_hashes(spelled.ravel())[MAX_ORDER :: MAX_ORDER + 1], times
+    pieces = np.array_split(spelled, len(windows) // _PIECE_WORDS + 1)
+    lasts = (word_hashes(some.ravel())[MAX_ORDER :: MAX_ORDER + 1].copy() for some in pieces)
+    return np.concatenate([*lasts])
 
 
 def word_beginnings(words: pa.Array) -> np.ndarray:
@@ -135,6 +142,11 @@ def word_beginnings(words: pa.Array) -> np.ndarray:
     return table
 
 
+def without_word(windows: np.ndarray) -> np.ndarray:
+    """The bare windows, which are all that the contexts of the orders see."""
+    return windows & (1 << _WORD_SHIFT) - 1
+
+
 def is_rare(windows: np.ndarray) -> np.ndarray:
     """Which windows have a key in place of a word's number."""
     return windows < 1 << _WORD_SHIFT
@@ -258,8 +270,11 @@ class Contexts:
         tokens = np.delete(tokens, ends[has_words])
         stream = np.frombuffer(joined(vocabulary, " ") + joined(closing, "\n"), np.uint8)
         offsets = np.append(0, np.flatnonzero((stream == ord(" ")) | (stream == ord("\n"))) + 1)
-        letters = stream.astype(np.int64)
-        rare, keys = self.number(letters, word_hashes(stream))
+        letters, found = stream.astype(np.int64), []
+        for start, stop in pairwise([*offsets[:-1:_PIECE_WORDS], len(stream)]):
+            places, keys = self.number(letters[start:stop], word_hashes(stream[start:stop]))
+            found.append((start + places, keys))
+        rare, keys = map(np.concatenate, zip(*found))
         return Spelling(tokens, counts - has_words, offsets, letters, rare, keys)
 
     def number(self, windows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

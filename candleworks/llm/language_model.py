@@ -28,6 +28,7 @@ from candleworks.llm.context_mixing import (
     MAX_ORDER,
     Contexts,
     Mixer,
+    early_hashes,
     early_windows,
     exact_counts,
     for_own_bits,
@@ -37,6 +38,7 @@ from candleworks.llm.context_mixing import (
     word_beginnings,
 )
 from candleworks.llm.shares import Shares, dealt, open_share, pack, split_texts, unpack
+from candleworks.llm.tallies import tally
 from candleworks.llm.text import offsets_of, scramble, text_chunks, whole_text
 from candleworks.llm.text_coding import Coder
 from candleworks.llm.unigrams import FIRST_STEP, UnigramModel, word_counts
@@ -54,7 +56,7 @@ _WORD_BYTES = 64
 _COUNTING_BYTES = 2 << 20
 
 # N-gram counts are added up, and on the way to the shuffle handed over, when there are this many.
-_GRAMS_PER_FLUSH = 1_500_000
+_GRAMS_PER_FLUSH = 600_000
 
 # The count tables are summed and fetched in pages of so many cells.
 _PAGE = 1 << 16
@@ -134,9 +136,10 @@ class ByteModel:
             share, carried = open_share(packed)
             parts = map(zstandard.decompress, answers.sort_by("shard")["opinions"].to_pylist())
             of_keys = np.frombuffer(b"".join(parts), np.int16).reshape(-1, 8)
-            bits, sizes = shared.value["coder"].text_bits(share, of_keys)
-            scores = -bits * math.log10(2), bits / sizes, *(step(share) for step in steps)
+            of_words = [step(share) for step in steps]
             pa.default_memory_pool().release_unused()
+            bits, sizes = shared.value["coder"].text_bits(share, of_keys)
+            scores = -bits * math.log10(2), bits / sizes, *of_words
             return pa.table([*carried.columns, *scores], numbered.names)
 
         names = shares.carried.fieldNames()
@@ -230,20 +233,37 @@ def _as_grams(
     return grams
 
 
-def _grams_of_words(words: pa.RecordBatch, contexts: Contexts) -> Iterator[np.ndarray]:
+def _grams_of_words(chunks: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[np.ndarray]:
     """The n-grams inside words that occur ``n`` times, each with a space after it."""
-    n_words, done = words["n"].to_numpy(), 0
-    for piece in contexts.pieces(words["text"]):
-        times = np.repeat(n_words[done : (done := done + len(piece.sizes))], piece.sizes)
-        grams = _as_grams(piece.windows, piece.rare, piece.keys, times)
-        yield _summed([_with_space_for_end(grams[~is_early(piece.stream)])])
-
-
-def _grams_of_texts(texts: pa.RecordBatch, contexts: Contexts) -> Iterator[np.ndarray]:
-    """All other n-grams, and corrections for the last words, which have no space after them."""
-    windows, hashes, times = early_windows(texts["text"])
-    yield _as_grams(windows, *contexts.number(windows, hashes), times)
-    raw = texts["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    for words in chunks:
+        n_words, done = words["n"].to_numpy(), 0
+        for piece in contexts.pieces(words["text"]):
+            times = np.repeat(n_words[done : (done := done + len(piece.sizes))], piece.sizes)
+            grams = _as_grams(piece.windows, piece.rare, piece.keys, times)
+            yield _summed([_with_space_for_end(grams.compress(~is_early(piece.stream), axis=0))])
+
+
+def _grams_of_texts(chunks: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[np.ndarray]:
+    """All other n-grams. They are added up as bare windows, which sort much faster."""
+
+    def numbered(windows: np.ndarray, times: np.ndarray) -> np.ndarray:
+        return _as_grams(windows, *contexts.number(windows, early_hashes(windows)), times)
+
+    seen = nothing = np.zeros((2, 0), np.int64)
+    for chunk in chunks:
+        yield from _last_word_corrections(chunk["text"], contexts)
+        windows, times = map(np.append, seen, early_windows(chunk["text"]))
+        seen = tally(windows, weights=times)
+        if len(seen[0]) >= _GRAMS_PER_FLUSH:
+            yield numbered(*seen)
+            seen = nothing
+    if seen is not nothing:
+        yield numbered(*seen)
+
+
+def _last_word_corrections(texts: pa.Array, contexts: Contexts) -> Iterator[np.ndarray]:
+    """A text's last word was counted with a space after it, but has the end there."""
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     last_words = pa.array([b"".join(text.rsplit(None, 1)[-1:]) for text in raw], pa.binary())
     for piece in contexts.pieces(last_words):
         is_late_end = (piece.stream == ord("\n")) & ~is_early(piece.stream)
@@ -252,7 +272,10 @@ def _grams_of_texts(texts: pa.RecordBatch, contexts: Contexts) -> Iterator[np.nd
 
 
 def _with_space_for_end(grams: np.ndarray) -> np.ndarray:
-    return grams + (grams & 255 == ord("\n")) * [1, 1, 0] * (ord(" ") - ord("\n"))
+    spaced = grams.copy()
+    for column in spaced.T[:2]:
+        column += (column & 255 == ord("\n")) * (ord(" ") - ord("\n"))
+    return spaced
 
 
 def _gram_shards(docs: DataFrame, words: DataFrame, contexts: Contexts, n_shards: int) -> DataFrame:
@@ -265,12 +288,12 @@ def _gram_shards(docs: DataFrame, words: DataFrame, contexts: Contexts, n_shards
 
     def counted(rows: DataFrame, grams_of: Callable[..., Iterator[np.ndarray]]) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts: list[np.ndarray] = []
-            for chunk in text_chunks(batches, _COUNTING_BYTES):
-                parts += grams_of(chunk, contexts)
-                if sum(map(len, parts)) >= _GRAMS_PER_FLUSH:
+            parts, n_new = [], 0
+            for grams in grams_of(text_chunks(batches, _COUNTING_BYTES), contexts):
+                parts.append(grams)
+                if (n_new := n_new + len(grams)) >= _GRAMS_PER_FLUSH:
                     yield from by_shards(parts)
-                    parts = []
+                    parts, n_new = [], 0
             yield from by_shards(parts)
 
         return rows.mapInArrow(count, "shard int, grams binary")

@@ -8,7 +8,7 @@ when the same few words last occurred in it.
 All four are held as *support*: log-odds for the true bit, a signed byte each and eight to a long.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,12 +16,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from candleworks.llm.context_mixing import (
     LOOKUP_WINDOWS,
     Contexts,
-    Evidence,
     Mixer,
     evidence_of,
     for_own_bits,
     is_rare,
     with_history,
+    without_word,
 )
 from candleworks.llm.shares import Share
 from candleworks.llm.tallies import sorted_rows
@@ -42,8 +42,11 @@ _GROUP_BYTES = 1 << 16
 # So many words in a row make a match, which has these log-odds for each bit until it is wrong.
 _MATCH_WORDS, _MATCH_ODDS = 3, 4
 
-# The predictions that are remembered, at 32 bytes each.
-_REMEMBERED = 1 << 21
+# The predictions that are remembered, at 32 bytes each, and the bare windows' opinions, at 88.
+_REMEMBERED, _REMEMBERED_BARE = 1 << 20, 1 << 17
+
+# What one context says about the bits of one byte, as a single item.
+_EIGHT_OPINIONS = np.dtype("V16")
 
 # An odd 64-bit multiplier: 2**64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -83,16 +86,41 @@ def _matched_bits(
     return places[is_right_so_far], _LEADING_ZEROS[differences[is_right_so_far]]
 
 
+class _Memory:
+    """Rows of longs for recent windows. Each ends in its window, and has one place by its hash."""
+
+    def __init__(self, n_rows: int, width: int):
+        self._rows = np.full((n_rows, width + 1), -1)
+        self._unused_bits = np.uint64(65 - n_rows.bit_length())
+
+    def recall(self, windows: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The rows in these windows' places, which may be those of other windows."""
+        return self._rows.take(self._places(windows), axis=0, out=rows, mode="wrap")
+
+    def learn(self, windows: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Compute these windows' rows, once for each distinct one, and remember them."""
+        distinct, codes = np.unique(windows, return_inverse=True)
+        rows = np.column_stack([compute(distinct), distinct])
+        _put_rows(self._rows, self._places(distinct), rows)
+        return rows.take(codes, axis=0)
+
+    def _places(self, windows: np.ndarray) -> np.ndarray:
+        return (windows.view(np.uint64) * _GOLDEN >> self._unused_bits).view(np.int64)
+
+
+def _put_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] = rows``, but with each row as one item, which is several times faster."""
+    as_one = f"V{table.strides[0]}"
+    table.view(as_one).put(places, rows.view(as_one))
+
+
 class Coder:
     """Codes texts with a model's ``contexts``, their slots' ``opinions`` and its ``mixer``."""
 
     def __init__(self, contexts: Contexts, opinions: np.ndarray, mixer: Mixer):
         self._contexts, self._opinions, self._mixer = contexts, opinions, mixer
-        # Orders 0 and 1 see two bytes at most, so all that they can say fits in a small table.
-        n_short, pairs = sum(order <= 1 for order in contexts.orders[:-1]), np.arange(1 << 16)
-        self._of_pairs = opinions.take(contexts.slots(pairs)[:n_short]).reshape(n_short, 1 << 16, 8)
-        # A row has three supports, and then the window that they are for.
-        self._known = np.full((_REMEMBERED, 4), -1)
+        self._supports = _Memory(_REMEMBERED, 3)
+        self._of_orders = _Memory(_REMEMBERED_BARE, 2 * len(contexts.orders))
 
     def text_bits(self, share: Share, of_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bits needed to code each text, and its number of bytes.
@@ -100,60 +128,66 @@ class Coder:
         ``of_keys`` has the opinions :func:`for_own_bits` of the share's :meth:`Contexts.rare_keys`.
         """
         tokens, counts, offsets, letters, rare, keys = self._contexts.spell(share)
-        keys, ranks = np.unique(keys, return_inverse=True)
         # Until it gets its earlier bytes, a rare letter has its key's rank in their place.
-        letters[rare] |= ranks << 8
-        of_keys, firsts = for_own_bits(of_keys, keys), offsets_of(counts)[:-1]
-        lengths = np.diff(offsets).take(tokens)
-        sizes, bits = np.add.reduceat(lengths, firsts), np.empty(len(counts))
-        for texts in _side_by_side(sizes):
+        letters[rare] |= np.unique(keys, return_inverse=True)[1] << 8
+        lengths, firsts = np.diff(offsets).astype(np.int32)[tokens], offsets_of(counts)[:-1]
+        sizes = np.add.reduceat(lengths, firsts, dtype=np.int32).astype(np.int64)
+
+        def code(texts: np.ndarray) -> np.ndarray:
             own = ranges(firsts[texts], counts[texts])
             own_tokens, own_lengths = tokens.take(own), lengths.take(own)
             spelled = letters.take(ranges(offsets.take(own_tokens), own_lengths))
-            support = self._support(spelled, sizes[texts], of_keys)
             places, matched = _matched_bits(spelled.astype(np.uint8), own_tokens, own_lengths)
+            support = self._support(spelled, sizes[texts], of_keys)
             support[places, -1] = _MATCH_SUPPORT.take(matched)
-            bits[texts] = _code_online(support, sizes[texts])
+            return _code_online(support, sizes[texts])
+
+        bits = np.empty(len(counts))
+        for texts in _side_by_side(sizes):
+            bits[texts] = code(texts)
         return bits, sizes
 
     def _support(self, spelled: np.ndarray, sizes: np.ndarray, of_keys: np.ndarray) -> np.ndarray:
         """A row per letter, as yet without a match, and a spare block. New rows are remembered."""
         windows = with_history(spelled, sizes)
         support = np.empty((len(windows) + _BLOCK_BYTES, 4), np.int64)
-        rows = self._known.take(_place(windows), axis=0, out=support[: len(windows)], mode="wrap")
+        rows = self._supports.recall(windows, support[: len(windows)])
         unknown = np.flatnonzero(rows[:, -1] != windows)
         has_key = is_rare(windows[unknown])
         rare, new = unknown[has_key], unknown[~has_key]
-        rows[rare] = self._predict(windows[rare], of_keys.take(spelled[rare] >> 8, axis=0))
-        distinct, codes = np.unique(windows[new], return_inverse=True)
-        self._known[_place(distinct)] = predicted = self._predict(distinct)
-        rows[new] = predicted.take(codes, axis=0)
+        of_word = for_own_bits(of_keys.take(spelled[rare] >> 8, axis=0), windows[rare])
+        of_rare = self._predict(windows[rare], of_word)
+        _put_rows(rows, rare, np.column_stack([of_rare, windows[rare]]))
+        if len(new):
+            _put_rows(rows, new, self._supports.learn(windows[new], self._predict_frequent))
         rows[:, -1] = 0
         return support
 
-    def _predict(self, windows: np.ndarray, of_word: np.ndarray | None = None) -> np.ndarray:
-        """Rows for windows that are all frequent, or all rare with the opinions ``of_word``."""
-        rows = np.empty((len(windows), 4), np.int64)
-        rows[:, -1] = windows
+    def _predict_frequent(self, windows: np.ndarray) -> np.ndarray:
+        of_word = self._opinions.take(self._contexts.slots(windows, slice(-1, None)))
+        return self._predict(windows, of_word.reshape(-1, 8))
+
+    def _predict(self, windows: np.ndarray, of_word: np.ndarray) -> np.ndarray:
+        """Three supports for each window, given its eight opinions ``of_word``."""
+        of_orders = self._of_orders.recall(bare := without_word(windows))
+        if len(new := np.flatnonzero(of_orders[:, -1] != bare)):
+            _put_rows(of_orders, new, self._of_orders.learn(bare[new], self._look_up_orders))
+        rows = np.empty((len(windows), 3), np.int64)
         for start in range(0, len(windows), LOOKUP_WINDOWS):
             some = slice(start, start + LOOKUP_WINDOWS)
-            evidence = self._evidence(windows[some], None if of_word is None else of_word[some])
+            by_order = of_orders[some, :-1].view(_EIGHT_OPINIONS).T.copy().view(np.int16)
+            evidence = evidence_of(np.vstack([by_order, of_word[some].ravel()]), windows[some])
             signs = 2 * evidence.bits.astype(np.float32) - 1
             for column, odds in enumerate([self._mixer.predict(evidence), *evidence.inputs[:2]]):
                 rows[some, column] = _as_support(odds * signs)
         return rows
 
-    def _evidence(self, windows: np.ndarray, of_word: np.ndarray | None) -> Evidence:
-        short = self._of_pairs.take(windows & 0xFFFF, axis=1).reshape(-1, 8 * len(windows))
-        given = [] if of_word is None else [of_word.ravel()]
-        hashed = slice(len(short), self._contexts.n_inputs - len(given))
-        looked_up = self._opinions.take(self._contexts.slots(windows, hashed))
-        return evidence_of(np.vstack([short, looked_up, *given]), windows)
-
-
-def _place(windows: np.ndarray) -> np.ndarray:
-    unused = np.uint64(65 - _REMEMBERED.bit_length())
-    return (windows.view(np.uint64) * _GOLDEN >> unused).view(np.int64)
+    def _look_up_orders(self, bare: np.ndarray) -> np.ndarray:
+        by_order = [
+            self._opinions.take(self._contexts.slots(bare[at : at + LOOKUP_WINDOWS], slice(-1)))
+            for at in range(0, len(bare), LOOKUP_WINDOWS)
+        ]
+        return np.hstack(by_order).view(_EIGHT_OPINIONS).T.copy().view(np.int64)
 
 
 def _side_by_side(sizes: np.ndarray) -> Iterator[np.ndarray]:

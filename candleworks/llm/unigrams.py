@@ -79,7 +79,8 @@ class UnigramModel:
                 F.monotonically_increasing_id().alias("row"),
             )
         )
-        gain = F.log10(1 + F.col("n") / self._smoothing).cast("decimal(18, 12)")
+        # Doubles on this grid add up to the same in any order, and much faster than decimals.
+        gain = F.rint(F.log10(1 + F.col("n") / self._smoothing) * 2**32) / 2**32
         rare_parts = (
             rows.selectExpr("row", "explode(parts.rare) AS word")
             .join(self._rare.hint("merge"), "word")
@@ -91,7 +92,7 @@ class UnigramModel:
             "parts.n_tokens",
             "parts.n_known + coalesce(n_rare, 0) AS n_known",
             f"{self._n_tokens}L AS train_tokens",
-            f"parts.log_counts + coalesce(double(gain), 0) - parts.n_tokens * {self._log_total!r}D"
+            f"parts.log_counts + coalesce(gain, 0) - parts.n_tokens * {self._log_total!r}D"
             " AS base_score",
         )
 
