@@ -24,6 +24,9 @@ from candleworks.scratch import materialize
 # Rows that one task sorts comfortably.
 BLOCK_ROW_LIMIT = 250_000
 
+# A recurrence lists the states of so many blocks at a time.
+_LEG_BLOCKS = 32
+
 
 class Frame(Enum):
     """The rows of a key that a total covers, seen from the current row."""
@@ -159,20 +162,37 @@ def entry_states(
 
     ``initial`` maps a key's first summary to the starting state, and ``advance`` maps a state and
     a block's summary to the state after that block. Returns keys, block and state.
+
+    Listing states copies the list at every step. So a key's chain of blocks is cut into legs: one
+    pass keeps only the states between legs, and each leg then lists its own.
     """
     details = [name for name in summaries.columns if name not in (*keys, block)]
     chains = summaries.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(block, *details))).alias("chain")
     )
-    states = F.aggregate(
-        F.expr("slice(chain, 1, size(chain) - 1)"),
-        F.array(initial(F.get("chain", 0))),
-        lambda so_far, summary: F.concat(
-            so_far, F.array(advance(F.element_at(so_far, -1), summary))
-        ),
+    cut = f"transform(sequence(1, size(chain), {_LEG_BLOCKS}), n -> slice(chain, n, {_LEG_BLOCKS}))"
+    entries = _states_before(
+        "leg", initial(F.get("chain", 0)), lambda state, leg: F.aggregate(leg, state, advance)
+    )
+    return (
+        chains.withColumn("leg", F.expr(cut))
+        .withColumn("entry", entries)
+        .select(*keys, F.inline(F.arrays_zip("leg", "entry")))
+        .withColumn("state", _states_before("leg", F.col("entry"), advance))
+        .select(*keys, f"leg.{block}", "state")
+        .select(*keys, F.inline(F.arrays_zip(block, "state")))
+    )
+
+
+def _states_before(
+    steps: str, start: Column, advance: Callable[[Column, Column], Column]
+) -> Column:
+    """The state before each of an array of ``steps``, of which there is at least one."""
+    return F.aggregate(
+        F.slice(steps, 1, F.size(steps) - 1),
+        F.array(start),
+        lambda so_far, step: F.concat(so_far, F.array(advance(F.element_at(so_far, -1), step))),
     )
-    unzipped = chains.select(*keys, F.col(f"chain.{block}"), states.alias("state"))
-    return unzipped.select(*keys, F.inline(F.arrays_zip(block, "state")))
 
 
 def is_crowded(

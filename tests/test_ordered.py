@@ -11,6 +11,7 @@ from candleworks.functions.times import bucket_start
 from candleworks.operators.ordered import (
     Frame,
     Total,
+    entry_states,
     is_crowded,
     with_even_blocks,
     with_neighbours,
@@ -94,6 +95,22 @@ def test_smoothing_equals_the_recurrence(frame, points, width):
             pd.testing.assert_series_equal(one[name], expected, check_names=False, rtol=1e-12)
 
 
+def test_entry_states_equal_a_loop_for_chains_of_any_length(frame):
+    def advance(state, summary):
+        return (state * 31 + summary["value"]) % 1_000_003
+
+    summaries, expected = [], []
+    for size in (1, 2, 31, 32, 33, 64, 65, 20_000):
+        state = 7
+        for block in range(size):
+            summaries.append((f"of {size}", block, 7 + block**2))
+            expected.append((f"of {size}", block, state))
+            state = advance(state, {"value": 7 + block**2})
+    rows = frame(SCHEMA, summaries[::-1])
+    found = entry_states(rows, ["key"], "position", lambda first: first["value"], advance)
+    assert rows_of(found) == sorted(expected)
+
+
 def test_even_blocks_split_a_key_that_holds_most_rows(spark, frame, points):
     rows = frame(SCHEMA, points)
     assert is_crowded(rows, ["key"], F.lit(0), limit=299)
