@@ -32,6 +32,9 @@ MAX_NAMED_FOLDERS = 10_000
 # Folders that are asked for their entries at the same time.
 _LISTING_THREADS = 16
 
+# Opening a file costs about as much as reading so many bytes.
+_SMALL_FILE_BYTES = 4 << 20
+
 # Files that mark a pending copy as whole, as applied, and as impossible to apply.
 _READY, _DONE, _QUARANTINED = "_READY", "_DONE", "_QUARANTINED"
 
@@ -100,8 +103,7 @@ class PartitionedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read the partitions to which ``rows`` belong."""
-        wanted = [self._derived.get(name, F.col(name)).alias(name) for name in self.partition_by]
-        return self.read_partitions(rows.select(*wanted))
+        return self.read_partitions(self._partitions_of(rows))
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table; it is an error if the folder exists."""
@@ -152,10 +154,19 @@ class PartitionedTable:
         ready.discard()
         pending.discard()
 
-    def consolidate(self, max_files: int) -> None:
-        """Rewrite, with the same rows, the partitions that appends left in over ``max_files``."""
+    def consolidate(self, max_files: int, around: DataFrame | None = None) -> None:
+        """Rewrite, with the same rows, the partitions that have over ``max_files`` small files.
+
+        Given rows to look ``around``, only their partitions are examined, unless these are too many
+        to name.
+        """
         self.recover()
-        files = self.read().select(*self.partition_by, F.input_file_name()).distinct()
+        prefixes = None
+        if around is not None:
+            prefixes = self._few_prefixes(self._partitions_of(around), *self.partition_by)
+        stored = self.read() if prefixes is None else self._or_no_rows(self._scan(prefixes))
+        is_small = F.input_file_block_start() + F.input_file_block_length() < _SMALL_FILE_BYTES
+        files = stored.where(is_small).select(*self.partition_by, F.input_file_name()).distinct()
         scattered = files.groupBy(*self.partition_by).count().where(F.col("count") > max_files)
         self.replace_partitions(self.read_partitions(scattered.drop("count")))
 
@@ -251,6 +262,10 @@ class PartitionedTable:
         balance = signed[0].union(signed[1]).groupBy(*self.partition_by).agg(F.sum("_hash"))
         return balance.where("`sum(_hash)` != 0").select(*self.partition_by)
 
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        named = (self._derived.get(name, F.col(name)).alias(name) for name in self.partition_by)
+        return rows.select(*named)
+
     def _few_prefixes(self, wanted: DataFrame, *columns: str) -> list[Row] | None:
         """The distinct values of ``columns`` as folders have them, or None if they are too many."""
         named = (folder_key(c) if c in self._texts else F.col(c).cast("string") for c in columns)

@@ -8,6 +8,8 @@ period in executor state for ever. A live table keeps that history as Parquet in
 3. recomputes those periods with an ordinary batch operator and upserts them.
 
 Facts are de-duplicated when they are read, so a batch that is applied twice changes nothing.
+Now and then a batch also merges the small files of the log partitions that it touched, so that
+reading them back doesn't get slower with every batch.
 """
 
 from abc import ABC, abstractmethod
@@ -24,7 +26,10 @@ from candleworks.market import DAY, HOUR
 from candleworks.scratch import cached, staged
 from candleworks.sources.partitioned import PartitionedTable
 from candleworks.streaming.layouts import FeedLayout, near_values
-from candleworks.streaming.runner import DRAIN, Pace, start_batches, stream_landed
+from candleworks.streaming.runner import DRAIN, Pace, start_numbered_batches, stream_landed
+
+# One batch in so many merges the log partitions that have over half as many small files.
+_BATCHES_PER_MERGE = 16
 
 
 class LiveTable(ABC):
@@ -84,9 +89,9 @@ class LiveTable(ABC):
 
     def follow(self, landed: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Like :meth:`start`, for a stream from any other source."""
-        return start_batches(landed, self.apply, f"{self.folder}/checkpoint", pace)
+        return start_numbered_batches(landed, self.apply, f"{self.folder}/checkpoint", pace)
 
-    def apply(self, landed: DataFrame) -> None:
+    def apply(self, landed: DataFrame, batch_id: int = 0) -> None:
         """Bring the results up to date with one batch of landed rows.
 
         A fact within a day of the least 64-bit number is skipped, as its period can have no start.
@@ -94,6 +99,8 @@ class LiveTable(ABC):
         facts = self.facts(landed).where(F.col("at") >= DAY - 2**63)
         with cached(facts.distinct()) as arrivals:
             self.log.append(arrivals)
+            if (batch_id + 1) % _BATCHES_PER_MERGE == 0:
+                self.log.consolidate(_BATCHES_PER_MERGE // 2, around=arrivals)
             self.refresh(arrivals)
 
     def refresh(self, arrivals: DataFrame) -> None:

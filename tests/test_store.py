@@ -71,6 +71,19 @@ def test_consolidation_merges_files_and_keeps_every_row(store, root, frame):
     assert files_in(root / JANUARY_FOLDER) == january
 
 
+def test_consolidation_spares_large_files_and_other_partitions(store, root, frame, monkeypatch):
+    rows = [candle(FEBRUARY - 60), candle(FEBRUARY)]
+    for _ in range(2):
+        store.append(frame(CANDLES, rows))
+    january = files_in(root / JANUARY_FOLDER)
+    store.consolidate(max_files=1, around=frame(CANDLES, []))
+    store.consolidate(max_files=1, around=frame(CANDLES, rows[1:]))
+    monkeypatch.setattr(partitioned, "_SMALL_FILE_BYTES", 100)
+    store.consolidate(max_files=1)
+    assert len(files_in(root / FEBRUARY_FOLDER)) == 1 and files_in(root / JANUARY_FOLDER) == january
+    assert rows_of(store.read(), *CANDLE_COLUMNS) == sorted(rows * 2)
+
+
 def test_a_range_is_inclusive_and_ascending(store, frame):
     times = [FEBRUARY + 60, FEBRUARY, FEBRUARY - 60, FEBRUARY - DAY, FEBRUARY - DAY - 60]
     store.append(frame(CANDLES, [*map(candle, times), candle(FEBRUARY, width=300)]))
