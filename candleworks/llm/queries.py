@@ -110,8 +110,8 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many secrets of each known shape it has, and where all its secrets are.
 
-    ``spans`` lists them as ``kind:start:end``; an assignment's span is its value. ``base_sha256``
-    digests that list for the known shapes alone, so that scans can be compared.
+    ``spans`` lists them as ``kind:start:end``; an assignment's span has its name and its value.
+    ``base_sha256`` digests that list for the known shapes alone, so that scans can be compared.
     """
 
     def listed(spans: Column | str) -> Column:
@@ -122,7 +122,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", SecretScanner().spans().alias("found")).select(
+    return docs.select("doc_id", SecretScanner(whole_matches=True).spans().alias("found")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
         F.sha2(listed(of_kinds(*SHAPE_KINDS)), 256).alias("base_sha256"),

@@ -173,10 +173,14 @@ class SecretScanner:
 
     The allow-list suppresses only the latter: a span that lies inside a match of one of its
     patterns. Known shapes are always reported.
+
+    An assignment's span is its value, so that redaction leaves the name. With ``whole_matches`` it
+    runs from the name through the value.
     """
 
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: Column | str = "text") -> Column:
         """An array of (``kind``, ``start``, ``end``), by start and then in the order of kinds."""
@@ -203,15 +207,13 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[Span]:
         """The spans of one text."""
-        spans = [
-            (kind, *match.span(pattern.groups))
-            for kind, pattern, least in _SHAPES
-            for match in pattern.finditer(text)
-            if len(match[pattern.groups]) >= least
-        ]
-        covered = bytearray(len(text))
-        for _, start, end in spans:
-            covered[start:end] = b"\1" * (end - start)
+        spans, covered = [], bytearray(len(text))
+        for kind, pattern, least in _SHAPES:
+            for match in pattern.finditer(text):
+                start, end = match.span(pattern.groups)
+                if end - start >= least:
+                    spans.append((kind, match.start() if self.whole_matches else start, end))
+                    covered[start:end] = b"\1" * (end - start)
         for kind, start, end in self._random_spans(text):
             if covered.find(0, start, end) >= 0:
                 spans.append((kind, start, end))

@@ -127,7 +127,7 @@ def test_the_report_equals_plain_patterns_on_odd_and_repeated_rows(frame, spark,
     expected = Counter()
     for doc_id, text in rows:
         base = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in shapes.items()
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -140,6 +140,20 @@ def test_the_report_equals_plain_patterns_on_odd_and_repeated_rows(frame, spark,
     assert Counter(rows_of(queries.secret_spans(spark, str(tmp_path)))) == expected
 
 
+def test_the_report_spans_an_assignment_from_its_name(frame, spark, tmp_path):
+    texts = ["𝄞 PassWord = 'twelve.chars'", f"{'0' * 16}api_key:{'ab' * 8}", "token = eleven.char"]
+    frame(DOCS, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (1, 0, 0, "assign:2:26"),
+        (1, 0, 2, "hex:0:17,assign:16:40,hex:24:40"),
+        (0, 0, 0, ""),
+    ]
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(expected)
+    ]
+
+
 def test_redaction_removes_all_spans_and_nothing_else(frame):
     leaky = f"é token={'ab' * 8} and {random_key(4)}."
     docs = frame(DOCS, list(enumerate([leaky, f"{prose(1, 200_000)} {leaky}", *ODD_TEXTS])))
