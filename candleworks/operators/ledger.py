@@ -1,12 +1,17 @@
 """What each response of a batch does to a store, as if they were stored one after another."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleworks.market import DAY
 from candleworks.operators.candles import current_candles, greatest_rows
-from candleworks.operators.ordered import Frame, Total, with_totals
+from candleworks.operators.ordered import BLOCK_ROW_LIMIT, Frame, Total, with_totals
 from candleworks.operators.responses import sorted_candles
-from candleworks.schemas import CANDLE_KEY, SERIES, VALUES
+from candleworks.schemas import CANDLE_COLUMNS, CANDLE_KEY, SERIES, VALUES
+from candleworks.scratch import staged
 
 _COUNTS = ("n_added", "n_revised", "n_unchanged")
 
@@ -22,42 +27,74 @@ def _after(earlier: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _effects(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Compare each page's candles with the greatest version before them, stored or in the batch."""
-    offered = greatest_rows(sorted_candles(pages), [*CANDLE_KEY, "version"], VALUES)
+def _delivery() -> Column:
+    return F.struct("version", *VALUES)
+
+
+def _is_crowded(pages: DataFrame) -> bool:
+    """Whether a candle may have too many versions for one task, by the pages that share a day."""
+    days = f"explode(array_distinct(transform(candles.time, time -> time div {DAY}))) AS day"
+    counted = pages.selectExpr(*SERIES, days).groupBy(*SERIES, "day").count()
+    return counted.where(F.col("count") > BLOCK_ROW_LIMIT).count() > 0
+
+
+def _compared_at_once(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each version's greatest ``offered`` row with the greatest ``before`` it, in one shuffle."""
+    # The time leads, since a sort is fastest where its first column tells most rows apart.
+    turns = Window.partitionBy("time", *SERIES).orderBy("is_new", "version", *map(F.desc, VALUES))
+    compared = _after(stored.select(*CANDLE_COLUMNS), offered).select(
+        "*",
+        F.max(_delivery()).over(turns.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.lag(F.expr("if(is_new, version, NULL)")).over(turns).alias("last_offered"),
+    )
+    return compared.where("is_new AND version IS DISTINCT FROM last_offered")
+
+
+def _compared_in_blocks(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like :func:`_compared_at_once`, in more steps that share out the versions of one candle."""
+    offered = greatest_rows(offered, [*CANDLE_KEY, "version"], VALUES)
     touched = offered.select(*CANDLE_KEY).distinct()
     held = current_candles(stored.join(touched.hint("merge"), list(CANDLE_KEY), "left_semi"))
-    delivery = F.struct("version", *VALUES)
     compared = with_totals(
         _after(held, offered),
         CANDLE_KEY,
         ["is_new", "version"],
         _block("version"),
-        before=Total("max", delivery, Frame.BEFORE),
+        before=Total("max", _delivery(), Frame.BEFORE),
     )
+    return compared.where("is_new")
+
+
+def _effects(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare each page's candles with the greatest version before them, stored or in the batch."""
+    compare = _compared_in_blocks if _is_crowded(pages) else _compared_at_once
+    compared = compare(sorted_candles(pages), stored)
     is_same = F.expr(" AND ".join(f"{name} <=> before.{name}" for name in VALUES))
-    is_added, revises = F.isnull("before"), (delivery > F.col("before")) & ~is_same
+    is_added, revises = F.isnull("before"), (_delivery() > F.col("before")) & ~is_same
     conditions = is_added, revises, ~is_added & ~revises
     counts = (F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions))
-    return compared.where("is_new").groupBy(F.col("version").alias("response_id")).agg(*counts)
+    return compared.groupBy(F.col("version").alias("response_id")).agg(*counts)
 
 
-def account_for(pages: DataFrame, stored: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One row per distinct response of ``pages``, which come from ``responses.sort_out``.
+@contextmanager
+def account_for(pages: DataFrame, stored: DataFrame, sizes: DataFrame) -> Iterator[DataFrame]:
+    """Lend one row per distinct response of ``pages``, which come from ``responses.sort_out``.
 
     ``stored`` has at least the candles that the pages touch, and ``sizes`` each series'
     ``n_stored``, both from before the batch. Responses take effect in the order of their ids. Of a
     page's distinct times, ``n_added`` were not stored, ``n_revised`` get other values and
     ``n_unchanged`` don't, be it because a newer version is stored. ``n_stored`` is the size of the
-    response's series afterwards. No task gets all versions of a candle or responses of a series.
+    response's series afterwards. No task gets all responses of a series, nor all versions of a
+    candle that has very many. The counts are staged, so that the candles are compared only once.
     """
     responses = pages.select("response_id", *SERIES, "received_at", "failed", "n_bad").distinct()
-    counted = responses.join(_effects(pages, stored), "response_id", "left").fillna(0, _COUNTS)
-    summed = with_totals(
-        _after(sizes.selectExpr(*SERIES, "n_stored AS n_added"), counted),
-        SERIES,
-        ["is_new", "response_id"],
-        _block("response_id"),
-        n_stored=Total("sum", "n_added"),
-    )
-    return summed.where("is_new").select(*counted.columns, "n_stored")
+    effects = responses.join(_effects(pages, stored), "response_id", "left").fillna(0, _COUNTS)
+    with staged(effects) as counted:
+        summed = with_totals(
+            _after(sizes.selectExpr(*SERIES, "n_stored AS n_added"), counted),
+            SERIES,
+            ["is_new", "response_id"],
+            _block("response_id"),
+            n_stored=Total("sum", "n_added"),
+        )
+        yield summed.where("is_new").select(*counted.columns, "n_stored")

@@ -161,14 +161,18 @@ class LedgeredIngest(Ingest):
         for table in (self.store, self._entries, self._sizes):
             table.recover()
         known = self._entries.read_partitions(pages.select(_day_received().alias("day")))
-        fresh = account_for(
+        replayed = known.where(F.col("batch_id") == batch_id)
+        with account_for(
             pages.join(known, "response_id", "left_anti"),
             self.store.read_around(sorted_candles(pages)),
             self._sizes_of(pages.select(*SERIES).distinct()),
-        ).withColumns({"day": _day_received(), "batch_id": F.lit(batch_id)})
-        replayed = known.where(F.col("batch_id") == batch_id)
+        ) as accounted:
+            fresh = accounted.withColumns({"day": _day_received(), "batch_id": F.lit(batch_id)})
+            return self._enter(replayed.unionByName(fresh.drop("received_at")), replayed)
+
+    def _enter(self, entries: DataFrame, replayed: DataFrame) -> Effects:
+        """Write a batch's ``entries``, of which the ``replayed`` ones are there already."""
         totals = Observation()
-        entries = replayed.unionByName(fresh.drop("received_at"))
         with staged(entries.observe(totals, *response_totals(*_SUMMED))) as saved:
             self._entries.replace_partitions(saved, replayed)
             # A series only grows, so its greatest size is its latest.

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleworks.market import DAY
+from candleworks.operators import ledger
+from candleworks.operators.responses import sort_out, sorted_candles
 from candleworks.schemas import API_RESPONSES, CANDLES
+from candleworks.scratch import staged
 from candleworks.sources.partitioned import PartitionedTable
 from candleworks.sources.store import CandleStore
 from candleworks.streaming.ingest import Ingest, LedgeredIngest
@@ -143,3 +146,29 @@ def test_a_ledger_counts_what_was_stored_before_it_began(frame, ledgered):
     ledgered.apply(frame(API_RESPONSES, [response(4, page)]), 0)
     assert rows_of(ledgered.read(), *COUNTS) == [(4, 1, 1, 1, 4)]
     assert rows_of(ledgered.store.query("A-USD", FEBRUARY, FEBRUARY), "close") == [(1,)]
+
+
+def test_candles_are_compared_in_one_shuffle_and_located_by_their_times(frame, capsys):
+    with staged(sort_out(frame(API_RESPONSES, [response(1, [element(FEBRUARY)])]))) as pages:
+        ledger._effects(pages, frame(CANDLES, [candle(FEBRUARY)])).explain()
+        lines = capsys.readouterr().out.splitlines()
+        assert sum("Exchange" in line and "time#" in line for line in lines) == 1
+        sorted_candles(pages).select("symbol", "time").explain()
+        assert "candles:array<struct<time:bigint>>" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("row_limit", [1, 1000])
+def test_crowded_and_sparse_batches_are_counted_alike(frame, monkeypatch, row_limit):
+    monkeypatch.setattr(ledger, "BLOCK_ROW_LIMIT", row_limit)
+    prices = {4: [7], 5: [1, 3], 2**17: [3, 2, 3], 2**18: [2]}
+    rows = [
+        response(number, [*(element(FEBRUARY, price) for price in some), element(FEBRUARY + 60)])
+        for number, some in prices.items()
+    ]
+    pages = sort_out(frame(API_RESPONSES, rows * 2), "received_at")
+    stored = frame(CANDLES, [candle(FEBRUARY, 9.0, version=1), candle(FEBRUARY, 2.0, version=5)])
+    sizes = frame("symbol string, granularity int, n_stored bigint", [("A-USD", 60, 1)])
+    assert ledger._is_crowded(pages) == (row_limit == 1)
+    with ledger.account_for(pages, stored, sizes) as entries:
+        found = rows_of(entries, *COUNTS)
+    assert found == [(4, 1, 0, 1, 2), (5, 0, 1, 1, 2), (2**17, 0, 0, 2, 2), (2**18, 0, 1, 1, 2)]
