@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from candleworks.schemas import LANDED_TABLES
 from candleworks.sources.files import Location
 
+# A row group is read by one task, so only small ones let all cores share a delivery of few files.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -79,11 +82,15 @@ def _in_parts(rows: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
     return [rows.where(began & ~ended) for began, ended in pairwise(beyond)]
 
 
+def _land(rows: DataFrame, folder: str) -> None:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, mode="append")
+
+
 def _land_in_order(rows: DataFrame, arrival: str, folder: str) -> None:
     """Add sorted files, and date them in turn, since a stream takes files by their dates."""
     landing = Location(rows.sparkSession, folder)
     earlier = {file.name for file in landing.children()}
-    rows.orderBy(arrival).write.parquet(folder, mode="append")
+    _land(rows.orderBy(arrival), folder)
     new = {file.name for file in landing.children() if file.name.startswith("part-")} - earlier
     by_number = sorted(new, key=lambda name: (int(name.split("-")[1]), name))
     for millis, name in enumerate(by_number, start=time.time_ns() // 1_000_000):
@@ -109,5 +116,5 @@ def replay(
             if strictly:
                 _land_in_order(parts[folder][number], arrival, folder)
             else:
-                parts[folder][number].write.parquet(folder, mode="append")
+                _land(parts[folder][number], folder)
         start().awaitTermination()
