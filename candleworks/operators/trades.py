Count confirmations per period in one scan, for stream_confirm_ticks

Symptom: Every batch read its staged ticks and trades four times and de-duplicated the trades twice more.
Evidence: On 230,000 trades and 50,000 messages, the test for crowded prices and the count each scanned the facts once for ticks and once for trades: 1.45 million of 3.83 million rows read, and 32 of 67 MB shuffled.
Fix: Each period already holds all trades that its ticks need, so ticks and trades are counted together per symbol, period and price. A tick is filed only in its own period, and a crowded price is still cut into blocks.
Effect: at 1 GB of input CPU 1571 -> 1352 s, shuffle 7.32 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 7.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 640 -> 605 MB; at 6 GB of input CPU 7299 -> 5376 s, shuffle 47.68 -> 34.94 GB, spill 3.49 -> 0.00 GB, read 54.89 -> 44.42 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 1537 -> 1208 s, shuffle 7.32 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 7.79 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 640 -> 605 MB.

@@ -3,6 +3,8 @@
 ``seq`` and ``pos`` identify a trade, and trades happen in the order of ts, seq and pos.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,30 +98,34 @@ def with_board_price(
 
 def count_confirmations(
     ticks: DataFrame,
-    trades: DataFrame,
+    trades: DataFrame | None = None,
     before: int = 60,
     after: int = 1,
     block_rows: int = BLOCK_ROW_LIMIT,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``n_trades`` to each tick: the distinct trades at exactly its symbol and price.
 
-    They count from ``before`` seconds ahead of the tick to ``after`` seconds past it. A pegged
-    symbol repeats one price all day, so ticks and trades are never paired. Each trade raises a
-    running count while it can confirm a tick. If one price has more than ``block_rows`` such
-    steps, they are cut into even blocks.
+    They count from ``before`` seconds ahead of the tick to ``after`` seconds past it, and must also
+    agree with it in the columns ``within``. A table that holds both, told apart by ``is_trade``, is
+    passed alone, so that one scan serves for both.
+
+    A pegged symbol repeats one price all day, so ticks and trades are never paired. Each trade
+    raises a running count while it can confirm a tick. If one price has more than ``block_rows``
+    such steps, they are cut into even blocks.
     """
-    level, order = ["symbol", "price"], ["micros", "is_tick", "seq", "pos"]
-    opens = f"unix_micros(ts) - {after * MICROS_PER_SECOND}"
-    closes = f"unix_micros(ts) + {before * MICROS_PER_SECOND + 1}"
-    steps = trades.selectExpr(
-        *level, "seq", "pos", f"stack(2, {opens}, 1, {closes}, -1) AS (micros, step)"
-    )
-    events = (
-        ticks.selectExpr("*", "unix_micros(ts) AS micros", "0 AS step")
-        .unionByName(steps, allowMissingColumns=True)
-        .withColumn("is_tick", F.expr("step = 0"))
-    )
-    if is_crowded(events, ["symbol"], F.col("price"), block_rows):
+    keys = ["symbol", *within]
+    level, order = [*keys, "price"], ["micros", "is_tick", "seq", "pos"]
+    feed = ticks
+    if trades is not None:
+        marked = trades.selectExpr(*level, "seq", "pos", "ts", "true AS is_trade")
+        feed = ticks.withColumn("is_trade", F.lit(False))
+        feed = feed.unionByName(marked, allowMissingColumns=True)
+    opens, closes = -after * MICROS_PER_SECOND, before * MICROS_PER_SECOND + 1
+    shift = f"CASE step WHEN 1 THEN {opens} WHEN -1 THEN {closes} ELSE 0 END"
+    steps = feed.selectExpr("*", "explode(if(is_trade, array(1, -1), array(0))) AS step")
+    events = steps.selectExpr("*", f"unix_micros(ts) + {shift} AS micros", "step = 0 AS is_tick")
+    if is_crowded(events, keys, F.col("price"), block_rows):
         blocked = with_even_blocks(events, level, order)
         counted = with_totals(blocked, level, order, "block", n_trades=Total("sum", "step"))
     else:

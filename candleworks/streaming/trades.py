@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candleworks.functions.times import utc_day
+from candleworks.functions.times import bucket_start, utc_day
 from candleworks.market import MINUTE
 from candleworks.operators.candles import trade_bars
 from candleworks.operators.joins import symbol_set
@@ -124,10 +124,15 @@ class ConfirmedTicks(LiveTable):
         return landed.where("price IS NOT NULL").withColumn("at", F.unix_seconds("ts"))
 
     def summarize(self, facts: DataFrame) -> DataFrame:
-        ticks = facts.where(f"NOT is_trade AND at >= period AND at < period + {self.step}")
-        trades = facts.where("is_trade").drop("period").distinct()
-        counted = count_confirmations(ticks, trades, self.reach_back, self.reach_ahead)
+        counted = count_confirmations(
+            facts.drop("at"), before=self.reach_back, after=self.reach_ahead, within=["period"]
+        )
         return counted.withColumnRenamed("period", "time")
 
     def read(self) -> DataFrame:
         return super().read().drop("time")
+
+    def _in_periods(self, facts: DataFrame) -> DataFrame:
+        """A trade is in every period whose ticks it may confirm, and a tick only in its own."""
+        is_own = F.col("period") == bucket_start("at", self.step)
+        return super()._in_periods(facts).where(F.col("is_trade") | is_own)
