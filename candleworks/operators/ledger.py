@@ -31,8 +31,10 @@ def _delivery() -> Column:
     return F.struct("version", *VALUES)
 
 
-def _is_crowded(pages: DataFrame) -> bool:
+def _is_crowded(pages: DataFrame, max_pages: int | None = None) -> bool:
     """Whether a candle may have too many versions for one task, by the pages that share a day."""
+    if max_pages is not None and max_pages <= BLOCK_ROW_LIMIT:
+        return False
     days = f"explode(array_distinct(transform(candles.time, time -> time div {DAY}))) AS day"
     counted = pages.selectExpr(*SERIES, days).groupBy(*SERIES, "day").count()
     return counted.where(F.col("count") > BLOCK_ROW_LIMIT).count() > 0
@@ -65,9 +67,9 @@ def _compared_in_blocks(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where("is_new")
 
 
-def _effects(pages: DataFrame, stored: DataFrame) -> DataFrame:
+def _effects(pages: DataFrame, stored: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Compare each page's candles with the greatest version before them, stored or in the batch."""
-    compare = _compared_in_blocks if _is_crowded(pages) else _compared_at_once
+    compare = _compared_in_blocks if _is_crowded(pages, max_pages) else _compared_at_once
     compared = compare(sorted_candles(pages), stored)
     is_same = F.expr(" AND ".join(f"{name} <=> before.{name}" for name in VALUES))
     is_added, revises = F.isnull("before"), (_delivery() > F.col("before")) & ~is_same
@@ -77,7 +79,9 @@ def _effects(pages: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def account_for(pages: DataFrame, stored: DataFrame, sizes: DataFrame) -> Iterator[DataFrame]:
+def account_for(
+    pages: DataFrame, stored: DataFrame, sizes: DataFrame, max_pages: int | None = None
+) -> Iterator[DataFrame]:
     """Lend one row per distinct response of ``pages``, which come from ``responses.sort_out``.
 
     ``stored`` has at least the candles that the pages touch, and ``sizes`` each series'
@@ -85,16 +89,18 @@ def account_for(pages: DataFrame, stored: DataFrame, sizes: DataFrame) -> Iterat
     page's distinct times, ``n_added`` were not stored, ``n_revised`` get other values and
     ``n_unchanged`` don't, be it because a newer version is stored. ``n_stored`` is the size of the
     response's series afterwards. No task gets all responses of a series, nor all versions of a
-    candle that has very many. The counts are staged, so that the candles are compared only once.
+    candle that has very many; knowing that there are at most ``max_pages`` can spare the search for
+    one. The counts are staged with the sizes, so that both are worked out only once.
     """
     responses = pages.select("response_id", *SERIES, "received_at", "failed", "n_bad").distinct()
-    effects = responses.join(_effects(pages, stored), "response_id", "left").fillna(0, _COUNTS)
-    with staged(effects) as counted:
+    counts = _effects(pages, stored, max_pages)
+    effects = responses.join(counts, "response_id", "left").fillna(0, _COUNTS)
+    with staged(_after(sizes.selectExpr(*SERIES, "n_stored AS n_added"), effects)) as counted:
         summed = with_totals(
-            _after(sizes.selectExpr(*SERIES, "n_stored AS n_added"), counted),
+            counted,
             SERIES,
             ["is_new", "response_id"],
             _block("response_id"),
             n_stored=Total("sum", "n_added"),
         )
-        yield summed.where("is_new").select(*counted.columns, "n_stored")
+        yield summed.where("is_new").select(*effects.columns, "n_stored")

@@ -108,18 +108,23 @@ class Ingest:
     def apply(self, responses: DataFrame, batch_id: int) -> None:
         """Store one batch of landed responses. Doing so twice changes nothing."""
         with staged_pages(sort_out(responses, "received_at")) as (pages, landed):
-            effects = self._account(pages, batch_id)
-            writes = []
+            effects, stored = self._account(pages, landed, batch_id)
+            candles, writes = sorted_candles(pages), []
             if landed.n_candles:
-                writes.append(lambda: self.store.absorb(sorted_candles(pages), is_staged=True))
+                writes.append(lambda: self.store.absorb(candles, is_staged=True, stored=stored))
             if landed.n_failed or landed.n_bad:
                 writes.append(lambda: self.dead_letters.record(pages))
             side_by_side(self.store.spark, *writes)
         self._on_batch(BatchReport(batch_id, landed, effects))
 
-    def _account(self, pages: DataFrame, batch_id: int) -> Effects | None:
-        """Whatever must be recorded while the store is still as the batch found it."""
-        return None
+    def _account(
+        self, pages: DataFrame, landed: Arrivals, batch_id: int
+    ) -> tuple[Effects | None, DataFrame | None]:
+        """Whatever must be recorded while the store is still as the batch found it.
+
+        If that takes the partitions around the batch's candles, they are returned for the merge.
+        """
+        return None, None
 
 
 class LedgeredIngest(Ingest):
@@ -157,24 +162,31 @@ class LedgeredIngest(Ingest):
         """The :class:`Effects` of every batch so far that brought a new response."""
         return self._entries.read().groupBy("batch_id").agg(*response_totals(*_SUMMED))
 
-    def _account(self, pages: DataFrame, batch_id: int) -> Effects:
+    def _account(
+        self, pages: DataFrame, landed: Arrivals, batch_id: int
+    ) -> tuple[Effects, DataFrame | None]:
         for table in (self.store, self._entries, self._sizes):
             table.recover()
         known = self._entries.read_partitions(pages.select(_day_received().alias("day")))
         replayed = known.where(F.col("batch_id") == batch_id)
+        candles = sorted_candles(pages)
+        stored = self.store.locate(candles)
         with account_for(
             pages.join(known, "response_id", "left_anti"),
-            self.store.read_around(sorted_candles(pages)),
+            candles.limit(0) if stored is None else stored,
             self._sizes_of(pages.select(*SERIES).distinct()),
+            max_pages=landed.n_responses,
         ) as accounted:
             fresh = accounted.withColumns({"day": _day_received(), "batch_id": F.lit(batch_id)})
-            return self._enter(replayed.unionByName(fresh.drop("received_at")), replayed)
+            return self._enter(replayed.unionByName(fresh.drop("received_at")), replayed), stored
 
     def _enter(self, entries: DataFrame, replayed: DataFrame) -> Effects:
         """Write a batch's ``entries``, of which the ``replayed`` ones are there already."""
         totals = Observation()
         with staged(entries.observe(totals, *response_totals(*_SUMMED))) as saved:
-            self._entries.replace_partitions(saved, replayed)
+            dated = saved.where("day IS NOT NULL")
+            # A batch has folders of its own, so only a replay has any to compare with.
+            self._entries.replace_partitions(dated, None if replayed.isEmpty() else replayed)
             # A series only grows, so its greatest size is its latest.
             self._sizes.merge(saved, _greatest_sizes, is_staged=True)
         return Effects(**totals.get)

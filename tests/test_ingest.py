@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from dataclasses import astuple
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from candleworks.streaming.runner import Pace
 from tests.builders import candle, element, response
 from tests.comparison import rows_of
 from tests.made_up_market import FEBRUARY, UNFILEABLE, moment, write_table
+from tests.settings import counting_jobs
 
 COUNTS = "response_id", "n_added", "n_revised", "n_unchanged", "n_stored"
 
@@ -172,3 +174,38 @@ def test_crowded_and_sparse_batches_are_counted_alike(frame, monkeypatch, row_li
     with ledger.account_for(pages, stored, sizes) as entries:
         found = rows_of(entries, *COUNTS)
     assert found == [(4, 1, 0, 1, 2), (5, 0, 1, 1, 2), (2**17, 0, 0, 2, 2), (2**18, 0, 1, 1, 2)]
+
+
+def test_a_new_batch_locates_its_candles_once_and_compares_no_entries(frame, ledgered):
+    store, entries = ledgered.store, ledgered._entries
+    ledgered.apply(frame(API_RESPONSES, [response(1, [element(FEBRUARY)])]), 0)
+    page = [element(FEBRUARY - 60), element(FEBRUARY, 2)]
+    with (
+        patch.object(store, "_scan_partitions", wraps=store._scan_partitions) as lookups,
+        patch.object(entries, "_differing_partitions") as comparison,
+    ):
+        ledgered.apply(frame(API_RESPONSES, [response(2, page)]), 1)
+    assert sum("ym" in call.args[0].columns for call in lookups.call_args_list) == 1
+    comparison.assert_not_called()
+    assert rows_of(ledgered.read(), *COUNTS) == [(1, 1, 0, 0, 1), (2, 1, 1, 0, 2)]
+    assert rows_of(store.read(), "time", "close") == [(FEBRUARY - 60, 1), (FEBRUARY, 2)]
+
+
+def test_only_a_batch_of_enough_pages_is_searched_for_crowding(spark, frame, monkeypatch):
+    monkeypatch.setattr(ledger, "BLOCK_ROW_LIMIT", 2)
+    pages = sort_out(frame(API_RESPONSES, [response(n, [element(FEBRUARY)]) for n in range(3)]))
+    with counting_jobs(spark) as jobs:
+        assert not ledger._is_crowded(pages.where("response_id < 2"), max_pages=2)
+    assert not jobs
+    assert ledger._is_crowded(pages, max_pages=3)
+
+
+def test_copies_empty_batches_and_nameless_or_undated_responses_get_no_entry(frame, ledgered):
+    first, nameless = response(1, [element(FEBRUARY)]), response(2, [element(FEBRUARY)], None)
+    dated = response(3, [element(0)])
+    undated = (*dated[:5], None, *dated[6:])
+    batches = [], [first, first], [first, nameless, undated, response(4, None)], [], [undated]
+    for batch_id, batch in enumerate(batches):
+        ledgered.apply(frame(API_RESPONSES, batch), batch_id)
+    assert rows_of(ledgered.read(), *COUNTS) == [(1, 1, 0, 0, 1), (4, 0, 0, 0, 2)]
+    assert rows_of(ledgered.store.read(), "time", "version") == [(0, 3), (FEBRUARY, 1)]
