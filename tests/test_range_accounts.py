@@ -49,3 +49,19 @@ def test_a_delivery_in_one_file_can_be_shared_by_several_tasks(spark, tmp_path):
     replay({str(tmp_path): rows}, "id", Mock(), deliveries=1)
     (footer,) = map(pq.read_metadata, tmp_path.glob("*.parquet"))
     assert footer.num_rows == 100_000 and footer.num_row_groups >= 4
+
+
+def test_candles_and_failures_are_summed_in_one_shuffle_by_request(frame, capsys):
+    ranges, candles = frame(RANGES, [(1, "A", 60, 0, 60)]), frame(VOLUMES, [("A", 60, 0, 1.0)])
+    failures = frame(OUTCOMES, [(1, "A", 60, 0, 60, "not_found")])
+    coverage.range_accounts(ranges, candles, failures).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(request_id") == 1
+
+
+def test_repeated_requests_add_up_and_those_without_id_or_symbol_get_no_account(frame):
+    asked = [(1, "A", 60, 0, 60), (2, "B", 60, 0, 60), (None, "A", 60, 0, 60), (3, None, 60, 0, 60)]
+    candles = frame(VOLUMES, [("A", 60, 0, 2.0), ("A", 60, 60, None), (None, 60, 0, 5.0)])
+    failures = frame(OUTCOMES, [(1, "A", 60, 60, 120, "not_found"), (2, None, 60, 0, 60, None)])
+    accounts = coverage.range_accounts(frame(RANGES, [*asked, asked[0]]), candles, failures)
+    assert rows_of(accounts) == [(1, 4, 60, 4.0, 2), (2, 0, None, None, 0)]
+    assert rows_of(coverage.range_accounts(frame(RANGES, []), candles, failures)) == []
